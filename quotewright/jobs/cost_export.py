@@ -10,7 +10,7 @@ from quotewright.operators.joins import union_all
 from quotewright.plans.average_cost import average_cost_query
 from quotewright.session import map_concurrently
 from quotewright.sources.files import child
-from quotewright.sources.formats import read_dataset, write_dataset
+from quotewright.sources.formats import write_and_reopen
 from quotewright.sources.scratch import materialize, scratch_path
 
 EXPORT_FORMATS = ("csv", "json", "xml")
@@ -21,17 +21,14 @@ def export(rows: DataFrame, folder: str, formats: Sequence[str] = EXPORT_FORMATS
 
     Text is first reduced to what all the formats can carry, so that they hold the same values.
     """
-    spark = rows.sparkSession
     texts = {name: portable_text(rows[name]) for name, kind in rows.dtypes if kind == "string"}
     portable = materialize(rows.withColumns(texts))
 
     def write(file_format: str) -> DataFrame:
-        path = child(folder, file_format)
-        write_dataset(portable, path, file_format)
-        written = read_dataset(spark, path, portable.schema, file_format)
+        written = write_and_reopen(portable, child(folder, file_format), file_format)
         return written.select(F.lit(file_format).alias("export_format"), "*")
 
-    return union_all(map_concurrently(spark, write, formats))
+    return union_all(map_concurrently(rows.sparkSession, write, formats))
 
 
 def cost_export_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,14 +9,14 @@ from quotewright.settings import DEFAULT_KEY_COLUMN
 from quotewright.sources import rfq_csv
 from quotewright.sources.erp import Erp
 from quotewright.sources.files import child
-from quotewright.sources.formats import read_dataset, write_dataset
+from quotewright.sources.formats import write_and_reopen, write_dataset
 from quotewright.sources.scratch import materialize, scratch_path
 
 
 def write_part_match(erp: Erp, folder: str) -> DataFrame:
     """Write the RFQ's matches to ``<folder>/matches`` and return them as written."""
     matches = part_match(erp.require("rfq", "inmast", "soitem"))
-    return _write_csv(matches, child(folder, "matches"))
+    return write_and_reopen(matches, child(folder, "matches"), "csv")
 
 
 def write_file_matches(
@@ -38,7 +38,7 @@ def write_file_matches(
     wanted = parsed.where(usable).selectExpr("file_id", "explode(parts) AS FPARTNO")
     matches = part_match(erp, wanted.selectExpr("FPARTNO AS part_number").distinct())
     by_file = lookup(wanted, matches, ["FPARTNO"], "inner").select("file_id", *matches.columns)
-    return _write_csv(by_file, child(folder, "matches"))
+    return write_and_reopen(by_file, child(folder, "matches"), "csv")
 
 
 def part_match_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,8 +50,3 @@ def file_matches_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches of every RFQ file that waits in a data folder, as read back from their CSV."""
     erp = Erp.from_folder(spark, data_dir)
     return write_file_matches(erp, erp.rfq_files, scratch_path(spark, "file-matches"))
-
-
-def _write_csv(rows: DataFrame, path: str) -> DataFrame:
-    write_dataset(rows, path, "csv")
-    return read_dataset(rows.sparkSession, path, rows.schema, "csv")

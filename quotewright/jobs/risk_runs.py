@@ -1,6 +1,6 @@
 """Scheduled revenue risk ratings, stored by date, and how they moved from one run to another."""
 
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from quotewright.functions.risk import annual_revenue_risk
 from quotewright.plans import facts
 from quotewright.plans.requests import part_keys
 from quotewright.session import map_concurrently
-from quotewright.settings import DEFAULT_AS_OF, Lookback
+from quotewright.settings import Lookback
 from quotewright.sources import files
 from quotewright.sources.erp import Erp
 from quotewright.sources.formats import read_dataset, write_dataset
@@ -64,12 +64,12 @@ def risk_changes(spark: SparkSession, folder: str, old: date, new: date) -> Data
     )
 
 
-def yearly_risk_changes(erp: Erp, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def yearly_risk_changes(erp: Erp, folder: str, lookback: Lookback = Lookback()) -> DataFrame:
     """Store the runs of ``as_of`` and of a year before, and return the ratings that moved."""
     erp.require("rfq", *facts.SALES_TABLES)
-    old, new = years_before(as_of, 1), as_of
-    map_concurrently(erp.spark, lambda moment: store_run(erp, folder, Lookback(moment)), (old, new))
-    return risk_changes(erp.spark, folder, old.date(), new.date())
+    last_year = Lookback(years_before(lookback.as_of, 1), lookback.years)
+    map_concurrently(erp.spark, lambda run: store_run(erp, folder, run), (last_year, lookback))
+    return risk_changes(erp.spark, folder, last_year.as_of.date(), lookback.as_of.date())
 
 
 def risk_changes_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,4 +78,4 @@ def risk_changes_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _run_path(folder: str, day: date) -> str:
-    return files.child(folder, f"as_of={day.isoformat()}")
+    return files.child(folder, "ratings", f"as_of={day.isoformat()}")

@@ -49,8 +49,12 @@ def distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def sketch_and_count(erp: Erp, folder: str) -> DataFrame:
+    """Store the monthly sketches and return the estimates for all periods."""
+    store_monthly_sketches(erp, folder)
+    return distinct_counts(erp.spark, folder)
+
+
 def distinct_counts_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sketch the orders in a data folder and return the estimates for all periods."""
-    folder = scratch_path(spark, "sales-sketches")
-    store_monthly_sketches(Erp.from_folder(spark, data_dir), folder)
-    return distinct_counts(spark, folder)
+    """Distinct parts and customers on the orders in a data folder, per period."""
+    return sketch_and_count(Erp.from_folder(spark, data_dir), scratch_path(spark, "sales-sketches"))

@@ -1,7 +1,8 @@
 """Forecasting each regularly built part's unit cost by quarter.
 
-One part's quarters are too few and too noisy to give a trend. So all parts share one rate of
-inflation, and a part contributes only its level: its typical cost once inflation is taken out.
+A forecast is the part's cost curve in the middle of the quarter, at its usual lot size. The curve
+is fitted on single jobs, because quarterly costs also swing with the lot sizes that happened to
+be ordered.
 """
 
 from datetime import datetime
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quotewright.functions.columns import exprs
 from quotewright.functions.dates import local_time, quarter_start, years_before
-from quotewright.models import fitting
+from quotewright.models import cost_curves, fitting
 from quotewright.plans import facts
 from quotewright.plans.costs import quarterly_costs
 from quotewright.settings import DEFAULT_AS_OF
@@ -35,33 +36,34 @@ def train(
     if horizon < 1:
         raise ValueError(f"horizon must be at least 1, got {horizon}")
     start = quarter_start(local_time(first_quarter))
-    quarters = materialize(
-        quarterly_costs(facts.costed_jobs(erp).where("total_cost > 0")).selectExpr(
-            "part_number", "quarter_start", "unit_cost", "ln(spent) - ln(made) AS log_cost"
-        )
+    jobs = materialize(
+        facts.costed_jobs(erp)
+        .where("total_cost > 0")
+        .select("part_number", "quantity", "released_at", "setup", "total_cost")
     )
-    past = quarters.where(F.col("quarter_start") < start)
-    years = fitting.years_since(first_quarter, "quarter_start")
-    drift = fitting.common_drift(past, "log_cost", years)
-    levels = past.groupBy("part_number").agg(
-        fitting.typical(F.col("log_cost") - years * drift).alias("level"),
-        *exprs("count(*) AS quarters", "max_by(unit_cost, quarter_start) AS last_cost"),
+    is_past = F.to_date("released_at") < start
+    regulars = (
+        quarterly_costs(jobs.where(is_past))
+        .groupBy("part_number")
+        .agg(*exprs("count(*) AS quarters", "max_by(unit_cost, quarter_start) AS last_cost"))
+        .where(F.col("quarters") >= least_quarters)
     )
     ahead = F.sequence(start, F.add_months(start, 3 * (horizon - 1)), F.expr("INTERVAL 3 MONTHS"))
-    actuals = quarters.where(F.col("quarter_start") >= start)
+    mid_quarter = fitting.years_since(first_quarter, "date_add(quarter_start, 45)")
     forecasts, evaluation = materialize_measured(
-        levels.where(F.col("quarters") >= least_quarters)
+        regulars.join(cost_curves.fit_curves(jobs.where(is_past), first_quarter), "part_number")
         .withColumn("quarter_start", F.explode(ahead))
-        .withColumn("forecast_cost", fitting.bounded_exp(F.col("level") + years * drift))
-        .join(actuals, ["part_number", "quarter_start"], "left"),
-        known_quarters=F.expr("count(unit_cost)"),
-        model_error=fitting.median_relative_error("forecast_cost", "unit_cost"),
-        baseline_error=fitting.median_relative_error("last_cost", "unit_cost"),
-    )
-    fitting.report_evaluation(erp.spark, folder, {**evaluation, "yearly_drift": drift})
-    return forecasts.selectExpr(
-        "part_number", "quarter_start", "forecast_cost", "unit_cost AS actual_cost"
+        .withColumn("forecast_cost", cost_curves.unit_cost_at(mid_quarter, "lot_size"))
+        .join(quarterly_costs(jobs.where(~is_past)), ["part_number", "quarter_start"], "left")
+        .selectExpr(
+            "part_number", "quarter_start", "forecast_cost", "unit_cost AS actual_cost", "last_cost"
+        ),
+        known_quarters=F.expr("count(actual_cost)"),
+        model_error=fitting.median_relative_error("forecast_cost", "actual_cost"),
+        baseline_error=fitting.median_relative_error("last_cost", "actual_cost"),
     )
+    fitting.report_evaluation(erp.spark, folder, evaluation)
+    return forecasts.drop("last_cost")
 
 
 def cost_forecast_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,6 @@ from quotewright.sources import files
 logger = logging.getLogger(__name__)
 
 _EVALUATION = "evaluation.json"
-_CENTRAL_QUANTILES = (0.26, 0.42, 0.58, 0.74)
 _PRIOR_WEIGHT = 1e-6
 
 # No amount that the ERP can store is further from 1 than this, in natural logarithms.
@@ -28,27 +27,20 @@ def years_since(origin: datetime, moment: Expression) -> Column:
 
 
 def bounded_exp(logarithm: Expression) -> Column:
-    """Undo a logarithm. The result is finite and positive even for a wild extrapolation."""
+    """Undo a logarithm. The result is always finite and positive; null gives next to nothing."""
     return F.exp(F.least(F.greatest(as_column(logarithm), F.lit(-_LOG_LIMIT)), F.lit(_LOG_LIMIT)))
 
 
 def typical(value: Expression) -> Column:
-    """Aggregate: about the mean of the middle half, which wild bookings cannot move."""
-    quantiles = F.percentile_approx(as_column(value), list(_CENTRAL_QUANTILES), 1000)
-    return F.aggregate(quantiles, F.lit(0.0), lambda a, b: a + b) / len(_CENTRAL_QUANTILES)
+    """Aggregate: a mean that wild bookings hardly move, at the price of a plain sum.
 
-
-def common_drift(rows: DataFrame, log_cost: Expression, years: Expression) -> float:
-    """The yearly rise of the log cost that all parts share.
-
-    Each part is compared only with itself, so a shift toward dearer parts is not taken for
-    inflation. The 1 in the denominator pulls the slope toward 0 when there is little history.
+    Values are averaged on a scale that is logarithmic for large ones and allows zero and negative
+    ones. From three values on, the least and the greatest are left out.
     """
-    log_cost, years = as_column(log_cost), as_column(years)
-    moments = rows.groupBy("part_number").agg(
-        F.regr_sxy(log_cost, years).alias("sxy"), F.regr_sxx(log_cost, years).alias("sxx")
-    )
-    return moments.selectExpr("coalesce(sum(sxy) / (sum(sxx) + 1), 0)").first()[0]
+    scaled = F.asinh(as_column(value))
+    count = F.count(scaled)
+    inner = (F.sum(scaled) - F.min(scaled) - F.max(scaled)) / (count - 2)
+    return F.sinh(F.when(count > 2, inner).otherwise(F.avg(scaled)))
 
 
 def with_prior(examples: DataFrame, feature_count: int) -> DataFrame:

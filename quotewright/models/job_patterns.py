@@ -12,19 +12,20 @@ jobs of all such parts. ``basis`` is PART or SHOP accordingly.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotewright.functions.codes import CLOSED
-from quotewright.functions.columns import exprs, or_zero
+from quotewright.functions.columns import or_zero
 from quotewright.functions.money import COST_BUCKETS
-from quotewright.models import fitting
-from quotewright.operators.joins import lookup
+from quotewright.models import cost_curves, fitting
+from quotewright.operators.joins import lookup, union_all
 from quotewright.plans import facts
+from quotewright.session import map_concurrently
 from quotewright.settings import DEFAULT_AS_OF
 from quotewright.sources import files
 from quotewright.sources.erp import Erp
@@ -38,48 +39,102 @@ LEAST_CLOSED_JOBS = 5
 # Eight normally distributed deviations lie further out than this once in a million jobs.
 ANOMALY_DISTANCE = 6.5
 
-# Deviations beyond these quantiles are pulled in while learning, so that anomalies do not widen
-# the normal range. No factor is taken to vary by less than the floor.
-_LEARNING_RANGE = (0.03, 0.97)
+# Jobs further than this many standard deviations out in any factor do not teach what is normal.
+_LEARNING_RANGE = 4
+# No factor is taken to vary by less than this, even if it never varied in the past.
 _SPREAD_FLOOR = 0.01
 
+_PIECE_BUCKETS = tuple(bucket for bucket in COST_BUCKETS if bucket != "setup")
 _HABITS = "habits"
-_HABIT_SCHEMA = "part_number string, " + ", ".join(
-    f"usual_{name} double" for name in (*COST_BUCKETS, "quantity")
-)
+_HABIT_SCHEMA = ", ".join([cost_curves.CURVE_SCHEMA, *(f"{b}_share double" for b in _PIECE_BUCKETS)])
+_PATTERNS = "patterns.json"
 
 
 @dataclass(frozen=True)
-class JobPatternModel:
-    """What is usual for each part, and per basis the ``mean`` and ``covariance`` of deviations."""
+class Pattern:
+    """The mean and covariance of the eight deviations among normal jobs."""
 
-    drift: float
-    habits: DataFrame
-    patterns: dict[str, dict[str, list]]
+    mean: list[float]
+    covariance: list[list[float]]
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> JobPatternModel:
-        """Read the model that ``train`` saved."""
-        habits = read_dataset(spark, files.child(folder, _HABITS), _HABIT_SCHEMA)
-        return cls(habits=habits, **files.read_json(spark, files.child(folder, "model.json")))
+    def learn(cls, deviations: DataFrame) -> Pattern:
+        """Estimate from all jobs, then again without those that the first estimate shows up."""
+        rough = cls._of(deviations)
+        ordinary = (
+            f"abs({name} - {mean!r}D) <= {_LEARNING_RANGE * spread!r}D"
+            for name, mean, spread in zip(FACTORS, rough.mean, rough.spreads, strict=True)
+        )
+        return cls._of(deviations.where(" AND ".join(ordinary)))
 
-    def score(self, jobs: DataFrame) -> DataFrame:
-        """Score jobs that carry their six cost buckets. What is unknown counts as normal."""
-        return _scores(_deviations(jobs, self.habits, self.drift), self.patterns)
+    @classmethod
+    def _of(cls, deviations: DataFrame) -> Pattern:
+        pairs = list(combinations_with_replacement(range(len(FACTORS)), 2))
+        moments = deviations.selectExpr(
+            *(f"coalesce(avg({name}), 0)" for name in FACTORS),
+            *(f"coalesce(avg({FACTORS[i]} * {FACTORS[j]}), {int(i == j)})" for i, j in pairs),
+        ).first()
+        mean, products = list(moments[: len(FACTORS)]), moments[len(FACTORS) :]
+        covariance = np.zeros((len(FACTORS), len(FACTORS)))
+        for (i, j), product in zip(pairs, products, strict=True):
+            covariance[i, j] = covariance[j, i] = product - mean[i] * mean[j]
+        return cls(mean, (covariance + np.eye(len(FACTORS)) * _SPREAD_FLOOR**2).tolist())
+
+    @property
+    def spreads(self) -> list[float]:
+        """Each factor's standard deviation."""
+        return np.sqrt(np.diag(self.covariance)).tolist()
+
+    def score(self, deviations: DataFrame) -> DataFrame:
+        """Each job's distance from the pattern, and the factor in which it is furthest out."""
+        whitening = np.linalg.inv(np.linalg.cholesky(self.covariance)).tolist()
+        independent = (
+            " + ".join(f"{weight!r}D * {name}" for weight, name in zip(row, FACTORS, strict=True))
+            for row in whitening
+        )
+        strengths = (
+            f"struct(abs({name}) / {spread!r}D AS strength, '{name}' AS name)"
+            for name, spread in zip(FACTORS, self.spreads, strict=True)
+        )
+        job = ("part_number", "status", "basis")
+        return (
+            deviations.selectExpr("job_no", *job, *map(_off_center, FACTORS, self.mean))
+            .selectExpr(
+                "job_no AS fjobno",
+                *job,
+                f"sqrt({' + '.join(f'pow({term}, 2)' for term in independent)}) AS anomaly_score",
+                f"greatest({', '.join(strengths)}).name AS main_factor",
+            )
+            .withColumn("is_anomaly", F.col("anomaly_score") > ANOMALY_DISTANCE)
+        )
 
 
 def train(erp: Erp, folder: str) -> DataFrame:
-    """Learn and save the normal pattern, and return every job's score and its ``main_factor``."""
-    closed = materialize(facts.costed_jobs(erp))
-    drift = fitting.common_drift(closed, "ln((total_cost - setup) / quantity)", _years())
-    write_dataset(_habits(closed, drift), files.child(folder, _HABITS))
-    habits = read_dataset(erp.spark, files.child(folder, _HABITS), _HABIT_SCHEMA)
-    deviations = materialize(_deviations(facts.with_costs(erp, erp.jobs), habits, drift))
-    patterns = _normal_patterns(deviations.where(F.col("status") == CLOSED).dropna(subset=FACTORS))
-    files.write_json(
-        erp.spark, files.child(folder, "model.json"), {"drift": drift, "patterns": patterns}
+    """Learn and save what is normal, and return every job's score."""
+    spark = erp.spark
+    shares = {
+        f"{bucket}_share": fitting.typical(f"try_divide(double({bucket}), total_cost - setup)")
+        for bucket in _PIECE_BUCKETS
+    }
+    habits = cost_curves.fit_curves(
+        facts.costed_jobs(erp).where("total_cost > greatest(setup, 0)"), DEFAULT_AS_OF, **shares
+    ).where(F.col("jobs") >= LEAST_CLOSED_JOBS)
+    write_dataset(habits, files.child(folder, _HABITS))
+    deviations = materialize(_deviations(facts.with_costs(erp, erp.jobs), habits))
+    finished = deviations.where(F.col("status") == CLOSED).dropna(subset=FACTORS)
+    learned = map_concurrently(
+        spark, Pattern.learn, [finished.where(F.col("basis") == basis) for basis in BASES]
     )
-    return _scores(deviations, patterns)
+    files.write_json(spark, files.child(folder, _PATTERNS), [*map(asdict, learned)])
+    return _scores(deviations, learned)
+
+
+def score(jobs: DataFrame, folder: str) -> DataFrame:
+    """Score further jobs, which carry their six cost buckets, with the model in ``folder``."""
+    spark = jobs.sparkSession
+    habits = read_dataset(spark, files.child(folder, _HABITS), _HABIT_SCHEMA)
+    saved = files.read_json(spark, files.child(folder, _PATTERNS))
+    return _scores(_deviations(jobs, habits), [Pattern(**pattern) for pattern in saved])
 
 
 def job_pattern_scores_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,122 +142,45 @@ def job_pattern_scores_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return train(Erp.from_folder(spark, data_dir), scratch_path(spark, "job-pattern-model"))
 
 
-def _years() -> Column:
-    return or_zero(fitting.years_since(DEFAULT_AS_OF, "released_at"))
-
-
-def _grows_with(bucket: str, lot_size: str) -> str:
-    """Setup is paid once per lot; every other cost grows with the lot."""
-    return "1" if bucket == "setup" else lot_size
-
-
-def _habits(closed: DataFrame, drift: float) -> DataFrame:
-    usual = (
-        fitting.typical(f"{b} * deflator / {_grows_with(b, 'quantity')}").alias(f"usual_{b}")
-        for b in COST_BUCKETS
-    )
-    return (
-        closed.withColumn("deflator", fitting.bounded_exp(_years() * -drift))
-        .groupBy("part_number")
-        .agg(
-            F.expr("count(*) AS jobs"),
-            *usual,
-            fitting.typical("double(quantity)").alias("usual_quantity"),
-        )
-        .where(F.col("jobs") >= LEAST_CLOSED_JOBS)
-        .drop("jobs")
+def _deviations(jobs: DataFrame, habits: DataFrame) -> DataFrame:
+    years = or_zero(fitting.years_since(DEFAULT_AS_OF, "released_at"))
+    pieces = F.expr("if(quantity > 0, quantity, lot_size)")
+    compared = lookup(jobs, habits, ["part_number"]).withColumns(
+        {
+            "usual_pieces": cost_curves.piece_cost_at(years) * pieces,
+            "usual_setup": cost_curves.setup_cost_at(years),
+            "familiar": F.isnotnull("jobs"),
+            "booked": F.expr(" + ".join(f"abs(double({bucket}))" for bucket in COST_BUCKETS)),
+        }
     )
 
+    def deviation(bucket: str) -> str:
+        usual = "usual_setup" if bucket == "setup" else f"usual_pieces * {bucket}_share"
+        from_usual = f"asinh(({bucket} - {usual}) / (usual_pieces + usual_setup))"
+        return f"if(familiar, {from_usual}, try_divide({bucket}, booked)) AS {bucket}"
 
-def _deviations(jobs: DataFrame, habits: DataFrame, drift: float) -> DataFrame:
-    lot_size = "if(quantity > 0, quantity, usual_quantity)"
-    expected = {b: f"(usual_{b} * {_grows_with(b, lot_size)} * inflator)" for b in COST_BUCKETS}
-    compared = (
-        lookup(jobs, habits, ["part_number"])
-        .withColumn("inflator", fitting.bounded_exp(_years() * drift))
-        .selectExpr(
-            "*",
-            f"{' + '.join(expected.values())} AS expected",
-            f"{' + '.join(f'abs(double({b}))' for b in COST_BUCKETS)} AS booked",
-        )
-    )
     return compared.selectExpr(
         "job_no",
         "part_number",
         "status",
-        "if(expected > 0, 'PART', 'SHOP') AS basis",
-        *(
-            f"if(expected > 0, asinh(({b} - {expected[b]}) / expected), try_divide({b}, booked)) {b}"
-            for b in COST_BUCKETS
-        ),
-        "asinh(quantity) - if(expected > 0, asinh(usual_quantity), 0) AS lot_size",
+        "if(familiar, 'PART', 'SHOP') AS basis",
+        *map(deviation, COST_BUCKETS),
+        "asinh(quantity) - coalesce(asinh(lot_size), 0) AS lot_size",
         "double(datediff(due_at, released_at)) AS lead_time",
     )
 
 
-def _normal_patterns(deviations: DataFrame) -> dict[str, dict[str, list]]:
-    """Two aggregations over the jobs, each of which returns one row per basis."""
-    quantiles = (F.percentile_approx(name, _LEARNING_RANGE, 1000).alias(name) for name in FACTORS)
-    limits = {row.basis: row for row in deviations.groupBy("basis").agg(*quantiles).collect()}
-
-    def limit(name: str, end: int) -> str:
-        return _by_basis({basis: row[name][end] for basis, row in limits.items()})
-
-    pulled_in = deviations.selectExpr(
-        "basis", *(f"least(greatest({f}, {limit(f, 0)}), {limit(f, 1)}) AS {f}" for f in FACTORS)
-    )
-    pairs = list(combinations_with_replacement(range(len(FACTORS)), 2))
-    moments = pulled_in.groupBy("basis").agg(
-        F.expr(f"array({', '.join(f'avg({name})' for name in FACTORS)})"),
-        F.expr(f"array({', '.join(f'avg({FACTORS[i]} * {FACTORS[j]})' for i, j in pairs)})"),
-    )
-    unlearned = {"mean": [0.0] * len(FACTORS), "covariance": np.eye(len(FACTORS)).tolist()}
-    patterns = dict.fromkeys(BASES, unlearned)
-    for basis, mean, products in moments.collect():
-        covariance = np.zeros((len(FACTORS), len(FACTORS)))
-        for (i, j), product in zip(pairs, products, strict=True):
-            covariance[i, j] = covariance[j, i] = product - mean[i] * mean[j]
-        covariance += np.eye(len(FACTORS)) * _SPREAD_FLOOR**2
-        patterns[basis] = {"mean": mean, "covariance": covariance.tolist()}
-    return patterns
-
-
-def _scores(deviations: DataFrame, patterns: dict[str, dict[str, list]]) -> DataFrame:
-    covariances = {basis: np.array(pattern["covariance"]) for basis, pattern in patterns.items()}
-    whitening = {basis: np.linalg.inv(np.linalg.cholesky(c)) for basis, c in covariances.items()}
-
-    def centered(index: int, name: str) -> str:
-        offset = f"coalesce({name} - {_by_basis({b: p['mean'][index] for b, p in patterns.items()})}, 0)"
-        if name not in COST_BUCKETS:
-            return f"{offset} AS {name}"
+def _off_center(factor: str, mean: float) -> str:
+    """A deviation less its normal value. What is unknown counts as normal."""
+    offset = f"coalesce({factor} - {mean!r}D, 0)"
+    if factor in COST_BUCKETS:
         # An unfinished job shows its costs so far, so only an overrun of its part's usual counts.
-        unfinished = f"if(basis = 'PART', greatest({offset}, 0), 0)"
-        return f"if(status = '{CLOSED}', {offset}, {unfinished}) AS {name}"
-
-    def whitened(row: int) -> str:
-        weights = (_by_basis({b: w[row, i] for b, w in whitening.items()}) for i in range(row + 1))
-        return " + ".join(f"{weight} * {name}" for weight, name in zip(weights, FACTORS))
-
-    def strength(index: int, name: str) -> str:
-        spread = _by_basis({basis: c[index, index] ** 0.5 for basis, c in covariances.items()})
-        return f"struct(abs({name}) / {spread} AS strength, '{name}' AS name)"
-
-    squares = " + ".join(f"pow({whitened(row)}, 2)" for row in range(len(FACTORS)))
-    strongest = f"greatest({', '.join(strength(*factor) for factor in enumerate(FACTORS))})"
-    job = ("part_number", "status", "basis")
-    return (
-        deviations.selectExpr("job_no", *job, *(centered(*factor) for factor in enumerate(FACTORS)))
-        .selectExpr(
-            "job_no AS fjobno",
-            *job,
-            f"sqrt({squares}) AS anomaly_score",
-            f"{strongest}.name AS main_factor",
-        )
-        .withColumn("is_anomaly", F.col("anomaly_score") > ANOMALY_DISTANCE)
-    )
+        offset = f"if(status = '{CLOSED}', {offset}, if(basis = 'PART', greatest({offset}, 0), 0))"
+    return f"{offset} AS {factor}"
 
 
-def _by_basis(values: dict[str, float]) -> str:
-    """SQL that picks a row's number by its basis."""
-    part, shop = (float(values.get(basis, 0.0)) for basis in BASES)
-    return f"if(basis = 'PART', {part!r}D, {shop!r}D)"
+def _scores(deviations: DataFrame, patterns: list[Pattern]) -> DataFrame:
+    return union_all(
+        pattern.score(deviations.where(F.col("basis") == basis))
+        for basis, pattern in zip(BASES, patterns, strict=True)
+    )

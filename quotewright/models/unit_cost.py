@@ -1,8 +1,7 @@
 """Predicting a job's unit cost from its part, lot size and date.
 
-A part that was built before has a cost per piece and a setup cost per lot, both in the money of
-the cut-off date, and all parts share one rate of inflation. A part that was not is estimated by a
-regression on the item master's standard cost. With few jobs, the two estimates are blended.
+A part that was built before has a cost curve. A part that was not is estimated by a regression on
+the item master's standard cost. With few jobs, the two estimates are blended.
 """
 
 from __future__ import annotations
@@ -17,21 +16,18 @@ from pyspark.sql import functions as F
 
 from quotewright.functions.columns import exprs
 from quotewright.functions.dates import local_time, years_before
-from quotewright.models import fitting
+from quotewright.models import cost_curves, fitting
 from quotewright.operators.joins import lookup
 from quotewright.plans import facts
 from quotewright.settings import DEFAULT_AS_OF
 from quotewright.sources import files
 from quotewright.sources.erp import Erp
 from quotewright.sources.formats import read_dataset, write_dataset
-from quotewright.sources.scratch import materialize, materialize_measured, scratch_path
+from quotewright.sources.scratch import materialize_measured, scratch_path
 
 # The item master's estimate weighs as much as this many of the part's own jobs.
 _STANDARD_WEIGHT = 0.25
 
-_CURVE_SCHEMA = (
-    "part_number string, jobs bigint, piece_cost double, setup_cost double, median_cost double"
-)
 _FEATURES = (
     "coalesce(log_standard, 0)",
     "double(log_standard IS NULL)",
@@ -46,45 +42,32 @@ class UnitCostModel:
     """A fitted model. The curves are a table, since there is one for every part ever built."""
 
     cutoff: datetime
-    drift: float
     curves: DataFrame
     regression: LinearRegressionModel
 
     @classmethod
     def fit(cls, jobs: DataFrame, items: DataFrame, cutoff: datetime) -> UnitCostModel:
         """Learn from costed jobs with a positive unit cost."""
-        years = fitting.years_since(cutoff, "released_at")
-        piece_cost = F.expr("double(total_cost - setup) / quantity")
-        drift = fitting.common_drift(jobs, F.log(piece_cost), years)
-        deflator = fitting.bounded_exp(years * -drift)
-        curves = jobs.groupBy("part_number").agg(
-            F.expr("count(*) AS jobs"),
-            fitting.typical(piece_cost * deflator).alias("piece_cost"),
-            fitting.typical(F.col("setup") * deflator).alias("setup_cost"),
-            F.expr("percentile_approx(double(unit_cost), 0.5) AS median_cost"),
-        )
         examples = _with_features(jobs, items, cutoff).withColumn("label", F.log("unit_cost"))
-        regression = LinearRegression(solver="normal", regParam=1e-3, weightCol="weight")
-        return cls(cutoff, drift, curves, regression.fit(fitting.with_prior(examples, len(_FEATURES))))
+        ridge = LinearRegression(solver="normal", regParam=1e-3, weightCol="weight")
+        regression = ridge.fit(fitting.with_prior(examples, len(_FEATURES)))
+        return cls(cutoff, cost_curves.fit_curves(jobs, cutoff), regression)
 
     def predict(self, jobs: DataFrame, items: DataFrame) -> DataFrame:
-        """Add ``predicted_cost``, and the part's past ``median_cost`` to compare it with.
-
-        It uses only a job's ``part_number``, positive ``quantity`` and ``released_at``.
-        """
+        """Add ``predicted_cost``, from ``part_number``, a positive ``quantity`` and ``released_at``."""
         featured = _with_features(jobs, items, self.cutoff)
         scored = lookup(self.regression.transform(featured), self.curves, ["part_number"])
-        from_history = F.expr("ln(piece_cost + setup_cost / quantity)") + F.col("years") * self.drift
+        from_standard = F.col("prediction")
+        from_history = F.log(cost_curves.unit_cost_at("years", "quantity"))
         trust = F.expr(f"if(log_standard IS NULL, 1D, jobs / (jobs + {_STANDARD_WEIGHT}D))")
-        blended = trust * from_history + (1 - trust) * F.col("prediction")
-        predicted = fitting.bounded_exp(F.coalesce(blended, F.col("prediction")))
-        return scored.select(*jobs.columns, predicted.alias("predicted_cost"), "median_cost")
+        blended = F.coalesce(trust * from_history + (1 - trust) * from_standard, from_standard)
+        return scored.select(*jobs.columns, fitting.bounded_exp(blended).alias("predicted_cost"))
 
     def save(self, folder: str) -> None:
         """Write the model to a folder, replacing an earlier one."""
         write_dataset(self.curves, files.child(folder, "curves"))
         self.regression.write().overwrite().save(files.child(folder, "regression"))
-        parameters = {"cutoff": self.cutoff.isoformat(), "drift": self.drift}
+        parameters = {"cutoff": self.cutoff.isoformat()}
         files.write_json(self.curves.sparkSession, files.child(folder, "model.json"), parameters)
 
     @classmethod
@@ -92,8 +75,8 @@ class UnitCostModel:
         """Read a saved model."""
         regression = LinearRegressionModel.load(files.child(folder, "regression"))
         parameters = files.read_json(spark, files.child(folder, "model.json"))
-        curves = read_dataset(spark, files.child(folder, "curves"), _CURVE_SCHEMA)
-        return cls(datetime.fromisoformat(parameters["cutoff"]), parameters["drift"], curves, regression)
+        curves = read_dataset(spark, files.child(folder, "curves"), cost_curves.CURVE_SCHEMA)
+        return cls(datetime.fromisoformat(parameters["cutoff"]), curves, regression)
 
 
 def train(erp: Erp, folder: str, cutoff: datetime = years_before(DEFAULT_AS_OF, 1)) -> DataFrame:
@@ -103,16 +86,17 @@ def train(erp: Erp, folder: str, cutoff: datetime = years_before(DEFAULT_AS_OF,
     """
     erp.require("inmast", *facts.JOB_TABLES)
     is_past = F.col("released_at") < local_time(cutoff)
+    median = F.percentile_approx(F.when(is_past, F.expr("double(unit_cost)")), 0.5, 1000)
+    used = ("job_no", "part_number", "quantity", "released_at", "setup", "total_cost", "unit_cost")
     jobs, past = materialize_measured(
-        facts.costed_jobs(erp)
-        .where("unit_cost > 0")
-        .select("job_no", "part_number", "quantity", "released_at", "setup", "total_cost", "unit_cost"),
-        median_cost=F.percentile_approx(F.when(is_past, F.expr("double(unit_cost)")), 0.5),
+        facts.costed_jobs(erp).where("unit_cost > 0").select(*used), median_cost=median
     )
     UnitCostModel.fit(jobs.where(is_past), erp.items, cutoff).save(folder)
+    predicted = UnitCostModel.load(erp.spark, folder).predict(jobs.where(~is_past), erp.items)
+    medians = jobs.where(is_past).groupBy("part_number").agg(median.alias("median_cost"))
     baseline = F.coalesce("median_cost", F.lit(past["median_cost"]))
     scored, evaluation = materialize_measured(
-        UnitCostModel.load(erp.spark, folder).predict(jobs.where(~is_past), erp.items),
+        lookup(predicted, medians, ["part_number"]),
         test_jobs=F.expr("count(*)"),
         model_error=fitting.median_relative_error("predicted_cost", "unit_cost"),
         baseline_error=fitting.median_relative_error(baseline, "unit_cost"),

@@ -13,62 +13,57 @@ from quotewright.operators.paths import nodes_of, reverse
 from quotewright.sources.scratch import materialize, materialize_counted, materialize_measured
 
 # Trimming only saves work, so it stops once a pass leaves more than this share of the edges.
-_TRIM_WHILE_BELOW = 0.9
+_TRIM_WHILE_BELOW = 0.7
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Every ``node`` with the ``least`` node and the ``size`` of its component.
+    """Every ``node`` with a ``label`` that it shares with exactly the nodes it is connected to.
 
     Direction is ignored. Each pass merges every node into its lowest-ranked neighbour and rewrites
     the edges between the merged nodes, so the graph shrinks until no edge is left.
     """
-    members = nodes_of(edges).withColumn("label", F.col("node"))
     links, remaining = materialize_counted(_undirected(edges))
-    merges = []
+    merges = [nodes_of(edges).withColumn("label", F.col("node"))]
     while remaining:
         lowest = F.least(F.min(F.expr(_ranked("target"))), F.expr(_ranked("source")))
-        merge = materialize(
+        choices = materialize(
             links.unionByName(reverse(links))
             .groupBy("source")
             .agg(lowest["node"].alias("label"))
             .withColumnRenamed("source", "node")
         )
-        merges.append(merge)
-        merged = _with_end_labels(links, merge).selectExpr(
-            "source_label AS source", "target_label AS target"
+        # The chosen neighbour merges onward too. Following it there saves whole passes.
+        merges.append(materialize(_follow_labels(_follow_labels(choices, choices), choices)))
+        merged = _with_end_labels(links, merges[-1])
+        links, remaining = materialize_counted(
+            _undirected(merged.selectExpr("source_label AS source", "target_label AS target"))
         )
-        links, remaining = materialize_counted(_undirected(merged))
-    if merges:
-        # Composed from the last and smallest merge backwards, most of these joins are tiny.
-        final = merges.pop()
-        for earlier in [*reversed(merges), members]:
-            final = _follow_labels(earlier, final)
-        members = materialize(final)
-    return _named_by_least(members)
+    # Composed from the last and smallest merge backwards, most of these joins are tiny.
+    labels = merges.pop()
+    for earlier in reversed(merges):
+        labels = _follow_labels(earlier, labels)
+    return materialize(labels)
 
 
 def cyclic_components(edges: DataFrame) -> DataFrame:
-    """Every ``node`` on a cycle, with the ``least`` node and ``size`` of its strong component.
+    """Every ``node`` on a cycle, with a ``label`` shared by exactly those that reach each other.
 
     Each node finds the lowest-ranked node it can reach and the lowest that can reach it. Where the
-    two are the same, that node identifies the component. Nodes that differ in either share no
-    cycle, so the edges between them are dropped, and the search repeats on what is left.
+    two are the same, that node labels the component. Nodes that differ in either share no cycle,
+    so the edges between them are dropped, and the search repeats on what is left.
     """
-    edges = edges.select("source", "target")
-    self_loops = edges.where("source = target").selectExpr("source AS node")
-    found = [self_loops.withColumn("label", F.col("node")).limit(0)]
-    core, remaining = _trimmed(edges.where("source <> target"))
+    core, remaining = _trimmed(edges.select("source", "target"))
+    found = [core.selectExpr("source AS node", "source AS label").limit(0)]
     while remaining:
-        labels = _lowest_both_ways(core)
-        settled = labels.where("label.below = label.above")
-        found.append(settled.selectExpr("node", "label.below AS label"))
-        undecided = _with_end_labels(core, labels).where(
-            "source_label = target_label AND source_label.below <> source_label.above"
+        settled = F.expr("source_label.below = source_label.above")
+        inner, counted = materialize_measured(
+            _with_end_labels(core, _lowest_both_ways(core)).where("source_label = target_label"),
+            undecided=F.count_if(~settled),
         )
-        core, remaining = materialize_counted(undecided.select("source", "target"))
-    loops = _named_by_least(union_all(found)).where("size > 1")
-    alone = self_loops.join(loops, "node", "left_anti")
-    return loops.unionByName(alone.selectExpr("node", "node AS least", "1L AS size"))
+        # A component is a cycle exactly if an edge stays inside it, and then all its nodes have one.
+        found.append(inner.where(settled).selectExpr("source AS node", "source_label.below AS label"))
+        core, remaining = inner.where(~settled).select("source", "target"), counted["undecided"]
+    return union_all(found).distinct()
 
 
 def _ranked(node: str) -> str:
@@ -95,11 +90,6 @@ def _follow_labels(labels: DataFrame, onward: DataFrame) -> DataFrame:
     return followed.selectExpr("node", "coalesce(onward, label) AS label")
 
 
-def _named_by_least(members: DataFrame) -> DataFrame:
-    groups = members.groupBy("label").agg(*exprs("min(node) AS least", "count(*) AS size"))
-    return lookup(members, groups, ["label"]).select("node", "least", "size")
-
-
 def _trimmed(edges: DataFrame) -> tuple[DataFrame, int]:
     """Peel off the nodes that lack a way in or a way out, which in a BOM is nearly all of them."""
     before = None

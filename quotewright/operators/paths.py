@@ -1,6 +1,6 @@
 """Walking a directed graph level by level.
 
-A graph is a table of distinct edges from ``source`` to ``target``. Every level is reduced to one
+A graph is a table of edges from ``source`` to ``target``. Every level is reduced to one
 row per node, or per root and node, before the next is taken. Shared branches therefore never
 multiply the work, as they would in a recursive query that lists paths.
 """
@@ -15,7 +15,7 @@ from quotewright.operators.joins import lookup, union_all
 from quotewright.sources.scratch import materialize_measured
 
 # Levels taken between two writes. They share one shuffle or broadcast of the edges.
-LEVELS_PER_WRITE = 4
+LEVELS_PER_WRITE = 5
 
 Merge = Callable[[Column], Column]
 
@@ -91,6 +91,7 @@ def fold_upwards(edges: DataFrame, nodes: DataFrame, **values: tuple[str, Merge]
     Level k holds the nodes that start a path of k edges. That set only shrinks, and once it stops
     shrinking, those left start endless paths. So the length of a cycle does not matter.
     """
+    edges = _without_null_ends(edges)
 
     def climb(below: DataFrame) -> DataFrame:
         moved = lookup(edges, below.withColumnRenamed("node", "target"), ["target"], "inner")
@@ -103,9 +104,9 @@ def fold_upwards(edges: DataFrame, nodes: DataFrame, **values: tuple[str, Merge]
     )
 
 
-def heights(edges: DataFrame) -> DataFrame:
-    """Every ``node`` with the length of its longest path as ``height``; null if that is endless."""
-    return fold_upwards(edges, nodes_of(edges))
+def heights(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Every ``node`` with its longest path's length as ``height``; null if that is endless."""
+    return fold_upwards(edges, nodes.select("node"))
 
 
 def descend(edges: DataFrame, roots: DataFrame, **values: tuple[str, Merge]) -> DataFrame:
@@ -114,7 +115,7 @@ def descend(edges: DataFrame, roots: DataFrame, **values: tuple[str, Merge]) ->
     Level 0 is the root itself. No root may reach a cycle. Values are described as for
     ``fold_upwards``, start from the like-named columns of ``roots`` and move down the edges.
     """
-    start = roots.withColumn("node", F.col("root"))
+    edges, start = _without_null_ends(edges), roots.selectExpr("*", "root AS node")
     return unfold(start, lambda above: _step_down(above, edges, values)).rows
 
 
@@ -126,11 +127,17 @@ def shortest_paths(edges: DataFrame, roots: DataFrame) -> DataFrame:
         earlier = levels.rows.where(f"level < {levels.last}")
         return levels.frontier().join(earlier, pair, "left_anti")
 
-    start = roots.withColumn("node", F.col("root"))
+    edges, start = _without_null_ends(edges), roots.selectExpr("*", "root AS node")
     levels = unfold(start, lambda above: _step_down(above, edges, {}), resume=newly_reached)
     return levels.rows.groupBy(*pair).agg(F.min("level").alias("level"))
 
 
+def _without_null_ends(edges: DataFrame) -> DataFrame:
+    # A level is used twice: it is written, and the next builds on it. The optimizer would infer
+    # this filter for the second use only, and then compute the level twice instead of reusing it.
+    return edges.where("source IS NOT NULL AND target IS NOT NULL")
+
+
 def _step_down(
     above: DataFrame, edges: DataFrame, values: dict[str, tuple[str, Merge]]
 ) -> DataFrame:

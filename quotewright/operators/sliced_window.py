@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotewright.functions.columns import Expression, as_column, or_zero
-from quotewright.sources.scratch import materialize
+from quotewright.operators.joins import fits_broadcast
+from quotewright.sources.scratch import materialize_measured
 
 _SLICE = "_slice"
 _POSITION = "_position"
@@ -75,8 +76,13 @@ def next_values(value: Expression, count: int) -> Measure:
     position = F.col(_POSITION)
     # A group that continues from an earlier slice stands at the very start of this one.
     opening = F.when(position < count, F.struct(position, value.alias("value")))
+
+    def ahead(rows: WindowSpec) -> Column:
+        # A sliding frame would be gathered anew for every row; offsets are simply looked up.
+        return F.array_compact(F.array(*(F.lead(value, n + 1).over(rows) for n in range(count))))
+
     return Measure(
-        within=lambda rows: F.collect_list(value).over(rows.rowsBetween(1, count)),
+        within=ahead,
         digest=F.sort_array(F.collect_list(opening))["value"],
         across=lambda digest, slices: F.flatten(
             F.collect_list(digest).over(slices.rowsBetween(1, count))
@@ -93,19 +99,26 @@ def over_groups(
     """Add one column per measure, computed over the rows of each group in the given order.
 
     ``order`` should tell the rows of a group apart, since rows that tie share a slice. Null is a
-    key like any other. The slices are written to a working table at once.
+    key like any other. The slices are written to a working table at once, unless the whole input
+    is known to be small enough for any single task.
     """
-    slices = materialize(
+    if fits_broadcast(rows):
+        return _measured(rows, Window.partitionBy(*keys).orderBy(*order), measures)
+    slices, found = materialize_measured(
         rows.repartitionByRange(*keys, *order)
         .sortWithinPartitions(*keys, *order)
         .selectExpr(
             "*",
             f"spark_partition_id() AS {_SLICE}",
             f"monotonically_increasing_id() & {_POSITION_MASK} AS {_POSITION}",
-        )
+        ),
+        slice_count=F.expr(f"coalesce(max({_SLICE}), 0) + 1"),
     )
-    piece = Window.partitionBy(_SLICE, *keys).orderBy(_POSITION)
-    inside = slices.withColumns({name: measure.within(piece) for name, measure in measures.items()})
+    # One task per slice: hashing would put some of a dominant group's slices back together.
+    spread = slices.repartitionById(found["slice_count"], _SLICE)
+    inside = _measured(spread, Window.partitionBy(*keys, _SLICE).orderBy(_POSITION), measures)
+    if found["slice_count"] == 1:
+        return inside.drop(_SLICE, _POSITION)
     # At most two rows per slice: one for the group that opens it, one for the group that ends it.
     carried = F.broadcast(_carried(slices, keys, measures))
     return inside.join(carried, F.struct(_SLICE, *keys) == F.col("_piece"), "left").select(
@@ -117,6 +130,10 @@ def over_groups(
     )
 
 
+def _measured(rows: DataFrame, window: WindowSpec, measures: dict[str, Measure]) -> DataFrame:
+    return rows.withColumns({name: measure.within(window) for name, measure in measures.items()})
+
+
 def _carried(slices: DataFrame, keys: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
     """What each piece of a split group takes over from the group's other pieces."""
     group = F.struct(*keys)

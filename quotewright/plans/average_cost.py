@@ -121,8 +121,9 @@ def rolling_average_cost(erp: Erp, rule: TrimRule = TrimRule()) -> DataFrame:
         [F.desc("released_at"), F.desc("job_no")],
         earlier=next_values("unit_cost", rule.newest),
     )
-    kept = F.slice(F.sort_array("earlier"), rule.first_rank, rule.last_rank - rule.first_rank + 1)
-    total = "aggregate(kept, CAST(0 AS decimal(38,6)), (total, cost) -> total + cost)"
+    ranks = rule.last_rank - rule.first_rank + 1
+    kept = F.slice(F.sort_array("earlier"), rule.first_rank, ranks)
+    total = " + ".join(f"coalesce(get(kept, {index}), 0)" for index in range(ranks))
     return (
         jobs.withColumn("kept", kept)
         .withColumn("prior_average", ratio(total, "size(kept)"))

@@ -13,15 +13,18 @@ from quotewright.operators import paths
 from quotewright.operators.joins import exclude, lookup
 from quotewright.plans import facts
 from quotewright.plans.average_cost import cost_sample, trimmed_averages
-from quotewright.plans.bom_structure import as_edges, bom_graph, component_quantities, node
+from quotewright.plans.bom_graph import ITEM, BomGraph
 from quotewright.plans.requests import first_requests
 from quotewright.settings import DEFAULT_AS_OF, TrimRule
 from quotewright.sources.erp import Erp
-from quotewright.sources.scratch import materialize, materialize_measured
+from quotewright.sources.scratch import materialize
 
 COST_LOOKBACK_DAYS = 730
 MAX_LEVELS = 100
 
+_PER_PARENT = "coalesce(quantity, 0)"
+_NET = "greatest(gross - greatest(on_hand, 0), 0)"
+
 
 @dataclass(frozen=True)
 class Explosion:
@@ -40,31 +43,37 @@ def made_items(items: DataFrame) -> DataFrame:
     return items.where(f"facility = '{DEFAULT_FACILITY}' AND purchased <> '{PURCHASED}'")
 
 
+def with_component_costs(
+    erp: Erp, positions: DataFrame, after: datetime, rule: TrimRule = TrimRule()
+) -> DataFrame:
+    """The BOM rows whose component is made, with its standard cost and its average since ``after``."""
+    costs = (
+        made_items(erp.items)
+        .select(*ITEM, "standard_cost")
+        .distinct()
+        .join(trimmed_averages(cost_sample(erp, after, rule), rule), ITEM, "left")
+        .withColumnsRenamed({"part_number": "component", "revision": "component_rev"})
+    )
+    return lookup(positions, costs, ["component", "component_rev"], "inner")
+
+
 def explode(erp: Erp, roots: DataFrame | None = None, max_levels: int = MAX_LEVELS) -> Explosion:
     """The distinct BOM rows below each root, once for every ``level`` on which they occur.
 
     ``roots`` has ``part_number`` and ``revision`` and defaults to the RFQ. On level 0 a root stands
     as its own component. Quantities are per direct parent.
     """
-    edges = bom_graph(erp)
-    sound, rejected = _screen(_root_nodes(erp, roots), paths.heights(edges), max_levels)
-    reached = paths.descend(edges, sound.select("root"))
-    tops = reached.where("level = 0").selectExpr(
-        "root", "root AS source", "root AS target", "CAST(1 AS decimal(15,5)) AS quantity", "level"
-    )
+    graph = BomGraph.of(erp.bom)
+    sound, rejected = _screen(_roots(erp, roots), _with_heights(graph), max_levels)
+    reached = paths.descend(graph.edges, sound.where("height > 0").selectExpr("node AS root"))
     parents = reached.selectExpr("root", "node AS source", "level + 1 AS level")
-    below = lookup(parents, as_edges(erp.bom.distinct()), ["source"], "inner")
-    rows = tops.unionByName(below).selectExpr(
-        "root.part_number AS root_part",
-        "root.revision AS root_rev",
-        "source.part_number AS parent",
-        "source.revision AS parent_rev",
-        "target.part_number AS component",
-        "target.revision AS component_rev",
-        "quantity",
-        "level",
-    )
-    return Explosion(rows, rejected)
+    below = lookup(parents, graph.edges, ["source"], "inner")
+    below = graph.named(below, "source", "parent", "parent_rev")
+    below = graph.named(below, "target", "component", "component_rev")
+    below = graph.named(below, "root", "root_part", "root_rev")
+    names = ("root_part", "root_rev", "parent", "parent_rev", "component", "component_rev")
+    tops = sound.selectExpr(*ITEM, *ITEM, *ITEM, "CAST(1 AS decimal(15,5))", "0")
+    return Explosion(below.select(*names, "quantity", "level").union(tops), rejected)
 
 
 def bom_cost(
@@ -79,18 +88,8 @@ def bom_cost(
 
     Bought components are hidden after the explosion, so the made parts inside them still show.
     """
-    erp.require("inboms", "inmast", *facts.JOB_TABLES)
-    item = ["part_number", "revision"]
-    averages = trimmed_averages(cost_sample(erp, as_of - timedelta(days=days), rule), rule)
-    costs = (
-        made_items(erp.items)
-        .select(*item, "standard_cost")
-        .distinct()
-        .join(averages, item, "left")
-        .withColumnsRenamed({"part_number": "component", "revision": "component_rev"})
-    )
-    exploded = explode(erp, roots, max_levels)
-    rows = lookup(exploded.rows, costs, ["component", "component_rev"], "inner").select(
+    exploded = explode(erp.require("inboms", "inmast", *facts.JOB_TABLES), roots, max_levels)
+    rows = with_component_costs(erp, exploded.rows, as_of - timedelta(days=days), rule).select(
         "root_part",
         "root_rev",
         parent_label("parent").alias("fparent"),
@@ -110,26 +109,22 @@ def bom_cost(
 
 def gross_requirements(erp: Erp, roots: DataFrame | None = None) -> Explosion:
     """How much of every component, at any depth, goes into one unit of each assembly."""
-    edges = bom_graph(erp)
-    heights = paths.heights(edges)
-    sound, rejected = _screen(_root_nodes(erp, roots), heights)
-    needs = paths.descend(
-        edges, sound.selectExpr("root", "1D AS units"), units=("units * quantity", F.sum)
-    )
-    totals = (
-        needs.where("level > 0")
-        .groupBy("root", "node")
-        .agg(*exprs("sum(units) AS total_qty", "min(level) AS min_level", "max(level) AS max_level"))
-    )
-    rows = lookup(totals, heights, ["node"]).selectExpr(
-        "root.part_number AS root_part",
-        "root.revision AS root_rev",
-        "node.part_number AS component",
-        "node.revision AS component_rev",
-        "total_qty",
+    graph = BomGraph.of(erp.bom)
+    sound, rejected = _screen(_roots(erp, roots), _with_heights(graph))
+    assemblies = sound.where("height > 0").selectExpr("node AS root", "1D AS units")
+    needs = paths.descend(graph.edges, assemblies, units=(f"units * {_PER_PARENT}", F.sum))
+    levels = exprs("min(level) AS min_level", "max(level) AS max_level")
+    totals = needs.where("level > 0").groupBy("root", "node").agg(F.expr("sum(units) units"), *levels)
+    totals = graph.named(totals, "root", "root_part", "root_rev")
+    rows = lookup(totals, graph.nodes, ["node"], "inner").selectExpr(
+        "root_part",
+        "root_rev",
+        "part_number AS component",
+        "revision AS component_rev",
+        "units AS total_qty",
         "min_level",
         "max_level",
-        "height = 0 AS is_leaf",
+        "NOT is_assembly AS is_leaf",
     )
     return Explosion(rows, rejected)
 
@@ -140,65 +135,29 @@ def net_requirements(erp: Erp) -> Explosion:
     Only what an assembly's stock does not cover passes down to its components. A node must have
     heard from all its parents before it is netted, so nodes take their turn by falling height.
     """
-    erp.require("rfq", "inboms", "inmast")
-    edges = bom_graph(erp)
-    heights = paths.heights(edges)
-    stock = erp.items.groupBy(node("part_number", "revision").alias("node")).agg(
-        F.expr("sum(on_hand) AS on_hand")
-    )
+    graph = BomGraph.of(erp.require("rfq", "inboms", "inmast").bom)
+    stock = erp.items.groupBy(*ITEM).agg(F.expr("sum(on_hand) AS on_hand"))
+    nodes = materialize(_with_heights(graph).join(stock, ITEM, "left"))
     demands = (
         first_requests(erp.rfq)
         .where("RFQQty > 0 AND CurrentRevision IS NOT NULL")
-        .select(node("part_number", "CurrentRevision").alias("root"), "RFQQty")
-    )
-    sound, rejected = _screen(demands, heights)
-    stock_qty = "CAST(greatest(on_hand, 0) AS decimal(28,5))"
-    usage = edges.withColumnRenamed("target", "node")
-    usage = materialize(
-        lookup(usage, heights.join(stock, "node", "left"), ["node"]).selectExpr(
-            "source AS node",
-            f"struct(node, height, {stock_qty} AS stock_qty) AS component",
-            "quantity",
-        )
+        .selectExpr("part_number", "CurrentRevision AS revision", _quantity("RFQQty", "direct"))
     )
-    waiting, measured = materialize_measured(
-        sound.withColumnRenamed("root", "node")
-        .join(stock, "node", "left")
+    sound, rejected = _screen(demands, nodes)
+    planned = _pass_demand_down(sound.where("node IS NOT NULL"), nodes, graph.edges)
+    figures = [*ITEM, "direct", "on_hand", "gross"]
+    outside_bom = sound.where("node IS NULL").drop("on_hand").join(stock, ITEM, "left")
+    rows = (
+        graph.named(planned, "node", *ITEM)
+        .select(*figures)
+        .union(outside_bom.withColumn("gross", F.col("direct")).select(*figures))
         .selectExpr(
-            "node",
-            "height",
-            f"{stock_qty} AS stock_qty",
-            "CAST(RFQQty AS decimal(28,5)) AS direct_qty",
-            "CAST(RFQQty AS decimal(28,5)) AS gross_qty",
-        ),
-        tallest=F.expr("coalesce(max(height), 0)"),
-    )
-    net_qty = "CAST(greatest(gross_qty - stock_qty, 0) AS decimal(28,5))"
-
-    def take_turn(pending: DataFrame) -> DataFrame:
-        due = F.expr("height = turn")
-        passed = lookup(
-            pending.withColumn("due", due), usage.withColumn("due", F.lit(True)), ["node", "due"]
-        ).select(
-            *exprs(
-                "if(due, component, struct(node, height, stock_qty)) AS next",
-                "turn - 1 AS turn",
-                "if(due, 0, direct_qty) AS direct_qty",
-            ),
-            F.when(due, scaled_quantity(net_qty, "quantity"))
-            .otherwise(F.col("gross_qty"))
-            .alias("gross_qty"),
+            *ITEM,
+            "direct AS direct_qty",
+            _quantity("greatest(on_hand, 0)", "stock_qty"),
+            "gross AS gross_qty",
+            _quantity(_NET, "net_qty"),
         )
-        totals = (f"CAST(sum({q}) AS decimal(28,5)) AS {q}" for q in ("direct_qty", "gross_qty"))
-        return (
-            passed.where("next IS NOT NULL")
-            .groupBy("next.node", "next.height", "next.stock_qty", "turn")
-            .agg(*exprs(*totals))
-        )
-
-    turns = paths.unfold(waiting.withColumn("turn", F.lit(measured["tallest"])), take_turn)
-    rows = turns.rows.where("height = turn").selectExpr(
-        "node.*", "direct_qty", "stock_qty", "gross_qty", f"{net_qty} AS net_qty"
     )
     return Explosion(rows, rejected)
 
@@ -210,10 +169,10 @@ def cost_rollup(erp: Erp) -> DataFrame:
     overhead plus its components. ``status`` is INCOMPLETE if a figure was missing anywhere below
     and counted as 0, and CYCLE if there is no finite answer.
     """
-    erp.require("inboms", "inmast")
+    graph = BomGraph.of(erp.require("inboms", "inmast").bom)
     values = (
         erp.items.where(F.col("facility") == DEFAULT_FACILITY)
-        .groupBy(node("part_number", "revision").alias("node"))
+        .groupBy(*ITEM)
         .agg(
             *exprs(
                 f"max(purchased) = '{PURCHASED}' AS bought",
@@ -223,15 +182,12 @@ def cost_rollup(erp: Erp) -> DataFrame:
             )
         )
     )
-    all_edges = as_edges(component_quantities(erp.bom))
     nodes = materialize(
-        all_edges.selectExpr("stack(2, source, true, target, false) AS (node, is_parent)")
-        .groupBy("node")
-        .agg(F.expr("any(is_parent) AS is_parent"))
-        .join(values, "node", "left")
-        .selectExpr("*", "is_parent AND bought IS NOT TRUE AS assembled")
+        graph.nodes.join(values, ITEM, "left").selectExpr(
+            "*", "is_assembly AND bought IS NOT TRUE AS assembled"
+        )
     )
-    edges = materialize(exclude(all_edges, nodes.where("bought").selectExpr("node AS source")))
+    edges = exclude(graph.edges, nodes.where("is_assembly AND bought").selectExpr("node AS source"))
     own = nodes.selectExpr(
         "node",
         """double(if(assembled, coalesce(labor, 0) + coalesce(overhead, 0),
@@ -239,13 +195,13 @@ def cost_rollup(erp: Erp) -> DataFrame:
         "if(assembled, labor + overhead, standard_cost) IS NULL AS missing",
     )
     rolled = paths.fold_upwards(
-        edges, own, cost=("cost * quantity", F.sum), missing=("missing", F.bool_or)
+        edges, own, cost=(f"cost * {_PER_PARENT}", F.sum), missing=("missing", F.bool_or)
     )
     return rolled.join(nodes, "node").selectExpr(
-        "node.*",
+        *ITEM,
         "standard_cost",
         "if(height IS NULL, NULL, cost) AS rolled_cost",
-        "CASE WHEN height IS NULL THEN 'CYCLE' WHEN missing THEN 'INCOMPLETE' ELSE 'OK' END AS status",
+        "if(height IS NULL, 'CYCLE', if(missing, 'INCOMPLETE', 'OK')) AS status",
     )
 
 
@@ -274,22 +230,65 @@ def cost_rollup_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return cost_rollup(Erp.from_folder(spark, data_dir))
 
 
-def _root_nodes(erp: Erp, roots: DataFrame | None) -> DataFrame:
-    item = ("part_number", "revision")
-    named = erp.rfq if roots is None else roots.select(*(normalize_code(c).alias(c) for c in item))
-    return named.dropna(subset=item).select(node(*item).alias("root")).distinct()
+def _roots(erp: Erp, roots: DataFrame | None) -> DataFrame:
+    named = erp.rfq if roots is None else roots.withColumns({c: normalize_code(c) for c in ITEM})
+    return named.select(*ITEM).dropna().distinct()
+
+
+def _with_heights(graph: BomGraph) -> DataFrame:
+    return graph.nodes.join(paths.heights(graph.edges, graph.nodes), "node")
 
 
 def _screen(
-    roots: DataFrame, heights: DataFrame, max_levels: int | None = None
+    roots: DataFrame, nodes: DataFrame, max_levels: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Split roots into the sound ones, with their ``height``, and the rejected ones."""
-    reason = F.when(F.isnull("height"), "CYCLE")
+    """Split roots into the sound ones, with their node's columns if they have one, and the rest."""
+    reason = F.when(F.expr("node IS NOT NULL AND height IS NULL"), "CYCLE")
     if max_levels is not None:
         reason = reason.when(F.col("height") > max_levels, "TOO_DEEP")
-    verdicts = heights.select(F.expr("node AS root"), "height", reason.alias("reason"))
-    judged = roots.join(verdicts, "root", "left")
-    rejected = judged.where("reason IS NOT NULL").selectExpr(
-        "root.part_number AS root_part", "root.revision AS root_rev", "reason"
+    judged = materialize(roots.join(nodes, ITEM, "left").withColumn("reason", reason))
+    rejected = judged.where("reason IS NOT NULL")
+    return (
+        judged.where("reason IS NULL"),
+        rejected.selectExpr("part_number AS root_part", "revision AS root_rev", "reason"),
     )
-    return judged.where("reason IS NULL").drop("reason").fillna({"height": 0}), rejected
+
+
+def _pass_demand_down(demands: DataFrame, nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """The ``gross`` demand of every node at or below ``demands``.
+
+    Each step holds the nodes that are still waiting. Those whose turn it is are replaced by what
+    they need of their components, and the others wait on.
+    """
+    per_parent = edges.groupBy("source", F.expr("target AS node")).agg(
+        F.expr(f"sum({_PER_PARENT}) AS quantity")
+    )
+    usage = materialize(
+        lookup(per_parent, nodes, ["node"]).selectExpr(
+            "source AS node", "true AS due", "struct(node, height, on_hand) AS component", "quantity"
+        )
+    )
+
+    def take_turn(waiting: DataFrame) -> DataFrame:
+        needed = F.when(F.col("due"), scaled_quantity(_NET, "quantity")).otherwise(F.col("gross"))
+        return (
+            lookup(waiting.selectExpr("*", "height = turn AS due"), usage, ["node", "due"])
+            .select(
+                F.expr("if(due, component, struct(node, height, on_hand)) AS next"),
+                *exprs("turn - 1 AS turn", "if(due, 0, direct) AS direct"),
+                needed.alias("gross"),
+            )
+            .where("next IS NOT NULL")
+            .groupBy("next.node", "next.height", "next.on_hand", "turn")
+            .agg(*exprs(_quantity("sum(direct)", "direct"), _quantity("sum(gross)", "gross")))
+        )
+
+    tallest = demands.selectExpr("coalesce(max(height), 0)").first()[0]
+    start = demands.selectExpr(
+        "node", "height", "on_hand", f"{tallest} AS turn", "direct", "direct AS gross"
+    )
+    return paths.unfold(start, take_turn).rows.where("height = turn")
+
+
+def _quantity(value: str, name: str) -> str:
+    return f"CAST({value} AS decimal(28,5)) AS {name}"

@@ -1,10 +1,9 @@
 """The shape of the bills of materials: levels, uses, loops, families and revision changes.
 
-The BOM is a directed graph. A node is a part at a revision, and an edge leads from an assembly to
-one of its components. Nothing here assumes a depth, or that the graph is free of cycles.
+Nothing here assumes a depth, or that the bills are free of cycles.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotewright.functions.codes import PURCHASED
@@ -12,39 +11,9 @@ from quotewright.functions.columns import exprs
 from quotewright.operators import paths
 from quotewright.operators.components import connected_components, cyclic_components
 from quotewright.operators.joins import lookup
+from quotewright.plans.bom_graph import ITEM, BomGraph
 from quotewright.session import map_concurrently
 from quotewright.sources.erp import Erp
-from quotewright.sources.scratch import materialize
-
-EDGE_KEY = ("parent", "parent_rev", "component", "component_rev")
-
-
-def node(part: str, revision: str) -> Column:
-    """The graph's node for a part and revision held in two columns."""
-    return F.expr(f"named_struct('part_number', {part}, 'revision', {revision})")
-
-
-def component_quantities(bom: DataFrame) -> DataFrame:
-    """The ``quantity`` of each component in each assembly.
-
-    A component listed with different quantities sits at several positions, which add up. Equal
-    rows are copies and count once.
-    """
-    return bom.groupBy(*EDGE_KEY).agg(F.expr("coalesce(sum(DISTINCT quantity), 0) AS quantity"))
-
-
-def as_edges(bom: DataFrame) -> DataFrame:
-    """BOM rows as edges from ``source`` to ``target``, with their ``quantity``."""
-    return bom.select(
-        node("parent", "parent_rev").alias("source"),
-        node("component", "component_rev").alias("target"),
-        "quantity",
-    )
-
-
-def bom_graph(erp: Erp) -> DataFrame:
-    """The distinct edges with their quantities, in a working table for repeated passes."""
-    return materialize(as_edges(component_quantities(erp.bom)))
 
 
 def low_level_codes(erp: Erp) -> DataFrame:
@@ -53,39 +22,41 @@ def low_level_codes(erp: Erp) -> DataFrame:
     Planning goes by rising ``low_level_code``, so that all demand for a part is known before it is
     netted. Costing goes by rising ``height``, so that components come before their assemblies.
     """
-    edges = bom_graph(erp)
-    depth, height = map_concurrently(erp.spark, paths.heights, [paths.reverse(edges), edges])
-    both = depth.withColumnRenamed("height", "low_level_code").join(height, "node")
-    return both.select("node.*", "low_level_code", "height")
+    graph = BomGraph.of(erp.bom)
+    depths, heights = map_concurrently(
+        erp.spark,
+        lambda edges: paths.heights(edges, graph.nodes),
+        [paths.reverse(graph.edges), graph.edges],
+    )
+    return (
+        depths.withColumnRenamed("height", "low_level_code")
+        .join(heights, "node")
+        .join(graph.nodes, "node")
+        .select(*ITEM, "low_level_code", "height")
+    )
 
 
 def where_used(erp: Erp) -> DataFrame:
     """The top-level products that contain each component, and how far down it first occurs."""
-    edges = bom_graph(erp)
-    parents, components = (edges.selectExpr(f"{end} AS root") for end in ("source", "target"))
-    tops = parents.distinct().join(components.distinct(), "root", "left_anti")
-    return (
-        paths.shortest_paths(edges, tops)
-        .where("level > 0")
-        .selectExpr(
-            "node.part_number AS component",
-            "node.revision AS component_rev",
-            "root.part_number AS top_part",
-            "root.revision AS top_rev",
-            "level AS min_level",
-        )
+    graph = BomGraph.of(erp.bom)
+    tops = graph.nodes.where("NOT is_component").selectExpr("node AS root")
+    uses = paths.shortest_paths(graph.edges, tops).where("level > 0")
+    uses = graph.named(uses, "node", "component", "component_rev")
+    return graph.named(uses, "root", "top_part", "top_rev").selectExpr(
+        "component", "component_rev", "top_part", "top_rev", "level AS min_level"
     )
 
 
 def cycles(erp: Erp) -> DataFrame:
     """The nodes that contain themselves, grouped so that each tangle can be repaired as one."""
-    edges = bom_graph(erp)
-    direct = edges.where("source = target").selectExpr("source AS node", "true AS direct")
+    graph = BomGraph.of(erp.bom)
+    members = cyclic_components(graph.edges).join(graph.nodes, "node")
+    direct = graph.edges.where("source = target").selectExpr("source AS node", "true AS direct")
     return (
-        cyclic_components(edges)
-        .join(direct, "node", "left")
+        _with_group(members, "struct(part_number, revision)")
+        .join(direct.distinct(), "node", "left")
         .selectExpr(
-            "node.*",
+            *ITEM,
             "least.part_number AS group_part",
             "least.revision AS group_rev",
             "size AS group_size",
@@ -110,7 +81,7 @@ def families(erp: Erp) -> DataFrame:
         "if(parent_bought, component, parent) AS source",
         "if(component_bought, parent, component) AS target",
     )
-    return connected_components(edges).selectExpr(
+    return _with_group(connected_components(edges), "node").selectExpr(
         "node AS part_number", "least AS family", "size AS family_size"
     )
 
@@ -129,8 +100,12 @@ def revision_differences(erp: Erp) -> DataFrame:
         )
         .where("earlier IS NOT NULL OR later IS NOT NULL")
     )
-    # Each position is the new side of one comparison and the old side of the next.
-    sides = lookup(component_quantities(erp.bom), neighbours, assembly, "inner").selectExpr(
+    # Different quantities of a component are positions that add up; equal rows are copies.
+    quantities = erp.bom.groupBy(*assembly, "component", "component_rev").agg(
+        F.expr("coalesce(sum(DISTINCT quantity), 0) AS quantity")
+    )
+    # Each revision is the new side of one comparison and the old side of the next.
+    sides = lookup(quantities, neighbours, assembly, "inner").selectExpr(
         "parent AS part_number",
         "component",
         "component_rev",
@@ -179,3 +154,9 @@ def families_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def revision_differences_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """What changed between the revisions of every assembly in a data folder."""
     return revision_differences(Erp.from_folder(spark, data_dir))
+
+
+def _with_group(members: DataFrame, name: str) -> DataFrame:
+    """Add the ``least`` name and the ``size`` of the group that shares a member's ``label``."""
+    groups = members.groupBy("label").agg(*exprs(f"min({name}) AS least", "count(*) AS size"))
+    return lookup(members, groups, ["label"])

@@ -4,9 +4,11 @@ from quotewright.plans.facts_sql import BUILDS, COSTED_JOBS, FIVE_YEARS_AGO, cod
 from quotewright.plans.quoting_sql import middle_pair_sum
 
 COST_ENTRIES = f"""(
-    SELECT {code("fpartno")} AS part_number, {code("frev")} AS revision, {code("fac")} AS facility,
-        changed_at, fstdcost AS standard_cost
-    FROM inmast_changes
+    FROM (
+        SELECT {code("fpartno")} AS part_number, {code("frev")} AS revision,
+            {code("fac")} AS facility, changed_at, change_id, fstdcost AS standard_cost
+        FROM inmast_changes
+    )
     QUALIFY row_number() OVER (
         PARTITION BY part_number, revision, facility, changed_at ORDER BY change_id DESC) = 1
 )"""

@@ -65,6 +65,11 @@ def dated_order_lines(
     return with_dated_header(erp, lines, since)
 
 
+def all_releases(erp: Erp) -> DataFrame:
+    """Every release that has a line and a header, with both."""
+    return erp.releases.join(erp.order_lines.join(erp.orders, "order_no"), ORDER_LINE_KEY)
+
+
 def last_releases(releases: DataFrame) -> DataFrame:
     """The ``amount`` of each order line's highest release. Releases supersede; they never add up.
 

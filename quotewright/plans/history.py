@@ -108,8 +108,7 @@ def sales_releases(erp: Erp, condition: Expression | None = None) -> DataFrame:
 
     Unlike ``sales_history``, this listing reads a release's amount as a price per unit.
     """
-    lines = erp.order_lines.join(erp.orders, "order_no")
-    listing = erp.releases.join(lines, facts.ORDER_LINE_KEY).select(
+    listing = facts.all_releases(erp).select(
         *exprs(*_ORDER_COLUMNS, *_LINE_COLUMNS, "amount AS UnitPrice"),
         extended_value("quantity", "amount").alias("TotalValue"),
         F.expr("ordered_at AS OrderDate"),

@@ -15,15 +15,16 @@ LATEST_ORDER_LINES = f"""(
     QUALIFY row_number() OVER (PARTITION BY part_number ORDER BY fsono DESC, fenumber) = 1
 )"""
 
-PART_MATCH = f"""
+ALL_MATCHES = f"""
 SELECT part_number AS FPARTNO, item.revision AS FREV, item.fprice AS BASE_PRICE, fonhand AS FONHAND,
     fonorder AS FONORDER, fbook AS FBOOK, fdisplcost AS FDISPLCOST, fdispmcost AS FDISPMCOST,
     fdispocost AS FDISPOCOST, fdescript AS DESCRIPTION, line.fsono AS FSONO,
     line.revision AS LAST_ORDER_REV, line.fprice AS SO_PRICE, line.fquantity AS LAST_ORDER_QTY
-FROM {ITEMS} item JOIN {REQUESTED} USING (part_number)
-LEFT JOIN {LATEST_ORDER_LINES} line USING (part_number)
+FROM {ITEMS} item LEFT JOIN {LATEST_ORDER_LINES} line USING (part_number)
 """
 
+PART_MATCH = f"SELECT * FROM ({ALL_MATCHES}) WHERE FPARTNO IN {REQUESTED}"
+
 LINE_CLASSES = f"""
 WITH item AS {ITEMS}, build AS {BUILDS}, evidence AS (
     SELECT line_no, part_number, revision,

@@ -19,7 +19,7 @@ from quotewright.plans.facts_sql import (
 from quotewright.plans.history_sql import MANUFACTURING_HISTORY
 from quotewright.plans.requests_sql import REQUESTED_PARTS
 
-_NEWEST_SALES = f"""(
+NEWEST_SALES = f"""(
     SELECT *, UnitPrice > 0 AND count(*) FILTER (UnitPrice > 0) OVER (
         PARTITION BY PartNumber ORDER BY "Position") = 1 AS IsPriceBasis
     FROM (
@@ -34,7 +34,7 @@ _NEWEST_SALES = f"""(
     )
 )"""
 
-RECENT_SALES = f"SELECT * FROM {_NEWEST_SALES} WHERE PartNumber IN {REQUESTED}"
+RECENT_SALES = f"SELECT * FROM {NEWEST_SALES} WHERE PartNumber IN {REQUESTED}"
 
 ANNUAL_REVENUE = f"""
 SELECT grid.part_number AS PartNumber, grid.year::INT AS "Year",
@@ -46,7 +46,8 @@ GROUP BY grid.part_number, grid.year
 """
 
 
-def _summary(requests: str) -> str:
+def summary_of(requests: str) -> str:
+    """The flat profiles for a query of ``PartNumber``, ``CurrentRevision`` and ``RFQQty``."""
     return f"""
     WITH built AS (
         SELECT part_number AS PartNumber, count(*) AS builds FROM {BUILDS} GROUP BY part_number
@@ -59,7 +60,7 @@ def _summary(requests: str) -> str:
                 FILTER (fstdcost IS NOT NULL) AS standard
         FROM {ITEMS} LEFT JOIN {averages()} USING (part_number, revision) GROUP BY part_number
     ), basis AS (
-        SELECT * FROM {_NEWEST_SALES} WHERE IsPriceBasis
+        SELECT * FROM {NEWEST_SALES} WHERE IsPriceBasis
     )
     SELECT PartNumber, CurrentRevision, coalesce(builds, 0) AS TotalBuilds,
         {divide("coalesce(earnings, 0)", "6", 2)} AS AvgAnnualRevenue, RFQQty,
@@ -80,7 +81,7 @@ def _summary(requests: str) -> str:
 def named_part_summary(part_numbers: Sequence[str]) -> str:
     """The flat profiles of the named parts."""
     names = ", ".join("'" + name.replace("'", "''") + "'" for name in part_numbers)
-    return _summary(f"""
+    return summary_of(f"""
         SELECT PartNumber, if(RFQQty IS NULL, '05', CurrentRevision) AS CurrentRevision,
             coalesce(RFQQty, 0) AS RFQQty
         FROM (SELECT DISTINCT {code("name")} AS PartNumber FROM unnest([{names}]) AS named(name))
@@ -88,7 +89,7 @@ def named_part_summary(part_numbers: Sequence[str]) -> str:
     """)
 
 
-PART_SUMMARY = _summary(REQUESTED_PARTS)
+PART_SUMMARY = summary_of(REQUESTED_PARTS)
 
 MARGIN_METRICS = f"""
 SELECT PartNumber, CurrentRevision, RFQQty, RecentUnitPrice, PotentialRevenue,
@@ -98,7 +99,7 @@ SELECT PartNumber, CurrentRevision, RFQQty, RecentUnitPrice, PotentialRevenue,
     (RecentUnitPrice - RecentUnitCost)::DECIMAL(28,6) AS UnitMargin,
     (PotentialRevenue - RecentUnitCost * RFQQty)::DECIMAL(38,6) AS TotalMargin
 FROM ({PART_SUMMARY}) part
-LEFT JOIN (SELECT * FROM {_NEWEST_SALES} WHERE IsPriceBasis) USING (PartNumber)
+LEFT JOIN (SELECT * FROM {NEWEST_SALES} WHERE IsPriceBasis) USING (PartNumber)
 LEFT JOIN (
     SELECT PartNumber, first(UnitCost ORDER BY ReleaseDate DESC, JobNumber DESC) AS RecentUnitCost
     FROM ({MANUFACTURING_HISTORY}) WHERE UnitCost IS NOT NULL GROUP BY PartNumber
@@ -119,6 +120,6 @@ LEFT JOIN (
     SELECT PartNumber, string_agg(
         concat(OrderDate, '\t', Qty, '\t\t', if(SONumber = '', 'N/A', SONumber), '\t\t\t',
             UnitPrice, '\n'), '' ORDER BY "Position") AS table_lines
-    FROM {_NEWEST_SALES} GROUP BY PartNumber
+    FROM {NEWEST_SALES} GROUP BY PartNumber
 ) USING (PartNumber)
 """

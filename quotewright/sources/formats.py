@@ -54,6 +54,12 @@ def read_dataset(
     return spark.read.load(path, file_format, schema, mode="FAILFAST", **_READ_OPTIONS[file_format])
 
 
+def write_and_reopen(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
+    """Write a dataset and return it as its readers will see it."""
+    write_dataset(rows, path, file_format)
+    return read_dataset(rows.sparkSession, path, rows.schema, file_format)
+
+
 def _check_format(file_format: str) -> None:
     if file_format not in FORMATS:
         raise ValueError(f"Unknown format {file_format!r}; choose from {', '.join(FORMATS)}")

@@ -114,6 +114,9 @@ class Store:
 
     def rewrite(self, name: str, matching: DataFrame, rows: DataFrame) -> None:
         """Make ``rows`` the only ones that agree with ``matching``; the others there are deleted."""
+        if self._is_new(name):
+            self.replace(name, rows)
+            return
         key = list(self._tables[name].key)
         rows = materialize(rows)
         self.upsert(name, rows, removed=self.read(name, matching).join(rows, key, "left_anti"))
@@ -142,7 +145,7 @@ class Store:
         self.upsert(name, held.unionByName(increments).groupBy(*key).agg(*totals))
 
     def _overlay(self, name: str, rows: DataFrame, removed: DataFrame | None = None) -> DataFrame:
-        if not self._state["folders"].get(name):
+        if self._is_new(name):
             folder = self._write(name, rows)
             self._state["folders"][name] = [folder]
             return self._scan([folder], rows.schema)
@@ -157,6 +160,9 @@ class Store:
             self.replace(name, self.read(name))
         return self._scan([folder], changes.schema).where("NOT _removed").select(*rows.columns)
 
+    def _is_new(self, name: str) -> bool:
+        return not self._state["folders"].get(name)
+
     def _version_file(self, version: int) -> str:
         return files.child(self.path, _VERSIONS, f"{version:010d}.json")
 
