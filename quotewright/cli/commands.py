@@ -107,6 +107,11 @@ def take_snapshot(context: Context) -> None:
     snapshot.load_snapshot(context.erp, context.output).show(truncate=False)
 
 
+def bucket(context: Context) -> None:
+    """Copy the ERP tables into a new catalog database, bucketed so that joins need no shuffle."""
+    snapshot.register_bucketed(context.erp, context.options.database, context.options.buckets)
+
+
 def run_audit(context: Context) -> None:
     """List the ERP rows with a broken link and show the counts per check."""
     audit.audit(context.erp, context.output).show(truncate=False)

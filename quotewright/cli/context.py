@@ -21,6 +21,7 @@ def add_source_options(parser: ArgumentParser) -> None:
     group = parser.add_argument_group("input")
     group.add_argument("-d", "--data", help="folder with the tables as NAME.parquet")
     group.add_argument("--snapshot", help="take the ERP tables from the snapshot in this folder")
+    group.add_argument("--catalog", help="take the ERP tables from this database of the catalog")
     group.add_argument("-i", "--input", help="RFQ as a CSV file or folder, instead of its table")
     group.add_argument("-c", "--column", default=DEFAULT_KEY_COLUMN, help="the CSV's key column")
     group.add_argument(
@@ -78,10 +79,12 @@ class Context:
 
     @cached_property
     def erp(self) -> Erp:
-        """The ERP tables from the snapshot, else the database, else the data folder."""
+        """The ERP tables from the snapshot or catalog, else the database, else the data folder."""
         options = self.options
         if options.snapshot:
             system = snapshot.open_snapshot(self.spark, options.snapshot)
+        elif options.catalog:
+            system = Erp.from_catalog(self.spark, options.catalog)
         else:
             system = Erp.from_database(self.spark) if jdbc.is_configured(self.spark) else None
 

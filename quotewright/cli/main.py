@@ -62,6 +62,9 @@ def build_parser() -> ArgumentParser:
     add("export-costs", commands.export_costs, *job)
     add("ingest", commands.ingest, *job)
     add("snapshot", commands.take_snapshot, *job)
+    bucket = add("bucket", commands.bucket, add_source_options)
+    bucket.add_argument("database", help="name of the database to create")
+    bucket.add_argument("--buckets", type=int, required=True, help="files per large table")
     add("audit", commands.run_audit, *job)
     add("analyze", commands.analyze, _name_from(catalog.ANALYSES), *job, add_format_option, _where)
     worksheet = add("worksheet", commands.worksheet, _name_from(catalog.WORKSHEETS), _where)

@@ -52,7 +52,8 @@ def whole_units(quantity: Expression) -> Column:
 
 def total_cost() -> Column:
     """The sum of a job's six cost buckets. One unknown bucket makes the total unknown."""
-    return F.expr(" + ".join(COST_BUCKETS))
+    # Six amounts always fit 18 digits, the most that Spark holds in a machine word.
+    return F.expr(f"CAST({' + '.join(COST_BUCKETS)} AS decimal(18,5))")
 
 
 def booked_cost() -> Column:
@@ -60,9 +61,9 @@ def booked_cost() -> Column:
     return F.expr(" + ".join(f"coalesce({bucket}, 0)" for bucket in COST_BUCKETS))
 
 
-def unit_cost(quantity: Expression = "quantity") -> Column:
+def unit_cost(total: Expression = "total_cost", quantity: Expression = "quantity") -> Column:
     """A job's total cost per unit made; null for an unknown total or an empty lot."""
-    return ratio(total_cost(), quantity)
+    return ratio(total, quantity)
 
 
 def unit_price(amount: Expression, quantity: Expression) -> Column:

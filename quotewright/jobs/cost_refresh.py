@@ -5,8 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotewright.functions.money import COST_BUCKETS, unit_cost
-from quotewright.operators.joins import restrict
+from quotewright.functions.money import COST_BUCKETS, total_cost, unit_cost
+from quotewright.operators.joins import narrow, restrict
 from quotewright.plans import facts
 from quotewright.plans.average_cost import cost_sample, eligible_jobs, newest_jobs, trimmed_averages
 from quotewright.settings import Lookback, TrimRule
@@ -69,16 +69,12 @@ class AverageCostTable:
     def _sample(self, parts: DataFrame) -> DataFrame:
         after = datetime.fromisoformat(self.store.notes["after"])
         changes = self.store.read("changes")
-        unchanged = (
-            restrict(eligible_jobs(self.erp.jobs, after), parts)
-            .join(changes, "job_no", "left_anti")
-            .join(self.erp.job_costs, "job_no")
-        )
+        extracted = narrow(eligible_jobs(self.erp.jobs, after), parts)
+        unchanged = facts.with_costs(self.erp, extracted.join(changes, "job_no", "left_anti"), "inner")
         # In the feed, six null costs stand for a job without a cost row.
-        changed = changes.where("op <> 'D'").dropna(how="all", subset=COST_BUCKETS)
-        current = unchanged.unionByName(
-            restrict(eligible_jobs(changed, after), parts), allowMissingColumns=True
-        )
+        costed = changes.where("op <> 'D'").dropna(how="all", subset=COST_BUCKETS)
+        changed = restrict(eligible_jobs(costed, after), parts).withColumn("total_cost", total_cost())
+        current = unchanged.unionByName(changed, allowMissingColumns=True)
         return newest_jobs(current, TrimRule().newest).withColumn("unit_cost", unit_cost())
 
 

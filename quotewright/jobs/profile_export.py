@@ -25,7 +25,7 @@ def write_documents(profiles: DataFrame, folder: str, shards: int | None = None)
     """
     spark = profiles.sparkSession
     shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    path = files.child(folder, _DOCUMENTS)
+    path = files.claim(spark, files.child(folder, _DOCUMENTS))
     (
         profile_documents(profiles)
         .select("summary_json", (F.crc32("PartNumber") % shards).alias("shard"))
@@ -39,11 +39,8 @@ def write_documents(profiles: DataFrame, folder: str, shards: int | None = None)
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The exported documents as ``PartNumber``, ``summary_json`` and ``shard``."""
-    lines = spark.read.schema("value string, shard bigint").text(files.child(folder, _DOCUMENTS))
-    return lines.selectExpr(
-        "get_json_object(value, '$.PartNumber') AS PartNumber", "value AS summary_json", "shard"
-    )
+    """The exported documents as ``PartNumber`` and ``summary_json``."""
+    return _documents_in(spark, files.child(folder, _DOCUMENTS))
 
 
 def find_document(spark: SparkSession, folder: str, part_number: str) -> str | None:
@@ -53,8 +50,10 @@ def find_document(spark: SparkSession, folder: str, part_number: str) -> str | N
         raise InputError(f"There is no finished profile export in {folder}")
     part = named_parts(spark, [part_number]).first().part_number
     shard = zlib.crc32(part.encode()) % layout["shards"]
-    documents = read_documents(spark, folder).where(F.col("shard") == shard)
-    found = documents.where(F.col("PartNumber") == part).first()
+    path = files.child(folder, _DOCUMENTS, f"shard={shard}")
+    if not files.exists(spark, path):
+        return None
+    found = _documents_in(spark, path).where(F.col("PartNumber") == part).first()
     return found.summary_json if found else None
 
 
@@ -62,4 +61,10 @@ def profile_documents_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the profiles of the requested parts in a data folder, and return the documents."""
     folder = scratch_path(spark, "profiles")
     write_documents(part_profiles(Erp.from_folder(spark, data_dir)), folder)
-    return read_documents(spark, folder).drop("shard")
+    return read_documents(spark, folder)
+
+
+def _documents_in(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path, recursiveFileLookup=True).selectExpr(
+        "get_json_object(value, '$.PartNumber') AS PartNumber", "value AS summary_json"
+    )

@@ -22,6 +22,15 @@ CONTROLS = {
     "sorels": ("fsono", "fnetprice"),
 }
 
+# The keys on which the large tables are joined with each other.
+JOIN_KEYS = {
+    "jomast": ("fjobno",),
+    "jopact": ("fjobno",),
+    "somast": ("fsono",),
+    "soitem": ("fsono",),
+    "sorels": ("fsono", "fenumber"),
+}
+
 TABLES = {
     **{table: Table(stored_schema(table)) for table in ERP_TABLES},
     "control_totals": Table(
@@ -72,6 +81,26 @@ def open_snapshot(spark: SparkSession, folder: str) -> Erp:
     return Erp.from_frames(spark, **{table: snapshot.read(table) for table in ERP_TABLES})
 
 
+def register_bucketed(source: Erp, database: str, buckets: int) -> Erp:
+    """Copy the seven tables into a new catalog database, bucketed on their join keys.
+
+    That pays the largest shuffles of the analyses once, which is worth it for an extract that many
+    reports will read.
+    """
+    spark = source.require(*ERP_TABLES).spark
+    spark.sql("CREATE DATABASE IDENTIFIER(:name)", args={"name": database})
+
+    def copy(table: str) -> None:
+        rows = conform(table, source.stored(table), rename=False)
+        writer = rows.write
+        if keys := JOIN_KEYS.get(table):
+            writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+        writer.saveAsTable(f"{database}.{table}", format="parquet")
+
+    map_concurrently(spark, copy, ERP_TABLES)
+    return Erp.from_catalog(spark, database)
+
+
 def snapshot_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take a snapshot of the configured database or a data folder; return its control totals."""
     return load_snapshot(configured_source(spark, data_dir), scratch_path(spark, "snapshot"))

@@ -81,7 +81,7 @@ def train(erp: Erp, folder: str) -> DataFrame:
         return ridge.fit(fitting.with_prior(seen, len(vocabulary)))
 
     *by_fold, complete = map_concurrently(spark, fit_without, [*range(FOLDS), None])
-    PipelineModel([vectorizer, complete]).write().overwrite().save(child(folder, _PIPELINE))
+    fitting.save_model(spark, PipelineModel([vectorizer, complete]), child(folder, _PIPELINE))
     held_out, evaluation = materialize_measured(
         union_all(
             model.transform(examples.where(F.col("fold") == fold)).drop("terms", "features")

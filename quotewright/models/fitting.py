@@ -5,6 +5,7 @@ from datetime import datetime
 from typing import Any
 
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.util import MLWritable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,6 +63,11 @@ def median_relative_error(estimate: Expression, actual: Expression) -> Column:
     return F.percentile_approx(F.try_divide(F.abs(as_column(estimate) - actual), actual), 0.5)
 
 
+def save_model(spark: SparkSession, model: MLWritable, path: str) -> None:
+    """Save a Spark ML model, replacing the one that an earlier run saved there."""
+    model.write().overwrite().save(files.claim(spark, path))
+
+
 def report_evaluation(spark: SparkSession, folder: str, figures: dict[str, Any]) -> None:
     """Log how well a model did, and keep the figures beside it."""
     logger.info("Evaluation of the model in %s: %s", folder, figures)

@@ -1,7 +1,8 @@
 """How likely an RFQ line is to become an order, so that estimators can start with the best.
 
 A logistic regression weighs what was known on the morning the request came in: how often and how
-lately this customer ordered the part, how often they only asked, and what the request looks like.
+lately this customer ordered the part, how often they only asked for it, how often they order at
+all, and what the request looks like.
 """
 
 from datetime import datetime, timedelta
@@ -30,6 +31,7 @@ _FEATURES = (
     "log1p(orders_before)",
     "coalesce(log1p(datediff(day, last_ordered)), 0)",
     "log1p(requests_before)",
+    "log1p(coalesce(customer_orders_before, 0))",
     "double(in_master IS TRUE)",
     "ln(quote_lines)",
     "log1p(greatest(quantity, 0))",
@@ -37,7 +39,7 @@ _FEATURES = (
 
 
 def with_features(erp: Erp, lines: DataFrame) -> DataFrame:
-    """Add ``features`` to RFQ lines of whole quotes. Nothing from a line's own day on is used."""
+    """Add ``features`` to lines of ``erp.rfq``. Nothing from a line's own day on is used."""
     ordered = facts.dated_order_lines(erp).selectExpr(*_PAIR, "date(ordered_at) day", "1 AS ordered")
     asked = erp.rfq.selectExpr(*_PAIR, "date(received_at) AS day", "0 AS ordered")
     days = (
@@ -57,9 +59,9 @@ def with_features(erp: Erp, lines: DataFrame) -> DataFrame:
     )
     listed = erp.items.selectExpr("part_number", "true AS in_master").distinct()
     sizes = erp.rfq.groupBy("quote_no").agg(F.expr("count(*) AS quote_lines"))
-    described = lookup(
-        lookup(timeline.where("line_no IS NOT NULL"), listed, ["part_number"]), sizes, ["quote_no"]
-    ).fillna({"quote_lines": 1})
+    described = lookup(timeline.where("line_no IS NOT NULL"), listed, ["part_number"])
+    described = lookup(described, _customer_activity(erp), ["customer_no", "day"])
+    described = lookup(described, sizes, ["quote_no"]).fillna({"quote_lines": 1})
     features = array_to_vector(F.array(*exprs(*_FEATURES)))
     return described.select(*lines.columns, features.alias("features"))
 
@@ -93,7 +95,7 @@ def train(
     examples = featured.where(received < local_time(learn_before)).withColumnRenamed("won", "label")
     classifier = LogisticRegression(regParam=1e-3, tol=1e-4, weightCol="weight")
     model = classifier.fit(fitting.with_prior(examples, len(_FEATURES)))
-    model.write().overwrite().save(child(folder, _CLASSIFIER))
+    fitting.save_model(erp.spark, model, child(folder, _CLASSIFIER))
 
     settled = F.when(received < local_time(as_of - undecided_for), F.col("won"))
     scored = score(featured.where(received >= local_time(score_from)), folder).select(
@@ -121,3 +123,17 @@ def ranking_quality(scored: DataFrame) -> dict[str, float | None]:
 def quote_win_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of winning each of this year's RFQ lines in a data folder."""
     return train(Erp.from_folder(spark, data_dir), scratch_path(spark, "quote-win-model"))
+
+
+def _customer_activity(erp: Erp) -> DataFrame:
+    """Per customer and day, the earlier days with an order. The window has one row per day."""
+    ordered = erp.orders.selectExpr("customer_no", "date(ordered_at) AS day", "1 AS ordered")
+    asked = erp.rfq.selectExpr("customer_no", "date(received_at) AS day", "0 AS ordered")
+    so_far = "sum(ordered) OVER (PARTITION BY customer_no ORDER BY day)"
+    return (
+        union_all([ordered, asked])
+        .dropna()
+        .groupBy("customer_no", "day")
+        .agg(F.expr("max(ordered) AS ordered"))
+        .selectExpr("customer_no", "day", f"{so_far} - ordered AS customer_orders_before")
+    )

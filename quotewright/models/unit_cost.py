@@ -65,10 +65,11 @@ class UnitCostModel:
 
     def save(self, folder: str) -> None:
         """Write the model to a folder, replacing an earlier one."""
+        spark = self.curves.sparkSession
         write_dataset(self.curves, files.child(folder, "curves"))
-        self.regression.write().overwrite().save(files.child(folder, "regression"))
+        fitting.save_model(spark, self.regression, files.child(folder, "regression"))
         parameters = {"cutoff": self.cutoff.isoformat()}
-        files.write_json(self.curves.sparkSession, files.child(folder, "model.json"), parameters)
+        files.write_json(spark, files.child(folder, "model.json"), parameters)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> UnitCostModel:

@@ -6,8 +6,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotewright.sources.scratch import materialize
+
 _ROUTE = "_route"
 
+# A key list counts as short once the table is estimated to be this many times its size.
+_SHORT_LIST_RATIO = 1000
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, which may be skewed, to ``table`` so that a dominant key gets split.
@@ -33,13 +38,25 @@ def exclude(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup(rows, keys, keys.columns, "left_anti").selectExpr(*rows.columns)
 
 
+def narrow(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``restrict``, for rows that are joined with other large tables next.
+
+    Spark cannot tell how few rows a short key list leaves of a large table, and would shuffle those
+    other tables whole. Written to a working table, the rows have a known size and can be broadcast.
+    """
+    restricted = restrict(rows, keys)
+    if fits_broadcast(rows) or _estimated_bytes(rows) < _SHORT_LIST_RATIO * _estimated_bytes(keys):
+        return restricted
+    return materialize(restricted)
+
+
 def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Apply ``restrict`` only if that needs no shuffle; the caller restricts exactly later on.
+    """Thin out a large table by ``keys`` if that needs no shuffle. A later join does so exactly.
 
-    Ahead of an aggregation by the key, a short key list saves most of the work. A long one would
-    cost a shuffle of the raw rows, which is more than the aggregation itself.
+    A key list that can be broadcast saves most of the work. A longer one would cost an extra
+    shuffle of the raw rows, which is more than it saves.
     """
-    if not fits_broadcast(keys):
+    if fits_broadcast(rows) or not fits_broadcast(keys):
         return rows
     return rows.join(F.broadcast(keys), keys.columns, "left_semi")
 
@@ -47,10 +64,13 @@ def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= limit
+    return _estimated_bytes(table) <= limit
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Append tables that have the same columns, keeping equal rows."""
     return reduce(lambda left, right: left.unionByName(right), tables)
+
+
+def _estimated_bytes(table: DataFrame) -> int:
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quotewright.functions.codes import CLOSED
 from quotewright.functions.dates import local_time
 from quotewright.functions.money import exact_mean, ratio, unit_cost
-from quotewright.operators.joins import lookup, restrict
+from quotewright.operators.joins import lookup, narrow, restrict
 from quotewright.operators.ranking import top_per_group
 from quotewright.operators.sliced_window import next_values, over_groups
 from quotewright.plans import facts
@@ -35,8 +35,8 @@ def cost_sample(
     """Each part's newest eligible jobs that have a cost row, with their ``unit_cost``."""
     jobs = eligible_jobs(erp.jobs, after)
     if parts is not None:
-        jobs = restrict(jobs, parts)
-    costed = jobs.join(erp.job_costs, "job_no")
+        jobs = narrow(jobs, parts)
+    costed = facts.with_costs(erp, jobs, "inner")
     return newest_jobs(costed, rule.newest).withColumn("unit_cost", unit_cost())
 
 

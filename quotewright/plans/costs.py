@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quotewright.functions.codes import DEFAULT_FACILITY
 from quotewright.functions.columns import exprs
 from quotewright.functions.dates import quarter_number, quarter_start
-from quotewright.functions.money import COST_BUCKETS, ratio, total_cost
+from quotewright.functions.money import COST_BUCKETS, ratio
 from quotewright.operators.asof import asof_join
 from quotewright.operators.joins import lookup
 from quotewright.operators.median import exact_median
@@ -128,7 +128,7 @@ def cost_breakdown(erp: Erp, lookback: Lookback = Lookback()) -> DataFrame:
     # The cube copies every row four times, so it gets totals rather than jobs.
     finest = jobs.groupBy("customer_no", F.expr("year(released_at) AS release_year")).agg(
         F.expr("count(*) AS jobs"),
-        F.count_if(total_cost().isNull()).alias("incomplete"),
+        F.expr("count_if(total_cost IS NULL) AS incomplete"),
         *exprs(*(f"sum({bucket}) AS {bucket}" for bucket in COST_BUCKETS)),
     )
     totals = finest.cube("customer_no", "release_year").agg(

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from quotewright.functions.codes import CLOSED, RELEASED
 from quotewright.functions.dates import local_time
-from quotewright.functions.money import COST_BUCKETS, ratio, total_cost, unit_cost
-from quotewright.operators.joins import lookup, restrict
+from quotewright.functions.money import ratio, total_cost, unit_cost
+from quotewright.operators.joins import narrow, prefilter
 from quotewright.sources.erp import Erp
 
 JOB_TABLES = ("jomast", "jopact")
@@ -28,9 +28,16 @@ def builds(erp: Erp, since: datetime) -> DataFrame:
     return started_jobs(erp.jobs).where(F.col("released_at") >= local_time(since))
 
 
-def with_costs(erp: Erp, jobs: DataFrame) -> DataFrame:
-    """Add the six cost buckets to jobs; they are null for a job without a cost row."""
-    return jobs.join(erp.job_costs, "job_no", "left")
+def with_costs(erp: Erp, jobs: DataFrame, how: str = "left") -> DataFrame:
+    """Add the six cost buckets and ``total_cost``. An inner join drops jobs without a cost row.
+
+    The total is taken before the join, so that most analyses shuffle one figure instead of six.
+    """
+    costs = erp.job_costs.withColumn("total_cost", total_cost())
+    if how == "left":
+        # Spark broadcasts few jobs for an inner join, but cannot for a left one.
+        costs = prefilter(costs, jobs.select("job_no"))
+    return jobs.join(costs, "job_no", how)
 
 
 def costed_jobs(erp: Erp, after: datetime | None = None) -> DataFrame:
@@ -44,25 +51,20 @@ def costed_jobs(erp: Erp, after: datetime | None = None) -> DataFrame:
     )
     if after is not None:
         jobs = jobs.where(F.col("released_at") > local_time(after))
-    complete = erp.job_costs.dropna(subset=COST_BUCKETS)
-    return jobs.join(complete, "job_no").withColumns(
-        {"total_cost": total_cost(), "unit_cost": unit_cost()}
-    )
+    complete = with_costs(erp, jobs, "inner").where("total_cost IS NOT NULL")
+    return complete.withColumn("unit_cost", unit_cost())
 
 
 def with_dated_header(erp: Erp, lines: DataFrame, since: datetime | None = None) -> DataFrame:
     """Add customer and date to order lines, dropping those whose header is missing or undated."""
     ordered_at = F.col("ordered_at")
     dated = ordered_at.isNotNull() if since is None else ordered_at >= local_time(since)
-    return lookup(lines, erp.orders.where(dated), ["order_no"], "inner")
+    return lines.join(erp.orders.where(dated), "order_no")
 
 
-def dated_order_lines(
-    erp: Erp, *, parts: DataFrame | None = None, since: datetime | None = None
-) -> DataFrame:
-    """Order lines of any status with their header, optionally only some parts and dates."""
-    lines = erp.order_lines if parts is None else restrict(erp.order_lines, parts)
-    return with_dated_header(erp, lines, since)
+def dated_order_lines(erp: Erp, since: datetime | None = None) -> DataFrame:
+    """Order lines of any status, released or not, with their header."""
+    return with_dated_header(erp, erp.order_lines, since)
 
 
 def all_releases(erp: Erp) -> DataFrame:
@@ -82,9 +84,12 @@ def last_releases(releases: DataFrame) -> DataFrame:
 
 def sales(erp: Erp, *, parts: DataFrame | None = None, since: datetime | None = None) -> DataFrame:
     """Dated order lines that name a part and were released, with their last release's amount."""
-    erp.require(*SALES_TABLES)
-    lines = dated_order_lines(erp, parts=parts, since=since).where("part_number IS NOT NULL")
-    return lines.join(last_releases(erp.releases), ORDER_LINE_KEY)
+    lines = erp.require(*SALES_TABLES).order_lines.where("part_number IS NOT NULL")
+    releases = erp.releases
+    if parts is not None:
+        lines = narrow(lines, parts)
+        releases = prefilter(releases, lines.select(*ORDER_LINE_KEY))
+    return with_dated_header(erp, lines, since).join(last_releases(releases), ORDER_LINE_KEY)
 
 
 def priced(sold: DataFrame) -> DataFrame:

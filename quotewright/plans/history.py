@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from quotewright.functions.columns import Expression, exprs
 from quotewright.functions.dates import local_time
-from quotewright.functions.money import extended_value, total_cost, unit_cost, unit_price
-from quotewright.operators.joins import prefilter, restrict
+from quotewright.functions.money import extended_value, unit_cost, unit_price
+from quotewright.operators.joins import narrow, prefilter
 from quotewright.plans import facts
 from quotewright.plans.requests import parts_or_requested
 from quotewright.settings import DEFAULT_AS_OF, Lookback
@@ -47,11 +47,11 @@ def manufacturing_history(
     A job without booked costs is listed too. Its total is null, as is that of a job with a single
     unknown bucket: a partial sum would pass for a cheap job.
     """
-    jobs = restrict(facts.builds(erp, lookback.start), parts_or_requested(erp, parts))
+    jobs = narrow(facts.builds(erp, lookback.start), parts_or_requested(erp, parts))
     return facts.with_costs(erp, jobs).select(
         *exprs(*_JOB_COLUMNS, "released_at AS ReleaseDate"),
         *exprs(*_SHOP_COSTS, "subcontract AS Subcontract", "other AS Other"),
-        total_cost().cast("decimal(28,5)").alias("TotalCost"),
+        F.expr("CAST(total_cost AS decimal(28,5)) AS TotalCost"),
         unit_cost().alias("UnitCost"),
     )
 

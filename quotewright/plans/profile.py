@@ -13,7 +13,7 @@ from quotewright.functions import money
 from quotewright.functions.columns import exprs, or_zero
 from quotewright.functions.dates import day_of
 from quotewright.functions.risk import annual_revenue_risk, potential_revenue_risk
-from quotewright.operators.joins import restrict
+from quotewright.operators.joins import narrow, restrict
 from quotewright.operators.ranking import top_per_group
 from quotewright.plans import facts
 from quotewright.plans.average_cost import items_with_average, newest_jobs
@@ -147,8 +147,8 @@ def margin_metrics(erp: Erp, lookback: Lookback = Lookback()) -> DataFrame:
     requests = first_requests(erp.require("rfq", *facts.HISTORY_TABLES).rfq)
     parts = requests.select("part_number")
     basis = newest_sales(facts.sales(erp, parts=parts, since=lookback.start)).where("IsPriceBasis")
-    jobs = restrict(facts.builds(erp, lookback.start), parts).where("quantity <> 0")
-    costed = jobs.join(erp.job_costs.dropna(subset=money.COST_BUCKETS), "job_no")
+    jobs = narrow(facts.builds(erp, lookback.start), parts).where("quantity <> 0")
+    costed = facts.with_costs(erp, jobs, "inner").where("total_cost IS NOT NULL")
     last_cost = newest_jobs(costed, 1).select("part_number", money.unit_cost().alias("last_cost"))
     revision_costs = items_with_average(erp, parts, lookback).selectExpr(
         "part_number", "revision AS CurrentRevision", "average_cost"

@@ -60,8 +60,10 @@ def requested_parts(
     """
     if key_column not in rfq.columns:
         raise InputError(f"The RFQ has no column {key_column}; it has: {', '.join(rfq.columns)}")
-    lines = conform("rfq", rfq.withColumn("part_number", rfq[rfq.columns.index(key_column)]))
-    return first_requests(lines, default_revision).withColumnRenamed("part_number", "PartNumber")
+    if key_column.lower() != "part_number":
+        rfq = rfq.drop("part_number").withColumnRenamed(key_column, "part_number")
+    requests = first_requests(conform("rfq", rfq), default_revision)
+    return requests.withColumnRenamed("part_number", "PartNumber")
 
 
 def requested_parts_query(spark: SparkSession, data_dir: str) -> DataFrame:

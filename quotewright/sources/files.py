@@ -69,3 +69,18 @@ def publish_json(spark: SparkSession, path: str, content: Any) -> None:
     file_system, target = resolve(spark, path)
     if file_system.exists(target) or not file_system.rename(resolve(spark, draft)[1], target):
         raise OutputError(f"{path} exists already; is another run writing to the same folder?")
+
+
+def claim(spark: SparkSession, path: str) -> str:
+    """Reserve an output path by a marker beside it, and return the path.
+
+    A rerun replaces its earlier output. The marker makes sure that this is all it can replace:
+    a mistyped folder that holds somebody's files is refused instead.
+    """
+    file_system, location = resolve(spark, path)
+    marker = child(location.getParent().toString() or ".", f".{location.getName()}.quotewright")
+    if not exists(spark, marker):
+        if file_system.exists(location) and len(file_system.listStatus(location)):
+            raise OutputError(f"{path} holds files that this library did not write")
+        write_json(spark, marker, {"output": location.getName()})
+    return path

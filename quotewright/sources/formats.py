@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from quotewright.sources.files import claim
+
 # Quotes are doubled as in RFC 4180, and padding is data. Spark's defaults do neither.
 _CSV = {
     "header": "true",
@@ -37,11 +39,12 @@ FORMATS = tuple(_WRITE_OPTIONS)
 def write_dataset(
     rows: DataFrame, path: str, file_format: str = "parquet", order: Sequence[Column | str] = ()
 ) -> None:
-    """Write a folder of files, replacing what an earlier run wrote there.
+    """Write a folder of files, replacing what an earlier run wrote there but nothing else.
 
     With ``order``, the rows are sorted across the files, taken in order of their names.
     """
     _check_format(file_format)
+    claim(rows.sparkSession, path)
     ordered = rows.orderBy(*order) if order else rows
     ordered.write.save(path, file_format, mode="overwrite", **_WRITE_OPTIONS[file_format])
 

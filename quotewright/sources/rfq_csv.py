@@ -24,6 +24,7 @@ MISSING_COLUMN = "MISSING_COLUMN"
 # Files with these statuses can be loaded; the others are rejected.
 READABLE = (OK, NO_PARTS)
 
+_NO_RECORD = "it holds no record"
 _OPTIONAL_COLUMNS = {
     "revision": "revision",
     "description": "description",
@@ -52,7 +53,7 @@ def parse_files(files: DataFrame, key_column: str = DEFAULT_KEY_COLUMN) -> DataF
     columns_found = F.concat(F.lit(f"no column {key_column}; it has: "), F.array_join("header", ", "))
     findings = [
         (F.expr("cells IS NULL"), MALFORMED, "a quote is left open or is followed by text"),
-        (F.expr("size(cells) = 0"), EMPTY, "it holds no record"),
+        (F.expr("size(cells) = 0"), EMPTY, _NO_RECORD),
         (
             F.expr("exists(body, record -> size(record) > size(cells[0]))"),
             MALFORMED,
@@ -161,7 +162,7 @@ def _read_line_by_line(spark: SparkSession, path: str, key_column: str) -> DataF
     ).where("csv_text <> ''")
     first = parse_files(lines.orderBy("line_no").limit(1), key_column).first()
     if first is None or first.status not in READABLE:
-        raise InputError(f"Cannot use RFQ file {path}: {first.reason if first else 'it is empty'}")
+        raise InputError(f"Cannot use RFQ file {path}: {first.reason if first else _NO_RECORD}")
     records = lines.where(F.col("line_no") > first.line_no).withColumns(
         {"header": F.lit(first.header), "record": csv_text.fields("csv_text")}
     )

@@ -27,7 +27,7 @@ from quotewright.sources.scratch import materialize
 MAX_OVERLAYS = 24
 
 _VERSIONS = "_versions"
-_OVERLAY_COLUMNS = "_version bigint, _removed boolean"
+_OVERLAY_COLUMNS = "_layer int, _removed boolean"
 
 
 @dataclass(frozen=True)
@@ -73,7 +73,7 @@ class Store:
         changes = self._scan(folders, f"{table.schema}, {_OVERLAY_COLUMNS}", matching)
         untouched = rows.join(changes, list(table.key), "left_anti").select(*rows.columns)
         if len(folders) > 1:
-            changes = first_per_group(changes, table.key, [F.desc("_version")])
+            changes = first_per_group(changes, table.key, [F.desc("_layer")])
         return untouched.unionByName(changes.where("NOT _removed").select(*rows.columns))
 
     @contextmanager
@@ -153,10 +153,11 @@ class Store:
         if removed is not None:
             tombstones = removed.selectExpr(*self._tables[name].key, "true AS _removed")
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        changes = changes.selectExpr("*", f"{self.version + 1}L AS _version")
+        overlays = self._state["overlays"].setdefault(name, [])
+        changes = changes.selectExpr("*", f"{len(overlays)} AS _layer")
         folder = self._write(name, changes)
-        self._state["overlays"].setdefault(name, []).append(folder)
-        if len(self._state["overlays"][name]) > MAX_OVERLAYS:
+        overlays.append(folder)
+        if len(overlays) > MAX_OVERLAYS:
             self.replace(name, self.read(name))
         return self._scan([folder], changes.schema).where("NOT _removed").select(*rows.columns)
 

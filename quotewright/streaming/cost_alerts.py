@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotewright.functions.codes import CLOSED, DEFAULT_FACILITY
-from quotewright.functions.money import unit_cost
+from quotewright.functions.money import total_cost, unit_cost
 from quotewright.operators.joins import lookup
 from quotewright.sources.erp import Erp
 from quotewright.sources.scratch import materialize, scratch_path
@@ -42,7 +42,11 @@ def start_cost_alerts(
         .agg(F.expr("max(standard_cost) AS standard_cost"))
     )
     closings = changes.where(f"op <> 'D' AND status = '{CLOSED}' AND quantity > 0").select(
-        "change_id", F.expr("job_no AS fjobno"), *item, "changed_at", unit_cost().alias("unit_cost")
+        "change_id",
+        F.expr("job_no AS fjobno"),
+        *item,
+        "changed_at",
+        unit_cost(total_cost()).alias("unit_cost"),
     )
 
     def raise_alerts(batch: DataFrame) -> None:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotewright.functions.money import unit_cost
+from quotewright.plans import facts
 from quotewright.plans.average_cost import eligible_jobs, newest_jobs, trimmed_averages
 from quotewright.settings import Lookback, TrimRule
 from quotewright.sources.erp import Erp
@@ -43,7 +44,7 @@ def start_averages(
     store = Store(erp.spark, folder, TABLES)
 
     def add_jobs(batch: DataFrame) -> None:
-        arrived = batch.join(erp.job_costs, "job_no").withColumn("unit_cost", unit_cost())
+        arrived = facts.with_costs(erp, batch, "inner").withColumn("unit_cost", unit_cost())
         held = store.read("samples", batch.select("part_number").distinct())
         contenders = arrived.select("part_number", *_SAMPLED).unionByName(
             held.selectExpr("part_number", "inline(jobs)")

@@ -61,7 +61,8 @@ def job_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_unit_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every job's cost per unit, which is also null for an empty lot."""
-    return booked_costs(spark, data_dir).select("job_no", money.unit_cost().alias("unit_cost"))
+    cost = money.unit_cost(money.total_cost()).alias("unit_cost")
+    return booked_costs(spark, data_dir).select("job_no", cost)
 
 
 def fully_costed_jobs(spark: SparkSession, data_dir: str) -> DataFrame:

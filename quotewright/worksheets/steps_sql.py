@@ -26,7 +26,7 @@ SELECT fjobno AS job_no, fquantity AS quantity, flabact AS labor, fmatlact AS ma
     fovhdact AS overhead, fsetupact AS setup, fsubact AS subcontract, fothract AS other
 FROM {facts.JOBS}
 """
-JOB_TOTALS = f"SELECT fjobno AS job_no, total::DECIMAL(22,5) AS total_cost FROM {facts.JOBS}"
+JOB_TOTALS = f"SELECT fjobno AS job_no, total::DECIMAL(18,5) AS total_cost FROM {facts.JOBS}"
 JOB_UNIT_COSTS = f"""
 SELECT fjobno AS job_no, {divide("total", "fquantity")} AS unit_cost FROM {facts.JOBS}
 """
