@@ -1,5 +1,6 @@
 """Comparing Spark results with DuckDB's and with each other."""
 
+import csv
 import math
 from collections import Counter
 from pathlib import Path
@@ -28,6 +29,21 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, selected.collect()), key=_sort_key)
 
 
+def final_plan(frame: DataFrame) -> str:
+    """Run the frame and return the plan that adaptive execution ended up with."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
+
+
+def read_csv_folder(folder: Path) -> list[dict[str, str]]:
+    """The records of a folder of CSV files as another program would read them, in file order."""
+    records = []
+    for path in sorted(folder.glob("*.csv")):
+        with path.open(newline="", encoding="utf-8") as file:
+            records += csv.DictReader(file)
+    return records
+
+
 def assert_same_rows(actual, expected) -> None:
     """Equal as multisets. Floats may differ in their last digits; nothing else may."""
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
@@ -40,13 +56,21 @@ def assert_same_rows(actual, expected) -> None:
     )
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
-    """The same columns, types and rows as the SQL gives on the folder's tables."""
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    """The rows that the SQL gives on the folder's tables."""
+    with open_duckdb(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
+def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> int:
+    """The same columns, types and rows as the SQL gives. Returns the number of rows."""
     with open_duckdb(data_dir) as connection:
         result = connection.sql(sql)
         types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
-        assert frame.dtypes == list(zip(result.columns, types, strict=True))
-        assert_same_rows(frame.collect(), result.fetchall())
+        columns, expected = list(zip(result.columns, types, strict=True)), result.fetchall()
+    assert frame.dtypes == columns, f"{frame.dtypes} instead of {columns}"
+    assert_same_rows(frame.collect(), expected)
+    return len(expected)
 
 
 def _sort_key(row: tuple) -> list:
