@@ -125,7 +125,9 @@ STORED_TABLES: dict[str, Callable[[Context], None]] = {
 
 def _start_intake(context: Context, every: str | None) -> StreamingQuery:
     inbox = context.options.input
-    files = rfq_intake.watch_csv_folder(context.spark, inbox) if inbox else context.feed("rfq_files")
+    files = rfq_intake.watch_csv_folder(context.spark, inbox) if inbox else context.feed(
+        "rfq_files"
+    )
     return rfq_intake.start_intake(files, context.output, context.options.column, every)
 
 

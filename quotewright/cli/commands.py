@@ -66,7 +66,9 @@ def lookup(context: Context) -> None:
     if options.json:
         rendered = rendering.profile_documents(found)
     else:
-        rendered = rendering.profile_texts(found, context.lookback).select("PartNumber", "summary_text")
+        rendered = rendering.profile_texts(found, context.lookback).select(
+            "PartNumber", "summary_text"
+        )
     # There is one row for each part on the command line.
     for _, text in sorted(rendered.collect()):
         print(text)

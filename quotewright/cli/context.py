@@ -24,11 +24,6 @@ def add_source_options(parser: ArgumentParser) -> None:
     group.add_argument("--catalog", help="take the ERP tables from this database of the catalog")
     group.add_argument("-i", "--input", help="RFQ as a CSV file or folder, instead of its table")
     group.add_argument("-c", "--column", default=DEFAULT_KEY_COLUMN, help="the CSV's key column")
-    group.add_argument(
-        "--split-input",
-        action="store_true",
-        help="read one very large CSV in parallel; no field may span lines",
-    )
     group.add_argument("-y", "--years", type=int, default=Lookback.years, help="years of history")
     group.add_argument(
         "--as-of",
@@ -90,9 +85,7 @@ class Context:
 
         def open_table(table: str) -> DataFrame:
             if table == "rfq" and options.input:
-                return rfq_csv.read_rfq_csv(
-                    self.spark, options.input, options.column, multiline=not options.split_input
-                )
+                return rfq_csv.read_rfq_csv(self.spark, options.input, options.column)
             if table == "rfq_files" and options.input:
                 return rfq_csv.read_csv_files(self.spark, options.input)
             if table in ERP_TABLES and system:

@@ -25,10 +25,17 @@ AddOptions = Callable[[ArgumentParser], object]
 def build_parser() -> ArgumentParser:
     """The parser for all subcommands."""
     parser = ArgumentParser(prog="quotewright", description="Part history and quote analytics.")
-    parser.add_argument("--log-level", default="info", choices=("debug", "info", "warning", "error"))
+    parser.add_argument(
+        "--log-level", default="info", choices=("debug", "info", "warning", "error")
+    )
     parser.add_argument("--log-file", help="write the log to this file instead of the terminal")
     parser.add_argument(
-        "--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="Spark setting"
+        "--conf",
+        action="append",
+        default=[],
+        type=_setting,
+        metavar="KEY=VALUE",
+        help="Spark setting",
     )
     subcommands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
@@ -55,7 +62,11 @@ def build_parser() -> ArgumentParser:
     bom = add("bom", commands.bom, *job, add_format_option)
     bom.add_argument("kind", choices=("cost", "gross", "net"))
     bom.add_argument(
-        "--root", nargs=2, action="append", metavar=("PART", "REV"), help="instead of the RFQ's parts"
+        "--root",
+        nargs=2,
+        action="append",
+        metavar=("PART", "REV"),
+        help="instead of the RFQ's parts",
     )
     bom.add_argument("--days", type=int, default=COST_LOOKBACK_DAYS, help="days of job costs")
 

@@ -62,7 +62,9 @@ def audit(erp: Erp, folder: str) -> DataFrame:
     def run(check: Check) -> tuple[str, int, int]:
         path = child(folder, _FAILURES, f"check_name={check.name}")
         write_dataset(check.failures(), path)
-        return check.name, check.rows.count(), read_dataset(erp.spark, path, _FAILURE_SCHEMA).count()
+        return check.name, check.rows.count(), read_dataset(
+            erp.spark, path, _FAILURE_SCHEMA
+        ).count()
 
     counts = map_concurrently(erp.spark, run, checks(erp.require(*ERP_TABLES)))
     return literal_rows(

@@ -1,25 +1,17 @@
 """Writing BOM explosions together with the assemblies that could not be exploded."""
 
-import logging
 from collections.abc import Sequence
 
 from quotewright.plans.bom_explosion import Explosion
 from quotewright.sources.files import child
 from quotewright.sources.formats import write_dataset
-from quotewright.sources.scratch import materialize_counted
-
-logger = logging.getLogger(__name__)
 
 BOM_COST_ORDER = ("root_part", "root_rev", "bomlvl", "fparent", "fcomponent")
 
 
 def write_explosion(
     explosion: Explosion, folder: str, order: Sequence[str] = (), file_format: str = "parquet"
-) -> int:
-    """Write ``<folder>/components`` and ``<folder>/rejected``; returns how many were rejected."""
+) -> None:
+    """Write the rows to ``<folder>/components`` and the faulty roots to ``<folder>/rejected``."""
     write_dataset(explosion.rows, child(folder, "components"), file_format, order)
-    rejected, count = materialize_counted(explosion.rejected)
-    write_dataset(rejected, child(folder, "rejected"), file_format)
-    if count:
-        logger.warning("%d assemblies were left out; see %s", count, child(folder, "rejected"))
-    return count
+    write_dataset(explosion.rejected, child(folder, "rejected"), file_format)

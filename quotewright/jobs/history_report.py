@@ -125,7 +125,9 @@ class HistoryReport:
         if not fingerprint["part_count"]:
             logger.warning("The RFQ names no part, so there is nothing to report")
             return False
-        as_of = self._begin({**fingerprint, "years": lookback.years, "format": file_format}, lookback)
+        as_of = self._begin(
+            {**fingerprint, "years": lookback.years, "format": file_format}, lookback
+        )
         lookback = Lookback(as_of, lookback.years)
         map_concurrently(
             self.spark,
@@ -159,11 +161,15 @@ class HistoryReport:
         if not done["Records"]:
             return no_rows(self.spark, section.schema)
         path = files.child(self.folder, section.name)
-        return read_dataset(self.spark, path, section.schema, self._progress("parameters")["format"])
+        return read_dataset(
+            self.spark, path, section.schema, self._progress("parameters")["format"]
+        )
 
     def coverage(self, parts: DataFrame) -> DataFrame:
         """For each of the parts, how many rows it has in each dataset that is finished."""
-        columns = dict(zip(SECTIONS, ("manufacturing_rows", "sales_rows", "cost_rows"), strict=True))
+        columns = dict(
+            zip(SECTIONS, ("manufacturing_rows", "sales_rows", "cost_rows"), strict=True)
+        )
         mentions = [
             self.read(section).selectExpr("PartNumber", f"'{name}' AS counted_in")
             for section, name in columns.items()
@@ -210,7 +216,9 @@ class HistoryReport:
         return files.read_json(self.spark, files.child(self.folder, "_progress", f"{step}.json"))
 
     def _record(self, step: str, content: dict[str, Any]) -> None:
-        files.publish_json(self.spark, files.child(self.folder, "_progress", f"{step}.json"), content)
+        files.publish_json(
+            self.spark, files.child(self.folder, "_progress", f"{step}.json"), content
+        )
 
 
 def report_summary_query(spark: SparkSession, data_dir: str) -> DataFrame:

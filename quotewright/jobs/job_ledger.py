@@ -53,7 +53,7 @@ class JobLedger:
 
 
 def job_ledger_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a data folder's jobs, merge its feed in two runs as it was sent, and return the jobs."""
+    """Store a data folder's jobs, merge its feed in two runs as it was sent, and return them."""
     erp = Erp.from_folder(spark, data_dir).require(*facts.JOB_TABLES, "job_changes")
     ledger = JobLedger(spark, scratch_path(spark, "job-ledger"))
     ledger.initialize(erp)

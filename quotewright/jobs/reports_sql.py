@@ -28,7 +28,8 @@ GROUP BY part_number
 
 REPORT_BATCHES = f"""
 WITH first_named AS (
-    SELECT part_number AS PartNumber, if(min(received_at) < TIMESTAMP '2025-01-01', 1, 2) AS batch_no
+    SELECT part_number AS PartNumber,
+        if(min(received_at) < TIMESTAMP '2025-01-01', 1, 2) AS batch_no
     FROM {RFQ} GROUP BY part_number
 )
 SELECT batch_no, Category, {_COUNTS}

@@ -10,7 +10,9 @@ from quotewright.sources.erp import Erp
 from quotewright.sources.scratch import materialize_counted, scratch_path, scratch_scope
 from quotewright.sources.store import Store, Table
 
-QUARANTINE = Table("file_id bigint, file_name string, status string, reason string, csv_text string")
+QUARANTINE = Table(
+    "file_id bigint, file_name string, status string, reason string, csv_text string"
+)
 
 TABLES = {
     "lines": Table(

@@ -22,7 +22,8 @@ SNAPSHOT_CONTROL_TOTALS = "\nUNION ALL\n".join(
 
 
 def _same_item(part: str, revision: str) -> str:
-    return f"{code(f'a.{part}')} = {code('b.fpartno')} AND {code(f'a.{revision}')} = {code('b.frev')}"
+    pairs = ((f"a.{part}", "b.fpartno"), (f"a.{revision}", "b.frev"))
+    return " AND ".join(f"{code(left)} = {code(right)}" for left, right in pairs)
 
 
 _SAME_JOB = "a.fjobno = b.fjobno"
@@ -65,7 +66,8 @@ SELECT part_number, revision, facility, (row_number() OVER period)::INT AS versi
 FROM (
     FROM {COST_ENTRIES}
     WINDOW entry AS (PARTITION BY part_number, revision, facility ORDER BY changed_at)
-    QUALIFY row_number() OVER entry = 1 OR standard_cost IS DISTINCT FROM lag(standard_cost) OVER entry
+    QUALIFY row_number() OVER entry = 1
+        OR standard_cost IS DISTINCT FROM lag(standard_cost) OVER entry
 )
 WINDOW period AS (PARTITION BY part_number, revision, facility ORDER BY changed_at)
 """

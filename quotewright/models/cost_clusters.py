@@ -26,12 +26,14 @@ def cost_shares(erp: Erp) -> DataFrame:
         .groupBy("part_number")
         .agg(*exprs(*(f"sum({name}) AS {name}" for name in (*COST_BUCKETS, "total_cost"))))
         .where(f"least({', '.join(COST_BUCKETS)}) >= 0 AND total_cost > 0")
-        .selectExpr("part_number", *(f"double({b}) / total_cost AS {b}_share" for b in COST_BUCKETS))
+        .selectExpr(
+            "part_number", *(f"double({b}) / total_cost AS {b}_share" for b in COST_BUCKETS)
+        )
     )
 
 
 def train(erp: Erp, folder: str, clusters: int = 4, seed: int = 1) -> DataFrame:
-    """Assign each part a ``cluster`` by k-means, and describe the clusters in ``<folder>/clusters``."""
+    """Give each part a ``cluster`` by k-means, and describe them in ``<folder>/clusters``."""
     shares, count = materialize_counted(cost_shares(erp))
     points = shares.withColumn("features", array_to_vector(F.array(*SHARES)))
     if count:

@@ -50,21 +50,23 @@ def new_parts(erp: Erp) -> DataFrame:
 
 def estimate(rows: DataFrame, folder: str) -> DataFrame:
     """Add ``estimated_cost`` to any rows with a ``description``, from the model in ``folder``."""
-    scored = PipelineModel.load(child(folder, _PIPELINE)).transform(rows.withColumn("terms", _terms()))
+    scored = PipelineModel.load(child(folder, _PIPELINE)).transform(
+        rows.withColumn("terms", _terms())
+    )
     return scored.select(*rows.columns, fitting.bounded_exp("prediction").alias("estimated_cost"))
 
 
 def train(erp: Erp, folder: str) -> DataFrame:
     """Save a model of all known parts, and estimate the cost of known and new parts.
 
-    A known part is estimated by a model of the other folds, which never saw its cost. That shows
-    how far the estimates for the new parts can be trusted.
+    A known part is estimated by a model of the other folds, which never saw its description or
+    cost. That shows how far the estimates for the new parts can be trusted.
     """
     spark = erp.require("rfq", "inmast").spark
     known, overall = materialize_measured(
         known_parts(erp).select(
             *exprs("part_number", "known_cost", "ln(known_cost) AS label"),
-            F.expr(f"pmod(xxhash64(part_number), {FOLDS}) AS fold"),
+            F.expr(f"pmod(xxhash64(description), {FOLDS}) AS fold"),
             _terms().alias("terms"),
         ),
         median=F.expr("percentile_approx(label, 0.5)"),

@@ -29,7 +29,7 @@ from quotewright.session import map_concurrently
 from quotewright.settings import DEFAULT_AS_OF
 from quotewright.sources import files
 from quotewright.sources.erp import Erp
-from quotewright.sources.formats import read_dataset, write_dataset
+from quotewright.sources.formats import read_dataset, write_and_reopen
 from quotewright.sources.scratch import materialize, scratch_path
 
 FACTORS = (*COST_BUCKETS, "lot_size", "lead_time")
@@ -46,7 +46,9 @@ _SPREAD_FLOOR = 0.01
 
 _PIECE_BUCKETS = tuple(bucket for bucket in COST_BUCKETS if bucket != "setup")
 _HABITS = "habits"
-_HABIT_SCHEMA = ", ".join([cost_curves.CURVE_SCHEMA, *(f"{b}_share double" for b in _PIECE_BUCKETS)])
+_HABIT_SCHEMA = ", ".join(
+    [cost_curves.CURVE_SCHEMA, *(f"{b}_share double" for b in _PIECE_BUCKETS)]
+)
 _PATTERNS = "patterns.json"
 
 
@@ -119,7 +121,7 @@ def train(erp: Erp, folder: str) -> DataFrame:
     habits = cost_curves.fit_curves(
         facts.costed_jobs(erp).where("total_cost > greatest(setup, 0)"), DEFAULT_AS_OF, **shares
     ).where(F.col("jobs") >= LEAST_CLOSED_JOBS)
-    write_dataset(habits, files.child(folder, _HABITS))
+    habits = write_and_reopen(habits, files.child(folder, _HABITS))
     deviations = materialize(_deviations(facts.with_costs(erp, erp.jobs), habits))
     finished = deviations.where(F.col("status") == CLOSED).dropna(subset=FACTORS)
     learned = map_concurrently(

@@ -40,7 +40,9 @@ _FEATURES = (
 
 def with_features(erp: Erp, lines: DataFrame) -> DataFrame:
     """Add ``features`` to lines of ``erp.rfq``. Nothing from a line's own day on is used."""
-    ordered = facts.dated_order_lines(erp).selectExpr(*_PAIR, "date(ordered_at) day", "1 AS ordered")
+    ordered = facts.dated_order_lines(erp).selectExpr(
+        *_PAIR, "date(ordered_at) day", "1 AS ordered"
+    )
     asked = erp.rfq.selectExpr(*_PAIR, "date(received_at) AS day", "0 AS ordered")
     days = (
         union_all([ordered, asked])
@@ -50,7 +52,9 @@ def with_features(erp: Erp, lines: DataFrame) -> DataFrame:
     )
     # On a pair's timeline the lines of a day come before that day's own events.
     timeline = over_groups(
-        lines.withColumn("day", F.to_date("received_at")).unionByName(days, allowMissingColumns=True),
+        lines.withColumn("day", F.to_date("received_at")).unionByName(
+            days, allowMissingColumns=True
+        ),
         _PAIR,
         ["day", F.asc_nulls_last("line_no")],
         orders_before=running_sum("coalesce(ordered, 0)"),
@@ -117,7 +121,11 @@ def ranking_quality(scored: DataFrame) -> dict[str, float | None]:
     for step in sorted(steps.collect()):
         ordered_pairs += step.won * (lost + step.lost / 2)
         won, lost = won + step.won, lost + step.lost
-    return {"won": won, "lost": lost, "roc_area": ordered_pairs / (won * lost) if won * lost else None}
+    return {
+        "won": won,
+        "lost": lost,
+        "roc_area": ordered_pairs / (won * lost) if won * lost else None,
+    }
 
 
 def quote_win_query(spark: SparkSession, data_dir: str) -> DataFrame:

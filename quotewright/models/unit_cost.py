@@ -54,7 +54,7 @@ class UnitCostModel:
         return cls(cutoff, cost_curves.fit_curves(jobs, cutoff), regression)
 
     def predict(self, jobs: DataFrame, items: DataFrame) -> DataFrame:
-        """Add ``predicted_cost``, from ``part_number``, a positive ``quantity`` and ``released_at``."""
+        """Add ``predicted_cost``, from a job's part, release date and positive quantity."""
         featured = _with_features(jobs, items, self.cutoff)
         scored = lookup(self.regression.transform(featured), self.curves, ["part_number"])
         from_standard = F.col("prediction")

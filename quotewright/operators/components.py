@@ -60,8 +60,10 @@ def cyclic_components(edges: DataFrame) -> DataFrame:
             _with_end_labels(core, _lowest_both_ways(core)).where("source_label = target_label"),
             undecided=F.count_if(~settled),
         )
-        # A component is a cycle exactly if an edge stays inside it, and then all its nodes have one.
-        found.append(inner.where(settled).selectExpr("source AS node", "source_label.below AS label"))
+        # A node lies on a cycle exactly if one of its edges stays inside its component.
+        found.append(
+            inner.where(settled).selectExpr("source AS node", "source_label.below AS label")
+        )
         core, remaining = inner.where(~settled).select("source", "target"), counted["undecided"]
     return union_all(found).distinct()
 
@@ -109,7 +111,7 @@ def _trimmed(edges: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _lowest_both_ways(edges: DataFrame) -> DataFrame:
-    """Label each ``node`` with the lowest-ranked nodes ``below`` and ``above`` it, in one search."""
+    """Label each ``node`` with the lowest-ranked nodes ``below`` and ``above`` it."""
     mirrored = union_all(
         graph.selectExpr(
             f"named_struct('down', {down}, 'node', source) AS source",

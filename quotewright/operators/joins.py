@@ -73,4 +73,4 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 
 
 def _estimated_bytes(table: DataFrame) -> int:
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return int(str(table._jdf.queryExecution().analyzed().stats().sizeInBytes()))

@@ -65,9 +65,9 @@ def most_similar_set(queries: DataFrame, candidates: DataFrame, threshold: float
         pairs = pairs.select("id", "candidate_id").distinct()
         sets = known.selectExpr("id AS candidate_id", "words AS candidate_words", "candidate")
         both = lookup(lookup(pairs, sets, ["candidate_id"], "inner"), asked, ["id"], "inner")
-        shared = F.size(F.array_intersect("words", "candidate_words"))
-        either = F.size(F.array_union("words", "candidate_words"))
-        return both.select("id", "words", "candidate", (shared / either).alias("similarity"))
+        counted = both.withColumn("shared", F.size(F.array_intersect("words", "candidate_words")))
+        similarity = "shared / (size + size(candidate_words) - shared) AS similarity"
+        return counted.selectExpr("id", "words", "candidate", similarity)
 
     def best(matches: DataFrame) -> DataFrame:
         return first_per_group(matches, ["words"], [F.desc("similarity"), "candidate"])

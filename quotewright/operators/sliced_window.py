@@ -12,16 +12,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quotewright.functions.columns import Expression, as_column, or_zero
+from quotewright.functions.columns import Expression, as_column, or_zero, position_in_partition
 from quotewright.operators.joins import fits_broadcast
 from quotewright.sources.scratch import materialize_measured
 
 _SLICE = "_slice"
 _POSITION = "_position"
 
-# monotonically_increasing_id() keeps the row's number within its partition in the low 33 bits.
-_POSITION_MASK = (1 << 33) - 1
-
 
 @dataclass(frozen=True)
 class Measure:
@@ -107,11 +104,7 @@ def over_groups(
     slices, found = materialize_measured(
         rows.repartitionByRange(*keys, *order)
         .sortWithinPartitions(*keys, *order)
-        .selectExpr(
-            "*",
-            f"spark_partition_id() AS {_SLICE}",
-            f"monotonically_increasing_id() & {_POSITION_MASK} AS {_POSITION}",
-        ),
+        .withColumns({_SLICE: F.spark_partition_id(), _POSITION: position_in_partition()}),
         slice_count=F.expr(f"coalesce(max({_SLICE}), 0) + 1"),
     )
     # One task per slice: hashing would put some of a dominant group's slices back together.

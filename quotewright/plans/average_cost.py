@@ -86,7 +86,7 @@ def average_cost(
     lookback: Lookback = Lookback(),
     rule: TrimRule = TrimRule(),
 ) -> DataFrame:
-    """The standard cost of each item of the parts beside its actual average, null if it has none."""
+    """Each item of the parts with its standard cost and its actual average, if it has one."""
     return items_with_average(erp, parts_or_requested(erp, parts), lookback, rule).selectExpr(
         "part_number AS PartNumber",
         "revision AS Revision",

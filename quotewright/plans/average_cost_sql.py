@@ -12,7 +12,8 @@ def trail(jobs: str = JOBS, after: str = FIVE_YEARS_AGO) -> str:
             SELECT fjobno, part_number, revision, fact_rel,
                 {divide("total", "fquantity")} AS unit_cost,
                 row_number() OVER (
-                    PARTITION BY part_number ORDER BY fact_rel DESC, fjobno DESC)::INT AS recency_rank
+                    PARTITION BY part_number ORDER BY fact_rel DESC, fjobno DESC
+                )::INT AS recency_rank
             FROM {jobs}
             WHERE status = 'CLOSED' AND has_costs AND fquantity <> 0 AND fact_rel > {after}
                 AND part_number IS NOT NULL

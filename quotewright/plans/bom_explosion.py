@@ -1,5 +1,6 @@
 """Exploding assemblies into their components, for costs and for material requirements."""
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -17,7 +18,9 @@ from quotewright.plans.bom_graph import ITEM, BomGraph
 from quotewright.plans.requests import first_requests
 from quotewright.settings import DEFAULT_AS_OF, TrimRule
 from quotewright.sources.erp import Erp
-from quotewright.sources.scratch import materialize
+from quotewright.sources.scratch import materialize, materialize_measured
+
+logger = logging.getLogger(__name__)
 
 COST_LOOKBACK_DAYS = 730
 MAX_LEVELS = 100
@@ -46,7 +49,7 @@ def made_items(items: DataFrame) -> DataFrame:
 def with_component_costs(
     erp: Erp, positions: DataFrame, after: datetime, rule: TrimRule = TrimRule()
 ) -> DataFrame:
-    """The BOM rows whose component is made, with its standard cost and its average since ``after``."""
+    """The BOM rows whose component is made, with its standard and recent average cost."""
     costs = (
         made_items(erp.items)
         .select(*ITEM, "standard_cost")
@@ -114,7 +117,9 @@ def gross_requirements(erp: Erp, roots: DataFrame | None = None) -> Explosion:
     assemblies = sound.where("height > 0").selectExpr("node AS root", "1D AS units")
     needs = paths.descend(graph.edges, assemblies, units=(f"units * {_PER_PARENT}", F.sum))
     levels = exprs("min(level) AS min_level", "max(level) AS max_level")
-    totals = needs.where("level > 0").groupBy("root", "node").agg(F.expr("sum(units) units"), *levels)
+    totals = needs.where("level > 0").groupBy("root", "node").agg(
+        F.expr("sum(units) units"), *levels
+    )
     totals = graph.named(totals, "root", "root_part", "root_rev")
     rows = lookup(totals, graph.nodes, ["node"], "inner").selectExpr(
         "root_part",
@@ -246,7 +251,13 @@ def _screen(
     reason = F.when(F.expr("node IS NOT NULL AND height IS NULL"), "CYCLE")
     if max_levels is not None:
         reason = reason.when(F.col("height") > max_levels, "TOO_DEEP")
-    judged = materialize(roots.join(nodes, ITEM, "left").withColumn("reason", reason))
+    judged, found = materialize_measured(
+        roots.join(nodes, ITEM, "left").withColumn("reason", reason),
+        faulty=F.expr("count(reason)"),
+        example=F.expr("min(concat(part_number, ' revision ', revision, ': ', reason))"),
+    )
+    if found["faulty"]:
+        logger.warning("Leaving out %(faulty)d faulty assemblies, such as %(example)s", found)
     rejected = judged.where("reason IS NOT NULL")
     return (
         judged.where("reason IS NULL"),
@@ -265,7 +276,10 @@ def _pass_demand_down(demands: DataFrame, nodes: DataFrame, edges: DataFrame) ->
     )
     usage = materialize(
         lookup(per_parent, nodes, ["node"]).selectExpr(
-            "source AS node", "true AS due", "struct(node, height, on_hand) AS component", "quantity"
+            "source AS node",
+            "true AS due",
+            "struct(node, height, on_hand) AS component",
+            "quantity",
         )
     )
 

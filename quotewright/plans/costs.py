@@ -40,7 +40,9 @@ def cost_trend(erp: Erp) -> DataFrame:
             "quarter_start",
             "job_count",
             "unit_cost",
-            ratio(F.sum("spent").over(trailing), F.sum("made").over(trailing)).alias("trailing_cost"),
+            ratio(F.sum("spent").over(trailing), F.sum("made").over(trailing)).alias(
+                "trailing_cost"
+            ),
             F.max("unit_cost").over(calendar.rangeBetween(-4, -4)).alias("year_ago_cost"),
         )
         .selectExpr("*", "CAST(unit_cost - year_ago_cost AS decimal(28,6)) AS yearly_change")
@@ -162,7 +164,9 @@ def revision_cost_change(erp: Erp) -> DataFrame:
     )
 
 
-def lot_size_cost_curve(erp: Erp, lookback: Lookback = Lookback(), least_jobs: int = 3) -> DataFrame:
+def lot_size_cost_curve(
+    erp: Erp, lookback: Lookback = Lookback(), least_jobs: int = 3
+) -> DataFrame:
     """Fit each part's job cost as ``lot_cost`` plus ``piece_cost`` per unit, by least squares.
 
     With the two, a quantity that was never built can be costed. A part needs ``least_jobs`` jobs

@@ -94,4 +94,6 @@ def sales(erp: Erp, *, parts: DataFrame | None = None, since: datetime | None =
 
 def priced(sold: DataFrame) -> DataFrame:
     """The sales that tell a ``price`` per unit: neither free, nor returns, nor credits."""
-    return sold.where("quantity > 0 AND amount > 0").withColumn("price", ratio("amount", "quantity"))
+    return sold.where("quantity > 0 AND amount > 0").withColumn(
+        "price", ratio("amount", "quantity")
+    )

@@ -19,7 +19,8 @@ def divide(numerator: str, denominator: str, places: int = 6) -> str:
 
 def risk(amount: str, medium: int, high: int, very_high: int) -> str:
     """The risk rating of an amount."""
-    return f"""CASE WHEN {amount} >= {very_high} THEN 'Very High' WHEN {amount} >= {high} THEN 'High'
+    return f"""CASE WHEN {amount} >= {very_high} THEN 'Very High'
+        WHEN {amount} >= {high} THEN 'High'
         WHEN {amount} >= {medium} THEN 'Medium' ELSE 'Low' END"""
 
 

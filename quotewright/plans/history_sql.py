@@ -1,6 +1,13 @@
 """DuckDB SQL for the results of ``history``."""
 
-from quotewright.plans.facts_sql import BUILDS, JOBS, ORDER_LINES, REQUESTED, REQUESTED_SALES, divide
+from quotewright.plans.facts_sql import (
+    BUILDS,
+    JOBS,
+    ORDER_LINES,
+    REQUESTED,
+    REQUESTED_SALES,
+    divide,
+)
 
 _JOB = """fjobno AS JobNumber, part_number AS PartNumber, revision AS Revision,
     fddue_date AS DueDate, fquantity AS Quantity, fcus_id AS Customer, status AS Status"""

@@ -74,7 +74,7 @@ def annual_revenue(
 def part_costs(erp: Erp, parts: DataFrame | None, lookback: Lookback = Lookback()) -> DataFrame:
     """Per part, its items' average costs and its first known standard cost.
 
-    The averages come as ``cost_total`` and ``cost_count``, so that their mean can be used unrounded.
+    The averages come as ``cost_total`` and ``cost_count``, so their mean can be used unrounded.
     """
     return (
         items_with_average(erp, parts, lookback)
@@ -128,7 +128,7 @@ def look_up_profiles(
     rfq: DataFrame | None = None,
     lookback: Lookback = Lookback(),
 ) -> DataFrame:
-    """The profiles of the named parts. Those on the optional ``rfq`` get its revision and quantity."""
+    """The profiles of the named parts. An optional ``rfq`` supplies revision and quantity."""
     parts = named_parts(erp.spark, part_numbers)
     requests = parts.withColumns(
         {"CurrentRevision": F.lit(DEFAULT_REVISION), "RFQQty": F.lit(0).cast("bigint")}

@@ -65,7 +65,8 @@ def summary_of(requests: str) -> str:
     SELECT PartNumber, CurrentRevision, coalesce(builds, 0) AS TotalBuilds,
         {divide("coalesce(earnings, 0)", "6", 2)} AS AvgAnnualRevenue, RFQQty,
         coalesce(Qty, 0) AS RecentSOQty, OrderDate AS RecentSODate,
-        coalesce(UnitPrice, 0) AS RecentUnitPrice, coalesce({divide("costs", "n", 2)}, 0) AS SQLCost,
+        coalesce(UnitPrice, 0) AS RecentUnitPrice,
+        coalesce({divide("costs", "n", 2)}, 0) AS SQLCost,
         round(coalesce(standard, 0), 2)::DECIMAL(28,2) AS recentSTDcost,
         (RFQQty * RecentUnitPrice)::DECIMAL(28,2) AS PotentialRevenue,
         CASE WHEN UnitPrice IS NULL THEN 0 WHEN costs IS NULL THEN 1
@@ -94,7 +95,8 @@ PART_SUMMARY = summary_of(REQUESTED_PARTS)
 MARGIN_METRICS = f"""
 SELECT PartNumber, CurrentRevision, RFQQty, RecentUnitPrice, PotentialRevenue,
     (SELECT max(Average_Cost) FROM ({AVERAGE_COST})
-        WHERE PartNumber = part.PartNumber AND Revision = part.CurrentRevision) AS AvgCostCurrentRev,
+        WHERE PartNumber = part.PartNumber AND Revision = part.CurrentRevision
+    ) AS AvgCostCurrentRev,
     RecentUnitCost, coalesce(TotalValue, 0) AS RecentTotalValue,
     (RecentUnitPrice - RecentUnitCost)::DECIMAL(28,6) AS UnitMargin,
     (PotentialRevenue - RecentUnitCost * RFQQty)::DECIMAL(38,6) AS TotalMargin

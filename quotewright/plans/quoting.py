@@ -125,7 +125,7 @@ def last_prices(erp: Erp) -> DataFrame:
 
 
 def with_following_order(erp: Erp, lines: DataFrame, days: int = CONVERSION_DAYS) -> DataFrame:
-    """Add ``won``, ``order_number`` and ``days_to_order`` to the RFQ lines with customer and part."""
+    """Add ``won``, ``order_number`` and ``days_to_order`` to the lines with customer and part."""
     pair = ["part_number", "customer_no"]
     following = asof_join(
         lines_with_part(lines).where("customer_no IS NOT NULL"),

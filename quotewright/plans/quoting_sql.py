@@ -49,7 +49,8 @@ SELECT risk_by_potential, risk_by_avg_annual, count(PartNumber) AS parts,
     count(*) FILTER (estimatedmargin < 0) AS loss_making_parts
 FROM (SELECT *, {_RATINGS} AS risk_by_avg_annual FROM (SELECT {_RATINGS} AS risk_by_potential))
 LEFT JOIN ({PART_SUMMARY})
-    ON risk_by_potential IN ('ALL', RiskByPotential) AND risk_by_avg_annual IN ('ALL', RiskByAvgAnnual)
+    ON risk_by_potential IN ('ALL', RiskByPotential)
+    AND risk_by_avg_annual IN ('ALL', RiskByAvgAnnual)
 GROUP BY risk_by_potential, risk_by_avg_annual
 """
 

@@ -50,11 +50,11 @@ def customer_part_sales(
                 "CAST(coalesce(sum(value), 0) AS decimal(28,5)) AS revenue",
                 "min(ordered_at) AS first_order",
                 "max(ordered_at) AS last_order",
-                f"max_by(first_priced, {recency}) FILTER (WHERE first_priced IS NOT NULL) AS newest",
+                f"max_by(first_priced, {recency}) FILTER (WHERE first_priced IS NOT NULL) AS sale",
             )
         )
-        .withColumn("last_price", ratio("newest.amount", "newest.quantity"))
-        .drop("newest")
+        .withColumn("last_price", ratio("sale.amount", "sale.quantity"))
+        .drop("sale")
     )
 
 

@@ -42,7 +42,8 @@ REALIZED_MARGINS = f"""
 SELECT fsono, fenumber, sale.part_number, forderdate, price, fjobno AS job_number, unit_cost,
     (price - unit_cost)::DECIMAL(28,6) AS unit_margin
 FROM {PRICED_SALES} sale ASOF LEFT JOIN (
-    SELECT * FROM {COSTED_JOBS} QUALIFY fjobno = max(fjobno) OVER (PARTITION BY part_number, fact_rel)
+    SELECT * FROM {COSTED_JOBS}
+    QUALIFY fjobno = max(fjobno) OVER (PARTITION BY part_number, fact_rel)
 ) job ON job.part_number = sale.part_number AND forderdate >= fact_rel
 """
 

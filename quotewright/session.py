@@ -14,8 +14,13 @@ RECOMMENDED_SETTINGS = {
     # Joins rely on adaptive execution to split the partitions of dominant keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Beyond 2,000 shuffle partitions Spark averages block sizes, which would hide that skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Once the partitions of a join's smaller side are known to be this small, skip the sort.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Iterative jobs and streams run the same generated code again and again; keep it compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

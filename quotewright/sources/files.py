@@ -32,6 +32,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """The size of a single file in bytes; 0 for a folder, a pattern or a missing path."""
+    file_system, location = resolve(spark, path)
+    return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else 0
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder does not exist."""
     file_system, location = resolve(spark, folder)

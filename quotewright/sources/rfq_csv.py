@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from quotewright.errors import InputError
 from quotewright.functions import csv_text
 from quotewright.functions.codes import normalize_code
+from quotewright.functions.columns import position_in_partition
 from quotewright.settings import DEFAULT_KEY_COLUMN
 from quotewright.sources.erp import Erp
+from quotewright.sources.files import file_size
 from quotewright.sources.scratch import materialize, materialize_measured
 
 OK = "OK"
@@ -24,7 +26,9 @@ MISSING_COLUMN = "MISSING_COLUMN"
 # Files with these statuses can be loaded; the others are rejected.
 READABLE = (OK, NO_PARTS)
 
-_NO_RECORD = "it holds no record"
+SPLIT_ABOVE_BYTES = 16 * 1024**2
+_WHOLE_FILE_LIMIT = 256 * 1024**2
+
 _OPTIONAL_COLUMNS = {
     "revision": "revision",
     "description": "description",
@@ -39,7 +43,9 @@ def parse_files(files: DataFrame, key_column: str = DEFAULT_KEY_COLUMN) -> DataF
     of still quoted fields, and the normalized non-blank ``parts`` with their repeats.
     """
     text = csv_text.without_byte_order_mark("csv_text")
-    cells = F.when(csv_text.is_well_quoted(text), F.transform(csv_text.records(text), csv_text.fields))
+    cells = F.when(
+        csv_text.is_well_quoted(text), F.transform(csv_text.records(text), csv_text.fields)
+    )
     # Passing the cells through a generator keeps the optimizer from repeating the split in every
     # expression and filter that uses them.
     split = files.select("*", F.explode(F.array(cells)).alias("cells")).withColumns(
@@ -50,10 +56,12 @@ def parse_files(files: DataFrame, key_column: str = DEFAULT_KEY_COLUMN) -> DataF
     )
     keys = F.transform("body", lambda record: normalize_code(_cell(record, key_column)))
     has_key = F.array_contains("header", key_column)
-    columns_found = F.concat(F.lit(f"no column {key_column}; it has: "), F.array_join("header", ", "))
+    columns_found = F.concat(
+        F.lit(f"no column {key_column}; it has: "), F.array_join("header", ", ")
+    )
     findings = [
         (F.expr("cells IS NULL"), MALFORMED, "a quote is left open or is followed by text"),
-        (F.expr("size(cells) = 0"), EMPTY, _NO_RECORD),
+        (F.expr("size(cells) = 0"), EMPTY, "it holds no record"),
         (
             F.expr("exists(body, record -> size(record) > size(cells[0]))"),
             MALFORMED,
@@ -66,7 +74,9 @@ def parse_files(files: DataFrame, key_column: str = DEFAULT_KEY_COLUMN) -> DataF
         split.withColumn("parts", F.filter(keys, lambda part: part != ""))
         .withColumns(
             {
-                "status": F.coalesce(*(F.when(test, code) for test, code, _ in findings), F.lit(OK)),
+                "status": F.coalesce(
+                    *(F.when(test, code) for test, code, _ in findings), F.lit(OK)
+                ),
                 "reason": F.coalesce(*(F.when(test, reason) for test, _, reason in findings)),
             }
         )
@@ -119,17 +129,18 @@ def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_rfq_csv(
-    spark: SparkSession, path: str, key_column: str = DEFAULT_KEY_COLUMN, *, multiline: bool = True
-) -> DataFrame:
+def read_rfq_csv(spark: SparkSession, path: str, key_column: str = DEFAULT_KEY_COLUMN) -> DataFrame:
     """An RFQ from one or more CSV files, as a table whose ``line_no`` follows the input order.
 
-    Raises ``InputError`` if a file is missing, empty or malformed, or lacks ``key_column``. Since
-    a quoted field may span lines, each file is read by one task. For one very large export without
-    such fields, ``multiline=False`` splits the file over the cluster instead.
+    Raises ``InputError`` if a file is missing, empty or malformed, or lacks ``key_column``. The
+    files of a folder are read in parallel. A large single file is split over the cluster, unless
+    quoted fields span its lines: then only reading from the start tells where a record begins.
     """
-    if not multiline:
-        return _read_line_by_line(spark, path, key_column)
+    size = file_size(spark, path)
+    if size > SPLIT_ABOVE_BYTES and (lines := _read_in_blocks(spark, path, key_column)) is not None:
+        return lines
+    if size > _WHOLE_FILE_LIMIT:
+        raise InputError(f"An RFQ file as large as {path} needs one well-formed record per line")
     parsed, found = materialize_measured(
         parse_files(read_csv_files(spark, path), key_column).drop("csv_text", "parts"),
         files=F.expr("count(*)"),
@@ -151,29 +162,29 @@ def rfq_file_validation_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_files(Erp.from_folder(spark, data_dir).rfq_files).drop("reason")
 
 
-def _read_line_by_line(spark: SparkSession, path: str, key_column: str) -> DataFrame:
-    source = _read_text(spark, path, lineSep="\n")
-    if len(source.inputFiles()) != 1:
-        raise InputError(f"Reading line by line takes exactly one file, unlike {path}")
+def _read_in_blocks(spark: SparkSession, path: str, key_column: str) -> DataFrame | None:
+    """The lines of one file read in parallel, or None unless each line is a sound record."""
     # A block holds fewer lines than bytes, so its offset plus a line's index keeps the order.
-    lines = source.selectExpr(
-        r"regexp_replace(value, r'\r\z', '') AS csv_text",
-        "_metadata.file_block_start * 2 + monotonically_increasing_id() % 8589934592 AS line_no",
-    ).where("csv_text <> ''")
+    line_no = F.expr("_metadata.file_block_start * 2") + position_in_partition()
+    lines = (
+        _read_text(spark, path, lineSep="\n")
+        .select(F.regexp_replace("value", r"\r\z", "").alias("csv_text"), line_no.alias("line_no"))
+        .where("csv_text <> ''")
+    )
     first = parse_files(lines.orderBy("line_no").limit(1), key_column).first()
-    if first is None or first.status not in READABLE:
-        raise InputError(f"Cannot use RFQ file {path}: {first.reason if first else _NO_RECORD}")
+    if first is None or first.status in (EMPTY, MALFORMED):
+        return None
+    if first.status == MISSING_COLUMN:
+        raise InputError(f"Cannot use RFQ file {path}: {first.reason}")
     records = lines.where(F.col("line_no") > first.line_no).withColumns(
         {"header": F.lit(first.header), "record": csv_text.fields("csv_text")}
     )
-    fits = csv_text.is_well_quoted("csv_text") & F.expr("size(record) <= size(header)")
+    sound = csv_text.is_well_quoted("csv_text") & F.expr("size(record) <= size(header)")
     table, found = materialize_measured(
-        records.select("line_no", *_line_columns(key_column), fits.alias("fits")),
-        malformed=F.expr("count_if(NOT fits)"),
+        records.select("line_no", *_line_columns(key_column), sound.alias("sound")),
+        unsound=F.expr("count_if(NOT sound)"),
     )
-    if found["malformed"]:
-        raise InputError(f"Cannot use RFQ file {path}: {found['malformed']} malformed line(s)")
-    return table.drop("fits")
+    return None if found["unsound"] else table.drop("sound")
 
 
 def _read_text(spark: SparkSession, path: str, **options: str | bool) -> DataFrame:

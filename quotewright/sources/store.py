@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +23,8 @@ from quotewright.sources import files
 from quotewright.sources.literals import no_rows
 from quotewright.sources.scratch import materialize
 
-# An upsert writes only the rows it changes, and readers lay them over the table. After this many
-# upserts the table is written whole again, which bounds the work of a read.
+# An upsert writes only the rows it changes, and readers lay them over the table. Once there are
+# more overlays than this, the table is written whole again, which bounds the work of a read.
 MAX_OVERLAYS = 24
 
 _VERSIONS = "_versions"
@@ -60,6 +61,13 @@ class Store:
         """What the commits so far have recorded about themselves, such as the last batch."""
         return self._state["notes"]
 
+    def pin(self, name: str, moment: datetime) -> datetime:
+        """The moment that the first run noted under ``name``, or ``moment`` if this is that run.
+
+        Figures kept up by increments are only consistent if every run uses the same cut-off.
+        """
+        return datetime.fromisoformat(self._state["notes"].setdefault(name, moment.isoformat()))
+
     def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
         """A table's rows, or only those that agree with one of the distinct rows of ``matching``.
 
@@ -113,7 +121,7 @@ class Store:
         return self._overlay(name, self._declared(name, rows), removed)
 
     def rewrite(self, name: str, matching: DataFrame, rows: DataFrame) -> None:
-        """Make ``rows`` the only ones that agree with ``matching``; the others there are deleted."""
+        """Make ``rows`` the only ones that agree with ``matching``; the others are deleted."""
         if self._is_new(name):
             self.replace(name, rows)
             return
@@ -144,6 +152,24 @@ class Store:
         totals = [F.sum(column).alias(column) for column in held.columns if column not in key]
         self.upsert(name, held.unionByName(increments).groupBy(*key).agg(*totals))
 
+    def consolidate(self) -> None:
+        """Rewrite the tables that many small appends have scattered over folders."""
+        for name, folders in list(self._state["folders"].items()):
+            if len(folders) > MAX_OVERLAYS:
+                self.replace(name, self.read(name))
+
+    def unused_folders(self) -> list[str]:
+        """The folders of earlier versions and failed runs, for a retention job to remove."""
+        used = {
+            f for kind in ("folders", "overlays") for fs in self._state[kind].values() for f in fs
+        }
+        return [
+            files.child(self.path, name, folder)
+            for name in self._tables
+            for folder in files.list_names(self.spark, files.child(self.path, name))
+            if f"{name}/{folder}" not in used and folder < f"{self.version + 1:010d}"
+        ]
+
     def _overlay(self, name: str, rows: DataFrame, removed: DataFrame | None = None) -> DataFrame:
         if self._is_new(name):
             folder = self._write(name, rows)

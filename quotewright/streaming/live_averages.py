@@ -42,6 +42,7 @@ def start_averages(
     A revision's row is withdrawn when newer jobs push the last of its kept jobs out of the sample.
     """
     store = Store(erp.spark, folder, TABLES)
+    after = store.pin("after", lookback.start)
 
     def add_jobs(batch: DataFrame) -> None:
         arrived = facts.with_costs(erp, batch, "inner").withColumn("unit_cost", unit_cost())
@@ -58,7 +59,7 @@ def start_averages(
         averages = trimmed_averages(samples.selectExpr("part_number", "inline(jobs)"), rule)
         store.rewrite("averages", samples.select("part_number"), averages)
 
-    return maintain(eligible_jobs(jobs, lookback.start), store, add_jobs, interval=interval)
+    return maintain(eligible_jobs(jobs, after), store, add_jobs, interval=interval)
 
 
 def read_averages(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,7 +46,9 @@ def start_open_jobs(
 
     def apply_changes(batch: DataFrame) -> None:
         applied = store.keep_newest("jobs", batch, version=["change_id"])
-        touched = applied.selectExpr("explode(array(part_number, replaced.part_number)) part_number")
+        touched = applied.selectExpr(
+            "explode(array(part_number, replaced.part_number)) part_number"
+        )
         touched = touched.dropna().distinct()
         store.rewrite("open_work", touched, _totals(restrict(store.read("jobs"), touched)))
 

@@ -80,7 +80,9 @@ def start_order_links(
     def link(batch: DataFrame) -> None:
         new_quotes = store.append("quotes", batch.where("order_no IS NULL"))
         concerned = store.read("order_lines", new_quotes.select(*PAIR).distinct())
-        headers = batch.where("order_no IS NOT NULL").select("order_no", "customer_no", "ordered_at")
+        headers = batch.where("order_no IS NOT NULL").select(
+            "order_no", "customer_no", "ordered_at"
+        )
         new_lines = store.append(
             "order_lines", erp.order_lines.where("part_number <> ''").join(headers, "order_no")
         )

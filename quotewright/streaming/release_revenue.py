@@ -37,12 +37,13 @@ def start_release_revenue(
     an older one adds nothing, and no total is ever summed from scratch.
     """
     store = Store(erp.require("somast", "soitem").spark, folder, TABLES)
+    since = store.pin("since", lookback.start)
 
     def add_releases(batch: DataFrame) -> None:
         applied = store.keep_newest("last_releases", batch, version=["release_no", "amount"])
         lines = applied.join(erp.order_lines, facts.ORDER_LINE_KEY)
         increments = (
-            facts.with_dated_header(erp, lines, since=lookback.start)
+            facts.with_dated_header(erp, lines, since)
             .where("customer_no IS NOT NULL")
             .groupBy("customer_no", F.expr("year(ordered_at) AS order_year"))
             .agg(

@@ -41,7 +41,7 @@ def weekly_demand(lines: DataFrame) -> DataFrame:
 
 
 def start_demand(lines: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Keep the weekly demand in a table. A batch rewrites just the weeks it adds to, however old."""
+    """Keep the weekly demand in a table. A batch rewrites the weeks it adds to, however old."""
     store = Store(lines.sparkSession, folder, TABLES)
     return maintain(
         weekly_demand(lines),

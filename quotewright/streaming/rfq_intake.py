@@ -26,7 +26,7 @@ def open_intake(spark: SparkSession, folder: str) -> Store:
 
 
 def watch_csv_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The CSV files that land in a folder, as a stream for ``start_intake``."""
+    """The CSV files that land in a folder, as a stream. Spark skips files of zero bytes."""
     reader = spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
     return reader.text(path, wholetext=True).selectExpr(
         "xxhash64(_metadata.file_path) AS file_id",

@@ -56,8 +56,11 @@ def maintain(
             return
         with scratch_scope(store.spark), store.commit(batch_id=batch_id):
             apply_batch(batch)
+            store.consolidate()
 
-    return _start(feed.writeStream.outputMode(output_mode).foreachBatch(commit), store.path, interval)
+    return _start(
+        feed.writeStream.outputMode(output_mode).foreachBatch(commit), store.path, interval
+    )
 
 
 def append_rows(rows: DataFrame, folder: str, *, interval: str | None = None) -> StreamingQuery:

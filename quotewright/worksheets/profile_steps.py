@@ -39,7 +39,12 @@ def margins(spark: SparkSession, data_dir: str) -> DataFrame:
 def ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each requested part's two risk ratings, with the amounts behind them."""
     return _piece(
-        spark, data_dir, "PotentialRevenue", "RiskByPotential", "AvgAnnualRevenue", "RiskByAvgAnnual"
+        spark,
+        data_dir,
+        "PotentialRevenue",
+        "RiskByPotential",
+        "AvgAnnualRevenue",
+        "RiskByAvgAnnual",
     )
 
 
@@ -52,7 +57,9 @@ def sales_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each requested part's recent sales as a text table."""
     lists = _piece(spark, data_dir, "RecentSalesOrders")
-    return lists.select("PartNumber", rendering.sales_table("RecentSalesOrders").alias("sales_table"))
+    return lists.select(
+        "PartNumber", rendering.sales_table("RecentSalesOrders").alias("sales_table")
+    )
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +69,12 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price, cost and margin joined for every part that has a price or a cost, requested or not."""
-    return profile.price_book(Erp.from_folder(spark, data_dir)).where("unit_price > 0 OR unit_cost <> 0")
+    return profile.price_book(Erp.from_folder(spark, data_dir)).where(
+        "unit_price > 0 OR unit_cost <> 0"
+    )
 
 
 def _piece(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return profile.part_profiles(Erp.from_folder(spark, data_dir)).selectExpr("PartNumber", *columns)
+    return profile.part_profiles(Erp.from_folder(spark, data_dir)).selectExpr(
+        "PartNumber", *columns
+    )

@@ -75,7 +75,9 @@ SELECT PartNumber AS part_number, * EXCLUDE (PartNumber, IsPriceBasis)
 FROM {profile_sql.NEWEST_SALES} WHERE IsPriceBasis
 """
 
-PART_SPELLINGS = f"SELECT DISTINCT part_number AS typed, {code('part_number')} AS part_number FROM rfq"
+PART_SPELLINGS = f"""
+SELECT DISTINCT part_number AS typed, {code("part_number")} AS part_number FROM rfq
+"""
 LINES_NAMING_A_PART = f"SELECT line_no, part_number FROM {facts.RFQ} WHERE part_number <> ''"
 LINE_UNITS = "SELECT line_no, quantity, coalesce(trunc(quantity), 0)::BIGINT AS units FROM rfq"
 PART_KEYS = f"SELECT * FROM {facts.REQUESTED}"
@@ -147,7 +149,8 @@ ORDERED_BOM = bom_sql.BOM_COST
 COMBINED_MATCHES = f"""
 SELECT if(mentions = 1, 'ONCE', 'REPEATEDLY') AS asked, found.*
 FROM ({matching_sql.PART_MATCH}) found
-JOIN (SELECT part_number, count(*) AS mentions FROM {facts.RFQ} GROUP BY ALL) ON part_number = FPARTNO
+JOIN (SELECT part_number, count(*) AS mentions FROM {facts.RFQ} GROUP BY ALL)
+    ON part_number = FPARTNO
 """
 LISTING_SIZES = f"""
 SELECT 'Jobs Due' AS Category, count(*) AS Records, count(DISTINCT PartNumber) AS Unique_Parts

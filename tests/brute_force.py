@@ -101,7 +101,9 @@ def net_requirements(data_dir: str) -> list[tuple]:
     direct = {}
     for part, (first, *others) in lines.items():
         stated = any(line["revision"] is not None for line in (first, *others))
-        node, units = (part, code(first["revision"]) if stated else "05"), int(first["quantity"] or 0)
+        node, units = (part, code(first["revision"]) if stated else "05"), int(
+            first["quantity"] or 0
+        )
         if part and node[1] is not None and units > 0 and not reachable(children, node) & looped:
             direct[node] = units
     planned = set(direct).union(*(reachable(children, node) for node in direct))

@@ -22,7 +22,6 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"{java_options} -Dderby.system.home={folder}",
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             # A zone far from UTC with daylight saving shows up any accidental shift of ERP times.
             "spark.sql.session.timeZone": "America/Sao_Paulo",

@@ -12,12 +12,15 @@ from tests.comparison import assert_same_rows, read_csv_folder, rows_of
 def diamond() -> Shop:
     """R holds A and the bought B; both hold C, which holds D."""
     shop = Shop().request("R").item("A").item("B", purchased="Y").item("C").item("D")
-    return shop.uses("R", "A", 2).uses("R", "B").uses("A", "C", 3).uses("B", "C", 5).uses("C", "D", 4)
+    return shop.uses("R", "A", 2).uses("R", "B").uses("A", "C", 3).uses("B", "C", 5).uses(
+        "C", "D", 4
+    )
 
 
 def test_a_bought_assembly_is_hidden_but_its_made_parts_stay(spark, tmp_path):
     explosion = bom_explosion.bom_cost(diamond().item("R").erp(spark))
-    assert write_explosion(explosion, str(tmp_path), BOM_COST_ORDER, "csv") == 0
+    write_explosion(explosion, str(tmp_path), BOM_COST_ORDER, "csv")
+    assert read_csv_folder(tmp_path / "rejected") == []
     written = read_csv_folder(tmp_path / "components")
     assert [(r["bomlvl"], r["fparent"], r["fcomponent"], float(r["fqty"])) for r in written] == [
         ("0", "R - ", "R", 1),
@@ -38,7 +41,9 @@ def test_an_edge_on_two_levels_gives_two_rows_and_an_unlisted_root_none(spark):
 
 def test_faulty_roots_are_reported_while_the_others_finish(spark):
     erp = diamond().uses("X", "Y").uses("Y", "Z").uses("Z", "Y").uses("Z", "D").erp(spark)
-    roots = spark.createDataFrame([(p, "01 ") for p in "rax"], "part_number string, revision string")
+    roots = spark.createDataFrame(
+        [(p, "01 ") for p in "rax"], "part_number string, revision string"
+    )
     explosion = bom_explosion.explode(erp, roots, max_levels=2)
     assert rows_of(explosion.rejected) == [("R", "01", "TOO_DEEP"), ("X", "01", "CYCLE")]
     assert rows_of(explosion.rows, "root_part", "component") == [("A", "A"), ("A", "C"), ("A", "D")]

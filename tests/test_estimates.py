@@ -71,7 +71,7 @@ def test_the_most_built_parts(spark, folder):
 
 
 def test_the_most_built_parts_among_far_more_than_the_sketch_holds(spark):
-    part = "CASE WHEN id % 3 = 0 THEN 'HOT' WHEN id % 333 = 1 THEN 'WARM' ELSE string(id % 150001) END"
+    part = "if(id % 3 = 0, 'HOT', if(id % 333 = 1, 'WARM', string(id % 150001)))"
     jobs = spark.range(0, 400_000, numPartitions=4).selectExpr(
         f"if(id % 1100 = 2, 'COOL', {part}) AS fpartno",
         "'CLOSED' AS fstatus",

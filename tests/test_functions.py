@@ -29,7 +29,9 @@ def half_up(value: Fraction, places: int) -> Fraction:
 
 @in_batches
 @given(st.lists(st.tuples(AMOUNTS, QUANTITIES), min_size=40, max_size=40))
-@example([(Decimal("2.675"), Decimal(1)), (Decimal("-2.675"), Decimal(1)), (Decimal(1), Decimal(0))])
+@example(
+    [(Decimal("2.675"), Decimal(1)), (Decimal("-2.675"), Decimal(1)), (Decimal(1), Decimal(0))]
+)
 # Each of these lies just below a half, where rounding twice would round up.
 @example([(Decimal(4999), Decimal("9998000000.00001")), (Decimal("0.00001"), Decimal("0.49999"))])
 def test_quotients_and_products_are_rounded_once(spark, pairs):
@@ -68,14 +70,32 @@ def test_codes_lose_case_and_trailing_spaces_only(spark):
 
 def test_quantities_are_plain_numbers_or_nothing(spark):
     good = {" 16 ": 16, "007": 7, "-2.5": Decimal("-2.5"), "9999999999": 9999999999}
-    bad = ["TBD", "1,200", "5-10", "1.", ".5", "+1", "1e3", "1.123456", "12345678901", "1\n", "٣", ""]
+    bad = [
+        "TBD",
+        "1,200",
+        "5-10",
+        "1.",
+        ".5",
+        "+1",
+        "1e3",
+        "1.123456",
+        "12345678901",
+        "1\n",
+        "٣",
+        "",
+    ]
     parsed = evaluate(spark, csv_text.parse_quantity("x"), [*good, *bad])
     assert parsed == [*good.values(), *[None] * len(bad)]
 
 
 def test_words_are_distinct_ascii_runs(spark):
     texts = ["Shaft, SHAFT 10mm/left", "Hülse \N{KELVIN SIGN}", "--", None]
-    assert evaluate(spark, text.words("x"), texts) == [["shaft", "10mm", "left"], ["h", "lse"], [], []]
+    assert evaluate(spark, text.words("x"), texts) == [
+        ["shaft", "10mm", "left"],
+        ["h", "lse"],
+        [],
+        [],
+    ]
 
 
 def test_portable_text_drops_control_characters_before_folding_line_ends(spark):

@@ -39,7 +39,11 @@ def ring(first, length):
 def test_heights_are_longest_paths_and_null_above_a_loop_of_any_length(spark):
     edges = graph(spark, [(1, 2), (2, 3), (1, 3), (4, 100), (150, 2), (5, 5), *ring(100, 300)])
     found = dict(rows_of(paths.heights(edges, paths.nodes_of(edges))))
-    assert {node: height for node, height in found.items() if height is not None} == {1: 2, 2: 1, 3: 0}
+    assert {node: height for node, height in found.items() if height is not None} == {
+        1: 2,
+        2: 1,
+        3: 0,
+    }
     assert len(found) == 305
 
 

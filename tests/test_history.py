@@ -40,14 +40,18 @@ def test_the_trim_keeps_ranks_two_to_nine_of_the_newest_ten(spark):
     shop = Shop()
     for part, (costs, _, _) in TRIM_CASES.items():
         with_jobs(shop, part, costs)
-    found = rows_of(average_cost.average_cost(shop.erp(spark)), "PartNumber", "Average_Cost", "JobCount")
+    found = rows_of(
+        average_cost.average_cost(shop.erp(spark)), "PartNumber", "Average_Cost", "JobCount"
+    )
     assert found == sorted((part, *case[1:]) for part, case in TRIM_CASES.items())
 
 
 def test_jobs_are_ranked_per_part_but_averaged_per_revision(spark):
     shop = Shop().request("P").item("P", "A").item("P", "B")
     shop.job("P", 10, revision="A").job("P", 30, revision="a ").job("P", 20, revision="B")
-    found = rows_of(average_cost.average_cost(shop.erp(spark)), "Revision", "Average_Cost", "JobCount")
+    found = rows_of(
+        average_cost.average_cost(shop.erp(spark)), "Revision", "Average_Cost", "JobCount"
+    )
     assert found == [("A", 30, 1), ("B", 20, 1)]
 
 
@@ -56,7 +60,13 @@ def test_the_trim_rule_is_a_parameter(spark):
     rule = TrimRule(newest=3, first_rank=1, last_rank=2)
     assert rows_of(average_cost.average_cost(erp, rule=rule), "Average_Cost") == [(Decimal("1.5"),)]
     replay = average_cost.rolling_average_cost(erp, rule)
-    assert rows_of(replay, "unit_cost", "prior_average") == [(1, 3), (2, 52), (4, 100), (7, 1.5), (100, None)]
+    assert rows_of(replay, "unit_cost", "prior_average") == [
+        (1, 3),
+        (2, 52),
+        (4, 100),
+        (7, 1.5),
+        (100, None),
+    ]
 
 
 def test_a_job_at_the_cut_off_is_listed_but_not_averaged(spark):
@@ -70,8 +80,15 @@ def test_a_job_at_the_cut_off_is_listed_but_not_averaged(spark):
 def test_missing_costs_and_empty_lots_give_nulls(spark):
     shop = Shop().request("P").job("P", 5, has_costs=False).job("P", 5, other=None)
     shop.job("P", 5, quantity=0).job("P", 5, quantity=-3)
-    found = rows_of(history.manufacturing_history(shop.erp(spark)), "Labor", "TotalCost", "UnitCost")
-    assert found == [(None, None, None), (5, None, None), (5, 5, None), (5, 5, Decimal("-1.666667"))]
+    found = rows_of(
+        history.manufacturing_history(shop.erp(spark)), "Labor", "TotalCost", "UnitCost"
+    )
+    assert found == [
+        (None, None, None),
+        (5, None, None),
+        (5, 5, None),
+        (5, 5, Decimal("-1.666667")),
+    ]
 
 
 def test_the_history_takes_the_last_release_and_the_listing_takes_all(spark):
@@ -82,7 +99,9 @@ def test_the_history_takes_the_last_release_and_the_listing_takes_all(spark):
 
 
 def test_jobs_due_go_by_the_due_date_and_take_a_condition(spark):
-    shop = Shop().job("A", 1, None, due_at="2025-06-14 12:00").job("B", 1, due_at="2025-06-14 11:00")
+    shop = Shop().job("A", 1, None, due_at="2025-06-14 12:00").job(
+        "B", 1, due_at="2025-06-14 11:00"
+    )
     shop.job(None, 2, due_at="2031-01-01").job("D", 1, due_at="2025-06-20", status="OPEN")
     erp = shop.erp(spark)
     assert rows_of(history.jobs_due(erp, NOON.as_of, days=10), "PartNumber") == [(None,), ("A",)]

@@ -41,7 +41,9 @@ def test_the_standard_cost_periods(spark, odd_dir, tmp_path):
 def test_a_correction_can_remove_cost_periods(spark, tmp_path):
     def entries(*rows):
         item = {"part_number": "A", "revision": "01", "facility": "X"}
-        named = [dict(zip(("change_id", "changed_at", "standard_cost"), row)) | item for row in rows]
+        named = [
+            dict(zip(("change_id", "changed_at", "standard_cost"), row)) | item for row in rows
+        ]
         return make_erp(spark, inmast_changes=named).item_changes
 
     history = cost_periods.open_history(spark, str(tmp_path))
@@ -50,7 +52,9 @@ def test_a_correction_can_remove_cost_periods(spark, tmp_path):
     )
     assert history.read("periods").count() == 3
     cost_periods.merge_entries(history, entries((4, "2021-01-01", 5)))
-    assert rows_of(history.read("periods"), "version", "valid_to", "standard_cost") == [(1, None, 5)]
+    assert rows_of(history.read("periods"), "version", "valid_to", "standard_cost") == [
+        (1, None, 5)
+    ]
 
 
 def test_the_average_costs(spark, odd_dir, tmp_path):
@@ -62,11 +66,15 @@ def test_the_average_costs(spark, odd_dir, tmp_path):
         table = AverageCostTable(erp, str(tmp_path))
         moves = table.refresh(run)
     assert rows_of(moves.select("change").distinct()) == [("SAME",)]
-    assert_matches_sql(compare_averages(at_first, table.read()), tables_sql.REFRESHED_AVERAGES, odd_dir)
+    assert_matches_sql(
+        compare_averages(at_first, table.read()), tables_sql.REFRESHED_AVERAGES, odd_dir
+    )
 
 
 def test_a_moved_job_rewrites_both_its_parts_and_no_other(spark, tmp_path):
-    shop = Shop().job("FROM", 1).job("TO", 1).job("IDLE", 1).job("IDLE", 2).job("FROM", 7, job_no="J")
+    shop = Shop().job("FROM", 1).job("TO", 1).job("IDLE", 1).job("IDLE", 2).job(
+        "FROM", 7, job_no="J"
+    )
     moved = shop.tables["jomast"][-1] | {"change_id": 1, "op": "U", "part_number": "to"}
     table = AverageCostTable(shop.erp(spark), str(tmp_path))
     table.initialize()

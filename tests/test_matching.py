@@ -20,7 +20,9 @@ def test_the_latest_order_is_the_highest_number_whatever_its_date_or_releases(sp
     shop.sale("A-1", 1, 10, order_no="000008", ordered_at="2025-01-01")
     shop.sale("A-1", 2, order_no="000009", order_line="002", ordered_at="2010-01-01")
     shop.sale("A-1", 3, order_no="000009", order_line="001")
-    found = rows_of(matching.part_match(shop.erp(spark)), "FPARTNO", "FREV", "FSONO", "LAST_ORDER_QTY")
+    found = rows_of(
+        matching.part_match(shop.erp(spark)), "FPARTNO", "FREV", "FSONO", "LAST_ORDER_QTY"
+    )
     assert found == [
         ("A-1", "01", "000009", 3),
         ("A-1", "02", "000009", 3),
@@ -36,7 +38,9 @@ def test_the_default_revision_applies_only_if_no_line_states_one(spark):
 
 
 def test_an_rfq_needs_only_its_key_column_under_any_name(spark):
-    rfq = spark.createDataFrame([(1, "0012"), (2, "NA"), (3, "0012")], "line_no long, `Item No.` string")
+    rfq = spark.createDataFrame(
+        [(1, "0012"), (2, "NA"), (3, "0012")], "line_no long, `Item No.` string"
+    )
     found = requested_parts(rfq, key_column="Item No.", default_revision="A")
     assert rows_of(found) == [("0012", 2, 1, "A", 0), ("NA", 1, 2, "A", 0)]
     with pytest.raises(InputError, match="Item No."):
@@ -76,7 +80,9 @@ def test_the_most_similar_set_is_exact_for_short_and_long_sets(spark, threshold)
     assert {tuple(row.words): row.similarity for row in found} == {
         words: similarity for words, similarity in best.items() if similarity >= threshold
     }
-    assert all(row.similarity == jaccard(set(row.words), set(known[row.candidate])) for row in found)
+    assert all(
+        row.similarity == jaccard(set(row.words), set(known[row.candidate])) for row in found
+    )
 
 
 @pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])

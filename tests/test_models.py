@@ -33,7 +33,9 @@ def with_later_costs_changed(erp):
     """The same tables, except that labor on the jobs from July 2024 on is far higher."""
     later = erp.stored("jomast").selectExpr("fjobno", "fact_rel >= '2024-07-01' AS later")
     costs = erp.stored("jopact").join(later, "fjobno", "left")
-    return erp.with_tables(jopact=costs.withColumn("flabact", F.expr("flabact + if(later, 9000, 0)")))
+    return erp.with_tables(
+        jopact=costs.withColumn("flabact", F.expr("flabact + if(later, 9000, 0)"))
+    )
 
 
 def median_error(estimates, actuals):
@@ -43,7 +45,8 @@ def median_error(estimates, actuals):
 def test_unit_costs_beat_the_median_of_the_part(spark, data_dir, tmp_path):
     erp = Erp.from_folder(spark, data_dir)
     found = rows_of(unit_cost.train(erp, str(tmp_path)))
-    later = f"SELECT fjobno, part_number, unit_cost FROM {POSITIVE_JOBS} AND fact_rel >= '2024-07-01'"
+    later = f"""SELECT fjobno, part_number, unit_cost FROM {POSITIVE_JOBS}
+        AND fact_rel >= '2024-07-01'"""
     assert_same_rows([row[:3] for row in found], sql_rows(later, data_dir))
     medians = f"""SELECT part_number, median(unit_cost) FROM {POSITIVE_JOBS}
         AND fact_rel < '2024-07-01' GROUP BY ROLLUP (part_number)"""
@@ -74,9 +77,13 @@ def test_forecasts_beat_repeating_the_last_quarter(spark, data_dir, tmp_path):
     parts, _, forecasts, actuals = zip(*(row for row in found if row[3]), strict=True)
     baseline = median_error([last[part] for part in parts], actuals)
     assert median_error(forecasts, actuals) < 0.9 * baseline
-    assert read_evaluation(spark, str(tmp_path))["baseline_error"] == pytest.approx(baseline, rel=0.01)
+    assert read_evaluation(spark, str(tmp_path))["baseline_error"] == pytest.approx(
+        baseline, rel=0.01
+    )
 
-    shorter = cost_forecast.train(with_later_costs_changed(erp), str(tmp_path), datetime(2024, 8, 9), 1)
+    shorter = cost_forecast.train(
+        with_later_costs_changed(erp), str(tmp_path), datetime(2024, 8, 9), 1
+    )
     assert [row[2] for row in rows_of(shorter)] == pytest.approx([row[2] for row in found[::4]])
 
 
@@ -90,11 +97,15 @@ def test_descriptions_explain_most_of_the_cost(spark, data_dir, tmp_path):
     assert read_evaluation(spark, str(tmp_path))["model_error"] == pytest.approx(error)
     new = f"""SELECT DISTINCT part_number FROM {facts_sql.RFQ} ANTI JOIN {facts_sql.ITEMS}
         USING (part_number) WHERE part_number <> '' AND trim(description, ' ') <> ''"""
-    assert_same_rows([(part,) for part in found.index[found.kind == "NEW"]], sql_rows(new, data_dir))
+    assert_same_rows(
+        [(part,) for part in found.index[found.kind == "NEW"]], sql_rows(new, data_dir)
+    )
 
     part = known.index.min()
     own = F.upper(F.rtrim("fpartno")) == part
-    dearer = erp.stored("inmast").withColumn("fstdcost", F.col("fstdcost") * F.when(own, 999).otherwise(1))
+    dearer = erp.stored("inmast").withColumn(
+        "fstdcost", F.col("fstdcost") * F.when(own, 999).otherwise(1)
+    )
     again = description_cost.train(erp.with_tables(inmast=dearer), str(tmp_path))
     estimate = again.where(F.col("part_number") == part).first().estimated_cost
     assert estimate == pytest.approx(known.estimated_cost[part])
@@ -113,7 +124,9 @@ def test_won_lines_rank_above_lost_ones_without_a_look_ahead(spark, data_dir, tm
     assert read_evaluation(spark, str(tmp_path))["roc_area"] == pytest.approx(area, abs=0.005)
 
     until_february = erp.with_tables(somast=erp.stored("somast").where("forderdate < '2025-02-14'"))
-    again = dict(rows_of(quote_win.train(until_february, str(tmp_path)), "line_no", "win_probability"))
+    again = dict(
+        rows_of(quote_win.train(until_february, str(tmp_path)), "line_no", "win_probability")
+    )
     early = {line for (line,) in rows_of(erp.rfq.where("received_at < '2025-02-15'"), "line_no")}
     assert all(again[line] == pytest.approx(p, abs=1e-6) for line, p, _ in found if line in early)
 
@@ -140,7 +153,9 @@ def test_planted_faults_score_highest_and_name_their_factor(spark, data_dir, tmp
     regular = f"""SELECT fjobno FROM {POSITIVE_JOBS} AND least(fmatlact, fovhdact) > 0.1 * total
         QUALIFY count(*) OVER (PARTITION BY part_number) >= 20 ORDER BY hash(fjobno) LIMIT 40"""
     chosen = [job for (job,) in sql_rows(regular, data_dir)]
-    misplaced_point, wrong_bucket = (F.col("fjobno").isin(jobs) for jobs in (chosen[:20], chosen[20:]))
+    misplaced_point, wrong_bucket = (
+        F.col("fjobno").isin(jobs) for jobs in (chosen[:20], chosen[20:])
+    )
     faulty = erp.stored("jopact").withColumns(
         {
             "fmatlact": F.col("fmatlact") * F.when(misplaced_point, 10).otherwise(1),

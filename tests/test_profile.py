@@ -56,7 +56,10 @@ def row_for(frame, part):
 
 def test_a_worked_profile(profiles):
     found = row_for(profiles, "A-100")
-    assert (found.TotalBuilds, found.BuildsByRevision) == (35, {"002": 18, "03": 8, "04": 3, "NS": 6})
+    assert (found.TotalBuilds, found.BuildsByRevision) == (
+        35,
+        {"002": 18, "03": 8, "04": 3, "NS": 6},
+    )
     assert [sale.Qty for sale in found.RecentSalesOrders] == [1, 1, 42, 42, 8]
     assert [found.AnnualRevenue[year] for year in range(2020, 2026)] == [
         *map(Decimal, ("11680", "76854.40", "3759.12", "0", "0", "0"))
@@ -115,7 +118,9 @@ def test_documents_hold_the_figures_of_the_flat_results(spark, odd_dir):
     nested = defaultdict(lambda: ({}, [], {}))
     for part, revision, builds, _ in sql_rows(history_sql.BUILDS_BY_REVISION, odd_dir):
         nested[part][0][revision] = builds
-    for part, _, day, units, order, _, price, _ in sorted(sql_rows(profile_sql.RECENT_SALES, odd_dir)):
+    for part, _, day, units, order, _, price, _ in sorted(
+        sql_rows(profile_sql.RECENT_SALES, odd_dir)
+    ):
         sale = {"OrderDate": str(day), "Qty": units, "SONumber": order, "UnitPrice": price}
         nested[part][1].append(sale)
     for part, year, revenue in sql_rows(profile_sql.ANNUAL_REVENUE, odd_dir):

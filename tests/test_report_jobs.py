@@ -93,22 +93,32 @@ def test_a_batch_adds_only_uncovered_parts_and_only_once(spark, tmp_path):
     first = erp.rfq.where("part_number <> 'A'")
     for batch_no, lines in [(1, first), (1, erp.rfq), (2, erp.rfq), (3, erp.rfq)]:
         report = growing_report.open_report(spark, str(tmp_path))
-        growing_report.append_batch(report, erp, lines, batch_no, Lookback(datetime(2015 + 10 * batch_no, 1, 1)))
+        growing_report.append_batch(
+            report, erp, lines, batch_no, Lookback(datetime(2015 + 10 * batch_no, 1, 1))
+        )
     assert rows_of(report.read("covered_parts")) == [("A", 2), ("B", 1), ("NOTHING", 1)]
     assert rows_of(report.read("manufacturing_history"), "Labor") == [(1,), (2,), (3,)]
-    assert rows_of(report.read("batches").groupBy("batch_no").sum("Records")) == [(1, 1), (2, 3), (3, 0)]
+    assert rows_of(report.read("batches").groupBy("batch_no").sum("Records")) == [
+        (1, 1),
+        (2, 3),
+        (3, 0),
+    ]
 
 
 def test_a_bad_or_incomplete_load_leaves_the_earlier_snapshot(spark, tmp_path, monkeypatch):
     folder = str(tmp_path)
     with pytest.raises(InputError):
         snapshot.open_snapshot(spark, folder)
-    snapshot.load_snapshot(Shop().job("a-1 ", 5, status="closed ", customer_no="c ").erp(spark), folder)
+    snapshot.load_snapshot(
+        Shop().job("a-1 ", 5, status="closed ", customer_no="c ").erp(spark), folder
+    )
     published = modification_times(tmp_path)
 
     newer = small_shop().erp(spark)
     with pytest.raises(InputError, match="fnetprice"):
-        snapshot.load_snapshot(newer.with_tables(sorels=newer.stored("sorels").drop("fnetprice")), folder)
+        snapshot.load_snapshot(
+            newer.with_tables(sorels=newer.stored("sorels").drop("fnetprice")), folder
+        )
     assert modification_times(tmp_path) == published
     monkeypatch.setattr(snapshot, "conform", lambda table, rows, rename: rows.limit(2))
     with pytest.raises(OutputError, match="Copied 2 rows of jomast"):
@@ -118,7 +128,9 @@ def test_a_bad_or_incomplete_load_leaves_the_earlier_snapshot(spark, tmp_path, m
 
 
 def test_the_audit_writes_the_key_of_every_failing_row(spark, tmp_path):
-    shop = Shop().item("A").job("a ", 1, job_no="J1", has_costs=False).job("A", 1, job_no="J2", revision=None)
+    shop = Shop().item("A").job("a ", 1, job_no="J1", has_costs=False).job(
+        "A", 1, job_no="J2", revision=None
+    )
     counts = audit.audit(shop.uses("A", "X").uses("A", "X").erp(spark), str(tmp_path))
     failures = audit.read_failures(spark, str(tmp_path))
     named = failures.select("check_name", F.expr("coalesce(row_key.job_no, row_key.component)"))

@@ -66,7 +66,8 @@ def test_random_text_is_read_like_a_character_by_character_parser_reads_it(spark
     headers = ["part_number,quantity,description\n", f'{MARK}revision,"part_number",x,y\r\n', ""]
     pieces = ["a", "1", " ", ",", ",", "\n", "\r\n", "\r", '"', '""', '"x,\n"', "\x85", "ü", "\\"]
     texts = [
-        draw.choice(headers) + "".join(draw.choices(pieces, k=draw.randrange(12))) for _ in range(3000)
+        draw.choice(headers) + "".join(draw.choices(pieces, k=draw.randrange(12)))
+        for _ in range(3000)
     ]
     files = as_files(spark, texts)
     verdicts = rfq_csv.validate_files(files).drop("file_name", "reason")
@@ -79,7 +80,10 @@ def test_long_files_and_long_fields_are_read_whole(spark):
     many = "part_number,description\n" + "".join(f'P{n},"a ""b"""\n' for n in range(50_000))
     huge = 'part_number,description\nP,"' + 'x""\n' * 200_000 + '"'
     lines = rfq_csv.file_lines(rfq_csv.parse_files(as_files(spark, [many, huge])))
-    assert tuple(lines.selectExpr("count(*)", "max(length(description))").first()) == (50_001, 600_000)
+    assert tuple(lines.selectExpr("count(*)", "max(length(description))").first()) == (
+        50_001,
+        600_000,
+    )
 
 
 def test_realistic_files_are_checked_loaded_and_matched(spark, data_dir):
@@ -97,7 +101,9 @@ def test_realistic_files_are_checked_loaded_and_matched(spark, data_dir):
 
 def test_rejected_files_are_listed_and_do_not_stop_the_match(spark, tmp_path):
     files = as_files(spark, ["item\na", 'item\n"a', "item\nA\na", "item"])
-    matches = part_match.write_file_matches(Shop().item("A").erp(spark), files, str(tmp_path), "item")
+    matches = part_match.write_file_matches(
+        Shop().item("A").erp(spark), files, str(tmp_path), "item"
+    )
     assert rows_of(matches, "file_id", "FPARTNO") == [(0, "A"), (2, "A")]
     rejected = read_csv_folder(tmp_path / "rejected")
     assert sorted((row["file_id"], row["status"]) for row in rejected) == [
@@ -129,30 +135,54 @@ def test_a_folder_is_loaded_once_and_bad_files_are_quarantined(spark, tmp_path):
     assert ("a+b (final) 100%.csv", "OK") in rows_of(inbox.read("files"), "file_name", "status")
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_an_rfq_csv_keeps_its_order_and_its_keys_as_text(spark, tmp_path, multiline):
+@pytest.fixture(params=["whole", "in blocks"])
+def either_way(request, monkeypatch):
+    """Runs a test once as for a small file and once as for a large one."""
+    if request.param == "in blocks":
+        monkeypatch.setattr(rfq_csv, "SPLIT_ABOVE_BYTES", 0)
+
+
+def test_an_rfq_csv_keeps_its_order_and_its_keys_as_text(spark, tmp_path, either_way):
     keys = ["0012", "NA", "O'X", '3/8"', None, *(f"P{n * 37 % 1000}" for n in range(1000))]
     path = tmp_path / "rfq.csv"
-    path.write_text(f"{MARK}pos,item\r\n" + "".join(f"{n},{k or ''}\r\n\r\n" for n, k in enumerate(keys)))
+    path.write_text(
+        f"{MARK}pos,item\r\n" + "".join(f"{n},{k or ''}\r\n\r\n" for n, k in enumerate(keys))
+    )
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        lines = rfq_csv.read_rfq_csv(spark, str(path), "item", multiline=multiline)
+        lines = rfq_csv.read_rfq_csv(spark, str(path), "item")
     assert [part for _, part in rows_of(lines, "line_no", "part_number")] == keys
 
 
-@pytest.mark.parametrize("multiline", [True, False])
+def test_a_quoted_field_may_span_lines(spark, tmp_path, either_way):
+    path = tmp_path / "rfq.csv"
+    path.write_text('part_number,description\nA,"one\nB,two\nthree"\nC')
+    lines = rfq_csv.read_rfq_csv(spark, str(path))
+    assert rows_of(lines, "part_number", "description") == [("A", "one\nB,two\nthree"), ("C", None)]
+
+
+def test_a_large_file_is_read_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(rfq_csv, "SPLIT_ABOVE_BYTES", 1000)
+    path = tmp_path / "rfq.csv"
+    path.write_text("part_number\n" + "A\n" * 5000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        lines = rfq_csv.read_rfq_csv(spark, str(path))
+    assert len(lines.inputFiles()) >= 10
+    assert lines.select("line_no").distinct().count() == 5000
+
+
 @pytest.mark.parametrize(
     ("text", "complaint"),
     [
         (None, "Cannot find"),
         ("", "no record"),
         ("item\nA", "it has: item"),
-        ('part_number\nA\n"B', "quote|malformed"),
-        ("part_number\nA\nB,C", "more fields|malformed"),
+        ('part_number\nA\n"B', "quote"),
+        ("part_number\nA\nB,C", "more fields"),
     ],
 )
-def test_an_unusable_rfq_csv_is_an_error(spark, tmp_path, text, complaint, multiline):
+def test_an_unusable_rfq_csv_is_an_error(spark, tmp_path, text, complaint, either_way):
     path = tmp_path / "rfq.csv"
     if text is not None:
         path.write_text(text)
     with pytest.raises(InputError, match=complaint):
-        rfq_csv.read_rfq_csv(spark, str(path), multiline=multiline)
+        rfq_csv.read_rfq_csv(spark, str(path))

@@ -32,7 +32,9 @@ def skewed(spark, rows):
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_a_lookup_splits_the_dominant_key_even_between_an_aggregate_and_a_window(spark, as_if_large, how):
+def test_a_lookup_splits_the_dominant_key_even_between_an_aggregate_and_a_window(
+    spark, as_if_large, how
+):
     rows = skewed(spark, 100_000)
     table = rows.groupBy("key").count()
     thresholds = {

@@ -43,7 +43,7 @@ def test_bucketed_tables_join_without_a_shuffle(spark, as_if_large, odd_dir):
 
 @pytest.fixture(scope="module")
 def connected(spark, odd_dir):
-    """A session whose settings name an in-memory database inside this JVM, holding the ERP tables."""
+    """A session whose settings name an ERP database, held in memory inside this JVM."""
     url = "jdbc:derby:memory:erp"
     for table in ERP_TABLES:
         rows = Erp.from_folder(spark, odd_dir).stored(table).coalesce(1)
@@ -79,10 +79,26 @@ def test_a_database_must_be_configured(spark):
 
 @pytest.mark.parametrize("file_format", FORMATS)
 def test_awkward_values_survive_each_format_and_a_rerun_replaces_them(spark, tmp_path, file_format):
-    texts = [None, "", " a ", "007", "NA", "null", '"', 'a"",b', "\\", "#x", "a\nb", "\t<&>]]>", "洗"]
+    texts = [
+        None,
+        "",
+        " a ",
+        "007",
+        "NA",
+        "null",
+        '"',
+        'a"",b',
+        "\\",
+        "#x",
+        "a\nb",
+        "\t<&>]]>",
+        "洗",
+    ]
     texts += [] if file_format == "xml" else ["a\r\nb", "\r", "\x00"]
     moment = datetime(2018, 11, 4, 0, 30, 0, 123456)
-    rows = [(text, Decimal("-0.000001"), moment, text) for text in texts] + [("x", None, None, None)]
+    rows = [(text, Decimal("-0.000001"), moment, text) for text in texts] + [
+        ("x", None, None, None)
+    ]
     table = spark.createDataFrame(rows, "a string, b decimal(28,6), c timestamp_ntz, d string")
     assert rows_of(write_and_reopen(table, str(tmp_path / "out"), file_format)) == rows_of(table)
     assert write_and_reopen(table.limit(0), str(tmp_path / "out"), file_format).collect() == []

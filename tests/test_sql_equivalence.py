@@ -113,7 +113,9 @@ WORKSHEET_RESULTS = [
 
 
 def for_each(cases):
-    return pytest.mark.parametrize(("query", "sql"), cases, ids=[query.__name__ for query, _ in cases])
+    return pytest.mark.parametrize(
+        ("query", "sql"), cases, ids=[query.__name__ for query, _ in cases]
+    )
 
 
 @for_each(CORE_REPORTS)

@@ -1,5 +1,7 @@
 """Stored tables change all together or not at all."""
 
+from datetime import datetime
+
 import pytest
 
 from quotewright.errors import OutputError
@@ -62,7 +64,13 @@ def test_only_newer_rows_take_effect_and_tell_what_they_replaced(reopen, rows):
         ("newer", 7, ("newer", 5)),
         ("unset", 0, ("unset", None)),
     ]
-    assert dict(rows_of(store.read("keyed"))) == {"late": 5, "same": 5, "newer": 7, "unset": 0, "fresh": 1}
+    assert dict(rows_of(store.read("keyed"))) == {
+        "late": 5,
+        "same": 5,
+        "newer": 7,
+        "unset": 0,
+        "fresh": 1,
+    }
 
 
 def test_later_writes_of_one_commit_see_and_override_earlier_ones(reopen, rows):
@@ -82,6 +90,27 @@ def test_of_two_writers_the_second_fails(reopen, rows):
     assert rows_of(reopen().read("log")) == [("first", 1)]
 
 
+def test_consolidating_keeps_the_rows_and_reports_the_folders_left_over(reopen, rows, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_OVERLAYS", 1)
+    store = reopen()
+    for figure in (1, 2):
+        with store.commit():
+            store.append("log", rows(a=figure))
+            assert reopen().unused_folders() == []
+            store.consolidate()
+    assert rows_of(store.read("log")) == [("a", 1), ("a", 2)]
+    unused = store.unused_folders()
+    assert len(unused) == 2
+    assert not any(folder in path for folder in unused for path in store.read("log").inputFiles())
+
+
+def test_later_runs_keep_the_cut_off_of_the_first(reopen):
+    first, store = datetime(2020, 7, 1), reopen()
+    with store.commit():
+        assert store.pin("since", first) == first
+    assert reopen().pin("since", datetime(2021, 1, 1)) == first
+
+
 def test_writing_needs_a_commit(reopen, rows):
     with pytest.raises(RuntimeError, match="commit"):
         reopen().append("log", rows(a=1))

@@ -98,7 +98,9 @@ def landing(spark, tmp_path):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_jumbled_batches_and_a_replayed_one_give_the_whole_result(spark, landing, odd_rows, odd_dir, name):
+def test_jumbled_batches_and_a_replayed_one_give_the_whole_result(
+    spark, landing, odd_rows, odd_dir, name
+):
     tables, start, read, sql = STREAMS[name]
     erp = Erp.from_folder(spark, odd_dir)
     shuffled = {t: random.Random(9).sample(odd_rows[t], len(odd_rows[t])) for t in tables}
@@ -121,7 +123,9 @@ def test_a_batch_that_dies_halfway_is_neither_visible_nor_lost(spark, landing, m
 
     def run():
         feed = landing.feed("sorels")
-        release_revenue.start_release_revenue(feed, shop.erp(spark), landing.output).awaitTermination()
+        release_revenue.start_release_revenue(
+            feed, shop.erp(spark), landing.output
+        ).awaitTermination()
 
     def lose_connection(*_):
         raise ConnectionError
@@ -150,7 +154,9 @@ def test_a_revision_is_withdrawn_when_newer_jobs_push_it_out(spark, landing):
         assert rows_of(live_averages.read_averages(spark, landing.output)) == [expected]
 
 
-def test_files_that_land_count_once_per_content_and_bad_ones_are_quarantined(spark, landing, tmp_path):
+def test_files_that_land_count_once_per_content_and_bad_ones_are_quarantined(
+    spark, landing, tmp_path
+):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
 
