@@ -45,9 +45,14 @@ def narrow(rows: DataFrame, keys: DataFrame) -> DataFrame:
     other tables whole. Written to a working table, the rows have a known size and can be broadcast.
     """
     restricted = restrict(rows, keys)
-    if fits_broadcast(rows) or _estimated_bytes(rows) < _SHORT_LIST_RATIO * _estimated_bytes(keys):
-        return restricted
-    return materialize(restricted)
+    return materialize(restricted) if is_short_list(keys, rows) else restricted
+
+
+def is_short_list(keys: DataFrame, rows: DataFrame) -> bool:
+    """Whether ``rows`` is a large table and ``keys`` is tiny beside it."""
+    if fits_broadcast(rows):
+        return False
+    return _estimated_bytes(keys) * _SHORT_LIST_RATIO <= _estimated_bytes(rows)
 
 
 def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -11,10 +11,10 @@ from quotewright.functions.codes import DEFAULT_FACILITY, PURCHASED, normalize_c
 from quotewright.functions.columns import exprs
 from quotewright.functions.money import scaled_quantity
 from quotewright.operators import paths
-from quotewright.operators.joins import exclude, lookup
+from quotewright.operators.joins import exclude, is_short_list, lookup, restrict
 from quotewright.plans import facts
 from quotewright.plans.average_cost import cost_sample, trimmed_averages
-from quotewright.plans.bom_graph import ITEM, BomGraph
+from quotewright.plans.bom_graph import ITEM, BomGraph, rows_below
 from quotewright.plans.requests import first_requests
 from quotewright.settings import DEFAULT_AS_OF, TrimRule
 from quotewright.sources.erp import Erp
@@ -25,6 +25,8 @@ logger = logging.getLogger(__name__)
 COST_LOOKBACK_DAYS = 730
 MAX_LEVELS = 100
 
+COMPONENT = ["component", "component_rev"]
+
 _PER_PARENT = "coalesce(quantity, 0)"
 _NET = "greatest(gross - greatest(on_hand, 0), 0)"
 
@@ -46,18 +48,17 @@ def made_items(items: DataFrame) -> DataFrame:
     return items.where(f"facility = '{DEFAULT_FACILITY}' AND purchased <> '{PURCHASED}'")
 
 
-def with_component_costs(
-    erp: Erp, positions: DataFrame, after: datetime, rule: TrimRule = TrimRule()
+def component_costs(
+    erp: Erp, after: datetime, rule: TrimRule = TrimRule(), parts: DataFrame | None = None
 ) -> DataFrame:
-    """The BOM rows whose component is made, with its standard and recent average cost."""
-    costs = (
-        made_items(erp.items)
-        .select(*ITEM, "standard_cost")
+    """The standard and recent average cost of each made ``component``, or only of some parts."""
+    items = made_items(erp.items if parts is None else restrict(erp.items, parts))
+    return (
+        items.select(*ITEM, "standard_cost")
         .distinct()
-        .join(trimmed_averages(cost_sample(erp, after, rule), rule), ITEM, "left")
-        .withColumnsRenamed({"part_number": "component", "revision": "component_rev"})
+        .join(trimmed_averages(cost_sample(erp, after, rule, parts), rule), ITEM, "left")
+        .withColumnsRenamed(dict(zip(ITEM, COMPONENT, strict=True)))
     )
-    return lookup(positions, costs, ["component", "component_rev"], "inner")
 
 
 def explode(erp: Erp, roots: DataFrame | None = None, max_levels: int = MAX_LEVELS) -> Explosion:
@@ -66,17 +67,8 @@ def explode(erp: Erp, roots: DataFrame | None = None, max_levels: int = MAX_LEVE
     ``roots`` has ``part_number`` and ``revision`` and defaults to the RFQ. On level 0 a root stands
     as its own component. Quantities are per direct parent.
     """
-    graph = BomGraph.of(erp.bom)
-    sound, rejected = _screen(_roots(erp, roots), _with_heights(graph), max_levels)
-    reached = paths.descend(graph.edges, sound.where("height > 0").selectExpr("node AS root"))
-    parents = reached.selectExpr("root", "node AS source", "level + 1 AS level")
-    below = lookup(parents, graph.edges, ["source"], "inner")
-    below = graph.named(below, "source", "parent", "parent_rev")
-    below = graph.named(below, "target", "component", "component_rev")
-    below = graph.named(below, "root", "root_part", "root_rev")
-    names = ("root_part", "root_rev", "parent", "parent_rev", "component", "component_rev")
-    tops = sound.selectExpr(*ITEM, *ITEM, *ITEM, "CAST(1 AS decimal(15,5))", "0")
-    return Explosion(below.select(*names, "quantity", "level").union(tops), rejected)
+    roots = _roots(erp, roots)
+    return _explode(_graph_below(erp, roots), roots, max_levels)
 
 
 def bom_cost(
@@ -91,8 +83,14 @@ def bom_cost(
 
     Bought components are hidden after the explosion, so the made parts inside them still show.
     """
-    exploded = explode(erp.require("inboms", "inmast", *facts.JOB_TABLES), roots, max_levels)
-    rows = with_component_costs(erp, exploded.rows, as_of - timedelta(days=days), rule).select(
+    roots = _roots(erp.require("inboms", "inmast", *facts.JOB_TABLES), roots)
+    graph = _graph_below(erp, roots)
+    exploded = _explode(graph, roots, max_levels)
+    parts = graph.nodes.select("part_number").distinct()
+    costs = component_costs(
+        erp, as_of - timedelta(days=days), rule, parts if is_short_list(parts, erp.jobs) else None
+    )
+    rows = lookup(exploded.rows, costs, COMPONENT, "inner").select(
         "root_part",
         "root_rev",
         parent_label("parent").alias("fparent"),
@@ -112,14 +110,13 @@ def bom_cost(
 
 def gross_requirements(erp: Erp, roots: DataFrame | None = None) -> Explosion:
     """How much of every component, at any depth, goes into one unit of each assembly."""
-    graph = BomGraph.of(erp.bom)
-    sound, rejected = _screen(_roots(erp, roots), _with_heights(graph))
+    roots = _roots(erp, roots)
+    graph = _graph_below(erp, roots)
+    sound, rejected = _screen(roots, _with_heights(graph))
     assemblies = sound.where("height > 0").selectExpr("node AS root", "1D AS units")
     needs = paths.descend(graph.edges, assemblies, units=(f"units * {_PER_PARENT}", F.sum))
-    levels = exprs("min(level) AS min_level", "max(level) AS max_level")
-    totals = needs.where("level > 0").groupBy("root", "node").agg(
-        F.expr("sum(units) units"), *levels
-    )
+    figures = exprs("sum(units) AS units", "min(level) AS min_level", "max(level) AS max_level")
+    totals = needs.where("level > 0").groupBy("root", "node").agg(*figures)
     totals = graph.named(totals, "root", "root_part", "root_rev")
     rows = lookup(totals, graph.nodes, ["node"], "inner").selectExpr(
         "root_part",
@@ -240,6 +237,24 @@ def _roots(erp: Erp, roots: DataFrame | None) -> DataFrame:
     return named.select(*ITEM).dropna().distinct()
 
 
+def _graph_below(erp: Erp, roots: DataFrame) -> BomGraph:
+    """A graph that holds all that lies below the roots. For many roots that is the whole BOM."""
+    return BomGraph.of(rows_below(erp.bom, roots) if is_short_list(roots, erp.bom) else erp.bom)
+
+
+def _explode(graph: BomGraph, roots: DataFrame, max_levels: int) -> Explosion:
+    sound, rejected = _screen(roots, _with_heights(graph), max_levels)
+    reached = paths.descend(graph.edges, sound.where("height > 0").selectExpr("node AS root"))
+    parents = reached.selectExpr("root", "node AS source", "level + 1 AS level")
+    below = lookup(parents, graph.edges, ["source"], "inner")
+    below = graph.named(below, "source", "parent", "parent_rev")
+    below = graph.named(below, "target", *COMPONENT)
+    below = graph.named(below, "root", "root_part", "root_rev")
+    columns = ("root_part", "root_rev", "parent", "parent_rev", *COMPONENT, "quantity", "level")
+    tops = sound.selectExpr(*ITEM, *ITEM, *ITEM, "CAST(1 AS decimal(15,5))", "0")
+    return Explosion(below.select(*columns).union(tops), rejected)
+
+
 def _with_heights(graph: BomGraph) -> DataFrame:
     return graph.nodes.join(paths.heights(graph.edges, graph.nodes), "node")
 
@@ -268,33 +283,32 @@ def _screen(
 def _pass_demand_down(demands: DataFrame, nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """The ``gross`` demand of every node at or below ``demands``.
 
-    Each step holds the nodes that are still waiting. Those whose turn it is are replaced by what
-    they need of their components, and the others wait on.
+    Each step holds the nodes that are still waiting. Those that are ``due`` move on to their
+    components with what they need of them, and the others move on to themselves. That makes the
+    step an inner join, which can be split for a very wide kit too.
     """
     per_parent = edges.groupBy("source", F.expr("target AS node")).agg(
         F.expr(f"sum({_PER_PARENT}) AS quantity")
     )
-    usage = materialize(
-        lookup(per_parent, nodes, ["node"]).selectExpr(
-            "source AS node",
-            "true AS due",
-            "struct(node, height, on_hand) AS component",
-            "quantity",
+    arrival = "struct(node, height, on_hand) AS next"
+    downward = lookup(per_parent, nodes, ["node"], "inner")
+    moves = materialize(
+        downward.selectExpr("source AS node", "true AS due", arrival, "quantity").union(
+            nodes.selectExpr("node", "false AS due", arrival, "NULL AS quantity")
         )
-    )
+    ).where("next.node IS NOT NULL")
+    needed = F.when(F.col("due"), scaled_quantity(_NET, "quantity")).otherwise(F.col("gross"))
+    totals = [
+        F.expr(_quantity("sum(if(due, 0, direct))", "direct")),
+        F.sum(needed).cast("decimal(28,5)").alias("gross"),
+    ]
 
     def take_turn(waiting: DataFrame) -> DataFrame:
-        needed = F.when(F.col("due"), scaled_quantity(_NET, "quantity")).otherwise(F.col("gross"))
+        called = waiting.selectExpr("*", "height <=> turn AS due")
         return (
-            lookup(waiting.selectExpr("*", "height = turn AS due"), usage, ["node", "due"])
-            .select(
-                F.expr("if(due, component, struct(node, height, on_hand)) AS next"),
-                *exprs("turn - 1 AS turn", "if(due, 0, direct) AS direct"),
-                needed.alias("gross"),
-            )
-            .where("next IS NOT NULL")
-            .groupBy("next.node", "next.height", "next.on_hand", "turn")
-            .agg(*exprs(_quantity("sum(direct)", "direct"), _quantity("sum(gross)", "gross")))
+            lookup(called, moves, ["node", "due"], "inner")
+            .groupBy("next.node", "next.height", "next.on_hand", F.expr("turn - 1 AS turn"))
+            .agg(*totals)
         )
 
     tallest = demands.selectExpr("coalesce(max(height), 0)").first()[0]

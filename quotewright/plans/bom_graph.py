@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotewright.functions.columns import exprs
-from quotewright.operators.joins import lookup
-from quotewright.sources.scratch import materialize
+from quotewright.operators.joins import lookup, restrict, union_all
+from quotewright.sources.scratch import materialize, materialize_counted
 
 ITEM = ["part_number", "revision"]
 
@@ -51,3 +51,19 @@ class BomGraph:
         """Add the part and revision of the node in the column ``node``, under the given names."""
         names = self.nodes.selectExpr(f"node {node}", f"part_number {part}", f"revision {revision}")
         return lookup(rows, names, [node], "inner")
+
+
+def rows_below(bom: DataFrame, roots: DataFrame) -> DataFrame:
+    """The BOM rows that can be reached from a few distinct roots.
+
+    Each level is one scan of the table against a short list, so the table is never shuffled.
+    """
+    assembly = ["parent", "parent_rev"]
+    level, count = materialize_counted(restrict(bom, roots.select(*ITEM).toDF(*assembly)))
+    levels = [level]
+    while count:
+        components = level.select("component", "component_rev").toDF(*assembly).distinct()
+        unvisited = components.join(union_all(levels), assembly, "left_anti")
+        level, count = materialize_counted(restrict(bom, unvisited))
+        levels.append(level)
+    return union_all(levels)

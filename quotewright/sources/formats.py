@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotewright.sources.files import claim
@@ -45,7 +46,8 @@ def write_dataset(
     """
     _check_format(file_format)
     claim(rows.sparkSession, path)
-    ordered = rows.orderBy(*order) if order else rows
+    # Rows that tie would all go to one task, so a hash of the whole row breaks the ties.
+    ordered = rows.orderBy(*order, F.xxhash64(*rows.columns)) if order else rows
     ordered.write.save(path, file_format, mode="overwrite", **_WRITE_OPTIONS[file_format])
 
 

@@ -11,6 +11,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -160,14 +161,13 @@ class Store:
 
     def unused_folders(self) -> list[str]:
         """The folders of earlier versions and failed runs, for a retention job to remove."""
-        used = {
-            f for kind in ("folders", "overlays") for fs in self._state[kind].values() for f in fs
-        }
+        used = set(chain(*self._state["folders"].values(), *self._state["overlays"].values()))
+        being_written = f"{self.version + 1:010d}"
         return [
             files.child(self.path, name, folder)
             for name in self._tables
             for folder in files.list_names(self.spark, files.child(self.path, name))
-            if f"{name}/{folder}" not in used and folder < f"{self.version + 1:010d}"
+            if f"{name}/{folder}" not in used and not folder.startswith(being_written)
         ]
 
     def _overlay(self, name: str, rows: DataFrame, removed: DataFrame | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotewright.functions.dates import day_of
 from quotewright.operators.asof import asof_join
+from quotewright.operators.joins import lookup
 from quotewright.plans.quoting import CONVERSION_DAYS
 from quotewright.plans.requests import lines_with_part
 from quotewright.sources.erp import Erp
@@ -79,7 +80,8 @@ def start_order_links(
 
     def link(batch: DataFrame) -> None:
         new_quotes = store.append("quotes", batch.where("order_no IS NULL"))
-        concerned = store.read("order_lines", new_quotes.select(*PAIR).distinct())
+        ahead = _spans(new_quotes, "received_at", days_after=days)
+        concerned = _within(store.read("order_lines"), "ordered_at", ahead)
         headers = batch.where("order_no IS NOT NULL").select(
             "order_no", "customer_no", "ordered_at"
         )
@@ -87,7 +89,8 @@ def start_order_links(
             "order_lines", erp.order_lines.where("part_number <> ''").join(headers, "order_no")
         )
         lines = new_lines.unionByName(concerned)
-        candidates = store.read("quotes", lines.select(*PAIR).distinct())
+        behind = _spans(lines, "ordered_at", days_before=days)
+        candidates = _within(store.read("quotes"), "received_at", behind)
         store.upsert("links", link_to_quotes(lines, candidates, days))
 
     return maintain(arrivals, store, link, interval=interval)
@@ -104,3 +107,17 @@ def order_links_query(spark: SparkSession, data_dir: str) -> DataFrame:
     quotes, orders = (table_feed(spark, data_dir, table) for table in ("rfq", "somast"))
     start_order_links(quotes, orders, Erp.from_folder(spark, data_dir), folder).awaitTermination()
     return read_links(spark, folder)
+
+
+def _spans(rows: DataFrame, time: str, days_before: int = 0, days_after: int = 0) -> DataFrame:
+    """Per part and customer, the days that the rows cover, widened at either end."""
+    return rows.groupBy(*PAIR).agg(
+        F.date_sub(F.min(day_of(time)), days_before).alias("first_day"),
+        F.date_add(F.max(day_of(time)), days_after).alias("last_day"),
+    )
+
+
+def _within(rows: DataFrame, time: str, spans: DataFrame) -> DataFrame:
+    """The rows inside their pair's span, so that a busy pair's whole past is not linked anew."""
+    inside = day_of(time).between(F.col("first_day"), F.col("last_day"))
+    return lookup(rows, spans, PAIR, "inner").where(inside).select(*rows.columns)

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from quotewright.functions import codes, money
-from quotewright.operators.joins import restrict
+from quotewright.operators.joins import lookup, restrict
 from quotewright.plans import bom_explosion, matching, requests
 from quotewright.settings import DEFAULT_AS_OF
 from quotewright.sources.erp import Erp
@@ -86,7 +86,8 @@ def costed_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single-level BOM report: every assembly's direct made components with their costs."""
     erp = Erp.from_folder(spark, data_dir)
     since = DEFAULT_AS_OF - timedelta(days=bom_explosion.COST_LOOKBACK_DAYS)
-    costed = bom_explosion.with_component_costs(erp, erp.bom.distinct(), since)
+    costs = bom_explosion.component_costs(erp, since)
+    costed = lookup(erp.bom.distinct(), costs, bom_explosion.COMPONENT, "inner")
     return costed.select(*erp.bom.columns, "standard_cost", "average_cost")
 
 

@@ -1,13 +1,36 @@
-"""The Spark session and the data folders that the tests share."""
+"""The Spark sessions and the data folders that the tests share."""
 
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
+from inspect import signature
 from pathlib import Path
 
 import pytest
 
 from quotewright import build_session
 from tests import odd_tables
-from tests.builders import settings, write_folder
+from tests.builders import write_folder
+
+_OUTCOME = pytest.StashKey[Future]()
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """Run the selected cases of a ``side_by_side`` test at once, and report each by itself.
+
+    One small query leaves most cores idle. Such a test may only use session-wide fixtures.
+    """
+    if not pyfuncitem.get_closest_marker("side_by_side"):
+        return None
+    if _OUTCOME not in pyfuncitem.stash:
+        test = pyfuncitem.function
+        fixtures = {name: pyfuncitem.funcargs[name] for name in signature(test).parameters}
+        with ThreadPoolExecutor(4) as pool:
+            for case in pyfuncitem.session.items:
+                if case.function is test:
+                    case.stash[_OUTCOME] = pool.submit(test, **fixtures | case.callspec.params)
+    pyfuncitem.stash[_OUTCOME].result()
+    return True
 
 
 @pytest.fixture(scope="session")
@@ -35,18 +58,14 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-@pytest.fixture
-def as_if_large(spark):
-    """Plan small tables like large ones: nothing is broadcast, and partitions are not merged."""
-    with settings(
-        spark,
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.shuffle.partitions": "4",
-        },
-    ):
-        yield
+@pytest.fixture(scope="session")
+def at_scale(spark):
+    """A session that plans small tables like large ones: no broadcasts, no merged partitions."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "4")
+    return session
 
 
 @pytest.fixture(scope="session")

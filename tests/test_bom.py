@@ -2,11 +2,13 @@
 
 import pytest
 
+from quotewright import Erp
 from quotewright.jobs.bom_report import BOM_COST_ORDER, write_explosion
-from quotewright.plans import bom_explosion
+from quotewright.plans import bom_explosion, bom_sql
+from quotewright.plans.bom_graph import rows_below
 from tests import brute_force
 from tests.builders import Shop
-from tests.comparison import assert_same_rows, read_csv_folder, rows_of
+from tests.comparison import assert_matches_sql, assert_same_rows, read_csv_folder, rows_of
 
 
 def diamond() -> Shop:
@@ -49,6 +51,18 @@ def test_faulty_roots_are_reported_while_the_others_finish(spark):
     assert rows_of(explosion.rows, "root_part", "component") == [("A", "A"), ("A", "C"), ("A", "D")]
 
 
+def test_a_few_roots_are_exploded_from_just_the_rows_below_them(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(bom_explosion, "is_short_list", lambda keys, rows: True)
+    erp = Erp.from_folder(spark, odd_dir)
+    roots = erp.rfq.where("part_number BETWEEN 'P-00' AND 'P-09'")
+    below = rows_below(erp.bom, roots.select("part_number", "revision").distinct())
+    assert 0 < below.count() < erp.bom.count()
+    expected = f"FROM ({bom_sql.BOM_COST}) WHERE root_part BETWEEN 'P-00' AND 'P-09'"
+    explosion = bom_explosion.bom_cost(erp, roots)
+    assert assert_matches_sql(explosion.rows, expected, odd_dir) > 0
+    assert explosion.rejected.count() > 0
+
+
 def test_stock_is_used_once_and_only_the_shortfall_passes_down(spark):
     shop = Shop().request("R", quantity=10).request("C", quantity=1).request("LOOSE", quantity=4)
     shop.uses("R", "A", 2).uses("R", "C", 1).uses("A", "C", 3).uses("C", "D", "0.5")

@@ -172,6 +172,7 @@ def test_planted_faults_score_highest_and_name_their_factor(spark, data_dir, tmp
     assert np.allclose(reloaded.anomaly_score, found.anomaly_score[reloaded.fjobno])
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize(
     ("query", "column", "lowest", "highest"),
     [

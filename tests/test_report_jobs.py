@@ -34,8 +34,10 @@ def test_each_section_declares_the_columns_that_it_builds(spark):
         assert built.dtypes == no_rows(spark, section.schema).dtypes
 
 
-def test_a_report_is_ordered_and_leaves_out_empty_datasets(spark, as_if_large, tmp_path):
-    assert HistoryReport(spark, str(tmp_path)).write(small_shop().erp(spark), file_format="csv")
+def test_a_report_is_ordered_and_leaves_out_empty_datasets(at_scale, tmp_path):
+    assert HistoryReport(at_scale, str(tmp_path)).write(
+        small_shop().erp(at_scale), file_format="csv"
+    )
     jobs = read_csv_folder(tmp_path / "manufacturing_history")
     assert [(job["PartNumber"], job["ReleaseDate"][:4]) for job in jobs] == [
         *[("A", "2023"), ("A", "2022")],

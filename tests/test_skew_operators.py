@@ -33,16 +33,16 @@ def skewed(spark, rows):
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_lookup_splits_the_dominant_key_even_between_an_aggregate_and_a_window(
-    spark, as_if_large, how
+    at_scale, how
 ):
-    rows = skewed(spark, 100_000)
+    rows = skewed(at_scale, 100_000)
     table = rows.groupBy("key").count()
     thresholds = {
         "spark.sql.shuffle.partitions": "32",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
-    with settings(spark, thresholds):
+    with settings(at_scale, thresholds):
         plain = top_per_group(rows.join(table, "key", how), ["key"], ["id"], 3, "rank")
         split = top_per_group(lookup(rows, table, ["key"], how), ["key"], ["id"], 3, "rank")
         assert "skew=true" not in final_plan(plain)
@@ -66,8 +66,8 @@ def test_a_prefilter_broadcasts_only_within_the_threshold(spark):
 
 
 @pytest.mark.parametrize(("rows", "slices"), [(600, 1), (600, 7), (60, 40), (0, 4)])
-def test_sliced_measures_equal_plain_window_functions(spark, as_if_large, rows, slices):
-    table = skewed(spark, rows).withColumn("sparse", F.expr("if(id % 50 = 4, id, NULL)"))
+def test_sliced_measures_equal_plain_window_functions(at_scale, rows, slices):
+    table = skewed(at_scale, rows).withColumn("sparse", F.expr("if(id % 50 = 4, id, NULL)"))
     window = Window.partitionBy("key").orderBy(F.desc("id"))
     expected = table.select(
         "*",
@@ -76,7 +76,7 @@ def test_sliced_measures_equal_plain_window_functions(spark, as_if_large, rows,
         F.last("sparse", True).over(window.rowsBetween(Window.unboundedPreceding, -1)),
         F.collect_list("id").over(window.rowsBetween(1, 5)),
     )
-    with settings(spark, {"spark.sql.shuffle.partitions": str(slices)}):
+    with settings(at_scale, {"spark.sql.shuffle.partitions": str(slices)}):
         actual = over_groups(
             table,
             ["key"],
@@ -89,9 +89,9 @@ def test_sliced_measures_equal_plain_window_functions(spark, as_if_large, rows,
         assert rows_of(actual) == rows_of(expected)
 
 
-def test_no_task_gets_the_whole_dominant_group(spark, as_if_large):
-    with settings(spark, {"spark.sql.shuffle.partitions": "20"}):
-        result = over_groups(skewed(spark, 40_000), ["key"], ["id"], n=running_sum("1"))
+def test_no_task_gets_the_whole_dominant_group(at_scale):
+    with settings(at_scale, {"spark.sql.shuffle.partitions": "20"}):
+        result = over_groups(skewed(at_scale, 40_000), ["key"], ["id"], n=running_sum("1"))
         tasks = result.groupBy(F.spark_partition_id()).agg(F.count("n"), F.max("n")).collect()
     assert max(task[1] for task in tasks) < 4_000
     assert max(task[2] for task in tasks) > 20_000
@@ -104,7 +104,7 @@ def test_a_small_table_needs_no_slices(spark):
 
 
 @pytest.mark.parametrize("forward", [False, True])
-def test_the_asof_join_equals_a_search_through_all_events(spark, as_if_large, forward):
+def test_the_asof_join_equals_a_search_through_all_events(at_scale, forward):
     draw = random.Random(5)
     keys, times = ["hot"] * 4 + ["a", "b", None], [*range(12), *[6] * 8, None]
     rows = [(draw.choice([*keys, "lone"]), draw.choice(times), n) for n in range(200)]
@@ -117,8 +117,8 @@ def test_the_asof_join_equals_a_search_through_all_events(spark, as_if_large, fo
         return max(passed, key=lambda e: (sign * e[1], e[2]), default=(None, None, None))[1:]
 
     joined = asof_join(
-        spark.createDataFrame(rows, "key string, asked int, row_no int"),
-        spark.createDataFrame(events, "key string, happened int, event_no int"),
+        at_scale.createDataFrame(rows, "key string, asked int, row_no int"),
+        at_scale.createDataFrame(events, "key string, happened int, event_no int"),
         ["key"],
         row_time="asked",
         event_time="happened",
@@ -134,7 +134,7 @@ def test_the_asof_join_refuses_clashing_columns(spark):
         asof_join(rows, rows, ["key"], row_time="id", event_time="id")
 
 
-def test_medians_are_exact_beyond_the_digits_of_a_double(spark, as_if_large):
+def test_medians_are_exact_beyond_the_digits_of_a_double(at_scale):
     draw = random.Random(2)
     pool = [Decimal(10**15) + Decimal(n) / 10**6 for n in range(40)]
     rows = [(draw.choice("aaaabcdefg"), draw.choice(pool)) for _ in range(300)]
@@ -142,7 +142,7 @@ def test_medians_are_exact_beyond_the_digits_of_a_double(spark, as_if_large):
     groups = defaultdict(list)
     for key, value in rows:
         groups[key].append(value)
-    table = spark.createDataFrame([*rows, ("one", None)], "key string, value decimal(28,6)")
+    table = at_scale.createDataFrame([*rows, ("one", None)], "key string, value decimal(28,6)")
     assert_same_rows(
         exact_median(table, ["key"], "value").collect(),
         [(key, len(v), min(v), statistics.median(v), max(v)) for key, v in groups.items()],

@@ -14,7 +14,7 @@ from quotewright.errors import ConfigurationError, InputError, OutputError
 from quotewright.jobs import snapshot, tables_sql
 from quotewright.plans import facts, history, history_sql
 from quotewright.sources import jdbc, scratch
-from quotewright.sources.formats import FORMATS, write_and_reopen
+from quotewright.sources.formats import FORMATS, write_and_reopen, write_dataset
 from quotewright.sources.schemas import ERP_TABLES
 from tests.builders import make_erp
 from tests.comparison import assert_matches_sql, final_plan, rows_of
@@ -33,8 +33,8 @@ def test_a_missing_table_is_an_input_error(spark, tmp_path):
         Erp.from_frames(spark).require("inmast")
 
 
-def test_bucketed_tables_join_without_a_shuffle(spark, as_if_large, odd_dir):
-    erp = snapshot.register_bucketed(Erp.from_folder(spark, odd_dir), "extract", buckets=4)
+def test_bucketed_tables_join_without_a_shuffle(at_scale, odd_dir):
+    erp = snapshot.register_bucketed(Erp.from_folder(at_scale, odd_dir), "extract", buckets=4)
     assert_matches_sql(history.jobs_due(erp), history_sql.JOBS_DUE, odd_dir)
     for joined in (history.jobs_due(erp), facts.dated_order_lines(erp)):
         assert "Exchange" not in final_plan(joined)
@@ -104,6 +104,13 @@ def test_awkward_values_survive_each_format_and_a_rerun_replaces_them(spark, tmp
     assert write_and_reopen(table.limit(0), str(tmp_path / "out"), file_format).collect() == []
 
 
+def test_ordered_output_is_spread_over_files_even_if_all_rows_tie(at_scale, tmp_path):
+    write_dataset(
+        at_scale.range(4000).selectExpr("id", "'HOT' part"), str(tmp_path), "csv", ["part"]
+    )
+    assert max(len(path.read_text().splitlines()) for path in tmp_path.glob("*.csv")) < 2000
+
+
 def test_a_folder_with_somebody_elses_files_is_never_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(OutputError, match="did not write"):

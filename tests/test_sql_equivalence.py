@@ -118,20 +118,23 @@ def for_each(cases):
     )
 
 
+@pytest.mark.side_by_side
 @for_each(CORE_REPORTS)
 def test_on_a_realistic_extract(spark, data_dir, query, sql):
     assert_matches_sql(query(spark, data_dir), sql, data_dir)
 
 
+@pytest.mark.side_by_side
 @for_each(CORE_REPORTS + FURTHER_RESULTS)
-def test_on_odd_rows_spread_over_partitions(spark, as_if_large, odd_dir, query, sql):
-    result = query(spark, odd_dir)
+def test_on_odd_rows_spread_over_partitions(at_scale, odd_dir, query, sql):
+    result = query(at_scale, odd_dir)
     assert assert_matches_sql(result, sql, odd_dir) > 0
     plan = result._jdf.queryExecution().executedPlan().toString()
     for slow_operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
         assert slow_operator not in plan
 
 
+@pytest.mark.side_by_side
 @for_each(WORKSHEET_RESULTS)
 def test_worksheets(spark, odd_dir, query, sql):
     assert assert_matches_sql(query(spark, odd_dir), sql, odd_dir) > 0

@@ -97,11 +97,13 @@ def landing(spark, tmp_path):
     return Landing(spark, tmp_path)
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("name", STREAMS)
 def test_jumbled_batches_and_a_replayed_one_give_the_whole_result(
-    spark, landing, odd_rows, odd_dir, name
+    spark, tmp_path_factory, odd_rows, odd_dir, name
 ):
     tables, start, read, sql = STREAMS[name]
+    landing = Landing(spark, tmp_path_factory.mktemp(name))
     erp = Erp.from_folder(spark, odd_dir)
     shuffled = {t: random.Random(9).sample(odd_rows[t], len(odd_rows[t])) for t in tables}
 
