@@ -32,6 +32,8 @@ from quotewright.plans import (
     sales,
     workload,
 )
+from quotewright.sources.files import child
+from quotewright.sources.formats import write_dataset
 from quotewright.streaming import (
     cost_alerts,
     live_averages,
@@ -108,7 +110,8 @@ def _merge_jobs(context: Context) -> None:
 def _refresh_averages(context: Context) -> None:
     table = cost_refresh.AverageCostTable(context.erp, context.output)
     table.initialize(context.lookback)
-    table.refresh(context.erp.job_changes)
+    moved = table.refresh(context.erp.job_changes).where("change <> 'SAME'")
+    write_dataset(moved, child(context.output, "last_refresh"))
 
 
 def _merge_cost_periods(context: Context) -> None:

@@ -23,6 +23,7 @@ from quotewright.sources.files import child
 from quotewright.sources.formats import write_dataset
 from quotewright.sources.literals import literal_rows
 from quotewright.sources.scratch import materialize
+from quotewright.sources.store import Store
 
 logger = logging.getLogger(__name__)
 
@@ -142,6 +143,14 @@ def stream(context: Context) -> None:
     catalog.STREAMS[context.options.name](context, context.options.every).awaitTermination()
 
 
+def export_table(context: Context) -> None:
+    """Write the current state of a table that an incremental job or a stream maintains."""
+    name, store = context.options.table, Store(context.spark, context.options.store)
+    if name not in store.tables:
+        raise InputError(f"{store.path} has no table {name}; it has: {', '.join(store.tables)}")
+    _write(context, name, store.read(name), context.options.where)
+
+
 def train(context: Context) -> None:
     """Fit and save a model, and write the rows it scored."""
     _write(context, "scores", catalog.MODELS[context.options.name](context))

@@ -85,6 +85,9 @@ def build_parser() -> ArgumentParser:
     add("update", commands.update, _name_from(catalog.STORED_TABLES), *job)
     stream = add("stream", commands.stream, _name_from(catalog.STREAMS), *job)
     stream.add_argument("--every", metavar="INTERVAL", help='for example "1 minute"')
+    table = add("export-table", commands.export_table, add_output_option, add_format_option, _where)
+    table.add_argument("store", help="output folder of the job or stream")
+    table.add_argument("table", help="name of one of its tables")
     add("train", commands.train, _name_from(catalog.MODELS), *job, add_format_option)
     return parser
 

@@ -3,21 +3,18 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quotewright.operators.joins import exclude
 from quotewright.session import map_concurrently
 from quotewright.sources.erp import Erp
 from quotewright.sources.files import child
-from quotewright.sources.formats import read_dataset, write_dataset
+from quotewright.sources.formats import read_dataset, write_and_reopen
 from quotewright.sources.literals import literal_rows
 from quotewright.sources.schemas import ERP_TABLES
 from quotewright.sources.scratch import scratch_path
 
 _JOB = ("job_no",)
-_ITEM = ("part_number", "revision")
 _LINE = ("order_no", "order_line")
-_COMPONENT = ("component", "component_rev")
 
 _FAILURES = "failures"
 _FAILURE_SCHEMA = "row_key map<string,string>"
@@ -25,34 +22,34 @@ _FAILURE_SCHEMA = "row_key map<string,string>"
 
 @dataclass(frozen=True)
 class Check:
-    """Every one of ``rows`` must agree with one of ``targets`` in the ``link`` columns."""
+    """Each of ``rows``, identified by ``key``, must agree with one of the distinct ``targets``."""
 
     name: str
     rows: DataFrame
     key: tuple[str, ...]
-    link: tuple[str, ...]
     targets: DataFrame
 
     def failures(self) -> DataFrame:
         """The key and the broken link of each failing row, as the map ``row_key``."""
-        shown = dict.fromkeys((*self.key, *self.link))
-        entries = [part for column in shown for part in (F.lit(column), F.col(column))]
-        failing = exclude(self.rows, self.targets.select(*self.link).distinct())
-        return failing.select(F.create_map(*entries).alias("row_key"))
+        shown = dict.fromkeys((*self.key, *self.targets.columns))
+        entries = ", ".join(f"'{column}', {column}" for column in shown)
+        return exclude(self.rows, self.targets).selectExpr(f"map({entries}) AS row_key")
 
 
 def checks(erp: Erp) -> list[Check]:
     """The links between the ERP tables on which the reports depend."""
-    components = erp.items.selectExpr("part_number AS component", "revision AS component_rev")
+    jobs, costs, lines, releases = erp.jobs, erp.job_costs, erp.order_lines, erp.releases
+    items = erp.items.select("part_number", "revision").distinct()
+    components = items.toDF("component", "component_rev")
     return [
-        Check("job_without_costs", erp.jobs, _JOB, _JOB, erp.job_costs),
-        Check("costs_without_job", erp.job_costs, _JOB, _JOB, erp.jobs),
-        Check("job_unknown_item", erp.jobs, _JOB, _ITEM, erp.items),
-        Check("line_unknown_item", erp.order_lines, _LINE, _ITEM, erp.items),
-        Check("line_without_header", erp.order_lines, _LINE, ("order_no",), erp.orders),
-        Check("line_without_release", erp.order_lines, _LINE, _LINE, erp.releases),
-        Check("release_without_line", erp.releases, (*_LINE, "release_no"), _LINE, erp.order_lines),
-        Check("component_unknown_item", erp.bom, ("parent", "parent_rev"), _COMPONENT, components),
+        Check("job_without_costs", jobs, _JOB, costs.select(*_JOB)),
+        Check("costs_without_job", costs, _JOB, jobs.select(*_JOB)),
+        Check("job_unknown_item", jobs, _JOB, items),
+        Check("line_unknown_item", lines, _LINE, items),
+        Check("line_without_header", lines, _LINE, erp.orders.select("order_no")),
+        Check("line_without_release", lines, _LINE, releases.select(*_LINE).distinct()),
+        Check("release_without_line", releases, (*_LINE, "release_no"), lines.select(*_LINE)),
+        Check("component_unknown_item", erp.bom, ("parent", "parent_rev"), components),
     ]
 
 
@@ -61,10 +58,7 @@ def audit(erp: Erp, folder: str) -> DataFrame:
 
     def run(check: Check) -> tuple[str, int, int]:
         path = child(folder, _FAILURES, f"check_name={check.name}")
-        write_dataset(check.failures(), path)
-        return check.name, check.rows.count(), read_dataset(
-            erp.spark, path, _FAILURE_SCHEMA
-        ).count()
+        return check.name, check.rows.count(), write_and_reopen(check.failures(), path).count()
 
     counts = map_concurrently(erp.spark, run, checks(erp.require(*ERP_TABLES)))
     return literal_rows(

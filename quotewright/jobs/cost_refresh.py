@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotewright.errors import InputError
 from quotewright.functions.money import COST_BUCKETS, total_cost, unit_cost
 from quotewright.operators.joins import narrow, restrict
 from quotewright.plans import facts
@@ -50,6 +51,8 @@ class AverageCostTable:
         A change touches the part that the job has now and the one it had before. Those parts are
         recomputed from all their jobs, since removing one lets an older one into the sample.
         """
+        if not self.store.version:
+            raise InputError("Initialize the averages before refreshing them")
         before = self.read()
         with scratch_scope(self.erp.spark), self.store.commit():
             applied = self.store.keep_newest("changes", changes, version=["change_id"])

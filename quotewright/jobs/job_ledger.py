@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotewright.errors import InputError
 from quotewright.jobs.feeds import in_runs
 from quotewright.plans import facts
 from quotewright.sources.erp import Erp
@@ -41,6 +42,8 @@ class JobLedger:
 
         A job's highest ``change_id`` decides, so repeats and late arrivals do no harm.
         """
+        if not self.store.version:
+            raise InputError("Initialize the ledger before merging changes into it")
         rows = _verbatim("job_changes", changes).selectExpr(
             "*", "change_id AS last_change_id", "op = 'D' AS deleted"
         )

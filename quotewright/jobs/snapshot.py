@@ -75,9 +75,7 @@ def load_snapshot(source: Erp, folder: str) -> DataFrame:
 
 def open_snapshot(spark: SparkSession, folder: str) -> Erp:
     """The newest published snapshot, as input for the analyses."""
-    snapshot = Store(spark, folder, TABLES)
-    if not snapshot.version:
-        raise InputError(f"No snapshot has been published in {folder}")
+    snapshot = Store(spark, folder)
     return Erp.from_frames(spark, **{table: snapshot.read(table) for table in ERP_TABLES})
 
 

@@ -72,9 +72,9 @@ def fits_broadcast(table: DataFrame) -> bool:
     return _estimated_bytes(table) <= limit
 
 
-def union_all(tables: Iterable[DataFrame]) -> DataFrame:
-    """Append tables that have the same columns, keeping equal rows."""
-    return reduce(lambda left, right: left.unionByName(right), tables)
+def union_all(tables: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """Append tables by column name, keeping equal rows. ``fill_missing`` allows absent columns."""
+    return reduce(lambda left, right: left.unionByName(right, fill_missing), tables)
 
 
 def _estimated_bytes(table: DataFrame) -> int:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quotewright.functions.codes import skeleton
 from quotewright.functions.columns import exprs
 from quotewright.functions.text import words
-from quotewright.operators.joins import exclude, lookup, prefilter, restrict
+from quotewright.operators.joins import exclude, lookup, prefilter, restrict, union_all
 from quotewright.operators.ranking import first_per_group
 from quotewright.operators.similarity import most_similar_set, nearest_within_one_edit
 from quotewright.plans import facts
@@ -55,33 +55,42 @@ def classify_rfq_lines(erp: Erp, lookback: Lookback = Lookback()) -> DataFrame:
     none of these, and NO_PART if the line names no part.
     """
     erp.require("rfq", "inmast", "jomast", "somast", "soitem")
-    listed = erp.items.selectExpr("part_number", "revision", "true AS listed")
-    built = facts.builds(erp, lookback.start).select("part_number", "revision", "released_at")
-    sold = facts.dated_order_lines(erp, since=lookback.start).selectExpr("part_number", "true sold")
-    of_revisions = listed.unionByName(built, allowMissingColumns=True)
-    by_revision = (
-        of_revisions.where("part_number <> ''")
-        .groupBy("part_number", "revision")
-        .agg(*exprs("any(listed) AS revision_in_master", "count(released_at) AS revision_builds"))
+    item = ("part_number", "revision")
+    evidence = union_all(
+        [
+            erp.rfq.selectExpr(*item, "true AS asked"),
+            erp.items.selectExpr(*item, "true AS listed"),
+            facts.builds(erp, lookback.start).select(*item, "released_at"),
+            facts.dated_order_lines(erp, lookback.start).selectExpr("part_number", "true AS sold"),
+        ],
+        fill_missing=True,
     )
-    by_part = (
-        of_revisions.unionByName(sold, allowMissingColumns=True)
-        .where("part_number <> ''")
-        .groupBy("part_number")
+    of_part = "OVER (PARTITION BY part_number)"
+    # Lines without a revision still need their part's figures. Inside an array, null equals null.
+    stated = "array(revision) AS stated"
+    known = (
+        evidence.where("part_number <> ''")
+        .groupBy(*item)
         .agg(
-            *exprs(
-                "any(listed) AS in_master",
-                "count(released_at) AS builds",
-                "max(released_at) AS last_built",
-                "any(sold) AS sold_before",
-            )
+            *exprs(*(f"any({flag}) AS {flag}" for flag in ("asked", "listed", "sold"))),
+            *exprs("count(released_at) AS jobs", "max(released_at) AS newest"),
         )
+        .selectExpr(
+            "part_number",
+            stated,
+            "asked",
+            f"any(listed) {of_part} AS in_master",
+            "listed AS revision_in_master",
+            f"sum(jobs) {of_part} AS builds",
+            "if(revision IS NULL, 0, jobs) AS revision_builds",
+            f"max(newest) {of_part} AS last_built",
+            f"any(sold) {of_part} AS sold_before",
+        )
+        .where("asked")
     )
-    lines = lookup(erp.rfq, by_part, ["part_number"])
-    return lookup(lines, by_revision, ["part_number", "revision"]).selectExpr(
+    return lookup(erp.rfq.selectExpr("*", stated), known, ["part_number", "stated"]).selectExpr(
         "line_no",
-        "part_number",
-        "revision",
+        *item,
         "in_master IS TRUE AS in_master",
         "revision_in_master IS TRUE AS revision_in_master",
         "coalesce(builds, 0) AS builds",

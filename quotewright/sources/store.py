@@ -9,7 +9,7 @@ import copy
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import datetime
 from itertools import chain
 from typing import Any
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quotewright.errors import InputError, OutputError
 from quotewright.operators.joins import restrict
 from quotewright.operators.ranking import first_per_group
 from quotewright.sources import files
@@ -37,25 +38,32 @@ class Table:
     """A stored table's columns as DDL and, if it takes upserts, its non-null key."""
 
     schema: str
-    key: tuple[str, ...] = ()
+    key: Sequence[str] = ()
 
 
 class Store:
-    """The newest version of a group of tables in one folder. It allows one writer at a time."""
+    """The newest version of a group of tables in one folder. It allows one writer at a time.
 
-    def __init__(self, spark: SparkSession, path: str, tables: Mapping[str, Table]):
+    The job that owns the store declares its ``tables``. A mere reader may leave them out.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, tables: Mapping[str, Table] | None = None):
         self.spark = spark
         self.path = path
-        self._tables = tables
         self._committing = False
         published = files.list_names(spark, files.child(path, _VERSIONS))
         numbers = [int(name.removesuffix(".json")) for name in published if name.endswith(".json")]
         self.version = max(numbers, default=0)
-        self._state = files.read_json(spark, self._version_file(self.version)) or {
-            "notes": {},
-            "folders": {},
-            "overlays": {},
-        }
+        if self.version:
+            self._state = files.read_json(spark, self._version_file(self.version))
+        elif tables:
+            declared = {name: asdict(table) for name, table in tables.items()}
+            self._state = {"tables": declared, "notes": {}, "folders": {}, "overlays": {}}
+        else:
+            raise InputError(f"Nothing has been stored in {path}")
+        self.tables = {name: Table(**table) for name, table in self._state["tables"].items()}
+        if tables and set(tables) != set(self.tables):
+            raise OutputError(f"{path} holds the tables of another job: {', '.join(self.tables)}")
 
     @property
     def notes(self) -> Mapping[str, Any]:
@@ -74,7 +82,7 @@ class Store:
 
         The result keeps showing this state of the table, whatever is written later.
         """
-        table = self._tables[name]
+        table = self.tables[name]
         rows = self._scan(self._state["folders"].get(name, []), table.schema, matching)
         folders = self._state["overlays"].get(name, [])
         if not folders:
@@ -106,13 +114,13 @@ class Store:
         folder = self._write(name, self._declared(name, rows))
         self._state["folders"][name] = [folder]
         self._state["overlays"][name] = []
-        return self._scan([folder], self._tables[name].schema)
+        return self._scan([folder], self.tables[name].schema)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table that has no key. Returns them as stored."""
         folder = self._write(name, self._declared(name, rows))
         self._state["folders"].setdefault(name, []).append(folder)
-        return self._scan([folder], self._tables[name].schema)
+        return self._scan([folder], self.tables[name].schema)
 
     def upsert(self, name: str, rows: DataFrame, removed: DataFrame | None = None) -> DataFrame:
         """Insert or overwrite ``rows`` by key, and delete the keys in ``removed``.
@@ -126,7 +134,7 @@ class Store:
         if self._is_new(name):
             self.replace(name, rows)
             return
-        key = list(self._tables[name].key)
+        key = list(self.tables[name].key)
         rows = materialize(rows)
         self.upsert(name, rows, removed=self.read(name, matching).join(rows, key, "left_anti"))
 
@@ -136,7 +144,7 @@ class Store:
         So late and repeated rows change nothing. Null is the lowest version. Returns the rows that
         took effect, each with the row it displaced, or null, in the struct ``replaced``.
         """
-        key = list(self._tables[name].key)
+        key = list(self.tables[name].key)
         rows = self._declared(name, rows)
         newest = first_per_group(rows, key, [F.desc_nulls_last(column) for column in version])
         held = self.read(name, rows.select(*key).distinct())
@@ -148,7 +156,7 @@ class Store:
 
     def accumulate(self, name: str, increments: DataFrame) -> None:
         """Add the figures in ``increments`` to the stored ones of the same key."""
-        key = self._tables[name].key
+        key = self.tables[name].key
         held = self.read(name, increments.select(*key).distinct())
         totals = [F.sum(column).alias(column) for column in held.columns if column not in key]
         self.upsert(name, held.unionByName(increments).groupBy(*key).agg(*totals))
@@ -165,7 +173,7 @@ class Store:
         being_written = f"{self.version + 1:010d}"
         return [
             files.child(self.path, name, folder)
-            for name in self._tables
+            for name in self.tables
             for folder in files.list_names(self.spark, files.child(self.path, name))
             if f"{name}/{folder}" not in used and not folder.startswith(being_written)
         ]
@@ -177,7 +185,7 @@ class Store:
             return self._scan([folder], rows.schema)
         changes = rows.selectExpr("*", "false AS _removed")
         if removed is not None:
-            tombstones = removed.selectExpr(*self._tables[name].key, "true AS _removed")
+            tombstones = removed.selectExpr(*self.tables[name].key, "true AS _removed")
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
         overlays = self._state["overlays"].setdefault(name, [])
         changes = changes.selectExpr("*", f"{len(overlays)} AS _layer")
@@ -194,7 +202,7 @@ class Store:
         return files.child(self.path, _VERSIONS, f"{version:010d}.json")
 
     def _declared(self, name: str, rows: DataFrame) -> DataFrame:
-        columns = StructType.fromDDL(self._tables[name].schema)
+        columns = StructType.fromDDL(self.tables[name].schema)
         return rows.selectExpr(
             *(f"CAST({c.name} AS {c.dataType.simpleString()}) AS {c.name}" for c in columns)
         )

@@ -2,9 +2,11 @@
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from quotewright.errors import InputError
 from quotewright.sources import files
 from quotewright.sources.erp import table_path
 from quotewright.sources.schemas import conform, stored_schema
@@ -21,13 +23,22 @@ _ROWS = "rows"
 def read_feed(
     spark: SparkSession, path: str, table: str, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
-    """The Parquet files that are in a folder or land there, as a normalized stream of ``table``."""
+    """The Parquet files that are in a folder or land there, as a normalized stream of ``table``.
+
+    The files that are there already have their columns checked; the folder may also be empty.
+    """
+    try:
+        schema = spark.read.parquet(path).schema
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise InputError(f"Table {table} cannot be read: {error}") from error
+        schema = stored_schema(table)
     if files.is_file(spark, path):
         # The file source takes folders and patterns only; this pattern matches the one file.
         folder, _, name = path.rpartition("/")
         path = f"{folder}/{{{name}}}"
-    reader = spark.readStream.schema(stored_schema(table))
-    return conform(table, reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(path))
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes)
+    return conform(table, reader.parquet(path))
 
 
 def table_feed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -5,11 +5,11 @@ import shlex
 
 import pytest
 
+from quotewright.cli import catalog
 from quotewright.cli.main import main
 from quotewright.jobs.job_ledger import JobLedger
-from quotewright.streaming.rfq_demand import read_demand
 from tests.builders import Shop, write_folder
-from tests.comparison import read_csv_folder, rows_of
+from tests.comparison import read_csv_folder
 
 
 @pytest.fixture
@@ -55,6 +55,12 @@ def test_a_report_from_a_snapshot_honours_years_and_date(run, tmp_path):
     assert [line["Records"] for line in summary] == ["1", "1", "1"]
 
 
+def test_bucketed_tables_can_be_matched_against(run, tmp_path):
+    assert run("bucket shop --buckets 2 -d {data}") == 0
+    assert run("match --catalog shop -i {csv} -c item -o {out}") == 0
+    assert len(read_csv_folder(tmp_path / "out" / "matches")) == 1
+
+
 def test_profiles_cover_every_part_of_the_csv(run, tmp_path):
     assert run("profiles -d {data} -i {csv} -c item --as-of 2025-07-01 -f csv -o {out}") == 0
     summary = read_csv_folder(tmp_path / "out" / "summary")
@@ -89,5 +95,25 @@ def test_stored_tables_and_streams_run_by_name(spark, run, tmp_path):
     assert run("update jobs -d {data} -o {out}/jobs") == 0
     assert JobLedger(spark, str(tmp_path / "out" / "jobs")).read().count() == 2
     assert run("stream rfq-demand -d {data} -o {out}/demand") == 0
-    demand = read_demand(spark, str(tmp_path / "out" / "demand"))
-    assert rows_of(demand, "part_number") == [("FROM-TABLE",)]
+    assert run("export-table {out}/demand demand -f csv -o {out}/files") == 0
+    (week,) = read_csv_folder(tmp_path / "out" / "files" / "demand")
+    assert (week["part_number"], week["week_start"]) == ("FROM-TABLE", "2025-05-26")
+    assert run("update jobs -d {data} -o {out}/demand") == 1
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize(
+    "command",
+    [
+        *("match-files", "append-report --batch 1", "export-costs", "ingest", "audit"),
+        *("bom cost", "bom net"),
+        *(f"analyze {name}" for name in catalog.ANALYSES),
+        *(f"update {name}" for name in catalog.STORED_TABLES),
+        *(f"stream {name}" for name in catalog.STREAMS),
+        *(f"train {name}" for name in catalog.MODELS),
+    ],
+)
+def test_every_job_copes_with_a_shop_that_has_no_data_yet(spark, tmp_path_factory, command):
+    folder = tmp_path_factory.mktemp("new-shop")
+    paths = ["--data", write_folder(folder / "data", {}), "--output", str(folder / "out")]
+    assert main([*command.split(), *paths], spark) == 0

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from quotewright import Erp
+from quotewright.errors import InputError
 from quotewright.sources import files
 from quotewright.streaming import (
     cost_alerts,
@@ -177,6 +178,13 @@ def test_files_that_land_count_once_per_content_and_bad_ones_are_quarantined(
     assert rows_of(intake.read("quarantine"), "file_name", "status") == [("cut.csv", "MALFORMED")]
 
 
+def test_a_feed_may_start_empty_but_not_with_a_column_missing(spark, tmp_path):
+    assert read_feed(spark, str(tmp_path), "sorels").isStreaming
+    pq.write_table(arrow_table("sorels", []).drop_columns("frelease"), tmp_path / "0.parquet")
+    with pytest.raises(InputError, match="frelease is missing"):
+        read_feed(spark, str(tmp_path), "sorels")
+
+
 def test_a_table_in_one_file_can_be_streamed(spark, data_dir):
     contents = {row["csv_text"] for row in read_table(data_dir, "rfq_files")}
     mentions = [parts_in(read_rfq_file(text)[1]) for text in contents]
