@@ -19,8 +19,3 @@ def exprs(*expressions: str) -> list[Column]:
 def or_zero(value: Expression) -> Column:
     """The value, or 0 where it is null."""
     return F.coalesce(as_column(value), F.lit(0))
-
-
-def position_in_partition() -> Column:
-    """A row's number within its partition, from 0: the low 33 bits of Spark's increasing id."""
-    return F.expr(f"monotonically_increasing_id() & {(1 << 33) - 1}")

@@ -21,10 +21,10 @@ def write_documents(profiles: DataFrame, folder: str, shards: int | None = None)
     """Write one JSON document per line under ``<folder>/profiles``, replacing earlier ones.
 
     A file per part would not scale, and part numbers make poor file names. Instead the CRC-32 of
-    the number picks one of ``shards`` subfolders, by default one per shuffle partition.
+    the number picks one of ``shards`` subfolders, by default one per core of the cluster.
     """
     spark = profiles.sparkSession
-    shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shards = shards or spark.sparkContext.defaultParallelism
     path = files.claim(spark, files.child(folder, _DOCUMENTS))
     (
         profile_documents(profiles)

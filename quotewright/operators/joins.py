@@ -10,9 +10,6 @@ from quotewright.sources.scratch import materialize
 
 _ROUTE = "_route"
 
-# A key list counts as short once the table is estimated to be this many times its size.
-_SHORT_LIST_RATIO = 1000
-
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, which may be skewed, to ``table`` so that a dominant key gets split.
@@ -48,11 +45,9 @@ def narrow(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return materialize(restricted) if is_short_list(keys, rows) else restricted
 
 
-def is_short_list(keys: DataFrame, rows: DataFrame) -> bool:
-    """Whether ``rows`` is a large table and ``keys`` is tiny beside it."""
-    if fits_broadcast(rows):
-        return False
-    return _estimated_bytes(keys) * _SHORT_LIST_RATIO <= _estimated_bytes(rows)
+def is_short_list(keys: DataFrame, rows: DataFrame, ratio: int = 1000) -> bool:
+    """Whether ``rows`` is a large table, estimated at ``ratio`` times the size of ``keys``."""
+    return not fits_broadcast(rows) and estimated_bytes(keys) * ratio <= estimated_bytes(rows)
 
 
 def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -61,15 +56,14 @@ def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
     A key list that can be broadcast saves most of the work. A longer one would cost an extra
     shuffle of the raw rows, which is more than it saves.
     """
-    if fits_broadcast(rows) or not fits_broadcast(keys):
-        return rows
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    worthwhile = is_short_list(keys, rows, ratio=10) and fits_broadcast(keys)
+    return restrict(rows, keys) if worthwhile else rows
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(table) <= limit
+    return estimated_bytes(table) <= limit
 
 
 def union_all(tables: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
@@ -77,5 +71,6 @@ def union_all(tables: Iterable[DataFrame], fill_missing: bool = False) -> DataFr
     return reduce(lambda left, right: left.unionByName(right, fill_missing), tables)
 
 
-def _estimated_bytes(table: DataFrame) -> int:
+def estimated_bytes(table: DataFrame) -> int:
+    """Spark's estimate of a table's size, from the files behind it. Joins make it far too high."""
     return int(str(table._jdf.queryExecution().analyzed().stats().sizeInBytes()))

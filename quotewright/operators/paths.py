@@ -6,13 +6,13 @@ multiply the work, as they would in a recursive query that lists paths.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotewright.operators.joins import lookup, union_all
-from quotewright.sources.scratch import materialize_measured
+from quotewright.sources.files import child
+from quotewright.sources.scratch import materialize_measured, scratch_path
 
 # Levels taken between two writes. They share one shuffle or broadcast of the edges.
 LEVELS_PER_WRITE = 5
@@ -20,54 +20,39 @@ LEVELS_PER_WRITE = 5
 Merge = Callable[[Column], Column]
 
 
-@dataclass(frozen=True)
-class Levels:
-    """The rows of all levels, numbered from 0 in ``level``, and the size of each level."""
-
-    rows: DataFrame
-    sizes: list[int]
-
-    @property
-    def last(self) -> int:
-        """The number of the last level taken."""
-        return len(self.sizes) - 1
-
-    def frontier(self) -> DataFrame:
-        """The rows of the last level."""
-        return self.rows.where(f"level = {self.last}").drop("level")
-
-
 def unfold(
     start: DataFrame,
     step: Callable[[DataFrame], DataFrame],
     *,
-    until: Callable[[Levels], bool] = lambda levels: False,
-    resume: Callable[[Levels], DataFrame] | None = None,
-) -> Levels:
-    """Apply ``step`` to ``start``, then to its result, until a level is empty or ``until`` holds.
-
-    Every few levels are written to a working table, and the walk goes on from there: from the last
-    level, or from whichever of its rows ``resume`` picks.
+    until_stable: bool = False,
+    skip_seen: bool = False,
+) -> tuple[DataFrame, int]:
+    """Apply ``step`` to ``start``, then to its result, and so on until a level is empty.
+
+    Returns the rows of all levels, numbered from 0 in ``level``, and the last number. Every few
+    levels are written to a working table, and the walk goes on from there. With ``until_stable`` it
+    also ends once a level is as large as the one before. With ``skip_seen`` it goes on only from
+    rows that no earlier level holds.
     """
-    written: list[DataFrame] = []
-    sizes: list[int] = []
-    frontier, pending = start, [start]
+    spark = start.sparkSession
+    folder = scratch_path(spark, "levels")
+    frontier, pending, last = start, {0: start}, 0
     while True:
         for _ in range(LEVELS_PER_WRITE):
-            frontier = step(frontier)
-            pending.append(frontier)
-        numbered = dict(enumerate(pending, start=len(sizes)))
-        table, counts = materialize_measured(
-            union_all(rows.selectExpr("*", f"{n} AS level") for n, rows in numbered.items()),
-            **{f"level_{n}": F.expr(f"count_if(level = {n})") for n in numbered},
+            last += 1
+            frontier = pending[last] = step(frontier)
+        newest, sizes = materialize_measured(
+            union_all(rows.selectExpr("*", f"{n} AS level") for n, rows in pending.items()),
+            child(folder, f"up-to-{last}"),
+            last=F.expr(f"count_if(level = {last})"),
+            before=F.expr(f"count_if(level = {last - 1})"),
         )
-        written.append(table)
-        sizes += [counts[f"level_{n}"] for n in numbered]
-        levels = Levels(union_all(written), sizes)
-        if sizes[-1] == 0 or until(levels):
-            return levels
-        frontier = resume(levels) if resume else Levels(table, sizes).frontier()
-        pending = []
+        levels = spark.read.schema(newest.schema).parquet(folder, recursiveFileLookup=True)
+        if sizes["last"] == 0 or (until_stable and sizes["last"] == sizes["before"]):
+            return levels, last
+        frontier, pending = newest.where(f"level = {last}").drop("level"), {}
+        if skip_seen:
+            frontier = frontier.join(levels.where(f"level < {last}"), frontier.columns, "left_anti")
 
 
 def nodes_of(edges: DataFrame) -> DataFrame:
@@ -97,9 +82,9 @@ def fold_upwards(edges: DataFrame, nodes: DataFrame, **values: tuple[str, Merge]
         moved = lookup(edges, below.withColumnRenamed("node", "target"), ["target"], "inner")
         return _merged(moved.withColumnRenamed("source", "node"), ["node"], values)
 
-    levels = unfold(nodes, climb, until=lambda taken: taken.sizes[-1] == taken.sizes[-2])
-    return levels.rows.groupBy("node").agg(
-        F.expr(f"nullif(max(level), {levels.last}) AS height"),
+    levels, last = unfold(nodes, climb, until_stable=True)
+    return levels.groupBy("node").agg(
+        F.expr(f"nullif(max(level), {last}) AS height"),
         *(merge(F.col(name)).alias(name) for name, (_, merge) in values.items()),
     )
 
@@ -116,20 +101,15 @@ def descend(edges: DataFrame, roots: DataFrame, **values: tuple[str, Merge]) ->
     ``fold_upwards``, start from the like-named columns of ``roots`` and move down the edges.
     """
     edges, start = _without_null_ends(edges), roots.selectExpr("*", "root AS node")
-    return unfold(start, lambda above: _step_down(above, edges, values)).rows
+    levels, _ = unfold(start, lambda above: _step_down(above, edges, values))
+    return levels
 
 
 def shortest_paths(edges: DataFrame, roots: DataFrame) -> DataFrame:
     """One row per ``root`` and ``node`` it reaches, with the least ``level``. Cycles are fine."""
-    pair = ["root", "node"]
-
-    def newly_reached(levels: Levels) -> DataFrame:
-        earlier = levels.rows.where(f"level < {levels.last}")
-        return levels.frontier().join(earlier, pair, "left_anti")
-
     edges, start = _without_null_ends(edges), roots.selectExpr("*", "root AS node")
-    levels = unfold(start, lambda above: _step_down(above, edges, {}), resume=newly_reached)
-    return levels.rows.groupBy(*pair).agg(F.min("level").alias("level"))
+    levels, _ = unfold(start, lambda above: _step_down(above, edges, {}), skip_seen=True)
+    return levels.groupBy("root", "node").agg(F.min("level").alias("level"))
 
 
 def _without_null_ends(edges: DataFrame) -> DataFrame:

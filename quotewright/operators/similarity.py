@@ -13,6 +13,8 @@ from quotewright.sources.scratch import materialize
 # Sets up to this size are matched through their subsets: 22 for six words, 386 for ten, at 0.6.
 SHORT_SET = 10
 
+_FIRST_WORDS = 3
+
 
 def nearest_within_one_edit(queries: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
     """For each distinct ``text`` of ``queries``, its best ``candidate`` values within one edit.
@@ -53,7 +55,7 @@ def most_similar_set(queries: DataFrame, candidates: DataFrame, threshold: float
     ``threshold`` are left out. Copies of a set are merged first.
 
     Short sets are matched without forming pairs at all. Where a long set is involved, the query's
-    rarest word supplies a first match, and its other words are looked up only as far as they could
+    rarest words supply a first match, and its other words are looked up only as far as they could
     still lead to a better one.
     """
     if not 0 < threshold <= 1:
@@ -73,9 +75,9 @@ def most_similar_set(queries: DataFrame, candidates: DataFrame, threshold: float
         return first_per_group(matches, ["words"], [F.desc("similarity"), "candidate"])
 
     probes, postings = _rare_words(asked, known, threshold)
-    rarest = first_per_group(probes, ["id"], [F.desc("rest")]).withColumn("beat", F.lit(0.0))
+    rarest = top_per_group(probes, ["id"], [F.desc("rest")], _FIRST_WORDS, "rarity")
     first_pairs = _subset_pairs(asked, known, threshold).unionByName(
-        _word_pairs(rarest, postings, threshold)
+        _word_pairs(rarest.withColumn("beat", F.lit(0.0)), postings, threshold)
     )
     so_far = materialize(best(measured(first_pairs)))
     challengers = probes.join(so_far.selectExpr("id", "similarity AS beat"), "id", "left")
@@ -116,7 +118,9 @@ def _rare_words(
     """The rarest words of all sets large enough to match a long one; two matching sets share one.
 
     ``rest`` counts a word and the commoner ones of its set. If the word is the rarest that two sets
-    share, neither can share more than its ``rest``.
+    share, they can share only those. So of the known sets in which the same words follow it, the
+    smallest is the best match, and only that one is listed. This folds up texts that differ in
+    their rare words but repeat the same standard phrases.
     """
     least_size = math.ceil(Fraction(str(threshold)) * (SHORT_SET + 1))
 
@@ -130,14 +134,13 @@ def _rare_words(
         return (
             lookup(one_per_word(sets), frequency, ["word"])
             .withColumn("rest", F.row_number().over(commonest_first))
+            .withColumn("rest_hash", F.bit_xor(F.xxhash64("word")).over(commonest_first))
             .where(F.isnotnull("count") & (F.expr("rest / size") >= threshold))
         )
 
-    both = materialize(
-        rarest(asked)
-        .withColumn("is_query", F.lit(True))
-        .unionByName(rarest(known).withColumn("is_query", F.lit(False)))
-    )
+    postings = first_per_group(rarest(known), ["word", "rest_hash"], ["size", "id"])
+    probes = rarest(asked).withColumn("is_query", F.lit(True))
+    both = materialize(probes.unionByName(postings.withColumn("is_query", F.lit(False))))
     return both.where("is_query"), both.where("NOT is_query")
 
 

@@ -12,13 +12,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quotewright.functions.columns import Expression, as_column, or_zero, position_in_partition
-from quotewright.operators.joins import fits_broadcast
+from quotewright.functions.columns import Expression, as_column, or_zero
+from quotewright.operators.joins import estimated_bytes, fits_broadcast
 from quotewright.sources.scratch import materialize_measured
 
 _SLICE = "_slice"
 _POSITION = "_position"
 
+_ONE_SLICE_BYTES = 1024**2
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -97,14 +99,14 @@ def over_groups(
 
     ``order`` should tell the rows of a group apart, since rows that tie share a slice. Null is a
     key like any other. The slices are written to a working table at once, unless the whole input
-    is known to be small enough for any single task.
+    is known to be so small that it would make a single slice.
     """
-    if fits_broadcast(rows):
+    if fits_broadcast(rows) and estimated_bytes(rows) <= _ONE_SLICE_BYTES:
         return _measured(rows, Window.partitionBy(*keys).orderBy(*order), measures)
     slices, found = materialize_measured(
         rows.repartitionByRange(*keys, *order)
         .sortWithinPartitions(*keys, *order)
-        .withColumns({_SLICE: F.spark_partition_id(), _POSITION: position_in_partition()}),
+        .withColumns({_SLICE: F.spark_partition_id(), _POSITION: _position_in_partition()}),
         slice_count=F.expr(f"coalesce(max({_SLICE}), 0) + 1"),
     )
     # One task per slice: hashing would put some of a dominant group's slices back together.
@@ -147,6 +149,11 @@ def _carried(slices: DataFrame, keys: Sequence[str], measures: dict[str, Measure
     )
 
 
+def _position_in_partition() -> Column:
+    """A row's number within its partition, from 0: the low 33 bits of Spark's increasing id."""
+    return F.expr(f"monotonically_increasing_id() & {(1 << 33) - 1}")
+
+
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 

@@ -315,7 +315,8 @@ def _pass_demand_down(demands: DataFrame, nodes: DataFrame, edges: DataFrame) ->
     start = demands.selectExpr(
         "node", "height", "on_hand", f"{tallest} AS turn", "direct", "direct AS gross"
     )
-    return paths.unfold(start, take_turn).rows.where("height = turn")
+    turns, _ = paths.unfold(start, take_turn)
+    return turns.where("height = turn")
 
 
 def _quantity(value: str, name: str) -> str:

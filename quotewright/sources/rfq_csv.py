@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from quotewright.errors import InputError
 from quotewright.functions import csv_text
 from quotewright.functions.codes import normalize_code
-from quotewright.functions.columns import position_in_partition
 from quotewright.settings import DEFAULT_KEY_COLUMN
 from quotewright.sources.erp import Erp
 from quotewright.sources.files import file_size
@@ -70,18 +69,10 @@ def parse_files(files: DataFrame, key_column: str = DEFAULT_KEY_COLUMN) -> DataF
         (~has_key, MISSING_COLUMN, columns_found),
         (F.expr("size(parts) = 0"), NO_PARTS, "no record names a part"),
     ]
-    return (
-        split.withColumn("parts", F.filter(keys, lambda part: part != ""))
-        .withColumns(
-            {
-                "status": F.coalesce(
-                    *(F.when(test, code) for test, code, _ in findings), F.lit(OK)
-                ),
-                "reason": F.coalesce(*(F.when(test, reason) for test, _, reason in findings)),
-            }
-        )
-        .drop("cells")
-    )
+    status = F.coalesce(*(F.when(test, code) for test, code, _ in findings), F.lit(OK))
+    reason = F.coalesce(*(F.when(test, words) for test, _, words in findings))
+    with_parts = split.withColumn("parts", F.filter(keys, lambda part: part != ""))
+    return with_parts.withColumns({"status": status, "reason": reason}).drop("cells")
 
 
 def validate_files(files: DataFrame, key_column: str = DEFAULT_KEY_COLUMN) -> DataFrame:
@@ -164,11 +155,11 @@ def rfq_file_validation_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _read_in_blocks(spark: SparkSession, path: str, key_column: str) -> DataFrame | None:
     """The lines of one file read in parallel, or None unless each line is a sound record."""
-    # A block holds fewer lines than bytes, so its offset plus a line's index keeps the order.
-    line_no = F.expr("_metadata.file_block_start * 2") + position_in_partition()
+    # The blocks of one file become partitions in file order, so the increasing id follows it.
     lines = (
         _read_text(spark, path, lineSep="\n")
-        .select(F.regexp_replace("value", r"\r\z", "").alias("csv_text"), line_no.alias("line_no"))
+        .select(F.regexp_replace("value", r"\r\z", "").alias("csv_text"))
+        .withColumn("line_no", F.monotonically_increasing_id())
         .where("csv_text <> ''")
     )
     first = parse_files(lines.orderBy("line_no").limit(1), key_column).first()

@@ -59,19 +59,21 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         file_system.delete(location, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute the rows once, into a working table, and return that table."""
     spark = rows.sparkSession
-    path = scratch_path(spark, "table")
+    path = path or scratch_path(spark, "table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(
+    rows: DataFrame, path: str | None = None, /, **metrics: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``materialize``, and evaluate some aggregates in the same pass."""
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    return materialize(rows.observe(observation, *named), path), observation.get
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:

@@ -97,6 +97,14 @@ def test_no_task_gets_the_whole_dominant_group(at_scale):
     assert max(task[2] for task in tasks) > 20_000
 
 
+def test_the_result_survives_the_loss_of_all_shuffle_output(at_scale):
+    result = over_groups(skewed(at_scale, 5000), ["key"], ["id"], n=running_sum("value"))
+    before = rows_of(result)
+    environment = at_scale.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert rows_of(result) == before
+
+
 def test_a_small_table_needs_no_slices(spark):
     result = over_groups(materialize(skewed(spark, 10)), ["key"], ["id"], n=running_sum("1"))
     assert "_slice" not in final_plan(result)
