@@ -64,14 +64,15 @@ def lookup(context: Context) -> None:
     options = context.options
     rfq = context.erp.rfq if options.input or options.with_rfq else None
     found = profile.look_up_profiles(context.erp, options.parts, rfq, context.lookback)
+    if options.output:
+        found = materialize(found)
+        profile_export.write_documents(found, options.output, shards=1)
     if options.json:
         rendered = rendering.profile_documents(found)
     else:
-        rendered = rendering.profile_texts(found, context.lookback).select(
-            "PartNumber", "summary_text"
-        )
+        rendered = rendering.profile_texts(found, context.lookback)
     # There is one row for each part on the command line.
-    for _, text in sorted(rendered.collect()):
+    for *_, text in sorted(rendered.collect()):
         print(text)
 
 

@@ -38,57 +38,32 @@ def build_parser() -> ArgumentParser:
         help="Spark setting",
     )
     subcommands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-
-    def add(name: str, run: Callable[[Context], None], *options: AddOptions) -> ArgumentParser:
+    job = (add_source_options, add_output_option)
+    table = (add_format_option, _where)
+    for name, run, *options in (
+        ("match", commands.match, *job),
+        ("match-files", commands.match_files, *job),
+        ("report", commands.report, *job, add_format_option),
+        ("append-report", commands.append_report, *job, _batch_number),
+        ("profiles", commands.profiles, *job, add_format_option),
+        ("lookup", commands.lookup, add_source_options, _lookup_options),
+        ("bom", commands.bom, *job, add_format_option, _bom_options),
+        ("export-costs", commands.export_costs, *job),
+        ("ingest", commands.ingest, *job),
+        ("snapshot", commands.take_snapshot, *job),
+        ("bucket", commands.bucket, add_source_options, _bucket_options),
+        ("audit", commands.run_audit, *job),
+        ("analyze", commands.analyze, _name_from(catalog.ANALYSES), *job, *table),
+        ("worksheet", commands.worksheet, _name_from(catalog.WORKSHEETS), _folders, *table),
+        ("update", commands.update, _name_from(catalog.STORED_TABLES), *job),
+        ("stream", commands.stream, _name_from(catalog.STREAMS), *job, _interval),
+        ("export-table", commands.export_table, _stored_table, add_output_option, *table),
+        ("train", commands.train, _name_from(catalog.MODELS), *job, add_format_option),
+    ):
         command = subcommands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for add_options in options:
             add_options(command)
-        return command
-
-    job = (add_source_options, add_output_option)
-    add("match", commands.match, *job)
-    add("match-files", commands.match_files, *job)
-    add("report", commands.report, *job, add_format_option)
-    append = add("append-report", commands.append_report, *job)
-    append.add_argument("--batch", type=int, required=True, help="number of this batch")
-    add("profiles", commands.profiles, *job, add_format_option)
-
-    lookup = add("lookup", commands.lookup, add_source_options)
-    lookup.add_argument("parts", nargs="+", metavar="PART")
-    lookup.add_argument("--json", action="store_true", help="print JSON instead of text")
-    lookup.add_argument("--with-rfq", action="store_true", help="use the data folder's RFQ table")
-
-    bom = add("bom", commands.bom, *job, add_format_option)
-    bom.add_argument("kind", choices=("cost", "gross", "net"))
-    bom.add_argument(
-        "--root",
-        nargs=2,
-        action="append",
-        metavar=("PART", "REV"),
-        help="instead of the RFQ's parts",
-    )
-    bom.add_argument("--days", type=int, default=COST_LOOKBACK_DAYS, help="days of job costs")
-
-    add("export-costs", commands.export_costs, *job)
-    add("ingest", commands.ingest, *job)
-    add("snapshot", commands.take_snapshot, *job)
-    bucket = add("bucket", commands.bucket, add_source_options)
-    bucket.add_argument("database", help="name of the database to create")
-    bucket.add_argument("--buckets", type=int, required=True, help="files per large table")
-    add("audit", commands.run_audit, *job)
-    add("analyze", commands.analyze, _name_from(catalog.ANALYSES), *job, add_format_option, _where)
-    worksheet = add("worksheet", commands.worksheet, _name_from(catalog.WORKSHEETS), _where)
-    worksheet.add_argument("-d", "--data", required=True, help="folder with the tables")
-    add_output_option(worksheet)
-    add_format_option(worksheet)
-    add("update", commands.update, _name_from(catalog.STORED_TABLES), *job)
-    stream = add("stream", commands.stream, _name_from(catalog.STREAMS), *job)
-    stream.add_argument("--every", metavar="INTERVAL", help='for example "1 minute"')
-    table = add("export-table", commands.export_table, add_output_option, add_format_option, _where)
-    table.add_argument("store", help="output folder of the job or stream")
-    table.add_argument("table", help="name of one of its tables")
-    add("train", commands.train, _name_from(catalog.MODELS), *job, add_format_option)
     return parser
 
 
@@ -126,3 +101,41 @@ def _name_from(names: Iterable[str]) -> AddOptions:
 
 def _where(parser: ArgumentParser) -> None:
     parser.add_argument("--where", metavar="SQL", help="condition on the result's columns")
+
+
+def _batch_number(parser: ArgumentParser) -> None:
+    parser.add_argument("--batch", type=int, required=True, help="number of this batch")
+
+
+def _lookup_options(parser: ArgumentParser) -> None:
+    parser.add_argument("parts", nargs="+", metavar="PART")
+    parser.add_argument("--json", action="store_true", help="print JSON instead of text")
+    parser.add_argument("--with-rfq", action="store_true", help="use the data folder's RFQ table")
+    parser.add_argument("-o", "--output", help="also keep the JSON documents in this folder")
+
+
+def _bom_options(parser: ArgumentParser) -> None:
+    parser.add_argument("kind", choices=("cost", "gross", "net"))
+    parser.add_argument(
+        "--root", nargs=2, action="append", metavar=("PART", "REV"), help="instead of the RFQ"
+    )
+    parser.add_argument("--days", type=int, default=COST_LOOKBACK_DAYS, help="days of job costs")
+
+
+def _bucket_options(parser: ArgumentParser) -> None:
+    parser.add_argument("database", help="name of the database to create")
+    parser.add_argument("--buckets", type=int, required=True, help="files per large table")
+
+
+def _folders(parser: ArgumentParser) -> None:
+    parser.add_argument("-d", "--data", required=True, help="folder with the tables")
+    add_output_option(parser)
+
+
+def _interval(parser: ArgumentParser) -> None:
+    parser.add_argument("--every", metavar="INTERVAL", help='for example "1 minute"')
+
+
+def _stored_table(parser: ArgumentParser) -> None:
+    parser.add_argument("store", help="output folder of the job or stream")
+    parser.add_argument("table", help="name of one of its tables")

@@ -39,11 +39,11 @@ class AverageCostTable:
 
     def initialize(self, lookback: Lookback = Lookback()) -> None:
         """Compute all averages once. The cut-off is recorded, and every refresh keeps to it."""
-        if not self.store.version:
-            with self.store.commit(after=lookback.start.isoformat()):
-                self.store.replace(
-                    "averages", trimmed_averages(cost_sample(self.erp, lookback.start))
-                )
+        if self.store.version:
+            return
+        sample = cost_sample(self.erp, self.store.pin("after", lookback.start))
+        with self.store.commit():
+            self.store.replace("averages", trimmed_averages(sample))
 
     def refresh(self, changes: DataFrame) -> DataFrame:
         """Apply normalized job changes, and return every average before and after.
@@ -75,15 +75,13 @@ class AverageCostTable:
         after = datetime.fromisoformat(self.store.notes["after"])
         changes = self.store.read("changes")
         extracted = narrow(eligible_jobs(self.erp.jobs, after), parts)
-        unchanged = facts.with_costs(
-            self.erp, extracted.join(changes, "job_no", "left_anti"), "inner"
-        )
+        unchanged = extracted.join(changes, "job_no", "left_anti")
         # In the feed, six null costs stand for a job without a cost row.
         costed = changes.where("op <> 'D'").dropna(how="all", subset=COST_BUCKETS)
-        changed = restrict(eligible_jobs(costed, after), parts).withColumn(
-            "total_cost", total_cost()
+        changed = restrict(eligible_jobs(costed, after), parts)
+        current = facts.with_costs(self.erp, unchanged, "inner").unionByName(
+            changed.withColumn("total_cost", total_cost()), allowMissingColumns=True
         )
-        current = unchanged.unionByName(changed, allowMissingColumns=True)
         return newest_jobs(current, TrimRule().newest).withColumn("unit_cost", unit_cost())
 
 

@@ -1,5 +1,5 @@
 """Models that learn from the history: costs, forecasts, chances of winning and unusual jobs.
 
-Each module has a ``train`` function that fits its model, saves it in a folder, writes a report on
-it there, and returns the scored rows.
+Each model has a ``train`` function that fits it and returns the scored rows. What is worth keeping,
+such as the fitted model and its evaluation, goes to the folder that the caller names.
 """

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quotewright.functions.columns import exprs
 from quotewright.operators.joins import lookup, restrict, union_all
-from quotewright.operators.paths import nodes_of, reverse
+from quotewright.operators.paths import LEVELS_PER_WRITE, nodes_of, reverse
 from quotewright.sources.scratch import materialize, materialize_counted, materialize_measured
 
 # Trimming only saves work, so it stops once a pass leaves more than this share of the edges.
@@ -111,34 +111,33 @@ def _trimmed(edges: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _lowest_both_ways(edges: DataFrame) -> DataFrame:
-    """Label each ``node`` with the lowest-ranked nodes ``below`` and ``above`` it."""
-    mirrored = union_all(
-        graph.selectExpr(
-            f"named_struct('down', {down}, 'node', source) AS source",
-            f"named_struct('down', {down}, 'node', target) AS target",
-        )
-        for down, graph in (("true", edges), ("false", reverse(edges)))
+    """Label each ``node`` with the lowest-ranked nodes ``below`` and ``above`` it.
+
+    In either direction, a node keeps asking itself and its neighbours for their lowest so far.
+    """
+    neighbours = edges.selectExpr(
+        "stack(2, true, source, target, false, target, source) AS (down, node, asked)"
+    )
+    labels = nodes_of(edges).selectExpr(
+        "explode(array(true, false)) AS down", "node", f"{_ranked('node')} AS label"
     )
-    labels = nodes_of(mirrored).selectExpr("node", f"{_ranked('node.node')} AS label")
     changed = True
     while changed:
-        # A node also asks the node it has found so far, which lets labels leap along long paths.
-        shortcuts = labels.selectExpr(
-            "node AS source", "named_struct('down', node.down, 'node', label.node) AS target"
-        )
-        known = labels.selectExpr("node AS target", "label")
-        offers = lookup(mirrored.unionByName(shortcuts), known, ["target"], "inner")
-        labels, measured = materialize_measured(
-            offers.selectExpr("source AS node", "label", "false AS held")
-            .unionByName(labels.selectExpr("node", "label", "true AS held"))
-            .groupBy("node")
-            .agg(*exprs("min(label) AS label", "min(label) FILTER (WHERE held) AS before")),
-            changed=F.expr("count_if(label <> before)"),
-        )
-        changed = measured["changed"] > 0
-    return labels.groupBy(F.expr("node.node AS node")).agg(
+        # It also asks the node that it has found, which lets labels leap along long paths.
+        own = labels.selectExpr("down", "node", "explode(array(node, label.node)) AS asked")
+        questions = neighbours.unionByName(own)
+        for _ in range(LEVELS_PER_WRITE):
+            answers = labels.selectExpr("down", "node AS asked", "label")
+            labels = (
+                lookup(questions, answers, ["down", "asked"], "inner")
+                .groupBy("down", "node")
+                .agg(*exprs("min(label) AS label", "min(if(asked = node, label, NULL)) AS before"))
+            )
+        labels, counted = materialize_measured(labels, changed=F.expr("count_if(label <> before)"))
+        changed = counted["changed"] > 0
+    return labels.groupBy("node").agg(
         F.struct(
-            F.expr("min(label.node) FILTER (WHERE node.down) AS below"),
-            F.expr("min(label.node) FILTER (WHERE NOT node.down) AS above"),
+            F.expr("min(label.node) FILTER (WHERE down) AS below"),
+            F.expr("min(label.node) FILTER (WHERE NOT down) AS above"),
         ).alias("label")
     )

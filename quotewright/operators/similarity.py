@@ -13,6 +13,7 @@ from quotewright.sources.scratch import materialize
 # Sets up to this size are matched through their subsets: 22 for six words, 386 for ten, at 0.6.
 SHORT_SET = 10
 
+# How many of its rarest words a set looks up for its first match. It affects only the speed.
 _FIRST_WORDS = 3
 
 
@@ -52,7 +53,8 @@ def most_similar_set(queries: DataFrame, candidates: DataFrame, threshold: float
     """For each set of ``words`` in ``queries``, the ``candidate`` of greatest ``similarity``.
 
     Sets are sorted arrays of distinct words. Similarity is the Jaccard index, and matches below
-    ``threshold`` are left out. Copies of a set are merged first.
+    ``threshold`` are left out. Copies of a set are merged first. Sets meet through 64-bit hashes,
+    and a match's similarity is then taken from the words themselves.
 
     Short sets are matched without forming pairs at all. Where a long set is involved, the query's
     rarest words supply a first match, and its other words are looked up only as far as they could

@@ -22,6 +22,7 @@ from quotewright.sources.scratch import materialize, materialize_measured
 
 logger = logging.getLogger(__name__)
 
+# How far back the jobs behind a component's average reach, and how deep an assembly may be.
 COST_LOOKBACK_DAYS = 730
 MAX_LEVELS = 100
 

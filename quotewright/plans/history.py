@@ -18,6 +18,7 @@ from quotewright.plans.requests import parts_or_requested
 from quotewright.settings import DEFAULT_AS_OF, Lookback
 from quotewright.sources.erp import Erp
 
+# How far back the list of jobs due reaches.
 DUE_LOOKBACK_DAYS = 1500
 
 _JOB_COLUMNS = (

@@ -14,6 +14,9 @@ from quotewright.plans.requests import part_keys, parts_or_requested
 from quotewright.settings import Lookback
 from quotewright.sources.erp import Erp
 
+# Lines without a revision still need their part's figures. Inside an array, null equals null.
+_STATED_REVISION = "array(revision) AS stated"
+
 
 def latest_order_lines(order_lines: DataFrame) -> DataFrame:
     """Each part's first line on its highest-numbered order, whatever the date or status."""
@@ -55,42 +58,11 @@ def classify_rfq_lines(erp: Erp, lookback: Lookback = Lookback()) -> DataFrame:
     none of these, and NO_PART if the line names no part.
     """
     erp.require("rfq", "inmast", "jomast", "somast", "soitem")
-    item = ("part_number", "revision")
-    evidence = union_all(
-        [
-            erp.rfq.selectExpr(*item, "true AS asked"),
-            erp.items.selectExpr(*item, "true AS listed"),
-            facts.builds(erp, lookback.start).select(*item, "released_at"),
-            facts.dated_order_lines(erp, lookback.start).selectExpr("part_number", "true AS sold"),
-        ],
-        fill_missing=True,
-    )
-    of_part = "OVER (PARTITION BY part_number)"
-    # Lines without a revision still need their part's figures. Inside an array, null equals null.
-    stated = "array(revision) AS stated"
-    known = (
-        evidence.where("part_number <> ''")
-        .groupBy(*item)
-        .agg(
-            *exprs(*(f"any({flag}) AS {flag}" for flag in ("asked", "listed", "sold"))),
-            *exprs("count(released_at) AS jobs", "max(released_at) AS newest"),
-        )
-        .selectExpr(
-            "part_number",
-            stated,
-            "asked",
-            f"any(listed) {of_part} AS in_master",
-            "listed AS revision_in_master",
-            f"sum(jobs) {of_part} AS builds",
-            "if(revision IS NULL, 0, jobs) AS revision_builds",
-            f"max(newest) {of_part} AS last_built",
-            f"any(sold) {of_part} AS sold_before",
-        )
-        .where("asked")
-    )
-    return lookup(erp.rfq.selectExpr("*", stated), known, ["part_number", "stated"]).selectExpr(
+    lines = erp.rfq.selectExpr("*", _STATED_REVISION)
+    return lookup(lines, _track_records(erp, lookback), ["part_number", "stated"]).selectExpr(
         "line_no",
-        *item,
+        "part_number",
+        "revision",
         "in_master IS TRUE AS in_master",
         "revision_in_master IS TRUE AS revision_in_master",
         "coalesce(builds, 0) AS builds",
@@ -155,3 +127,38 @@ def part_number_suggestions_query(spark: SparkSession, data_dir: str) -> DataFra
 def similar_parts_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most similar known part for every unmatched RFQ line in a data folder."""
     return similar_parts(Erp.from_folder(spark, data_dir))
+
+
+def _track_records(erp: Erp, lookback: Lookback) -> DataFrame:
+    """What the ERP holds on each part and revision asked for, from one pass over each table."""
+    item = ("part_number", "revision")
+    evidence = union_all(
+        [
+            erp.rfq.selectExpr(*item, "true AS asked"),
+            erp.items.selectExpr(*item, "true AS listed"),
+            facts.builds(erp, lookback.start).select(*item, "released_at"),
+            facts.dated_order_lines(erp, lookback.start).selectExpr("part_number", "true AS sold"),
+        ],
+        fill_missing=True,
+    )
+    of_part = "OVER (PARTITION BY part_number)"
+    return (
+        evidence.where("part_number <> ''")
+        .groupBy(*item)
+        .agg(
+            *exprs(*(f"any({flag}) AS {flag}" for flag in ("asked", "listed", "sold"))),
+            *exprs("count(released_at) AS jobs", "max(released_at) AS newest"),
+        )
+        .selectExpr(
+            "part_number",
+            _STATED_REVISION,
+            "asked",
+            f"any(listed) {of_part} AS in_master",
+            "listed AS revision_in_master",
+            f"sum(jobs) {of_part} AS builds",
+            "if(revision IS NULL, 0, jobs) AS revision_builds",
+            f"max(newest) {of_part} AS last_built",
+            f"any(sold) {of_part} AS sold_before",
+        )
+        .where("asked")
+    )

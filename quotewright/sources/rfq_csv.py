@@ -36,7 +36,7 @@ _OPTIONAL_COLUMNS = {
 
 
 def parse_files(files: DataFrame, key_column: str = DEFAULT_KEY_COLUMN) -> DataFrame:
-    """Split each ``csv_text`` and judge it. No file can fail the job or affect another.
+    """Split each ``csv_text`` and check it. No file can fail the job or affect another.
 
     Adds ``status``, the ``reason`` for any status but OK, the ``header``, the ``body`` as records
     of still quoted fields, and the normalized non-blank ``parts`` with their repeats.

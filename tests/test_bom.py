@@ -36,8 +36,12 @@ def test_a_bought_assembly_is_hidden_but_its_made_parts_stay(spark, tmp_path):
 def test_an_edge_on_two_levels_gives_two_rows_and_an_unlisted_root_none(spark):
     found = bom_explosion.bom_cost(diamond().uses("R", "C").erp(spark)).rows
     assert rows_of(found, "fcomponent", "bomlvl") == [
-        *[("A", 1), ("C", 1), ("C", 2), ("C", 2)],
-        *[("D", 2), ("D", 3)],
+        ("A", 1),
+        ("C", 1),
+        ("C", 2),
+        ("C", 2),
+        ("D", 2),
+        ("D", 3),
     ]
 
 

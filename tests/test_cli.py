@@ -8,6 +8,7 @@ import pytest
 from quotewright.cli import catalog
 from quotewright.cli.main import main
 from quotewright.jobs.job_ledger import JobLedger
+from quotewright.jobs.profile_export import find_document
 from tests.builders import Shop, write_folder
 from tests.comparison import read_csv_folder
 
@@ -70,12 +71,13 @@ def test_profiles_cover_every_part_of_the_csv(run, tmp_path):
     ]
 
 
-def test_lookup_prints_text_or_json(run, capsys):
+def test_lookup_prints_text_or_json_and_can_keep_the_documents(spark, run, tmp_path, capsys):
     assert run("""lookup "o'x" -d {data} --as-of 2025-07-01""") == 0
     assert capsys.readouterr().out.startswith("Part O'X\nBuilds: 0 in the last 5 years")
-    assert run("lookup 0047 --json -d {data} -i {csv} -c item --as-of 2025-07-01") == 0
+    assert run("lookup 0047 --json -d {data} -i {csv} -c item --as-of 2025-07-01 -o {out}") == 0
     document = json.loads(capsys.readouterr().out)
     assert (document["CurrentRevision"], document["SQLCost"], document["RFQQty"]) == ("B", 30, 30)
+    assert json.loads(find_document(spark, str(tmp_path / "out"), "0047")) == document
 
 
 def test_bom_explodes_a_named_root(run, tmp_path):
@@ -105,8 +107,13 @@ def test_stored_tables_and_streams_run_by_name(spark, run, tmp_path):
 @pytest.mark.parametrize(
     "command",
     [
-        *("match-files", "append-report --batch 1", "export-costs", "ingest", "audit"),
-        *("bom cost", "bom net"),
+        "match-files",
+        "append-report --batch 1",
+        "export-costs",
+        "ingest",
+        "audit",
+        "bom cost",
+        "bom net",
         *(f"analyze {name}" for name in catalog.ANALYSES),
         *(f"update {name}" for name in catalog.STORED_TABLES),
         *(f"stream {name}" for name in catalog.STREAMS),

@@ -70,6 +70,9 @@ def test_the_most_similar_set_is_exact_for_short_and_long_sets(spark, threshold)
 
     known = [sorted(draw.sample(vocabulary, draw.randrange(26))) for _ in range(120)]
     known += [variant(words) for words in known]
+    phrases = [vocabulary[:7], vocabulary[:12], vocabulary[5:25]]
+    for _ in range(200):
+        known.append(sorted({*draw.choice(phrases), *draw.sample(vocabulary, draw.randrange(6))}))
     asked = {tuple(variant(draw.choice(known))) for _ in range(200)}
     found = most_similar_set(
         spark.createDataFrame([(list(words),) for words in asked], "words array<string>"),

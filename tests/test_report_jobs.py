@@ -40,7 +40,8 @@ def test_a_report_is_ordered_and_leaves_out_empty_datasets(at_scale, tmp_path):
     )
     jobs = read_csv_folder(tmp_path / "manufacturing_history")
     assert [(job["PartNumber"], job["ReleaseDate"][:4]) for job in jobs] == [
-        *[("A", "2023"), ("A", "2022")],
+        ("A", "2023"),
+        ("A", "2022"),
         ("B", "2021"),
     ]
     assert not (tmp_path / "cost_analysis").exists()
@@ -78,7 +79,8 @@ def test_a_failed_report_is_finished_by_a_restart_under_its_first_date(spark, tm
     assert report.write(erp, Lookback(as_of=datetime(2040, 1, 1)))
     assert modification_times(tmp_path / "manufacturing_history") == finished_before
     assert rows_of(report.coverage(part_keys(erp.rfq))) == [
-        *[("A", 2, 1, 0), ("B", 1, 0, 0)],
+        ("A", 2, 1, 0),
+        ("B", 1, 0, 0),
         ("NOTHING", 0, 0, 0),
     ]
     everything = modification_times(tmp_path)

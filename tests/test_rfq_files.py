@@ -128,7 +128,8 @@ def test_a_folder_is_loaded_once_and_bad_files_are_quarantined(spark, tmp_path):
     count, inbox = ingest()
     assert (count, inbox.version) == (0, 2)
     assert rows_of(inbox.read("lines"), "part_number", "record_no", "quantity") == [
-        *[("A", 1, 5), ("B", 2, None)],
+        ("A", 1, 5),
+        ("B", 2, None),
         ("C", 1, None),
     ]
     assert rows_of(inbox.read("quarantine"), "file_name", "status") == [("empty.csv", "EMPTY")]
