@@ -13,44 +13,44 @@ from quotewright.streaming.runner import maintain, table_feed
 WEEK = ("part_number", "week_start")
 
 TABLES = {
+    "requests": Table(
+        """part_number string, week_start date, quote_no bigint, line_count bigint,
+        max_quantity decimal(15,5)""",
+        key=(*WEEK, "quote_no"),
+    ),
     "demand": Table(
         """part_number string, week_start date, line_count bigint, quote_count bigint,
         max_quantity decimal(15,5)""",
         key=WEEK,
-    )
+    ),
 }
 
 
-def weekly_demand(lines: DataFrame) -> DataFrame:
-    """Lines, distinct requests and greatest quantity per part and week, of a table or a stream."""
-    dated = lines_with_part(lines).withColumn("week_start", week_start("received_at"))
-    # A stream cannot count distinct values, so each request is counted on its first appearance.
-    first_mentions = dated.select(*WEEK, "quote_no").dropDuplicates()
-    return (
-        dated.select(*WEEK, "line_no", "quantity")
-        .unionByName(first_mentions, allowMissingColumns=True)
-        .groupBy(*WEEK)
-        .agg(
-            *exprs(
-                "count(line_no) AS line_count",
-                "count(quote_no) AS quote_count",
-                "max(quantity) AS max_quantity",
-            )
-        )
-    )
-
-
 def start_demand(lines: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Keep the weekly demand in a table. A batch rewrites the weeks it adds to, however old."""
+    """Keep the lines, distinct requests and greatest quantity per part and week in a table.
+
+    A stream cannot count distinct values, so it totals the lines per request, which also merges
+    pasted copies before they are shuffled. A batch then adds up the requests of the weeks it
+    touches, however old they are.
+    """
     store = Store(lines.sparkSession, folder, TABLES)
-    return maintain(
-        weekly_demand(lines),
-        store,
-        lambda changed_weeks: store.upsert("demand", changed_weeks),
-        interval=interval,
-        output_mode="update",
+    requests = (
+        lines_with_part(lines)
+        .groupBy("part_number", week_start("received_at").alias("week_start"), "quote_no")
+        .agg(*exprs("count(*) AS line_count", "max(quantity) AS max_quantity"))
+    )
+    totals = exprs(
+        "sum(line_count) AS line_count",
+        "count(*) AS quote_count",
+        "max(max_quantity) AS max_quantity",
     )
 
+    def update_weeks(changed_requests: DataFrame) -> None:
+        weeks = store.upsert("requests", changed_requests).select(*WEEK).distinct()
+        store.upsert("demand", store.read("requests", weeks).groupBy(*WEEK).agg(*totals))
+
+    return maintain(requests, store, update_weeks, interval=interval, output_mode="update")
+
 
 def read_demand(spark: SparkSession, folder: str) -> DataFrame:
     """The weekly demand as of the last batch."""
