@@ -172,6 +172,16 @@ def lot_size_cost_curve(
     With the two, a quantity that was never built can be costed. A part needs ``least_jobs`` jobs
     in at least two lot sizes.
     """
+    # Doubles lose the slope when lot sizes are nearly equal, so it comes from exact integer sums.
+    # They stand in only for a part with so many jobs that those sums overflow.
+    x, y = (f"CAST({name} * 100000 AS decimal(18,0))" for name in ("quantity", "total_cost"))
+
+    def co_moment(a: str, b: str) -> str:
+        products = f"try_multiply(count(*), try_sum({a} * {b}))"
+        return f"double(try_subtract({products}, try_multiply(try_sum({a}), try_sum({b}))))"
+
+    exact_slope = f"try_divide({co_moment(x, y)}, {co_moment(x, x)})"
+    slope = f"coalesce({exact_slope}, regr_slope(total_cost, quantity))"
     return (
         facts.costed_jobs(erp, after=lookback.start)
         .groupBy("part_number")
@@ -180,8 +190,8 @@ def lot_size_cost_curve(
                 "count(*) AS job_count",
                 "min(quantity) AS min_qty",
                 "max(quantity) AS max_qty",
-                "regr_intercept(total_cost, quantity) AS lot_cost",
-                "regr_slope(total_cost, quantity) AS piece_cost",
+                f"(sum(total_cost) - {slope} * sum(quantity)) / count(*) AS lot_cost",
+                f"{slope} AS piece_cost",
             )
         )
         .where(f"job_count >= {least_jobs:d} AND min_qty < max_qty")

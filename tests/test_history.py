@@ -4,10 +4,11 @@ import re
 from datetime import datetime
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from quotewright import Erp, Lookback, TrimRule
-from quotewright.plans import average_cost, history, profile, profile_sql
+from quotewright.plans import average_cost, costs, history, profile, profile_sql
 from quotewright.plans.requests import part_keys
 from tests.builders import Shop, settings
 from tests.comparison import assert_matches_sql, final_plan, rows_of
@@ -69,6 +70,16 @@ def test_the_trim_rule_is_a_parameter(spark):
     ]
 
 
+def test_the_lot_size_curve_holds_for_nearly_equal_lots_and_for_huge_sums(spark):
+    shop = Shop().job("CLOSE", 100, quantity="9.99999")
+    shop.job("CLOSE", 2100, quantity=10).job("CLOSE", 2100, quantity=10)
+    for lot in [10**9, 9 * 10**9] * 2000:
+        shop.job("HUGE", 100 * lot, quantity=lot)
+    close, huge = rows_of(costs.lot_size_cost_curve(shop.erp(spark)))
+    assert close[-2:] == pytest.approx((2100 - 2e9, 2e8), rel=0, abs=1e-6)
+    assert huge[-1] == pytest.approx(100)
+
+
 def test_a_job_at_the_cut_off_is_listed_but_not_averaged(spark):
     shop = Shop().request("P").job("P", 1, "2020-06-24 11:59:59").job("P", 2, "2020-06-24 12:00")
     shop.job("P", 3, "2030-01-01", status="Closed  ")
