@@ -24,6 +24,10 @@ _TERM = r"[\p{L}\p{M}\p{N}]+"
 # Each sample is written as four hex digits, so different samples agree once in 65,536 times.
 _DIGITS = 4
 _SAMPLE_MASK = 16**_DIGITS - 1
+# The least ``a`` of a text is exponential, at the rate of its total weight. So among n terms it is
+# under 12 / n in all but 6 of a million samples, and a draw above that need not be worked out. In
+# those rare cases the sample is arbitrary, which disturbs less than the shortening to four digits.
+_HOPELESS = 12
 
 
 def fingerprint_texts(
@@ -37,12 +41,14 @@ def fingerprint_texts(
     Other columns are ignored, and an empty table gives an empty result.
     """
     inner = [f"key_{number}" for number in range(len(keys))]
-    terms = _weighted_terms(rows.select(*keys, "text").toDF(*inner, "text"), inner)
-    least = [F.expr(f"min({_ranked_sample(number)})") for number in range(samples)]
-    digits = F.transform(
-        F.array(*least), lambda sample: F.lpad(F.hex(sample.bitwiseAND(_SAMPLE_MASK)), _DIGITS, "0")
-    )
-    return terms.groupBy(*inner).agg(F.lower(F.array_join(digits, ""))).toDF(*keys, "fingerprint")
+    draws = _draws(_weighted_terms(rows.select(*keys, "text").toDF(*inner, "text"), inner), samples)
+    least = [F.expr(f"min(if(sample = {number}, draw, NULL))") for number in range(samples)]
+
+    def digits(draw: Column) -> Column:
+        return F.lpad(F.hex(F.coalesce(draw.bitwiseAND(_SAMPLE_MASK), F.lit(0))), _DIGITS, "0")
+
+    fingerprint = F.lower(F.array_join(F.transform(F.array(*least), digits), ""))
+    return draws.groupBy(*inner).agg(fingerprint).toDF(*keys, "fingerprint")
 
 
 def likeness(left: Expression, right: Expression) -> Column:
@@ -54,35 +60,51 @@ def likeness(left: Expression, right: Expression) -> Column:
 
 
 def _weighted_terms(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per distinct ``term`` (a hash) of each text, with its ``log_weight``."""
+    """One row per distinct ``term`` (a hash) of each text, numbered in ``run``, with its weight."""
     words = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(_TERM), 0)
+    hashes = F.sort_array(F.transform(words, lambda word: F.xxhash64(word)))
     # In the sorted hashes, the count of a term is the distance from its run's start to the next.
     # A text without terms gets one run, of the term 0.
     run_starts = """filter(sequence(0, greatest(size(hashes), 1)),
         i -> i = 0 OR i >= size(hashes) OR hashes[i] <> hashes[i - 1])"""
     return (
-        rows.select(*keys, F.sort_array(F.transform(words, lambda word: F.xxhash64(word))).alias("hashes"))
+        rows.select(*keys, hashes.alias("hashes"))
         .selectExpr(*keys, "hashes", f"{run_starts} AS starts")
         .selectExpr(*keys, "hashes", "starts", "explode(sequence(0, size(starts) - 2)) AS run")
+        .withColumn("count", F.expr("starts[run + 1] - starts[run]"))
+        .withColumn("weight", F.expr("if(count > 1, 1 + ln(count), 1)"))
+        .withColumn("bar", F.expr(f"{_HOPELESS} / (size(starts) - 1)"))
+        # Passing through a generator keeps these from being worked out again for every sample.
         .selectExpr(
             *keys,
-            "coalesce(get(hashes, starts[run]), 0) AS term",
-            "starts[run + 1] - starts[run] AS count",
+            "run",
+            f"""stack(1, coalesce(get(hashes, starts[run]), 0), if(count > 1, ln(weight), 0),
+                ln(bar), bar * weight) AS (term, log_weight, log_bar, scaled_bar)""",
         )
-        .selectExpr(*keys, "term", "coalesce(if(count > 1, ln(1 + ln(count)), 0), 0) AS log_weight")
     )
 
 
-def _ranked_sample(number: int) -> str:
-    """A term's draw as one number: ``ln a`` in the high bits, a hash of (term, t) in the low ones."""
+def _draws(terms: DataFrame, samples: int) -> DataFrame:
+    """Each term's ``draw`` for each ``sample`` that it may win: ``ln a``, then a hash of the pair.
 
-    def uniform(draw: int, part: int) -> str:
-        bits = f"shiftrightunsigned(xxhash64(term, {2 * number + draw}), {21 * part}) & {2**21 - 1}"
-        return f"((({bits}) + 0.5D) * {2.0**-21}D)"
+    A text's very first draw always stays, so that no text goes missing.
+    """
 
-    r, c = (f"-ln({uniform(draw, 0)} * {uniform(draw, 1)})" for draw in (0, 1))
-    b = uniform(0, 2)
-    t = f"floor(log_weight / {r} + {b})"
-    log_a = f"ln({c}) - {r} * ({t} - {b} + 1)"
-    sample = f"xxhash64(term, {t}, {number}) & {_SAMPLE_MASK}"
-    return f"shiftleft(floor(({log_a}) * {2**40}), {4 * _DIGITS}) | ({sample})"
+    def uniform(bits: str, part: int) -> str:
+        return f"((shiftrightunsigned({bits}, {16 * part}) & 65535) + 0.5D) * {2.0**-16}D"
+
+    bits = "xxhash64(term, sample)"
+    # A product of two uniform numbers is exp(-x) for an x from Gamma(2, 1).
+    for_r, for_c = (f"({uniform(bits, part)} * {uniform(bits, part + 1)})" for part in (0, 2))
+    pair = f"xxhash64(term, sample, t) & {_SAMPLE_MASK}"
+    return (
+        terms.withColumn("sample", F.explode(F.lit(list(range(samples)))))
+        # Without any logarithm, a >= c * exp(-r) / S >= (1 - exp(-c)) * exp(-r) / S.
+        .where(f"(1 - {for_c}) * {for_r} <= scaled_bar OR run + sample = 0")
+        .withColumn("r", F.expr(f"-ln({for_r})"))
+        .withColumn("b", F.expr(uniform("xxhash64(sample, term)", 0)))
+        .withColumn("t", F.expr("if(log_weight = 0, 0, floor(log_weight / r + b))"))
+        .withColumn("log_a", F.expr(f"ln(-ln({for_c})) - r * (t - b + 1)"))
+        .where("log_a <= log_bar OR run + sample = 0")
+        .withColumn("draw", F.expr(f"shiftleft(floor(log_a * {2**40}), {4 * _DIGITS}) | ({pair})"))
+    )
