@@ -54,6 +54,7 @@ class Element:
     chars: int = 0
     link_chars: int = 0
     points: float = 0.0
+    own_points: float = 0.0
 
 
 class Block(NamedTuple):

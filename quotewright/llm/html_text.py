@@ -5,6 +5,8 @@ with every level. An element's score is its points, discounted by the share of i
 links. The best container is kept, with those of its siblings that read like part of it.
 """
 
+from collections import Counter
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +18,12 @@ from quotewright.llm.words import map_texts
 _COMMAS = ",，、،"
 _LEVEL_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _ARTICLE_BONUS = 25
+# The paragraphs that stand beside the title count this many times more.
+_TITLE_BONUS = 2
 _SIBLING_SHARE = 0.2
-_LEAST_SIBLING_SCORE = 10
+_LEAST_SIBLING_POINTS = 10
 _MOSTLY_LINKS = 0.5
+_CELLS = PARAGRAPHS | {"td", "th"}
 _PROSE = PARAGRAPHS | {"ul", "ol", "dl", "table", "blockquote", "figure"}
 
 
@@ -27,7 +32,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Blocks are joined by line feeds in page order, with character references decoded and white space
     collapsed. A null or empty page, or one without an article, gives an empty text. Of containers
-    that tie, the first wins. Each row stands alone, so repeated rows repeat and nothing is shuffled.
+    that tie, the first to open wins. Each row stands alone, so repeated rows repeat and nothing is shuffled.
     Other columns are ignored, and an empty table gives an empty result.
     """
 
@@ -49,32 +54,55 @@ def html_extraction_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def main_text(html: str) -> str:
     """The article of one page."""
     elements, blocks = read_page(html)
-    furniture = _with_descendants(_furniture(elements, blocks), elements)
+    titled = _with_ancestors({element for element in elements if element.tag == "h1"}, elements)
+    furniture = _with_descendants(_furniture(elements, blocks, titled), elements)
     blocks = [block for block in blocks if block.element not in furniture]
     _tally(elements, blocks)
-    candidates = [element for element in elements if element.points and not _is_menu(element)]
+    candidates = [element for element in elements if element.points]
     if not candidates:
         return ""
-    best = _whole_article(max(candidates, key=_score))
+    # An article element with the title in it leaves no doubt about where to look.
+    declared = {element for element in candidates if element.tag == "article" and element in titled}
+    inside = _with_descendants(declared or {elements[0]}, elements)
+    headed = {block.element.parent for block in blocks if block.element.tag == "h1"}
+    best = _whole_article(
+        max(filter(inside.__contains__, candidates), key=lambda e: _score(e, headed=e in headed))
+    )
     chosen = {best, *(element for element in elements if _continues(best, element))}
     kept = _with_descendants(chosen, elements)
-    kept -= _with_descendants({element for element in kept - chosen if _is_menu(element)}, elements)
+    kept -= _with_descendants(_menus(elements, blocks) & kept - chosen, elements)
     return "\n".join(block.text for block in blocks if block.element in kept)
 
 
-def _furniture(elements: list[Element], blocks: list[Block]) -> set[Element]:
+def _furniture(elements: list[Element], blocks: list[Block], titled: set[Element]) -> set[Element]:
     """What is marked as furniture, except a form or frame that wraps the title and most text."""
-    _tally(elements, blocks)
-    titled = set()
-    for element in reversed(elements[1:]):
-        if element.tag in ("h1", "main") or element in titled:
-            titled.update((element, element.parent))
-    wrappers = {e for e in titled if e.tag != "header" and 2 * e.chars > elements[0].chars}
     marked = {element for element in elements if element.furniture}
     covered = _with_descendants(marked, elements)
     if any(element.promising and element not in covered for element in elements):
         return marked
-    return marked - wrappers
+    _tally(elements, blocks)
+    return marked - {e for e in titled if e.tag != "header" and 2 * e.chars > elements[0].chars}
+
+
+def _menus(elements: list[Element], blocks: list[Block]) -> set[Element]:
+    """The containers that are mostly links, not counting the menus inside them."""
+    excess, menus = Counter(), set()
+    for block in blocks:
+        excess[block.element] += block.link_chars - _MOSTLY_LINKS * len(block.text)
+    for element in reversed(elements[1:]):
+        if excess[element] > 0 and element.tag not in _CELLS:
+            menus.add(element)
+        else:
+            excess[element.parent] += excess[element]
+    return menus
+
+
+def _with_ancestors(leaves: set[Element], elements: list[Element]) -> set[Element]:
+    found = set(leaves)
+    for element in reversed(elements[1:]):
+        if element in found:
+            found.add(element.parent)
+    return found
 
 
 def _with_descendants(tops: set[Element], elements: list[Element]) -> set[Element]:
@@ -87,12 +115,14 @@ def _with_descendants(tops: set[Element], elements: list[Element]) -> set[Elemen
 
 def _tally(elements: list[Element], blocks: list[Block]) -> None:
     for element in elements:
-        element.chars = element.link_chars = element.points = 0
+        element.chars = element.link_chars = element.points = element.own_points = 0
     for element, text, link_chars in blocks:
         element.chars += len(text)
         element.link_chars += link_chars
         points = min(len(text) / 25, 1) + min(len(text) // 100, 3) + sum(map(text.count, _COMMAS))
+        points *= 1 - link_chars / len(text)
         ancestor = element.parent if element.tag in PARAGRAPHS else element
+        ancestor.own_points += points
         for share in _LEVEL_SHARES:
             ancestor.points += points * share
             if not (ancestor := ancestor.parent):
@@ -102,19 +132,15 @@ def _tally(elements: list[Element], blocks: list[Block]) -> None:
         element.parent.link_chars += element.link_chars
 
 
-def _score(element: Element) -> float:
-    return (element.points + _ARTICLE_BONUS * element.promising) * (1 - _link_density(element))
+def _score(element: Element, headed: bool) -> float:
+    bonus = _ARTICLE_BONUS * element.promising + _TITLE_BONUS * headed * element.own_points
+    return (element.points + bonus) * (1 - _link_density(element))
 
 
 def _link_density(element: Element) -> float:
     return element.link_chars / max(element.chars, 1)
 
 
-def _is_menu(element: Element) -> bool:
-    is_cell = element.tag in PARAGRAPHS or element.tag in ("td", "th")
-    return not is_cell and _link_density(element) > _MOSTLY_LINKS
-
-
 def _whole_article(best: Element) -> Element:
     """The article that the best container is a section of, or else its outermost bare wrapper."""
     ancestor = best
@@ -134,8 +160,9 @@ def _continues(best: Element, other: Element) -> bool:
     alike = (other.tag, other.classes) == (best.tag, best.classes)
     if alike and (best.classes or best.tag == "section") and best.tag != "article":
         return True
-    strong = _score(other) >= max(_LEAST_SIBLING_SCORE, _SIBLING_SHARE * _score(best))
     if best.promising:
         # The page has named its article, so what lies beside it has to be named so as well.
         return other.promising and other.points >= _SIBLING_SHARE * best.points
-    return strong or other.tag in _PROSE
+    # Only its own paragraphs count, as a thread of comments has each in a box of its own.
+    enough = max(_LEAST_SIBLING_POINTS, _SIBLING_SHARE * best.points)
+    return other.own_points >= enough or other.tag in _PROSE
