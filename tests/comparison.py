@@ -3,12 +3,13 @@
 import csv
 import math
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
-from pyspark.sql import DataFrame
-
-from quotewright.sources.schemas import TABLES
+from pyspark.sql import DataFrame, DataFrameWriter
 
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -16,10 +17,9 @@ SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_nt
 def open_duckdb(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process connection with a view for each table of the folder."""
     connection = duckdb.connect()
-    for table in TABLES:
-        path = Path(data_dir, f"{table}.parquet")
+    for path in Path(data_dir).glob("*.parquet"):
         pattern = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{pattern}')")
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{pattern}')")
     return connection
 
 
@@ -35,6 +35,24 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
 
 
+def first_plan(frame: DataFrame) -> str:
+    """The physical plan that Spark would start the frame with."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def working_tables() -> Iterator[list[DataFrame]]:
+    """Collects what is written to Parquet inside the block: one frame for each pass."""
+    written, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        written.append(writer._df)
+        return write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", record):
+        yield written
+
+
 def read_csv_folder(folder: Path) -> list[dict[str, str]]:
     """The records of a folder of CSV files as another program would read them, in file order."""
     records = []

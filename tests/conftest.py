@@ -12,23 +12,47 @@ from tests import odd_tables
 from tests.builders import write_folder
 
 _OUTCOME = pytest.StashKey[Future]()
+_SESSIONS = {"spark", "at_scale"}
+_SHARED = _SESSIONS | set("data_dir small_dir empty_dir odd_rows odd_dir tmp_path_factory".split())
+
+
+def _fixtures_of(case) -> set[str]:
+    return set(signature(case.function).parameters) - set(_parameters_of(case))
+
+
+def _parameters_of(case) -> dict:
+    return case.callspec.params if hasattr(case, "callspec") else {}
+
+
+def _is_sociable(case) -> bool:
+    needs = _fixtures_of(case) - {"tmp_path"}
+    is_plain = not any(map(case.get_closest_marker, ("alone", "hypothesis")))
+    return is_plain and needs <= _SHARED and not needs.isdisjoint(_SESSIONS)
 
 
 @pytest.hookimpl(tryfirst=True)
 def pytest_pyfunc_call(pyfuncitem):
-    """Run the selected cases of a ``side_by_side`` test at once, and report each by itself.
+    """Run the Spark tests of a module side by side, and report each by itself.
 
-    One small query leaves most cores idle. Such a test may only use session-wide fixtures.
+    One small query leaves most cores idle. A test runs alone if it is marked so, or if it uses any
+    fixture but ``tmp_path`` and the shared ones.
     """
-    if not pyfuncitem.get_closest_marker("side_by_side"):
+    if not _is_sociable(pyfuncitem):
         return None
+
+    def fixture(name: str):
+        if name == "tmp_path":
+            return fixture("tmp_path_factory").mktemp("case")
+        return pyfuncitem._request.getfixturevalue(name)
+
     if _OUTCOME not in pyfuncitem.stash:
-        test = pyfuncitem.function
-        fixtures = {name: pyfuncitem.funcargs[name] for name in signature(test).parameters}
-        with ThreadPoolExecutor(4) as pool:
+        with ThreadPoolExecutor(5) as pool:
             for case in pyfuncitem.session.items:
-                if case.function is test:
-                    case.stash[_OUTCOME] = pool.submit(test, **fixtures | case.callspec.params)
+                if case.module is pyfuncitem.module and _is_sociable(case):
+                    fixtures = {name: fixture(name) for name in _fixtures_of(case)}
+                    case.stash[_OUTCOME] = pool.submit(
+                        case.function, **fixtures, **_parameters_of(case)
+                    )
     pyfuncitem.stash[_OUTCOME].result()
     return True
 
