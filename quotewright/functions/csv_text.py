@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from quotewright.functions.columns import Expression, as_column
 
-_QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
+_OPEN_FIELD = r'"(?:[^"]++|"")*+'
+_QUOTED_FIELD = f'{_OPEN_FIELD}"'
 _BARE_FIELD = r'(?!")(?:[^,\r\n]++|\r(?!\n))*+'
 _FIELD = f"(?>{_QUOTED_FIELD}|{_BARE_FIELD})"
 _RECORD = f"{_FIELD}(?:,{_FIELD})*+"
@@ -30,6 +31,11 @@ def is_well_quoted(text: Expression) -> Column:
     return as_column(text).rlike(rf"\A(?:{_RECORD}{_LINE_END})*+\z")
 
 
+def ends_open(line: Expression) -> Column:
+    """Whether a line that starts a record ends inside a quoted field."""
+    return as_column(line).rlike(rf"\A(?:{_FIELD},)*+{_OPEN_FIELD}\z")
+
+
 def records(text: Expression) -> Column:
     """The records of a well-quoted text, without line ends. Empty lines are skipped."""
     lines = F.regexp_extract_all(as_column(text), F.lit(rf"\G({_RECORD}){_LINE_END}"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotewright.jobs.feeds import in_runs
+from quotewright.operators import merges
 from quotewright.operators.sliced_window import last_before, next_values, over_groups, running_sum
 from quotewright.sources.erp import Erp
 from quotewright.sources.scratch import scratch_path, scratch_scope
@@ -16,11 +17,13 @@ TABLES = {
         """part_number string, revision string, facility string, changed_at timestamp_ntz,
         change_id bigint, standard_cost decimal(17,5)""",
         key=(*ITEM, "changed_at"),
+        together="part_number",
     ),
     "periods": Table(
         """part_number string, revision string, facility string, version int,
         valid_from timestamp_ntz, valid_to timestamp_ntz, standard_cost decimal(17,5)""",
         key=(*ITEM, "version"),
+        together="part_number",
     ),
 }
 
@@ -57,9 +60,10 @@ def open_history(spark: SparkSession, folder: str) -> Store:
 def merge_entries(history: Store, entries: DataFrame) -> None:
     """Add normalized log entries in any order, and rebuild the periods of the items they change."""
     with scratch_scope(history.spark), history.commit():
-        applied = history.keep_newest("entries", entries, version=["change_id"])
+        applied = merges.keep_newest(history, "entries", entries, version=["change_id"])
         items = applied.select(*ITEM).distinct()
-        history.rewrite("periods", items, cost_periods(history.read("entries", items)))
+        periods = cost_periods(merges.matching(history, "entries", items))
+        merges.rewrite(history, "periods", items, periods)
 
 
 def cost_periods_query(spark: SparkSession, data_dir: str) -> DataFrame:

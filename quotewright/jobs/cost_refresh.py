@@ -1,5 +1,6 @@
 """Stored average costs, refreshed for just the parts that job changes touch."""
 
+from dataclasses import asdict
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,26 +8,29 @@ from pyspark.sql import functions as F
 
 from quotewright.errors import InputError
 from quotewright.functions.money import COST_BUCKETS, total_cost, unit_cost
-from quotewright.operators.joins import narrow, restrict
+from quotewright.operators import merges
+from quotewright.operators.joins import restrict
 from quotewright.plans import facts
 from quotewright.plans.average_cost import cost_sample, eligible_jobs, newest_jobs, trimmed_averages
 from quotewright.settings import Lookback, TrimRule
 from quotewright.sources.erp import Erp
-from quotewright.sources.scratch import materialize_counted, scratch_path, scratch_scope
-from quotewright.sources.store import Store, Table
+from quotewright.sources.scratch import materialize, scratch_path, scratch_scope
+from quotewright.sources.store import Store, Table, number_range
+
+_CHANGE = """job_no string, change_id bigint, op string, part_number string, revision string,
+    status string, quantity decimal(15,5), released_at timestamp_ntz, """ + ", ".join(
+    f"{bucket} decimal(17,5)" for bucket in COST_BUCKETS
+)
 
 TABLES = {
     "averages": Table(
         "part_number string, revision string, average_cost decimal(28,6), job_count bigint",
         key=("part_number", "revision"),
+        together="part_number",
     ),
     # The deciding change of every job that has changed since the ERP tables were extracted.
-    "changes": Table(
-        """job_no string, change_id bigint, op string, part_number string, revision string,
-        status string, quantity decimal(15,5), released_at timestamp_ntz, """
-        + ", ".join(f"{bucket} decimal(17,5)" for bucket in COST_BUCKETS),
-        key=("job_no",),
-    ),
+    "changes": Table(_CHANGE, key=("job_no",), together=number_range("job_no")),
+    "changes_by_part": Table(_CHANGE, key=("part_number", "job_no"), together="part_number"),
 }
 
 
@@ -37,13 +41,13 @@ class AverageCostTable:
         self.erp = erp.require(*facts.JOB_TABLES)
         self.store = Store(erp.spark, folder, TABLES)
 
-    def initialize(self, lookback: Lookback = Lookback()) -> None:
-        """Compute all averages once. The cut-off is recorded, and every refresh keeps to it."""
+    def initialize(self, lookback: Lookback = Lookback(), rule: TrimRule = TrimRule()) -> None:
+        """Compute all averages once. Every refresh keeps to this cut-off and this rule."""
         if self.store.version:
             return
-        sample = cost_sample(self.erp, self.store.pin("after", lookback.start))
-        with self.store.commit():
-            self.store.replace("averages", trimmed_averages(sample))
+        sample = cost_sample(self.erp, self.store.pin("after", lookback.start), rule)
+        with self.store.commit(rule=asdict(rule)):
+            self.store.replace("averages", trimmed_averages(sample, rule))
 
     def refresh(self, changes: DataFrame) -> DataFrame:
         """Apply normalized job changes, and return every average before and after.
@@ -55,34 +59,31 @@ class AverageCostTable:
             raise InputError("Initialize the averages before refreshing them")
         before = self.read()
         with scratch_scope(self.erp.spark), self.store.commit():
-            applied = self.store.keep_newest("changes", changes, version=["change_id"])
+            applied = merges.keep_newest(self.store, "changes", changes, version=["change_id"])
+            changed = merges.refile(self.store, "changes_by_part", applied, "part_number")
             extracted = self.erp.jobs.join(applied.where("replaced IS NULL"), "job_no", "left_semi")
-            touched, count = materialize_counted(
-                applied.selectExpr("explode(array(part_number, replaced.part_number)) part_number")
-                .unionByName(extracted.select("part_number"))
-                .dropna()
-                .distinct()
-            )
-            if count:
-                self.store.rewrite("averages", touched, trimmed_averages(self._sample(touched)))
+            parts = materialize(changed.union(extracted.select("part_number")).dropna().distinct())
+            merges.rewrite(self.store, "averages", parts, self._averages(parts))
         return compare_averages(before, self.read())
 
     def read(self) -> DataFrame:
         """The stored averages."""
         return self.store.read("averages")
 
-    def _sample(self, parts: DataFrame) -> DataFrame:
+    def _averages(self, parts: DataFrame) -> DataFrame:
         after = datetime.fromisoformat(self.store.notes["after"])
-        changes = self.store.read("changes")
-        extracted = narrow(eligible_jobs(self.erp.jobs, after), parts)
-        unchanged = extracted.join(changes, "job_no", "left_anti")
+        rule = TrimRule(**self.store.notes["rule"])
+        extracted = materialize(restrict(eligible_jobs(self.erp.jobs, after), parts))
+        superseding = merges.near(self.store, "changes", extracted)
+        unchanged = extracted.join(superseding, "job_no", "left_anti")
+        changes = merges.matching(self.store, "changes_by_part", parts).where("op <> 'D'")
         # In the feed, six null costs stand for a job without a cost row.
-        costed = changes.where("op <> 'D'").dropna(how="all", subset=COST_BUCKETS)
-        changed = restrict(eligible_jobs(costed, after), parts)
+        changed = eligible_jobs(changes.dropna(how="all", subset=COST_BUCKETS), after)
         current = facts.with_costs(self.erp, unchanged, "inner").unionByName(
             changed.withColumn("total_cost", total_cost()), allowMissingColumns=True
         )
-        return newest_jobs(current, TrimRule().newest).withColumn("unit_cost", unit_cost())
+        sample = newest_jobs(current, rule.newest).withColumn("unit_cost", unit_cost())
+        return trimmed_averages(sample, rule)
 
 
 def compare_averages(old: DataFrame, new: DataFrame) -> DataFrame:

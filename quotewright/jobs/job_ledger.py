@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotewright.errors import InputError
 from quotewright.jobs.feeds import in_runs
+from quotewright.operators import merges
 from quotewright.plans import facts
 from quotewright.sources.erp import Erp
 from quotewright.sources.schemas import conform
-from quotewright.sources.scratch import scratch_path
-from quotewright.sources.store import Store, Table
+from quotewright.sources.scratch import scratch_path, scratch_scope
+from quotewright.sources.store import Store, Table, number_range
 
 # A deleted job stays as a marked row, so that a late update cannot bring it back.
 TABLES = {
@@ -18,6 +19,7 @@ TABLES = {
         fmatlact decimal(17,5), fovhdact decimal(17,5), fsetupact decimal(17,5),
         fsubact decimal(17,5), fothract decimal(17,5), last_change_id bigint, deleted boolean""",
         key=("fjobno",),
+        together=number_range("fjobno"),
     )
 }
 
@@ -38,7 +40,7 @@ class JobLedger:
             self.store.replace("jobs", rows.selectExpr("*", "NULL last_change_id", "false deleted"))
 
     def merge(self, changes: DataFrame) -> None:
-        """Apply rows of the feed as stored. Only the jobs they change are written.
+        """Apply rows of the feed as stored. Only the partitions of their jobs are read and written.
 
         A job's highest ``change_id`` decides, so repeats and late arrivals do no harm.
         """
@@ -47,8 +49,8 @@ class JobLedger:
         rows = _verbatim("job_changes", changes).selectExpr(
             "*", "change_id AS last_change_id", "op = 'D' AS deleted"
         )
-        with self.store.commit():
-            self.store.keep_newest("jobs", rows, version=["last_change_id"])
+        with scratch_scope(self.store.spark), self.store.commit():
+            merges.keep_newest(self.store, "jobs", rows, version=["last_change_id"])
 
     def read(self) -> DataFrame:
         """The jobs that exist now."""

@@ -10,7 +10,7 @@ from quotewright.sources import rfq_csv
 from quotewright.sources.erp import Erp
 from quotewright.sources.files import child
 from quotewright.sources.formats import write_and_reopen, write_dataset
-from quotewright.sources.scratch import materialize, scratch_path
+from quotewright.sources.scratch import scratch_path
 
 
 def write_part_match(erp: Erp, folder: str) -> DataFrame:
@@ -28,14 +28,11 @@ def write_file_matches(
     A part is matched once, however many files name it.
     """
     erp.require("inmast", "soitem")
-    parsed = materialize(
-        rfq_csv.parse_files(files, key_column).selectExpr(
-            "file_id", "file_name", "status", "reason", "array_distinct(parts) AS parts"
-        )
-    )
-    usable = F.col("status") == rfq_csv.OK
-    write_dataset(parsed.where(~usable).drop("parts"), child(folder, "rejected"), "csv")
-    wanted = parsed.where(usable).selectExpr("file_id", "explode(parts) AS FPARTNO")
+    parsed = rfq_csv.parse_files(files, key_column)
+    unusable = parsed.verdicts.where(F.col("status") != rfq_csv.OK)
+    listed = unusable.select("file_id", "file_name", "status", "reason")
+    write_dataset(listed, child(folder, "rejected"), "csv")
+    wanted = parsed.parts.toDF("file_id", "FPARTNO").distinct()
     matches = part_match(erp, wanted.selectExpr("FPARTNO AS part_number").distinct())
     by_file = lookup(wanted, matches, ["FPARTNO"], "inner").select("file_id", *matches.columns)
     return write_and_reopen(by_file, child(folder, "matches"), "csv")

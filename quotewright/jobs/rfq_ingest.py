@@ -1,8 +1,9 @@
 """Loading RFQ files of any layout into one stored table of lines."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from quotewright.operators import merges
+from quotewright.operators.joins import restrict
 from quotewright.session import map_concurrently
 from quotewright.settings import DEFAULT_KEY_COLUMN
 from quotewright.sources import rfq_csv
@@ -20,7 +21,7 @@ TABLES = {
         description string, quantity_text string, quantity decimal(15,5)"""
     ),
     "quarantine": QUARANTINE,
-    "files": Table("file_id bigint, file_name string, status string"),
+    "files": Table("file_id bigint, file_name string, status string", together="file_id div 1000"),
 }
 
 
@@ -35,18 +36,14 @@ def ingest_files(inbox: Store, files: DataFrame, key_column: str = DEFAULT_KEY_C
     ``files`` is the table of waiting files, or a folder read with ``rfq_csv.read_csv_files``. A
     file is loaded whole or not at all; a rejected one is kept with its reason for someone to mend.
     """
-    unseen = files.join(inbox.read("files").select("file_id"), "file_id", "left_anti")
-    rejected = ~F.col("status").isin(*rfq_csv.READABLE)
     with scratch_scope(inbox.spark):
-        parsed, count = materialize_counted(
-            rfq_csv.parse_files(unseen, key_column)
-            .withColumn("csv_text", F.when(rejected, F.col("csv_text")))
-            .drop("parts")
-        )
+        parsed = rfq_csv.parse_files(files, key_column)
+        loaded = merges.near(inbox, "files", parsed.verdicts)
+        new, count = materialize_counted(parsed.verdicts.join(loaded, "file_id", "left_anti"))
         additions = {
-            "lines": rfq_csv.file_lines(parsed, key_column),
-            "quarantine": parsed.where(rejected),
-            "files": parsed,
+            "lines": restrict(parsed.lines, new.select("file_id")),
+            "quarantine": restrict(parsed.rejected, new.select("file_id")),
+            "files": new,
         }
         if count:
             with inbox.commit():

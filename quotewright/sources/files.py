@@ -1,6 +1,7 @@
 """Small control files, on whichever Hadoop-compatible file system a path names."""
 
 import json
+import re
 import uuid
 from typing import Any
 
@@ -32,10 +33,26 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    """The size of a single file in bytes; 0 for a folder, a pattern or a missing path."""
-    file_system, location = resolve(spark, path)
-    return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else 0
+def escaped(path: str) -> str:
+    """The pattern that matches this one path, brackets and all."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def as_pattern(spark: SparkSession, path: str) -> str:
+    """What to give Spark's readers: a path that exists means itself, any other may be a pattern."""
+    return escaped(path) if exists(spark, path) else path
+
+
+def underscored_files(spark: SparkSession, path: str) -> list[str]:
+    """The URIs of the files named ``_...`` that a file, folder or pattern stands for."""
+    file_system, _ = resolve(spark, path)
+    named = spark._jvm.org.apache.hadoop.fs.GlobFilter("_*")
+    pattern = as_pattern(spark, path)
+    found = (
+        file_system.globStatus(resolve(spark, glob)[1], named) or ()
+        for glob in (pattern, child(pattern, "_*"))
+    )
+    return [s.getPath().toUri().toString() for statuses in found for s in statuses if s.isFile()]
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -2,83 +2,88 @@
 
 A file is comma-separated text with a header. Its columns may come in any order, and only the one
 with the part numbers is required. Everything is kept as text, so ``0047`` and ``NA`` stay parts.
+
+Wherever a job takes ``files``, they are rows of the table of waiting files, each with its whole
+``csv_text``, or files on disk as ``read_csv_files`` returns them.
 """
 
-from pyspark.errors import AnalysisException
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotewright.errors import InputError
 from quotewright.functions import csv_text
 from quotewright.functions.codes import normalize_code
+from quotewright.functions.columns import exprs
+from quotewright.operators.joins import lookup, restrict
+from quotewright.operators.sliced_window import over_groups, running_sum
 from quotewright.settings import DEFAULT_KEY_COLUMN
+from quotewright.sources import csv_records
 from quotewright.sources.erp import Erp
-from quotewright.sources.files import file_size
-from quotewright.sources.scratch import materialize, materialize_measured
+from quotewright.sources.scratch import materialize
 
 OK = "OK"
 NO_PARTS = "NO_PARTS"
 EMPTY = "EMPTY"
 MALFORMED = "MALFORMED"
 MISSING_COLUMN = "MISSING_COLUMN"
+HIDDEN = "HIDDEN"
 
 # Files with these statuses can be loaded; the others are rejected.
 READABLE = (OK, NO_PARTS)
 
-SPLIT_ABOVE_BYTES = 16 * 1024**2
-_WHOLE_FILE_LIMIT = 256 * 1024**2
 
-_OPTIONAL_COLUMNS = {
-    "revision": "revision",
-    "description": "description",
-    "quantity_text": "quantity",
-}
+@dataclass(frozen=True)
+class ParsedFiles:
+    """Checked files. No file can fail the job or affect another."""
 
+    verdicts: DataFrame
+    """Each ``file_id`` and ``file_name`` with its ``status``, the ``reason`` for any but OK and a
+    ``digest`` of the content. Unless it is OK or lies on disk, it also has its ``csv_text``."""
+    lines: DataFrame
+    """The records of the readable files by ``record_no``. Fields are kept as typed by the buyer;
+    empty and absent ones are null."""
 
-def parse_files(files: DataFrame, key_column: str = DEFAULT_KEY_COLUMN) -> DataFrame:
-    """Split each ``csv_text`` and check it. No file can fail the job or affect another.
+    @property
+    def rejected(self) -> DataFrame:
+        """The verdicts on the files that cannot be loaded."""
+        return self.verdicts.where(~F.col("status").isin(*READABLE))
 
-    Adds ``status``, the ``reason`` for any status but OK, the ``header``, the ``body`` as records
-    of still quoted fields, and the normalized non-blank ``parts`` with their repeats.
-    """
-    text = csv_text.without_byte_order_mark("csv_text")
-    cells = F.when(
-        csv_text.is_well_quoted(text), F.transform(csv_text.records(text), csv_text.fields)
-    )
-    # Passing the cells through a generator keeps the optimizer from repeating the split in every
-    # expression and filter that uses them.
-    split = files.select("*", F.explode(F.array(cells)).alias("cells")).withColumns(
-        {
-            "header": F.transform(F.expr("get(cells, 0)"), csv_text.unquote),
-            "body": F.expr("slice(cells, 2, size(cells))"),
-        }
+    @property
+    def parts(self) -> DataFrame:
+        """The ``file_id`` and normalized ``part_number`` of every line that names one."""
+        named = self.lines.select("file_id", normalize_code("part_number").alias("part_number"))
+        return named.where("part_number <> ''")
+
+
+def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """A file, folder or pattern of CSV files. A file's id will be a hash of its path."""
+    return csv_records.read_lines(spark, str(path))
+
+
+def parse_files(files: DataFrame, key_column: str = DEFAULT_KEY_COLUMN) -> ParsedFiles:
+    """Split and check every file once, into working tables."""
+    if "csv_text" not in files.columns:
+        return _parse_lines(files, key_column)
+    kept_text = F.when(F.col("status") != OK, F.col("csv_text"))
+    parsed = materialize(
+        _split_texts(files, key_column)
+        .withColumns({"digest": F.sha2("csv_text", 256), "csv_text": kept_text})
+        .drop("parts")
     )
-    keys = F.transform("body", lambda record: normalize_code(_cell(record, key_column)))
-    has_key = F.array_contains("header", key_column)
-    columns_found = F.concat(
-        F.lit(f"no column {key_column}; it has: "), F.array_join("header", ", ")
+    lines = (
+        parsed.where(F.col("status").isin(*READABLE))
+        .selectExpr("file_id", "header", "posexplode(body) AS (position, record)")
+        .select("file_id", F.expr("position + 1L AS record_no"), *_line_columns(key_column))
     )
-    findings = [
-        (F.expr("cells IS NULL"), MALFORMED, "a quote is left open or is followed by text"),
-        (F.expr("size(cells) = 0"), EMPTY, "it holds no record"),
-        (
-            F.expr("exists(body, record -> size(record) > size(cells[0]))"),
-            MALFORMED,
-            "a record has more fields than the header",
-        ),
-        (~has_key, MISSING_COLUMN, columns_found),
-        (F.expr("size(parts) = 0"), NO_PARTS, "no record names a part"),
-    ]
-    status = F.coalesce(*(F.when(test, code) for test, code, _ in findings), F.lit(OK))
-    reason = F.coalesce(*(F.when(test, words) for test, _, words in findings))
-    with_parts = split.withColumn("parts", F.filter(keys, lambda part: part != ""))
-    return with_parts.withColumns({"status": status, "reason": reason}).drop("cells")
+    return ParsedFiles(parsed.drop("header", "body"), lines)
 
 
-def validate_files(files: DataFrame, key_column: str = DEFAULT_KEY_COLUMN) -> DataFrame:
-    """Each file's status and reason and, if it is readable, its records and distinct parts."""
+def validate_files(texts: DataFrame, key_column: str = DEFAULT_KEY_COLUMN) -> DataFrame:
+    """Each ``csv_text``'s status and reason and, if readable, its records and distinct parts."""
     readable = F.col("status").isin(*READABLE)
-    return parse_files(files, key_column).select(
+    return _split_texts(texts, key_column).select(
         "file_id",
         "file_name",
         "status",
@@ -88,64 +93,24 @@ def validate_files(files: DataFrame, key_column: str = DEFAULT_KEY_COLUMN) -> Da
     )
 
 
-def file_lines(parsed: DataFrame, key_column: str = DEFAULT_KEY_COLUMN) -> DataFrame:
-    """The records of the readable ones among parsed files, numbered in file order.
-
-    Fields are kept as typed by the buyer; empty and absent ones are null.
-    """
-    return (
-        parsed.where(F.col("status").isin(*READABLE))
-        .selectExpr("file_id", "header", "posexplode(body) AS (position, record)")
-        .select("file_id", F.expr("position + 1L AS record_no"), *_line_columns(key_column))
-    )
-
-
-def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
-    """A file, folder or pattern of CSV files as ``file_id``, ``file_name`` and ``csv_text``.
-
-    The id is a hash of the path, so it is the same in every run. ``file_no`` numbers the files of
-    this listing by path.
-    """
-    contents = _read_text(spark, path, wholetext=True)
-    # The scan skips files of zero bytes, yet they have to be reported; the listing has them.
-    listing = spark.createDataFrame(
-        list(enumerate(sorted(contents.inputFiles()))), "file_no bigint, path string"
-    )
-    texts = contents.selectExpr("input_file_name() AS path", "value")
-    return listing.join(texts, "path", "left").selectExpr(
-        "xxhash64(path) AS file_id",
-        "url_decode(replace(substring_index(path, '/', -1), '+', '%2B')) AS file_name",
-        "coalesce(value, '') AS csv_text",
-        "file_no",
-    )
-
-
 def read_rfq_csv(spark: SparkSession, path: str, key_column: str = DEFAULT_KEY_COLUMN) -> DataFrame:
     """An RFQ from one or more CSV files, as a table whose ``line_no`` follows the input order.
 
-    Raises ``InputError`` if a file is missing, empty or malformed, or lacks ``key_column``. The
-    files of a folder are read in parallel. A large single file is split over the cluster, unless
-    quoted fields span its lines: then only reading from the start tells where a record begins.
+    Raises ``InputError`` if a file is missing, empty, hidden or malformed, or lacks ``key_column``.
     """
-    size = file_size(spark, path)
-    if size > SPLIT_ABOVE_BYTES and (lines := _read_in_blocks(spark, path, key_column)) is not None:
-        return lines
-    if size > _WHOLE_FILE_LIMIT:
-        raise InputError(f"An RFQ file as large as {path} needs one well-formed record per line")
-    parsed, found = materialize_measured(
-        parse_files(read_csv_files(spark, path), key_column).drop("csv_text", "parts"),
-        files=F.expr("count(*)"),
-        rejection=F.min(
-            F.when(~F.col("status").isin(*READABLE), F.concat_ws(": ", "file_name", "reason"))
-        ),
-    )
-    if not found["files"]:
+    parsed = parse_files(read_csv_files(spark, path), key_column)
+    complaint = F.when(~F.col("status").isin(*READABLE), F.concat_ws(": ", "file_name", "reason"))
+    count, rejection = parsed.verdicts.select(F.count("*"), F.min(complaint)).first()
+    if not count:
         raise InputError(f"There is no RFQ file in {path}")
-    if found["rejection"]:
-        raise InputError(f"Cannot use RFQ file {found['rejection']}")
-    lines = file_lines(parsed.withColumn("file_id", F.col("file_no")), key_column)
-    numbered = lines.selectExpr("shiftleft(file_id, 32) + record_no AS line_no", "*")
-    return materialize(numbered.drop("file_id", "record_no"))
+    if rejection:
+        raise InputError(f"Cannot use RFQ file {rejection}")
+    listing = parsed.verdicts.selectExpr("file_id", "path", "0 AS listing")
+    numbers = over_groups(listing, ["listing"], ["path"], file_no=running_sum("1"))
+    return lookup(parsed.lines, numbers, ["file_id"], "inner").select(
+        F.expr("shiftleft(file_no - 1, 32) + record_no AS line_no"),
+        *parsed.lines.drop("file_id", "record_no").columns,
+    )
 
 
 def rfq_file_validation_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,36 +118,103 @@ def rfq_file_validation_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_files(Erp.from_folder(spark, data_dir).rfq_files).drop("reason")
 
 
-def _read_in_blocks(spark: SparkSession, path: str, key_column: str) -> DataFrame | None:
-    """The lines of one file read in parallel, or None unless each line is a sound record."""
-    # The blocks of one file become partitions in file order, so the increasing id follows it.
-    lines = (
-        _read_text(spark, path, lineSep="\n")
-        .select(F.regexp_replace("value", r"\r\z", "").alias("csv_text"))
-        .withColumn("line_no", F.monotonically_increasing_id())
-        .where("csv_text <> ''")
+def _split_texts(texts: DataFrame, key_column: str) -> DataFrame:
+    """Add the verdict, the ``header``, the ``body`` of still quoted fields and the ``parts``."""
+    text = csv_text.without_byte_order_mark("csv_text")
+    cells = F.when(
+        csv_text.is_well_quoted(text), F.transform(csv_text.records(text), csv_text.fields)
+    )
+    # Passing the cells through a generator keeps the optimizer from repeating the split in every
+    # expression and filter that uses them.
+    split = texts.select("*", F.explode(F.array(cells)).alias("cells")).withColumns(
+        {
+            "header": F.transform(F.expr("get(cells, 0)"), csv_text.unquote),
+            "body": F.expr("slice(cells, 2, size(cells))"),
+        }
+    )
+    keys = F.transform("body", lambda record: normalize_code(_cell(record, key_column)))
+    verdict = _verdict(
+        key_column,
+        hidden="false",
+        misquoted="cells IS NULL",
+        overfull="exists(body, record -> size(record) > size(header))",
+        names_parts="size(parts) > 0",
+    )
+    with_parts = split.withColumn("parts", F.filter(keys, lambda part: part != ""))
+    return with_parts.withColumns(verdict).drop("cells")
+
+
+def _parse_lines(lines: DataFrame, key_column: str) -> ParsedFiles:
+    found, records = (
+        rows.withColumn("file_id", F.xxhash64("path")) for rows in csv_records.regroup(lines)
     )
-    first = parse_files(lines.orderBy("line_no").limit(1), key_column).first()
-    if first is None or first.status in (EMPTY, MALFORMED):
-        return None
-    if first.status == MISSING_COLUMN:
-        raise InputError(f"Cannot use RFQ file {path}: {first.reason}")
-    records = lines.where(F.col("line_no") > first.line_no).withColumns(
-        {"header": F.lit(first.header), "record": csv_text.fields("csv_text")}
+    records = records.withColumn("record", csv_text.fields("text")).drop("path")
+    headers = materialize(
+        records.where("record_no = 0").select(
+            "file_id", F.transform("record", csv_text.unquote).alias("header")
+        )
     )
-    sound = csv_text.is_well_quoted("csv_text") & F.expr("size(record) <= size(header)")
-    table, found = materialize_measured(
-        records.select("line_no", *_line_columns(key_column), sound.alias("sound")),
-        unsound=F.expr("count_if(NOT sound)"),
+    typed = materialize(
+        lookup(records, headers, ["file_id"], "inner").select(
+            "file_id",
+            "record_no",
+            *_line_columns(key_column),
+            (~csv_text.is_well_quoted("text")).alias("misquoted"),
+            F.expr("size(record) > size(header) AS overfull"),
+        )
     )
-    return None if found["unsound"] else table.drop("sound")
+    findings = typed.groupBy("file_id").agg(
+        *exprs(
+            "any(misquoted) AS misquoted",
+            "any(overfull) AS overfull",
+            "count_if(record_no > 0 AND rtrim(part_number) <> '') AS parts",
+        )
+    )
+    verdict = _verdict(
+        key_column,
+        hidden="size IS NULL",
+        misquoted="cut_off OR misquoted",
+        overfull="overfull",
+        names_parts="parts > 0",
+    )
+    verdicts = materialize(
+        found.join(headers, "file_id", "left")
+        .join(findings, "file_id", "left")
+        .withColumns(verdict)
+        .selectExpr(
+            "file_id",
+            "url_decode(replace(substring_index(path, '/', -1), '+', '%2B')) AS file_name",
+            "status",
+            "reason",
+            "digest",
+            "string(NULL) AS csv_text",
+            "path",
+        )
+    )
+    readable = verdicts.where(F.col("status").isin(*READABLE)).select("file_id")
+    body = typed.where("record_no > 0").drop("misquoted", "overfull")
+    return ParsedFiles(verdicts, restrict(body, readable))
 
 
-def _read_text(spark: SparkSession, path: str, **options: str | bool) -> DataFrame:
-    try:
-        return spark.read.text(str(path), **options)
-    except AnalysisException as error:
-        raise InputError(f"Cannot find RFQ file {path}") from error
+def _verdict(
+    key_column: str, *, hidden: str, misquoted: str, overfull: str, names_parts: str
+) -> dict[str, Column]:
+    """A file's ``status`` and ``reason``, from its ``header`` and conditions on what was found."""
+    columns_found = F.concat(
+        F.lit(f"no column {key_column}; it has: "), F.array_join("header", ", ")
+    )
+    findings = [
+        (F.expr(hidden), HIDDEN, "Spark reads no file whose name starts with _; rename it"),
+        (F.expr(misquoted), MALFORMED, "a quote is left open or is followed by text"),
+        (F.isnull("header"), EMPTY, "it holds no record"),
+        (F.expr(overfull), MALFORMED, "a record has more fields than the header"),
+        (~F.array_contains("header", key_column), MISSING_COLUMN, columns_found),
+        (~F.expr(names_parts), NO_PARTS, "no record names a part"),
+    ]
+    return {
+        "status": F.coalesce(*(F.when(test, code) for test, code, _ in findings), F.lit(OK)),
+        "reason": F.coalesce(*(F.when(test, words) for test, _, words in findings)),
+    }
 
 
 def _cell(record: Column, name: str) -> Column:
@@ -193,7 +225,12 @@ def _cell(record: Column, name: str) -> Column:
 
 def _line_columns(key_column: str) -> list[Column]:
     record = F.col("record")
-    sources = {"part_number": key_column, **_OPTIONAL_COLUMNS}
+    sources = {
+        "part_number": key_column,
+        "revision": "revision",
+        "description": "description",
+        "quantity_text": "quantity",
+    }
     return [
         *(_cell(record, source).alias(name) for name, source in sources.items()),
         csv_text.parse_quantity(_cell(record, "quantity")).alias("quantity"),

@@ -1,44 +1,56 @@
-"""Parquet tables that incremental jobs and streams change together, all or nothing.
+"""Partitioned Parquet tables that incremental jobs and streams publish together, all or nothing.
 
-Data files are never changed or removed. A commit writes new folders and then publishes one small
-JSON file that lists the folders of every table. A run that stops earlier leaves only unlisted
-folders, so the previous version stays readable and the run can simply be repeated.
+A commit writes new folders for the partitions that it changes, and then one small JSON file that
+lists the folders of every table. A run that stops earlier leaves only unlisted folders, so the
+previous version stays readable and the run can simply be repeated.
 """
 
 import copy
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from datetime import datetime
-from itertools import chain
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotewright.errors import InputError, OutputError
-from quotewright.operators.joins import restrict
-from quotewright.operators.ranking import first_per_group
 from quotewright.sources import files
 from quotewright.sources.literals import no_rows
-from quotewright.sources.scratch import materialize
 
-# An upsert writes only the rows it changes, and readers lay them over the table. Once there are
-# more overlays than this, the table is written whole again, which bounds the work of a read.
-MAX_OVERLAYS = 24
+# How many partitions each table of a new store gets; by default one per core of the cluster.
+PARTITIONS_SETTING = "spark.quotewright.store.partitions"
 
 _VERSIONS = "_versions"
-_OVERLAY_COLUMNS = "_layer int, _removed boolean"
+_PARTITION = "partition"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table's columns as DDL and, if it takes upserts, its non-null key."""
+    """A stored table's columns as DDL and, if rows get merged into it, its non-null key.
+
+    ``together`` is a SQL expression, such as a week or a range of numbers. Rows that agree in it
+    share a partition, so a batch that is narrow in it touches few. Without it the table is one.
+    """
 
     schema: str
     key: Sequence[str] = ()
+    together: str | None = None
+
+    def conformed(self, rows: DataFrame) -> DataFrame:
+        """The table's columns of ``rows``, in its types."""
+        columns = StructType.fromDDL(self.schema)
+        return rows.selectExpr(
+            *(f"CAST({c.name} AS {c.dataType.simpleString()}) AS {c.name}" for c in columns)
+        )
+
+
+def number_range(column: str) -> str:
+    """A ``together`` for zero-padded numbers: a thousand in a row, as recent ones change."""
+    return f"left({column}, length({column}) - 3)"
 
 
 class Store:
@@ -57,10 +69,17 @@ class Store:
         if self.version:
             self._state = files.read_json(spark, self._version_file(self.version))
         elif tables:
-            declared = {name: asdict(table) for name, table in tables.items()}
-            self._state = {"tables": declared, "notes": {}, "folders": {}, "overlays": {}}
+            cores = spark.sparkContext.defaultParallelism
+            self._state = {
+                "tables": {name: asdict(table) for name, table in tables.items()},
+                "partitions": int(spark.conf.get(PARTITIONS_SETTING, str(cores))),
+                "folders": {name: [] for name in tables},
+                "notes": {},
+            }
         else:
             raise InputError(f"Nothing has been stored in {path}")
+        if "partitions" not in self._state:
+            raise InputError(f"{path} is in the unpartitioned layout of version 0.1; load it anew")
         self.tables = {name: Table(**table) for name, table in self._state["tables"].items()}
         if tables and set(tables) != set(self.tables):
             raise OutputError(f"{path} holds the tables of another job: {', '.join(self.tables)}")
@@ -77,21 +96,20 @@ class Store:
         """
         return datetime.fromisoformat(self._state["notes"].setdefault(name, moment.isoformat()))
 
-    def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
-        """A table's rows, or only those that agree with one of the distinct rows of ``matching``.
+    def partitions_of(self, name: str, rows: DataFrame) -> set[int]:
+        """The filled partitions of a table that rows with its ``together`` columns fall into."""
+        if not (filled := {partition for partition, _ in self._state["folders"][name]}):
+            return filled
+        return filled & {row[0] for row in rows.select(self._partition(name)).distinct().collect()}
 
-        The result keeps showing this state of the table, whatever is written later.
-        """
-        table = self.tables[name]
-        rows = self._scan(self._state["folders"].get(name, []), table.schema, matching)
-        folders = self._state["overlays"].get(name, [])
-        if not folders:
-            return rows
-        changes = self._scan(folders, f"{table.schema}, {_OVERLAY_COLUMNS}", matching)
-        untouched = rows.join(changes, list(table.key), "left_anti").select(*rows.columns)
-        if len(folders) > 1:
-            changes = first_per_group(changes, table.key, [F.desc("_layer")])
-        return untouched.unionByName(changes.where("NOT _removed").select(*rows.columns))
+    def read(self, name: str, partitions: Collection[int] | None = None) -> DataFrame:
+        """A table or some of its partitions. They stay as they are, whatever is written later."""
+        paths = [
+            files.child(self.path, name, folder)
+            for partition, folder in self._state["folders"][name]
+            if partitions is None or partition in partitions
+        ]
+        return self._scan(name, paths)
 
     @contextmanager
     def commit(self, **notes: Any) -> Iterator[None]:
@@ -109,116 +127,58 @@ class Store:
         finally:
             self._committing = False
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table. Returns them as stored."""
-        folder = self._write(name, self._declared(name, rows))
-        self._state["folders"][name] = [folder]
-        self._state["overlays"][name] = []
-        return self._scan([folder], self.tables[name].schema)
+    def replace(
+        self, name: str, rows: DataFrame, partitions: Collection[int] | None = None
+    ) -> DataFrame:
+        """Put ``rows`` in place of a table or of some partitions. Returns them as stored."""
+        if not self._committing:
+            raise RuntimeError("A store is written only inside `with store.commit():`")
+        written = self._write(name, self.tables[name].conformed(rows))
+        folders = self._state["folders"][name]
+        kept = [] if partitions is None else [pair for pair in folders if pair[0] not in partitions]
+        self._state["folders"][name] = kept + written
+        return self._scan(name, [files.child(self.path, name, folder) for _, folder in written])
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table that has no key. Returns them as stored."""
-        folder = self._write(name, self._declared(name, rows))
-        self._state["folders"].setdefault(name, []).append(folder)
-        return self._scan([folder], self.tables[name].schema)
-
-    def upsert(self, name: str, rows: DataFrame, removed: DataFrame | None = None) -> DataFrame:
-        """Insert or overwrite ``rows`` by key, and delete the keys in ``removed``.
-
-        A key may occur once in the two together. Returns ``rows`` as stored.
-        """
-        return self._overlay(name, self._declared(name, rows), removed)
-
-    def rewrite(self, name: str, matching: DataFrame, rows: DataFrame) -> None:
-        """Make ``rows`` the only ones that agree with ``matching``; the others are deleted."""
-        if self._is_new(name):
-            self.replace(name, rows)
-            return
-        key = list(self.tables[name].key)
-        rows = materialize(rows)
-        self.upsert(name, rows, removed=self.read(name, matching).join(rows, key, "left_anti"))
-
-    def keep_newest(self, name: str, rows: DataFrame, version: Sequence[str]) -> DataFrame:
-        """Upsert each key's row with the greatest ``version``, unless the stored one is as great.
-
-        So late and repeated rows change nothing. Null is the lowest version. Returns the rows that
-        took effect, each with the row it displaced, or null, in the struct ``replaced``.
-        """
-        key = list(self.tables[name].key)
-        rows = self._declared(name, rows)
-        newest = first_per_group(rows, key, [F.desc_nulls_last(column) for column in version])
-        held = self.read(name, rows.select(*key).distinct())
-        held_version = F.struct(*(f"replaced.{column}" for column in version))
-        winners = newest.join(held.selectExpr(*key, "struct(*) AS replaced"), key, "left").where(
-            F.isnull("replaced") | (F.struct(*version) > held_version)
-        )
-        return self._overlay(name, winners)
-
-    def accumulate(self, name: str, increments: DataFrame) -> None:
-        """Add the figures in ``increments`` to the stored ones of the same key."""
-        key = self.tables[name].key
-        held = self.read(name, increments.select(*key).distinct())
-        totals = [F.sum(column).alias(column) for column in held.columns if column not in key]
-        self.upsert(name, held.unionByName(increments).groupBy(*key).agg(*totals))
-
-    def consolidate(self) -> None:
-        """Rewrite the tables that many small appends have scattered over folders."""
-        for name, folders in list(self._state["folders"].items()):
-            if len(folders) > MAX_OVERLAYS:
-                self.replace(name, self.read(name))
+        """Add rows to a table without reading it. Returns them as stored."""
+        return self.replace(name, rows, partitions=())
 
     def unused_folders(self) -> list[str]:
         """The folders of earlier versions and failed runs, for a retention job to remove."""
-        used = set(chain(*self._state["folders"].values(), *self._state["overlays"].values()))
-        being_written = f"{self.version + 1:010d}"
-        return [
-            files.child(self.path, name, folder)
-            for name in self.tables
-            for folder in files.list_names(self.spark, files.child(self.path, name))
-            if f"{name}/{folder}" not in used and not folder.startswith(being_written)
-        ]
+        unused = []
+        for name, pairs in self._state["folders"].items():
+            used, table = {folder for _, folder in pairs}, files.child(self.path, name)
+            for write in files.list_names(self.spark, table):
+                if not write.startswith(f"{self.version + 1:010d}"):
+                    folders = {folder for _, folder in self._folders_of(name, write)}
+                    left = sorted(folders - used) if folders & used else [write]
+                    unused += [files.child(table, folder) for folder in left]
+        return unused
+
+    def _partition(self, name: str) -> Column:
+        together = self.tables[name].together
+        return F.expr(f"pmod(hash({together}), {self._state['partitions']})" if together else "0")
+
+    def _write(self, name: str, rows: DataFrame) -> list[tuple[int, str]]:
+        write = f"{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
+        path = files.child(self.path, name, write)
+        if self.tables[name].together:
+            placed = rows.withColumn(_PARTITION, self._partition(name))
+            placed.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(path)
+        else:
+            rows.write.parquet(files.child(path, f"{_PARTITION}=0"))
+        return self._folders_of(name, write)
+
+    def _folders_of(self, name: str, write: str) -> list[tuple[int, str]]:
+        names = files.list_names(self.spark, files.child(self.path, name, write))
+        folders = (folder for folder in names if folder.startswith(_PARTITION))
+        return [(int(folder.partition("=")[2]), f"{write}/{folder}") for folder in folders]
 
-    def _overlay(self, name: str, rows: DataFrame, removed: DataFrame | None = None) -> DataFrame:
-        if self._is_new(name):
-            folder = self._write(name, rows)
-            self._state["folders"][name] = [folder]
-            return self._scan([folder], rows.schema)
-        changes = rows.selectExpr("*", "false AS _removed")
-        if removed is not None:
-            tombstones = removed.selectExpr(*self.tables[name].key, "true AS _removed")
-            changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        overlays = self._state["overlays"].setdefault(name, [])
-        changes = changes.selectExpr("*", f"{len(overlays)} AS _layer")
-        folder = self._write(name, changes)
-        overlays.append(folder)
-        if len(overlays) > MAX_OVERLAYS:
-            self.replace(name, self.read(name))
-        return self._scan([folder], changes.schema).where("NOT _removed").select(*rows.columns)
-
-    def _is_new(self, name: str) -> bool:
-        return not self._state["folders"].get(name)
+    def _scan(self, name: str, paths: list[str]) -> DataFrame:
+        schema = self.tables[name].schema
+        if not paths:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
     def _version_file(self, version: int) -> str:
         return files.child(self.path, _VERSIONS, f"{version:010d}.json")
-
-    def _declared(self, name: str, rows: DataFrame) -> DataFrame:
-        columns = StructType.fromDDL(self.tables[name].schema)
-        return rows.selectExpr(
-            *(f"CAST({c.name} AS {c.dataType.simpleString()}) AS {c.name}" for c in columns)
-        )
-
-    def _write(self, name: str, rows: DataFrame) -> str:
-        if not self._committing:
-            raise RuntimeError("A store is written only inside `with store.commit():`")
-        folder = f"{name}/{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(files.child(self.path, folder))
-        return folder
-
-    def _scan(
-        self, folders: list[str], schema: StructType | str, matching: DataFrame | None = None
-    ) -> DataFrame:
-        if not folders:
-            return no_rows(self.spark, schema)
-        paths = [files.child(self.path, folder) for folder in folders]
-        rows = self.spark.read.schema(schema).parquet(*paths)
-        return rows if matching is None else restrict(rows, matching)

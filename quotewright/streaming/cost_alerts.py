@@ -11,15 +11,10 @@ from quotewright.functions.money import total_cost, unit_cost
 from quotewright.operators.joins import lookup
 from quotewright.sources.erp import Erp
 from quotewright.sources.scratch import materialize, scratch_path
-from quotewright.sources.store import Store, Table
-from quotewright.streaming.runner import maintain, table_feed
+from quotewright.streaming.runner import append_rows, read_appended, table_feed
 
-TABLES = {
-    "alerts": Table(
-        """change_id bigint, fjobno string, part_number string, revision string,
-        changed_at timestamp_ntz, unit_cost decimal(28,6), standard_cost decimal(17,5)"""
-    )
-}
+SCHEMA = """change_id bigint, fjobno string, part_number string, revision string,
+    changed_at timestamp_ntz, unit_cost decimal(28,6), standard_cost decimal(17,5)"""
 
 
 def start_cost_alerts(
@@ -31,10 +26,9 @@ def start_cost_alerts(
 ) -> StreamingQuery:
     """Append one alert for each change that closes a job above ``factor`` times its standard cost.
 
-    The alerts raised so far also serve to recognize a change that is delivered again. They are
-    few, so no other state is kept. Standard costs are read once per start.
+    A change that is delivered again is recognized by Spark's state, which holds only the ids of the
+    few changes that raised an alert. Standard costs are read once per start.
     """
-    store = Store(erp.spark, folder, TABLES)
     item = ["part_number", "revision"]
     standards = materialize(
         erp.items.where(f"facility = '{DEFAULT_FACILITY}' AND standard_cost > 0")
@@ -48,20 +42,15 @@ def start_cost_alerts(
         "changed_at",
         unit_cost(total_cost()).alias("unit_cost"),
     )
-
-    def raise_alerts(batch: DataFrame) -> None:
-        overruns = lookup(batch, standards, item, "inner").where(
-            F.col("unit_cost") > F.col("standard_cost") * factor
-        )
-        raised = store.read("alerts").select("change_id")
-        store.append("alerts", overruns.distinct().join(raised, "change_id", "left_anti"))
-
-    return maintain(closings, store, raise_alerts, interval=interval)
+    overruns = lookup(closings, standards, item, "inner").where(
+        F.col("unit_cost") > F.col("standard_cost") * factor
+    )
+    return append_rows(overruns.dropDuplicates(["change_id"]), folder, interval=interval)
 
 
 def read_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The alerts raised so far."""
-    return Store(spark, folder, TABLES).read("alerts")
+    return read_appended(spark, folder, SCHEMA)
 
 
 def cost_alerts_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotewright.functions.money import unit_cost
+from quotewright.operators import merges
 from quotewright.plans import facts
 from quotewright.plans.average_cost import eligible_jobs, newest_jobs, trimmed_averages
 from quotewright.settings import Lookback, TrimRule
@@ -21,10 +22,12 @@ TABLES = {
         """part_number string, jobs array<struct<job_no: string, revision: string,
         released_at: timestamp_ntz, unit_cost: decimal(28,6)>>""",
         key=("part_number",),
+        together="part_number",
     ),
     "averages": Table(
         "part_number string, revision string, job_count bigint, average_cost decimal(28,6)",
         key=("part_number", "revision"),
+        together="part_number",
     ),
 }
 
@@ -46,18 +49,19 @@ def start_averages(
 
     def add_jobs(batch: DataFrame) -> None:
         arrived = facts.with_costs(erp, batch, "inner").withColumn("unit_cost", unit_cost())
-        held = store.read("samples", batch.select("part_number").distinct())
+        held = merges.matching(store, "samples", batch.select("part_number").distinct())
         contenders = arrived.select("part_number", *_SAMPLED).unionByName(
             held.selectExpr("part_number", "inline(jobs)")
         )
-        samples = store.upsert(
+        samples = merges.upsert(
+            store,
             "samples",
             newest_jobs(contenders, rule.newest)
             .groupBy("part_number")
             .agg(F.collect_list(F.struct(*_SAMPLED)).alias("jobs")),
         )
         averages = trimmed_averages(samples.selectExpr("part_number", "inline(jobs)"), rule)
-        store.rewrite("averages", samples.select("part_number"), averages)
+        merges.rewrite(store, "averages", samples.select("part_number"), averages)
 
     return maintain(eligible_jobs(jobs, after), store, add_jobs, interval=interval)
 

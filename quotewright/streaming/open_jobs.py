@@ -7,24 +7,25 @@ from pyspark.sql.streaming import StreamingQuery
 from quotewright.functions.codes import RELEASED
 from quotewright.functions.columns import exprs
 from quotewright.functions.money import booked_cost
-from quotewright.operators.joins import restrict
+from quotewright.operators import merges
 from quotewright.plans import facts
 from quotewright.sources.erp import Erp
 from quotewright.sources.scratch import scratch_path
-from quotewright.sources.store import Store, Table
+from quotewright.sources.store import Store, Table, number_range
 from quotewright.streaming.runner import maintain, table_feed
 
+_JOB = """job_no string, change_id bigint, part_number string, quantity decimal(15,5),
+    cost decimal(28,5), due_at timestamp_ntz"""
+
 TABLES = {
     # The open jobs, and every job that has changed. The part is null unless the job is open.
-    "jobs": Table(
-        """job_no string, change_id bigint, part_number string, quantity decimal(15,5),
-        cost decimal(28,5), due_at timestamp_ntz""",
-        key=("job_no",),
-    ),
+    "jobs": Table(_JOB, key=("job_no",), together=number_range("job_no")),
+    "jobs_by_part": Table(_JOB, key=("part_number", "job_no"), together="part_number"),
     "open_work": Table(
         """part_number string, open_jobs bigint, open_qty decimal(28,5), cost_so_far decimal(28,5),
         next_due timestamp_ntz""",
         key=("part_number",),
+        together="part_number",
     ),
 }
 
@@ -42,15 +43,14 @@ def start_open_jobs(
         released = erp.require(*facts.JOB_TABLES).jobs.where(F.col("status") == RELEASED)
         extracted = facts.with_costs(erp, released).selectExpr("*", "NULL change_id", "'I' op")
         with store.commit():
-            store.replace("open_work", _totals(store.replace("jobs", _job_states(extracted))))
+            jobs = store.replace("jobs", _job_states(extracted)).where("part_number IS NOT NULL")
+            store.replace("open_work", _totals(store.replace("jobs_by_part", jobs)))
 
     def apply_changes(batch: DataFrame) -> None:
-        applied = store.keep_newest("jobs", batch, version=["change_id"])
-        touched = applied.selectExpr(
-            "explode(array(part_number, replaced.part_number)) part_number"
-        )
-        touched = touched.dropna().distinct()
-        store.rewrite("open_work", touched, _totals(restrict(store.read("jobs"), touched)))
+        applied = merges.keep_newest(store, "jobs", batch, version=["change_id"])
+        parts = merges.refile(store, "jobs_by_part", applied, "part_number")
+        totals = _totals(merges.matching(store, "jobs_by_part", parts))
+        merges.rewrite(store, "open_work", parts, totals)
 
     return maintain(_job_states(changes), store, apply_changes, interval=interval)
 
@@ -80,15 +80,11 @@ def _job_states(changes: DataFrame) -> DataFrame:
 
 
 def _totals(jobs: DataFrame) -> DataFrame:
-    return (
-        jobs.where("part_number IS NOT NULL")
-        .groupBy("part_number")
-        .agg(
-            *exprs(
-                "count(*) AS open_jobs",
-                "coalesce(sum(quantity), 0) AS open_qty",
-                "sum(cost) AS cost_so_far",
-                "min(due_at) AS next_due",
-            )
+    return jobs.groupBy("part_number").agg(
+        *exprs(
+            "count(*) AS open_jobs",
+            "coalesce(sum(quantity), 0) AS open_qty",
+            "sum(cost) AS cost_so_far",
+            "min(due_at) AS next_due",
         )
     )

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotewright.functions.dates import day_of
+from quotewright.operators import merges
 from quotewright.operators.asof import asof_join
 from quotewright.operators.joins import lookup
 from quotewright.plans.quoting import CONVERSION_DAYS
 from quotewright.plans.requests import lines_with_part
 from quotewright.sources.erp import Erp
-from quotewright.sources.scratch import scratch_path
-from quotewright.sources.store import Store, Table
+from quotewright.sources.scratch import materialize, scratch_path
+from quotewright.sources.store import Store, Table, number_range
 from quotewright.streaming.runner import maintain, table_feed
 
 PAIR = ["part_number", "customer_no"]
@@ -19,16 +20,21 @@ PAIR = ["part_number", "customer_no"]
 TABLES = {
     "quotes": Table(
         """part_number string, customer_no string, line_no bigint, quote_no bigint,
-        received_at timestamp_ntz"""
+        received_at timestamp_ntz""",
+        key=("line_no", "received_at"),
+        together="trunc(date(received_at), 'week')",
     ),
     "order_lines": Table(
         """part_number string, customer_no string, order_no string, order_line string,
-        ordered_at timestamp_ntz"""
+        ordered_at timestamp_ntz""",
+        key=("order_no", "order_line", "ordered_at"),
+        together="trunc(date(ordered_at), 'week')",
     ),
     "links": Table(
         """fsono string, fenumber string, part_number string, customer_no string, line_no bigint,
         quote_no bigint, days_to_order int""",
         key=("fsono", "fenumber"),
+        together=number_range("fsono"),
     ),
 }
 
@@ -79,19 +85,18 @@ def start_order_links(
     )
 
     def link(batch: DataFrame) -> None:
-        new_quotes = store.append("quotes", batch.where("order_no IS NULL"))
+        new_quotes = merges.upsert(store, "quotes", batch.where("order_no IS NULL"))
         ahead = _spans(new_quotes, "received_at", days_after=days)
-        concerned = _within(store.read("order_lines"), "ordered_at", ahead)
+        concerned = _within(store, "order_lines", "ordered_at", ahead)
         headers = batch.where("order_no IS NOT NULL").select(
             "order_no", "customer_no", "ordered_at"
         )
-        new_lines = store.append(
-            "order_lines", erp.order_lines.where("part_number <> ''").join(headers, "order_no")
-        )
-        lines = new_lines.unionByName(concerned)
+        ordered = erp.order_lines.where("part_number <> ''").join(headers, "order_no")
+        new_lines = merges.upsert(store, "order_lines", ordered.select(*concerned.columns))
+        lines = materialize(new_lines.union(concerned))
         behind = _spans(lines, "ordered_at", days_before=days)
-        candidates = _within(store.read("quotes"), "received_at", behind)
-        store.upsert("links", link_to_quotes(lines, candidates, days))
+        candidates = _within(store, "quotes", "received_at", behind)
+        merges.upsert(store, "links", link_to_quotes(lines, candidates, days))
 
     return maintain(arrivals, store, link, interval=interval)
 
@@ -117,7 +122,9 @@ def _spans(rows: DataFrame, time: str, days_before: int = 0, days_after: int = 0
     )
 
 
-def _within(rows: DataFrame, time: str, spans: DataFrame) -> DataFrame:
-    """The rows inside their pair's span, so that a busy pair's whole past is not linked anew."""
+def _within(store: Store, name: str, time: str, spans: DataFrame) -> DataFrame:
+    """The stored rows inside their pair's span. Weeks outside all spans are not read."""
+    every_week = f"explode(sequence(trunc(first_day, 'week'), last_day, INTERVAL 7 DAYS)) AS {time}"
+    rows = merges.near(store, name, spans.selectExpr(every_week))
     inside = day_of(time).between(F.col("first_day"), F.col("last_day"))
     return lookup(rows, spans, PAIR, "inner").where(inside).select(*rows.columns)

@@ -5,21 +5,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotewright.functions.columns import exprs
+from quotewright.operators import merges
 from quotewright.plans import facts
 from quotewright.settings import Lookback
 from quotewright.sources.erp import Erp
 from quotewright.sources.scratch import scratch_path
-from quotewright.sources.store import Store, Table
+from quotewright.sources.store import Store, Table, number_range
 from quotewright.streaming.runner import maintain, table_feed
 
 TABLES = {
     "last_releases": Table(
         "order_no string, order_line string, release_no string, amount decimal(17,5)",
         key=("order_no", "order_line"),
+        together=number_range("order_no"),
     ),
     "revenue": Table(
         "customer_no string, order_year int, line_count bigint, revenue decimal(28,5)",
         key=("customer_no", "order_year"),
+        together="customer_no, order_year",
     ),
 }
 
@@ -40,7 +43,7 @@ def start_release_revenue(
     since = store.pin("since", lookback.start)
 
     def add_releases(batch: DataFrame) -> None:
-        applied = store.keep_newest("last_releases", batch, version=["release_no", "amount"])
+        applied = merges.keep_newest(store, "last_releases", batch, ["release_no", "amount"])
         lines = applied.join(erp.order_lines, facts.ORDER_LINE_KEY)
         increments = (
             facts.with_dated_header(erp, lines, since)
@@ -53,7 +56,7 @@ def start_release_revenue(
                 )
             )
         )
-        store.accumulate("revenue", increments)
+        merges.accumulate(store, "revenue", increments)
 
     return maintain(releases, store, add_releases, interval=interval)
 

@@ -1,27 +1,25 @@
 """Weekly demand for each part, by the week in which a request was received."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotewright.functions.columns import exprs
 from quotewright.functions.dates import week_start
+from quotewright.operators import merges
 from quotewright.plans.requests import lines_with_part
 from quotewright.sources.scratch import scratch_path
 from quotewright.sources.store import Store, Table
-from quotewright.streaming.runner import maintain, table_feed
+from quotewright.streaming.runner import first_sightings, maintain, table_feed
 
 WEEK = ("part_number", "week_start")
 
 TABLES = {
-    "requests": Table(
-        """part_number string, week_start date, quote_no bigint, line_count bigint,
-        max_quantity decimal(15,5)""",
-        key=(*WEEK, "quote_no"),
-    ),
     "demand": Table(
         """part_number string, week_start date, line_count bigint, quote_count bigint,
         max_quantity decimal(15,5)""",
         key=WEEK,
+        together="week_start",
     ),
 }
 
@@ -29,27 +27,25 @@ TABLES = {
 def start_demand(lines: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep the lines, distinct requests and greatest quantity per part and week in a table.
 
-    A stream cannot count distinct values, so it totals the lines per request, which also merges
-    pasted copies before they are shuffled. A batch then adds up the requests of the weeks it
-    touches, however old they are.
+    A stream cannot count distinct values, so Spark's state remembers which requests have been seen.
+    A batch adds its lines and its new requests to the weeks that it touches, however old they are.
     """
     store = Store(lines.sparkSession, folder, TABLES)
-    requests = (
-        lines_with_part(lines)
-        .groupBy("part_number", week_start("received_at").alias("week_start"), "quote_no")
-        .agg(*exprs("count(*) AS line_count", "max(quantity) AS max_quantity"))
+    dated = lines_with_part(lines).withColumn("week_start", week_start("received_at"))
+    requests = first_sightings(dated, [*WEEK, "quote_no"])
+    arrivals = dated.selectExpr(*WEEK, "true AS is_line", "quantity").union(
+        requests.selectExpr(*WEEK, "false", "NULL")
     )
     totals = exprs(
-        "sum(line_count) AS line_count",
-        "count(*) AS quote_count",
-        "max(max_quantity) AS max_quantity",
+        "count_if(is_line) AS line_count",
+        "count_if(NOT is_line) AS quote_count",
+        "max(quantity) AS max_quantity",
     )
 
-    def update_weeks(changed_requests: DataFrame) -> None:
-        weeks = store.upsert("requests", changed_requests).select(*WEEK).distinct()
-        store.upsert("demand", store.read("requests", weeks).groupBy(*WEEK).agg(*totals))
+    def add_to_weeks(batch: DataFrame) -> None:
+        merges.accumulate(store, "demand", batch.groupBy(*WEEK).agg(*totals), max_quantity=F.max)
 
-    return maintain(requests, store, update_weeks, interval=interval, output_mode="update")
+    return maintain(arrivals, store, add_to_weeks, interval=interval, output_mode="update")
 
 
 def read_demand(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,17 +6,27 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotewright.functions.columns import exprs
 from quotewright.jobs.rfq_ingest import QUARANTINE
+from quotewright.operators import merges
+from quotewright.operators.joins import restrict
 from quotewright.operators.ranking import first_per_group
 from quotewright.settings import DEFAULT_KEY_COLUMN
-from quotewright.sources import rfq_csv
-from quotewright.sources.scratch import materialize, scratch_path
+from quotewright.sources import csv_records, rfq_csv
+from quotewright.sources.files import as_pattern
+from quotewright.sources.scratch import scratch_path, scratch_scope
 from quotewright.sources.store import Store, Table
-from quotewright.streaming.runner import MAX_BATCH_BYTES, maintain, table_feed
+from quotewright.streaming.runner import maintain, table_feed
+
+# A batch from a watched folder takes this many files; the others wait for the next.
+MAX_BATCH_FILES = 10_000
 
 TABLES = {
-    "parts": Table("part_number string, file_count bigint, record_count bigint", ("part_number",)),
-    "contents": Table("digest string"),
-    "quarantine": QUARANTINE,
+    "parts": Table(
+        "part_number string, file_count bigint, record_count bigint",
+        key=("part_number",),
+        together="part_number",
+    ),
+    "contents": Table("digest string", key=("digest",), together="digest"),
+    "quarantine": Table(QUARANTINE.schema, key=("file_id",), together="file_id div 1000"),
 }
 
 
@@ -25,44 +35,44 @@ def open_intake(spark: SparkSession, folder: str) -> Store:
     return Store(spark, folder, TABLES)
 
 
-def watch_csv_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The CSV files that land in a folder, as a stream. Spark skips files of zero bytes."""
-    reader = spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-    return reader.text(path, wholetext=True).selectExpr(
-        "xxhash64(_metadata.file_path) AS file_id",
-        "_metadata.file_name AS file_name",
-        "value AS csv_text",
-    )
-
-
 def start_intake(
     files: DataFrame, folder: str, key_column: str = DEFAULT_KEY_COLUMN, interval: str | None = None
 ) -> StreamingQuery:
-    """Count, per part, the files and records that ask for it.
+    """Count, per part, the files and records that ask for it, from a stream of waiting files.
 
     Buyers send files twice, so a content counts once whatever its name. Unusable files are
     quarantined and the stream goes on.
     """
     intake = open_intake(files.sparkSession, folder)
-    usable = F.col("status") == rfq_csv.OK
+    return maintain(files, intake, lambda new: _take_in(intake, new, key_column), interval=interval)
 
-    def take_in(batch: DataFrame) -> None:
-        parsed = materialize(
-            rfq_csv.parse_files(batch, key_column)
-            .drop("header", "body")
-            .withColumns(
-                {"digest": F.sha2("csv_text", 256), "csv_text": F.when(~usable, F.col("csv_text"))}
-            )
-        )
-        intake.append("quarantine", parsed.where(~usable))
-        originals = first_per_group(parsed.where(usable), ["digest"], ["file_id"])
-        unseen = originals.join(intake.read("contents"), "digest", "left_anti")
-        intake.append("contents", unseen)
-        mentions = unseen.selectExpr("file_id", "explode(parts) AS part_number")
-        counts = exprs("count(DISTINCT file_id) AS file_count", "count(*) AS record_count")
-        intake.accumulate("parts", mentions.groupBy("part_number").agg(*counts))
-
-    return maintain(files, intake, take_in, interval=interval)
+
+def watch_csv_folder(
+    spark: SparkSession,
+    inbox: str,
+    folder: str,
+    key_column: str = DEFAULT_KEY_COLUMN,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """``start_intake`` for the CSV files that land in ``inbox``.
+
+    Spark delivers no rows for files that are empty or named ``_...``, and for the latter no batch
+    either. So the inbox is searched for those at the start and with every batch.
+    """
+    intake = open_intake(spark, folder)
+    if not (passed_over := csv_records.files_without_lines(spark, inbox)).isEmpty():
+        with scratch_scope(spark), intake.commit():
+            _take_in(intake, passed_over, key_column)
+
+    def take_in(arrivals: DataFrame) -> None:
+        # Spark delivers a batch's files twice if the name of any has brackets.
+        paths = [row.path for row in arrivals.distinct().collect()]
+        _take_in(intake, csv_records.read_lines(spark, inbox, only=paths), key_column)
+
+    pattern = as_pattern(spark, inbox)
+    reader = spark.readStream.schema(spark.read.load(pattern, "binaryFile").schema)
+    arrivals = reader.load(pattern, "binaryFile", maxFilesPerTrigger=MAX_BATCH_FILES)
+    return maintain(arrivals.select("path"), intake, take_in, interval=interval)
 
 
 def intake_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,3 +80,14 @@ def intake_query(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_path(spark, "rfq-intake")
     start_intake(table_feed(spark, data_dir, "rfq_files"), folder).awaitTermination()
     return open_intake(spark, folder).read("parts")
+
+
+def _take_in(intake: Store, files: DataFrame, key_column: str) -> None:
+    parsed = rfq_csv.parse_files(files, key_column)
+    usable = F.col("status") == rfq_csv.OK
+    merges.upsert(intake, "quarantine", parsed.verdicts.where(~usable))
+    originals = first_per_group(parsed.verdicts.where(usable), ["digest"], ["file_id"])
+    unseen = originals.join(merges.near(intake, "contents", originals), "digest", "left_anti")
+    mentions = restrict(parsed.parts, merges.upsert(intake, "contents", unseen).select("file_id"))
+    counts = exprs("count(DISTINCT file_id) AS file_count", "count(*) AS record_count")
+    merges.accumulate(intake, "parts", mentions.groupBy("part_number").agg(*counts))

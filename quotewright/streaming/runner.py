@@ -1,12 +1,13 @@
 """Reading tables as streams, and writing streams to tables exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from quotewright.errors import InputError
+from quotewright.errors import InputError, OutputError
 from quotewright.sources import files
 from quotewright.sources.erp import table_path
 from quotewright.sources.schemas import conform, stored_schema
@@ -17,6 +18,7 @@ from quotewright.sources.store import Store
 MAX_BATCH_BYTES = 64 * 1024**3
 
 _CHECKPOINT = "_checkpoint"
+_OWNER = "_stream.json"
 _ROWS = "rows"
 
 
@@ -46,6 +48,16 @@ def table_feed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_feed(spark, table_path(data_dir, table), table)
 
 
+def first_sightings(feed: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each distinct ``key`` of a stream once, in the batch that first has it. Needs update mode.
+
+    Unlike ``dropDuplicates``, an aggregate merges the copies of a dominant key before the shuffle.
+    """
+    only_now = F.min("batch_time") == F.max("batch_time")
+    seen = feed.withColumn("batch_time", F.current_timestamp()).groupBy(*key)
+    return seen.agg(only_now.alias("is_new")).where("is_new").select(*key)
+
+
 def maintain(
     feed: DataFrame,
     store: Store,
@@ -67,17 +79,15 @@ def maintain(
             return
         with scratch_scope(store.spark), store.commit(batch_id=batch_id):
             apply_batch(batch)
-            store.consolidate()
 
-    return _start(
-        feed.writeStream.outputMode(output_mode).foreachBatch(commit), store.path, interval
-    )
+    writer = feed.writeStream.outputMode(output_mode).foreachBatch(commit)
+    return _start(store.spark, writer, store.path, interval)
 
 
 def append_rows(rows: DataFrame, folder: str, *, interval: str | None = None) -> StreamingQuery:
     """Append a stream to a Parquet table. The file sink's own log makes that exactly once."""
     writer = rows.writeStream.format("parquet").option("path", files.child(folder, _ROWS))
-    return _start(writer, folder, interval)
+    return _start(rows.sparkSession, writer, folder, interval)
 
 
 def read_appended(spark: SparkSession, folder: str, schema: str) -> DataFrame:
@@ -85,7 +95,24 @@ def read_appended(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(files.child(folder, _ROWS))
 
 
-def _start(writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
-    """Run every ``interval``, such as "1 minute"; without one, catch up and then stop."""
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, folder: str, interval: str | None
+) -> StreamingQuery:
+    """Run every ``interval``, such as "1 minute"; without one, catch up and then stop.
+
+    Batches that are in the output are skipped by number. A new checkpoint would count from 0 again
+    and have its rows skipped, so the output belongs to the stream that first wrote it.
+    """
+    checkpoint, marker = (files.child(folder, name) for name in (_CHECKPOINT, _OWNER))
+    owner = files.read_json(spark, marker)
+    resumed = files.read_json(spark, files.child(checkpoint, "metadata")) or {}
+    if owner and owner["id"] != resumed.get("id"):
+        raise OutputError(
+            f"{folder} was written by stream {owner['id']}, whose checkpoint is gone; "
+            "restore it or choose a new folder"
+        )
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.trigger(**trigger).start(checkpointLocation=files.child(folder, _CHECKPOINT))
+    query = writer.trigger(**trigger).start(checkpointLocation=checkpoint)
+    if not owner:
+        files.publish_json(spark, marker, {"id": query.id})
+    return query

@@ -61,25 +61,44 @@ def test_each_kind_of_bad_file_gets_its_status_and_reason(spark):
     assert (verdicts[-1].row_count, verdicts[-1].unique_parts) == (4, 3)
 
 
-def test_random_text_is_read_like_a_character_by_character_parser_reads_it(spark):
+def random_texts(count):
     draw = random.Random(11)
     headers = ["part_number,quantity,description\n", f'{MARK}revision,"part_number",x,y\r\n', ""]
     pieces = ["a", "1", " ", ",", ",", "\n", "\r\n", "\r", '"', '""', '"x,\n"', "\x85", "ü", "\\"]
-    texts = [
+    return [
         draw.choice(headers) + "".join(draw.choices(pieces, k=draw.randrange(12)))
-        for _ in range(3000)
+        for _ in range(count)
+    ]
+
+
+def test_random_files_on_disk_are_read_like_their_texts(spark, tmp_path):
+    # A last line that ends in a bare carriage return cannot be told from one that ends in CRLF.
+    texts = [text for text in [*STATUSES, *random_texts(150)] if not text.endswith("\r")]
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+    parsed = rfq_csv.parse_files(rfq_csv.read_csv_files(spark, str(tmp_path)))
+    verdicts = parsed.verdicts.collect()
+    numbers = {row.file_id: int(row.file_name.removesuffix(".csv")) for row in verdicts}
+    assert sorted((numbers[row.file_id], row.status) for row in verdicts) == [
+        verdict[:2] for verdict in expected_verdicts(enumerate(texts))
     ]
+    lines = [(numbers[file_id], *fields) for file_id, *fields in parsed.lines.collect()]
+    assert_same_rows(lines, expected_lines(enumerate(texts)))
+
+
+def test_random_text_is_read_like_a_character_by_character_parser_reads_it(spark):
+    texts = random_texts(3000)
     files = as_files(spark, texts)
     verdicts = rfq_csv.validate_files(files).drop("file_name", "reason")
     assert_same_rows(verdicts.collect(), expected_verdicts(enumerate(texts)))
-    lines = rfq_csv.file_lines(rfq_csv.parse_files(files))
+    lines = rfq_csv.parse_files(files).lines
     assert_same_rows(lines.collect(), expected_lines(enumerate(texts)))
 
 
 def test_long_files_and_long_fields_are_read_whole(spark):
     many = "part_number,description\n" + "".join(f'P{n},"a ""b"""\n' for n in range(50_000))
     huge = 'part_number,description\nP,"' + 'x""\n' * 200_000 + '"'
-    lines = rfq_csv.file_lines(rfq_csv.parse_files(as_files(spark, [many, huge])))
+    lines = rfq_csv.parse_files(as_files(spark, [many, huge])).lines
     assert tuple(lines.selectExpr("count(*)", "max(length(description))").first()) == (
         50_001,
         600_000,
@@ -117,13 +136,15 @@ def test_a_folder_is_loaded_once_and_bad_files_are_quarantined(spark, tmp_path):
     landing.mkdir()
     (landing / "a+b (final) 100%.csv").write_text("quantity,part_number\n5,A\nTBD,B\n")
     (landing / "empty.csv").write_text("")
+    (landing / "_urgent.csv").write_text("part_number\nU")
+    (landing / "_SUCCESS").write_text("")
 
     def ingest():
         inbox = rfq_ingest.open_inbox(spark, str(tmp_path / "inbox"))
         return rfq_ingest.ingest_files(inbox, rfq_csv.read_csv_files(spark, str(landing))), inbox
 
-    assert ingest()[0] == 2
-    (landing / "later.csv").write_text("part_number\nC")
+    assert ingest()[0] == 3
+    (landing / "RFQ [2].csv").write_text("part_number\nC")
     assert ingest()[0] == 1
     count, inbox = ingest()
     assert (count, inbox.version) == (0, 2)
@@ -132,18 +153,15 @@ def test_a_folder_is_loaded_once_and_bad_files_are_quarantined(spark, tmp_path):
         ("B", 2, None),
         ("C", 1, None),
     ]
-    assert rows_of(inbox.read("quarantine"), "file_name", "status") == [("empty.csv", "EMPTY")]
+    assert rows_of(inbox.read("quarantine"), "file_name", "status") == [
+        ("_urgent.csv", "HIDDEN"),
+        ("empty.csv", "EMPTY"),
+    ]
     assert ("a+b (final) 100%.csv", "OK") in rows_of(inbox.read("files"), "file_name", "status")
 
 
-@pytest.fixture(params=["whole", "in blocks"])
-def either_way(request, monkeypatch):
-    """Runs a test once as for a small file and once as for a large one."""
-    if request.param == "in blocks":
-        monkeypatch.setattr(rfq_csv, "SPLIT_ABOVE_BYTES", 0)
-
-
-def test_an_rfq_csv_keeps_its_order_and_its_keys_as_text(spark, tmp_path, either_way):
+@pytest.mark.alone
+def test_an_rfq_csv_keeps_its_order_and_its_keys_as_text(spark, tmp_path):
     keys = ["0012", "NA", "O'X", '3/8"', None, *(f"P{n * 37 % 1000}" for n in range(1000))]
     path = tmp_path / "rfq.csv"
     path.write_text(
@@ -154,21 +172,27 @@ def test_an_rfq_csv_keeps_its_order_and_its_keys_as_text(spark, tmp_path, either
     assert [part for _, part in rows_of(lines, "line_no", "part_number")] == keys
 
 
-def test_a_quoted_field_may_span_lines(spark, tmp_path, either_way):
-    path = tmp_path / "rfq.csv"
+def test_a_quoted_field_may_span_lines(spark, tmp_path):
+    path = tmp_path / "RFQ [2].csv"
     path.write_text('part_number,description\nA,"one\nB,two\nthree"\nC')
     lines = rfq_csv.read_rfq_csv(spark, str(path))
     assert rows_of(lines, "part_number", "description") == [("A", "one\nB,two\nthree"), ("C", None)]
 
 
-def test_a_large_file_is_read_by_many_tasks(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(rfq_csv, "SPLIT_ABOVE_BYTES", 1000)
+@pytest.mark.alone
+def test_quoted_line_breaks_over_many_blocks_read_the_same_alone_and_in_a_folder(spark, tmp_path):
+    draw = random.Random(5)
+    notes = ["plain", '3/8" bolt', '"a\r\n\r\nb"', '"x,""y""\n"', '"' + 'P,""q""\n' * 150 + '"']
+    records = (f"P{n},{draw.choices(notes, [9, 9, 9, 9, 1])[0]}\n" for n in range(300))
+    text = "part_number,description\n" + "".join(records)
     path = tmp_path / "rfq.csv"
-    path.write_text("part_number\n" + "A\n" * 5000)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        lines = rfq_csv.read_rfq_csv(spark, str(path))
-    assert len(lines.inputFiles()) >= 10
-    assert lines.select("line_no").distinct().count() == 5000
+    path.write_bytes(text.encode())
+    expected = [(line[1], line[2], line[4]) for line in expected_lines([(0, text)])]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        assert rfq_csv.read_csv_files(spark, str(tmp_path)).select("block").distinct().count() > 10
+        for source in (path, tmp_path):
+            lines = rfq_csv.read_rfq_csv(spark, str(source))
+            assert rows_of(lines, "line_no", "part_number", "description") == expected
 
 
 @pytest.mark.parametrize(
@@ -181,7 +205,7 @@ def test_a_large_file_is_read_by_many_tasks(spark, tmp_path, monkeypatch):
         ("part_number\nA\nB,C", "more fields"),
     ],
 )
-def test_an_unusable_rfq_csv_is_an_error(spark, tmp_path, text, complaint, either_way):
+def test_an_unusable_rfq_csv_is_an_error(spark, tmp_path, text, complaint):
     path = tmp_path / "rfq.csv"
     if text is not None:
         path.write_text(text)

@@ -1,17 +1,19 @@
 """Stored tables change all together or not at all."""
 
 from datetime import datetime
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from quotewright.errors import OutputError
-from quotewright.sources import store as store_module
+from quotewright.operators import merges
 from quotewright.sources.literals import literal_rows
 from quotewright.sources.store import Store, Table
 from tests.comparison import rows_of
 
 SCHEMA = "name string, figure bigint"
-TABLES = {"keyed": Table(SCHEMA, key=("name",)), "log": Table(SCHEMA)}
+TABLES = {"keyed": Table(SCHEMA, key=("name",), together="name"), "log": Table(SCHEMA)}
 
 
 @pytest.fixture
@@ -29,7 +31,7 @@ def test_a_failed_commit_leaves_every_table_as_it_was(reopen, rows):
     with store.commit(run=1):
         store.replace("keyed", rows(a=1))
     with pytest.raises(KeyboardInterrupt), store.commit(run=2):
-        store.upsert("keyed", rows(a=2))
+        merges.upsert(store, "keyed", rows(a=2))
         store.append("log", rows(b=2))
         raise KeyboardInterrupt
     for view in (store, reopen()):
@@ -37,28 +39,47 @@ def test_a_failed_commit_leaves_every_table_as_it_was(reopen, rows):
         assert view.notes == {"run": 1}
 
 
-def test_upserts_and_deletes_survive_the_rewrite_that_bounds_them(reopen, rows, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_OVERLAYS", 2)
+def test_upserts_and_deletes_leave_earlier_versions_readable(reopen, rows):
     steps = [({"a": 1, "b": 1}, {}), ({"c": 2}, {"a": 0}), ({"a": 3, "c": 3}, {"b": 0})]
     steps += [({"d": 4}, {"c": 0}), ({"b": 5}, {"never": 0})]
     expected, earlier = {}, []
     for changed, removed in steps:
         store = reopen()
         with store.commit():
-            store.upsert("keyed", rows(**changed), removed=rows(**removed))
+            keys = rows(**changed, **removed).select("name")
+            merges.rewrite(store, "keyed", keys, rows(**changed))
         expected = {key: value for key, value in (expected | changed).items() if key not in removed}
         earlier.append((reopen().read("keyed"), sorted(expected.items())))
     assert all(rows_of(view) == then for view, then in earlier)
-    assert len({path.rsplit("/", 2)[1] for path in earlier[-1][0].inputFiles()}) == 2
+
+
+def test_a_batch_of_one_key_neither_reads_nor_rewrites_other_partitions(reopen, rows):
+    store = reopen()
+    with store.commit():
+        store.replace("keyed", rows(**{f"k{n}": n for n in range(60)}))
+    own = store.partitions_of("keyed", rows(k7=0))
+    others = set(store.read("keyed").inputFiles()) - set(store.read("keyed", own).inputFiles())
+    assert len(own) == 1 and others
+    contents = {path: path.read_bytes() for path in (Path(urlparse(uri).path) for uri in others)}
+    # The damage is made up for the test: reading any of these files would fail.
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    with store.commit():
+        merges.keep_newest(store, "keyed", rows(k7=70), ["figure"])
+        merges.accumulate(store, "keyed", rows(k7=7))
+    for path, content in contents.items():
+        path.write_bytes(content)
+    assert others < set(reopen().read("keyed").inputFiles())
+    assert dict(rows_of(reopen().read("keyed"))) == {f"k{n}": n for n in range(60)} | {"k7": 77}
 
 
 def test_only_newer_rows_take_effect_and_tell_what_they_replaced(reopen, rows):
     store = reopen()
     with store.commit():
-        store.keep_newest("keyed", rows(late=5, same=5, newer=5, unset=None), ["figure"])
+        merges.keep_newest(store, "keyed", rows(late=5, same=5, newer=5, unset=None), ["figure"])
     with store.commit():
         arrivals = rows(late=4, same=5, newer=7, unset=0, fresh=1).union(rows(newer=6))
-        applied = store.keep_newest("keyed", arrivals, ["figure"])
+        applied = merges.keep_newest(store, "keyed", arrivals, ["figure"])
     assert rows_of(applied, "name", "figure", "replaced") == [
         ("fresh", 1, None),
         ("newer", 7, ("newer", 5)),
@@ -77,7 +98,7 @@ def test_later_writes_of_one_commit_see_and_override_earlier_ones(reopen, rows):
     store = reopen()
     with store.commit():
         for _ in range(4):
-            store.accumulate("keyed", rows(a=1))
+            merges.accumulate(store, "keyed", rows(a=1))
     assert rows_of(reopen().read("keyed")) == [("a", 4)]
 
 
@@ -90,18 +111,17 @@ def test_of_two_writers_the_second_fails(reopen, rows):
     assert rows_of(reopen().read("log")) == [("first", 1)]
 
 
-def test_consolidating_keeps_the_rows_and_reports_the_folders_left_over(reopen, rows, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_OVERLAYS", 1)
+def test_replaced_partitions_are_reported_as_left_over(reopen, rows):
     store = reopen()
-    for figure in (1, 2):
+    for figure, names in ((1, "abcdef"), (2, "a")):
         with store.commit():
             store.append("log", rows(a=figure))
+            merges.upsert(store, "keyed", rows(**dict.fromkeys(names, figure)))
             assert reopen().unused_folders() == []
-            store.consolidate()
     assert rows_of(store.read("log")) == [("a", 1), ("a", 2)]
-    unused = store.unused_folders()
-    assert len(unused) == 2
-    assert not any(folder in path for folder in unused for path in store.read("log").inputFiles())
+    (unused,) = store.unused_folders()
+    assert not any(unused in path for path in store.read("keyed").inputFiles())
+    assert store.read("keyed").count() == 6
 
 
 def test_later_runs_keep_the_cut_off_of_the_first(reopen):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from quotewright import Erp
-from quotewright.errors import InputError
+from quotewright.errors import InputError, OutputError
 from quotewright.sources import files
 from quotewright.streaming import (
     cost_alerts,
@@ -98,7 +98,6 @@ def landing(spark, tmp_path):
     return Landing(spark, tmp_path)
 
 
-@pytest.mark.side_by_side
 @pytest.mark.parametrize("name", STREAMS)
 def test_jumbled_batches_and_a_replayed_one_give_the_whole_result(
     spark, tmp_path_factory, odd_rows, odd_dir, name
@@ -145,6 +144,16 @@ def test_a_batch_that_dies_halfway_is_neither_visible_nor_lost(spark, landing, m
     assert rows_of(release_revenue.read_revenue(spark, landing.output)) == [("C1", 2024, 1, 30)]
 
 
+@pytest.mark.parametrize("name", ["revenue", "alerts"])
+def test_a_stream_refuses_to_go_on_without_its_checkpoint(spark, landing, tmp_path, name):
+    (table,), start, _, _ = STREAMS[name]
+    landing.deliver(table, [])
+    start(landing.feed(table), Shop().erp(spark), landing.output).awaitTermination()
+    (tmp_path / "output" / "_checkpoint").rename(tmp_path / "lost")
+    with pytest.raises(OutputError, match="checkpoint is gone"):
+        start(landing.feed(table), Shop().erp(spark), landing.output)
+
+
 def test_a_revision_is_withdrawn_when_newer_jobs_push_it_out(spark, landing):
     shop = Shop().job("A", 1, revision="OLD").job("A", 2, revision="OLD")
     for cost in range(10):
@@ -166,16 +175,20 @@ def test_files_that_land_count_once_per_content_and_bad_ones_are_quarantined(
     def land_and_run(**texts):
         for name, text in texts.items():
             (inbox / f"{name}.csv").write_text(text)
-        arrivals = rfq_intake.watch_csv_folder(spark, str(inbox))
-        rfq_intake.start_intake(arrivals, landing.output).awaitTermination()
+        rfq_intake.watch_csv_folder(spark, str(inbox), landing.output).awaitTermination()
 
     # The cut-off file is made up for the test.
     land_and_run(one="part_number\nA\na \nB", copy="part_number\nA\na \nB", cut='part_number\n"C')
     landing.forget_commit(0)
-    land_and_run(resent="part_number\nA\na \nB", two="part_number\nA")
+    awkward = {"RFQ [2]": "part_number\nA", "_urgent": "part_number\nU", "empty": ""}
+    land_and_run(resent="part_number\nA\na \nB", **awkward)
     intake = rfq_intake.open_intake(spark, landing.output)
     assert rows_of(intake.read("parts")) == [("A", 2, 3), ("B", 1, 1)]
-    assert rows_of(intake.read("quarantine"), "file_name", "status") == [("cut.csv", "MALFORMED")]
+    assert rows_of(intake.read("quarantine"), "file_name", "status") == [
+        ("_urgent.csv", "HIDDEN"),
+        ("cut.csv", "MALFORMED"),
+        ("empty.csv", "EMPTY"),
+    ]
 
 
 def test_a_feed_may_start_empty_but_not_with_a_column_missing(spark, tmp_path):
