@@ -1,11 +1,12 @@
 """Estimating what a part costs from nothing but its description.
 
-A ridge regression gives each common word a factor on the cost: a gearbox is dearer than a washer,
-and titanium than steel. Numbers are grouped by magnitude, so that 82mm and 85mm teach the same.
+A ridge regression gives each word a factor on the cost: a gearbox is dearer than a washer, and
+titanium than steel. Numbers are grouped by magnitude, so that 82mm and 85mm teach the same. Terms
+are hashed to their features, so all of them count and none has to be listed.
 """
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +21,14 @@ from quotewright.sources.erp import Erp
 from quotewright.sources.files import child
 from quotewright.sources.scratch import materialize_measured, scratch_path
 
-# Few enough for the regression to be solved exactly in one pass over the parts.
-VOCABULARY_SIZE = 500
 FOLDS = 3
 
+# Features per distinct term, so that few terms share one. Beyond the most, more of them do.
+_FEATURES_PER_TERM = 32
+_MOST_FEATURES = 2**22
+# Every factor is pulled towards 1 as if by this many parts.
+_PRIOR_PARTS = 0.5
+
 _PIPELINE = "pipeline"
 _DESCRIBED = "trim(description) <> ''"
 
@@ -70,17 +75,26 @@ def train(erp: Erp, folder: str) -> DataFrame:
             _terms().alias("terms"),
         ),
         median=F.expr("percentile_approx(label, 0.5)"),
+        parts=F.expr("count(*)"),
+    )
+    terms = known.selectExpr("explode(terms) AS term")
+    (distinct,) = terms.agg(F.approx_count_distinct("term")).first()
+    features = min(1 << (_FEATURES_PER_TERM * distinct).bit_length(), _MOST_FEATURES)
+    vectorizer = HashingTF(
+        numFeatures=features, binary=True, inputCol="terms", outputCol="features"
     )
-    vocabulary = _commonest_terms(known)
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features", binary=True)
     examples = vectorizer.transform(known)
 
     def fit_without(fold: int | None) -> LinearRegressionModel:
         seen = examples.where(~F.col("fold").eqNullSafe(fold))
         ridge = LinearRegression(
-            solver="normal", regParam=1e-3, standardization=False, weightCol="weight"
+            solver="l-bfgs",
+            regParam=_PRIOR_PARTS / max(overall["parts"], 1),
+            standardization=False,
+            weightCol="weight",
+            tol=1e-4,
         )
-        return ridge.fit(fitting.with_prior(seen, len(vocabulary)))
+        return ridge.fit(fitting.with_prior(seen, features))
 
     *by_fold, complete = map_concurrently(spark, fit_without, [*range(FOLDS), None])
     fitting.save_model(spark, PipelineModel([vectorizer, complete]), child(folder, _PIPELINE))
@@ -116,9 +130,3 @@ def _terms() -> Column:
         return F.coalesce(F.concat(magnitude, F.regexp_replace(word, "^[0-9]+", "~")), word)
 
     return F.transform(words("description"), term)
-
-
-def _commonest_terms(known: DataFrame) -> list[str]:
-    counts = known.selectExpr("explode(terms) AS term").groupBy("term").count()
-    commonest = counts.orderBy(F.desc("count"), "term").limit(VOCABULARY_SIZE)
-    return [row.term for row in commonest.collect()] or [""]

@@ -4,7 +4,7 @@ import logging
 from datetime import datetime
 from typing import Any
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.util import MLWritable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,10 +49,11 @@ def with_prior(examples: DataFrame, feature_count: int) -> DataFrame:
 
     They keep a fit defined for a shop with no history yet, or with only one outcome so far.
     """
-    prior = examples.sparkSession.range(0, 2, numPartitions=1).select(
-        array_to_vector(F.array_repeat(F.lit(0.0), feature_count)).alias("features"),
-        F.expr("double(id) AS label"),
-        F.lit(_PRIOR_WEIGHT).alias("weight"),
+    outcomes = examples.sparkSession.range(0, 2, numPartitions=1)
+    # Hashing no terms makes a sparse vector of zeros, however many features there are.
+    zeros = HashingTF(numFeatures=feature_count, inputCol="terms", outputCol="features")
+    prior = zeros.transform(outcomes.withColumn("terms", F.array().cast("array<string>"))).select(
+        "features", F.expr("double(id) AS label"), F.lit(_PRIOR_WEIGHT).alias("weight")
     )
     return examples.selectExpr("features", "double(label) AS label", "1D AS weight").union(prior)
 

@@ -1,4 +1,4 @@
-"""Best-match joins on text. They find the true best matches without comparing all pairs."""
+"""Best-match joins on text. They find the best matches without comparing all pairs."""
 
 import math
 from fractions import Fraction
@@ -6,9 +6,9 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotewright.operators.joins import lookup
+from quotewright.operators.joins import exclude, lookup, restrict
 from quotewright.operators.ranking import first_per_group, top_per_group
-from quotewright.sources.scratch import materialize
+from quotewright.sources.scratch import materialize, materialize_measured
 
 # Sets up to this size are matched through their subsets: 22 for six words, 386 for ten, at 0.6.
 SHORT_SET = 10
@@ -16,6 +16,11 @@ SHORT_SET = 10
 # How many of its rarest words a set looks up for its first match. It affects only the speed.
 _FIRST_WORDS = 3
 
+# A query meets all sets under a word that lists no more than this many. Longer lists are divided by
+# MinHash bands, of which there are enough to miss a pair at the threshold only this rarely.
+_SHORT_LIST = 16
+_MISS_RATE = 0.001
+
 
 def nearest_within_one_edit(queries: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
     """For each distinct ``text`` of ``queries``, its best ``candidate`` values within one edit.
@@ -58,7 +63,8 @@ def most_similar_set(queries: DataFrame, candidates: DataFrame, threshold: float
 
     Short sets are matched without forming pairs at all. Where a long set is involved, the query's
     rarest words supply a first match, and its other words are looked up only as far as they could
-    still lead to a better one.
+    still lead to a better one. Under a word that many sets have, only those meet that also agree in
+    a MinHash band, which overlooks at most one match in a thousand.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, got {threshold}")
@@ -77,13 +83,26 @@ def most_similar_set(queries: DataFrame, candidates: DataFrame, threshold: float
         return first_per_group(matches, ["words"], [F.desc("similarity"), "candidate"])
 
     probes, postings = _rare_words(asked, known, threshold)
+    crowded, lists = materialize_measured(
+        postings.groupBy("word").count().where(f"count > {_SHORT_LIST}"), longest=F.max("count")
+    )
+    crowded = crowded.select("word")
+    short_lists = exclude(postings, crowded)
     rarest = top_per_group(probes, ["id"], [F.desc("rest")], _FIRST_WORDS, "rarity")
     first_pairs = _subset_pairs(asked, known, threshold).unionByName(
-        _word_pairs(rarest.withColumn("beat", F.lit(0.0)), postings, threshold)
+        _word_pairs(rarest.withColumn("beat", F.lit(0.0)), short_lists, threshold)
     )
     so_far = materialize(best(measured(first_pairs)))
     challengers = probes.join(so_far.selectExpr("id", "similarity AS beat"), "id", "left")
-    better = measured(_word_pairs(challengers.fillna({"beat": 0.0}), postings, threshold))
+    challengers = challengers.fillna({"beat": 0.0})
+    pairs = _word_pairs(challengers, short_lists, threshold)
+    if lists["longest"]:
+        sides = (
+            _by_band(restrict(entries, crowded), sets, threshold, lists["longest"])
+            for entries, sets in ((challengers, asked), (postings, known))
+        )
+        pairs = pairs.union(_word_pairs(*sides, threshold))
+    better = measured(pairs)
     return best(so_far.unionByName(better)).where(F.col("similarity") >= threshold).drop("id")
 
 
@@ -146,6 +165,28 @@ def _rare_words(
     return both.where("is_query"), both.where("NOT is_query")
 
 
+def _by_band(entries: DataFrame, sets: DataFrame, threshold: float, longest: int) -> DataFrame:
+    """Repeat each entry for every MinHash band of its set, with the band hashed into its ``word``.
+
+    Bands widen with the logarithm of the ``longest`` list, so that sets of a quarter of the
+    threshold's similarity stay rare in a band however long the lists get.
+    """
+    width = 1 + math.ceil(math.log(longest, 4 / threshold))
+    bands = math.ceil(-math.log(_MISS_RATE) / threshold**width)
+    least = (f"min(xxhash64(member, band, {row}))" for row in range(width))
+    keys = (
+        sets.join(entries, "id", "left_semi")
+        .repartition("id")
+        .selectExpr("id", "explode(transform(words, word -> xxhash64(word))) AS member")
+        .withColumn("band", F.explode(F.expr(f"sequence(1, {bands})")))
+        .groupBy("id", "band")
+        .agg(F.expr(f"xxhash64({', '.join(least)}) AS key"))
+    )
+    # Spark's size estimate ignores how rows multiply in an explode, so it must not broadcast.
+    banded = entries.join(keys.hint("merge"), "id")
+    return banded.withColumn("word", F.xxhash64("word", "key")).hint("merge")
+
+
 def _word_pairs(probes: DataFrame, postings: DataFrame, threshold: float) -> DataFrame:
     """Pairs with a long set on some side that share a word and could do better than ``beat``."""
     sought = probes.where("rest / size > beat").selectExpr(

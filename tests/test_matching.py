@@ -6,6 +6,7 @@ from collections import defaultdict
 import pytest
 
 from quotewright.errors import InputError
+from quotewright.operators import similarity as similarity_module
 from quotewright.operators.similarity import most_similar_set
 from quotewright.plans import matching
 from quotewright.plans.requests import requested_parts
@@ -88,6 +89,26 @@ def test_the_most_similar_set_is_exact_for_short_and_long_sets(spark, threshold)
     )
 
 
+def test_long_texts_from_a_small_vocabulary_meet_few_others(spark, monkeypatch):
+    joins, join = [], similarity_module._word_pairs
+
+    def record(*sides):
+        joins.append(join(*sides))
+        return joins[-1]
+
+    monkeypatch.setattr(similarity_module, "_word_pairs", record)
+    draw, vocabulary = random.Random(8), [f"w{n}" for n in range(150)]
+    known = [sorted(draw.sample(vocabulary, 14)) for _ in range(1500)]
+    asked = [sorted({*draw.sample(words, 11), *draw.sample(vocabulary, 4)}) for words in known]
+    found = most_similar_set(
+        spark.createDataFrame([(words,) for words in asked], "words array<string>"),
+        spark.createDataFrame(list(enumerate(known)), "candidate int, words array<string>"),
+        0.6,
+    ).collect()
+    assert sum(row.words == asked[row.candidate] for row in found) >= 0.99 * len(asked)
+    assert sum(pairs.distinct().count() for pairs in joins) < 0.005 * len(asked) * len(known)
+
+
 @pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
 def test_every_unmatched_line_gets_its_most_similar_part(spark, request, folder):
     folder = request.getfixturevalue(folder)

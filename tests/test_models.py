@@ -19,6 +19,7 @@ from quotewright.models import (
 )
 from quotewright.models.fitting import read_evaluation
 from quotewright.plans import facts, facts_sql, quoting_sql
+from tests.builders import Shop
 from tests.comparison import assert_same_rows, rows_of, sql_rows
 
 POSITIVE_JOBS = f"{facts_sql.COSTED_JOBS} WHERE unit_cost > 0"
@@ -111,6 +112,17 @@ def test_descriptions_explain_most_of_the_cost(spark, data_dir, tmp_path):
     assert estimate == pytest.approx(known.estimated_cost[part])
 
 
+def test_thousands_of_rare_terms_all_teach_their_cost(spark, tmp_path):
+    shop, draw = Shop(), np.random.default_rng(1)
+    for noun, cost in enumerate(draw.lognormal(4, 1.5, 5000)):
+        for size, factor in enumerate((1, 1.5, 2, 3, 4)):
+            description = f"noun{noun} size{size}"
+            shop.item(description, description=description, standard_cost=round(cost * factor, 4))
+    description_cost.train(shop.erp(spark), str(tmp_path))
+    figures = read_evaluation(spark, str(tmp_path))
+    assert figures["model_error"] < 0.5 * figures["baseline_error"]
+
+
 def test_won_lines_rank_above_lost_ones_without_a_look_ahead(spark, data_dir, tmp_path):
     erp = Erp.from_folder(spark, data_dir)
     found = rows_of(quote_win.train(erp, str(tmp_path)))
@@ -172,7 +184,6 @@ def test_planted_faults_score_highest_and_name_their_factor(spark, data_dir, tmp
     assert np.allclose(reloaded.anomaly_score, found.anomaly_score[reloaded.fjobno])
 
 
-@pytest.mark.side_by_side
 @pytest.mark.parametrize(
     ("query", "column", "lowest", "highest"),
     [
