@@ -24,6 +24,7 @@ from quotewright.plans import (
     bom_structure,
     costs,
     history,
+    lead_time,
     matching,
     profile,
     quoting,
@@ -86,6 +87,8 @@ ANALYSES: dict[str, Callable[[Context], DataFrame]] = {
     "daily-load": lambda c: workload.daily_job_load(c.erp, c.as_of),
     "most-built": lambda c: workload.most_built_parts(c.erp),
     "cost-rollup": lambda c: bom_explosion.cost_rollup(c.erp),
+    "rejected-roots": lambda c: bom_explosion.rejected_roots(c.erp),
+    "lead-times": lambda c: lead_time.lead_times(c.erp, c.lookback),
     "where-used": lambda c: bom_structure.where_used(c.erp),
     "bom-cycles": lambda c: bom_structure.cycles(c.erp),
     "low-level-codes": lambda c: bom_structure.low_level_codes(c.erp),
@@ -127,11 +130,10 @@ STORED_TABLES: dict[str, Callable[[Context], None]] = {
 
 
 def _start_intake(context: Context, every: str | None) -> StreamingQuery:
-    inbox = context.options.input
-    files = rfq_intake.watch_csv_folder(context.spark, inbox) if inbox else context.feed(
-        "rfq_files"
-    )
-    return rfq_intake.start_intake(files, context.output, context.options.column, every)
+    rest = (context.output, context.options.column, every)
+    if context.options.input:
+        return rfq_intake.watch_csv_folder(context.spark, context.options.input, *rest)
+    return rfq_intake.start_intake(context.feed("rfq_files"), *rest)
 
 
 STREAMS: dict[str, Callable[[Context, str | None], StreamingQuery]] = {

@@ -13,12 +13,13 @@ from quotewright.jobs import (
     cost_export,
     growing_report,
     history_report,
+    part_extract,
     part_match,
     profile_export,
     rfq_ingest,
     snapshot,
 )
-from quotewright.plans import average_cost, bom_explosion, profile, rendering
+from quotewright.plans import average_cost, bom_explosion, profile, rendering, requests
 from quotewright.sources.files import child
 from quotewright.sources.formats import write_dataset
 from quotewright.sources.literals import literal_rows
@@ -35,13 +36,15 @@ def match(context: Context) -> None:
 
 def match_files(context: Context) -> None:
     """Match a batch of RFQ files, keeping them apart and listing the rejected ones."""
-    erp = context.erp
-    part_match.write_file_matches(erp, erp.rfq_files, context.output, context.options.column)
+    files = context.rfq_files
+    part_match.write_file_matches(context.erp, files, context.output, context.options.column)
 
 
 def report(context: Context) -> None:
     """Write the history report for an RFQ, or finish one that was stopped."""
     target = history_report.HistoryReport(context.spark, context.output)
+    if context.options.afresh:
+        target.withdraw()
     target.write(context.erp, context.lookback, context.options.format)
 
 
@@ -59,6 +62,12 @@ def profiles(context: Context) -> None:
     profile_export.write_documents(nested, context.output)
 
 
+def margin_profiles(context: Context) -> None:
+    """Write one JSON document per part on an RFQ, with its profile and its margins in money."""
+    nested = profile.margin_profiles(context.erp, context.lookback)
+    profile_export.write_documents(nested, context.output)
+
+
 def lookup(context: Context) -> None:
     """Print the profiles of the named parts as text or JSON."""
     options = context.options
@@ -102,7 +111,7 @@ def export_costs(context: Context) -> None:
 def ingest(context: Context) -> None:
     """Load new RFQ files into a table of lines, quarantining the unusable ones."""
     inbox = rfq_ingest.open_inbox(context.spark, context.output)
-    count = rfq_ingest.ingest_files(inbox, context.erp.rfq_files, context.options.column)
+    count = rfq_ingest.ingest_files(inbox, context.rfq_files, context.options.column)
     logger.info("Took in %d new files", count)
 
 
@@ -111,6 +120,14 @@ def take_snapshot(context: Context) -> None:
     snapshot.load_snapshot(context.erp, context.output).show(truncate=False)
 
 
+def extract(context: Context) -> None:
+    """Copy the ERP rows of the named parts, or of an RFQ's, into a data folder of their own."""
+    named = context.options.parts
+    parts = requests.named_parts(context.spark, named) if named else None
+    parts = requests.parts_or_requested(context.erp, parts)
+    part_extract.write_extract(context.erp, parts, context.output).show(truncate=False)
+
+
 def bucket(context: Context) -> None:
     """Copy the ERP tables into a new catalog database, bucketed so that joins need no shuffle."""
     snapshot.register_bucketed(context.erp, context.options.database, context.options.buckets)

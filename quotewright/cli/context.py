@@ -2,7 +2,7 @@
 
 from argparse import ArgumentParser, Namespace
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +12,7 @@ from quotewright.settings import DEFAULT_KEY_COLUMN, Lookback
 from quotewright.sources import jdbc, rfq_csv
 from quotewright.sources.erp import Erp
 from quotewright.sources.formats import FORMATS
-from quotewright.sources.schemas import ERP_TABLES
+from quotewright.sources.schemas import ERP_TABLES, TABLES
 from quotewright.streaming.runner import table_feed
 
 
@@ -86,13 +86,18 @@ class Context:
         def open_table(table: str) -> DataFrame:
             if table == "rfq" and options.input:
                 return rfq_csv.read_rfq_csv(self.spark, options.input, options.column)
-            if table == "rfq_files" and options.input:
-                return rfq_csv.read_csv_files(self.spark, options.input)
-            if table in ERP_TABLES and system:
-                return system.stored(table)
             return Erp.from_folder(self.spark, self.data_dir).stored(table)
 
-        return Erp(self.spark, open_table)
+        if system is None:
+            return Erp(self.spark, open_table)
+        others = (table for table in TABLES if table not in ERP_TABLES)
+        return system.with_readers({table: partial(open_table, table) for table in others})
+
+    @property
+    def rfq_files(self) -> DataFrame:
+        """The CSV files that ``--input`` names, or else the data folder's waiting files."""
+        path = self.options.input
+        return rfq_csv.read_csv_files(self.spark, path) if path else self.erp.rfq_files
 
     def feed(self, table: str) -> DataFrame:
         """A table of the data folder as a stream."""

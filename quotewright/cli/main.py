@@ -43,14 +43,16 @@ def build_parser() -> ArgumentParser:
     for name, run, *options in (
         ("match", commands.match, *job),
         ("match-files", commands.match_files, *job),
-        ("report", commands.report, *job, add_format_option),
+        ("report", commands.report, *job, add_format_option, _afresh),
         ("append-report", commands.append_report, *job, _batch_number),
         ("profiles", commands.profiles, *job, add_format_option),
+        ("margin-profiles", commands.margin_profiles, *job),
         ("lookup", commands.lookup, add_source_options, _lookup_options),
         ("bom", commands.bom, *job, add_format_option, _bom_options),
         ("export-costs", commands.export_costs, *job),
         ("ingest", commands.ingest, *job),
         ("snapshot", commands.take_snapshot, *job),
+        ("extract", commands.extract, *job, _optional_parts),
         ("bucket", commands.bucket, add_source_options, _bucket_options),
         ("audit", commands.run_audit, *job),
         ("analyze", commands.analyze, _name_from(catalog.ANALYSES), *job, *table),
@@ -103,6 +105,14 @@ def _where(parser: ArgumentParser) -> None:
     parser.add_argument("--where", metavar="SQL", help="condition on the result's columns")
 
 
+def _afresh(parser: ArgumentParser) -> None:
+    parser.add_argument("--afresh", action="store_true", help="replace the folder's earlier report")
+
+
+def _optional_parts(parser: ArgumentParser) -> None:
+    parser.add_argument("parts", nargs="*", metavar="PART", help="instead of the RFQ")
+
+
 def _batch_number(parser: ArgumentParser) -> None:
     parser.add_argument("--batch", type=int, required=True, help="number of this batch")
 

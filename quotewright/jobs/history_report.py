@@ -2,7 +2,7 @@
 
 A report is a folder. Each dataset is recorded in ``_progress`` once it is complete, and
 ``_FINISHED.json`` appears last. So a failed run never passes for a report, and running it again
-does only what is left.
+does only what is left. To report on newer data in the same folder, ``withdraw`` the report first.
 """
 
 import logging
@@ -129,6 +129,8 @@ class HistoryReport:
             {**fingerprint, "years": lookback.years, "format": file_format}, lookback
         )
         lookback = Lookback(as_of, lookback.years)
+        if self.is_finished():
+            logger.warning("The report as of %s is finished, so nothing was recomputed", as_of)
         map_concurrently(
             self.spark,
             lambda section: self._write(section, section.build(erp, parts, lookback), file_format),
@@ -136,14 +138,19 @@ class HistoryReport:
         )
         if not self.is_finished() and all(self._progress(section.name) for section in SECTIONS):
             write_dataset(self.summary(), files.child(self.folder, "summary"), file_format)
-            files.publish_json(
-                self.spark, files.child(self.folder, _FINISHED), self._progress("parameters")
-            )
+            self._publish(files.child(self.folder, _FINISHED), self._progress("parameters"))
         return self.is_finished()
 
     def is_finished(self) -> bool:
         """Whether all datasets and the summary are there."""
-        return files.exists(self.spark, files.child(self.folder, _FINISHED))
+        return files.read_json(self.spark, files.child(self.folder, _FINISHED)) is not None
+
+    def withdraw(self) -> None:
+        """Set the report's records to null, so that the next ``write`` replaces every dataset."""
+        steps = [*(section.name for section in SECTIONS), "parameters"]
+        for path in [files.child(self.folder, _FINISHED), *map(self._step_file, steps)]:
+            if files.exists(self.spark, path):
+                files.write_json(self.spark, path, None)
 
     def summary(self) -> DataFrame:
         """The size of each dataset; zeros for one that is empty or not written."""
@@ -194,7 +201,7 @@ class HistoryReport:
         if differing := [name for name, value in parameters.items() if recorded[name] != value]:
             raise OutputError(
                 f"{self.folder} holds a report with another {', '.join(differing)}; "
-                "choose a new folder"
+                "choose a new folder or start afresh"
             )
         logger.info("Continuing the report as of %s", recorded["as_of"])
         return datetime.fromisoformat(recorded["as_of"])
@@ -212,13 +219,18 @@ class HistoryReport:
         self._record(section.name, counts)
         logger.info("%(Category)s: %(Records)d rows for %(Unique_Parts)d parts", counts)
 
+    def _step_file(self, step: str) -> str:
+        return files.child(self.folder, "_progress", f"{step}.json")
+
     def _progress(self, step: str) -> dict[str, Any] | None:
-        return files.read_json(self.spark, files.child(self.folder, "_progress", f"{step}.json"))
+        return files.read_json(self.spark, self._step_file(step))
 
     def _record(self, step: str, content: dict[str, Any]) -> None:
-        files.publish_json(
-            self.spark, files.child(self.folder, "_progress", f"{step}.json"), content
-        )
+        self._publish(self._step_file(step), content)
+
+    def _publish(self, path: str, content: dict[str, Any]) -> None:
+        withdrawn = files.exists(self.spark, path) and files.read_json(self.spark, path) is None
+        (files.write_json if withdrawn else files.publish_json)(self.spark, path, content)
 
 
 def report_summary_query(spark: SparkSession, data_dir: str) -> DataFrame:

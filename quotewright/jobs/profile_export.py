@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotewright.errors import InputError
-from quotewright.plans.profile import part_profiles
+from quotewright.plans.profile import margin_profiles, part_profiles
 from quotewright.plans.rendering import profile_documents
 from quotewright.plans.requests import named_parts
 from quotewright.sources import files
@@ -64,6 +64,13 @@ def profile_documents_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_documents(spark, folder)
 
 
+def margin_documents_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the same profiles together with their margins, and return the documents."""
+    folder = scratch_path(spark, "margin-profiles")
+    write_documents(margin_profiles(Erp.from_folder(spark, data_dir)), folder)
+    return read_documents(spark, folder).withColumnRenamed("summary_json", "margin_json")
+
+
 def _documents_in(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, recursiveFileLookup=True).selectExpr(
         "get_json_object(value, '$.PartNumber') AS PartNumber", "value AS summary_json"

@@ -1,13 +1,16 @@
 """Copying the ERP tables into a cleaned snapshot, so that analyses leave the live system alone."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotewright.errors import InputError, OutputError
 from quotewright.session import map_concurrently
 from quotewright.sources import jdbc
 from quotewright.sources.erp import Erp
 from quotewright.sources.literals import literal_rows
-from quotewright.sources.schemas import ERP_TABLES, conform, stored_schema
+from quotewright.sources.schemas import ERP_TABLES, PART_TABLES, conform, stored_schema
 from quotewright.sources.scratch import scratch_path
 from quotewright.sources.store import Store, Table
 
@@ -48,6 +51,17 @@ def configured_source(spark: SparkSession, data_dir: str | None) -> Erp:
     return Erp.from_folder(spark, data_dir)
 
 
+def control_totals(table: str, rows: DataFrame) -> DataFrame:
+    """One row by which a copy of a table, with normalized codes, can be held against its source."""
+    key, figure = CONTROLS[table]
+    return rows.selectExpr(
+        f"'{table}' AS table_name",
+        "count(*) AS row_count",
+        f"count(DISTINCT {key}) AS distinct_keys",
+        f"CAST(coalesce(sum({figure}), 0) AS decimal(28,5)) AS control_total",
+    )
+
+
 def load_snapshot(source: Erp, folder: str) -> DataFrame:
     """Copy all seven tables with their codes normalized, and return the control totals.
 
@@ -58,14 +72,14 @@ def load_snapshot(source: Erp, folder: str) -> DataFrame:
     snapshot = Store(source.spark, folder, TABLES)
 
     def copy(table: str) -> tuple:
-        key, figure = CONTROLS[table]
-        copied = snapshot.replace(table, conform(table, source.stored(table), rename=False))
-        totals = copied.selectExpr(
-            "count(*) AS row_count", f"count(DISTINCT {key})", f"coalesce(sum({figure}), 0)"
-        ).first()
+        rows = conform(table, source.stored(table), rename=False)
+        # In sorted files, a search for some parts skips the pages of all others.
+        ordered = rows.sortWithinPartitions("fpartno") if table in PART_TABLES else rows
+        copied = snapshot.replace(table, ordered)
+        totals = control_totals(table, copied).first()
         if totals.row_count != (expected := source.stored(table).count()):
             raise OutputError(f"Copied {totals.row_count} rows of {table}, but it has {expected}")
-        return (table, *totals)
+        return tuple(totals)
 
     with snapshot.commit():
         controls = map_concurrently(source.spark, copy, ERP_TABLES)
@@ -76,7 +90,13 @@ def load_snapshot(source: Erp, folder: str) -> DataFrame:
 def open_snapshot(spark: SparkSession, folder: str) -> Erp:
     """The newest published snapshot, as input for the analyses."""
     snapshot = Store(spark, folder)
-    return Erp.from_frames(spark, **{table: snapshot.read(table) for table in ERP_TABLES})
+    whole = Erp.from_frames(spark, **{table: snapshot.read(table) for table in ERP_TABLES})
+
+    def open_for_parts(table: str, parts: Sequence[str]) -> DataFrame:
+        rows = whole.stored(table)
+        return rows.where(F.col("fpartno").isin(*parts)) if table in PART_TABLES else rows
+
+    return Erp(spark, whole.stored, open_for_parts)
 
 
 def register_bucketed(source: Erp, database: str, buckets: int) -> Erp:

@@ -2,7 +2,7 @@
 
 from quotewright.plans.average_cost_sql import averages
 from quotewright.plans.costs_sql import COST_ENTRIES
-from quotewright.plans.facts_sql import JOBS_AFTER_CHANGES, code
+from quotewright.plans.facts_sql import JOBS_AFTER_CHANGES, RFQ, code
 
 SNAPSHOT_CONTROL_TOTALS = "\nUNION ALL\n".join(
     f"""SELECT '{table}' AS table_name, count(*) AS row_count,
@@ -20,6 +20,18 @@ SNAPSHOT_CONTROL_TOTALS = "\nUNION ALL\n".join(
     )
 )
 
+_REQUESTED = f"{code('fpartno')} IN (SELECT part_number FROM {RFQ} WHERE part_number <> '')"
+
+EXTRACT_CONTROL_TOTALS = f"""
+WITH inmast AS (FROM main.inmast WHERE {_REQUESTED}),
+    jomast AS (FROM main.jomast WHERE {_REQUESTED}),
+    soitem AS (FROM main.soitem WHERE {_REQUESTED}),
+    jopact AS (FROM main.jopact SEMI JOIN jomast USING (fjobno)),
+    somast AS (FROM main.somast SEMI JOIN soitem USING (fsono)),
+    sorels AS (FROM main.sorels SEMI JOIN soitem USING (fsono, fenumber))
+FROM ({SNAPSHOT_CONTROL_TOTALS}) WHERE table_name <> 'inboms'
+"""
+
 
 def _same_item(part: str, revision: str) -> str:
     pairs = ((f"a.{part}", "b.fpartno"), (f"a.{revision}", "b.frev"))

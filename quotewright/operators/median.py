@@ -1,6 +1,7 @@
-"""Exact medians of decimals, without holding a group's values in one place."""
+"""Exact medians and quantiles of decimals, without holding a group's values in one place."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
@@ -14,13 +15,9 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     For an even count the median is the unrounded mean of the middle two. Spark's own ``median``
     works in doubles and gathers each group in memory; this one ranks the distinct values instead.
     """
-    histogram = rows.where(f"{value} IS NOT NULL").groupBy(*keys, value).count()
-    ranked = over_groups(
-        histogram, keys, [value], reached=running_sum("count"), total=group_sum("count")
-    )
     lower_middle = f"min({value}) FILTER (WHERE 2 * reached >= total)"
     upper_middle = f"min({value}) FILTER (WHERE 2 * reached > total)"
-    return ranked.groupBy(*keys).agg(
+    return _ranked(rows, keys, value).groupBy(*keys).agg(
         *exprs(
             "max(total) AS value_count",
             f"min({value}) AS lowest",
@@ -28,3 +25,22 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
             f"max({value}) AS highest",
         )
     )
+
+
+def exact_quantiles(
+    rows: DataFrame, keys: Sequence[str], value: str, **shares: Decimal
+) -> DataFrame:
+    """Per group: ``value_count`` and, under each name, the least value that covers that share."""
+    covering = (
+        f"min({value}) FILTER (WHERE reached >= {share} * total) AS {name}"
+        for name, share in shares.items()
+    )
+    figures = exprs("max(total) AS value_count", *covering)
+    return _ranked(rows, keys, value).groupBy(*keys).agg(*figures)
+
+
+def _ranked(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    histogram = rows.where(f"{value} IS NOT NULL").groupBy(*keys, value).count()
+    return over_groups(
+        histogram, keys, [value], reached=running_sum("count"), total=group_sum("count")
+    )

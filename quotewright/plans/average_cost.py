@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotewright.functions.codes import CLOSED
@@ -17,16 +17,24 @@ from quotewright.settings import Lookback, TrimRule
 from quotewright.sources.erp import Erp
 
 
+def is_eligible(after: datetime) -> Column:
+    """Whether a job is closed, non-empty, of a known part and released strictly after ``after``."""
+    closed = F.expr(f"status = '{CLOSED}' AND quantity <> 0 AND part_number IS NOT NULL")
+    return closed & (F.col("released_at") > local_time(after))
+
+
 def eligible_jobs(jobs: DataFrame, after: datetime) -> DataFrame:
-    """The closed, non-empty jobs of a known part that were released strictly after ``after``."""
-    closed = jobs.where(f"status = '{CLOSED}' AND quantity <> 0 AND part_number IS NOT NULL")
-    return closed.where(F.col("released_at") > local_time(after))
+    """The jobs that may enter an average."""
+    return jobs.where(is_eligible(after))
 
 
-def newest_jobs(jobs: DataFrame, count: int) -> DataFrame:
-    """Each part's ``count`` newest jobs across revisions, numbered in ``recency_rank``."""
+def newest_jobs(jobs: DataFrame, count: int, *kinds: str) -> DataFrame:
+    """Each part's ``count`` newest jobs across revisions, numbered in ``recency_rank``.
+
+    ``kinds`` names columns whose values are ranked apart.
+    """
     newest_first = [F.desc("released_at"), F.desc("job_no")]
-    return top_per_group(jobs, ["part_number"], newest_first, count, "recency_rank")
+    return top_per_group(jobs, ["part_number", *kinds], newest_first, count, "recency_rank")
 
 
 def cost_sample(

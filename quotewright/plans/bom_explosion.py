@@ -14,7 +14,14 @@ from quotewright.operators import paths
 from quotewright.operators.joins import exclude, is_short_list, lookup, restrict
 from quotewright.plans import facts
 from quotewright.plans.average_cost import cost_sample, trimmed_averages
-from quotewright.plans.bom_graph import ITEM, BomGraph, rows_below
+from quotewright.plans.bom_graph import (
+    ITEM,
+    BomGraph,
+    named_edges,
+    named_roots,
+    reachable_rows,
+    rows_below,
+)
 from quotewright.plans.requests import first_requests
 from quotewright.settings import DEFAULT_AS_OF, TrimRule
 from quotewright.sources.erp import Erp
@@ -28,6 +35,7 @@ MAX_LEVELS = 100
 
 COMPONENT = ["component", "component_rev"]
 
+_ROOT = ("root.part_number AS root_part", "root.revision AS root_rev")
 _PER_PARENT = "coalesce(quantity, 0)"
 _NET = "greatest(gross - greatest(on_hand, 0), 0)"
 
@@ -69,7 +77,8 @@ def explode(erp: Erp, roots: DataFrame | None = None, max_levels: int = MAX_LEVE
     as its own component. Quantities are per direct parent.
     """
     roots = _roots(erp, roots)
-    return _explode(_graph_below(erp, roots), roots, max_levels)
+    bom = _bom_for(erp, roots)
+    return _explode(bom, _positions(bom, roots), roots, max_levels)
 
 
 def bom_cost(
@@ -85,13 +94,15 @@ def bom_cost(
     Bought components are hidden after the explosion, so the made parts inside them still show.
     """
     roots = _roots(erp.require("inboms", "inmast", *facts.JOB_TABLES), roots)
-    graph = _graph_below(erp, roots)
-    exploded = _explode(graph, roots, max_levels)
-    parts = graph.nodes.select("part_number").distinct()
+    bom = _bom_for(erp, roots)
+    positions = _positions(bom, roots)
+    parts = positions.selectExpr("component AS part_number").distinct()
     costs = component_costs(
         erp, as_of - timedelta(days=days), rule, parts if is_short_list(parts, erp.jobs) else None
     )
-    rows = lookup(exploded.rows, costs, COMPONENT, "inner").select(
+    # Costs go onto the positions once, before those multiply by the roots above them.
+    exploded = _explode(bom, lookup(positions, costs, COMPONENT, "inner"), roots, max_levels)
+    rows = exploded.rows.select(
         "root_part",
         "root_rev",
         parent_label("parent").alias("fparent"),
@@ -112,24 +123,37 @@ def bom_cost(
 def gross_requirements(erp: Erp, roots: DataFrame | None = None) -> Explosion:
     """How much of every component, at any depth, goes into one unit of each assembly."""
     roots = _roots(erp, roots)
-    graph = _graph_below(erp, roots)
-    sound, rejected = _screen(roots, _with_heights(graph))
-    assemblies = sound.where("height > 0").selectExpr("node AS root", "1D AS units")
-    needs = paths.descend(graph.edges, assemblies, units=(f"units * {_PER_PARENT}", F.sum))
+    edges = materialize(named_edges(_bom_for(erp, roots)).distinct())
+    needs = paths.descend(
+        edges,
+        named_roots(roots).withColumn("units", F.lit(1.0)),
+        units=(f"units * {_PER_PARENT}", F.sum),
+    )
     figures = exprs("sum(units) AS units", "min(level) AS min_level", "max(level) AS max_level")
-    totals = needs.where("level > 0").groupBy("root", "node").agg(*figures)
-    totals = graph.named(totals, "root", "root_part", "root_rev")
-    rows = lookup(totals, graph.nodes, ["node"], "inner").selectExpr(
-        "root_part",
-        "root_rev",
-        "part_number AS component",
-        "revision AS component_rev",
+    totals = needs.levels.where("level > 0").groupBy("root", "node").agg(*figures)
+    assemblies = edges.selectExpr("source AS node", "true AS is_assembly").distinct()
+    rows = lookup(totals, assemblies, ["node"]).selectExpr(
+        *_ROOT,
+        "node.part_number AS component",
+        "node.revision AS component_rev",
         "units AS total_qty",
         "min_level",
         "max_level",
-        "NOT is_assembly AS is_leaf",
+        "is_assembly IS NULL AS is_leaf",
     )
-    return Explosion(rows, rejected)
+    return Explosion(rows, _reported(needs))
+
+
+def rejected_roots(
+    erp: Erp, roots: DataFrame | None = None, max_levels: int = MAX_LEVELS
+) -> DataFrame:
+    """The assemblies that could not be exploded if the estimators' drafts were taken over.
+
+    The ``reason`` is CYCLE, or else TOO_DEEP if some path has over ``max_levels`` edges.
+    """
+    roots = _roots(erp.require("inboms", "draft_boms"), roots)
+    faulty = paths.overlong(named_edges(erp.bom.union(erp.draft_bom)), max_levels)
+    return _with_reasons(restrict(faulty.toDF("root", "endless"), named_roots(roots)))
 
 
 def net_requirements(erp: Erp) -> Explosion:
@@ -138,14 +162,15 @@ def net_requirements(erp: Erp) -> Explosion:
     Only what an assembly's stock does not cover passes down to its components. A node must have
     heard from all its parents before it is netted, so nodes take their turn by falling height.
     """
-    graph = BomGraph.of(erp.require("rfq", "inboms", "inmast").bom)
-    stock = erp.items.groupBy(*ITEM).agg(F.expr("sum(on_hand) AS on_hand"))
-    nodes = materialize(_with_heights(graph).join(stock, ITEM, "left"))
     demands = (
-        first_requests(erp.rfq)
+        first_requests(erp.require("rfq", "inboms", "inmast").rfq)
         .where("RFQQty > 0 AND CurrentRevision IS NOT NULL")
         .selectExpr("part_number", "CurrentRevision AS revision", _quantity("RFQQty", "direct"))
     )
+    graph = BomGraph.of(reachable_rows(erp.bom, demands))
+    stock = erp.items.groupBy(*ITEM).agg(F.expr("sum(on_hand) AS on_hand"))
+    heights = paths.heights(graph.edges, graph.nodes)
+    nodes = materialize(graph.nodes.join(heights, "node").join(stock, ITEM, "left"))
     sound, rejected = _screen(demands, nodes)
     planned = _pass_demand_down(sound.where("node IS NOT NULL"), nodes, graph.edges)
     figures = [*ITEM, "direct", "on_hand", "gross"]
@@ -223,6 +248,11 @@ def gross_requirements_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return gross_requirements(Erp.from_folder(spark, data_dir)).rows
 
 
+def rejected_roots_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quoted assemblies in a data folder that cannot be exploded, drafts included."""
+    return rejected_roots(Erp.from_folder(spark, data_dir))
+
+
 def net_requirements_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """What it would take to fill the RFQ in a data folder."""
     return net_requirements(Erp.from_folder(spark, data_dir)).rows
@@ -238,35 +268,47 @@ def _roots(erp: Erp, roots: DataFrame | None) -> DataFrame:
     return named.select(*ITEM).dropna().distinct()
 
 
-def _graph_below(erp: Erp, roots: DataFrame) -> BomGraph:
-    """A graph that holds all that lies below the roots. For many roots that is the whole BOM."""
-    return BomGraph.of(rows_below(erp.bom, roots) if is_short_list(roots, erp.bom) else erp.bom)
+def _bom_for(erp: Erp, roots: DataFrame) -> DataFrame:
+    """BOM rows that include all below the roots. For a few roots the table is never shuffled."""
+    return rows_below(erp.bom, roots) if is_short_list(roots, erp.bom) else erp.bom
+
+
+def _positions(bom: DataFrame, roots: DataFrame) -> DataFrame:
+    """The distinct BOM rows, one level ``below`` their parent, and each root inside itself."""
+    tops = roots.selectExpr(*ITEM, *ITEM, "CAST(1 AS decimal(15,5))", "0")
+    return bom.distinct().selectExpr("*", "1 AS below").union(tops)
+
 
+def _explode(bom: DataFrame, positions: DataFrame, roots: DataFrame, max_levels: int) -> Explosion:
+    """Repeat each position for every root above it and every level on which it lies there."""
+    walk = paths.descend(named_edges(bom), named_roots(roots), max_levels)
+    parents = walk.levels.selectExpr(
+        *_ROOT, "node.part_number AS parent", "node.revision AS parent_rev", "level"
+    )
+    rows = (
+        lookup(parents, positions, ["parent", "parent_rev"], "inner")
+        .where("level = 0 OR below = 1")
+        .selectExpr("root_part", "root_rev", *positions.columns, "level + below AS level")
+        .drop("below")
+    )
+    return Explosion(rows, _reported(walk))
 
-def _explode(graph: BomGraph, roots: DataFrame, max_levels: int) -> Explosion:
-    sound, rejected = _screen(roots, _with_heights(graph), max_levels)
-    reached = paths.descend(graph.edges, sound.where("height > 0").selectExpr("node AS root"))
-    parents = reached.selectExpr("root", "node AS source", "level + 1 AS level")
-    below = lookup(parents, graph.edges, ["source"], "inner")
-    below = graph.named(below, "source", "parent", "parent_rev")
-    below = graph.named(below, "target", *COMPONENT)
-    below = graph.named(below, "root", "root_part", "root_rev")
-    columns = ("root_part", "root_rev", "parent", "parent_rev", *COMPONENT, "quantity", "level")
-    tops = sound.selectExpr(*ITEM, *ITEM, *ITEM, "CAST(1 AS decimal(15,5))", "0")
-    return Explosion(below.select(*columns).union(tops), rejected)
+
+def _reported(walk: paths.Descent) -> DataFrame:
+    if walk.faulty_count:
+        logger.warning(
+            "Leaving out %d assemblies with a cycle or too many levels", walk.faulty_count
+        )
+    return _with_reasons(walk.faulty)
 
 
-def _with_heights(graph: BomGraph) -> DataFrame:
-    return graph.nodes.join(paths.heights(graph.edges, graph.nodes), "node")
+def _with_reasons(faulty: DataFrame) -> DataFrame:
+    return faulty.selectExpr(*_ROOT, "if(endless, 'CYCLE', 'TOO_DEEP') AS reason")
 
 
-def _screen(
-    roots: DataFrame, nodes: DataFrame, max_levels: int | None = None
-) -> tuple[DataFrame, DataFrame]:
+def _screen(roots: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split roots into the sound ones, with their node's columns if they have one, and the rest."""
     reason = F.when(F.expr("node IS NOT NULL AND height IS NULL"), "CYCLE")
-    if max_levels is not None:
-        reason = reason.when(F.col("height") > max_levels, "TOO_DEEP")
     judged, found = materialize_measured(
         roots.join(nodes, ITEM, "left").withColumn("reason", reason),
         faulty=F.expr("count(reason)"),

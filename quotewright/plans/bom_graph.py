@@ -1,8 +1,8 @@
 """The bills of materials as a directed graph.
 
-A node is a part at a revision, and an edge leads from an assembly to one of its components. Nodes
-are numbered, because the many passes over the graph sort and shuffle a number far faster than two
-texts.
+A node is a part at a revision, and an edge leads from an assembly to one of its components. For
+the many passes over a whole graph, nodes are numbered, since a number sorts and shuffles far faster
+than two texts. A walk from some roots carries the names along instead, and needs no such start.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotewright.functions.columns import exprs
+from quotewright.operators import paths
 from quotewright.operators.joins import lookup, restrict, union_all
 from quotewright.sources.scratch import materialize, materialize_counted
 
@@ -53,6 +54,26 @@ class BomGraph:
         return lookup(rows, names, [node], "inner")
 
 
+def named_edges(bom: DataFrame) -> DataFrame:
+    """BOM rows as ``source``, ``target`` and ``quantity``, with a struct of names for each node."""
+    return bom.selectExpr(
+        "struct(parent AS part_number, parent_rev AS revision) AS source",
+        "struct(component AS part_number, component_rev AS revision) AS target",
+        "quantity",
+    )
+
+
+def named_roots(items: DataFrame) -> DataFrame:
+    """Parts at a revision as the ``root`` nodes for ``named_edges``."""
+    return items.select(F.struct(*ITEM).alias("root"))
+
+
+def reachable_rows(bom: DataFrame, roots: DataFrame) -> DataFrame:
+    """The BOM rows that can be reached from any number of roots."""
+    reached = paths.reachable(named_edges(bom), named_roots(roots))
+    return materialize(restrict(bom, reached.select("node.*").toDF("parent", "parent_rev")))
+
+
 def rows_below(bom: DataFrame, roots: DataFrame) -> DataFrame:
     """The BOM rows that can be reached from a few distinct roots.
 

@@ -1,7 +1,7 @@
-"""DuckDB SQL for the results of ``bom_structure`` and ``bom_explosion``."""
+"""DuckDB SQL for the results of ``bom_structure``, ``bom_explosion`` and ``lead_time``."""
 
 from quotewright.plans.average_cost_sql import averages
-from quotewright.plans.facts_sql import ITEMS, RFQ, code
+from quotewright.plans.facts_sql import FIVE_YEARS_AGO, ITEMS, JOBS, RFQ, code
 
 _GRAPH = f"""
 RECURSIVE bom_row AS (
@@ -166,3 +166,42 @@ SELECT part_number, old_rev, new_rev, component, component_rev,
 FROM old_side FULL JOIN new_side USING (part_number, old_rev, new_rev, component, component_rev)
 WHERE old_qty IS DISTINCT FROM new_qty
 """
+
+_WITH_DRAFTS = _GRAPH.replace("FROM inboms", "FROM (FROM inboms UNION ALL BY NAME FROM draft_boms)")
+
+REJECTED_ROOTS = f"""
+WITH {_WITH_DRAFTS}, walk(top, node, level) AS (
+    SELECT node, node, 0 FROM root
+    UNION SELECT top, child, level + 1 FROM walk JOIN edge ON parent = node
+)
+SELECT node.part AS root_part, node.rev AS root_rev, 'CYCLE' AS reason
+FROM above_loop SEMI JOIN {RFQ} ON node.part = part_number AND node.rev = revision
+UNION SELECT top.part, top.rev, 'TOO_DEEP' FROM walk WHERE level > 100
+"""
+
+LEAD_TIMES = f"""
+WITH {_GRAPH}, own AS (
+    SELECT part_number, ceil(avg(fddue_date::DATE - fact_rel::DATE))::BIGINT AS own_days
+    FROM {JOBS}
+    WHERE status IN ('CLOSED', 'RELEASED') AND fact_rel >= {FIVE_YEARS_AGO}
+        AND fddue_date::DATE >= fact_rel::DATE
+    GROUP BY ALL
+), climb(node, days) AS (
+    SELECT node, coalesce(own_days, 0)
+    FROM vertex ANTI JOIN above_loop USING (node) LEFT JOIN own ON part_number = node.part
+    UNION
+    SELECT parent, days + coalesce(own_days, 0)
+    FROM climb JOIN edge ON child = climb.node LEFT JOIN own ON part_number = parent.part
+    WHERE parent NOT IN (SELECT node FROM above_loop)
+), slowest AS (
+    SELECT parent.part AS part_number, parent.rev AS revision, child, days
+    FROM edge LEFT JOIN climb ON child = node
+    QUALIFY row_number() OVER (PARTITION BY parent ORDER BY days DESC NULLS FIRST, child) = 1
+)
+SELECT part_number, revision, own_days,
+    coalesce(own_days, 0) + if(child IS NULL, 0, days) AS lead_days,
+    if(days IS NULL, NULL, child.part) AS critical_part,
+    if(days IS NULL, NULL, child.rev) AS critical_rev
+FROM (SELECT DISTINCT part_number, revision FROM {RFQ} WHERE part_number || revision IS NOT NULL)
+LEFT JOIN own USING (part_number) LEFT JOIN slowest USING (part_number, revision)
+"""

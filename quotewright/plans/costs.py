@@ -1,5 +1,7 @@
 """How actual job costs behave: over time, by revision and lot size, and against the standard."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from quotewright.functions.dates import quarter_number, quarter_start
 from quotewright.functions.money import COST_BUCKETS, ratio
 from quotewright.operators.asof import asof_join
 from quotewright.operators.joins import lookup
-from quotewright.operators.median import exact_median
+from quotewright.operators.median import exact_median, exact_quantiles
 from quotewright.plans import facts
 from quotewright.settings import Lookback
 from quotewright.sources.erp import Erp
@@ -82,19 +84,14 @@ def cost_anomalies(
     )
 
 
-def unit_cost_quantiles(erp: Erp, accuracy: int = 1000) -> DataFrame:
+def unit_cost_quantiles(erp: Erp) -> DataFrame:
     """A low, a typical and a high unit cost of every part: its 10th, 50th and 90th percentile.
 
-    They come from a summary of bounded size, and their ranks are off by at most one ``accuracy``-th
-    of the part's jobs. The summary holds doubles, which keep fifteen digits of a cost.
+    Each is a real cost of the part. Spark's quantile summary would keep only fifteen of its digits.
     """
-    quantiles = F.percentile_approx("unit_cost", [0.1, 0.5, 0.9], accuracy)
-    return (
-        facts.costed_jobs(erp)
-        .groupBy("part_number")
-        .agg(F.expr("count(*) AS job_count"), quantiles.alias("at"))
-        .selectExpr("part_number", "job_count", "at[0] AS p10", "at[1] AS p50", "at[2] AS p90")
-    )
+    shares = {f"p{percent}": Decimal(percent) / 100 for percent in (10, 50, 90)}
+    quantiles = exact_quantiles(facts.costed_jobs(erp), ["part_number"], "unit_cost", **shares)
+    return quantiles.withColumnRenamed("value_count", "job_count")
 
 
 def standard_cost_variance(erp: Erp, facility: str = DEFAULT_FACILITY) -> DataFrame:

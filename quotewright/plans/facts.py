@@ -9,6 +9,7 @@ from quotewright.functions.codes import CLOSED, RELEASED
 from quotewright.functions.dates import local_time
 from quotewright.functions.money import ratio, total_cost, unit_cost
 from quotewright.operators.joins import narrow, prefilter
+from quotewright.operators.ranking import first_per_group
 from quotewright.sources.erp import Erp
 
 JOB_TABLES = ("jomast", "jopact")
@@ -77,9 +78,8 @@ def last_releases(releases: DataFrame) -> DataFrame:
 
     If that release is recorded with several amounts, the greatest counts.
     """
-    return releases.groupBy(*ORDER_LINE_KEY).agg(
-        F.expr("max(struct(release_no, amount)).amount AS amount")
-    )
+    last = first_per_group(releases, ORDER_LINE_KEY, [F.desc("release_no"), F.desc("amount")])
+    return last.select(*ORDER_LINE_KEY, "amount")
 
 
 def sales(erp: Erp, *, parts: DataFrame | None = None, since: datetime | None = None) -> DataFrame:

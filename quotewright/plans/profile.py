@@ -13,20 +13,33 @@ from quotewright.functions import money
 from quotewright.functions.columns import exprs, or_zero
 from quotewright.functions.dates import day_of
 from quotewright.functions.risk import annual_revenue_risk, potential_revenue_risk
-from quotewright.operators.joins import narrow, restrict
+from quotewright.operators.joins import lookup, narrow, restrict
 from quotewright.operators.ranking import top_per_group
 from quotewright.plans import facts
-from quotewright.plans.average_cost import items_with_average, newest_jobs
+from quotewright.plans.average_cost import (
+    is_eligible,
+    items_with_average,
+    newest_jobs,
+    trimmed_averages,
+)
 from quotewright.plans.history import count_builds
 from quotewright.plans.requests import first_requests, named_parts, parts_or_requested
-from quotewright.settings import DEFAULT_REVISION, Lookback
+from quotewright.settings import DEFAULT_REVISION, Lookback, TrimRule
 from quotewright.sources.erp import Erp
+from quotewright.sources.scratch import materialize
 
 # A quoting price must come from one of a part's this many newest sales.
 RECENT_SALES = 5
 
 NESTED_COLUMNS = ("BuildsByRevision", "RecentSalesOrders", "AnnualRevenue")
 
+_MARGIN_METRICS = """PartNumber CurrentRevision RFQQty RecentUnitPrice PotentialRevenue
+    AvgCostCurrentRev RecentUnitCost RecentTotalValue UnitMargin TotalMargin""".split()
+_MARGIN_PROFILE = """PartNumber CurrentRevision TotalBuilds BuildsByRevision AvgCostAllRevs
+    AvgCostCurrentRev RecentUnitCost RecentSalesOrders AnnualRevenue AvgAnnualRevenue RFQQty
+    RecentTotalValue RecentSOQty RecentSODate RecentUnitPrice PotentialRevenue UnitMargin
+    TotalMargin RiskByPotential RiskByAvgAnnual""".split()
+
 
 def newest_sales(sold: DataFrame) -> DataFrame:
     """Each part's newest sales by ``Position``, in whole units and priced in cents.
@@ -71,21 +84,17 @@ def annual_revenue(
     )
 
 
-def part_costs(erp: Erp, parts: DataFrame | None, lookback: Lookback = Lookback()) -> DataFrame:
+def part_costs(items: DataFrame) -> DataFrame:
     """Per part, its items' average costs and its first known standard cost.
 
     The averages come as ``cost_total`` and ``cost_count``, so their mean can be used unrounded.
     """
-    return (
-        items_with_average(erp, parts, lookback)
-        .groupBy("part_number")
-        .agg(
-            *exprs(
-                "sum(average_cost) AS cost_total",
-                "count(average_cost) AS cost_count",
-                """min_by(standard_cost, struct(revision, facility, standard_cost))
-                    FILTER (WHERE standard_cost IS NOT NULL) AS first_standard_cost""",
-            )
+    return items.groupBy("part_number").agg(
+        *exprs(
+            "sum(average_cost) AS cost_total",
+            "count(average_cost) AS cost_count",
+            """min_by(standard_cost, struct(revision, facility, standard_cost))
+                FILTER (WHERE standard_cost IS NOT NULL) AS first_standard_cost""",
         )
     )
 
@@ -99,7 +108,8 @@ def price_book(
     """
     basis = newest_sales(facts.sales(erp, parts=parts, since=lookback.start)).where("IsPriceBasis")
     price = or_zero("UnitPrice")
-    return basis.join(part_costs(erp, parts, lookback), "part_number", "full").select(
+    costs = part_costs(items_with_average(erp, parts, lookback))
+    return basis.join(costs, "part_number", "full").select(
         "part_number",
         price.alias("unit_price"),
         _mean_cost().alias("unit_cost"),
@@ -107,14 +117,16 @@ def price_book(
     )
 
 
-def part_profiles(erp: Erp, lookback: Lookback = Lookback()) -> DataFrame:
+def part_profiles(
+    erp: Erp, lookback: Lookback = Lookback(), rule: TrimRule = TrimRule()
+) -> DataFrame:
     """The nested profile of every requested part, even of one that no ERP table knows.
 
     Besides its figures, a profile holds a map of builds by revision, the list of recent sales and a
     map of revenue by year. The last column, ``SalesLines``, counts all sales in the look-back.
     """
     requests = first_requests(erp.require("rfq", *facts.HISTORY_TABLES).rfq)
-    return _profiles(erp, requests.select("part_number"), requests, lookback)
+    return _profiles(erp, requests.select("part_number"), requests, lookback, rule)
 
 
 def part_summary(profiles: DataFrame) -> DataFrame:
@@ -127,8 +139,12 @@ def look_up_profiles(
     part_numbers: Sequence[str],
     rfq: DataFrame | None = None,
     lookback: Lookback = Lookback(),
+    rule: TrimRule = TrimRule(),
 ) -> DataFrame:
-    """The profiles of the named parts. An optional ``rfq`` supplies revision and quantity."""
+    """The profiles of the named parts. An optional ``rfq`` supplies revision and quantity.
+
+    A database or a snapshot is asked for the rows of these parts only.
+    """
     parts = named_parts(erp.spark, part_numbers)
     requests = parts.withColumns(
         {"CurrentRevision": F.lit(DEFAULT_REVISION), "RFQQty": F.lit(0).cast("bigint")}
@@ -136,39 +152,43 @@ def look_up_profiles(
     if rfq is not None:
         quoted = first_requests(restrict(rfq, parts)).select(*requests.columns)
         requests = quoted.unionByName(requests.join(quoted, "part_number", "left_anti"))
-    return _profiles(erp.require(*facts.HISTORY_TABLES), parts, requests, lookback)
+    source = erp.for_parts(parts).require(*facts.HISTORY_TABLES)
+    return _profiles(source, parts, requests, lookback, rule)
 
 
-def margin_metrics(erp: Erp, lookback: Lookback = Lookback()) -> DataFrame:
+def margin_metrics(
+    erp: Erp, lookback: Lookback = Lookback(), rule: TrimRule = TrimRule()
+) -> DataFrame:
     """Each requested part's margin in money: its quoting price against its newest job's cost.
 
     The margins are null for a part without a costed job. A part without a price counts with 0.
     """
     requests = first_requests(erp.require("rfq", *facts.HISTORY_TABLES).rfq)
     parts = requests.select("part_number")
-    basis = newest_sales(facts.sales(erp, parts=parts, since=lookback.start)).where("IsPriceBasis")
-    jobs = narrow(facts.builds(erp, lookback.start), parts).where("quantity <> 0")
-    costed = facts.with_costs(erp, jobs, "inner").where("total_cost IS NOT NULL")
-    last_cost = newest_jobs(costed, 1).select("part_number", money.unit_cost().alias("last_cost"))
-    revision_costs = items_with_average(erp, parts, lookback).selectExpr(
-        "part_number", "revision AS CurrentRevision", "average_cost"
-    )
-    price = or_zero("UnitPrice")
-    unit_margin = (price - F.col("last_cost")).cast("decimal(28,6)")
-    return (
-        requests.join(basis, "part_number", "left")
-        .join(last_cost, "part_number", "left")
-        .join(revision_costs.distinct(), ["part_number", "CurrentRevision"], "left")
-        .select(
-            *exprs("part_number AS PartNumber", "CurrentRevision", "RFQQty"),
-            price.alias("RecentUnitPrice"),
-            money.round_money(money.extended_value("RFQQty", price)).alias("PotentialRevenue"),
-            *exprs("average_cost AS AvgCostCurrentRev", "last_cost AS RecentUnitCost"),
-            or_zero("TotalValue").alias("RecentTotalValue"),
-            unit_margin.alias("UnitMargin"),
-            money.extended_value("RFQQty", unit_margin).alias("TotalMargin"),
-        )
+    basis = (
+        newest_sales(facts.sales(erp, parts=parts, since=lookback.start))
+        .where("IsPriceBasis")
+        .selectExpr("part_number", "UnitPrice AS basis_price", "TotalValue AS basis_value")
     )
+    priced = requests.join(basis, "part_number", "left")
+    gathered = _with_job_costs(priced, *_job_costs(erp, parts, lookback, rule))
+    return gathered.withColumns(_quote_columns() | _margin_columns()).selectExpr(*_MARGIN_METRICS)
+
+
+def margin_profiles(
+    erp: Erp, lookback: Lookback = Lookback(), rule: TrimRule = TrimRule()
+) -> DataFrame:
+    """The nested profile of every requested part together with its margins in money.
+
+    Here the recent sales are listed with their value rather than their price.
+    """
+    requests = first_requests(erp.require("rfq", *facts.HISTORY_TABLES).rfq)
+    parts = requests.select("part_number")
+    last_costs, items = _job_costs(erp, parts, lookback, rule)
+    gathered = _with_job_costs(_gathered(erp, parts, requests, items, lookback), last_costs, items)
+    own = {"AvgCostAllRevs": _mean_cost(), "RecentSalesOrders": _sales_without("UnitPrice")}
+    columns = _profile_columns(lookback) | _margin_columns() | own
+    return gathered.withColumns(columns).selectExpr(*_MARGIN_PROFILE)
 
 
 def recent_sales_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,44 +211,109 @@ def margin_metrics_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return margin_metrics(Erp.from_folder(spark, data_dir))
 
 
-def _profiles(erp: Erp, parts: DataFrame, requests: DataFrame, lookback: Lookback) -> DataFrame:
+def _profiles(
+    erp: Erp, parts: DataFrame, requests: DataFrame, lookback: Lookback, rule: TrimRule
+) -> DataFrame:
     """``requests`` has one row for each of the ``parts``, with its revision and quantity."""
+    items = items_with_average(erp, parts, lookback, rule)
+    columns = (column.alias(name) for name, column in _profile_columns(lookback).items())
+    return _gathered(erp, parts, requests, items, lookback).select(*columns)
+
+
+def _gathered(
+    erp: Erp, parts: DataFrame, requests: DataFrame, items: DataFrame, lookback: Lookback
+) -> DataFrame:
     sold = facts.sales(erp, parts=parts, since=lookback.start)
-    gathered = requests
+    # Totals and newest sales each shrink before their shuffle, but share one run of the joins.
+    sold = materialize(
+        sold.selectExpr("part_number", *facts.ORDER_LINE_KEY, "ordered_at", "quantity", "amount")
+    )
     for per_part in (
         _build_totals(count_builds(erp, parts, lookback)),
         _sales_totals(sold, lookback),
         _sales_lists(newest_sales(sold)),
-        part_costs(erp, parts, lookback),
+        part_costs(items),
     ):
-        gathered = gathered.join(per_part, "part_number", "left")
+        requests = requests.join(per_part, "part_number", "left")
+    return requests
+
+
+def _job_costs(
+    erp: Erp, parts: DataFrame, lookback: Lookback, rule: TrimRule
+) -> tuple[DataFrame, DataFrame]:
+    """Each part's ``last_cost``, and its items with averages, from one join of jobs and costs."""
+    jobs = narrow(facts.builds(erp, lookback.start).where("quantity <> 0"), parts)
+    kinds = {"eligible": is_eligible(lookback.start), "complete": F.isnotnull("total_cost")}
+    costed = facts.with_costs(erp, jobs, "inner").withColumns(kinds)
+    shortlist = materialize(
+        newest_jobs(costed, rule.newest, *kinds)
+        .withColumn("unit_cost", money.unit_cost())
+        .selectExpr("part_number", "revision", "job_no", "released_at", "unit_cost", *kinds)
+    )
+    last = newest_jobs(shortlist.where("complete"), 1)
+    averages = trimmed_averages(newest_jobs(shortlist.where("eligible"), rule.newest), rule)
+    return (
+        last.selectExpr("part_number", "unit_cost AS last_cost"),
+        lookup(restrict(erp.items, parts), averages, ["part_number", "revision"]),
+    )
 
-    years = len(lookback.calendar_years)
-    revenue = " + ".join(f"coalesce(revenue_{year}, 0)" for year in lookback.calendar_years)
-    price = or_zero("basis_price")
-    potential = money.round_money(money.extended_value("RFQQty", price))
-    return gathered.select(
-        *exprs(
-            "part_number AS PartNumber",
-            "CurrentRevision",
-            "coalesce(total_builds, 0) AS TotalBuilds",
-            "map_from_entries(coalesce(revision_builds, array())) AS BuildsByRevision",
-            "coalesce(sales_list, array()) AS RecentSalesOrders",
-        ),
-        _revenue_by_year(lookback).alias("AnnualRevenue"),
-        money.ratio(revenue, F.lit(years), places=2).alias("AvgAnnualRevenue"),
-        *exprs("RFQQty", "coalesce(basis_units, 0) AS RecentSOQty", "basis_date AS RecentSODate"),
-        price.alias("RecentUnitPrice"),
-        _mean_cost().alias("SQLCost"),
-        money.round_money(or_zero("first_standard_cost")).alias("recentSTDcost"),
-        potential.alias("PotentialRevenue"),
-        _estimated_margin(price).alias("estimatedmargin"),
-        potential_revenue_risk(potential).alias("RiskByPotential"),
-        annual_revenue_risk(revenue, years).alias("RiskByAvgAnnual"),
-        or_zero("sales_lines").alias("SalesLines"),
+
+def _with_job_costs(requests: DataFrame, last_costs: DataFrame, items: DataFrame) -> DataFrame:
+    current = items.selectExpr("part_number", "revision AS CurrentRevision", "average_cost")
+    return requests.join(last_costs, "part_number", "left").join(
+        current.distinct(), ["part_number", "CurrentRevision"], "left"
     )
 
 
+def _quote_columns() -> dict[str, Column]:
+    price = or_zero("basis_price")
+    return {
+        "PartNumber": F.col("part_number"),
+        "RecentUnitPrice": price,
+        "PotentialRevenue": money.round_money(money.extended_value("RFQQty", price)),
+    }
+
+
+def _profile_columns(lookback: Lookback) -> dict[str, Column]:
+    years, quote = len(lookback.calendar_years), _quote_columns()
+    revenue = " + ".join(f"coalesce(revenue_{year}, 0)" for year in lookback.calendar_years)
+    return {
+        "PartNumber": quote["PartNumber"],
+        "CurrentRevision": F.col("CurrentRevision"),
+        "TotalBuilds": or_zero("total_builds"),
+        "BuildsByRevision": F.expr("map_from_entries(coalesce(revision_builds, array()))"),
+        "RecentSalesOrders": _sales_without("TotalValue"),
+        "AnnualRevenue": _revenue_by_year(lookback),
+        "AvgAnnualRevenue": money.ratio(revenue, F.lit(years), places=2),
+        "RFQQty": F.col("RFQQty"),
+        "RecentSOQty": or_zero("basis_units"),
+        "RecentSODate": F.col("basis_date"),
+        "RecentUnitPrice": quote["RecentUnitPrice"],
+        "SQLCost": _mean_cost(),
+        "recentSTDcost": money.round_money(or_zero("first_standard_cost")),
+        "PotentialRevenue": quote["PotentialRevenue"],
+        "estimatedmargin": _estimated_margin(quote["RecentUnitPrice"]),
+        "RiskByPotential": potential_revenue_risk(quote["PotentialRevenue"]),
+        "RiskByAvgAnnual": annual_revenue_risk(revenue, years),
+        "SalesLines": or_zero("sales_lines"),
+    }
+
+
+def _margin_columns() -> dict[str, Column]:
+    unit_margin = (or_zero("basis_price") - F.col("last_cost")).cast("decimal(28,6)")
+    return {
+        "AvgCostCurrentRev": F.col("average_cost"),
+        "RecentUnitCost": F.col("last_cost"),
+        "RecentTotalValue": or_zero("basis_value"),
+        "UnitMargin": unit_margin,
+        "TotalMargin": money.extended_value("RFQQty", unit_margin),
+    }
+
+
+def _sales_without(field: str) -> Column:
+    return F.transform(F.expr("coalesce(sales_list, array())"), lambda sale: sale.dropFields(field))
+
+
 def _build_totals(counts: DataFrame) -> DataFrame:
     """The list holds one entry per revision, however many jobs there were."""
     entries = "collect_list(struct(revision, Builds)) FILTER (WHERE revision IS NOT NULL)"
@@ -247,13 +332,14 @@ def _sales_totals(sold: DataFrame, lookback: Lookback) -> DataFrame:
 
 def _sales_lists(newest: DataFrame) -> DataFrame:
     """The list holds at most ``RECENT_SALES`` entries."""
-    entry = "struct(Position, struct(OrderDate, Qty, SONumber, UnitPrice) AS sale)"
+    entry = "struct(Position, struct(OrderDate, Qty, SONumber, UnitPrice, TotalValue) AS sale)"
     return newest.groupBy("part_number").agg(
         *exprs(
             f"sort_array(collect_list({entry})).sale AS sales_list",
             "max(Qty) FILTER (WHERE IsPriceBasis) AS basis_units",
             "max(OrderDate) FILTER (WHERE IsPriceBasis) AS basis_date",
             "max(UnitPrice) FILTER (WHERE IsPriceBasis) AS basis_price",
+            "max(TotalValue) FILTER (WHERE IsPriceBasis) AS basis_value",
         )
     )
 

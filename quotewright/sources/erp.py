@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import cached_property
+from collections.abc import Callable, Mapping, Sequence
+from functools import cached_property, partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,13 @@ from quotewright.errors import InputError
 from quotewright.session import map_concurrently
 from quotewright.sources import jdbc
 from quotewright.sources.files import child
-from quotewright.sources.schemas import check_columns, conform
+from quotewright.sources.schemas import DEPENDENT_TABLES, PART_TABLES, check_columns, conform
+
+# Up to this many part numbers are sent to a source that can look them up.
+MAX_PUSHED_PARTS = 20_000
+
+PartReader = Callable[[str, Sequence[str]], DataFrame]
+"""Opens a table with at least all its rows that concern the given normalized part numbers."""
 
 
 def table_path(folder: str, table: str) -> str:
@@ -27,8 +33,14 @@ class Erp:
     normalized codes. ``stored`` returns a table the way the source holds it.
     """
 
-    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        open_table: Callable[[str], DataFrame],
+        open_for_parts: PartReader | None = None,
+    ):
         self.spark = spark
+        self._open_for_parts = open_for_parts
         self._open_table = open_table
         self._opened: dict[str, DataFrame] = {}
 
@@ -45,7 +57,7 @@ class Erp:
     @classmethod
     def from_database(cls, spark: SparkSession) -> Erp:
         """Tables of the relational database that the session's settings name."""
-        return cls(spark, lambda table: jdbc.read_table(spark, table))
+        return cls(spark, partial(jdbc.read_table, spark), partial(jdbc.read_part_rows, spark))
 
     @classmethod
     def from_frames(cls, spark: SparkSession, **tables: DataFrame) -> Erp:
@@ -58,7 +70,36 @@ class Erp:
 
     def with_tables(self, **tables: DataFrame) -> Erp:
         """The same source with some tables replaced, such as the RFQ by the lines of a CSV file."""
-        return Erp(self.spark, lambda name: tables[name] if name in tables else self.stored(name))
+        return self.with_readers({name: partial(tables.get, name) for name in tables})
+
+    def with_readers(self, readers: Mapping[str, Callable[[], DataFrame]]) -> Erp:
+        """``with_tables`` for replacements that should be opened only if they are needed."""
+
+        def open_table(table: str) -> DataFrame:
+            return readers[table]() if table in readers else self.stored(table)
+
+        def open_for_parts(table: str, parts: Sequence[str]) -> DataFrame:
+            owner, _ = DEPENDENT_TABLES.get(table, (table, ()))
+            if table in readers or owner in readers:
+                return combined.stored(table)
+            return self._open_for_parts(table, parts)
+
+        combined = Erp(self.spark, open_table, self._open_for_parts and open_for_parts)
+        return combined
+
+    def for_parts(self, parts: DataFrame) -> Erp:
+        """The same source, asked only for what concerns the normalized ``part_number`` values.
+
+        That saves reading, but promises nothing: plain files, and any source for a very long list,
+        still give all rows. So callers join with ``parts`` in any case.
+        """
+        if self._open_for_parts is None:
+            return self
+        names = sorted(row.part_number for row in parts.limit(MAX_PUSHED_PARTS + 1).collect())
+        if len(names) > MAX_PUSHED_PARTS:
+            return self
+        tables = (*PART_TABLES, *DEPENDENT_TABLES)
+        return self.with_readers({t: partial(self._open_for_parts, t, names) for t in tables})
 
     def require(self, *tables: str) -> Erp:
         """Open and check the tables now, so that a bad one stops a job before it does any work."""
@@ -94,6 +135,11 @@ class Erp:
         """The bills of materials: one row per position of a component in an assembly."""
         return self._conformed("inboms")
 
+    @cached_property
+    def draft_bom(self) -> DataFrame:
+        """The positions that estimators have drafted for newly quoted items."""
+        return self._conformed("draft_boms")
+
     @cached_property
     def jobs(self) -> DataFrame:
         """Manufacturing jobs."""

@@ -7,12 +7,18 @@ that table only. That is the place for ``dbtable`` if the table has another name
 ``partitionColumn`` and ``numPartitions`` to read it in parallel.
 """
 
+from collections.abc import Sequence
+from itertools import batched
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quotewright.errors import ConfigurationError
+from quotewright.sources.schemas import DEPENDENT_TABLES
 
 SETTING_PREFIX = "spark.quotewright.jdbc."
 
+PARTS_PER_STATEMENT = 500
+
 _DEFAULT_OPTIONS = {"fetchsize": "10000", "preferTimestampNTZ": "true"}
 
 # Spark splits a read only on a number or a date, and most ERP tables have just text keys. This
@@ -36,6 +42,38 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.jdbc(url, name, predicates=predicates, properties=options)
 
 
+def read_part_rows(spark: SparkSession, table: str, parts: Sequence[str]) -> DataFrame:
+    """The rows of a table that concern some normalized part numbers, selected by the database.
+
+    Each batch of parts is one statement and one task. The database's own ``UPPER`` folds the case.
+    """
+    if not parts:
+        return read_table(spark, table).limit(0)
+    options = _options(spark, table)
+    options.pop(_PARTITION_EXPRESSION, None)
+    for bound in ("partitionColumn", "lowerBound", "upperBound"):
+        options.pop(bound, None)
+    url, name = options.pop("url"), options.pop("dbtable", table)
+    dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
+    owner, link = DEPENDENT_TABLES.get(table, (table, ()))
+    spellings = {t: {c.lower(): c for c in read_table(spark, t).columns} for t in {table, owner}}
+
+    def quoted(source: str, column: str) -> str:
+        return dialect.quoteIdentifier(spellings[source].get(column, column))
+
+    lists = map(", ".join, batched(map(dialect.compileValue, parts), PARTS_PER_STATEMENT))
+    predicates = [f"UPPER(RTRIM({quoted(owner, 'fpartno')})) IN ({listed})" for listed in lists]
+    if not link:
+        return spark.read.jdbc(url, name, predicates=predicates, properties=options)
+    owners = f"(SELECT * FROM {_options(spark, owner).get('dbtable', owner)}) owners"
+    linked = " AND ".join(f"owners.{quoted(owner, c)} = wanted.{quoted(table, c)}" for c in link)
+    predicates = [f"EXISTS (SELECT 1 FROM {owners} WHERE {linked} AND {p})" for p in predicates]
+    wanted = f"(SELECT * FROM {name}) wanted"
+    rows = spark.read.jdbc(url, wanted, predicates=predicates, properties=options)
+    # An order with parts of several batches has its header fetched by each of them.
+    return rows.distinct() if table == "somast" and len(predicates) > 1 else rows
+
+
 def _options(spark: SparkSession, table: str) -> dict[str, str]:
     shared, own = {}, {}
     for key, value in spark.conf.getAll.items():

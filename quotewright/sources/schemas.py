@@ -44,6 +44,13 @@ _ITEM_KEY = (
     Field("frev", "revision", CODE),
     Field("fac", "facility", CODE),
 )
+_POSITION = (
+    Field("fparent", "parent", CODE),
+    Field("fparentrev", "parent_rev", CODE),
+    Field("fcomponent", "component", CODE),
+    Field("fcomprev", "component_rev", CODE),
+    Field("fqty", "quantity", QUANTITY),
+)
 _JOB_NUMBER = Field("fjobno", "job_no", TEXT)
 _JOB = (
     _JOB_NUMBER,
@@ -81,13 +88,8 @@ TABLES: dict[str, tuple[Field, ...]] = {
         Field("fdispmcost", "unit_material", MONEY),
         Field("fdispocost", "unit_overhead", MONEY),
     ),
-    "inboms": (
-        Field("fparent", "parent", CODE),
-        Field("fparentrev", "parent_rev", CODE),
-        Field("fcomponent", "component", CODE),
-        Field("fcomprev", "component_rev", CODE),
-        Field("fqty", "quantity", QUANTITY),
-    ),
+    "inboms": _POSITION,
+    "draft_boms": _POSITION,
     "jomast": _JOB,
     "jopact": (_JOB_NUMBER, *_COSTS),
     "somast": (
@@ -139,6 +141,14 @@ TABLES: dict[str, tuple[Field, ...]] = {
 # The tables of the ERP database itself, as opposed to its change feeds and the RFQs.
 ERP_TABLES = ("inmast", "inboms", "jomast", "jopact", "somast", "soitem", "sorels")
 
+# The tables that name a part in fpartno, and those that hang on one of them, with their link.
+PART_TABLES = ("inmast", "jomast", "soitem")
+DEPENDENT_TABLES = {
+    "jopact": ("jomast", ("fjobno",)),
+    "somast": ("soitem", ("fsono",)),
+    "sorels": ("soitem", ("fsono", "fenumber")),
+}
+
 
 def stored_schema(table: str) -> str:
     """A table's declared columns as DDL, under their stored names."""

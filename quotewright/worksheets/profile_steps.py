@@ -1,4 +1,4 @@
-"""The pieces of the part profile. Spark computes only the sources that a piece needs."""
+"""The pieces of the part profile."""
 
 from pyspark.sql import DataFrame, SparkSession
 

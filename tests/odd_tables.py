@@ -46,6 +46,7 @@ def generate(seed: int) -> dict[str, list[dict]]:
         "somast": [draw.order(number) for number in range(250)],
         "soitem": [line for line in lines if draw.random() < 0.95],
         "sorels": draw.with_copies([draw.release(line) for line in draw.choices(lines, k=1200)]),
+        "draft_boms": draw.with_copies(draw.positions()[:15]),
     }
 
 

@@ -4,11 +4,17 @@ import pytest
 
 from quotewright import Erp
 from quotewright.jobs.bom_report import BOM_COST_ORDER, write_explosion
-from quotewright.plans import bom_explosion, bom_sql
+from quotewright.plans import bom_explosion, bom_sql, bom_structure, lead_time
 from quotewright.plans.bom_graph import rows_below
 from tests import brute_force
 from tests.builders import Shop
-from tests.comparison import assert_matches_sql, assert_same_rows, read_csv_folder, rows_of
+from tests.comparison import (
+    assert_matches_sql,
+    assert_same_rows,
+    read_csv_folder,
+    rows_of,
+    working_tables,
+)
 
 
 def diamond() -> Shop:
@@ -19,6 +25,13 @@ def diamond() -> Shop:
     )
 
 
+def with_chain(shop: Shop, name: str, edges: int) -> Shop:
+    """Add the parts ``name0``, ``name1`` and so on, each holding the next."""
+    for level in range(edges):
+        shop.uses(f"{name}{level}", f"{name}{level + 1}")
+    return shop
+
+
 def test_a_bought_assembly_is_hidden_but_its_made_parts_stay(spark, tmp_path):
     explosion = bom_explosion.bom_cost(diamond().item("R").erp(spark))
     write_explosion(explosion, str(tmp_path), BOM_COST_ORDER, "csv")
@@ -55,6 +68,52 @@ def test_faulty_roots_are_reported_while_the_others_finish(spark):
     assert rows_of(explosion.rows, "root_part", "component") == [("A", "A"), ("A", "C"), ("A", "D")]
 
 
+@pytest.mark.alone
+def test_a_deep_chain_that_no_root_reaches_adds_no_pass(spark):
+    def passes(shop):
+        with working_tables() as written:
+            bom_explosion.bom_cost(shop.erp(spark))
+        return len(written)
+
+    assert passes(with_chain(diamond(), "X", 40)) == passes(diamond()) == 1
+
+
+def test_a_hundred_levels_are_exploded_and_one_more_is_too_deep(spark):
+    shop = with_chain(Shop().request("S0").request("S1").uses("S0", "S101"), "S", 101)
+    explosion = bom_explosion.explode(shop.erp(spark))
+    assert rows_of(explosion.rejected) == [("S0", "01", "TOO_DEEP")]
+    assert rows_of(explosion.rows, "root_part", "level") == [("S1", n) for n in range(101)]
+
+
+def test_drafts_add_their_depth_and_their_loops_to_those_on_file(spark):
+    shop = with_chain(Shop(), "S", 99)
+    drafts = Shop().uses("deep", "FULL").uses("FULL", "s0 ").uses("DEEP", "S99")
+    drafts.uses("SELF", "SELF").uses("BOTH", "DEEP").uses("BOTH", "SELF")
+    drafts.uses("UNASKED", "UNASKED").uses("NEW", "NEW")
+    shop.tables["draft_boms"] = drafts.tables["inboms"]
+    shop.tables["draft_boms"][-1]["component_rev"] = "00"
+    for part in ("DEEP", "FULL", "SELF", "BOTH", "NEW", "LOOSE"):
+        shop.request(part).request(part, None)
+    assert rows_of(bom_explosion.rejected_roots(shop.erp(spark)), "root_part", "reason") == [
+        ("BOTH", "CYCLE"),
+        ("DEEP", "TOO_DEEP"),
+        ("SELF", "CYCLE"),
+    ]
+
+
+def test_a_part_waits_for_its_slowest_component(spark):
+    shop = diamond().request("D").request("X").request("NEW").uses("X", "X").uses("X", "D")
+    for part, days in (("R", 1), ("R", 2), ("A", 4), ("B", 4), ("D", 10), ("X", 3)):
+        shop.job(part, 1, "2024-01-01 23:00", due_at=f"2024-01-{1 + days:02d}", revision="ANY")
+    shop.job("D", 1, due_at="2023-12-31").job("D", 1).job("D", 1, "2020-06-30", due_at="2024-01-01")
+    assert rows_of(lead_time.lead_times(shop.erp(spark)).drop("revision", "critical_rev")) == [
+        ("D", 10, 10, None),
+        ("NEW", None, 0, None),
+        ("R", 2, 16, "A"),
+        ("X", 3, None, None),
+    ]
+
+
 def test_a_few_roots_are_exploded_from_just_the_rows_below_them(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(bom_explosion, "is_short_list", lambda keys, rows: True)
     erp = Erp.from_folder(spark, odd_dir)
@@ -83,6 +142,36 @@ def test_stock_is_used_once_and_only_the_shortfall_passes_down(spark):
     assert rows_of(explosion.rejected) == [("LOOP", "01", "CYCLE")]
 
 
+def test_costs_roll_up_from_bought_and_componentless_items(spark):
+    shop = Shop().uses("R", "A", 2).uses("R", "A", 2).uses("R", "A", 1).uses("R", "C", None)
+    shop.uses("A", "A").uses("GAP", "R").uses("LOOP", "LOOP").item("C", standard_cost=99)
+    shop.item("R", unit_labor=1, unit_overhead=2, standard_cost=20).item("GAP", unit_labor=4)
+    shop.item("A", purchased="y", standard_cost=5).item("A", facility="East", standard_cost=50)
+    assert rows_of(bom_explosion.cost_rollup(shop.erp(spark)).drop("revision")) == [
+        ("A", 5, 5, "OK"),
+        ("C", 99, 99, "OK"),
+        ("GAP", None, 22, "INCOMPLETE"),
+        ("R", 20, 18, "OK"),
+        ("LOOP", None, None, "CYCLE"),
+    ]
+
+
+def test_each_revision_is_compared_with_the_one_before_it(spark):
+    shop = Shop().uses("ONCE", "X")
+    for revision, components in (
+        ("01", [("SAME", "01", 3), ("MORE", "01", None), ("MOVED", "01", 1)]),
+        ("1", [("same", "01", 1), ("SAME", "01", 2), ("MORE", "01", 4), ("MOVED", "02", 1)]),
+    ):
+        for component, component_rev, quantity in components:
+            shop.uses("R", component, quantity)
+            shop.tables["inboms"][-1].update(parent_rev=revision, component_rev=component_rev)
+    assert rows_of(bom_structure.revision_differences(shop.erp(spark))) == [
+        ("R", "01", "1", "MORE", "01", "QUANTITY", 0, 4),
+        ("R", "01", "1", "MOVED", "01", "REMOVED", 1, None),
+        ("R", "01", "1", "MOVED", "02", "ADDED", None, 1),
+    ]
+
+
 @pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
 def test_net_requirements_equal_a_recursion_over_parents(spark, request, folder):
     folder = request.getfixturevalue(folder)

@@ -103,7 +103,6 @@ def test_stored_tables_and_streams_run_by_name(spark, run, tmp_path):
     assert run("update jobs -d {data} -o {out}/demand") == 1
 
 
-@pytest.mark.side_by_side
 @pytest.mark.parametrize(
     "command",
     [

@@ -52,11 +52,21 @@ def test_shared_branches_are_counted_without_listing_their_paths(spark):
     layers = [[0], *(range(1 + level * width, 1 + (level + 1) * width) for level in range(depth))]
     edges = [(a, b) for upper, lower in zip(layers, layers[1:]) for a in upper for b in lower]
     roots = spark.range(1).selectExpr("id AS root", "1L AS routes")
-    walked = paths.descend(graph(spark, edges), roots, routes=("routes", F.sum))
+    walked = paths.descend(graph(spark, edges), roots, routes=("routes", F.sum)).levels
     assert walked.count() == 1 + width * depth
     assert set(rows_of(walked.where(f"level = {depth}"), "routes")) == {(width ** (depth - 1),)}
 
 
+def test_overlong_paths_are_found_by_doubling_and_told_from_long_loops(spark):
+    chain = [(n, n + 1) for n in range(102)]
+    edges = graph(spark, [*chain, (0, 102), (500, 1000), *ring(1000, 130), (1005, 50)])
+    assert rows_of(paths.overlong(edges, 100)) == [
+        (0, False),
+        (1, False),
+        *((node, True) for node in [500, *range(1000, 1130)]),
+    ]
+
+
 def test_shortest_paths_pass_through_loops_once(spark):
     edges = graph(spark, [(0, 1), *ring(1, 7), (0, 5), (7, 8), (8, 8)])
     found = paths.shortest_paths(edges, spark.range(1).selectExpr("id AS root"))

@@ -135,6 +135,7 @@ def test_date_filters_and_column_lists_reach_the_scan(spark, small_dir, capsys):
     assert "fddue_date" not in plan
 
 
+@pytest.mark.alone
 def test_a_few_parts_are_looked_up_without_shuffling_the_large_tables(spark, data_dir):
     erp = Erp.from_folder(spark, data_dir)
     sold = erp.order_lines.groupBy("part_number").count().where("count BETWEEN 10 AND 30").dropna()

@@ -13,7 +13,7 @@ from quotewright.jobs import profile_export
 from quotewright.plans import history_sql, profile, profile_sql, rendering
 from quotewright.sources.scratch import materialize
 from tests.builders import Shop
-from tests.comparison import rows_of, sql_rows
+from tests.comparison import first_plan, rows_of, sql_rows, working_tables
 
 NOON = Lookback(datetime(2025, 6, 24, 12))
 MEMBERS = """PartNumber CurrentRevision TotalBuilds BuildsByRevision RecentSalesOrders AnnualRevenue
@@ -148,3 +148,60 @@ def test_a_document_is_found_by_any_part_number_until_a_rerun_drops_it(spark, od
     profile_export.write_documents(everything.where("PartNumber = 'NA'"), folder, shards=2)
     assert profile_export.find_document(spark, folder, "O'X/2") is None
     assert rows_of(profile_export.read_documents(spark, folder), "PartNumber") == [("NA",)]
+
+
+@pytest.mark.parametrize(
+    "build", [profile.part_profiles, profile.margin_metrics, profile.margin_profiles]
+)
+@pytest.mark.alone
+def test_order_lines_and_job_costs_are_scanned_once(at_scale, odd_dir, build):
+    with working_tables() as written:
+        result = build(Erp.from_folder(at_scale, odd_dir))
+    lines = [line for frame in (*written, result) for line in first_plan(frame).splitlines()]
+    scans = [line for line in lines if "FileScan" in line]
+    assert sum("fenumber" in scan and "fpartno" in scan for scan in scans) == 1
+    assert sum("flabact" in scan for scan in scans) == 1
+
+
+def test_a_margin_document_holds_the_profile_and_the_margins_in_order(spark, tmp_path):
+    part = 'A/"1"'
+    shop = Shop().request(part, quantity="3.9").request("0047").item(part)
+    shop.job(part, 2, "2023-01-01").job(part, 4, "2023-02-01").job(part, 10, quantity=3)
+    shop.job(part, None, "2025-01-01", status="RELEASED", revision="02")
+    shop.sale(part, 4, 50, order_no="000100")
+    shop.sale(part, 1, 0, ordered_at="2025-02-01", order_no="7")
+    profile_export.write_documents(profile.margin_profiles(shop.erp(spark)), str(tmp_path))
+    known, unknown = (
+        json.loads(profile_export.find_document(spark, str(tmp_path), number))
+        for number in (part.lower(), "0047")
+    )
+    assert list(known.items()) == [
+        ("PartNumber", part),
+        ("CurrentRevision", "01"),
+        ("TotalBuilds", 4),
+        ("BuildsByRevision", {"01": 3, "02": 1}),
+        ("AvgCostAllRevs", 3.67),
+        ("AvgCostCurrentRev", 3.666667),
+        ("RecentUnitCost", 3.333333),
+        (
+            "RecentSalesOrders",
+            [
+                {"OrderDate": "2025-02-01", "Qty": 1, "SONumber": "7", "TotalValue": 0},
+                {"OrderDate": "2024-01-01", "Qty": 4, "SONumber": "000100", "TotalValue": 50},
+            ],
+        ),
+        ("AnnualRevenue", {str(year): 50 * (year == 2024) for year in range(2020, 2026)}),
+        ("AvgAnnualRevenue", 8.33),
+        ("RFQQty", 3),
+        ("RecentTotalValue", 50),
+        ("RecentSOQty", 4),
+        ("RecentSODate", "2024-01-01"),
+        ("RecentUnitPrice", 12.5),
+        ("PotentialRevenue", 37.5),
+        ("UnitMargin", 9.166667),
+        ("TotalMargin", 27.500001),
+        ("RiskByPotential", "Low"),
+        ("RiskByAvgAnnual", "Low"),
+    ]
+    assert list(unknown) == list(known)
+    assert (unknown["RecentSalesOrders"], unknown["UnitMargin"]) == ([], None)

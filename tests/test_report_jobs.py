@@ -14,6 +14,7 @@ from quotewright.jobs.history_report import COSTS, MANUFACTURING, SALES, SECTION
 from quotewright.plans.requests import part_keys
 from quotewright.sources import files
 from quotewright.sources.literals import no_rows
+from quotewright.worksheets import output_steps
 from tests.builders import Shop
 from tests.comparison import read_csv_folder, rows_of
 
@@ -34,6 +35,28 @@ def test_each_section_declares_the_columns_that_it_builds(spark):
         assert built.dtypes == no_rows(spark, section.schema).dtypes
 
 
+def test_the_ordered_listings_come_in_the_order_of_their_reports(at_scale, odd_dir):
+    jobs = output_steps.ordered_history(at_scale, odd_dir).collect()
+    newest_first = sorted(jobs, key=lambda job: (job.ReleaseDate, job.JobNumber), reverse=True)
+    assert len(jobs) > 50 and jobs == sorted(newest_first, key=lambda job: job.PartNumber)
+    places = [
+        (row.root_part, row.root_rev, row.bomlvl, row.fparent, row.fcomponent)
+        for row in output_steps.ordered_bom(at_scale, odd_dir).collect()
+    ]
+    assert len(places) > 50 and places == sorted(places)
+
+
+def test_a_finished_report_stays_with_a_warning_until_it_is_withdrawn(spark, tmp_path, caplog):
+    shop, report = small_shop(), HistoryReport(spark, str(tmp_path))
+    report.write(shop.erp(spark))
+    newer = shop.job("B", 5).erp(spark)
+    assert report.write(newer) and "nothing was recomputed" in caplog.text
+    assert report.read(MANUFACTURING).count() == 3
+    report.withdraw()
+    assert not report.is_finished()
+    assert report.write(newer) and report.read(MANUFACTURING).count() == 4
+
+
 def test_a_report_is_ordered_and_leaves_out_empty_datasets(at_scale, tmp_path):
     assert HistoryReport(at_scale, str(tmp_path)).write(
         small_shop().erp(at_scale), file_format="csv"

@@ -32,6 +32,7 @@ def skewed(spark, rows):
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+@pytest.mark.alone
 def test_a_lookup_splits_the_dominant_key_even_between_an_aggregate_and_a_window(
     at_scale, how
 ):
@@ -66,6 +67,7 @@ def test_a_prefilter_broadcasts_only_within_the_threshold(spark):
 
 
 @pytest.mark.parametrize(("rows", "slices"), [(600, 1), (600, 7), (60, 40), (0, 4)])
+@pytest.mark.alone
 def test_sliced_measures_equal_plain_window_functions(at_scale, rows, slices):
     table = skewed(at_scale, rows).withColumn("sparse", F.expr("if(id % 50 = 4, id, NULL)"))
     window = Window.partitionBy("key").orderBy(F.desc("id"))
@@ -89,6 +91,7 @@ def test_sliced_measures_equal_plain_window_functions(at_scale, rows, slices):
         assert rows_of(actual) == rows_of(expected)
 
 
+@pytest.mark.alone
 def test_no_task_gets_the_whole_dominant_group(at_scale):
     with settings(at_scale, {"spark.sql.shuffle.partitions": "20"}):
         result = over_groups(skewed(at_scale, 40_000), ["key"], ["id"], n=running_sum("1"))

@@ -1,5 +1,6 @@
 """Opening and checking tables, output formats, and working storage."""
 
+from contextlib import closing
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -11,13 +12,14 @@ from pyspark.sql import functions as F
 
 from quotewright import Erp
 from quotewright.errors import ConfigurationError, InputError, OutputError
-from quotewright.jobs import snapshot, tables_sql
-from quotewright.plans import facts, history, history_sql
+from quotewright.jobs import part_extract, snapshot, tables_sql
+from quotewright.plans import facts, history, history_sql, profile, profile_sql, requests
 from quotewright.sources import jdbc, scratch
 from quotewright.sources.formats import FORMATS, write_and_reopen, write_dataset
 from quotewright.sources.schemas import ERP_TABLES
+from tests import odd_tables
 from tests.builders import make_erp
-from tests.comparison import assert_matches_sql, final_plan, rows_of
+from tests.comparison import assert_matches_sql, final_plan, first_plan, rows_of, working_tables
 
 
 def test_all_missing_and_mistyped_columns_are_named_at_once(spark):
@@ -47,7 +49,15 @@ def connected(spark, odd_dir):
     url = "jdbc:derby:memory:erp"
     for table in ERP_TABLES:
         rows = Erp.from_folder(spark, odd_dir).stored(table).coalesce(1)
-        rows.write.jdbc(f"{url};create=true", "orders" if table == "somast" else table)
+        name = "orders" if table == "somast" else table
+        # Spark can only load texts into this database as large objects, which it cannot compare.
+        rows.write.jdbc(f"{url};create=true", f"loaded_{name}")
+        texts = ", ".join(
+            f"{column} VARCHAR(2000)" for column, kind in rows.dtypes if kind == "string"
+        )
+        rows.limit(0).write.option("createTableColumnTypes", texts).jdbc(url, name)
+        with closing(spark._jvm.java.sql.DriverManager.getConnection(url)) as connection:
+            connection.createStatement().execute(f"INSERT INTO {name} SELECT * FROM loaded_{name}")
     session = spark.newSession()
     for option, value in {
         "url": url,
@@ -72,6 +82,43 @@ def test_a_snapshot_prefers_the_database_and_equals_that_of_the_files(connected,
     assert_matches_sql(totals, tables_sql.SNAPSHOT_CONTROL_TOTALS, odd_dir)
 
 
+NAMED = (odd_tables.HOT_PART.lower(), "P-03 ", "x'); DROP TABLE inmast --")
+
+
+def test_a_lookup_asks_the_database_for_its_parts_only(connected, odd_dir):
+    erp = Erp.from_database(connected)
+    narrowed = erp.for_parts(requests.named_parts(connected, NAMED[1:]))
+    for table in facts.HISTORY_TABLES:
+        assert 0 < narrowed.stored(table).count() < erp.stored(table).count() / 5
+    found = profile.part_summary(profile.look_up_profiles(erp, NAMED))
+    expected = profile.look_up_profiles(Erp.from_folder(connected, odd_dir), NAMED)
+    assert rows_of(found) == rows_of(profile.part_summary(expected))
+
+
+@pytest.mark.alone
+def test_a_lookup_has_its_parts_in_the_scans_of_a_snapshot(spark, odd_dir, tmp_path):
+    source = Erp.from_folder(spark, odd_dir)
+    snapshot.load_snapshot(source, str(tmp_path))
+    with working_tables() as written:
+        copy = snapshot.open_snapshot(spark, str(tmp_path))
+        found = profile.part_summary(profile.look_up_profiles(copy, NAMED[:2], source.rfq))
+    assert "".join(map(first_plan, [*written, found])).count("In(fpartno, [") == 4
+    assert_matches_sql(found, profile_sql.named_part_summary(NAMED[:2]), odd_dir)
+
+
+def test_an_extract_fetched_in_batches_gives_the_reports_of_its_source(
+    connected, odd_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(jdbc, "PARTS_PER_STATEMENT", 20)
+    files = Erp.from_folder(connected, odd_dir)
+    parts = requests.part_keys(files.rfq)
+    totals = part_extract.write_extract(Erp.from_database(connected), parts, str(tmp_path))
+    assert_matches_sql(totals, tables_sql.EXTRACT_CONTROL_TOTALS, odd_dir)
+    extract = Erp.from_folder(connected, str(tmp_path)).with_tables(rfq=files.stored("rfq"))
+    summary = profile.part_summary(profile.part_profiles(extract))
+    assert_matches_sql(summary, profile_sql.PART_SUMMARY, odd_dir)
+
+
 def test_a_database_must_be_configured(spark):
     with pytest.raises(ConfigurationError, match="jdbc.url"):
         Erp.from_database(spark).require("inmast")

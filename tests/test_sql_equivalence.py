@@ -11,6 +11,7 @@ from quotewright.jobs import (
     growing_report,
     history_report,
     job_ledger,
+    part_extract,
     part_match,
     reports_sql,
     risk_runs,
@@ -27,6 +28,7 @@ from quotewright.plans import (
     costs_sql,
     history,
     history_sql,
+    lead_time,
     matching,
     matching_sql,
     profile,
@@ -88,6 +90,8 @@ FURTHER_RESULTS = [
     (bom_explosion.explode_query, bom_sql.EXPLODED_BOM),
     (bom_explosion.gross_requirements_query, bom_sql.GROSS_REQUIREMENTS),
     (bom_explosion.cost_rollup_query, bom_sql.COST_ROLLUP),
+    (bom_explosion.rejected_roots_query, bom_sql.REJECTED_ROOTS),
+    (lead_time.lead_times_query, bom_sql.LEAD_TIMES),
     (bom_structure.where_used_query, bom_sql.WHERE_USED),
     (bom_structure.cycles_query, bom_sql.CYCLES),
     (bom_structure.low_level_codes_query, bom_sql.LOW_LEVEL_CODES),
@@ -99,6 +103,7 @@ FURTHER_RESULTS = [
     (cost_export.cost_export_query, reports_sql.COST_EXPORT),
     (risk_runs.risk_changes_query, reports_sql.RISK_CHANGES),
     (snapshot.snapshot_query, tables_sql.SNAPSHOT_CONTROL_TOTALS),
+    (part_extract.part_extract_query, tables_sql.EXTRACT_CONTROL_TOTALS),
     (audit.audit_query, tables_sql.INTEGRITY_AUDIT),
     (job_ledger.job_ledger_query, tables_sql.MERGED_JOBS),
     (cost_refresh.cost_refresh_query, tables_sql.REFRESHED_AVERAGES),
@@ -118,13 +123,11 @@ def for_each(cases):
     )
 
 
-@pytest.mark.side_by_side
 @for_each(CORE_REPORTS)
 def test_on_a_realistic_extract(spark, data_dir, query, sql):
     assert_matches_sql(query(spark, data_dir), sql, data_dir)
 
 
-@pytest.mark.side_by_side
 @for_each(CORE_REPORTS + FURTHER_RESULTS)
 def test_on_odd_rows_spread_over_partitions(at_scale, odd_dir, query, sql):
     result = query(at_scale, odd_dir)
@@ -134,7 +137,6 @@ def test_on_odd_rows_spread_over_partitions(at_scale, odd_dir, query, sql):
         assert slow_operator not in plan
 
 
-@pytest.mark.side_by_side
 @for_each(WORKSHEET_RESULTS)
 def test_worksheets(spark, odd_dir, query, sql):
     assert assert_matches_sql(query(spark, odd_dir), sql, odd_dir) > 0
