@@ -42,7 +42,7 @@ class ChatTemplate:
 
     def escape(self, text: Column) -> Column:
         """The text without any control string in it."""
-        starts = (f"{re.escape(first)}(?={re.escape(''.join(rest))})" for first, *rest in self.controls)
+        starts = (f"{re.escape(mark[0])}(?={re.escape(mark[1:])})" for mark in self.controls)
         return F.regexp_replace(text, "|".join([r"\\", *starts]), r"$0\\")
 
     def unescape(self, text: Column) -> Column:
@@ -84,7 +84,6 @@ def format_conversations(
     columns are ignored, and an empty table gives an empty result.
     """
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
-    head = F.concat(F.lit(template.opening), template.escape(F.col("role")), F.lit(template.separator))
     rows = turns.select(
         "conv_id",
         F.expr(f"coalesce(position div {segment_positions}, {2**63 - 1}) AS segment"),
@@ -94,8 +93,9 @@ def format_conversations(
         text.alias("text"),
     )
     in_order = Window.partitionBy("conv_id", "segment").orderBy("position", "step", "role", "text")
+    opening, separator, closing, *_ = map(F.lit, template.controls)
     body = template.escape(F.col("text"))
-    turn = F.concat(head, body, F.lit(template.closing))
+    turn = F.concat(opening, template.escape(F.col("role")), separator, body, closing)
     placed = rows.withColumn(
         "end", F.sum(F.length(turn)).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     )

@@ -5,7 +5,7 @@ no layout mentions are left out, so ids and other metadata do not matter. The fi
 layout, and the layout declares where the roles and texts are. A new source needs only a new layout.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import chain, combinations
 
@@ -19,7 +19,8 @@ _OBJECT = "map<string, string>"
 class Turn:
     """One turn of a fixed ``role``. Its text is that of the non-empty ``fields``, a paragraph each.
 
-    A field of a nested object is written ``outer.inner``. An ``optional`` turn is left out if empty.
+    A field of a nested object is written ``outer.inner``. An ``optional`` turn is left out if
+    empty.
     """
 
     role: str
@@ -61,7 +62,8 @@ class Messages:
             renamed = [F.when(role == given, name) for given, name in self.aliases.items()]
             return _turn(F.coalesce(*renamed, role), _value(message, self.text))
 
-        return F.transform(_objects(record, self.within) if self.within else F.array(record), canonical)
+        messages = _objects(record, self.within) if self.within else F.array(record)
+        return F.transform(messages, canonical)
 
 
 Layouts = Mapping[str, Sequence[Turn | Messages]]
@@ -77,14 +79,16 @@ LAYOUTS: Layouts = {
     "speakers": [_SYSTEM, Messages("from", "value", "conversations", _SPEAKERS)],
     "completion": [_SYSTEM, Turn("user", ("prompt",)), Turn("assistant", ("completion",))],
     "response": [_SYSTEM, Turn("user", ("prompt",)), Turn("assistant", ("response",))],
-    "instruction": [_SYSTEM, Turn("user", ("instruction", "input")), Turn("assistant", ("output",))],
+    "instruction": [
+        _SYSTEM, Turn("user", ("instruction", "input")), Turn("assistant", ("output",))
+    ],
     "context": [Turn("user", ("instruction", "context")), Turn("assistant", ("response",))],
     "question": [_SYSTEM, Turn("user", ("question", "context")), Turn("assistant", ("answer",))],
 }
 
 
 def as_records(rows: DataFrame, position: Column | None = None) -> DataFrame:
-    """A typed table with a ``conv_id`` as records, so that tables of any schemas can be appended."""
+    """A typed table with a ``conv_id`` as records, which can be appended to any others."""
     return rows.select(
         "conv_id",
         (F.lit(0) if position is None else position).cast("long").alias("position"),
@@ -111,7 +115,8 @@ def recognize(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:
         read = F.concat(*(part.turns(record) for part in parts))
         turns = F.when(F.col("layout") == name, read).otherwise(turns)
     return (
-        records.select("conv_id", "position", "record", F.from_json("record", _OBJECT).alias("fields"))
+        records.select("conv_id", "position", "record")
+        .withColumn("fields", F.from_json("record", _OBJECT))
         .withColumn("fingerprint", _fingerprint(present))
         .withColumn("layout", layout)
         .withColumn("turns", turns)
@@ -120,7 +125,7 @@ def recognize(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:
 
 
 def canonical_turns(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:
-    """One row per turn: ``conv_id``, its record's ``position``, its ``step``, ``role`` and ``text``."""
+    """One row per turn: ``conv_id``, ``position``, ``step``, ``role`` and ``text``."""
     return (
         recognize(records, layouts)
         .selectExpr("conv_id", "position", "posexplode_outer(turns) AS (step, turn)")
@@ -131,13 +136,13 @@ def canonical_turns(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame
 
 def _path_sets(parts: Sequence[Turn | Messages]) -> list[tuple[str, ...]]:
     """The sorted paths of every record that fits a layout."""
-    required, optional = (set(chain(*paths)) for paths in zip(*(p.paths() for p in parts), strict=True))
-    optional -= required
+    required = {path for part in parts for path in part.paths()[0]}
+    optional = {path for part in parts for path in part.paths()[1]} - required
     choices = (combinations(optional, size) for size in range(len(optional) + 1))
     return [tuple(sorted([*required, *chosen])) for chosen in chain(*choices)]
 
 
-def _fingerprint(paths) -> Column:
+def _fingerprint(paths: Iterable[Column]) -> Column:
     return F.xxhash64(F.concat_ws(" ", *paths))
 
 

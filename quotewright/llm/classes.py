@@ -21,7 +21,7 @@ def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def lowest_linked(links: DataFrame) -> DataFrame:
-    """Every ``node`` of the ``source`` and ``target`` links, with the lowest ``root`` it reaches."""
+    """Every ``node`` of ``source`` and ``target`` links, with the lowest ``root`` it reaches."""
     links, count = materialize_counted(links)
     if not count:
         return links.selectExpr("source AS node", "target AS root").limit(0)

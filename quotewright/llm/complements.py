@@ -75,7 +75,8 @@ class _Stock:
         before = int(self.counts[length])
         after, self.counts[length] = before + change, 0
         if appears := (after > 0) - (before > 0):
-            self.pair_sums[length : length + len(self.counts)] += np.int32(appears) * (self.counts > 0)
+            partners = np.int32(appears) * (self.counts > 0)
+            self.pair_sums[length : length + len(partners)] += partners
         self.pair_sums[2 * length] += (after > 1) - (before > 1)
         self.counts[length] = after
 

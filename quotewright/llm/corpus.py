@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quotewright.sources.files import child
 from quotewright.sources.scratch import materialize_counted
 
-# Lists of up to this many ids (16 MB of them) are broadcast; longer ones meet the texts in a shuffle.
+# Lists of up to this many ids (16 MB) are broadcast; longer ones meet the texts in a shuffle.
 MAX_BROADCAST_IDS = 2_000_000
 
 
@@ -16,7 +16,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in the only column of ``ids``. Null is in no list."""
+    """The rows of ``docs`` whose ``doc_id`` is in the one column of ``ids``. Null never is."""
     return _by_id(docs, ids, "left_semi")
 
 

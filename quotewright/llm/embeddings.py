@@ -76,7 +76,9 @@ def link_embeddings(
         .groupBy("width", "low", "high")
         .applyInArrow(lambda tile: _link(tile, axes, threshold), "node long, links long, root long")
     )
-    roots = lowest_linked(linked.where("root <> node").selectExpr("node AS source", "root AS target"))
+    roots = lowest_linked(
+        linked.where("root <> node").selectExpr("node AS source", "root AS target")
+    )
     degrees = linked.groupBy("node").agg(F.sum("links").alias("links"))
     found = nodes.join(degrees, "node", "left").selectExpr(
         "digest", "copies - 1 + coalesce(links, 0) AS n_links", "node AS component"
@@ -112,7 +114,8 @@ class _Axes:
     def factors(self, vectors: np.ndarray, sign: int) -> list[np.ndarray]:
         """Per step: its coordinates, the norm of all later ones, and the norm that they replace.
 
-        Multiplying those of two sides, made with opposite signs, gives what a step adds to the bound.
+        Multiplying those of two sides, made with opposite signs, gives what a step adds to the
+        bound.
         """
         coordinates = self.coordinates(vectors)
         width = coordinates.shape[1]
@@ -168,7 +171,9 @@ def _tiles(nodes: DataFrame, axes: _Axes, threshold: float, block_values: int) -
     size = f"greatest({block_values} div width, 1)"
     one = F.lit(1)
     blocks = materialize(
-        over_groups(projected, ["width"], ["first", "node"], rank=running_sum(one), n=group_sum(one))
+        over_groups(
+            projected, ["width"], ["first", "node"], rank=running_sum(one), n=group_sum(one)
+        )
         .withColumn("block", F.expr(f"(rank - 1) div {size}"))
         .withColumn("last_block", F.expr(f"(n - 1) div {size}"))
         .drop("rank", "n")

@@ -123,7 +123,9 @@ class _Reader(HTMLParser):
         self.pieces, self.link_chars = [], 0
 
     def _element(self, tag: str, attributes: dict[str, str]) -> Element:
-        element = Element(tag, self.open_blocks[-1], attributes.get("class", ""), tag in _NEVER_TEXT)
+        element = Element(
+            tag, self.open_blocks[-1], attributes.get("class", ""), tag in _NEVER_TEXT
+        )
         words = {tag}
         if attributes and tag not in ("html", "body"):
             names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))

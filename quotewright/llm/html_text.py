@@ -28,12 +28,12 @@ _PROSE = PARAGRAPHS | {"ul", "ol", "dl", "table", "blockquote", "figure"}
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
-    """The ``page_id``, ``url``, main ``text`` and ``n_chars`` of every row, from its whole ``html``.
+    """The ``page_id``, ``url``, main ``text`` and ``n_chars`` of every row's whole ``html``.
 
     Blocks are joined by line feeds in page order, with character references decoded and white space
     collapsed. A null or empty page, or one without an article, gives an empty text. Of containers
-    that tie, the first to open wins. Each row stands alone, so repeated rows repeat and nothing is shuffled.
-    Other columns are ignored, and an empty table gives an empty result.
+    that tie, the first to open wins. Each row stands alone, so repeated rows repeat and nothing is
+    shuffled. Other columns are ignored, and an empty table gives an empty result.
     """
 
     def extract(pages: pa.Array) -> list:

@@ -26,18 +26,16 @@ MAX_TEMPLATE_CHARS = 10_000_000
 _SENTENCE_END = r"[.!?]\s+|\n"
 _PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*+\n"
 
-# Rewrites of lower-cased words, each of which stands between single spaces.
+_SUBJECT = "(?:(?:[^ ]+ ){1,6}(?:is|are) )"
 _VERBS = "licen[sc]ed|released|distributed|published|provided|available"
+# Rewrites of lower-cased words, each of which stands between single spaces.
 _NORMAL_FORMS = [
     # Words that notices put in or leave out at will, and the ".0" of a version.
     (r" (?:the|an?|licen[sc]e|version|v|international|unported|0)(?= )", ""),
     (r"gplv", "gpl "),
     (r" v(?=\d)", " "),
     # All ways to open a notice.
-    (
-        rf"^ (?:(?:(?:[^ ]+ ){{1,6}}(?:is|are) )?(?:{_VERBS}) under (?:terms of )?|spdx identifier )",
-        " licensed under ",
-    ),
+    (rf"^ (?:{_SUBJECT}?(?:{_VERBS}) under (?:terms of )?|spdx identifier )", " licensed under "),
 ]
 
 
@@ -64,7 +62,9 @@ def scan_licenses(
         _with_bigrams(docs.select("doc_id", F.explode(passages).alias("text")))
         # Repeated rows must not add up their counts, so each passage gets a number of its own.
         .withColumn("passage", F.monotonically_increasing_id())
-        .select("doc_id", "passage", F.size("bigrams").alias("size"), F.explode(in_reach).alias("key"))
+        .select(
+            "doc_id", "passage", F.size("bigrams").alias("size"), F.explode(in_reach).alias("key")
+        )
         .join(F.broadcast(index), F.expr("key = bigram AND size BETWEEN least AND most"))
         .groupBy("doc_id", "passage", "size", "template", "template_size", "license")
         .agg(F.expr("2 * count(*) / (size + template_size) AS dice"))
@@ -109,7 +109,9 @@ def _with_bigrams(rows: DataFrame) -> DataFrame:
     )
 
 
-def _bigram_index(spark: SparkSession, templates: Sequence[Template], threshold: float) -> DataFrame:
+def _bigram_index(
+    spark: SparkSession, templates: Sequence[Template], threshold: float
+) -> DataFrame:
     """Each template's bigrams, with the ``least`` and ``most`` bigrams that a match can have."""
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")

@@ -92,7 +92,9 @@ def mixture_slots(
         .fillna({"stream": len(names)})
     )
     sizes = dict(rows.groupBy("stream").count().collect())
-    shares = [weights.get(name, 0) * (stream in sizes) for stream, name in enumerate([*names, None])]
+    shares = [
+        weights.get(name, 0) * (stream in sizes) for stream, name in enumerate([*names, None])
+    ]
     slots, period = period_slots(shares), sum(shares)
 
     def runs_out(stream: int) -> int:

@@ -130,7 +130,7 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     buckets = entries.groupBy("bucket").agg(
         *exprs(
             "count(*) AS size",
-            "min_by(node, shiftleft(weight, 34) + shiftrightunsigned(xxhash64(node), 30)) AS leader",
+            "min_by(node, shiftleft(weight, 34) + (xxhash64(node) >>> 30)) AS leader",
             "min(weight) AS leader_weight",
         )
     )

@@ -26,15 +26,14 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     two new names. No pieces give no rows.
     """
     fitting = F.when(F.col("length").between(1, capacity), F.col("length").cast("long"))
-    rows = materialize(
-        pieces.drop("sequence_id", "offset").select(fitting.alias("size"), F.struct("*").alias("row"))
-    )
+    pieces = pieces.drop("sequence_id", "offset")
+    rows = materialize(pieces.select(fitting.alias("size"), F.struct("*").alias("row")))
     counts = dict(rows.where("size IS NOT NULL").groupBy("size").count().collect())
     # One row per length, whatever the size of the corpus.
-    places = F.broadcast(pieces.sparkSession.createDataFrame(_runs(plan_sequences(counts, capacity))))
+    places = pieces.sparkSession.createDataFrame(_runs(plan_sequences(counts, capacity)))
     return (
         over_groups(rows, ["size"], ["row.doc_id", "row.piece"], rank=running_sum(F.lit(1)))
-        .join(places, "size", "left")
+        .join(F.broadcast(places), "size", "left")
         .withColumn("run", F.expr("element_at(filter(runs, run -> run.first_rank <= rank), -1)"))
         .selectExpr(
             "row.*",
@@ -45,7 +44,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its token ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
+    """One row per ``sequence_id``: its token ``ids``, its pieces' ``doc_ids`` and ``offsets``."""
     return (
         packed.where("sequence_id IS NOT NULL")
         .groupBy("sequence_id")

@@ -138,8 +138,9 @@ def drop_low_quality(docs: DataFrame, labels: DataFrame, size: int | None = None
 
     Rows that share an id go only if all of them are rejected. Rows without an id stay.
     """
-    verdicts = classify_quality(docs, labels, size).groupBy("doc_id").agg(F.max("kept").alias("any"))
-    return without_ids(docs, verdicts.where(~F.col("any")).select("doc_id"))
+    verdicts = classify_quality(docs, labels, size)
+    rejected = verdicts.groupBy("doc_id").agg(F.max("kept").alias("kept")).where("NOT kept")
+    return without_ids(docs, rejected.select("doc_id"))
 
 
 def quality_query(spark: SparkSession, data_dir: str) -> DataFrame:

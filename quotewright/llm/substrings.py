@@ -104,10 +104,11 @@ class _Keys:
     def repeated(self, answers: pa.Table) -> np.ndarray:
         """For each place, whether its key occurs again, in this shard or elsewhere."""
         own = answers.filter(answers["key_bytes"].to_numpy() == self.values.itemsize)
+        by_bucket = own.sort_by("bucket")["repeated"].to_pylist()
         sizes = np.unique(self.buckets, return_counts=True)[1]
         bits = [
             np.unpackbits(np.frombuffer(packed, np.uint8), count=size).view(bool)
-            for packed, size in zip(own.sort_by("bucket")["repeated"].to_pylist(), sizes, strict=True)
+            for packed, size in zip(by_bucket, sizes, strict=True)
         ]
         again = np.concatenate([np.zeros(0, bool), *bits]) | (self.counts > 1)
         found = np.empty(len(self.order), bool)
@@ -130,7 +131,9 @@ class _Shard:
     def probe(self) -> pa.Table:
         """Index the blocks, and probe with all other runs. Equal blocks meet in the index."""
         texts, places = expand(np.maximum(self.lengths - self.block + 1, 0))
-        probes = np.sort(self._anchors((self.words.bounds[texts] + places)[places % self.block > 0]))
+        probes = np.sort(
+            self._anchors((self.words.bounds[texts] + places)[places % self.block > 0])
+        )
         return self._questions(self._block_keys(), probes[_opens_run(probes)])
 
     def extend(self, answers: pa.Table) -> pa.Table:

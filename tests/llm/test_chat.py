@@ -38,7 +38,11 @@ def test_the_fields_of_a_record_select_its_layout(spark):
         ({"messages": messages, "system": "S"}, "messages", [("system", "S"), *EXCHANGE]),
         ({"conversations": speakers, "system": None}, "speakers", EXCHANGE),
         ({"instruction": "Q", "input": "", "output": "A"}, "instruction", EXCHANGE),
-        ({"question": "Q", "context": "C", "answer": 4}, "question", [("user", "Q\n\nC"), ("assistant", "4")]),
+        (
+            {"question": "Q", "context": "C", "answer": 4},
+            "question",
+            [("user", "Q\n\nC"), ("assistant", "4")],
+        ),
         ({"role": None, "text": None}, "turn", [("", "")]),
         ({"messages": [{"speaker": "user", "content": "Q"}]}, None, []),
         ({"messages": "not a list"}, None, []),
@@ -63,7 +67,9 @@ def test_a_new_nested_layout_is_only_a_declaration(spark):
 
 def test_hostile_texts_come_back_unchanged_and_cannot_end_their_turn(at_scale):
     template, draw = ChatTemplate(), random.Random(1)
-    bits = [*template.controls, "\\", "\\\\", "<", "|>", "<\\", "\n", "\r", " ", "$1", '"', "é😀\x00"]
+    bits = [
+        *template.controls, "\\", "\\\\", "<", "|>", "<\\", "\n", "\r", " ", "$1", '"', "é😀\x00"
+    ]
 
     def text():
         return "".join(draw.choices(bits, k=draw.randrange(6)))

@@ -16,8 +16,10 @@ NOTICES = {
     "Distributed under the terms of the GNU General Public License v2": "GPL-2.0",
     "The gadget library is available under the LGPLv2.1": "LGPL-2.1",
     "LICENSED UNDER CC BY-NC 4.0!": "CC-BY-NC-4.0",
-    "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": "CC-BY-SA-4.0",
-    "(c) 2020 Example Ltd. All rights reserved. Licensed under MIT": "LicenseRef-Proprietary AND MIT",
+    "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": (
+        "CC-BY-SA-4.0"
+    ),
+    "(c) Example Ltd. All rights reserved. Licensed under MIT": "LicenseRef-Proprietary AND MIT",
     "Licensed under the Homemade Sharing License.": None,
     "This file is not licensed under the MIT License.": None,
     "They studied at MIT under a professor who had a license to fish.": None,

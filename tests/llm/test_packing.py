@@ -63,7 +63,9 @@ def test_complements_fill_sequences_that_best_fit_leaves_open():
 def test_the_plan_for_billions_of_pieces_is_small_and_no_worse_than_best_fit(typical_length):
     draw = random.Random(3)
     lengths = (int(typical_length * draw.lognormvariate(0, 0.8)) % 4096 + 1 for _ in range(20_000))
-    counts = {length: count * draw.randint(10**6, 2 * 10**6) for length, count in Counter(lengths).items()}
+    counts = {
+        length: count * draw.randint(10**6, 2 * 10**6) for length, count in Counter(lengths).items()
+    }
     plan = plan_sequences(counts, 4096)
     assert len(plan) < 3 * 4096
     assert sequences_of(plan) <= sequences_of(best_fit(counts, 4096))
@@ -101,5 +103,6 @@ def test_a_realistic_corpus_needs_no_more_sequences_than_its_tokens_fill(spark,
 def test_impossible_lengths_get_no_place_and_no_documents_no_rows(spark):
     schema = pa.schema({"doc_id": pa.int64(), "piece": pa.int32(), "length": pa.int32()})
     pieces = table(spark, [(1, 0, None), (2, 0, 0), (3, 0, 9), (4, 0, 8)], schema)
-    assert dict(rows_of(pack_pieces(pieces, 8), "doc_id", "offset")) == {1: None, 2: None, 3: None, 4: 0}
+    offsets = dict(rows_of(pack_pieces(pieces, 8), "doc_id", "offset"))
+    assert offsets == {1: None, 2: None, 3: None, 4: 0}
     assert packing_layout(documents(spark, [])).collect() == []

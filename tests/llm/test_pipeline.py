@@ -24,7 +24,9 @@ def test_planted_faults_go_stage_by_stage_and_clean_documents_stay(spark, tmp_pa
     copies = {500: clean[1], 501: prose.edited(clean[2], 1)}
     quoting = {n: f"{passage} {text}" for n, text in own.items()} | {402: passage}
     texts = clean | junk | copies | quoting | {600: None, 601: ""}
-    rows = [(n, text, "web" if 20 < n < 180 else ("books", None)[n % 2]) for n, text in texts.items()]
+    rows = [
+        (n, text, "web" if 20 < n < 180 else ("books", None)[n % 2]) for n, text in texts.items()
+    ]
     labels = [{"doc_id": n, "quality": int(n in clean)} for n in [*clean, *junk][::2]]
     pq.write_table(pa.Table.from_pylist(labels, LABELS), tmp_path / "labels.parquet")
 

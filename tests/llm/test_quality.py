@@ -20,7 +20,8 @@ KEYS = pa.schema({"doc_id": pa.int64(), "sample_key": pa.float64()})
 def test_documents_whose_labels_are_held_out_are_judged_rightly(spark, data_dir):
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     shown = F.xxhash64("doc_id") < 0
-    judged = quality.classify_quality(docs, labels.where(shown)).join(labels.where(~shown), "doc_id")
+    judged = quality.classify_quality(docs, labels.where(shown))
+    judged = judged.join(labels.where(~shown), "doc_id")
     kept = dict(rows_of(judged.groupBy("quality").agg(F.expr("avg(int(kept))"))))
     assert kept[1] > 0.99 and kept[0] < 0.1
 
@@ -39,7 +40,9 @@ def test_odd_rows_get_a_verdict_and_the_kept_ones_their_columns(at_scale):
     docs = with_clashes(documents(at_scale, rows))
     kept = quality.drop_low_quality(docs, with_clashes(table(at_scale, labels, LABELS)))
     assert kept.dtypes == docs.dtypes
-    assert [n for (n,) in rows_of(kept, "doc_id")] == [None, *(n for n in range(80) if n % 4), 82, 82]
+    assert [
+        n for (n,) in rows_of(kept, "doc_id")] == [None, *(n for n in range(80) if n % 4), 82, 82
+    ]
 
 
 def test_the_sample_favours_documents_by_their_weight(spark):

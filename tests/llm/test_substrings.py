@@ -57,10 +57,14 @@ def test_any_window_works_on_text_that_is_full_of_chance_repeats(spark, window):
 
 
 def test_what_remains_keeps_its_white_space_and_all_other_columns(spark):
-    rows = [(1, " one\ttwo a b c\n\nthree a b c d"), (2, "x  y "), (3, None), *[(None, "p q r")] * 2]
+    rows = [
+        (1, " one\ttwo a b c\n\nthree a b c d"), (2, "x  y "), (3, None), *[(None, "p q r")] * 2
+    ]
     docs = with_clashes(documents(spark, rows))
     found = remove_repeats(docs, window=3)
-    assert found.columns == [*docs.drop("n_removed").columns, "n_words", "n_removed", "removed_spans"]
+    assert found.columns == [
+        *docs.drop("n_removed").columns, "n_words", "n_removed", "removed_spans"
+    ]
     assert rows_of(found, "doc_id", "text", "removed_spans", "shard") == [
         *[(None, "", [(0, 3)], "own shard")] * 2,
         (1, " one\ttwo three d", [(2, 5), (6, 9)], "own shard"),
