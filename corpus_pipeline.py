@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
-Every stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the
-last return the columns that they were given, extra ones included, and no rows give no rows.
+Every stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but
+the last return the columns that they were given, extra ones included, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
