@@ -7,7 +7,8 @@ from html.parser import HTMLParser
 from typing import NamedTuple
 
 # Classes of HTML elements, by what they mean for the text.
-PARAGRAPHS = set("p h1 h2 h3 h4 h5 h6 pre li dt dd caption figcaption address summary".split())
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+PARAGRAPHS = _HEADINGS | set("p pre li dt dd caption figcaption address summary".split())
 _CONTAINERS = set(
     """html body main article section div center blockquote figure details hgroup fieldset ul ol dl
     table thead tbody tfoot tr td th header footer nav aside menu form dialog""".split()
@@ -128,14 +129,16 @@ class _Reader(HTMLParser):
         )
         words = {tag}
         if attributes and tag not in ("html", "body"):
-            names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
+            # The id of a heading is made from its text, and says nothing about its purpose.
+            telling = ("class", "role") if tag in _HEADINGS else ("class", "role", "id")
+            names = " ".join(attributes.get(name, "") for name in telling)
             words.update(map(str.lower, _NAME_WORD.findall(_STATE_CLASS.sub("", names))))
             element.silent |= (
                 "hidden" in attributes
                 or attributes.get("aria-hidden") == "true"
                 or bool(_INVISIBLE.search(attributes.get("style", "")))
             )
-        if self.open_tags["article"]:
+        if self.open_tags["article"] or not words.isdisjoint(("article", "entry", "post")):
             # The header of an article holds its title, unlike that of the page.
             words.discard("header")
         in_code = self.open_tags["pre"] or self.open_tags["code"]

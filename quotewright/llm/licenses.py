@@ -6,18 +6,18 @@ paragraph and the whole text are each compared.
 
 A coefficient of ``t`` needs the smaller set to have ``t / (2 - t)`` of the larger one's size. That
 bound drops passages that no template can match before their bigrams are looked up, and limits the
-others to templates of about their size. Only counts of shared bigrams are shuffled, never text.
+others to templates of about their size. Only hashes of shared bigrams are shuffled, never text.
 """
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotewright.functions.columns import exprs
 from quotewright.llm.corpus import read_table
 from quotewright.llm.license_templates import Template, standard_templates
+from quotewright.sources.literals import literal_rows
 
 THRESHOLD = 0.8
 # The templates' bigrams are broadcast, so their texts are limited to this many characters.
@@ -60,14 +60,15 @@ def scan_licenses(
     in_reach = F.when(F.size("bigrams").between(F.lit(least), F.lit(most)), F.col("bigrams"))
     best_of_passages = (
         _with_bigrams(docs.select("doc_id", F.explode(passages).alias("text")))
-        # Repeated rows must not add up their counts, so each passage gets a number of its own.
-        .withColumn("passage", F.monotonically_increasing_id())
         .select(
-            "doc_id", "passage", F.size("bigrams").alias("size"), F.explode(in_reach).alias("key")
+            "doc_id",
+            *exprs("xxhash64(bigrams) AS passage", "coalesce(size(bigrams), 0) AS size"),
+            F.explode(in_reach).alias("key"),
         )
         .join(F.broadcast(index), F.expr("key = bigram AND size BETWEEN least AND most"))
         .groupBy("doc_id", "passage", "size", "template", "template_size", "license")
-        .agg(F.expr("2 * count(*) / (size + template_size) AS dice"))
+        # A set, of no more than a template's bigrams, so that repeated rows do not add up.
+        .agg(F.expr("2 * size(collect_set(key)) / (size + template_size) AS dice"))
         .where(F.col("dice") >= threshold)
         .groupBy("doc_id", "passage")
         .agg(F.expr("min(struct(-dice AS rank, -template_size, license, dice)) AS match"))
@@ -101,7 +102,8 @@ def normal_words(lowered: Column) -> Column:
 
 def _with_bigrams(rows: DataFrame) -> DataFrame:
     """Replace the lower-cased ``text`` by the hashes of its distinct ``bigrams``."""
-    pairs = "transform(slice(words, 2, size(words)), (word, i) -> xxhash64(words[i], word))"
+    pairs = """zip_with(slice(words, 1, size(words) - 1), slice(words, 2, size(words)),
+        (word, successor) -> xxhash64(word, successor))"""
     return (
         rows.withColumn("words", normal_words(F.col("text")))
         .withColumn("bigrams", F.expr(f"array_distinct({pairs})"))
@@ -117,14 +119,10 @@ def _bigram_index(
         raise ValueError("The threshold must be above 0 and at most 1")
     if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"The templates may have {MAX_TEMPLATE_CHARS} characters in all")
-    table = {
-        "template": pa.array(range(len(templates)), pa.int32()),
-        "license": pa.array([template.license for template in templates], pa.string()),
-        "text": pa.array([template.text for template in templates], pa.string()),
-    }
+    numbered = [(number, *template) for number, template in enumerate(templates)]
+    rows = literal_rows(spark, numbered, "template int, license string, text string")
     ratio = threshold / (2 - threshold)
-    rows = spark.createDataFrame(pa.table(table)).withColumn("text", F.lower("text"))
-    return _with_bigrams(rows).selectExpr(
+    return _with_bigrams(rows.withColumn("text", F.lower("text"))).selectExpr(
         "template",
         "license",
         "size(bigrams) AS template_size",
