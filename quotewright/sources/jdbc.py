@@ -4,22 +4,25 @@ The connection comes from the session's configuration and never from code. Every
 ``spark.quotewright.jdbc.<option>`` is passed to Spark's JDBC source as ``<option>``: ``url``,
 ``user``, ``password`` and so on. A setting ``spark.quotewright.jdbc.<table>.<option>`` applies to
 that table only. That is the place for ``dbtable`` if the table has another name, and for
-``partitionColumn`` and ``numPartitions`` to read it in parallel.
+``numPartitions``. A table is read in that many ranges of its first key, unless ``partitionColumn``
+or ``partitionExpression`` divides it otherwise.
 """
 
+import re
 from collections.abc import Sequence
-from itertools import batched
+from itertools import batched, pairwise
+from string import ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotewright.errors import ConfigurationError
-from quotewright.sources.schemas import DEPENDENT_TABLES
+from quotewright.errors import ConfigurationError, InputError
+from quotewright.sources.schemas import DEPENDENT_TABLES, ERP_TABLES, TABLES
 
 SETTING_PREFIX = "spark.quotewright.jdbc."
 
 PARTS_PER_STATEMENT = 500
 
-_DEFAULT_OPTIONS = {"fetchsize": "10000", "preferTimestampNTZ": "true"}
+_DEFAULT_OPTIONS = {"fetchsize": "10000", "preferTimestampNTZ": "true", "numPartitions": "8"}
 
 # Spark splits a read only on a number or a date, and most ERP tables have just text keys. This
 # option names an integer expression in the database's own SQL, with {n} for the number of
@@ -34,12 +37,8 @@ def is_configured(spark: SparkSession) -> bool:
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
     """One table of the configured database. Column lists and date filters are pushed into it."""
-    if not is_configured(spark):
-        raise ConfigurationError(f"Set {SETTING_PREFIX}url to read from a database")
-    options = _options(spark, table)
-    predicates = _partition_predicates(options)
-    url, name = options.pop("url"), options.pop("dbtable", table)
-    return spark.read.jdbc(url, name, predicates=predicates, properties=options)
+    source = _Table(spark, table)
+    return source.read(source.ranges())
 
 
 def read_part_rows(spark: SparkSession, table: str, parts: Sequence[str]) -> DataFrame:
@@ -47,33 +46,81 @@ def read_part_rows(spark: SparkSession, table: str, parts: Sequence[str]) -> Dat
 
     Each batch of parts is one statement and one task. The database's own ``UPPER`` folds the case.
     """
+    source = _Table(spark, table)
     if not parts:
-        return read_table(spark, table).limit(0)
-    options = _options(spark, table)
-    options.pop(_PARTITION_EXPRESSION, None)
-    for bound in ("partitionColumn", "lowerBound", "upperBound"):
-        options.pop(bound, None)
-    url, name = options.pop("url"), options.pop("dbtable", table)
-    dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
-    owner, link = DEPENDENT_TABLES.get(table, (table, ()))
-    spellings = {t: {c.lower(): c for c in read_table(spark, t).columns} for t in {table, owner}}
-
-    def quoted(source: str, column: str) -> str:
-        return dialect.quoteIdentifier(spellings[source].get(column, column))
-
-    lists = map(", ".join, batched(map(dialect.compileValue, parts), PARTS_PER_STATEMENT))
-    predicates = [f"UPPER(RTRIM({quoted(owner, 'fpartno')})) IN ({listed})" for listed in lists]
+        return source.whole.limit(0)
+    owner_name, link = DEPENDENT_TABLES.get(table, (table, ()))
+    owner = _Table(spark, owner_name) if link else source
+    lists = map(", ".join, batched(map(source.dialect.compileValue, parts), PARTS_PER_STATEMENT))
+    predicates = [f"UPPER(RTRIM({owner.text('fpartno')})) IN ({listed})" for listed in lists]
     if not link:
-        return spark.read.jdbc(url, name, predicates=predicates, properties=options)
-    owners = f"(SELECT * FROM {_options(spark, owner).get('dbtable', owner)}) owners"
-    linked = " AND ".join(f"owners.{quoted(owner, c)} = wanted.{quoted(table, c)}" for c in link)
-    predicates = [f"EXISTS (SELECT 1 FROM {owners} WHERE {linked} AND {p})" for p in predicates]
-    wanted = f"(SELECT * FROM {name}) wanted"
-    rows = spark.read.jdbc(url, wanted, predicates=predicates, properties=options)
+        return source.read(predicates)
+    linked = " AND ".join(f"{owner.text(column)} = {source.text(column)}" for column in link)
+    rows = source.read(
+        [f"EXISTS (SELECT 1 FROM {owner.aliased} WHERE {linked} AND {own})" for own in predicates]
+    )
     # An order with parts of several batches has its header fetched by each of them.
     return rows.distinct() if table == "somast" and len(predicates) > 1 else rows
 
 
+class _Table:
+    """A table of the database, with the pieces of SQL that refer to it."""
+
+    def __init__(self, spark: SparkSession, table: str):
+        if not is_configured(spark):
+            raise ConfigurationError(f"Set {SETTING_PREFIX}url to read from a database")
+        self.spark, self.table, self.options = spark, table, _options(spark, table)
+        self.expression = self.options.pop(_PARTITION_EXPRESSION, None)
+        self.url, name = self.options.pop("url"), self.options.pop("dbtable", table)
+        self.aliased = f"(SELECT * FROM {name}) {table}_rows"
+        self.dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        self.whole = spark.read.jdbc(self.url, name, properties=self.options)
+
+    def read(self, predicates: list[str]) -> DataFrame:
+        """The rows that meet a predicate, with one task for each; all rows without any."""
+        if not predicates:
+            return self.whole
+        return self.spark.read.jdbc(
+            self.url, self.aliased, predicates=predicates, properties=self.options
+        )
+
+    def text(self, column: str) -> str:
+        """A text column as the database can compare it, which it cannot with large objects."""
+        found = [field for field in self.whole.schema if field.name.lower() == column]
+        if not found:
+            raise InputError(f"Table {self.table}: {column} is missing")
+        name = f"{self.table}_rows.{self.dialect.quoteIdentifier(found[0].name)}"
+        is_large = "LOB" in found[0].metadata.get("jdbcClientType", "").upper()
+        return f"CAST({name} AS VARCHAR(4000))" if is_large else name
+
+    def ranges(self) -> list[str]:
+        """Predicates that each row meets exactly one of. The outer ones are open-ended."""
+        count = int(self.options["numPartitions"])
+        if count < 2 or "partitionColumn" in self.options or self.table not in ERP_TABLES:
+            return []
+        if self.expression:
+            value, bounds = f"({self.expression.format(n=count)})", list(range(1, count))
+        else:
+            value = self.text(TABLES[self.table][0].stored)
+            bounds = list(map(self.dialect.compileValue, self._key_bounds(value, count)))
+        return [
+            f"({value} < {bounds[0]} OR {value} IS NULL)",
+            *(f"({value} >= {low} AND {value} < {high})" for low, high in pairwise(bounds)),
+            f"{value} >= {bounds[-1]}",
+        ]
+
+    def _key_bounds(self, key: str, count: int) -> list[str]:
+        """Even steps between the least and greatest key if those are numbers, or else letters."""
+        extremes = f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {self.aliased}) extremes"
+        found = self.spark.read.jdbc(self.url, extremes, properties=self.options).first()
+        low, high = (re.match(r"(\D*)(\d+)", str(extreme)) for extreme in found)
+        if not (low and high and low[1] == high[1]):
+            return sorted({ascii_uppercase[26 * step // count] for step in range(1, count)})
+        first, last, width = int(low[2]), int(high[2]), len(high[2])
+        numbers = (first + (last - first) * step // count for step in range(1, count))
+        return sorted({f"{low[1]}{number:0{width}d}" for number in numbers})
+
+
 def _options(spark: SparkSession, table: str) -> dict[str, str]:
     shared, own = {}, {}
     for key, value in spark.conf.getAll.items():
@@ -84,17 +131,3 @@ def _options(spark: SparkSession, table: str) -> dict[str, str]:
             elif scope == table:
                 own[option] = value
     return {**_DEFAULT_OPTIONS, **shared, **own}
-
-
-def _partition_predicates(options: dict[str, str]) -> list[str] | None:
-    expression = options.pop(_PARTITION_EXPRESSION, None)
-    count = int(options.get("numPartitions", 1))
-    if expression is None or count < 2:
-        return None
-    number = f"({expression.format(n=count)})"
-    # The outer partitions are open-ended, so no row is lost whatever the expression returns.
-    return [
-        f"({number} < 1 OR {number} IS NULL)",
-        *(f"({number} >= {index} AND {number} < {index + 1})" for index in range(1, count - 1)),
-        f"{number} >= {count - 1}",
-    ]

@@ -1,6 +1,5 @@
 """Opening and checking tables, output formats, and working storage."""
 
-from contextlib import closing
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -49,15 +48,7 @@ def connected(spark, odd_dir):
     url = "jdbc:derby:memory:erp"
     for table in ERP_TABLES:
         rows = Erp.from_folder(spark, odd_dir).stored(table).coalesce(1)
-        name = "orders" if table == "somast" else table
-        # Spark can only load texts into this database as large objects, which it cannot compare.
-        rows.write.jdbc(f"{url};create=true", f"loaded_{name}")
-        texts = ", ".join(
-            f"{column} VARCHAR(2000)" for column, kind in rows.dtypes if kind == "string"
-        )
-        rows.limit(0).write.option("createTableColumnTypes", texts).jdbc(url, name)
-        with closing(spark._jvm.java.sql.DriverManager.getConnection(url)) as connection:
-            connection.createStatement().execute(f"INSERT INTO {name} SELECT * FROM loaded_{name}")
+        rows.write.jdbc(f"{url};create=true", "orders" if table == "somast" else table)
     session = spark.newSession()
     for option, value in {
         "url": url,
@@ -72,6 +63,8 @@ def connected(spark, odd_dir):
 def test_a_database_is_read_in_parallel_with_its_date_filter(connected, odd_dir, capsys):
     erp = Erp.from_database(connected)
     assert erp.stored("jomast").rdd.getNumPartitions() == 4
+    tasks = erp.stored("jopact").groupBy(F.spark_partition_id()).count()
+    assert all(size < 200 for _, size in tasks.collect())
     assert_matches_sql(history.jobs_due(erp), history_sql.JOBS_DUE, odd_dir)
     history.jobs_due(erp).explain("formatted")
     assert "*GreaterThanOrEqual(fddue_date" in capsys.readouterr().out
