@@ -14,7 +14,12 @@ PURCHASED = "Y"
 
 def normalize_code(code: Expression) -> Column:
     """Give a code its one spelling: upper case, no trailing spaces. Leading characters count."""
-    return F.upper(F.rtrim(as_column(code)))
+    return F.expr(normalized_sql(code)) if isinstance(code, str) else F.upper(F.rtrim(code))
+
+
+def normalized_sql(code: str) -> str:
+    """``normalize_code`` as SQL text, which is much quicker to hand to Spark for many columns."""
+    return f"upper(rtrim({code}))"
 
 
 def skeleton(code: Expression) -> Column:

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotewright.sources.scratch import materialize
@@ -25,14 +25,20 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return routed.join(table.withColumn(_ROUTE, route), [*on, _ROUTE], how).drop(_ROUTE)
 
 
+def splittable_match(left: Sequence[str], right: Sequence[str]) -> Column:
+    """The condition of a join like ``lookup``, for keys that are named differently on each side."""
+    left, right = ([*keys, f"hash({', '.join(keys)})"] for keys in (left, right))
+    return F.expr(" AND ".join(f"{a} = {b}" for a, b in zip(left, right, strict=True)))
+
+
 def restrict(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with a row of ``keys`` in all of its columns. Keys should be distinct."""
-    return lookup(rows, keys, keys.columns, "left_semi").selectExpr(*rows.columns)
+    return _filtered(rows, keys, "left_semi")
 
 
 def exclude(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that ``restrict`` would drop, including those with a null key."""
-    return lookup(rows, keys, keys.columns, "left_anti").selectExpr(*rows.columns)
+    return _filtered(rows, keys, "left_anti")
 
 
 def narrow(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -60,6 +66,15 @@ def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return restrict(rows, keys) if worthwhile else rows
 
 
+def shared(rows: DataFrame) -> DataFrame:
+    """The rows behind one even shuffle, which several uses in a plan read instead of remaking them.
+
+    Spark reuses a shuffle only if all uses leave it the same columns; hashing them all sees to
+    that. A use must not start with a filter, which would be pushed below it.
+    """
+    return rows.repartition(*rows.columns)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -74,3 +89,8 @@ def union_all(tables: Iterable[DataFrame], fill_missing: bool = False) -> DataFr
 def estimated_bytes(table: DataFrame) -> int:
     """Spark's estimate of a table's size, from the files behind it. Joins make it far too high."""
     return int(str(table._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+
+
+def _filtered(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    listed = [f"_listed_{name}" for name in keys.columns]
+    return rows.join(keys.toDF(*listed), splittable_match(keys.columns, listed), how)

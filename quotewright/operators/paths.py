@@ -11,7 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotewright.operators.joins import exclude, lookup, restrict, union_all
+from quotewright.functions.columns import exprs
+from quotewright.operators.joins import exclude, lookup, restrict, splittable_match, union_all
 from quotewright.sources.files import child
 from quotewright.sources.scratch import (
     materialize,
@@ -97,8 +98,8 @@ def fold_upwards(edges: DataFrame, nodes: DataFrame, **values: tuple[str, Merge]
     edges = _without_null_ends(edges)
 
     def climb(below: DataFrame) -> DataFrame:
-        moved = lookup(edges, below.withColumnRenamed("node", "target"), ["target"], "inner")
-        return _merged(moved.withColumnRenamed("source", "node"), ["node"], values)
+        moved = edges.join(below, splittable_match(["target"], ["node"]))
+        return _merged(moved, ["source AS node"], values)
 
     levels, last = unfold(nodes, climb, until_stable=True)
     return levels.groupBy("node").agg(
@@ -210,13 +211,13 @@ def _without_null_ends(edges: DataFrame) -> DataFrame:
 def _step_down(
     above: DataFrame, edges: DataFrame, values: dict[str, tuple[str, Merge]]
 ) -> DataFrame:
-    moved = lookup(above.withColumnRenamed("node", "source"), edges, ["source"], "inner")
-    return _merged(moved.withColumnRenamed("target", "node"), ["root", "node"], values)
+    moved = above.join(edges, splittable_match(["node"], ["source"]))
+    return _merged(moved, ["root", "target AS node"], values)
 
 
 def _merged(moved: DataFrame, keys: list[str], values: dict[str, tuple[str, Merge]]) -> DataFrame:
     if not values:
-        return moved.select(*keys).distinct()
-    return moved.groupBy(*keys).agg(
+        return moved.selectExpr(*keys).distinct()
+    return moved.groupBy(*exprs(*keys)).agg(
         *(merge(F.expr(move)).alias(name) for name, (move, merge) in values.items())
     )

@@ -1,5 +1,6 @@
 """What a part has really cost to make: a trimmed mean over its newest closed jobs."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -28,13 +29,16 @@ def eligible_jobs(jobs: DataFrame, after: datetime) -> DataFrame:
     return jobs.where(is_eligible(after))
 
 
-def newest_jobs(jobs: DataFrame, count: int, *kinds: str) -> DataFrame:
+def newest_jobs(
+    jobs: DataFrame, count: int, apart: Sequence[str] = (), preferring: str | None = None
+) -> DataFrame:
     """Each part's ``count`` newest jobs across revisions, numbered in ``recency_rank``.
 
-    ``kinds`` names columns whose values are ranked apart.
+    Jobs that differ in the columns ``apart`` are ranked separately. Those in which the column
+    ``preferring`` is true go before all others.
     """
-    newest_first = [F.desc("released_at"), F.desc("job_no")]
-    return top_per_group(jobs, ["part_number", *kinds], newest_first, count, "recency_rank")
+    order = [F.desc(column) for column in (preferring, "released_at", "job_no") if column]
+    return top_per_group(jobs, ["part_number", *apart], order, count, "recency_rank")
 
 
 def cost_sample(

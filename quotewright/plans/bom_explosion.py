@@ -281,7 +281,12 @@ def _positions(bom: DataFrame, roots: DataFrame) -> DataFrame:
 
 def _explode(bom: DataFrame, positions: DataFrame, roots: DataFrame, max_levels: int) -> Explosion:
     """Repeat each position for every root above it and every level on which it lies there."""
-    walk = paths.descend(named_edges(bom), named_roots(roots), max_levels)
+    if max_levels < 1:
+        raise ValueError(f"max_levels must be at least 1, got {max_levels}")
+    # Only sub-assemblies are walked; the last level comes with the positions.
+    edges = named_edges(bom).drop("quantity")
+    inner = materialize(restrict(edges, edges.selectExpr("source AS target").distinct()))
+    walk = paths.descend(inner, named_roots(roots), max_levels - 1)
     parents = walk.levels.selectExpr(
         *_ROOT, "node.part_number AS parent", "node.revision AS parent_rev", "level"
     )

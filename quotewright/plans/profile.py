@@ -13,7 +13,7 @@ from quotewright.functions import money
 from quotewright.functions.columns import exprs, or_zero
 from quotewright.functions.dates import day_of
 from quotewright.functions.risk import annual_revenue_risk, potential_revenue_risk
-from quotewright.operators.joins import lookup, narrow, restrict
+from quotewright.operators.joins import lookup, narrow, restrict, shared
 from quotewright.operators.ranking import top_per_group
 from quotewright.plans import facts
 from quotewright.plans.average_cost import (
@@ -26,7 +26,6 @@ from quotewright.plans.history import count_builds
 from quotewright.plans.requests import first_requests, named_parts, parts_or_requested
 from quotewright.settings import DEFAULT_REVISION, Lookback, TrimRule
 from quotewright.sources.erp import Erp
-from quotewright.sources.scratch import materialize
 
 # A quoting price must come from one of a part's this many newest sales.
 RECENT_SALES = 5
@@ -225,7 +224,7 @@ def _gathered(
 ) -> DataFrame:
     sold = facts.sales(erp, parts=parts, since=lookback.start)
     # Totals and newest sales each shrink before their shuffle, but share one run of the joins.
-    sold = materialize(
+    sold = shared(
         sold.selectExpr("part_number", *facts.ORDER_LINE_KEY, "ordered_at", "quantity", "amount")
     )
     for per_part in (
@@ -245,13 +244,14 @@ def _job_costs(
     jobs = narrow(facts.builds(erp, lookback.start).where("quantity <> 0"), parts)
     kinds = {"eligible": is_eligible(lookback.start), "complete": F.isnotnull("total_cost")}
     costed = facts.with_costs(erp, jobs, "inner").withColumns(kinds)
-    shortlist = materialize(
-        newest_jobs(costed, rule.newest, *kinds)
+    shortlist = shared(
+        newest_jobs(costed, rule.newest, apart=list(kinds))
         .withColumn("unit_cost", money.unit_cost())
         .selectExpr("part_number", "revision", "job_no", "released_at", "unit_cost", *kinds)
     )
-    last = newest_jobs(shortlist.where("complete"), 1)
-    averages = trimmed_averages(newest_jobs(shortlist.where("eligible"), rule.newest), rule)
+    last = newest_jobs(shortlist, 1, preferring="complete")
+    sample = newest_jobs(shortlist, rule.newest, preferring="eligible").where("eligible")
+    averages = trimmed_averages(sample, rule)
     return (
         last.selectExpr("part_number", "unit_cost AS last_cost"),
         lookup(restrict(erp.items, parts), averages, ["part_number", "revision"]),

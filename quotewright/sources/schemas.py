@@ -2,12 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from quotewright.errors import InputError
-from quotewright.functions.codes import normalize_code
+from quotewright.functions.codes import normalized_sql
 
 
 @dataclass(frozen=True)
@@ -179,12 +178,11 @@ def conform(
     check_columns(table, rows)
     present = {name.lower() for name in rows.columns}
 
-    def column(field: Field) -> Column:
+    def column(field: Field) -> str:
         source = field.stored if field.stored in present else "NULL"
         value = f"CAST({source} AS {field.kind.sql_type})"
-        name = field.name if rename else field.stored
         if normalize and field.kind.is_code:
-            return normalize_code(value).alias(name)
-        return F.expr(f"{value} AS {name}")
+            value = normalized_sql(value)
+        return f"{value} AS {field.name if rename else field.stored}"
 
-    return rows.select(*map(column, TABLES[table]))
+    return rows.selectExpr(*map(column, TABLES[table]))

@@ -75,7 +75,7 @@ def test_a_deep_chain_that_no_root_reaches_adds_no_pass(spark):
             bom_explosion.bom_cost(shop.erp(spark))
         return len(written)
 
-    assert passes(with_chain(diamond(), "X", 40)) == passes(diamond()) == 1
+    assert passes(with_chain(diamond(), "X", 40)) == passes(diamond()) == 2
 
 
 def test_a_hundred_levels_are_exploded_and_one_more_is_too_deep(spark):

@@ -5,6 +5,7 @@ from quotewright.jobs import cost_periods, tables_sql
 from quotewright.jobs.cost_refresh import AverageCostTable, compare_averages
 from quotewright.jobs.feeds import in_runs
 from quotewright.jobs.job_ledger import JobLedger
+from quotewright.sources.store import PARTITIONS_SETTING
 from tests.builders import Shop, make_erp
 from tests.comparison import assert_matches_sql, rows_of
 
@@ -76,6 +77,8 @@ def test_a_moved_job_rewrites_both_its_parts_and_no_other(spark, tmp_path):
         "FROM", 7, job_no="J"
     )
     moved = shop.tables["jomast"][-1] | {"change_id": 1, "op": "U", "part_number": "to"}
+    spark = spark.newSession()
+    spark.conf.set(PARTITIONS_SETTING, "1000")
     table = AverageCostTable(shop.erp(spark), str(tmp_path))
     table.initialize()
     files_before = set(table.read().inputFiles())
@@ -85,5 +88,6 @@ def test_a_moved_job_rewrites_both_its_parts_and_no_other(spark, tmp_path):
         ("IDLE", "SAME", 2),
         ("TO", "ADDED", 7),
     ]
-    written = spark.read.parquet(*set(table.read().inputFiles()) - files_before)
-    assert rows_of(written, "part_number") == [("FROM",), ("TO",)]
+    files_after = set(table.read().inputFiles())
+    assert rows_of(spark.read.parquet(*files_before - files_after), "part_number") == [("FROM",)]
+    assert rows_of(spark.read.parquet(*files_after - files_before), "part_number") == [("TO",)]

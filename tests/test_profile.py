@@ -13,7 +13,7 @@ from quotewright.jobs import profile_export
 from quotewright.plans import history_sql, profile, profile_sql, rendering
 from quotewright.sources.scratch import materialize
 from tests.builders import Shop
-from tests.comparison import first_plan, rows_of, sql_rows, working_tables
+from tests.comparison import final_plan, rows_of, sql_rows
 
 NOON = Lookback(datetime(2025, 6, 24, 12))
 MEMBERS = """PartNumber CurrentRevision TotalBuilds BuildsByRevision RecentSalesOrders AnnualRevenue
@@ -153,12 +153,9 @@ def test_a_document_is_found_by_any_part_number_until_a_rerun_drops_it(spark, od
 @pytest.mark.parametrize(
     "build", [profile.part_profiles, profile.margin_metrics, profile.margin_profiles]
 )
-@pytest.mark.alone
 def test_order_lines_and_job_costs_are_scanned_once(at_scale, odd_dir, build):
-    with working_tables() as written:
-        result = build(Erp.from_folder(at_scale, odd_dir))
-    lines = [line for frame in (*written, result) for line in first_plan(frame).splitlines()]
-    scans = [line for line in lines if "FileScan" in line]
+    plan = final_plan(build(Erp.from_folder(at_scale, odd_dir)))
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
     assert sum("fenumber" in scan and "fpartno" in scan for scan in scans) == 1
     assert sum("flabact" in scan for scan in scans) == 1
 
