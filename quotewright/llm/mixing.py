@@ -12,7 +12,7 @@ period is worked out, and every document finds its slot from its rank in its sou
 import heapq
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from math import ceil, floor
+from math import ceil, floor, fsum
 from statistics import median
 
 import pyarrow as pa
@@ -35,20 +35,22 @@ _LEAST_NAMED_SHARE = 0.001
 def balanced_weights(docs: DataFrame, damping: float = 0.5) -> Weights:
     """Weights, in hundredths of a percent, that keep large sources from drowning out the others.
 
-    Sources up to the median size count in full. A source ``n`` times that size counts
-    ``n ** damping`` times as much. Sources with under a thousandth of the documents are pooled, so
-    at most a thousand are named. Weights are rounded down, since a small source that is asked for
-    more than it has would end the mixture early.
+    A source with up to the median amount of text is wanted in full. One with ``n`` times as much is
+    wanted at ``n ** damping`` times. Sources with under a thousandth of the documents are pooled,
+    so at most a thousand are named. Weights are rounded down, since a small source that is asked
+    for more than it has would end the mixture early.
     """
-    sizes = docs.groupBy("source").agg(F.count("*").alias("size"))
-    named = F.when(F.col("size") >= _LEAST_NAMED_SHARE * docs.count(), F.col("source"))
-    pooled = dict(sizes.groupBy(named).sum("size").collect())
+    sizes = docs.groupBy("source").agg(
+        F.count("*").alias("documents"), F.expr("sum(coalesce(length(text), 0) + 1) AS chars")
+    )
+    named = F.when(F.col("documents") >= _LEAST_NAMED_SHARE * docs.count(), F.col("source"))
+    pooled = sizes.groupBy(named).sum("documents", "chars").collect()
     if not pooled:
         return {None: 1}
-    usual = median(pooled.values())
-    wanted = {name: min(size, usual * (size / usual) ** damping) for name, size in pooled.items()}
-    total = sum(wanted.values())
-    return {name: floor(_PERIOD * amount / total) for name, amount in wanted.items()}
+    usual = median(chars for *_, chars in pooled)
+    wanted = {name: count * min(1, usual / chars) ** (1 - damping) for name, count, chars in pooled}
+    total = fsum(wanted.values())
+    return {name: floor(_PERIOD * count / total) for name, count in wanted.items()}
 
 
 def period_slots(weights: Sequence[int]) -> list[list[int]]:

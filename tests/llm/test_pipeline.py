@@ -8,6 +8,7 @@ import pytest
 
 import corpus_pipeline
 from quotewright.llm import corpus
+from quotewright.llm.mixing import BLOCK_DOCUMENTS
 from quotewright.sources.scratch import materialize
 from tests.comparison import final_plan, rows_of
 from tests.llm.builders import DOCUMENTS, Prose, documents, with_clashes
@@ -41,7 +42,8 @@ def test_planted_faults_go_stage_by_stage_and_clean_documents_stay(spark, tmp_pa
     assert {row.doc_id: row.text for row in cut} == clean | own
     assert all(row.n_chars == len(row.text) and row.n_removed == "own n_removed" for row in cut)
     sizes = Counter(row.source for row in mixed)
-    assert sizes["books"] + sizes[None] == 44 and sizes["web"] == pytest.approx(62, abs=8)
+    # The very long document gives the books 2.5 times the text of the web, so 1 / 1.6 of them stay.
+    assert sizes == pytest.approx({"web": 159, None: 21, "books": 14}, abs=BLOCK_DOCUMENTS - 1)
     assert {row.doc_id for row in packed} == {row.doc_id for row in mixed}
 
 
