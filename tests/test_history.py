@@ -145,4 +145,4 @@ def test_a_few_parts_are_looked_up_without_shuffling_the_large_tables(spark, dat
         assert_matches_sql(found, profile_sql.named_part_summary(parts), data_dir)
         plan = final_plan(found)
     assert "hashpartitioning(job_no" not in plan
-    assert re.search(r"BroadcastHashJoin \[order_no#\d+, order_line#\d+.*LeftSemi", plan)
+    assert re.search(r"BroadcastHashJoin \[fsono#\d+, fenumber#\d+.*LeftSemi", plan)
