@@ -165,7 +165,7 @@ def overlong(edges: DataFrame, limit: int) -> DataFrame:
     made from each other, so the passes grow with the logarithm of the longest chain.
     """
     peeled = min(_USUAL_DEPTH, limit)
-    core = links = _without_null_ends(edges).select("source", "target")
+    core = links = _without_null_ends(materialize(edges.select("source", "target")))
     for _ in range(peeled):
         core = restrict(links, core.selectExpr("source AS target").distinct())
     jumps, counts = [], []
