@@ -3,6 +3,7 @@
 import os
 from concurrent.futures import Future, ThreadPoolExecutor
 from inspect import signature
+from itertools import chain
 from pathlib import Path
 
 import pytest
@@ -21,7 +22,10 @@ def _fixtures_of(case) -> set[str]:
 
 
 def _parameters_of(case) -> dict:
-    return case.callspec.params if hasattr(case, "callspec") else {}
+    """The values that ``parametrize`` gives the test, as opposed to those of its fixtures."""
+    declared = (mark.args[0] for mark in case.iter_markers("parametrize"))
+    names = chain(*([listed] if isinstance(listed, str) else listed for listed in declared))
+    return {name: case.callspec.params[name] for name in names}
 
 
 def _is_sociable(case) -> bool:
