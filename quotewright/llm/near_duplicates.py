@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotewright.functions.columns import exprs
@@ -122,27 +122,30 @@ def _signed(docs: DataFrame, rule: NearCopyRule) -> DataFrame:
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """The nodes of every bucket that has several, each with the bucket's shortest as ``leader``.
+    """The nodes of every bucket that has several, each with the bucket's ``leader``.
 
-    Among texts that add different words to a common core, the shortest is the closest to all.
+    That is the node whose buckets are the fullest. Among variants of a text it is the original, or
+    the closest to it, so it also links variants that are too far from each other.
     """
     entries = nodes.selectExpr("node", "weight", "explode(bands) AS bucket")
-    buckets = entries.groupBy("bucket").agg(
-        *exprs(
-            "count(*) AS size",
-            "min_by(node, shiftleft(weight, 34) + (xxhash64(node) >>> 30)) AS leader",
-            "min(weight) AS leader_weight",
-        )
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    members = materialize(lookup(entries, sizes, ["bucket"], "inner"))
+    leaders = (
+        members.withColumn("company", F.sum("size").over(Window.partitionBy("node")))
+        .groupBy("bucket")
+        .agg(F.expr("max(struct(company, node, weight)) AS best"))
+        .selectExpr("bucket", "best.node AS leader", "best.weight AS leader_weight")
     )
-    return lookup(entries, buckets.where("size > 1"), ["bucket"], "inner")
+    return lookup(members, leaders, ["bucket"], "inner")
 
 
 def _links_to_leaders(members: DataFrame, texts: DataFrame, rule: NearCopyRule) -> DataFrame:
     def compare(*sides: pa.Array) -> list:
         return [pair_similarities(*(shingle_sets(side, rule.shingle_words) for side in sides))]
 
+    at_best = F.expr("least(weight, leader_weight) / greatest(weight, leader_weight)")
     pairs = (
-        members.where(f"node <> leader AND leader_weight / weight >= {rule.threshold}D")
+        members.where((F.col("node") != F.col("leader")) & (at_best >= rule.threshold))
         .select("node", "leader")
         .distinct()
     )

@@ -83,13 +83,15 @@ def test_classes_equal_those_of_all_pairs(at_scale, monkeypatch):
     assert rows_of(found) == [(n, lowest, n == lowest, 1) for n, lowest in enumerate(classes)]
 
 
-def test_texts_that_only_share_boilerplate_never_reach_a_tile(spark, monkeypatch):
+def test_neither_boilerplate_nor_variants_of_one_text_reach_a_tile(spark, monkeypatch):
     dealt, tiles = [], near_duplicates._tiles
     monkeypatch.setattr(near_duplicates, "_tiles", lambda rows: dealt.append(rows) or tiles(rows))
     prose = Prose(3)
-    boilerplate = prose.text(100)
-    docs = documents(spark, ((n, f"{boilerplate} {prose.text(40)}") for n in range(600)))
-    assert near_duplicate_classes(docs).where("kept").count() == 600
+    boilerplate, original = prose.text(100), prose.text(200)
+    texts = [f"{boilerplate} {prose.text(40)}" for _ in range(600)]
+    # Each variant is near enough to the original, but hardly any is to another.
+    texts += [*(prose.edited(original, 4) for _ in range(600)), original]
+    assert near_duplicate_classes(documents(spark, enumerate(texts))).where("kept").count() == 601
     assert [rows.count() for rows in dealt] == [0]
 
 
