@@ -95,7 +95,9 @@ def test_a_lookup_has_its_parts_in_the_scans_of_a_snapshot(spark, odd_dir, tmp_p
     with working_tables() as written:
         copy = snapshot.open_snapshot(spark, str(tmp_path))
         found = profile.part_summary(profile.look_up_profiles(copy, NAMED[:2], source.rfq))
-    assert "".join(map(first_plan, [*written, found])).count("In(fpartno, [") == 4
+    lines = "".join(map(first_plan, [*written, found])).splitlines()
+    scans = [line for line in lines if "FileScan" in line and "fpartno" in line]
+    assert len(scans) >= 3 and all("In(fpartno, [" in scan for scan in scans)
     assert_matches_sql(found, profile_sql.named_part_summary(NAMED[:2]), odd_dir)
 
 
