@@ -1,8 +1,9 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
 import os
+import re
 from collections.abc import Iterator
-from itertools import batched, pairwise
+from itertools import batched, chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -10,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from quotewright.llm.words import bounds_of, expand, portions, split_words
+from quotewright.llm.words import expand, portions, split_words
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
@@ -18,7 +19,9 @@ TOKEN = np.dtype("<u4")
 
 _CACHED_WORDS = 600_000
 _WORDS_PER_CALL = 512
-_SAMPLE = "It's one  Word,\nthen\ttwo 34 !"
+# Latin letters and the punctuation after them, without apostrophes and the marks of special tokens.
+_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;?]*)")
+_SAMPLE = "It's one  Wordling,\nTHEN\ttwo?! Été: 34 (x)."
 
 
 def default_tokenizer() -> Path:
@@ -65,35 +68,58 @@ def token_pieces(
 
 
 class _Encoder:
-    """A tokenizer that encodes each distinct word once, if white space only separates its words."""
+    """A tokenizer that sees each distinct word once, in lower case and without its punctuation.
+
+    That is right for one that folds case and splits at white space and punctuation, which a sample
+    text tells. Any other tokenizer gets whole texts.
+    """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.wordwise = self._whole(_SAMPLE) == b"".join(map(self._whole, _SAMPLE.split()))
         self.known: dict[str, bytes] = {}
+        self.wordwise = self._by_word(pa.array([_SAMPLE])) == [self._whole(_SAMPLE)]
 
     def encode(self, texts: pa.Array) -> list[bytes]:
-        if not self.wordwise:
-            return [self._whole(text or "") for text in texts.to_pylist()]
+        if self.wordwise:
+            return self._by_word(texts)
+        return [self._whole(text or "") for text in texts.to_pylist()]
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, TOKEN).tobytes()
+
+    def _by_word(self, texts: pa.Array) -> list[bytes]:
         words = split_words(texts)
         vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > _CACHED_WORDS:
             self.known = {word: self.known[word] for word in vocabulary if word in self.known}
-        for new in batched([word for word in vocabulary if word not in self.known], _WORDS_PER_CALL):
-            self._learn(new)
+        self._learn([word for word in vocabulary if word not in self.known])
         by_word = pa.array([self.known[word] for word in vocabulary], pa.large_binary())
         _, offsets, ids = by_word.take(words.codes).buffers()
         bounds = np.frombuffer(offsets, np.int64, len(words.codes) + 1)[words.bounds]
         return [ids[start:stop].to_pybytes() for start, stop in pairwise(bounds.tolist())]
 
-    def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, TOKEN).tobytes()
-
-    def _learn(self, words: tuple[str, ...]) -> None:
+    def _learn(self, words: list[str]) -> None:
+        known, model, others = self.known, self.tokenizer.model, set()
+        halves = [
+            (plain[1].lower(), plain[2]) if (plain := _PLAIN_WORD.fullmatch(word)) else (word, "")
+            for word in words
+        ]
+        for half in chain.from_iterable(halves):
+            if half in known:
+                continue
+            if half.isascii() and half.isalpha():
+                # Normalizing and splitting would leave it as it is, at three times the cost.
+                known[half] = b"".join([t.id.to_bytes(4, "little") for t in model.tokenize(half)])
+            else:
+                others.add(half)
+        for some in batched(others, _WORDS_PER_CALL):
+            known.update(zip(some, self._each(some), strict=True))
+        known.update(zip(words, [known[stem] + known[tail] for stem, tail in halves], strict=True))
+
+    def _each(self, words: tuple[str, ...]) -> list[bytes]:
         encoded = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         ids = np.array(encoded.ids, TOKEN).tobytes()
         bounds = np.searchsorted(encoded.word_ids, np.arange(len(words) + 1)) * TOKEN.itemsize
-        pieces = (ids[start:stop] for start, stop in pairwise(bounds.tolist()))
-        self.known.update(zip(words, pieces, strict=True))
+        return [ids[start:stop] for start, stop in pairwise(bounds.tolist())]
