@@ -20,7 +20,16 @@ from pyspark.sql import functions as F
 
 from quotewright.functions.columns import exprs
 from quotewright.llm.corpus import read_table, with_ids, without_ids
-from quotewright.llm.words import GOLDEN, MIXERS, Words, map_texts, mix, portions, split_words
+from quotewright.llm.words import (
+    GOLDEN,
+    MIXERS,
+    Batches,
+    Words,
+    map_portions,
+    map_texts,
+    mix,
+    split_words,
+)
 from quotewright.operators.sliced_window import over_groups, running_sum
 from quotewright.sources.scratch import materialize
 
@@ -150,15 +159,15 @@ def quality_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _feature_counts(docs: DataFrame, bits: int) -> np.ndarray:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(portions: Batches) -> Batches:
         counts = np.zeros(2**bits, np.int64)
-        for portion in portions(batches):
+        for portion in portions:
             for features in _features(split_words(portion["text"]), bits):
                 counts += np.bincount(features, minlength=len(counts))
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"feature": seen, "n": counts[seen]})
 
-    by_task = docs.select("text").mapInArrow(count, "feature long, n long")
+    by_task = map_portions(docs.select("text"), count, "feature long, n long")
     summed = by_task.groupBy("feature").agg(F.sum("n").alias("n")).toArrow()
     return np.bincount(summed["feature"].to_numpy(), summed["n"].to_numpy(), 2**bits)
 

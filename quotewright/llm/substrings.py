@@ -27,7 +27,7 @@ from quotewright.llm.words import MIXERS, bounds_of, expand, list_array, span_ha
 
 WINDOW_WORDS = 35
 
-_LEAST_SHARD_BYTES = 6 * 1024**2
+_LEAST_SHARD_BYTES = 4 * 1024**2
 _SHARDS_PER_BUCKET = 2
 
 _QUESTIONS = "bucket long, shard long, asked binary, probes binary"

@@ -2,7 +2,6 @@
 
 import os
 import re
-from collections.abc import Iterator
 from itertools import batched, chain, pairwise
 from pathlib import Path
 
@@ -11,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from quotewright.llm.words import expand, portions, split_words
+from quotewright.llm.words import Batches, expand, map_portions, split_words
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
@@ -44,10 +43,10 @@ def token_pieces(
     """
     definition = Path(tokenizer_file or default_tokenizer()).read_text(encoding="utf-8")
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(portions: Batches) -> Batches:
         encoder, ending = None, np.array(end_id, TOKEN).tobytes()
         step = capacity * TOKEN.itemsize
-        for portion in portions(batches):
+        for portion in portions:
             encoder = encoder or _Encoder(definition)
             encoded = [ids + ending for ids in encoder.encode(portion["text"])]
             lengths = np.array([len(ids) for ids in encoded]) // TOKEN.itemsize
@@ -64,7 +63,7 @@ def token_pieces(
             )
 
     rows = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
-    return rows.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    return map_portions(rows, cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 class _Encoder:

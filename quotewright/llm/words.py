@@ -1,6 +1,6 @@
 """Words and hashes of many texts at once, as flat arrays, for use inside tasks."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -12,13 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 # A task works on this much text at a time. Each row counts for some bytes beyond its own.
-PORTION_BYTES = 3 * 1024**2
+PORTION_BYTES = 2 * 1024**2
 _ROW_BYTES = 3000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Odd multipliers from the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+Batches = Iterator[pa.RecordBatch]
+
 
 @dataclass(frozen=True)
 class Words:
@@ -87,13 +90,18 @@ def list_array(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArra
     return pa.ListArray.from_arrays(bounds.astype(np.int32), values)
 
 
-def portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows into portions of bounded ``text`` size."""
-    for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy() + _ROW_BYTES
-        starts = np.unique(bounds_of(sizes)[:-1] // PORTION_BYTES, return_index=True)[1]
-        for start, stop in pairwise([*starts, len(batch)]):
-            yield batch[start:stop]
+def map_portions(
+    rows: DataFrame, work: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` over batches that are cut between rows to a bounded size of ``text``.
+
+    Spark would send texts in batches of up to 64 MB, of which each side keeps several copies
+    outside the heap. So this lowers the session's batch size, unless that has been set.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, 2 * PORTION_BYTES)
+    return rows.mapInArrow(lambda batches: work(_portions(batches)), schema)
 
 
 def map_texts(
@@ -103,9 +111,17 @@ def map_texts(
     carried = [field for field in rows.schema if field.name not in texts]
     result = StructType([*carried, *StructType.fromDDL(schema)])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for portion in portions(batches):
+    def run(portions: Batches) -> Batches:
+        for portion in portions:
             made = compute(*(portion[name] for name in texts))
             yield pa.record_batch([*(portion[f.name] for f in carried), *made], result.names)
 
-    return rows.mapInArrow(run, result)
+    return map_portions(rows, run, result)
+
+
+def _portions(batches: Batches) -> Batches:
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy() + _ROW_BYTES
+        starts = np.unique(bounds_of(sizes)[:-1] // PORTION_BYTES, return_index=True)[1]
+        for start, stop in pairwise([*starts, len(batch)]):
+            yield batch[start:stop]
