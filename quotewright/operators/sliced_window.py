@@ -1,9 +1,9 @@
 """Window functions for groups that are too large for one task.
 
-A plain window sends each group to a single task. Here the rows are sorted by group and order into
-evenly sized slices, so a dominant group spreads over as many slices as it needs. Each measure is
-computed inside the slices and then completed from one-row digests of the group's other slices.
-The result equals the plain window's, whatever the distribution of keys and values.
+A plain window sends each group to a single task, which suits all but the largest groups. The rows
+of those are sorted into evenly sized slices, so that each spreads over as many as it needs. A
+measure is computed inside the slices and then completed from one-row digests of the group's other
+slices. The result equals the plain window's, whatever the distribution of keys and values.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quotewright.functions.columns import Expression, as_column, or_zero
 from quotewright.operators.joins import estimated_bytes, fits_broadcast
-from quotewright.sources.scratch import materialize_measured
+from quotewright.sources.scratch import materialize_counted, materialize_measured
 
 _SLICE = "_slice"
 _POSITION = "_position"
@@ -98,10 +98,38 @@ def over_groups(
     """Add one column per measure, computed over the rows of each group in the given order.
 
     ``order`` should tell the rows of a group apart, since rows that tie share a slice. Null is a
-    key like any other. The slices are written to a working table at once, unless the whole input
-    is known to be so small that it would make a single slice.
+    key like any other. The rows are computed once, into a working table. Only groups that would
+    fill over half a task are sliced; all others take the one shuffle of a plain window.
     """
-    if fits_broadcast(rows) and estimated_bytes(rows) <= _ONE_SLICE_BYTES:
+    window = Window.partitionBy(*keys).orderBy(*order)
+    if _is_one_slice(rows):
+        return _measured(rows, window, measures)
+    rows, count = materialize_counted(rows)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
+    # Fewer than two rows per task.
+    large, large_count = materialize_counted(
+        sizes.where(f"_size > {count // (2 * tasks)}").select(F.struct(*keys).alias("_group"))
+    )
+    if not large_count:
+        return _measured(rows, window, measures)
+    in_large, others = (
+        rows.join(F.broadcast(large), F.struct(*keys) == F.col("_group"), how)
+        for how in ("left_semi", "left_anti")
+    )
+    sliced = over_large_groups(in_large, keys, order, **measures)
+    return _measured(others, window, measures).unionByName(sliced)
+
+
+def over_large_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **measures: Measure
+) -> DataFrame:
+    """``over_groups`` for rows that are known to form few groups: all are sliced, none counted.
+
+    The slices are written to a working table at once, unless the whole input is known to be so
+    small that it would make a single slice.
+    """
+    if _is_one_slice(rows):
         return _measured(rows, Window.partitionBy(*keys).orderBy(*order), measures)
     slices, found = materialize_measured(
         rows.repartitionByRange(*keys, *order)
@@ -125,6 +153,10 @@ def over_groups(
     )
 
 
+def _is_one_slice(rows: DataFrame) -> bool:
+    return fits_broadcast(rows) and estimated_bytes(rows) <= _ONE_SLICE_BYTES
+
+
 def _measured(rows: DataFrame, window: WindowSpec, measures: dict[str, Measure]) -> DataFrame:
     return rows.withColumns({name: measure.within(window) for name, measure in measures.items()})
 

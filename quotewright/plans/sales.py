@@ -10,7 +10,7 @@ from quotewright.functions.columns import exprs
 from quotewright.functions.dates import day_of, local_time
 from quotewright.functions.money import ratio
 from quotewright.operators.asof import asof_join
-from quotewright.operators.sliced_window import group_sum, over_groups, running_sum
+from quotewright.operators.sliced_window import group_sum, over_large_groups, running_sum
 from quotewright.plans import facts
 from quotewright.plans.requests import parts_or_requested
 from quotewright.settings import DEFAULT_AS_OF, Lookback
@@ -122,7 +122,7 @@ def abc_classes(
         .agg(F.expr("CAST(sum(amount) AS decimal(28,5)) AS revenue"))
         .where("revenue > 0")
     )
-    ranked = over_groups(
+    ranked = over_large_groups(
         revenues.withColumn("portfolio", F.lit(0)),
         ["portfolio"],
         [F.desc("revenue"), "part_number"],

@@ -17,7 +17,7 @@ from quotewright.functions import csv_text
 from quotewright.functions.codes import normalize_code
 from quotewright.functions.columns import exprs
 from quotewright.operators.joins import lookup, restrict
-from quotewright.operators.sliced_window import over_groups, running_sum
+from quotewright.operators.sliced_window import over_large_groups, running_sum
 from quotewright.settings import DEFAULT_KEY_COLUMN
 from quotewright.sources import csv_records
 from quotewright.sources.erp import Erp
@@ -106,7 +106,7 @@ def read_rfq_csv(spark: SparkSession, path: str, key_column: str = DEFAULT_KEY_C
     if rejection:
         raise InputError(f"Cannot use RFQ file {rejection}")
     listing = parsed.verdicts.selectExpr("file_id", "path", "0 AS listing")
-    numbers = over_groups(listing, ["listing"], ["path"], file_no=running_sum("1"))
+    numbers = over_large_groups(listing, ["listing"], ["path"], file_no=running_sum("1"))
     return lookup(parsed.lines, numbers, ["file_id"], "inner").select(
         F.expr("shiftleft(file_no - 1, 32) + record_no AS line_no"),
         *parsed.lines.drop("file_id", "record_no").columns,

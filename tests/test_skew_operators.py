@@ -18,11 +18,12 @@ from quotewright.operators.sliced_window import (
     last_before,
     next_values,
     over_groups,
+    over_large_groups,
     running_sum,
 )
 from quotewright.sources.scratch import materialize
 from tests.builders import settings
-from tests.comparison import assert_same_rows, final_plan, rows_of
+from tests.comparison import assert_same_rows, final_plan, rows_of, working_tables
 
 
 def skewed(spark, rows):
@@ -67,8 +68,9 @@ def test_a_prefilter_broadcasts_only_within_the_threshold(spark):
 
 
 @pytest.mark.parametrize(("rows", "slices"), [(600, 1), (600, 7), (60, 40), (0, 4)])
+@pytest.mark.parametrize("over", [over_groups, over_large_groups])
 @pytest.mark.alone
-def test_sliced_measures_equal_plain_window_functions(at_scale, rows, slices):
+def test_sliced_measures_equal_plain_window_functions(at_scale, over, rows, slices):
     table = skewed(at_scale, rows).withColumn("sparse", F.expr("if(id % 50 = 4, id, NULL)"))
     window = Window.partitionBy("key").orderBy(F.desc("id"))
     expected = table.select(
@@ -79,7 +81,7 @@ def test_sliced_measures_equal_plain_window_functions(at_scale, rows, slices):
         F.collect_list("id").over(window.rowsBetween(1, 5)),
     )
     with settings(at_scale, {"spark.sql.shuffle.partitions": str(slices)}):
-        actual = over_groups(
+        actual = over(
             table,
             ["key"],
             [F.desc("id")],
@@ -100,6 +102,16 @@ def test_no_task_gets_the_whole_dominant_group(at_scale):
     assert max(task[2] for task in tasks) > 20_000
 
 
+@pytest.mark.alone
+def test_only_the_rows_of_large_groups_are_shuffled_twice(at_scale):
+    rows = skewed(at_scale, 4000)
+    even = over_groups(rows.where("key > 0"), ["key"], ["id"], n=running_sum("1"))
+    assert final_plan(even).count("Exchange") == 1
+    with working_tables() as written:
+        over_groups(rows, ["key"], ["id"], n=running_sum("1"))
+    assert rows_of(written[-1].select("key").distinct()) == [(0,)]
+
+
 def test_the_result_survives_the_loss_of_all_shuffle_output(at_scale):
     result = over_groups(skewed(at_scale, 5000), ["key"], ["id"], n=running_sum("value"))
     before = rows_of(result)
