@@ -1,5 +1,6 @@
 """Writing results for other systems, and reading them back unchanged."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,9 +28,9 @@ _WRITE_OPTIONS = {
 }
 _READ_OPTIONS = {
     "parquet": {},
-    # A missing field is null in any case. Naming a noncharacter as the null marker stops Spark
+    # A missing field is null in any case. A null marker that no file can hold stops Spark
     # from also taking the quoted empty string for null; a blank revision is a real revision.
-    "csv": {**_CSV, **_MICROSECONDS, "multiLine": "true", "nullValue": chr(0xFFFF)},
+    "csv": {**_CSV, **_MICROSECONDS, "multiLine": "true", "nullValue": uuid.uuid4().hex},
     "json": _MICROSECONDS,
     "xml": {**_XML, **_MICROSECONDS, "ignoreSurroundingSpaces": "false"},
 }

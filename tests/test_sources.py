@@ -146,6 +146,12 @@ def test_awkward_values_survive_each_format_and_a_rerun_replaces_them(spark, tmp
     assert write_and_reopen(table.limit(0), str(tmp_path / "out"), file_format).collect() == []
 
 
+def test_no_text_in_a_csv_export_comes_back_as_null(spark, tmp_path):
+    texts = [None, "", "null", r"\N", chr(0), chr(0xFFFF)]
+    table = spark.createDataFrame(enumerate(texts), "number int, text string")
+    assert rows_of(write_and_reopen(table, str(tmp_path / "out"), "csv")) == rows_of(table)
+
+
 def test_ordered_output_is_spread_over_files_even_if_all_rows_tie(at_scale, tmp_path):
     write_dataset(
         at_scale.range(4000).selectExpr("id", "'HOT' part"), str(tmp_path), "csv", ["part"]
