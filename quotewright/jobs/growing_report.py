@@ -1,5 +1,6 @@
 """A stored history report that grows by the new parts of each batch of RFQ lines."""
 
+from dataclasses import asdict
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from quotewright.operators.joins import union_all
 from quotewright.plans import facts
 from quotewright.plans.requests import part_keys
 from quotewright.session import map_concurrently
-from quotewright.settings import DEFAULT_AS_OF, Lookback
+from quotewright.settings import DEFAULT_AS_OF, Lookback, TrimRule
 from quotewright.sources.erp import Erp
 from quotewright.sources.scratch import scratch_path
 from quotewright.sources.store import Store, Table
@@ -30,28 +31,37 @@ def open_report(spark: SparkSession, folder: str) -> Store:
 
 
 def append_batch(
-    report: Store, erp: Erp, lines: DataFrame, batch_no: int, lookback: Lookback = Lookback()
+    report: Store,
+    erp: Erp,
+    lines: DataFrame,
+    batch_no: int,
+    lookback: Lookback = Lookback(),
+    rule: TrimRule = TrimRule(),
 ) -> None:
     """Add the history of those parts on normalized RFQ ``lines`` that the report lacks.
 
-    A batch is added whole or not at all, and only once. All batches use the first one's look-back,
-    so that the report equals one written in a single run.
+    A batch is added whole or not at all, and only once. All batches use the first one's look-back
+    and rule, so that the report equals one written in a single run.
     """
     applied = report.notes.get("batches", [])
     if batch_no in applied:
         return
     if applied:
         lookback = Lookback(datetime.fromisoformat(report.notes["as_of"]), report.notes["years"])
+        rule = TrimRule(**report.notes.get("rule", {}))
     erp.require(*facts.HISTORY_TABLES)
     batch = F.lit(batch_no)
     uncovered = part_keys(lines).join(report.read("covered_parts"), "part_number", "left_anti")
     with report.commit(
-        batches=[*applied, batch_no], as_of=lookback.as_of.isoformat(), years=lookback.years
+        batches=[*applied, batch_no],
+        as_of=lookback.as_of.isoformat(),
+        years=lookback.years,
+        rule=asdict(rule),
     ):
         parts = report.append("covered_parts", uncovered.withColumn("batch_no", batch))
 
         def add(section: Section) -> DataFrame:
-            added = report.append(section.name, section.build(erp, parts, lookback))
+            added = report.append(section.name, section.rows(erp, parts, lookback, rule))
             return record_counts(added, section.category)
 
         counts = union_all(map_concurrently(erp.spark, add, SECTIONS))

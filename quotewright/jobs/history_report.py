@@ -7,7 +7,7 @@ does only what is left. To report on newer data in the same folder, ``withdraw``
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import datetime
 from typing import Any
 
@@ -22,7 +22,7 @@ from quotewright.plans.average_cost import average_cost
 from quotewright.plans.history import manufacturing_history, sales_history
 from quotewright.plans.requests import part_keys
 from quotewright.session import map_concurrently
-from quotewright.settings import Lookback
+from quotewright.settings import Lookback, TrimRule
 from quotewright.sources import files
 from quotewright.sources.erp import Erp
 from quotewright.sources.formats import read_dataset, write_dataset
@@ -42,9 +42,16 @@ class Section:
 
     name: str
     category: str
-    build: Callable[[Erp, DataFrame, Lookback], DataFrame]
+    build: Callable[..., DataFrame]
     schema: str
     newest_first_by: tuple[str, ...] = ()
+    averages_costs: bool = False
+
+    def rows(self, erp: Erp, parts: DataFrame, lookback: Lookback, rule: TrimRule) -> DataFrame:
+        """The dataset of these parts."""
+        if self.averages_costs:
+            return self.build(erp, parts, lookback, rule)
+        return self.build(erp, parts, lookback)
 
     def order(self) -> list[Column]:
         """By part, and within a part's history newest first."""
@@ -77,6 +84,7 @@ COSTS = Section(
     average_cost,
     """PartNumber string, Revision string, Description string, StandardCost decimal(17,5),
     Average_Cost decimal(28,6), JobCount bigint""",
+    averages_costs=True,
 )
 SECTIONS = (MANUFACTURING, SALES, COSTS)
 
@@ -110,11 +118,12 @@ class HistoryReport:
         lookback: Lookback = Lookback(),
         file_format: str = "parquet",
         sections: Sequence[Section] = SECTIONS,
+        rule: TrimRule = TrimRule(),
     ) -> bool:
         """Write those of ``sections`` that are missing, and tell whether the report is finished.
 
         Without requested parts nothing is written. A report that was begun keeps its ``as_of``, and
-        refuses other parts, years or formats, so that its datasets always belong together.
+        refuses other parts, years, rules or formats, so that its datasets always belong together.
         """
         erp.require("rfq", *facts.HISTORY_TABLES)
         parts, fingerprint = materialize_measured(
@@ -125,17 +134,17 @@ class HistoryReport:
         if not fingerprint["part_count"]:
             logger.warning("The RFQ names no part, so there is nothing to report")
             return False
-        as_of = self._begin(
-            {**fingerprint, "years": lookback.years, "format": file_format}, lookback
-        )
+        choices = {"years": lookback.years, "rule": asdict(rule), "format": file_format}
+        as_of = self._begin(fingerprint | choices, lookback)
         lookback = Lookback(as_of, lookback.years)
         if self.is_finished():
             logger.warning("The report as of %s is finished, so nothing was recomputed", as_of)
-        map_concurrently(
-            self.spark,
-            lambda section: self._write(section, section.build(erp, parts, lookback), file_format),
-            [section for section in sections if self._progress(section.name) is None],
-        )
+
+        def write_section(section: Section) -> None:
+            self._write(section, section.rows(erp, parts, lookback, rule), file_format)
+
+        missing = [section for section in sections if self._progress(section.name) is None]
+        map_concurrently(self.spark, write_section, missing)
         if not self.is_finished() and all(self._progress(section.name) for section in SECTIONS):
             write_dataset(self.summary(), files.child(self.folder, "summary"), file_format)
             self._publish(files.child(self.folder, _FINISHED), self._progress("parameters"))
@@ -198,7 +207,7 @@ class HistoryReport:
         if recorded is None:
             self._record("parameters", {**parameters, "as_of": lookback.as_of.isoformat()})
             return lookback.as_of
-        if differing := [name for name, value in parameters.items() if recorded[name] != value]:
+        if differing := [name for name, value in parameters.items() if recorded.get(name) != value]:
             raise OutputError(
                 f"{self.folder} holds a report with another {', '.join(differing)}; "
                 "choose a new folder or start afresh"

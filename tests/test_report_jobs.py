@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from quotewright import Lookback
+from quotewright import Lookback, TrimRule
 from quotewright.errors import InputError, OutputError
 from quotewright.jobs import audit, growing_report, risk_runs, snapshot
 from quotewright.jobs.history_report import COSTS, MANUFACTURING, SALES, SECTIONS, HistoryReport
@@ -75,6 +75,19 @@ def test_a_report_is_ordered_and_leaves_out_empty_datasets(at_scale, tmp_path):
     ]
 
 
+def test_a_report_averages_by_the_rule_that_it_was_begun_with(spark, tmp_path):
+    erp, untrimmed = small_shop().item("A").erp(spark), TrimRule(first_rank=1)
+    report = HistoryReport(spark, str(tmp_path / "whole"))
+    report.write(erp, sections=[COSTS], rule=untrimmed)
+    assert rows_of(report.read(COSTS), "JobCount") == [(2,)]
+    with pytest.raises(OutputError, match="rule"):
+        report.write(erp)
+    growing = growing_report.open_report(spark, str(tmp_path / "growing"))
+    growing_report.append_batch(growing, erp, erp.rfq.where("part_number = 'B'"), 1, rule=untrimmed)
+    growing_report.append_batch(growing, erp, erp.rfq, 2)
+    assert rows_of(growing.read(COSTS.name)) == rows_of(report.read(COSTS))
+
+
 def test_without_parts_no_report_is_written(spark, tmp_path):
     report = HistoryReport(spark, str(tmp_path))
     assert not report.write(Shop().request("  ").job("A", 1).erp(spark))
