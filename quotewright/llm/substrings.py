@@ -22,13 +22,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quotewright.functions.columns import exprs
 from quotewright.llm.corpus import read_table
 from quotewright.llm.words import MIXERS, bounds_of, expand, list_array, span_hashes, split_words
+from quotewright.sources.scratch import materialize, materialize_measured
 
 WINDOW_WORDS = 35
 
 _LEAST_SHARD_BYTES = 4 * 1024**2
 _SHARDS_PER_BUCKET = 2
+# A row counts for this much beyond its text, so that empty texts fill shards too.
+_ROW_BYTES = 32
 
 _QUESTIONS = "bucket long, shard long, asked binary, probes binary"
 _ANSWERS = "shard long, bucket long, key_bytes int, repeated binary"
@@ -51,18 +55,9 @@ def remove_repeats(
     positions from 0, ``stop`` excluded), which replace columns of those names. A task needs about
     twenty times ``shard_bytes`` or the longest text, whichever is more.
     """
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    # Each shard writes to each bucket. Shards that grow as the root of the corpus (to 100 MB at
-    # 100 TB) keep dozens of hashes in each of those rows.
-    shards = ceil(total / (shard_bytes or max(_LEAST_SHARD_BYTES, 10 * sqrt(total))))
-    shard = partial(_Shard, window=window, buckets=ceil(shards / _SHARDS_PER_BUCKET))
     findings = StructType.fromDDL(_FINDINGS)
-    docs = docs.drop(*findings.names)
-    rows = docs.select(
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).alias("shard"),
-        F.struct("*").withField("text", F.lit(False)).alias("row"),
-        "text",
-    )
+    rows, shards = deal_shards(docs.drop(*findings.names), shard_bytes)
+    shard = partial(_Shard, window=window, buckets=ceil(shards / _SHARDS_PER_BUCKET))
     sharded = rows.groupBy("shard")
     probes = sharded.applyInArrow(lambda texts: shard(texts).probe(), _QUESTIONS)
     hits = _answers(probes, _BLOCK_VALUE)
@@ -79,6 +74,36 @@ def remove_repeats(
     )
 
 
+def deal_shards(docs: DataFrame, shard_bytes: int | None = None) -> tuple[DataFrame, int]:
+    """Each ``text`` with its ``shard`` and the rest of its ``row``, and the number of shards.
+
+    Rows are dealt by a hash of id and text. Those that repeat both so often that they would
+    overfill a shard, such as copies without an id, are numbered and dealt one by one instead.
+    """
+    rows = docs.select(
+        F.xxhash64("doc_id", "text").alias("lot"),
+        F.struct("*").withField("text", F.lit(False)).alias("row"),
+        "text",
+    )
+    load = f"sum(coalesce(octet_length(text), 0) + {_ROW_BYTES}L) AS load"
+    lots, measured = materialize_measured(
+        rows.groupBy("lot").agg(*exprs(load, "count(*) AS copies")), total=F.sum("load")
+    )
+    total = measured["total"] or 1
+    # Each shard writes to each bucket. Shards that grow as the root of the corpus (to 100 MB at
+    # 100 TB) keep dozens of hashes in each of those rows.
+    shard_bytes = shard_bytes or max(_LEAST_SHARD_BYTES, ceil(10 * sqrt(total)))
+    shards = ceil(total / shard_bytes)
+    # There are fewer of these than shards.
+    heavy = lots.where(f"copies > 1 AND load > {shard_bytes}").select("lot")
+    if not heavy.isEmpty():
+        crowded, others = (rows.join(F.broadcast(heavy), "lot", how) for how in ("semi", "anti"))
+        # The numbers are written down, since a repeated task might hand out different ones.
+        numbered = crowded.withColumn("lot", F.xxhash64(F.monotonically_increasing_id()))
+        rows = others.union(materialize(numbered))
+    return rows.select(F.pmod("lot", F.lit(shards)).alias("shard"), "row", "text"), shards
+
+
 def substring_dedup_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """What removing repeats does to every document of a data folder, with a digest of the rest."""
     spaced = F.trim(F.regexp_replace("text", r"[ \t-\r]{2,}|[\t-\r]", " "))

@@ -6,7 +6,7 @@ from hashlib import sha256
 
 import pytest
 
-from quotewright.llm.substrings import remove_repeats, substring_dedup_query
+from quotewright.llm.substrings import deal_shards, remove_repeats, substring_dedup_query
 from tests.brute_force import read_table
 from tests.comparison import final_plan, rows_of
 from tests.llm.builders import Prose, documents, with_clashes
@@ -73,6 +73,19 @@ def test_what_remains_keeps_its_white_space_and_all_other_columns(spark):
     ]
 
 
+def test_a_row_that_repeats_endlessly_is_spread_over_the_shards(at_scale):
+    prose = Prose(2)
+    copied, own = prose.text(40), [prose.text(40) for _ in range(600)]
+    rows = [*enumerate(own), (600, f"alone {copied}"), *[(None, copied)] * 600, *[(7, None)] * 5000]
+    docs = documents(at_scale, rows)
+    dealt, shards = deal_shards(docs, 40_000)
+    assert max(Counter(rows_of(dealt, "shard")).values()) < 1.5 * len(rows) / shards
+    found = rows_of(remove_repeats(docs, shard_bytes=40_000), "doc_id", "text")
+    assert Counter(found) == Counter(enumerate(own)) + Counter(
+        {(600, "alone "): 1, (None, ""): 600, (7, None): 5000}
+    )
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
