@@ -1,8 +1,8 @@
 """Finding licences in documents by their likeness to templates, in built-in functions only.
 
 Likeness is the Dice coefficient ``2 * |A & B| / (|A| + |B|)`` of two sets of word bigrams. A notice
-is one sentence of a long document while a licence file is all licence, so every sentence, every
-paragraph and the whole text are each compared.
+is one sentence of a long document while a licence file is all licence, so every sentence,
+paragraph, comment block and section is compared, and so is the whole text.
 
 A coefficient of ``t`` needs the smaller set to have ``t / (2 - t)`` of the larger one's size. That
 bound drops passages that no template can match before their bigrams are looked up, and limits the
@@ -10,6 +10,7 @@ others to templates of about their size. Only hashes of shared bigrams are shuff
 """
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,14 +18,20 @@ from pyspark.sql import functions as F
 from quotewright.functions.columns import exprs
 from quotewright.llm.corpus import read_table
 from quotewright.llm.license_templates import Template, standard_templates
+from quotewright.sources.files import as_pattern
 from quotewright.sources.literals import literal_rows
 
 THRESHOLD = 0.8
 # The templates' bigrams are broadcast, so their texts are limited to this many characters.
 MAX_TEMPLATE_CHARS = 10_000_000
 
-_SENTENCE_END = r"[.!?]\s+|\n"
-_PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*+\n"
+_PASSAGE_ENDS = {
+    "sentence": r"[.!?]\s+|\n",
+    # A line of comment marks ends a paragraph, but only an empty line ends the whole comment.
+    "paragraph": r"\n[^\p{L}\p{N}\n]*+\n",
+    "comment": r"\n[ \t\r]*+\n|\*/|-->",
+    "section": r"\n#{1,6} ",
+}
 
 _SUBJECT = "(?:(?:[^ ]+ ){1,6}(?:is|are) )"
 _VERBS = "licen[sc]ed|released|distributed|published|provided|available"
@@ -45,21 +52,22 @@ def scan_licenses(
     """One row per ``doc_id``: its best ``license``, that match's ``dice``, and all ``licenses``.
 
     A passage counts for its most similar template only, and only from ``threshold`` on. Ties go to
-    the longer template, then to the first identifier. ``licenses`` lists the identifiers in order,
-    joined by `` AND `` as in SPDX. All three are null without a match, as for a null or empty text.
-    Rows that share an id, or that have none, are scanned as one document. Other columns are
-    ignored, and an empty table gives an empty result.
+    the longer template, then to the first identifier. A document's best match is the one with the
+    most matching text, so a licence outweighs the "All rights reserved" above it. ``licenses``
+    lists the identifiers in order, joined by `` AND `` as in SPDX. All three are null without a
+    match, as for a null or empty text. Rows that share an id, or that have none, are scanned as one
+    document. Other columns are ignored, and an empty table gives an empty result.
     """
     templates = standard_templates() if templates is None else templates
     index = _bigram_index(docs.sparkSession, templates, threshold)
     least, most = index.agg(F.min("least"), F.max("most")).first()
-    text = F.lower("text")
+    lowered = docs.select("doc_id", F.lower("text").alias("text"))
     passages = F.array_distinct(
-        F.concat(F.split(text, _SENTENCE_END), F.split(text, _PARAGRAPH_END), F.array(text))
+        F.concat(*(F.split("text", end) for end in _PASSAGE_ENDS.values()), F.array("text"))
     )
     in_reach = F.when(F.size("bigrams").between(F.lit(least), F.lit(most)), F.col("bigrams"))
     best_of_passages = (
-        _with_bigrams(docs.select("doc_id", F.explode(passages).alias("text")))
+        _with_bigrams(lowered.select("doc_id", F.explode(passages).alias("text")))
         .select(
             "doc_id",
             *exprs("xxhash64(bigrams) AS passage", "coalesce(size(bigrams), 0) AS size"),
@@ -71,11 +79,11 @@ def scan_licenses(
         .agg(F.expr("2 * size(collect_set(key)) / (size + template_size) AS dice"))
         .where(F.col("dice") >= threshold)
         .groupBy("doc_id", "passage")
-        .agg(F.expr("min(struct(-dice AS rank, -template_size, license, dice)) AS match"))
+        .agg(F.expr("min(struct(-dice, -template_size AS rank, license, dice)) AS match"))
     )
     found = best_of_passages.groupBy(F.col("doc_id").alias("found_id")).agg(
         *exprs(
-            "min(match) AS match",
+            "min_by(match, struct(match.dice * match.rank, match)) AS match",
             "array_join(array_sort(collect_set(match.license)), ' AND ') AS licenses",
         )
     )
@@ -87,6 +95,20 @@ def scan_licenses(
     )
 
 
+def read_templates(spark: SparkSession, folder: str) -> list[Template]:
+    """One template per UTF-8 file of a folder, identified by the file's name without ``.txt``.
+
+    That is how the SPDX list publishes the full texts, which are too long to be built in.
+    """
+    files = spark.read.format("binaryFile").load(as_pattern(spark, folder))
+    if (files.agg(F.sum("length")).first()[0] or 0) > MAX_TEMPLATE_CHARS:
+        raise ValueError(f"The templates in {folder} may have {MAX_TEMPLATE_CHARS} bytes in all")
+    return sorted(
+        Template(unquote(name).removesuffix(".txt"), content.decode(errors="replace"))
+        for name, content in files.select("_metadata.file_name", "content").collect()
+    )
+
+
 def license_scan_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences of every document in a data folder."""
     return scan_licenses(read_table(spark, data_dir, "documents"))

@@ -4,7 +4,7 @@ import textwrap
 from itertools import pairwise
 
 from quotewright.llm.license_templates import Template, standard_templates
-from quotewright.llm.licenses import scan_licenses
+from quotewright.llm.licenses import read_templates, scan_licenses
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.builders import Prose, assert_built_in_only, documents, with_clashes
 
@@ -49,6 +49,36 @@ def test_whole_licences_are_told_apart_however_they_are_wrapped(spark):
     assert all(0.9 < dice <= 1 for *_, dice in found)
 
 
+def test_a_licence_of_several_paragraphs_is_found_in_a_source_file_or_a_manual(spark):
+    rest = Prose(5).text(900)
+    lines = ["Copyright 2021 A. Holder. All rights reserved."]
+    for sentence in longest_template("BSD-3-Clause").split(". "):
+        lines += ["", *textwrap.wrap(sentence, 70)]
+    starred, hashed, plain = ("".join(f"{m}{line}\n" for line in lines) for m in (" * ", "# ", ""))
+    texts = [
+        f"/*\n{starred} */\n{rest}",
+        f"{hashed}\n{rest}",
+        f"# Manual\n\n{rest}\n\n## Licence\n\n{plain}\n## Thanks\n\n{rest}",
+    ]
+    found = scan_licenses(documents(spark, enumerate(texts)))
+    assert rows_of(found, "license") == [("BSD-3-Clause",)] * 3
+
+
+def test_a_folder_of_full_texts_adds_to_the_templates(spark, tmp_path):
+    prose = Prose(6)
+    # Two long licences that are made up for the test, the second a revision of the first.
+    first = prose.text(5000)
+    second = prose.edited(first, 200)
+    (tmp_path / "Long-1.0.txt").write_text(first, encoding="utf-8")
+    (tmp_path / "Long-2.0+").write_text(second, encoding="utf-8")
+    templates = standard_templates() + read_templates(spark, str(tmp_path))
+    texts = [prose.edited(first, 50), textwrap.fill(second), first[:9000], "Licensed under MIT"]
+    found = scan_licenses(documents(spark, enumerate(texts)), templates)
+    assert rows_of(found, "doc_id", "licenses") == [
+        *enumerate(["Long-1.0", "Long-2.0+", None, "MIT"])
+    ]
+
+
 def test_the_size_bounds_lose_no_match(at_scale):
     def dice(*texts):
         left, right = (set(pairwise(text.split())) for text in texts)
