@@ -2,8 +2,15 @@
 
 Pieces of equal length are interchangeable. So the packing is planned for the whole corpus at once
 from the counts of the lengths, and the n-th piece of a length takes the n-th place planned for it.
+
+A plan runs from the longest pieces to the shortest, which would put all books before all posts. So
+the sequences are numbered in strides across it: any stretch of ids is an even sample of the plan,
+and holds the sources in about the shares that they were mixed in.
 """
 
+from itertools import count
+from math import gcd, sqrt
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +18,11 @@ from pyspark.sql import functions as F
 from quotewright.llm.complements import Pattern, plan_sequences
 from quotewright.llm.corpus import read_table
 from quotewright.llm.tokens import SEQUENCE_TOKENS, token_pieces
-from quotewright.operators.sliced_window import over_groups, running_sum
+from quotewright.operators.sliced_window import over_large_groups, running_sum
 from quotewright.sources.scratch import materialize
 
 _RUN_FIELDS = "first_rank", "uses", "first_sequence", "first_offset"
+_GOLDEN_SECTION = (sqrt(5) - 1) / 2
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -29,15 +37,18 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     pieces = pieces.drop("sequence_id", "offset")
     rows = materialize(pieces.select(fitting.alias("size"), F.struct("*").alias("row")))
     counts = dict(rows.where("size IS NOT NULL").groupBy("size").count().collect())
+    patterns = plan_sequences(counts, capacity)
+    sequences = sum(pattern.sequences for pattern in patterns) or 1
     # One row per length, whatever the size of the corpus.
-    places = pieces.sparkSession.createDataFrame(_runs(plan_sequences(counts, capacity)))
+    places = pieces.sparkSession.createDataFrame(_runs(patterns))
+    planned = "run.first_sequence + (rank - run.first_rank) div run.uses"
     return (
-        over_groups(rows, ["size"], ["row.doc_id", "row.piece"], rank=running_sum(F.lit(1)))
+        over_large_groups(rows, ["size"], ["row.doc_id", "row.piece"], rank=running_sum(F.lit(1)))
         .join(F.broadcast(places), "size", "left")
         .withColumn("run", F.expr("element_at(filter(runs, run -> run.first_rank <= rank), -1)"))
         .selectExpr(
             "row.*",
-            "run.first_sequence + (rank - run.first_rank) div run.uses AS sequence_id",
+            f"bigint(({planned}) * {_id_multiplier(sequences)}BD % {sequences}) AS sequence_id",
             "run.first_offset + (rank - run.first_rank) % run.uses * size AS offset",
         )
     )
@@ -71,6 +82,12 @@ def packing_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_layout(read_table(spark, data_dir, "documents"))
 
 
+def _id_multiplier(sequences: int) -> int:
+    """What turns a place in the plan into an id, so that successive ids lie a golden cut apart."""
+    strides = count(round(sequences * _GOLDEN_SECTION))
+    return pow(next(stride for stride in strides if gcd(stride, sequences) == 1), -1, sequences)
+
+
 def _runs(patterns: list[Pattern]) -> pa.Table:
     """For each length, the runs of its ranks (from 1) that the patterns take, in order."""
     runs: dict[int, list[tuple]] = {}

@@ -19,6 +19,8 @@ from tests.brute_force import read_table
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.builders import Prose, documents, table, with_clashes
 
+PIECES = pa.schema({"doc_id": pa.int64(), "piece": pa.int32(), "length": pa.int32()})
+
 
 def pieces_by_tokenizer(rows, file, capacity):
     tokenizer = Tokenizer.from_file(str(file))
@@ -100,9 +102,19 @@ def test_a_realistic_corpus_needs_no_more_sequences_than_its_tokens_fill(spark,
     assert count_gapless_sequences(pieces, 4096) == ceil(sum(p.length for p in pieces) / 4096)
 
 
+def test_every_stretch_of_sequences_holds_long_and_short_documents_in_their_shares(at_scale):
+    draw = random.Random(1)
+    book = [(0, piece, 64) for piece in range(300)]
+    posts = [(doc_id, 0, draw.randint(5, 30)) for doc_id in range(1, 2500)]
+    pieces = pack_pieces(table(at_scale, book + posts, PIECES), 64).collect()
+    from_book = np.zeros(count_gapless_sequences(pieces, 64))
+    from_book[[piece.sequence_id for piece in pieces if piece.doc_id == 0]] = 1
+    in_stretches = np.convolve(from_book, np.ones(50), "valid")
+    assert abs(in_stretches - 50 * from_book.mean()).max() < 3
+
+
 def test_impossible_lengths_get_no_place_and_no_documents_no_rows(spark):
-    schema = pa.schema({"doc_id": pa.int64(), "piece": pa.int32(), "length": pa.int32()})
-    pieces = table(spark, [(1, 0, None), (2, 0, 0), (3, 0, 9), (4, 0, 8)], schema)
+    pieces = table(spark, [(1, 0, None), (2, 0, 0), (3, 0, 9), (4, 0, 8)], PIECES)
     offsets = dict(rows_of(pack_pieces(pieces, 8), "doc_id", "offset"))
     assert offsets == {1: None, 2: None, 3: None, 4: 0}
     assert packing_layout(documents(spark, [])).collect() == []
