@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotewright.llm.corpus import read_table
-from quotewright.operators.sliced_window import over_groups, running_sum
+from quotewright.operators.sliced_window import over_large_groups, running_sum
 
 Weights = Mapping[str | None, int]
 """Each source's blocks per period. None stands for all sources that are not named, and for null."""
@@ -107,7 +107,7 @@ def mixture_slots(
     table = {"stream": _longs(range(len(slots))), "slots": pa.array(slots, pa.list_(pa.int32()))}
     order = [F.xxhash64("doc_id", F.lit(seed)), "doc_id", "source"]
     return (
-        over_groups(rows, ["stream"], order, rank=running_sum(F.lit(1)))
+        over_large_groups(rows, ["stream"], order, rank=running_sum(F.lit(1)))
         .join(F.broadcast(spark.createDataFrame(pa.table(table))), "stream")
         .withColumn("share", F.expr("nullif(size(slots), 0)"))
         .withColumn("block", F.expr(f"(rank - 1) div {block_size}"))
@@ -139,7 +139,9 @@ def mix_sources(
         .agg(F.expr(f"min(slot * {block_size} + place) AS position"))
     )
     rows = docs.select("doc_id", F.struct("*").alias("row"))
-    return rows.join(places, F.expr("doc_id <=> placed_id")).orderBy("position").select("row.*")
+    placed = rows.join(places, F.expr("doc_id <=> placed_id"))
+    # The hash lets the rows of one position spread over several tasks.
+    return placed.orderBy("position", F.xxhash64("row.text")).select("row.*")
 
 
 def source_mixing_query(spark: SparkSession, data_dir: str) -> DataFrame:
