@@ -4,7 +4,8 @@ Unit vectors are rotated onto their principal axes, which keeps all cosines and
 vector into its leading coordinates. The product of those, plus the product of the norms of the
 rest, is an upper bound of the cosine. Further coordinates are added only where that bound still
 reaches the threshold. Blocks are ranges of the first coordinate, so blocks that lie too far apart
-on it form no tile at all.
+on it form no tile at all. Bounds are taken in single precision, with room for its rounding; the
+pairs that they leave open are decided in double precision.
 
 No link is missed, and no pair leaves its task: a tile returns one row per linked vector. The price
 of being exact is that the number of tiles grows with the square of the distinct vectors.
@@ -13,7 +14,7 @@ of being exact is that the number of tiles grows with the square of the distinct
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
-from math import sqrt
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -25,18 +26,22 @@ from quotewright.functions.columns import exprs
 from quotewright.llm.classes import lowest_linked, to_roots, unite
 from quotewright.llm.corpus import read_table
 from quotewright.operators.joins import lookup
-from quotewright.operators.sliced_window import group_sum, over_groups, running_sum
+from quotewright.operators.sliced_window import group_sum, over_large_groups, running_sum
 from quotewright.sources.scratch import materialize
 
 THRESHOLD = 0.9
-BLOCK_VALUES = 2**19
+BLOCK_VALUES = 2**22
+
+_LEAST_BLOCK_VALUES = 2**19
 
 # The first product takes the axes that hold this share of the energy; each later one takes a step.
 _LEADING_ENERGY = 0.55
 _STEPS = 3
-_PAIRS_PER_PRODUCT = 2**19
+# A tile is worked through in square patches of this side, whose bounds stay in the cache.
+_PATCH = 768
 # Bounds are loosened by more than rounding can cost them, so that they never lose a link.
 _SLACK = 1e-9
+_SLACK_PER_FACTOR = 2.0**-20
 
 
 def link_embeddings(
@@ -50,7 +55,7 @@ def link_embeddings(
     vectors of different lengths. Rows that repeat an id are one vector, and rows without an id
     give no row. Other columns are ignored, and an empty table gives an empty result.
 
-    Equal vectors are compared once. A task holds two blocks of ``block_values`` numbers each.
+    Equal vectors are compared once. A task holds two blocks of up to ``block_values`` numbers each.
     """
     usable = """exists(embedding, x -> x <> 0)
         AND forall(embedding, x -> coalesce(abs(x) < double('infinity'), false))"""
@@ -123,7 +128,8 @@ class _Axes:
         factors, replaced = [], np.zeros(len(vectors))
         for start, stop in pairwise(np.unique([0, *cuts])):
             suffix = np.linalg.norm(coordinates[:, stop:], axis=1)
-            factors.append(np.column_stack([coordinates[:, start:stop], suffix, sign * replaced]))
+            step = np.column_stack([coordinates[:, start:stop], suffix, sign * replaced])
+            factors.append(step.astype(np.float32))
             replaced = suffix
         return factors
 
@@ -157,21 +163,26 @@ def _principal_axes(nodes: DataFrame) -> _Axes:
 
 
 def _tiles(nodes: DataFrame, axes: _Axes, threshold: float, block_values: int) -> DataFrame:
-    """Each vector once for every tile (``low``, ``high``) that its ``block`` is a side of."""
+    """Each vector once for every tile (``low``, ``high``) that its ``block`` is a side of.
+
+    A vector is sent once per block, so blocks are as large as still gives each core a tile.
+    """
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for width in batch["width"].unique():
                 alike = batch.filter(pc.equal(batch["width"], width))
                 first = axes.coordinates(_matrix(alike["embedding"]))[:, 0]
-                yield alike.append_column("first", pa.array(first))
+                yield alike.select(["node", "width"]).append_column("first", pa.array(first))
 
     rows = nodes.drop("digest")
-    projected = rows.mapInArrow(project, rows.withColumn("first", F.expr("double(NULL)")).schema)
-    size = f"greatest({block_values} div width, 1)"
+    projected = rows.mapInArrow(project, "node long, width int, first double")
+    enough_blocks = ceil(sqrt(2 * nodes.sparkSession.sparkContext.defaultParallelism))
+    wanted = f"greatest(n div {enough_blocks} + 1, {_LEAST_BLOCK_VALUES} div width)"
+    size = f"least({wanted}, greatest({block_values} div width, 1))"
     one = F.lit(1)
     blocks = materialize(
-        over_groups(
+        over_large_groups(
             projected, ["width"], ["first", "node"], rank=running_sum(one), n=group_sum(one)
         )
         .withColumn("block", F.expr(f"(rank - 1) div {size}"))
@@ -191,7 +202,7 @@ def _tiles(nodes: DataFrame, axes: _Axes, threshold: float, block_values: int) -
         .where(F.expr("least - most") <= reach)
         .selectExpr("width", "low", "high", "explode(array_distinct(array(low, high))) AS block")
     )
-    return blocks.drop("first", "last_block").join(sides, ["width", "block"])
+    return rows.join(blocks.select("node", "block"), "node").join(sides, ["width", "block"])
 
 
 def _link(tile: pa.Table, axes: _Axes, threshold: float) -> pa.Table:
@@ -211,19 +222,17 @@ def _link(tile: pa.Table, axes: _Axes, threshold: float) -> pa.Table:
 def _close_pairs(
     vectors: np.ndarray, low: np.ndarray, high: np.ndarray, axes: _Axes, threshold: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The linked pairs between the vectors at ``low`` and at ``high``, a strip at a time."""
+    """The linked pairs between the vectors at ``low`` and at ``high``, a patch at a time."""
     steps = list(zip(axes.factors(vectors[low], 1), axes.factors(vectors[high], -1), strict=True))
     squares = np.einsum("ij,ij->i", vectors, vectors)
     diagonal = low[0] == high[0]
-    height = max(_PAIRS_PER_PRODUCT // len(high), 1)
-    for top in range(0, len(low), height):
-        strip, span = slice(top, top + height), slice(top if diagonal else 0, None)
-        rows, columns = np.arange(len(low))[strip], np.arange(len(high))[span]
-        bounds = steps[0][0][strip] @ steps[0][1][span].T
+    least = threshold - _SLACK_PER_FACTOR * sum(ours.shape[1] for ours, _ in steps)
+    for rows, columns in _patches(len(low), len(high), diagonal):
+        bounds = steps[0][0][rows] @ steps[0][1][columns].T
         for ours, theirs in steps[1:]:
-            rows, columns, bounds = _still_open(rows, columns, bounds, threshold)
+            rows, columns, bounds = _still_open(rows, columns, bounds, least)
             bounds += ours[rows] @ theirs[columns].T
-        rows, columns, _ = _still_open(rows, columns, bounds, threshold)
+        rows, columns, _ = _still_open(rows, columns, bounds, least)
         rows, columns = low[rows], high[columns]
         norms = np.sqrt(np.outer(squares[rows], squares[columns]))
         close = vectors[rows] @ vectors[columns].T / norms >= threshold
@@ -232,11 +241,19 @@ def _close_pairs(
             yield rows[left], columns[right]
 
 
+def _patches(height: int, width: int, diagonal: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows and columns of each patch. A block against itself needs only the upper triangle."""
+    rows, columns = np.arange(height), np.arange(width)
+    for top in range(0, height, _PATCH):
+        for side in range(top if diagonal else 0, width, _PATCH):
+            yield rows[top : top + _PATCH], columns[side : side + _PATCH]
+
+
 def _still_open(
-    rows: np.ndarray, columns: np.ndarray, bounds: np.ndarray, threshold: float
+    rows: np.ndarray, columns: np.ndarray, bounds: np.ndarray, least: float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Drop the rows and columns in which no pair can reach the threshold any more."""
-    reachable = bounds >= threshold - _SLACK
+    """Drop the rows and columns in which no pair can reach ``least`` any more."""
+    reachable = bounds >= least
     in_row, in_column = reachable.any(axis=1), reachable.any(axis=0)
     return rows[in_row], columns[in_column], bounds[np.ix_(in_row, in_column)]
 

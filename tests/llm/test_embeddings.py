@@ -36,6 +36,17 @@ def test_links_and_components_equal_those_of_all_pairs(at_scale, monkeypatch, wi
     assert 8 < made[0].select("low", "high").distinct().count() < 36
 
 
+def test_cosines_too_close_to_the_threshold_for_single_precision_are_decided_exactly(spark):
+    draw, pairs = np.random.default_rng(1), 900
+    first, across = np.linalg.qr(draw.normal(size=(pairs, 64, 2)))[0].transpose(2, 0, 1)
+    cosines = 0.9 + draw.choice([-1e-12, 1e-12], (pairs, 1))
+    vectors = np.concatenate([first, cosines * first + np.sqrt(1 - cosines**2) * across])
+    rows = table(spark, enumerate(vectors.tolist()), VECTORS)
+    found = rows_of(link_embeddings(rows, block_values=pairs * 64))
+    assert found == by_all_pairs(vectors, 0.9)
+    assert sum(n_links for _, n_links, *_ in found) == 2 * (cosines > 0.9).sum()
+
+
 def test_odd_vectors_link_with_nothing_and_the_threshold_itself_counts(spark):
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0, 0], [1, None], [nan, 1], [inf, 1]] * 2
