@@ -5,8 +5,9 @@ import pyarrow as pa
 import pytest
 
 from quotewright.llm import embeddings
-from quotewright.llm.embeddings import link_embeddings
-from tests.comparison import rows_of
+from quotewright.llm.duplicates_sql import EMBEDDING_COMPONENTS
+from quotewright.llm.embeddings import embedding_dedup_query, link_embeddings
+from tests.comparison import assert_matches_sql, rows_of
 from tests.llm.builders import table, with_clashes
 
 VECTORS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64())})
@@ -66,3 +67,8 @@ def test_odd_vectors_link_with_nothing_and_the_threshold_itself_counts(spark):
 
 def test_no_vectors_give_no_rows(spark):
     assert link_embeddings(table(spark, [], VECTORS)).collect() == []
+
+
+def test_the_components_of_realistic_vectors_equal_their_sql(spark, data_dir):
+    found = embedding_dedup_query(spark, data_dir)
+    assert assert_matches_sql(found, EMBEDDING_COMPONENTS, data_dir)

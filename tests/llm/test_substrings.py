@@ -6,9 +6,10 @@ from hashlib import sha256
 
 import pytest
 
+from quotewright.llm.duplicates_sql import REMOVED_REPEATS
 from quotewright.llm.substrings import deal_shards, remove_repeats, substring_dedup_query
 from tests.brute_force import read_table
-from tests.comparison import final_plan, rows_of
+from tests.comparison import assert_matches_sql, final_plan, rows_of
 from tests.llm.builders import Prose, documents, with_clashes
 
 
@@ -99,3 +100,7 @@ def test_a_realistic_corpus_is_digested_with_one_shuffle_of_its_texts(spark, dat
         for (doc_id, _), (count, kept) in zip(docs, expected, strict=True)
     ]
     assert final_plan(found).count("FileScan") == 1
+
+
+def test_the_digests_equal_their_sql(spark, small_dir):
+    assert assert_matches_sql(substring_dedup_query(spark, small_dir), REMOVED_REPEATS, small_dir)
