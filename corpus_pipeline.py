@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quotewright.llm.corpus import read_table
 from quotewright.llm.mixing import balanced_weights, mix_sources
 from quotewright.llm.near_duplicates import drop_near_duplicates
-from quotewright.llm.packing import packing_layout
+from quotewright.llm.packing import pack_documents
 from quotewright.llm.quality import drop_low_quality
 from quotewright.llm.substrings import remove_repeats
 from quotewright.sources.scratch import materialize
@@ -57,11 +57,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the documents out in sequences of 4,096 tokens, with one row per piece.
+    """Pack the documents into sequences of 4,096 tokens: one row per piece, with its token ids.
 
     A null or empty text is the end marker alone, and repeated rows are each packed.
     """
-    return packing_layout(docs)
+    return pack_documents(docs)
 
 
 STAGES = [

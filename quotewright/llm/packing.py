@@ -2,6 +2,7 @@
 
 Pieces of equal length are interchangeable. So the packing is planned for the whole corpus at once
 from the counts of the lengths, and the n-th piece of a length takes the n-th place planned for it.
+Only the pieces' keys are sorted for that; their token ids are written once and shuffled once.
 
 A plan runs from the longest pieces to the shortest, which would put all books before all posts. So
 the sequences are numbered in strides across it: any stretch of ids is an even sample of the plan,
@@ -35,23 +36,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     """
     fitting = F.when(F.col("length").between(1, capacity), F.col("length").cast("long"))
     pieces = pieces.drop("sequence_id", "offset")
-    rows = materialize(pieces.select(fitting.alias("size"), F.struct("*").alias("row")))
-    counts = dict(rows.where("size IS NOT NULL").groupBy("size").count().collect())
-    patterns = plan_sequences(counts, capacity)
-    sequences = sum(pattern.sequences for pattern in patterns) or 1
-    # One row per length, whatever the size of the corpus.
-    places = pieces.sparkSession.createDataFrame(_runs(patterns))
-    planned = "run.first_sequence + (rank - run.first_rank) div run.uses"
-    return (
-        over_large_groups(rows, ["size"], ["row.doc_id", "row.piece"], rank=running_sum(F.lit(1)))
-        .join(F.broadcast(places), "size", "left")
-        .withColumn("run", F.expr("element_at(filter(runs, run -> run.first_rank <= rank), -1)"))
-        .selectExpr(
-            "row.*",
-            f"bigint(({planned}) * {_id_multiplier(sequences)}BD % {sequences}) AS sequence_id",
-            "run.first_offset + (rank - run.first_rank) % run.uses * size AS offset",
-        )
-    )
+    # The numbers are written down, since a repeated task might hand out different ones.
+    number = F.monotonically_increasing_id().alias("number")
+    rows = materialize(pieces.select(number, fitting.alias("size"), F.struct("*").alias("row")))
+    places = _places(rows.select("number", "size", "row.doc_id", "row.piece"), capacity)
+    return rows.join(places, "number").select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -69,12 +58,17 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """Where each piece of each document goes, with a CRC-32 in place of its token ids.
+def pack_documents(docs: DataFrame) -> DataFrame:
+    """Each piece of each document with its token ``ids``, their ``ids_crc32`` and where it goes.
 
-    See ``token_pieces`` and ``pack_pieces`` for the columns and for odd rows.
+    See ``token_pieces`` and ``pack_pieces`` for the other columns and for odd rows.
     """
-    return pack_pieces(token_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pack_pieces(_checksummed_pieces(docs))
+
+
+def packing_layout(docs: DataFrame) -> DataFrame:
+    """``pack_documents`` without the token ids, which then never leave the task that made them."""
+    return pack_pieces(_checksummed_pieces(docs).drop("ids"))
 
 
 def packing_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +76,30 @@ def packing_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_layout(read_table(spark, data_dir, "documents"))
 
 
+def _checksummed_pieces(docs: DataFrame) -> DataFrame:
+    return token_pieces(docs).withColumn("ids_crc32", F.crc32("ids"))
+
+
+def _places(keys: DataFrame, capacity: int) -> DataFrame:
+    """The ``sequence_id`` and ``offset`` for the ``number`` of each piece."""
+    counts = dict(keys.where("size IS NOT NULL").groupBy("size").count().collect())
+    patterns = plan_sequences(counts, capacity)
+    sequences = sum(pattern.sequences for pattern in patterns) or 1
+    # One row per length, whatever the size of the corpus.
+    runs = keys.sparkSession.createDataFrame(_runs(patterns))
+    planned = "run.first_sequence + (rank - run.first_rank) div run.uses"
+    return (
+        over_large_groups(keys, ["size"], ["doc_id", "piece", "number"], rank=running_sum(F.lit(1)))
+        .join(F.broadcast(runs), "size", "left")
+        .withColumn("run", F.expr("element_at(filter(runs, run -> run.first_rank <= rank), -1)"))
+        .selectExpr(
+            "number",
+            f"bigint(({planned}) * {_id_multiplier(sequences)}BD % {sequences}) AS sequence_id",
+            "run.first_offset + (rank - run.first_rank) % run.uses * size AS offset",
+        )
+    )
+
+
 def _id_multiplier(sequences: int) -> int:
     """What turns a place in the plan into an id, so that successive ids lie a golden cut apart."""
     strides = count(round(sequences * _GOLDEN_SECTION))

@@ -113,6 +113,13 @@ def test_every_stretch_of_sequences_holds_long_and_short_documents_in_their_shar
     assert abs(in_stretches - 50 * from_book.mean()).max() < 3
 
 
+def test_many_rows_with_one_id_each_get_a_place_of_their_own(at_scale):
+    rows = [(None, 0, 3)] * 400 + [(7, 0, 5)] * 400
+    pieces = pack_pieces(table(at_scale, rows, PIECES), 8).collect()
+    assert_same_rows([piece[:3] for piece in pieces], rows)
+    assert count_gapless_sequences(pieces, 8) == 400
+
+
 def test_impossible_lengths_get_no_place_and_no_documents_no_rows(spark):
     pieces = table(spark, [(1, 0, None), (2, 0, 0), (3, 0, 9), (4, 0, 8)], PIECES)
     offsets = dict(rows_of(pack_pieces(pieces, 8), "doc_id", "offset"))

@@ -2,13 +2,16 @@
 
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from quotewright.llm import corpus
 from quotewright.llm.mixing import BLOCK_DOCUMENTS
+from quotewright.llm.tokens import END_OF_DOCUMENT, TOKEN, default_tokenizer
 from quotewright.sources.scratch import materialize
 from tests.comparison import final_plan, rows_of
 from tests.llm.builders import DOCUMENTS, Prose, documents, with_clashes
@@ -45,6 +48,11 @@ def test_planted_faults_go_stage_by_stage_and_clean_documents_stay(spark, tmp_pa
     # The very long document gives the books 2.5 times the text of the web, so 1 / 1.6 of them stay.
     assert sizes == pytest.approx({"web": 159, None: 21, "books": 14}, abs=BLOCK_DOCUMENTS - 1)
     assert {row.doc_id for row in packed} == {row.doc_id for row in mixed}
+    tokenizer = Tokenizer.from_file(str(default_tokenizer()))
+    for row in mixed:
+        ids = b"".join(piece.ids for piece in sorted(packed) if piece.doc_id == row.doc_id)
+        expected = tokenizer.encode(row.text, add_special_tokens=False).ids
+        assert np.frombuffer(ids, TOKEN).tolist() == [*expected, END_OF_DOCUMENT]
 
 
 def test_an_empty_corpus_runs_through(spark, tmp_path):
