@@ -67,6 +67,11 @@ class ChatTemplate:
         return self.unescape(F.array_join(pieces, ""))
 
 
+def segment_of(position: str, segment_positions: int = SEGMENT_POSITIONS) -> Column:
+    """The segment that the turn at a position is written to. Null goes to the very last."""
+    return F.expr(f"coalesce({position} div {segment_positions}, {2**63 - 1})")
+
+
 def format_conversations(
     turns: DataFrame,
     template: ChatTemplate = ChatTemplate(),
@@ -86,7 +91,7 @@ def format_conversations(
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
     rows = turns.select(
         "conv_id",
-        F.expr(f"coalesce(position div {segment_positions}, {2**63 - 1}) AS segment"),
+        segment_of("position", segment_positions).alias("segment"),
         "position",
         "step",
         role.alias("role"),

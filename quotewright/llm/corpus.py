@@ -25,8 +25,12 @@ def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return _by_id(docs, ids, "left_anti")
 
 
+def id_list(ids: DataFrame) -> DataFrame:
+    """The distinct ids as a working table, which joins broadcast if it was counted as short."""
+    listed, count = materialize_counted(ids.distinct())
+    return F.broadcast(listed) if count <= MAX_BROADCAST_IDS else listed
+
+
 def _by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    listed, count = materialize_counted(ids.toDF("doc_id").distinct())
-    if count <= MAX_BROADCAST_IDS:
-        listed = F.broadcast(listed)
+    listed = id_list(ids.toDF("doc_id"))
     return docs.join(listed, docs["doc_id"] == listed["doc_id"], how)
