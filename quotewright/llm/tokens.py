@@ -1,12 +1,13 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
 import os
-import re
-from itertools import batched, chain, pairwise
+from itertools import batched, pairwise
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -19,7 +20,8 @@ TOKEN = np.dtype("<u4")
 _CACHED_WORDS = 600_000
 _WORDS_PER_CALL = 512
 # Latin letters and the punctuation after them, without apostrophes and the marks of special tokens.
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;?]*)")
+_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(ord("À"), ord("ÿ") + 1))))
+_PUNCTUATION = '!"#$%&()*+,-./:;?'
 _SAMPLE = "It's one  Wordling,\nTHEN\ttwo?! Été: 34 (x)."
 
 
@@ -90,35 +92,41 @@ class _Encoder:
 
     def _by_word(self, texts: pa.Array) -> list[bytes]:
         words = split_words(texts)
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        if len(self.known) > _CACHED_WORDS:
-            self.known = {word: self.known[word] for word in vocabulary if word in self.known}
-        self._learn([word for word in vocabulary if word not in self.known])
-        by_word = pa.array([self.known[word] for word in vocabulary], pa.large_binary())
+        stems, tails = map(self._ids, _stems_and_tails(words.vocabulary))
+        by_word = pc.binary_join_element_wise(stems, tails, pa.scalar(b"", stems.type))
         _, offsets, ids = by_word.take(words.codes).buffers()
         bounds = np.frombuffer(offsets, np.int64, len(words.codes) + 1)[words.bounds]
         return [ids[start:stop].to_pybytes() for start, stop in pairwise(bounds.tolist())]
 
+    def _ids(self, words: pa.Array) -> pa.Array:
+        encoded = words.dictionary_encode()
+        distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if len(self.known) > _CACHED_WORDS:
+            self.known = {word: self.known[word] for word in distinct if word in self.known}
+        self._learn([word for word in distinct if word not in self.known])
+        ids = pa.array([self.known[word] for word in distinct], pa.large_binary())
+        return ids.take(encoded.indices)
+
     def _learn(self, words: list[str]) -> None:
-        known, model, others = self.known, self.tokenizer.model, set()
-        halves = [
-            (plain[1].lower(), plain[2]) if (plain := _PLAIN_WORD.fullmatch(word)) else (word, "")
-            for word in words
-        ]
-        for half in chain.from_iterable(halves):
-            if half in known:
-                continue
-            if half.isascii() and half.isalpha():
+        known, tokenize, others = self.known, self.tokenizer.model.tokenize, []
+        for word in words:
+            if word.isascii() and word.isalpha():
                 # Normalizing and splitting would leave it as it is, at three times the cost.
-                known[half] = b"".join([t.id.to_bytes(4, "little") for t in model.tokenize(half)])
+                known[word] = b"".join([token.id.to_bytes(4, "little") for token in tokenize(word)])
             else:
-                others.add(half)
+                others.append(word)
         for some in batched(others, _WORDS_PER_CALL):
             known.update(zip(some, self._each(some), strict=True))
-        known.update(zip(words, [known[stem] + known[tail] for stem, tail in halves], strict=True))
 
     def _each(self, words: tuple[str, ...]) -> list[bytes]:
         encoded = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         ids = np.array(encoded.ids, TOKEN).tobytes()
         bounds = np.searchsorted(encoded.word_ids, np.arange(len(words) + 1)) * TOKEN.itemsize
         return [ids[start:stop] for start, stop in pairwise(bounds.tolist())]
+
+
+def _stems_and_tails(words: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """The lower-cased letters of each plain word, and its punctuation. Others are all stem."""
+    stems, tails = pc.ascii_rtrim(words, _PUNCTUATION), pc.utf8_ltrim(words, _LETTERS)
+    plain = pc.equal(pc.add(*map(pc.binary_length, (stems, tails))), pc.binary_length(words))
+    return pc.if_else(plain, pc.utf8_lower(stems), words), pc.if_else(plain, tails, "")
