@@ -51,7 +51,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Interleave the sources with the large ones damped, and drop what exceeds their weight.
 
-    Null and very small sources count as one. Repeated rows stay together; a null text is empty.
+    Every source has its own weight, null too. Repeated rows stay together; a null text is empty.
     """
     return mix_sources(docs, balanced_weights(docs))
 

@@ -9,64 +9,49 @@ Weights are whole numbers, so the order repeats after as many slots as they add
 period is worked out, and every document finds its slot from its rank in its source.
 """
 
-import heapq
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from math import ceil, floor, fsum
-from statistics import median
+from collections.abc import Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotewright.llm.corpus import read_table
+from quotewright.llm.schedule import period_schedule, time_window
+from quotewright.operators.joins import lookup
 from quotewright.operators.sliced_window import over_large_groups, running_sum
+from quotewright.sources.scratch import materialize, materialize_measured
 
-Weights = Mapping[str | None, int]
-"""Each source's blocks per period. None stands for all sources that are not named, and for null."""
+Weights = DataFrame | Mapping[str | None, int]
+"""Each source's blocks per period, as a mapping or as one row of ``source`` and ``weight`` each.
+
+None stands for all sources that are not named, and for null.
+"""
 
 BLOCK_DOCUMENTS = 4
+# What the weights of a mapping may add up to. Those of a table have no limit.
 MAX_PERIOD = 1_000_000
 
-_PERIOD = 10_000
-_LEAST_NAMED_SHARE = 0.001
+# A stream's key. Named sources sort by name and before the others, which decides ties.
+_NAMED, _OTHERS = "named ", "others"
 
 
-def balanced_weights(docs: DataFrame, damping: float = 0.5) -> Weights:
-    """Weights, in hundredths of a percent, that keep large sources from drowning out the others.
+def balanced_weights(
+    docs: DataFrame, damping: float = 0.5, block_size: int = BLOCK_DOCUMENTS
+) -> DataFrame:
+    """A ``weight`` for every ``source``, null included, that keeps large ones from drowning others.
 
     A source with up to the median amount of text is wanted in full. One with ``n`` times as much is
-    wanted at ``n ** damping`` times. Sources with under a thousandth of the documents are pooled,
-    so at most a thousand are named. Weights are rounded down, since a small source that is asked
-    for more than it has would end the mixture early.
+    wanted at ``n ** damping`` times. Its weight is the number of blocks that hold the wanted
+    documents, so a mixture with the same ``block_size`` has them all, however small the source.
     """
-    sizes = docs.groupBy("source").agg(
-        F.count("*").alias("documents"), F.expr("sum(coalesce(length(text), 0) + 1) AS chars")
+    sizes = materialize(
+        docs.groupBy("source").agg(
+            F.count("*").alias("documents"), F.expr("sum(coalesce(length(text), 0) + 1) AS chars")
+        )
     )
-    named = F.when(F.col("documents") >= _LEAST_NAMED_SHARE * docs.count(), F.col("source"))
-    pooled = sizes.groupBy(named).sum("documents", "chars").collect()
-    if not pooled:
-        return {None: 1}
-    usual = median(chars for *_, chars in pooled)
-    wanted = {name: count * min(1, usual / chars) ** (1 - damping) for name, count, chars in pooled}
-    total = fsum(wanted.values())
-    return {name: floor(_PERIOD * count / total) for name, count in wanted.items()}
-
-
-def period_slots(weights: Sequence[int]) -> list[list[int]]:
-    """Each source's slots in one period, by earliest deadline. Ties go to the earlier source."""
-    period = sum(weights)
-    slots: list[list[int]] = [[] for _ in weights]
-    releases = defaultdict(list, {0: [source for source, weight in enumerate(weights) if weight]})
-    ready: list[tuple[int, int]] = []
-    for slot in range(period):
-        for source in releases.pop(slot, ()):
-            deadline = -(-(len(slots[source]) + 1) * period // weights[source])
-            heapq.heappush(ready, (deadline, source))
-        _, source = heapq.heappop(ready)
-        slots[source].append(slot)
-        releases[max(slot + 1, len(slots[source]) * period // weights[source])].append(source)
-    return slots
+    usual = sizes.agg(F.median("chars")).first()[0] or 0
+    wanted = F.col("documents") * F.least(F.lit(1), usual / F.col("chars")) ** (1 - damping)
+    return sizes.select("source", F.ceil(wanted / block_size).alias("weight"))
 
 
 def mixture_slots(
@@ -83,45 +68,43 @@ def mixture_slots(
     and rows without an id each get a place. Texts and other columns are not read, and an empty
     table gives an empty result.
     """
-    if any(weight < 0 for weight in weights.values()) or sum(weights.values()) > MAX_PERIOD:
-        raise ValueError(f"Weights must not be negative or add up to more than {MAX_PERIOD}")
-    spark = docs.sparkSession
-    names = sorted(name for name in weights if name is not None)
-    numbers = {"source": pa.array(names, pa.string()), "stream": _longs(range(len(names)))}
-    rows = (
-        docs.select("doc_id", "source")
-        .join(F.broadcast(spark.createDataFrame(pa.table(numbers))), "source", "left")
-        .fillna({"stream": len(names)})
+    listed = _listed_streams(docs.sparkSession, weights)
+    rows = lookup(docs.select("doc_id", "source"), listed.drop("weight"), ["source"])
+    rows = rows.fillna({"stream": _OTHERS})
+    streams, found = materialize_measured(
+        rows.groupBy("stream")
+        .agg(F.expr(f"(count(*) + {block_size - 1}) div {block_size} AS blocks"))
+        .join(listed.drop("source"), "stream", "left")
+        .fillna({"weight": 0}),
+        period=F.expr("coalesce(sum(weight), 0)"),
     )
-    sizes = dict(rows.groupBy("stream").count().collect())
-    shares = [
-        weights.get(name, 0) * (stream in sizes) for stream, name in enumerate([*names, None])
-    ]
-    slots, period = period_slots(shares), sum(shares)
-
-    def runs_out(stream: int) -> int:
-        periods, turn = divmod(ceil(sizes[stream] / block_size), shares[stream])
-        return periods * period + slots[stream][turn]
-
-    end = min((runs_out(stream) for stream in sizes if shares[stream]), default=0)
-    table = {"stream": _longs(range(len(slots))), "slots": pa.array(slots, pa.list_(pa.int32()))}
+    period = found["period"]
+    schedule = period_schedule(streams, period)
+
+    def with_slots(blocks: DataFrame) -> DataFrame:
+        turns = blocks.withColumn("turn", F.expr("block % nullif(weight, 0)"))
+        slot = F.expr(f"block div nullif(weight, 0) * {period} + slot")
+        return lookup(turns, schedule, ["stream", "turn"]).withColumn("slot", slot)
+
+    first_missing = with_slots(streams.withColumnRenamed("blocks", "block"))
+    end = first_missing.agg(F.min("slot")).first()[0] or 0
     order = [F.xxhash64("doc_id", F.lit(seed)), "doc_id", "source"]
+    ranked = over_large_groups(rows, ["stream"], order, rank=running_sum(F.lit(1)))
+    blocks = ranked.withColumn("block", F.expr(f"(rank - 1) div {block_size}"))
     return (
-        over_large_groups(rows, ["stream"], order, rank=running_sum(F.lit(1)))
-        .join(F.broadcast(spark.createDataFrame(pa.table(table))), "stream")
-        .withColumn("share", F.expr("nullif(size(slots), 0)"))
-        .withColumn("block", F.expr(f"(rank - 1) div {block_size}"))
+        with_slots(lookup(blocks, streams, ["stream"]))
+        .withColumns(time_window("block", period))
         .selectExpr(
             "doc_id",
             "source",
-            f"size(slots) / {max(period, 1)} AS target_weight",
+            f"weight / {max(period, 1)} AS target_weight",
             "block",
-            f"block * {period} div share AS release",
-            f"((block + 1) * {period} + share - 1) div share AS deadline",
-            f"block div share * {period} + slots[int(block % share)] AS slot",
+            "release",
+            "deadline",
+            "slot",
             f"(rank - 1) % {block_size} AS place",
+            f"coalesce(slot < {end}, false) AS in_mixture",
         )
-        .withColumn("in_mixture", F.expr(f"coalesce(slot < {end}, false)"))
     )
 
 
@@ -150,5 +133,21 @@ def source_mixing_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixture_slots(docs, balanced_weights(docs))
 
 
-def _longs(values: range) -> pa.Array:
-    return pa.array(values, pa.int64())
+def _listed_streams(spark: SparkSession, weights: Weights) -> DataFrame:
+    """The weights as a working table of ``source``, ``weight`` and the key of their ``stream``."""
+    if isinstance(weights, Mapping):
+        if sum(weights.values()) > MAX_PERIOD:
+            raise ValueError(f"The weights of a mapping must not add up to more than {MAX_PERIOD}")
+        columns = {
+            "source": pa.array(list(weights), pa.string()),
+            "weight": pa.array(list(weights.values()), pa.int64()),
+        }
+        weights = spark.createDataFrame(pa.table(columns))
+    stream = F.coalesce(F.concat(F.lit(_NAMED), "source"), F.lit(_OTHERS))
+    listed, found = materialize_measured(
+        weights.select("source", "weight", stream.alias("stream")),
+        negative=F.expr("count_if(weight < 0)"),
+    )
+    if found["negative"]:
+        raise ValueError("Weights must not be negative")
+    return listed

@@ -8,7 +8,8 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from quotewright.llm.mixing import balanced_weights, mix_sources, mixture_slots, period_slots
+from quotewright.llm.mixing import balanced_weights, mix_sources, mixture_slots
+from quotewright.llm.schedule import earliest_deadline_slots
 from tests.comparison import rows_of
 from tests.llm.builders import documents, with_clashes
 
@@ -31,7 +32,14 @@ def corpus(spark, sizes):
 
 @given(st.lists(st.integers(0, 12), min_size=1, max_size=6).filter(any))
 def test_one_period_repeated_is_the_endless_schedule(weights):
-    owners = {slot: source for source, own in enumerate(period_slots(weights)) for slot in own}
+    total = sum(weights)
+    turns = [
+        (turn * total // weight, ceil(Fraction((turn + 1) * total, weight)), source)
+        for source, weight in enumerate(weights)
+        for turn in range(weight)
+    ]
+    releases, deadlines, sources = zip(*turns)
+    owners = dict(zip(earliest_deadline_slots(releases, deadlines, sources), sources))
     period = [owners[slot] for slot in range(sum(weights))]
     assert period * 2 == list(slot_by_slot(weights, 2 * len(period)))
 
@@ -52,9 +60,32 @@ def test_blocks_take_their_slots_in_time_until_a_source_runs_out(at_scale):
     assert {row.slot for row in rows if row.in_mixture} == set(range(end))
 
 
-def test_large_sources_are_damped_and_tiny_ones_pooled(spark):
+@pytest.mark.parametrize("stretches", [3, 37])
+def test_stretches_join_up_to_the_order_of_one_slot_after_the_other(spark, stretches):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", stretches)
+    sizes = {f"s{n:02}": size for n, size in enumerate([1, 2, 3, 1, 7] * 5 + [150, 61, 29, 1])}
+    names = list(sizes)
+    order = [names[n] for n in slot_by_slot(list(sizes.values()), sum(sizes.values()))]
+    slots = mixture_slots(corpus(session, sizes), sizes, block_size=1)
+    assert rows_of(slots, "slot", "source") == list(enumerate(order))
+
+
+def test_each_of_many_tiny_sources_has_its_own_weight_and_stays_in_full(at_scale):
+    docs = corpus(at_scale, {"huge": 1600, None: 4} | {f"tiny {n}": 4 for n in range(1199)})
+    rows = mixture_slots(docs, balanced_weights(docs)).collect()
+    tiny = [row for row in rows if row.source != "huge"]
+    assert len(tiny) == 4800 and all(row.in_mixture for row in tiny)
+    assert {(row.block, row.release) for row in tiny} == {(0, 0)}
+    assert len({(row.source, row.slot) for row in tiny}) == len({row.slot for row in tiny}) == 1200
+    assert all(row.target_weight == pytest.approx(1 / 1220, rel=0.001) for row in tiny)
+    assert all(row.release <= row.slot < row.deadline for row in rows)
+
+
+def test_large_sources_are_damped_and_tiny_ones_kept_apart(spark):
     sizes = {"huge": 3600, "usual": 400, None: 398, "tiny": 1, "speck": 1}
-    assert balanced_weights(corpus(spark, sizes)) == {"huge": 6000, "usual": 2000, None: 2000}
+    weights = dict(balanced_weights(corpus(spark, sizes)).collect())
+    assert weights == {"huge": 300, "usual": 100, None: 100, "tiny": 1, "speck": 1}
 
 
 def test_odd_rows_are_mixed_in_order_with_all_their_columns(spark):
