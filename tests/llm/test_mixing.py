@@ -88,6 +88,20 @@ def test_large_sources_are_damped_and_tiny_ones_kept_apart(spark):
     assert weights == {"huge": 300, "usual": 100, None: 100, "tiny": 1, "speck": 1}
 
 
+def test_sources_under_a_ten_thousandth_stay_at_their_exact_share(spark):
+    source = "CASE WHEN id < 200000 THEN string(id % 4) WHEN id < 200015 THEN 'rare' END AS source"
+    docs = spark.range(200_016).selectExpr("id AS doc_id", "'' AS text", source)
+    slots = mixture_slots(docs, balanced_weights(docs))
+    rows = slots.where("doc_id >= 200000").collect()
+    assert len(rows) == 16 and all(row.in_mixture for row in rows)
+    for row in rows:
+        share = Fraction(4 if row.source else 1, 50_005)
+        assert row.target_weight == float(share)
+        assert floor(row.block / share) == row.release <= row.slot
+        assert row.slot < row.deadline == ceil((row.block + 1) / share)
+    assert slots.where("in_mixture").select("slot", "place").distinct().count() == 200_016
+
+
 def test_odd_rows_are_mixed_in_order_with_all_their_columns(spark):
     rows = [(1, "x" * 10**6, "a"), (1, "x" * 10**6, "a"), (None, "", None), (3, None, "other")]
     docs = with_clashes(documents(spark, [*rows, (4, "t", "muted")]))
