@@ -27,6 +27,8 @@ MAX_TEMPLATE_CHARS = 10_000_000
 
 _PASSAGE_ENDS = {
     "sentence": r"[.!?]\s+|\n",
+    # A hard-wrapped sentence runs on over line feeds, but not out of its paragraph or comment.
+    "wrapped sentence": r"[.!?]\s+|\n[^\p{L}\p{N}\n]*+\n|\*/|-->",
     # A line of comment marks ends a paragraph, but only an empty line ends the whole comment.
     "paragraph": r"\n[^\p{L}\p{N}\n]*+\n",
     "comment": r"\n[ \t\r]*+\n|\*/|-->",

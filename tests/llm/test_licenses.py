@@ -38,6 +38,23 @@ def test_notices_are_recognized_inside_prose_and_look_alikes_are_not(spark):
     assert [found for _, found in rows_of(result, "doc_id", "licenses")] == list(NOTICES.values())
 
 
+def test_a_notice_that_is_wrapped_inside_prose_is_recognized(spark):
+    before, after = Prose(7).text(80), Prose(8).text(80)
+    # The notices are made up for the test.
+    gpl = "This work is licensed under the GNU General\nPublic License, version 3."
+    texts = {
+        f"{before}. {gpl} {after}": "GPL-3.0",
+        f"{before}. Released under the\nMIT License. {after}": "MIT",
+        f"{before}\n\nReleased under the\r\nMIT License. {after}": "MIT",
+        f"/* {before}. Released\n * under the\n * MIT License */ {after}": "MIT",
+        f"{before}. They studied at MIT under\na professor with a license. {after}": None,
+    }
+    found = scan_licenses(documents(spark, enumerate(texts)))
+    assert rows_of(found, "doc_id", "licenses", "dice") == [
+        (n, license, license and 1.0) for n, license in enumerate(texts.values())
+    ]
+
+
 def test_whole_licences_are_told_apart_however_they_are_wrapped(spark):
     names, texts = ["MIT", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "AGPL-3.0"], []
     for name in names:
