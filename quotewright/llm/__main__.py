@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 
 from quotewright.llm.chat import format_conversations
 from quotewright.llm.chat_layouts import as_records, canonical_turns
+from quotewright.llm.conversation_repair import repair_conversations
 from quotewright.llm.corpus import read_table
 from quotewright.llm.embeddings import link_embeddings
 from quotewright.llm.fingerprints import fingerprint_texts
 from quotewright.llm.html_text import extract_main_text
+from quotewright.llm.lexical_search import rank_documents
 from quotewright.llm.licenses import scan_licenses
 from quotewright.llm.mixing import balanced_weights, mix_sources
 from quotewright.llm.near_duplicates import near_duplicate_classes
 from quotewright.llm.packing import assemble_sequences, pack_pieces
 from quotewright.llm.quality import classify_quality
+from quotewright.llm.quality_rules import apply_rules
 from quotewright.llm.substrings import remove_repeats
 from quotewright.llm.tokens import token_pieces
 from quotewright.session import build_session
@@ -27,11 +30,14 @@ from quotewright.sources.formats import write_dataset
 OPERATORS: dict[str, tuple[Callable[..., DataFrame], *tuple[str, ...]]] = {
     "extract-html": (extract_main_text, "pages"),
     "scan-licenses": (scan_licenses, "documents"),
+    "apply-rules": (apply_rules, "documents"),
     "classify-quality": (classify_quality, "documents", "labels"),
     "fingerprint": (fingerprint_texts, "documents"),
     "near-duplicates": (near_duplicate_classes, "documents"),
     "remove-repeats": (remove_repeats, "documents"),
     "link-embeddings": (link_embeddings, "embeddings"),
+    "search": (rank_documents, "documents", "benchmark"),
+    "repair-chats": (repair_conversations, "conversations"),
     "format-chats": (
         lambda rows: format_conversations(canonical_turns(as_records(rows, F.col("turn")))),
         "conversations",

@@ -11,7 +11,7 @@ MAX_BROADCAST_IDS = 2_000_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of ``documents``, ``labels``, ``embeddings``, ``pages`` and ``conversations``."""
+    """A table of the data folder, such as ``documents``, ``pages`` or ``conversations``."""
     return spark.read.parquet(child(data_dir, f"{name}.parquet"))
 
 
