@@ -12,23 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotewright.functions.columns import exprs
-from quotewright.operators.joins import exclude, lookup, restrict, splittable_match, union_all
+from quotewright.operators.joins import exclude, splittable_match, union_all
+from quotewright.operators.longest_paths import USUAL_DEPTH, heights
 from quotewright.sources.files import child
-from quotewright.sources.scratch import (
-    materialize,
-    materialize_counted,
-    materialize_measured,
-    scratch_path,
-)
+from quotewright.sources.scratch import materialize, materialize_measured, scratch_path
 
 # Levels taken between two writes. They share one shuffle or broadcast of the edges.
 LEVELS_PER_WRITE = 5
 
-# Most paths in a bill of materials end within this depth. It affects only the speed.
-_USUAL_DEPTH = 8
-
 Merge = Callable[[Column], Column]
-GoOn = Callable[[DataFrame, DataFrame, int], DataFrame | None]
+GoOn = Callable[[DataFrame, DataFrame, int], DataFrame]
 
 
 class Descent(NamedTuple):
@@ -51,7 +44,7 @@ def unfold(
     Returns the rows of all levels, numbered from 0 in ``level``, and the last number. Every few
     levels are written to a working table, and the walk goes on from there. With ``until_stable`` it
     also ends once a level is as large as the one before. After a write, ``go_on`` gets the last
-    level, all levels and the last number, and returns the rows to go on from, or None to stop.
+    level, all levels and the last number, and returns the rows to go on from.
     """
     spark = start.sparkSession
     folder = scratch_path(spark, "levels")
@@ -70,8 +63,8 @@ def unfold(
         if sizes["last"] == 0 or (until_stable and sizes["last"] == sizes["before"]):
             return levels, last
         frontier, pending = newest.where(f"level = {last}").drop("level"), {}
-        if go_on and (frontier := go_on(frontier, levels, last)) is None:
-            return levels, last
+        if go_on:
+            frontier = go_on(frontier, levels, last)
 
 
 def nodes_of(edges: DataFrame) -> DataFrame:
@@ -108,79 +101,36 @@ def fold_upwards(edges: DataFrame, nodes: DataFrame, **values: tuple[str, Merge]
     )
 
 
-def heights(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Every ``node`` with its longest path's length as ``height``; null if that is endless."""
-    return fold_upwards(edges, nodes.select("node"))
-
-
 def descend(
     edges: DataFrame, roots: DataFrame, limit: int | None = None, **values: tuple[str, Merge]
 ) -> Descent:
     """One row per ``root``, ``node`` and ``level`` at which some path from the root ends.
 
     Level 0 is the root itself. Values are described as for ``fold_upwards``, start from the
-    like-named columns of ``roots`` and move down the edges. Only what the roots reach is walked. A
-    root is faulty, and has no rows, if it reaches a cycle or a level beyond ``limit``.
-
-    Without a cycle, every level has a node that no deeper level has: one without an ancestor on
-    that level. So a root is given up as soon as one of its levels has come round again in full.
+    like-named columns of ``roots`` and move down the edges. A root is faulty, and has no rows, if
+    it reaches a cycle or a level beyond ``limit``. That is known from its height before the walk
+    begins, so every row that the walk makes is part of the result.
     """
-    edges, start = _without_null_ends(edges), roots.selectExpr("*", "root AS node")
-    faulty, counts = [roots.selectExpr("root", "true AS endless").limit(0)], []
-
-    def go_on(frontier: DataFrame, levels: DataFrame, last: int) -> DataFrame | None:
-        if limit is not None and last > limit:
-            return None
-        if last < _USUAL_DEPTH * 1.5 ** len(counts):
-            # Looking at ever longer intervals keeps the looks linear in the walk.
-            return frontier
-        verdicts, found = materialize_measured(
-            restrict(levels, frontier.select("root"))
-            .groupBy("root", "node")
-            .agg(F.max("level").alias("deepest"))
-            .groupBy("root")
-            .agg(F.expr(f"size(collect_set(deepest)) <= {last} AS endless")),
-            endless=F.expr("count_if(endless)"),
-            others=F.expr("count_if(NOT endless)"),
-        )
-        faulty.append(verdicts.where("endless"))
-        counts.append(found["endless"])
-        return exclude(frontier, faulty[-1].select("root")) if found["others"] else None
-
-    levels, last = unfold(start, lambda above: _step_down(above, edges, values), go_on=go_on)
-    if limit is not None and last > limit:
-        too_deep = levels.where(f"level > {limit}").select("root").distinct()
-        too_deep, count = materialize_counted(exclude(too_deep, union_all(faulty).select("root")))
-        if count:
-            faulty.append(restrict(overlong(edges, limit).toDF("root", "endless"), too_deep))
-            counts.append(count)
-    given_up = union_all(faulty)
-    return Descent(exclude(levels, given_up.select("root")), given_up, sum(counts))
-
-
-def overlong(edges: DataFrame, limit: int) -> DataFrame:
-    """Every ``node`` that starts a path of over ``limit`` edges, and whether one is ``endless``.
-
-    The shallow bulk of the graph is peeled off. In what is left, jumps of 1, 2, 4, ... edges are
-    made from each other, so the passes grow with the logarithm of the longest chain.
-    """
-    peeled = min(_USUAL_DEPTH, limit)
-    core = links = _without_null_ends(materialize(edges.select("source", "target")))
-    for _ in range(peeled):
-        core = restrict(links, core.selectExpr("source AS target").distinct())
-    jumps, counts = [], []
-    # Once longer jumps start from as many nodes as shorter ones, those nodes reach a cycle.
-    while not counts or counts[-1] not in (0, *counts[-2:-1]):
-        jumps.append(materialize(core.distinct()))
-        counts.append(jumps[-1].select("source").distinct().count())
-        halves = jumps[-1].toDF("source", "middle"), jumps[-1].toDF("middle", "target")
-        core = lookup(*halves, ["middle"], "inner").select("source", "target")
-    length = min(limit + 1 - peeled, 2 ** (len(jumps) - 1))
-    found, *others = (jump for bit, jump in enumerate(jumps) if length >> bit & 1)
-    for jump in others:
-        found = restrict(jump, found.selectExpr("source AS target").distinct())
-    marked = found.selectExpr("source", "false").union(jumps[-1].selectExpr("source", "true"))
-    return marked.toDF("node", "endless").groupBy("node").agg(F.max("endless").alias("endless"))
+    measured = heights(edges, roots.selectExpr("root AS node"))
+    faulty = _faulty(measured, limit)
+    faulty_count, tallest = measured.agg(
+        F.count_if(~_is_sound(limit)), F.max(F.when(_is_sound(limit), F.col("height")))
+    ).first()
+    sound = exclude(roots, faulty.select("root")) if faulty_count else roots
+    edges, frontier = _without_null_ends(edges), sound.selectExpr("*", "root AS node")
+    written, pending = [], [frontier.selectExpr("*", "0 AS level")]
+    for level in range(1, (tallest or 0) + 1):
+        if len(pending) == USUAL_DEPTH:
+            written.append(materialize(union_all(pending)))
+            frontier, pending = written[-1].where(f"level = {level - 1}").drop("level"), []
+        frontier = _step_down(frontier, edges, values)
+        pending.append(frontier.selectExpr("*", f"{level} AS level"))
+    return Descent(union_all(written + pending), faulty, faulty_count)
+
+
+def overlong(edges: DataFrame, roots: DataFrame, limit: int) -> DataFrame:
+    """Every ``root`` that starts a path of over ``limit`` edges, and whether one is ``endless``."""
+    return _faulty(heights(edges, roots.selectExpr("root AS node")), limit)
 
 
 def shortest_paths(edges: DataFrame, roots: DataFrame) -> DataFrame:
@@ -194,6 +144,14 @@ def reachable(edges: DataFrame, roots: DataFrame) -> DataFrame:
     return _spread(edges, roots.selectExpr("0 AS root", "root AS node")).select("node").distinct()
 
 
+def _is_sound(limit: int | None) -> Column:
+    return F.isnotnull("height") if limit is None else F.expr(f"(height <= {limit:d}) IS TRUE")
+
+
+def _faulty(measured: DataFrame, limit: int | None) -> DataFrame:
+    return measured.where(~_is_sound(limit)).selectExpr("node AS root", "height IS NULL AS endless")
+
+
 def _spread(edges: DataFrame, start: DataFrame) -> DataFrame:
     def unseen(frontier: DataFrame, levels: DataFrame, last: int) -> DataFrame:
         return frontier.join(levels.where(f"level < {last}"), frontier.columns, "left_anti")

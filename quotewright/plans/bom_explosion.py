@@ -12,6 +12,7 @@ from quotewright.functions.columns import exprs
 from quotewright.functions.money import scaled_quantity
 from quotewright.operators import paths
 from quotewright.operators.joins import exclude, is_short_list, lookup, restrict
+from quotewright.operators.longest_paths import heights
 from quotewright.plans import facts
 from quotewright.plans.average_cost import cost_sample, trimmed_averages
 from quotewright.plans.bom_graph import (
@@ -152,8 +153,8 @@ def rejected_roots(
     The ``reason`` is CYCLE, or else TOO_DEEP if some path has over ``max_levels`` edges.
     """
     roots = _roots(erp.require("inboms", "draft_boms"), roots)
-    faulty = paths.overlong(named_edges(erp.bom.union(erp.draft_bom)), max_levels)
-    return _with_reasons(restrict(faulty.toDF("root", "endless"), named_roots(roots)))
+    inner = _sub_assemblies(erp.bom.union(erp.draft_bom))
+    return _with_reasons(paths.overlong(inner, named_roots(roots), _inner_limit(max_levels)))
 
 
 def net_requirements(erp: Erp) -> Explosion:
@@ -169,8 +170,8 @@ def net_requirements(erp: Erp) -> Explosion:
     )
     graph = BomGraph.of(reachable_rows(erp.bom, demands))
     stock = erp.items.groupBy(*ITEM).agg(F.expr("sum(on_hand) AS on_hand"))
-    heights = paths.heights(graph.edges, graph.nodes)
-    nodes = materialize(graph.nodes.join(heights, "node").join(stock, ITEM, "left"))
+    measured = graph.nodes.join(heights(graph.edges, graph.nodes), "node")
+    nodes = materialize(measured.join(stock, ITEM, "left"))
     sound, rejected = _screen(demands, nodes)
     planned = _pass_demand_down(sound.where("node IS NOT NULL"), nodes, graph.edges)
     figures = [*ITEM, "direct", "on_hand", "gross"]
@@ -279,14 +280,21 @@ def _positions(bom: DataFrame, roots: DataFrame) -> DataFrame:
     return bom.distinct().selectExpr("*", "1 AS below").union(tops)
 
 
-def _explode(bom: DataFrame, positions: DataFrame, roots: DataFrame, max_levels: int) -> Explosion:
-    """Repeat each position for every root above it and every level on which it lies there."""
+def _sub_assemblies(bom: DataFrame) -> DataFrame:
+    """The edges that lead to another assembly. The far more numerous last level is never walked."""
+    edges = named_edges(bom).drop("quantity")
+    return materialize(restrict(edges, edges.selectExpr("source AS target").distinct()))
+
+
+def _inner_limit(max_levels: int) -> int:
     if max_levels < 1:
         raise ValueError(f"max_levels must be at least 1, got {max_levels}")
-    # Only sub-assemblies are walked; the last level comes with the positions.
-    edges = named_edges(bom).drop("quantity")
-    inner = materialize(restrict(edges, edges.selectExpr("source AS target").distinct()))
-    walk = paths.descend(inner, named_roots(roots), max_levels - 1)
+    return max_levels - 1
+
+
+def _explode(bom: DataFrame, positions: DataFrame, roots: DataFrame, max_levels: int) -> Explosion:
+    """Repeat each position for every root above it and every level on which it lies there."""
+    walk = paths.descend(_sub_assemblies(bom), named_roots(roots), _inner_limit(max_levels))
     parents = walk.levels.selectExpr(
         *_ROOT, "node.part_number AS parent", "node.revision AS parent_rev", "level"
     )

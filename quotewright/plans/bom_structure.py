@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quotewright.functions.codes import PURCHASED
 from quotewright.functions.columns import exprs
-from quotewright.operators import paths
+from quotewright.operators import longest_paths, paths
 from quotewright.operators.components import connected_components, cyclic_components
 from quotewright.operators.joins import lookup
 from quotewright.plans.bom_graph import ITEM, BomGraph
@@ -25,7 +25,7 @@ def low_level_codes(erp: Erp) -> DataFrame:
     graph = BomGraph.of(erp.bom)
     depths, heights = map_concurrently(
         erp.spark,
-        lambda edges: paths.heights(edges, graph.nodes),
+        lambda edges: longest_paths.heights(edges, graph.nodes),
         [paths.reverse(graph.edges), graph.edges],
     )
     return (

@@ -78,6 +78,18 @@ def test_a_deep_chain_that_no_root_reaches_adds_no_pass(spark):
     assert passes(with_chain(diamond(), "X", 40)) == passes(diamond()) == 2
 
 
+@pytest.mark.alone
+def test_assemblies_above_a_cycle_are_rejected_before_their_shared_kit_is_walked(spark):
+    shop = diamond().uses("LOOP", "LOOP")
+    for n in range(1000):
+        shop.request(f"TOP{n}").uses(f"TOP{n}", "KIT")
+        shop.uses("KIT", f"SUB{n}").uses(f"SUB{n}", "LOOP")
+    with working_tables() as written:
+        explosion = bom_explosion.explode(shop.erp(spark))
+    assert (explosion.rejected.count(), explosion.rows.count()) == (1000, 6)
+    assert max(table.count() for table in written) < 2 * len(shop.tables["inboms"])
+
+
 def test_a_hundred_levels_are_exploded_and_one_more_is_too_deep(spark):
     shop = with_chain(Shop().request("S0").request("S1").uses("S0", "S101"), "S", 101)
     explosion = bom_explosion.explode(shop.erp(spark))

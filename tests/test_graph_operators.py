@@ -2,15 +2,18 @@
 
 import random
 from collections import defaultdict
+from functools import cache
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from quotewright.operators import paths
 from quotewright.operators.components import connected_components, cyclic_components
+from quotewright.operators.longest_paths import heights
 from quotewright.sources.scratch import materialize
 from tests.brute_force import reachable
-from tests.comparison import rows_of
+from tests.comparison import rows_of, working_tables
 
 
 def graph(spark, edges):
@@ -38,7 +41,7 @@ def ring(first, length):
 
 def test_heights_are_longest_paths_and_null_above_a_loop_of_any_length(spark):
     edges = graph(spark, [(1, 2), (2, 3), (1, 3), (4, 100), (150, 2), (5, 5), *ring(100, 300)])
-    found = dict(rows_of(paths.heights(edges, paths.nodes_of(edges))))
+    found = dict(rows_of(heights(edges, paths.nodes_of(edges))))
     assert {node: height for node, height in found.items() if height is not None} == {
         1: 2,
         2: 1,
@@ -47,6 +50,49 @@ def test_heights_are_longest_paths_and_null_above_a_loop_of_any_length(spark):
     assert len(found) == 305
 
 
+def heights_by_recursion(edges):
+    children = children_of(edges)
+    below = {node: reachable(children, node) for edge in edges for node in edge}
+    looping = {node for node, nodes in below.items() if node in nodes}
+
+    @cache
+    def height(node):
+        return max((1 + height(child) for child in children[node]), default=0)
+
+    return {node: None if nodes & looping else height(node) for node, nodes in below.items()}
+
+
+def test_heights_of_tangles_equal_those_of_a_recursion(at_scale):
+    draw, edges = random.Random(5), []
+    for first in range(0, 1000, 50):
+        reach, count = draw.choice([1, 2, 5]), draw.randint(30, 110)
+        starts = draw.choices(range(first, first + 24), k=count)
+        edges += [(start, start + draw.randint(1, reach)) for start in starts]
+        edges += [(start, start - draw.randrange(9)) for start in starts[: draw.randrange(2)]]
+    expected = heights_by_recursion(edges) | {-99: 0}
+    nodes = at_scale.createDataFrame(pa.table({"node": list(expected)}))
+    assert dict(rows_of(heights(graph(at_scale, edges), nodes))) == expected
+    assert None in expected.values() and max(filter(None, expected.values())) > 15
+
+
+@pytest.mark.alone
+def test_a_hub_above_a_cycle_or_a_chain_makes_no_table_larger_than_the_graph(spark):
+    def hub(centre, foot):
+        parents, children = (range(centre + step, centre + step + 5000) for step in (1, 5001))
+        below = [edge for child in children for edge in ((centre, child), (child, foot))]
+        return [(parent, centre) for parent in parents] + below
+
+    # The chain splits and joins again at every second step.
+    chain = [edge for n in range(100, 700, 2) for edge in ((n, n + 1), (n + 1, n + 2), (n, n + 2))]
+    edges = graph(spark, [*hub(100_000, 0), *ring(0, 3), *hub(200_000, 100), *chain])
+    nodes = materialize(paths.nodes_of(edges))
+    with working_tables() as written:
+        found = dict(rows_of(heights(edges, nodes)))
+    assert (found[100_001], found[200_001], found[100]) == (None, 603, 600)
+    assert len(written) < 30
+    assert max(table.count() for table in written[:3]) <= edges.count() + nodes.count()
+
+
 def test_shared_branches_are_counted_without_listing_their_paths(spark):
     width, depth = 10, 9
     layers = [[0], *(range(1 + level * width, 1 + (level + 1) * width) for level in range(depth))]
@@ -60,7 +106,7 @@ def test_shared_branches_are_counted_without_listing_their_paths(spark):
 def test_overlong_paths_are_found_by_doubling_and_told_from_long_loops(spark):
     chain = [(n, n + 1) for n in range(102)]
     edges = graph(spark, [*chain, (0, 102), (500, 1000), *ring(1000, 130), (1005, 50)])
-    assert rows_of(paths.overlong(edges, 100)) == [
+    assert rows_of(paths.overlong(edges, paths.nodes_of(edges).toDF("root"), 100)) == [
         (0, False),
         (1, False),
         *((node, True) for node in [500, *range(1000, 1130)]),
