@@ -8,19 +8,20 @@ from pyspark.sql import functions as F
 
 from quotewright.functions.dates import local_time
 from quotewright.jobs.history_report import SECTIONS, SUMMARY_SCHEMA, Section, record_counts
+from quotewright.operators import merges
 from quotewright.operators.joins import union_all
 from quotewright.plans import facts
 from quotewright.plans.requests import part_keys
 from quotewright.session import map_concurrently
 from quotewright.settings import DEFAULT_AS_OF, Lookback, TrimRule
 from quotewright.sources.erp import Erp
-from quotewright.sources.scratch import scratch_path
+from quotewright.sources.scratch import materialize, scratch_path
 from quotewright.sources.store import Store, Table
 
 TABLES = {
     **{section.name: Table(section.schema) for section in SECTIONS},
     # Parts without any history are recorded too, or every batch would look them up again.
-    "covered_parts": Table("part_number string, batch_no int"),
+    "covered_parts": Table("part_number string, batch_no int", together="part_number"),
     "batches": Table(f"batch_no int, {SUMMARY_SCHEMA}"),
 }
 
@@ -41,27 +42,24 @@ def append_batch(
     """Add the history of those parts on normalized RFQ ``lines`` that the report lacks.
 
     A batch is added whole or not at all, and only once. All batches use the first one's look-back
-    and rule, so that the report equals one written in a single run.
+    and rule, so that the report equals one written in a single run. The small files of several
+    batches are merged on the way, so their number follows the report's size and not its age.
     """
-    applied = report.notes.get("batches", [])
-    if batch_no in applied:
-        return
-    if applied:
+    if report.version:
+        if not report.read("batches").where(F.col("batch_no") == batch_no).isEmpty():
+            return
         lookback = Lookback(datetime.fromisoformat(report.notes["as_of"]), report.notes["years"])
         rule = TrimRule(**report.notes.get("rule", {}))
     erp.require(*facts.HISTORY_TABLES)
     batch = F.lit(batch_no)
-    uncovered = part_keys(lines).join(report.read("covered_parts"), "part_number", "left_anti")
-    with report.commit(
-        batches=[*applied, batch_no],
-        as_of=lookback.as_of.isoformat(),
-        years=lookback.years,
-        rule=asdict(rule),
-    ):
+    asked = materialize(part_keys(lines))
+    uncovered = asked.join(merges.near(report, "covered_parts", asked), "part_number", "left_anti")
+    with report.commit(as_of=lookback.as_of.isoformat(), years=lookback.years, rule=asdict(rule)):
         parts = report.append("covered_parts", uncovered.withColumn("batch_no", batch))
+        source = erp.for_parts(parts)
 
         def add(section: Section) -> DataFrame:
-            added = report.append(section.name, section.rows(erp, parts, lookback, rule))
+            added = report.append(section.name, section.rows(source, parts, lookback, rule))
             return record_counts(added, section.category)
 
         counts = union_all(map_concurrently(erp.spark, add, SECTIONS))

@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from quotewright.operators.joins import exclude, restrict
 from quotewright.operators.ranking import first_per_group
-from quotewright.sources.scratch import materialize
+from quotewright.sources.scratch import materialize, materialize_counted
 from quotewright.sources.store import Store
 
+# Up to this many keys are also written into the scan as a filter. It affects only the speed.
+MAX_FILTER_KEYS = 1000
+
 
 def near(store: Store, name: str, rows: DataFrame) -> DataFrame:
     """The partitions of a table that ``rows`` fall into."""
@@ -24,6 +27,19 @@ def matching(store: Store, name: str, keys: DataFrame) -> DataFrame:
     return restrict(near(store, name, keys), keys)
 
 
+def fetch(store: Store, name: str, keys: DataFrame) -> DataFrame:
+    """``matching`` for one column of keys by which the table is both partitioned and sorted.
+
+    Any number of keys leaves the partitions of all others unread. A few also let Parquet skip the
+    row groups and pages inside their own partitions, of which many keys would need nearly all.
+    """
+    keys, count = materialize_counted(keys.distinct())
+    if count > MAX_FILTER_KEYS:
+        return matching(store, name, keys)
+    (column,) = keys.columns
+    return near(store, name, keys).where(F.col(column).isin([key for (key,) in keys.collect()]))
+
+
 def rewrite(store: Store, name: str, keys: DataFrame, rows: DataFrame) -> None:
     """Put ``rows`` in place of the stored ones that agree with a row of ``keys``."""
     partitions = store.partitions_of(name, keys)

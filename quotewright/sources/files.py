@@ -33,6 +33,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    file_system, location = resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def escaped(path: str) -> str:
     """The pattern that matches this one path, brackets and all."""
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)

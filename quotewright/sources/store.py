@@ -3,15 +3,20 @@
 A commit writes new folders for the partitions that it changes, and then one small JSON file that
 lists the folders of every table. A run that stops earlier leaves only unlisted folders, so the
 previous version stays readable and the run can simply be repeated.
+
+A table has as many partitions as its size calls for, so what a key costs to find or to change does
+not grow with the table. The number only ever doubles. An older folder then stands for several of
+the new partitions, and is divided when a batch next rewrites it.
 """
 
 import copy
 import uuid
+from collections import Counter, deque
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from datetime import datetime
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +26,17 @@ from quotewright.errors import InputError, OutputError
 from quotewright.sources import files
 from quotewright.sources.literals import no_rows
 
-# How many partitions each table of a new store gets; by default one per core of the cluster.
+# How many partitions a new table starts with. A good guess saves writing a large first load twice.
 PARTITIONS_SETTING = "spark.quotewright.store.partitions"
+# The partitions of a table double when they hold more than this many bytes on average.
+PARTITION_BYTES_SETTING = "spark.quotewright.store.partitionBytes"
+# How many of the newest versions a run keeps readable before it removes what it wrote for older.
+KEPT_VERSIONS_SETTING = "spark.quotewright.store.keptVersions"
+
+_DEFAULTS = {PARTITIONS_SETTING: 1, PARTITION_BYTES_SETTING: 2**27, KEPT_VERSIONS_SETTING: 100}
+
+# Once appends have left a partition this many small folders, they are merged into one.
+MERGED_FOLDERS = 8
 
 _VERSIONS = "_versions"
 _PARTITION = "partition"
@@ -34,11 +48,13 @@ class Table:
 
     ``together`` is a SQL expression, such as a week or a range of numbers. Rows that agree in it
     share a partition, so a batch that is narrow in it touches few. Without it the table is one.
+    Files are sorted by the columns of ``order``, so that a filter on those skips most pages.
     """
 
     schema: str
     key: Sequence[str] = ()
     together: str | None = None
+    order: Sequence[str] = ()
 
     def conformed(self, rows: DataFrame) -> DataFrame:
         """The table's columns of ``rows``, in its types."""
@@ -48,6 +64,15 @@ class Table:
         )
 
 
+class _Folder(NamedTuple):
+    """Rows of one ``partition``, written when their table had so many ``partitions``."""
+
+    partition: int
+    name: str
+    partitions: int
+    size: int
+
+
 def number_range(column: str) -> str:
     """A ``together`` for zero-padded numbers: a thousand in a row, as recent ones change."""
     return f"left({column}, length({column}) - 3)"
@@ -57,29 +82,29 @@ class Store:
     """The newest version of a group of tables in one folder. It allows one writer at a time.
 
     The job that owns the store declares its ``tables``. A mere reader may leave them out.
+
+    A store removes only what it wrote itself since it was opened, once the kept versions do without
+    it. What earlier runs left behind is listed by ``unused_folders`` and ``old_versions``.
     """
 
     def __init__(self, spark: SparkSession, path: str, tables: Mapping[str, Table] | None = None):
         self.spark = spark
         self.path = path
         self._committing = False
-        published = files.list_names(spark, files.child(path, _VERSIONS))
-        numbers = [int(name.removesuffix(".json")) for name in published if name.endswith(".json")]
-        self.version = max(numbers, default=0)
+        self._made: set[str] = set()
+        self._superseded: deque[set[str]] = deque()
+        self.version = max(self._versions(), default=0)
         if self.version:
-            self._state = files.read_json(spark, self._version_file(self.version))
+            self._state = self._read_version(self.version)
         elif tables:
-            cores = spark.sparkContext.defaultParallelism
             self._state = {
                 "tables": {name: asdict(table) for name, table in tables.items()},
-                "partitions": int(spark.conf.get(PARTITIONS_SETTING, str(cores))),
+                "partitions": dict.fromkeys(tables, self._setting(PARTITIONS_SETTING)),
                 "folders": {name: [] for name in tables},
                 "notes": {},
             }
         else:
             raise InputError(f"Nothing has been stored in {path}")
-        if "partitions" not in self._state:
-            raise InputError(f"{path} is in the unpartitioned layout of version 0.1; load it anew")
         self.tables = {name: Table(**table) for name, table in self._state["tables"].items()}
         if tables and set(tables) != set(self.tables):
             raise OutputError(f"{path} holds the tables of another job: {', '.join(self.tables)}")
@@ -97,19 +122,16 @@ class Store:
         return datetime.fromisoformat(self._state["notes"].setdefault(name, moment.isoformat()))
 
     def partitions_of(self, name: str, rows: DataFrame) -> set[int]:
-        """The filled partitions of a table that rows with its ``together`` columns fall into."""
-        if not (filled := {partition for partition, _ in self._state["folders"][name]}):
-            return filled
-        return filled & {row[0] for row in rows.select(self._partition(name)).distinct().collect()}
+        """The partitions of a table that rows with its ``together`` columns can be found in."""
+        if not self._state["folders"][name]:
+            return set()
+        if self._count(name) == 1:
+            return {0}
+        return {row[0] for row in rows.select(self._partition(name)).distinct().collect()}
 
     def read(self, name: str, partitions: Collection[int] | None = None) -> DataFrame:
-        """A table or some of its partitions. They stay as they are, whatever is written later."""
-        paths = [
-            files.child(self.path, name, folder)
-            for partition, folder in self._state["folders"][name]
-            if partitions is None or partition in partitions
-        ]
-        return self._scan(name, paths)
+        """A table, or the folders that hold some partitions. Later writes do not change them."""
+        return self._scan(name, self._holding(name, partitions))
 
     @contextmanager
     def commit(self, **notes: Any) -> Iterator[None]:
@@ -119,6 +141,8 @@ class Store:
         try:
             yield
             self._state["notes"].update(notes)
+            if max(self._versions(), default=0) != self.version:
+                raise OutputError(f"Another run has written to {self.path} meanwhile")
             files.publish_json(self.spark, self._version_file(self.version + 1), self._state)
             self.version += 1
         except BaseException:
@@ -126,59 +150,149 @@ class Store:
             raise
         finally:
             self._committing = False
+        self._expire()
 
     def replace(
         self, name: str, rows: DataFrame, partitions: Collection[int] | None = None
     ) -> DataFrame:
-        """Put ``rows`` in place of a table or of some partitions. Returns them as stored."""
+        """Put ``rows`` in place of what ``read`` gives for the partitions. Returns their copy."""
         if not self._committing:
             raise RuntimeError("A store is written only inside `with store.commit():`")
+        replaced = set(self._holding(name, partitions))
+        kept = [folder for folder in self._state["folders"][name] if folder not in replaced]
         written = self._write(name, self.tables[name].conformed(rows))
-        folders = self._state["folders"][name]
-        kept = [] if partitions is None else [pair for pair in folders if pair[0] not in partitions]
-        self._state["folders"][name] = kept + written
-        return self._scan(name, [files.child(self.path, name, folder) for _, folder in written])
+        limit, count = self._setting(PARTITION_BYTES_SETTING), self._count(name)
+        total = sum(folder.size for folder in kept + written)
+        while self.tables[name].together and total > limit * self._count(name):
+            self._state["partitions"][name] *= 2
+        if self._count(name) > count and any(folder.size > limit for folder in written):
+            draft, written = written, self._write(name, self._scan(name, written))
+            self._remove(self._paths(name, draft))
+        self._state["folders"][name] = self._merged(name, kept + written)
+        return self._scan(name, written)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table without reading it. Returns them as stored."""
+        """Add rows to a table, leaving its other rows as they are. Returns them as stored."""
         return self.replace(name, rows, partitions=())
 
-    def unused_folders(self) -> list[str]:
-        """The folders of earlier versions and failed runs, for a retention job to remove."""
+    def unused_folders(self, kept_versions: int = 1) -> list[str]:
+        """The folders that none of the newest versions needs, for a retention job to remove."""
+        states = [self._read_version(number) for number in self._versions()[-kept_versions:]]
         unused = []
-        for name, pairs in self._state["folders"].items():
-            used, table = {folder for _, folder in pairs}, files.child(self.path, name)
+        for name in self.tables:
+            table = files.child(self.path, name)
+            used = set().union(*(self._paths(name, state["folders"][name]) for state in states))
             for write in files.list_names(self.spark, table):
-                if not write.startswith(f"{self.version + 1:010d}"):
-                    folders = {folder for _, folder in self._folders_of(name, write)}
-                    left = sorted(folders - used) if folders & used else [write]
-                    unused += [files.child(table, folder) for folder in left]
+                path = files.child(table, write)
+                if path in used:
+                    inside = (files.child(path, folder) for folder in self._partition_names(path))
+                    unused += [folder for folder in inside if folder not in used]
+                elif write < f"{self.version + 1:010d}":
+                    unused.append(path)
         return unused
 
+    def old_versions(self, kept_versions: int = 1) -> list[str]:
+        """The files that describe all but the newest versions."""
+        return [self._version_file(number) for number in self._versions()[:-kept_versions]]
+
+    def _setting(self, key: str) -> int:
+        return int(self.spark.conf.get(key, str(_DEFAULTS[key])))
+
+    def _count(self, name: str) -> int:
+        return self._state["partitions"][name] if self.tables[name].together else 1
+
     def _partition(self, name: str) -> Column:
-        together = self.tables[name].together
-        return F.expr(f"pmod(hash({together}), {self._state['partitions']})" if together else "0")
+        return F.expr(f"pmod(hash({self.tables[name].together}), {self._count(name)})")
 
-    def _write(self, name: str, rows: DataFrame) -> list[tuple[int, str]]:
-        write = f"{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
-        path = files.child(self.path, name, write)
-        if self.tables[name].together:
-            placed = rows.withColumn(_PARTITION, self._partition(name))
-            placed.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(path)
-        else:
+    def _holding(self, name: str, partitions: Collection[int] | None) -> list[_Folder]:
+        folders = self._state["folders"][name]
+        if partitions is None:
+            return folders
+        counts = {folder.partitions for folder in folders}
+        wanted = {(number % count, count) for count in counts for number in partitions}
+        return [folder for folder in folders if (folder.partition, folder.partitions) in wanted]
+
+    def _merged(self, name: str, folders: list[_Folder]) -> list[_Folder]:
+        """The same rows, with the small folders of each partition in one if there are too many."""
+        limit = self._setting(PARTITION_BYTES_SETTING)
+        small = {f: (f.partition, f.partitions) for f in folders if 2 * f.size < limit}
+        crowds = Counter(small.values())
+        crowded = {folder for folder, place in small.items() if crowds[place] >= MERGED_FOLDERS}
+        if not crowded:
+            return folders
+        tasks = sum(folder.size for folder in crowded) // limit + 1
+        merged = self._write(name, self._scan(name, crowded).coalesce(tasks))
+        return [folder for folder in folders if folder not in crowded] + merged
+
+    def _write(self, name: str, rows: DataFrame) -> list[_Folder]:
+        write, count = f"{self.version + 1:010d}-{uuid.uuid4().hex[:12]}", self._count(name)
+        path, order = files.child(self.path, name, write), self.tables[name].order
+        if count == 1:
+            rows = rows.sortWithinPartitions(*order) if order else rows
             rows.write.parquet(files.child(path, f"{_PARTITION}=0"))
-        return self._folders_of(name, write)
+        else:
+            placed = rows.withColumn(_PARTITION, self._partition(name))
+            in_order = placed.hint("rebalance", _PARTITION).sortWithinPartitions(_PARTITION, *order)
+            in_order.write.partitionBy(_PARTITION).parquet(path)
+        folders = [
+            _Folder(
+                int(folder.partition("=")[2]),
+                f"{write}/{folder}",
+                count,
+                files.size_of(self.spark, files.child(path, folder)),
+            )
+            for folder in self._partition_names(path)
+        ]
+        self._made.update({path}, self._paths(name, folders))
+        return folders
+
+    def _expire(self) -> None:
+        folders = self._state["folders"]
+        in_use = set().union(*(self._paths(name, folders[name]) for name in folders))
+        self._superseded.append(self._made - in_use)
+        self._made = self._made & in_use | {self._version_file(self.version)}
+        # The version before the newest always stays, as a job may still be comparing the two.
+        while len(self._superseded) >= max(self._setting(KEPT_VERSIONS_SETTING), 2):
+            self._remove(self._superseded.popleft())
+
+    def _remove(self, own_paths: set[str]) -> None:
+        for path in own_paths:
+            file_system, location = files.resolve(self.spark, path)
+            file_system.delete(location, True)
 
-    def _folders_of(self, name: str, write: str) -> list[tuple[int, str]]:
-        names = files.list_names(self.spark, files.child(self.path, name, write))
-        folders = (folder for folder in names if folder.startswith(_PARTITION))
-        return [(int(folder.partition("=")[2]), f"{write}/{folder}") for folder in folders]
+    def _paths(self, name: str, folders: Collection[_Folder]) -> set[str]:
+        """Where the folders lie, and the folders of the writes around them."""
+        names = {part for folder in folders for part in (folder.name, folder.name.split("/")[0])}
+        return {files.child(self.path, name, part) for part in names}
 
-    def _scan(self, name: str, paths: list[str]) -> DataFrame:
+    def _partition_names(self, path: str) -> list[str]:
+        return [name for name in files.list_names(self.spark, path) if name.startswith(_PARTITION)]
+
+    def _scan(self, name: str, folders: Collection[_Folder]) -> DataFrame:
         schema = self.tables[name].schema
-        if not paths:
+        if not folders:
             return no_rows(self.spark, schema)
+        paths = (files.child(self.path, name, folder.name) for folder in folders)
         return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
+    def _versions(self) -> list[int]:
+        published = files.list_names(self.spark, files.child(self.path, _VERSIONS))
+        return [int(name.removesuffix(".json")) for name in published if name.endswith(".json")]
+
     def _version_file(self, version: int) -> str:
         return files.child(self.path, _VERSIONS, f"{version:010d}.json")
+
+    def _read_version(self, version: int) -> dict[str, Any]:
+        state = files.read_json(self.spark, self._version_file(version))
+        if "partitions" not in state:
+            raise InputError(f"{self.path} is in the layout of version 0.1; load it anew")
+        if isinstance(fixed := state["partitions"], int):
+            # Version 0.2 had one number of partitions for all tables, and noted no sizes.
+            state["partitions"] = dict.fromkeys(state["tables"], fixed)
+            for name, folders in state["folders"].items():
+                for folder in folders:
+                    size = files.size_of(self.spark, files.child(self.path, name, folder[1]))
+                    folder += [fixed if state["tables"][name]["together"] else 1, size]
+        for name, folders in state["folders"].items():
+            state["folders"][name] = [_Folder(*folder) for folder in folders]
+        return state

@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from quotewright import build_session
+from quotewright.sources import store
 from tests import odd_tables
 from tests.builders import write_folder
 
@@ -77,6 +78,7 @@ def spark(tmp_path_factory):
             # A zone far from UTC with daylight saving shows up any accidental shift of ERP times.
             "spark.sql.session.timeZone": "America/Sao_Paulo",
             "spark.ui.showConsoleProgress": "false",
+            store.PARTITIONS_SETTING: "8",
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -88,11 +90,16 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def at_scale(spark):
-    """A session that plans small tables like large ones: no broadcasts, no merged partitions."""
+    """A session that treats small tables like large ones.
+
+    It broadcasts nothing, merges no partitions, and has stored tables outgrow theirs.
+    """
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "4")
+    session.conf.set(store.PARTITIONS_SETTING, "1")
+    session.conf.set(store.PARTITION_BYTES_SETTING, "16000")
     return session
 
 

@@ -12,7 +12,7 @@ from quotewright.errors import InputError, OutputError
 from quotewright.jobs import audit, growing_report, risk_runs, snapshot
 from quotewright.jobs.history_report import COSTS, MANUFACTURING, SALES, SECTIONS, HistoryReport
 from quotewright.plans.requests import part_keys
-from quotewright.sources import files
+from quotewright.sources import files, store
 from quotewright.sources.literals import no_rows
 from quotewright.worksheets import output_steps
 from tests.builders import Shop
@@ -145,6 +145,24 @@ def test_a_batch_adds_only_uncovered_parts_and_only_once(spark, tmp_path):
     ]
 
 
+def test_the_files_of_a_growing_report_do_not_pile_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MERGED_FOLDERS", 2)
+    session, shop = spark.newSession(), Shop()
+    session.conf.set(store.PARTITIONS_SETTING, "1")
+    session.conf.set(store.KEPT_VERSIONS_SETTING, "2")
+    for number in range(5):
+        shop.request(f"P{number}").job(f"P{number}", number)
+    erp, report, sizes = shop.erp(session), growing_report.open_report(session, str(tmp_path)), []
+    for number in range(5):
+        lines = erp.rfq.where(f"part_number = 'P{number}'")
+        growing_report.append_batch(report, erp, lines, number)
+        manifests = [path.read_text().count("\n") for path in tmp_path.glob("_versions/*.json")]
+        sizes.append((len(list(tmp_path.rglob("*.parquet"))), sum(manifests)))
+    assert sizes[4][0] <= sizes[2][0] and sizes[4][1] == sizes[2][1]
+    assert len(report.read(MANUFACTURING.name).inputFiles()) == 1
+    assert rows_of(report.read(MANUFACTURING.name), "Labor") == [(number,) for number in range(5)]
+
+
 def test_a_bad_or_incomplete_load_leaves_the_earlier_snapshot(spark, tmp_path, monkeypatch):
     folder = str(tmp_path)
     with pytest.raises(InputError):

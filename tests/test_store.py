@@ -1,5 +1,6 @@
 """Stored tables change all together or not at all."""
 
+import json
 from datetime import datetime
 from pathlib import Path
 from urllib.parse import urlparse
@@ -9,7 +10,14 @@ import pytest
 from quotewright.errors import OutputError
 from quotewright.operators import merges
 from quotewright.sources.literals import literal_rows
-from quotewright.sources.store import Store, Table
+from quotewright.sources.store import (
+    KEPT_VERSIONS_SETTING,
+    MERGED_FOLDERS,
+    PARTITION_BYTES_SETTING,
+    PARTITIONS_SETTING,
+    Store,
+    Table,
+)
 from tests.comparison import rows_of
 
 SCHEMA = "name string, figure bigint"
@@ -26,6 +34,21 @@ def rows(spark):
     return lambda **figures: literal_rows(spark, list(figures.items()), SCHEMA)
 
 
+def configured(spark, values):
+    session = spark.newSession()
+    for key, value in values.items():
+        session.conf.set(key, str(value))
+    return session
+
+
+def numbered(spark, start, stop, figure="xxhash64(id)"):
+    return spark.range(start, stop).selectExpr("string(id) AS name", f"{figure} AS figure")
+
+
+def sizes_of(rows):
+    return {uri: Path(urlparse(uri).path).stat().st_size for uri in rows.inputFiles()}
+
+
 def test_a_failed_commit_leaves_every_table_as_it_was(reopen, rows):
     store = reopen()
     with store.commit(run=1):
@@ -134,3 +157,69 @@ def test_later_runs_keep_the_cut_off_of_the_first(reopen):
 def test_writing_needs_a_commit(reopen, rows):
     with pytest.raises(RuntimeError, match="commit"):
         reopen().append("log", rows(a=1))
+
+
+def test_the_bytes_written_for_a_few_keys_do_not_grow_with_the_table(spark, tmp_path):
+    session = configured(spark, {PARTITIONS_SETTING: 1, PARTITION_BYTES_SETTING: 50_000})
+    for size in (40_000, 320_000):
+        store = Store(session, str(tmp_path / str(size)), TABLES)
+        with store.commit():
+            before = sizes_of(store.replace("keyed", numbered(session, 0, size)))
+        assert store.unused_folders() == [] and sum(before.values()) > 10 * size
+        with store.commit():
+            merges.upsert(store, "keyed", numbered(session, 0, 5, figure="0L"))
+        after = sizes_of(store.read("keyed"))
+        assert 0 < sum(after[uri] for uri in after.keys() - before.keys()) < 5 * 55_000
+        counts = store.read("keyed").selectExpr("count(*)", "count_if(figure = 0)")
+        assert rows_of(counts) == [(size, 5)]
+
+
+def test_folders_from_before_a_doubling_are_found_and_divided(spark, tmp_path):
+    session = configured(spark, {PARTITIONS_SETTING: 3})
+    store = Store(session, str(tmp_path), TABLES)
+    with store.commit():
+        store.replace("keyed", numbered(session, 0, 9000, figure="1L"))
+    session.conf.set(PARTITION_BYTES_SETTING, "8000")
+    for start, stop in ((0, 1), (0, 4), (8990, 9010)):
+        with store.commit():
+            merges.accumulate(store, "keyed", numbered(session, start, stop, figure="1L"))
+    assert len(store.read("keyed").inputFiles()) >= 6
+    totals = store.read("keyed").selectExpr("count(*)", "count(DISTINCT name)", "sum(figure)")
+    assert rows_of(totals) == [(9010, 9010, 9025)]
+
+
+def test_a_long_run_merges_its_appends_and_removes_only_its_own_old_files(spark, tmp_path):
+    session = configured(spark, {KEPT_VERSIONS_SETTING: 3})
+
+    def append(store, number):
+        with store.commit():
+            store.append("log", numbered(session, number, number + 1).coalesce(1))
+        return store.read("log")
+
+    of_an_earlier_run = append(Store(session, str(tmp_path), TABLES), 0)
+    store, overtaken = (Store(session, str(tmp_path), TABLES) for _ in range(2))
+    views = [append(store, number) for number in range(1, 3 * MERGED_FOLDERS)]
+    assert max(len(view.inputFiles()) for view in views) < MERGED_FOLDERS
+    assert [view.count() for view in (of_an_earlier_run, *views[-3:])] == [1, 22, 23, 24]
+    assert len(list((tmp_path / "log").iterdir())) <= 1 + MERGED_FOLDERS + 3
+    assert len(list((tmp_path / "_versions").glob("*.json"))) == 1 + 3
+    (folder,), (version,) = store.unused_folders(3), store.old_versions(3)
+    assert folder in of_an_earlier_run.inputFiles()[0] and version.endswith("01.json")
+    with pytest.raises(OutputError, match="Another run"):
+        append(overtaken, -1)
+
+
+def test_a_store_of_version_0_2_is_taken_over(spark, tmp_path):
+    store = Store(spark, str(tmp_path), TABLES)
+    with store.commit():
+        for name in TABLES:
+            store.replace(name, numbered(spark, 0, 50, figure="1L"))
+    state = json.loads((tmp_path / "_versions" / "0000000001.json").read_text())
+    folders = {name: [entry[:2] for entry in listed] for name, listed in state["folders"].items()}
+    older = state | {"partitions": 8, "folders": folders}
+    (tmp_path / "_versions" / "0000000002.json").write_text(json.dumps(older))
+    store = Store(spark, str(tmp_path), TABLES)
+    with store.commit():
+        merges.accumulate(store, "keyed", numbered(spark, 49, 51, figure="1L"))
+    assert rows_of(store.read("keyed").groupBy("figure").count()) == [(1, 50), (2, 1)]
+    assert store.read("log").count() == 50
