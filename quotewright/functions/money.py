@@ -40,6 +40,13 @@ def exact_mean(value: Expression) -> Column:
     return ratio(F.sum(value), F.count(value))
 
 
+def array_sum(amounts: Expression) -> Column:
+    """The sum of an array of amounts without nulls, to six places; 0 if it is empty."""
+    return F.aggregate(
+        as_column(amounts), F.lit(0).cast(_WIDEST), lambda total, one: (total + one).cast(_WIDEST)
+    )
+
+
 def round_money(amount: Expression) -> Column:
     """An amount to whole cents."""
     return as_column(amount).cast("decimal(28,2)")

@@ -1,16 +1,22 @@
 """Copying the ERP tables into a cleaned snapshot, so that analyses leave the live system alone."""
 
-from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quotewright.errors import InputError, OutputError
+from quotewright.operators import merges
 from quotewright.session import map_concurrently
 from quotewright.sources import jdbc
 from quotewright.sources.erp import Erp
 from quotewright.sources.literals import literal_rows
-from quotewright.sources.schemas import ERP_TABLES, PART_TABLES, conform, stored_schema
+from quotewright.sources.schemas import (
+    DEPENDENT_TABLES,
+    ERP_TABLES,
+    PART_TABLES,
+    conform,
+    stored_schema,
+)
 from quotewright.sources.scratch import scratch_path
 from quotewright.sources.store import Store, Table
 
@@ -34,8 +40,18 @@ JOIN_KEYS = {
     "sorels": ("fsono", "fenumber"),
 }
 
+# The column by which the rows of some parts are found: the part, or its jobs' and orders' numbers.
+LOOKUP_KEYS = {
+    **dict.fromkeys(PART_TABLES, "fpartno"),
+    **{table: link[0] for table, (_, link) in DEPENDENT_TABLES.items()},
+}
+
 TABLES = {
-    **{table: Table(stored_schema(table)) for table in ERP_TABLES},
+    **{
+        table: Table(stored_schema(table), together=key, order=(key,))
+        for table, key in LOOKUP_KEYS.items()
+    },
+    "inboms": Table(stored_schema("inboms")),
     "control_totals": Table(
         "table_name string, row_count bigint, distinct_keys bigint, control_total decimal(28,5)"
     ),
@@ -72,10 +88,7 @@ def load_snapshot(source: Erp, folder: str) -> DataFrame:
     snapshot = Store(source.spark, folder, TABLES)
 
     def copy(table: str) -> tuple:
-        rows = conform(table, source.stored(table), rename=False)
-        # In sorted files, a search for some parts skips the pages of all others.
-        ordered = rows.sortWithinPartitions("fpartno") if table in PART_TABLES else rows
-        copied = snapshot.replace(table, ordered)
+        copied = snapshot.replace(table, conform(table, source.stored(table), rename=False))
         totals = control_totals(table, copied).first()
         if totals.row_count != (expected := source.stored(table).count()):
             raise OutputError(f"Copied {totals.row_count} rows of {table}, but it has {expected}")
@@ -88,15 +101,26 @@ def load_snapshot(source: Erp, folder: str) -> DataFrame:
 
 
 def open_snapshot(spark: SparkSession, folder: str) -> Erp:
-    """The newest published snapshot, as input for the analyses."""
+    """The newest published snapshot, as input for the analyses.
+
+    Asked for some parts, it reads only their partitions of the items, jobs and order lines. The job
+    and order numbers found there then pick the partitions of the costs, headers and releases.
+    """
     snapshot = Store(spark, folder)
-    whole = Erp.from_frames(spark, **{table: snapshot.read(table) for table in ERP_TABLES})
+    whole = Erp.from_frames(spark).with_readers({t: partial(snapshot.read, t) for t in ERP_TABLES})
+
+    def select_parts(parts: DataFrame) -> Erp:
+        def fetch(table: str) -> DataFrame:
+            key = LOOKUP_KEYS[table]
+            if table in PART_TABLES:
+                return merges.fetch(snapshot, table, parts.toDF(key))
+            owner, _ = DEPENDENT_TABLES[table]
+            return merges.fetch(snapshot, table, selected.stored(owner).select(key))
 
-    def open_for_parts(table: str, parts: Sequence[str]) -> DataFrame:
-        rows = whole.stored(table)
-        return rows.where(F.col("fpartno").isin(*parts)) if table in PART_TABLES else rows
+        selected = whole.with_readers({table: partial(fetch, table) for table in LOOKUP_KEYS})
+        return selected
 
-    return Erp(spark, whole.stored, open_for_parts)
+    return Erp(spark, whole.stored, select_parts)
 
 
 def register_bucketed(source: Erp, database: str, buckets: int) -> Erp:

@@ -66,15 +66,6 @@ def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return restrict(rows, keys) if worthwhile else rows
 
 
-def shared(rows: DataFrame) -> DataFrame:
-    """The rows behind one even shuffle, which several uses in a plan read instead of remaking them.
-
-    Spark reuses a shuffle only if all uses leave it the same columns; hashing them all sees to
-    that. A use must not start with a filter, which would be pushed below it.
-    """
-    return rows.repartition(*rows.columns)
-
-
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -13,7 +13,7 @@ from quotewright.operators.joins import lookup, narrow, restrict
 from quotewright.operators.ranking import top_per_group
 from quotewright.operators.sliced_window import next_values, over_groups
 from quotewright.plans import facts
-from quotewright.plans.requests import parts_or_requested
+from quotewright.plans.requests import scoped
 from quotewright.settings import Lookback, TrimRule
 from quotewright.sources.erp import Erp
 
@@ -99,7 +99,7 @@ def average_cost(
     rule: TrimRule = TrimRule(),
 ) -> DataFrame:
     """Each item of the parts with its standard cost and its actual average, if it has one."""
-    return items_with_average(erp, parts_or_requested(erp, parts), lookback, rule).selectExpr(
+    return items_with_average(*scoped(erp, parts), lookback, rule).selectExpr(
         "part_number AS PartNumber",
         "revision AS Revision",
         "description AS Description",

@@ -1,7 +1,7 @@
 """Listings of past jobs and sales.
 
 Where a function takes ``parts``, it is a table of distinct normalized ``part_number`` values and
-defaults to the parts on the RFQ.
+defaults to the parts on the RFQ. A database or a snapshot is asked for their rows only.
 """
 
 from datetime import datetime, timedelta
@@ -14,7 +14,7 @@ from quotewright.functions.dates import local_time
 from quotewright.functions.money import extended_value, unit_cost, unit_price
 from quotewright.operators.joins import narrow, prefilter
 from quotewright.plans import facts
-from quotewright.plans.requests import parts_or_requested
+from quotewright.plans.requests import scoped
 from quotewright.settings import DEFAULT_AS_OF, Lookback
 from quotewright.sources.erp import Erp
 
@@ -48,7 +48,8 @@ def manufacturing_history(
     A job without booked costs is listed too. Its total is null, as is that of a job with a single
     unknown bucket: a partial sum would pass for a cheap job.
     """
-    jobs = narrow(facts.builds(erp, lookback.start), parts_or_requested(erp, parts))
+    erp, parts = scoped(erp, parts)
+    jobs = narrow(facts.builds(erp, lookback.start), parts)
     return facts.with_costs(erp, jobs).select(
         *exprs(*_JOB_COLUMNS, "released_at AS ReleaseDate"),
         *exprs(*_SHOP_COSTS, "subcontract AS Subcontract", "other AS Other"),
@@ -61,26 +62,23 @@ def sales_history(
     erp: Erp, parts: DataFrame | None = None, lookback: Lookback = Lookback()
 ) -> DataFrame:
     """The parts' order lines within the look-back, with customer, value and price per unit."""
-    return facts.sales(erp, parts=parts_or_requested(erp, parts), since=lookback.start).select(
+    erp, parts = scoped(erp, parts)
+    return facts.sales(erp, parts=parts, since=lookback.start).select(
         *exprs(*_ORDER_COLUMNS, "revision AS Revision", *_LINE_COLUMNS),
         unit_price("amount", "quantity").alias("UnitPrice"),
         *exprs("amount AS TotalValue", "ordered_at AS OrderDate"),
     )
 
 
-def count_builds(erp: Erp, parts: DataFrame, lookback: Lookback = Lookback()) -> DataFrame:
-    """``Builds`` per part and revision, the null revision included. Other parts may appear too."""
-    jobs = prefilter(facts.builds(erp, lookback.start), parts)
-    return jobs.groupBy("part_number", "revision").agg(F.expr("count(*) AS Builds"))
-
-
 def builds_by_revision(
     erp: Erp, parts: DataFrame | None = None, lookback: Lookback = Lookback()
 ) -> DataFrame:
     """How many jobs made each revision of the parts. The total includes jobs of no revision."""
-    parts = parts_or_requested(erp, parts)
+    erp, parts = scoped(erp, parts)
     return (
-        count_builds(erp, parts, lookback)
+        prefilter(facts.builds(erp, lookback.start), parts)
+        .groupBy("part_number", "revision")
+        .agg(F.expr("count(*) AS Builds"))
         .withColumn("TotalBuilds", F.sum("Builds").over(Window.partitionBy("part_number")))
         .join(parts, "part_number", "left_semi")
         .where("revision IS NOT NULL")

@@ -10,7 +10,7 @@ from quotewright.operators.joins import exclude, lookup, prefilter, restrict, un
 from quotewright.operators.ranking import first_per_group
 from quotewright.operators.similarity import most_similar_set, nearest_within_one_edit
 from quotewright.plans import facts
-from quotewright.plans.requests import part_keys, parts_or_requested
+from quotewright.plans.requests import part_keys, scoped
 from quotewright.settings import Lookback
 from quotewright.sources.erp import Erp
 
@@ -29,7 +29,7 @@ def part_match(erp: Erp, parts: DataFrame | None = None) -> DataFrame:
     The order line may be of any revision, and its columns are null for a part never ordered. Parts
     that the item master lacks give no row.
     """
-    parts = parts_or_requested(erp, parts)
+    erp, parts = scoped(erp, parts)
     latest = latest_order_lines(prefilter(erp.order_lines, parts))
     ordered = latest.withColumnRenamed("revision", "ordered_revision")
     return lookup(restrict(erp.items, parts), ordered, ["part_number"]).selectExpr(

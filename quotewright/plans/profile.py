@@ -1,7 +1,6 @@
 """The part profile: all that an estimator wants to know about a requested part, in one row.
 
-Each source is reduced to one row per part before anything is joined, so nothing fans out and the
-final joins find their inputs already partitioned by part.
+``part_facts`` gathers what the ERP holds on each part. Here that becomes prices, margins and risks.
 """
 
 from collections.abc import Sequence
@@ -11,25 +10,15 @@ from pyspark.sql import functions as F
 
 from quotewright.functions import money
 from quotewright.functions.columns import exprs, or_zero
-from quotewright.functions.dates import day_of
 from quotewright.functions.risk import annual_revenue_risk, potential_revenue_risk
-from quotewright.operators.joins import lookup, narrow, restrict, shared
+from quotewright.operators.joins import restrict
 from quotewright.operators.ranking import top_per_group
 from quotewright.plans import facts
-from quotewright.plans.average_cost import (
-    is_eligible,
-    items_with_average,
-    newest_jobs,
-    trimmed_averages,
-)
-from quotewright.plans.history import count_builds
-from quotewright.plans.requests import first_requests, named_parts, parts_or_requested
+from quotewright.plans.part_facts import RECENT_SALES, part_facts, quoted_sale
+from quotewright.plans.requests import first_requests, named_parts, scoped
 from quotewright.settings import DEFAULT_REVISION, Lookback, TrimRule
 from quotewright.sources.erp import Erp
 
-# A quoting price must come from one of a part's this many newest sales.
-RECENT_SALES = 5
-
 NESTED_COLUMNS = ("BuildsByRevision", "RecentSalesOrders", "AnnualRevenue")
 
 _MARGIN_METRICS = """PartNumber CurrentRevision RFQQty RecentUnitPrice PotentialRevenue
@@ -46,19 +35,11 @@ def newest_sales(sold: DataFrame) -> DataFrame:
     ``IsPriceBasis`` marks the newest of them that was not free. It sets the quoting price.
     """
     newest_first = [F.desc("ordered_at"), F.desc("order_no"), "order_line"]
-    units, value = money.whole_units("quantity"), or_zero("amount")
+    shown = quoted_sale("ordered_at", "order_no", "quantity", "amount")
     first_priced = "min(if(UnitPrice > 0, Position, NULL)) OVER (PARTITION BY part_number)"
     return (
         top_per_group(sold, ["part_number"], newest_first, RECENT_SALES, "Position")
-        .select(
-            "part_number",
-            "Position",
-            day_of("ordered_at").alias("OrderDate"),
-            units.alias("Qty"),
-            F.expr("order_no AS SONumber"),
-            value.alias("TotalValue"),
-            money.quoted_price(value, units).alias("UnitPrice"),
-        )
+        .select("part_number", "Position", *shown)
         .selectExpr("*", f"Position <=> {first_priced} AS IsPriceBasis")
     )
 
@@ -67,7 +48,8 @@ def recent_sales(
     erp: Erp, parts: DataFrame | None = None, lookback: Lookback = Lookback()
 ) -> DataFrame:
     """The five newest sales of each part, marking the one that sets its quoting price."""
-    sold = facts.sales(erp, parts=parts_or_requested(erp, parts), since=lookback.start)
+    erp, parts = scoped(erp, parts)
+    sold = facts.sales(erp, parts=parts, since=lookback.start)
     return newest_sales(sold).withColumnRenamed("part_number", "PartNumber")
 
 
@@ -75,40 +57,28 @@ def annual_revenue(
     erp: Erp, parts: DataFrame | None = None, lookback: Lookback = Lookback()
 ) -> DataFrame:
     """Each part's revenue in every calendar year of the look-back; 0 for a year without sales."""
-    parts = parts_or_requested(erp, parts)
-    totals = _sales_totals(facts.sales(erp, parts=parts, since=lookback.start), lookback)
+    erp, parts = scoped(erp, parts)
+    yearly = (
+        f"sum(amount) FILTER (WHERE year(ordered_at) = {year}) AS revenue_{year}"
+        for year in lookback.calendar_years
+    )
+    sold = facts.sales(erp, parts=parts, since=lookback.start)
+    totals = sold.groupBy("part_number").agg(*exprs(*yearly))
     return parts.join(totals, "part_number", "left").select(
         F.expr("part_number AS PartNumber"),
         F.explode(_revenue_by_year(lookback)).alias("Year", "Revenue"),
     )
 
 
-def part_costs(items: DataFrame) -> DataFrame:
-    """Per part, its items' average costs and its first known standard cost.
-
-    The averages come as ``cost_total`` and ``cost_count``, so their mean can be used unrounded.
-    """
-    return items.groupBy("part_number").agg(
-        *exprs(
-            "sum(average_cost) AS cost_total",
-            "count(average_cost) AS cost_count",
-            """min_by(standard_cost, struct(revision, facility, standard_cost))
-                FILTER (WHERE standard_cost IS NOT NULL) AS first_standard_cost""",
-        )
-    )
-
-
 def price_book(
     erp: Erp, parts: DataFrame | None = None, lookback: Lookback = Lookback()
 ) -> DataFrame:
-    """The profile's ``unit_price``, ``unit_cost`` and ``margin`` of every part that has any.
+    """The profile's ``unit_price``, ``unit_cost`` and ``margin`` of the parts; 0 where unknown.
 
-    Without ``parts`` it covers all parts, whether requested or not.
+    Without ``parts`` it covers all that the ERP knows, whether requested or not.
     """
-    basis = newest_sales(facts.sales(erp, parts=parts, since=lookback.start)).where("IsPriceBasis")
-    price = or_zero("UnitPrice")
-    costs = part_costs(items_with_average(erp, parts, lookback))
-    return basis.join(costs, "part_number", "full").select(
+    price = or_zero("basis.UnitPrice")
+    return part_facts(erp, parts, lookback).select(
         "part_number",
         price.alias("unit_price"),
         _mean_cost().alias("unit_cost"),
@@ -125,7 +95,7 @@ def part_profiles(
     map of revenue by year. The last column, ``SalesLines``, counts all sales in the look-back.
     """
     requests = first_requests(erp.require("rfq", *facts.HISTORY_TABLES).rfq)
-    return _profiles(erp, requests.select("part_number"), requests, lookback, rule)
+    return _profiles(erp, requests, lookback, rule)
 
 
 def part_summary(profiles: DataFrame) -> DataFrame:
@@ -151,8 +121,7 @@ def look_up_profiles(
     if rfq is not None:
         quoted = first_requests(restrict(rfq, parts)).select(*requests.columns)
         requests = quoted.unionByName(requests.join(quoted, "part_number", "left_anti"))
-    source = erp.for_parts(parts).require(*facts.HISTORY_TABLES)
-    return _profiles(source, parts, requests, lookback, rule)
+    return _profiles(erp, requests, lookback, rule)
 
 
 def margin_metrics(
@@ -163,14 +132,7 @@ def margin_metrics(
     The margins are null for a part without a costed job. A part without a price counts with 0.
     """
     requests = first_requests(erp.require("rfq", *facts.HISTORY_TABLES).rfq)
-    parts = requests.select("part_number")
-    basis = (
-        newest_sales(facts.sales(erp, parts=parts, since=lookback.start))
-        .where("IsPriceBasis")
-        .selectExpr("part_number", "UnitPrice AS basis_price", "TotalValue AS basis_value")
-    )
-    priced = requests.join(basis, "part_number", "left")
-    gathered = _with_job_costs(priced, *_job_costs(erp, parts, lookback, rule))
+    gathered = part_facts(erp, requests, lookback, rule)
     return gathered.withColumns(_quote_columns() | _margin_columns()).selectExpr(*_MARGIN_METRICS)
 
 
@@ -182,9 +144,7 @@ def margin_profiles(
     Here the recent sales are listed with their value rather than their price.
     """
     requests = first_requests(erp.require("rfq", *facts.HISTORY_TABLES).rfq)
-    parts = requests.select("part_number")
-    last_costs, items = _job_costs(erp, parts, lookback, rule)
-    gathered = _with_job_costs(_gathered(erp, parts, requests, items, lookback), last_costs, items)
+    gathered = part_facts(erp, requests, lookback, rule)
     own = {"AvgCostAllRevs": _mean_cost(), "RecentSalesOrders": _sales_without("UnitPrice")}
     columns = _profile_columns(lookback) | _margin_columns() | own
     return gathered.withColumns(columns).selectExpr(*_MARGIN_PROFILE)
@@ -210,63 +170,14 @@ def margin_metrics_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return margin_metrics(Erp.from_folder(spark, data_dir))
 
 
-def _profiles(
-    erp: Erp, parts: DataFrame, requests: DataFrame, lookback: Lookback, rule: TrimRule
-) -> DataFrame:
-    """``requests`` has one row for each of the ``parts``, with its revision and quantity."""
-    items = items_with_average(erp, parts, lookback, rule)
+def _profiles(erp: Erp, requests: DataFrame, lookback: Lookback, rule: TrimRule) -> DataFrame:
+    """``requests`` has one row for each part, with its revision and quantity."""
     columns = (column.alias(name) for name, column in _profile_columns(lookback).items())
-    return _gathered(erp, parts, requests, items, lookback).select(*columns)
-
-
-def _gathered(
-    erp: Erp, parts: DataFrame, requests: DataFrame, items: DataFrame, lookback: Lookback
-) -> DataFrame:
-    sold = facts.sales(erp, parts=parts, since=lookback.start)
-    # Totals and newest sales each shrink before their shuffle, but share one run of the joins.
-    sold = shared(
-        sold.selectExpr("part_number", *facts.ORDER_LINE_KEY, "ordered_at", "quantity", "amount")
-    )
-    for per_part in (
-        _build_totals(count_builds(erp, parts, lookback)),
-        _sales_totals(sold, lookback),
-        _sales_lists(newest_sales(sold)),
-        part_costs(items),
-    ):
-        requests = requests.join(per_part, "part_number", "left")
-    return requests
-
-
-def _job_costs(
-    erp: Erp, parts: DataFrame, lookback: Lookback, rule: TrimRule
-) -> tuple[DataFrame, DataFrame]:
-    """Each part's ``last_cost``, and its items with averages, from one join of jobs and costs."""
-    jobs = narrow(facts.builds(erp, lookback.start).where("quantity <> 0"), parts)
-    kinds = {"eligible": is_eligible(lookback.start), "complete": F.isnotnull("total_cost")}
-    costed = facts.with_costs(erp, jobs, "inner").withColumns(kinds)
-    shortlist = shared(
-        newest_jobs(costed, rule.newest, apart=list(kinds))
-        .withColumn("unit_cost", money.unit_cost())
-        .selectExpr("part_number", "revision", "job_no", "released_at", "unit_cost", *kinds)
-    )
-    last = newest_jobs(shortlist, 1, preferring="complete")
-    sample = newest_jobs(shortlist, rule.newest, preferring="eligible").where("eligible")
-    averages = trimmed_averages(sample, rule)
-    return (
-        last.selectExpr("part_number", "unit_cost AS last_cost"),
-        lookup(restrict(erp.items, parts), averages, ["part_number", "revision"]),
-    )
-
-
-def _with_job_costs(requests: DataFrame, last_costs: DataFrame, items: DataFrame) -> DataFrame:
-    current = items.selectExpr("part_number", "revision AS CurrentRevision", "average_cost")
-    return requests.join(last_costs, "part_number", "left").join(
-        current.distinct(), ["part_number", "CurrentRevision"], "left"
-    )
+    return part_facts(erp, requests, lookback, rule).select(*columns)
 
 
 def _quote_columns() -> dict[str, Column]:
-    price = or_zero("basis_price")
+    price = or_zero("basis.UnitPrice")
     return {
         "PartNumber": F.col("part_number"),
         "RecentUnitPrice": price,
@@ -280,14 +191,14 @@ def _profile_columns(lookback: Lookback) -> dict[str, Column]:
     return {
         "PartNumber": quote["PartNumber"],
         "CurrentRevision": F.col("CurrentRevision"),
-        "TotalBuilds": or_zero("total_builds"),
-        "BuildsByRevision": F.expr("map_from_entries(coalesce(revision_builds, array()))"),
+        "TotalBuilds": F.col("total_builds"),
+        "BuildsByRevision": F.map_from_entries("revision_builds"),
         "RecentSalesOrders": _sales_without("TotalValue"),
         "AnnualRevenue": _revenue_by_year(lookback),
         "AvgAnnualRevenue": money.ratio(revenue, F.lit(years), places=2),
         "RFQQty": F.col("RFQQty"),
-        "RecentSOQty": or_zero("basis_units"),
-        "RecentSODate": F.col("basis_date"),
+        "RecentSOQty": or_zero("basis.Qty"),
+        "RecentSODate": F.col("basis.OrderDate"),
         "RecentUnitPrice": quote["RecentUnitPrice"],
         "SQLCost": _mean_cost(),
         "recentSTDcost": money.round_money(or_zero("first_standard_cost")),
@@ -295,53 +206,24 @@ def _profile_columns(lookback: Lookback) -> dict[str, Column]:
         "estimatedmargin": _estimated_margin(quote["RecentUnitPrice"]),
         "RiskByPotential": potential_revenue_risk(quote["PotentialRevenue"]),
         "RiskByAvgAnnual": annual_revenue_risk(revenue, years),
-        "SalesLines": or_zero("sales_lines"),
+        "SalesLines": F.col("sales_lines"),
     }
 
 
 def _margin_columns() -> dict[str, Column]:
-    unit_margin = (or_zero("basis_price") - F.col("last_cost")).cast("decimal(28,6)")
+    unit_margin = (or_zero("basis.UnitPrice") - F.col("last_cost")).cast("decimal(28,6)")
+    current = "get(filter(item_averages, entry -> entry.revision = CurrentRevision), 0)"
     return {
-        "AvgCostCurrentRev": F.col("average_cost"),
+        "AvgCostCurrentRev": F.expr(f"{current}.average_cost"),
         "RecentUnitCost": F.col("last_cost"),
-        "RecentTotalValue": or_zero("basis_value"),
+        "RecentTotalValue": or_zero("basis.TotalValue"),
         "UnitMargin": unit_margin,
         "TotalMargin": money.extended_value("RFQQty", unit_margin),
     }
 
 
 def _sales_without(field: str) -> Column:
-    return F.transform(F.expr("coalesce(sales_list, array())"), lambda sale: sale.dropFields(field))
-
-
-def _build_totals(counts: DataFrame) -> DataFrame:
-    """The list holds one entry per revision, however many jobs there were."""
-    entries = "collect_list(struct(revision, Builds)) FILTER (WHERE revision IS NOT NULL)"
-    return counts.groupBy("part_number").agg(
-        *exprs("sum(Builds) AS total_builds", f"sort_array({entries}) AS revision_builds")
-    )
-
-
-def _sales_totals(sold: DataFrame, lookback: Lookback) -> DataFrame:
-    yearly = (
-        f"sum(amount) FILTER (WHERE year(ordered_at) = {year}) AS revenue_{year}"
-        for year in lookback.calendar_years
-    )
-    return sold.groupBy("part_number").agg(*exprs("count(*) AS sales_lines", *yearly))
-
-
-def _sales_lists(newest: DataFrame) -> DataFrame:
-    """The list holds at most ``RECENT_SALES`` entries."""
-    entry = "struct(Position, struct(OrderDate, Qty, SONumber, UnitPrice, TotalValue) AS sale)"
-    return newest.groupBy("part_number").agg(
-        *exprs(
-            f"sort_array(collect_list({entry})).sale AS sales_list",
-            "max(Qty) FILTER (WHERE IsPriceBasis) AS basis_units",
-            "max(OrderDate) FILTER (WHERE IsPriceBasis) AS basis_date",
-            "max(UnitPrice) FILTER (WHERE IsPriceBasis) AS basis_price",
-            "max(TotalValue) FILTER (WHERE IsPriceBasis) AS basis_value",
-        )
-    )
+    return F.transform("sales_list", lambda sale: sale.dropFields(field))
 
 
 def _revenue_by_year(lookback: Lookback) -> Column:
@@ -352,10 +234,17 @@ def _revenue_by_year(lookback: Lookback) -> Column:
     return F.expr(f"map({', '.join(entries)})")
 
 
+def _item_costs() -> tuple[Column, Column]:
+    """The sum and the number of the average costs of a part's items, for an unrounded mean."""
+    total = money.array_sum("transform(item_averages, entry -> entry.average_cost * entry.items)")
+    return total, F.expr("aggregate(item_averages.items, 0L, (count, items) -> count + items)")
+
+
 def _mean_cost() -> Column:
-    return or_zero(money.ratio("cost_total", "cost_count", places=2))
+    return or_zero(money.ratio(*_item_costs(), places=2))
 
 
 def _estimated_margin(price: Column) -> Column:
     # Scaling the price up by the count, instead of the cost down, leaves the mean unrounded.
-    return money.margin(or_zero("cost_total"), price * F.expr("greatest(cost_count, 1)"))
+    total, count = _item_costs()
+    return money.margin(total, price * F.greatest(count, F.lit(1)))

@@ -15,7 +15,7 @@ from quotewright.operators.median import exact_median
 from quotewright.operators.sliced_window import over_groups, running_sum
 from quotewright.plans import facts
 from quotewright.plans.profile import part_profiles, price_book
-from quotewright.plans.requests import lines_with_part, part_keys, parts_or_requested
+from quotewright.plans.requests import lines_with_part, part_keys, scoped
 from quotewright.settings import Lookback
 from quotewright.sources.erp import Erp
 from quotewright.sources.literals import literal_rows
@@ -188,7 +188,8 @@ def quantity_price_breaks(
     bands: Sequence[int] = QUANTITY_BANDS,
 ) -> DataFrame:
     """The lowest, median and highest price that each part fetched in each band of order sizes."""
-    sold = facts.sales(erp, parts=parts_or_requested(erp, parts), since=lookback.start)
+    erp, parts = scoped(erp, parts)
+    sold = facts.sales(erp, parts=parts, since=lookback.start)
     reached = (f"if(quantity >= {band:d}, {band:d}, NULL)" for band in sorted(bands, reverse=True))
     banded = facts.priced(sold).withColumn("band_from", F.coalesce(*exprs(*reached)))
     return exact_median(banded, ["part_number", "band_from"], "price").selectExpr(

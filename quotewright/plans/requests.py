@@ -29,6 +29,12 @@ def parts_or_requested(erp: Erp, parts: DataFrame | None) -> DataFrame:
     return part_keys(erp.rfq) if parts is None else parts.select("part_number")
 
 
+def scoped(erp: Erp, parts: DataFrame | None) -> tuple[Erp, DataFrame]:
+    """The source asked for just ``parts_or_requested``, and those parts."""
+    parts = parts_or_requested(erp, parts)
+    return erp.for_parts(parts), parts
+
+
 def named_parts(spark: SparkSession, part_numbers: Sequence[str]) -> DataFrame:
     """Part keys from numbers that a person typed. They are data, so quotes need no escaping."""
     typed = F.explode(F.lit(list(part_numbers)).cast("array<string>")).alias("typed")

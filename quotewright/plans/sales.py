@@ -12,7 +12,7 @@ from quotewright.functions.money import ratio
 from quotewright.operators.asof import asof_join
 from quotewright.operators.sliced_window import group_sum, over_large_groups, running_sum
 from quotewright.plans import facts
-from quotewright.plans.requests import parts_or_requested
+from quotewright.plans.requests import scoped
 from quotewright.settings import DEFAULT_AS_OF, Lookback
 from quotewright.sources.erp import Erp
 
@@ -24,7 +24,8 @@ def customer_part_sales(
 
     A customer's name is spelled in several ways over time; the one on the newest order is shown.
     """
-    sold = facts.sales(erp, parts=parts_or_requested(erp, parts), since=lookback.start)
+    erp, parts = scoped(erp, parts)
+    sold = facts.sales(erp, parts=parts, since=lookback.start)
     per_order = (
         sold.where("customer_no IS NOT NULL")
         .groupBy("part_number", "customer_no", "order_no", "ordered_at", "customer_name")

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from functools import cached_property, partial
+from threading import Lock
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +13,8 @@ from quotewright.errors import InputError
 from quotewright.session import map_concurrently
 from quotewright.sources import jdbc
 from quotewright.sources.files import child
-from quotewright.sources.schemas import DEPENDENT_TABLES, PART_TABLES, check_columns, conform
-
-# Up to this many part numbers are sent to a source that can look them up.
-MAX_PUSHED_PARTS = 20_000
-
-PartReader = Callable[[str, Sequence[str]], DataFrame]
-"""Opens a table with at least all its rows that concern the given normalized part numbers."""
+from quotewright.sources.schemas import DEPENDENT_TABLES, check_columns, conform
+from quotewright.sources.scratch import materialize
 
 
 def table_path(folder: str, table: str) -> str:
@@ -30,19 +26,21 @@ class Erp:
     """The ERP tables, their change feeds and the RFQs, each opened and checked on first use.
 
     The properties return the tables ready for analysis: plain column names, declared types and
-    normalized codes. ``stored`` returns a table the way the source holds it.
+    normalized codes. ``stored`` returns a table the way the source holds it. A source that can
+    look up parts supplies ``select_parts``, which does the work of ``for_parts``.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         open_table: Callable[[str], DataFrame],
-        open_for_parts: PartReader | None = None,
+        select_parts: Callable[[DataFrame], Erp] | None = None,
     ):
         self.spark = spark
-        self._open_for_parts = open_for_parts
+        self._select_parts = select_parts
         self._open_table = open_table
         self._opened: dict[str, DataFrame] = {}
+        self._opening: dict[str, Lock] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Erp:
@@ -57,7 +55,11 @@ class Erp:
     @classmethod
     def from_database(cls, spark: SparkSession) -> Erp:
         """Tables of the relational database that the session's settings name."""
-        return cls(spark, partial(jdbc.read_table, spark), partial(jdbc.read_part_rows, spark))
+
+        def select_parts(parts: DataFrame) -> Erp:
+            return cls(spark, lambda table: jdbc.read_part_rows(spark, table, parts))
+
+        return cls(spark, partial(jdbc.read_table, spark), select_parts)
 
     @classmethod
     def from_frames(cls, spark: SparkSession, **tables: DataFrame) -> Erp:
@@ -78,28 +80,25 @@ class Erp:
         def open_table(table: str) -> DataFrame:
             return readers[table]() if table in readers else self.stored(table)
 
-        def open_for_parts(table: str, parts: Sequence[str]) -> DataFrame:
-            owner, _ = DEPENDENT_TABLES.get(table, (table, ()))
-            if table in readers or owner in readers:
-                return combined.stored(table)
-            return self._open_for_parts(table, parts)
+        def select_parts(parts: DataFrame) -> Erp:
+            # A table that hangs on a replaced one may need rows that the source would leave out.
+            hanging = (table for table, (owner, _) in DEPENDENT_TABLES.items() if owner in readers)
+            whole = {table: partial(combined.stored, table) for table in (*readers, *hanging)}
+            return self._select_parts(parts).with_readers(whole)
 
-        combined = Erp(self.spark, open_table, self._open_for_parts and open_for_parts)
+        combined = Erp(self.spark, open_table, self._select_parts and select_parts)
         return combined
 
     def for_parts(self, parts: DataFrame) -> Erp:
-        """The same source, asked only for what concerns the normalized ``part_number`` values.
+        """The same source, asked only for what concerns any number of normalized ``part_number``s.
 
-        That saves reading, but promises nothing: plain files, and any source for a very long list,
-        still give all rows. So callers join with ``parts`` in any case.
+        A database or a snapshot then gives just those parts' items, jobs and order lines, and the
+        costs, headers and releases that belong to them. Plain files cannot be asked and give all
+        rows, so callers join with ``parts`` in any case. Asking the result again changes nothing.
         """
-        if self._open_for_parts is None:
-            return self
-        names = sorted(row.part_number for row in parts.limit(MAX_PUSHED_PARTS + 1).collect())
-        if len(names) > MAX_PUSHED_PARTS:
+        if self._select_parts is None:
             return self
-        tables = (*PART_TABLES, *DEPENDENT_TABLES)
-        return self.with_readers({t: partial(self._open_for_parts, t, names) for t in tables})
+        return self._select_parts(materialize(parts.select("part_number").dropna().distinct()))
 
     def require(self, *tables: str) -> Erp:
         """Open and check the tables now, so that a bad one stops a job before it does any work."""
@@ -108,13 +107,14 @@ class Erp:
 
     def stored(self, table: str) -> DataFrame:
         """A table exactly as the source holds it, after its columns have been checked."""
-        if table not in self._opened:
-            try:
-                rows = self._open_table(table)
-            except AnalysisException as error:
-                raise InputError(f"Table {table} cannot be read: {error}") from error
-            check_columns(table, rows)
-            self._opened[table] = rows
+        with self._opening.setdefault(table, Lock()):
+            if table not in self._opened:
+                try:
+                    rows = self._open_table(table)
+                except AnalysisException as error:
+                    raise InputError(f"Table {table} cannot be read: {error}") from error
+                check_columns(table, rows)
+                self._opened[table] = rows
         return self._opened[table]
 
     def _conformed(self, table: str) -> DataFrame:

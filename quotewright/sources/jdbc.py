@@ -6,21 +6,30 @@ The connection comes from the session's configuration and never from code. Every
 that table only. That is the place for ``dbtable`` if the table has another name, and for
 ``numPartitions``. A table is read in that many ranges of its first key, unless ``partitionColumn``
 or ``partitionExpression`` divides it otherwise.
+
+Set ``ignoresCase`` to ``true`` if the database compares part numbers without case and trailing
+spaces, as SQL Server does by default. Parts are then looked up on the bare column, which an index
+can serve. Otherwise the column is wrapped in ``UPPER(RTRIM())``, and every statement is a scan.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator
 from itertools import batched, pairwise
 from string import ascii_uppercase
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from quotewright.errors import ConfigurationError, InputError
-from quotewright.sources.schemas import DEPENDENT_TABLES, ERP_TABLES, TABLES
+from quotewright.sources.files import child
+from quotewright.sources.schemas import DEPENDENT_TABLES, ERP_TABLES, PART_TABLES, TABLES
+from quotewright.sources.scratch import iterate, materialize, scratch_path
 
 SETTING_PREFIX = "spark.quotewright.jdbc."
 
+# A statement names this many parts, and a Spark job runs this many statements side by side.
 PARTS_PER_STATEMENT = 500
+STATEMENTS_PER_JOB = 32
 
 _DEFAULT_OPTIONS = {"fetchsize": "10000", "preferTimestampNTZ": "true", "numPartitions": "8"}
 
@@ -41,26 +50,40 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
     return source.read(source.ranges())
 
 
-def read_part_rows(spark: SparkSession, table: str, parts: Sequence[str]) -> DataFrame:
-    """The rows of a table that concern some normalized part numbers, selected by the database.
+def read_part_rows(spark: SparkSession, table: str, parts: DataFrame) -> DataFrame:
+    """The rows of a table that concern distinct normalized part numbers, selected by the database.
 
-    Each batch of parts is one statement and one task. The database's own ``UPPER`` folds the case.
+    The list may have any length: it is sent a few statements at a time, and what comes back goes to
+    a working table. So the database is asked once, however often a report uses the rows. A table
+    that has nothing to do with single parts is read whole.
     """
-    source = _Table(spark, table)
-    if not parts:
+    if table not in PART_TABLES and table not in DEPENDENT_TABLES:
+        return read_table(spark, table)
+    source, folder, fetched = _Table(spark, table), scratch_path(spark, table), None
+    jobs = batched(_part_predicates(source, iterate(parts)), STATEMENTS_PER_JOB)
+    for job, predicates in enumerate(jobs):
+        statement = F.spark_partition_id() + job * STATEMENTS_PER_JOB
+        rows = source.read(list(predicates)).withColumn("_statement", statement)
+        fetched = materialize(rows, child(folder, str(job)))
+    if fetched is None:
         return source.whole.limit(0)
-    owner_name, link = DEPENDENT_TABLES.get(table, (table, ()))
-    owner = _Table(spark, owner_name) if link else source
-    lists = map(", ".join, batched(map(source.dialect.compileValue, parts), PARTS_PER_STATEMENT))
-    predicates = [f"UPPER(RTRIM({owner.text('fpartno')})) IN ({listed})" for listed in lists]
-    if not link:
-        return source.read(predicates)
-    linked = " AND ".join(f"{owner.text(column)} = {source.text(column)}" for column in link)
-    rows = source.read(
-        [f"EXISTS (SELECT 1 FROM {owner.aliased} WHERE {linked} AND {own})" for own in predicates]
-    )
-    # An order with parts of several batches has its header fetched by each of them.
-    return rows.distinct() if table == "somast" and len(predicates) > 1 else rows
+    rows = spark.read.schema(fetched.schema).parquet(folder, recursiveFileLookup=True)
+    if table in DEPENDENT_TABLES:
+        # An order with parts of several statements has its header fetched by each of them.
+        askers = Window.partitionBy(*DEPENDENT_TABLES[table][1]).orderBy("_statement")
+        rows = rows.withColumn("_statement", F.rank().over(askers)).where("_statement = 1")
+    return rows.drop("_statement")
+
+
+def _part_predicates(source: "_Table", parts: Iterable[str]) -> Iterator[str]:
+    """One condition for each batch of parts. A table without parts goes by the one it hangs on."""
+    owner_name, link = DEPENDENT_TABLES.get(source.table, (source.table, ()))
+    owner = _Table(source.spark, owner_name) if link else source
+    part = owner.text("fpartno") if owner.ignores_case else f"UPPER(RTRIM({owner.text('fpartno')}))"
+    linked = "".join(f"{owner.text(column)} = {source.text(column)} AND " for column in link)
+    for literals in batched(map(source.dialect.compileValue, parts), PARTS_PER_STATEMENT):
+        own = f"{part} IN ({', '.join(literals)})"
+        yield f"EXISTS (SELECT 1 FROM {owner.aliased} WHERE {linked}{own})" if link else own
 
 
 class _Table:
@@ -71,6 +94,7 @@ class _Table:
             raise ConfigurationError(f"Set {SETTING_PREFIX}url to read from a database")
         self.spark, self.table, self.options = spark, table, _options(spark, table)
         self.expression = self.options.pop(_PARTITION_EXPRESSION, None)
+        self.ignores_case = self.options.pop("ignoresCase", "false").lower() == "true"
         self.url, name = self.options.pop("url"), self.options.pop("dbtable", table)
         self.aliased = f"(SELECT * FROM {name}) {table}_rows"
         self.dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)

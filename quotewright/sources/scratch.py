@@ -21,6 +21,8 @@ from quotewright.sources.files import child, resolve
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_VALUES_AT_ONCE = 100_000
+
 _application_folders: dict[tuple[str, str], str] = {}
 _application_folders_lock = threading.Lock()
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
@@ -82,6 +84,16 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return table, measured["rows_written"]
 
 
+def iterate(values: DataFrame) -> Iterator[Any]:
+    """The values of a one-column table of any length, of which the driver holds few at a time.
+
+    That is for the keys and file names that have to be spelled out to one of Spark's readers.
+    """
+    table, count = materialize_counted(values)
+    portions = table.repartition(count // _VALUES_AT_ONCE + 1)
+    return (value for (value,) in portions.toLocalIterator())
+
+
 def _application_folder(spark: SparkSession) -> str:
     parent = shared_folder(spark)
     key = (spark.sparkContext.applicationId, parent)

@@ -1,5 +1,6 @@
 """Opening and checking tables, output formats, and working storage."""
 
+from collections import defaultdict
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -9,15 +10,31 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from quotewright import Erp
+from quotewright import Erp, Lookback
 from quotewright.errors import ConfigurationError, InputError, OutputError
-from quotewright.jobs import part_extract, snapshot, tables_sql
-from quotewright.plans import facts, history, history_sql, profile, profile_sql, requests
-from quotewright.sources import jdbc, scratch
+from quotewright.jobs import (
+    history_report,
+    part_extract,
+    part_match,
+    reports_sql,
+    snapshot,
+    tables_sql,
+)
+from quotewright.operators import merges
+from quotewright.plans import (
+    facts,
+    history,
+    history_sql,
+    matching_sql,
+    profile,
+    profile_sql,
+    requests,
+)
+from quotewright.sources import jdbc, scratch, store
 from quotewright.sources.formats import FORMATS, write_and_reopen, write_dataset
 from quotewright.sources.schemas import ERP_TABLES
 from tests import odd_tables
-from tests.builders import make_erp
+from tests.builders import Shop, make_erp
 from tests.comparison import assert_matches_sql, final_plan, first_plan, rows_of, working_tables
 
 
@@ -105,6 +122,7 @@ def test_an_extract_fetched_in_batches_gives_the_reports_of_its_source(
     connected, odd_dir, tmp_path, monkeypatch
 ):
     monkeypatch.setattr(jdbc, "PARTS_PER_STATEMENT", 20)
+    monkeypatch.setattr(jdbc, "STATEMENTS_PER_JOB", 2)
     files = Erp.from_folder(connected, odd_dir)
     parts = requests.part_keys(files.rfq)
     totals = part_extract.write_extract(Erp.from_database(connected), parts, str(tmp_path))
@@ -114,6 +132,82 @@ def test_an_extract_fetched_in_batches_gives_the_reports_of_its_source(
     assert_matches_sql(summary, profile_sql.PART_SUMMARY, odd_dir)
 
 
+@pytest.fixture
+def statements(monkeypatch):
+    """Collects the conditions with which each table of a database is asked for parts."""
+    sent, read = defaultdict(list), jdbc._Table.read
+
+    def record(source, predicates):
+        sent[source.table] += [predicate for predicate in predicates if " IN (" in predicate]
+        return read(source, predicates)
+
+    monkeypatch.setattr(jdbc._Table, "read", record)
+    return sent
+
+
+def test_the_match_and_the_report_ask_the_database_once_for_their_parts(
+    connected, odd_dir, tmp_path, statements
+):
+    rfq = Erp.from_folder(connected, odd_dir).stored("rfq")
+    erp = Erp.from_database(connected).with_tables(rfq=rfq)
+    matches = part_match.write_part_match(erp, str(tmp_path))
+    assert_matches_sql(matches, matching_sql.PART_MATCH, odd_dir)
+    assert [table for table, sent in sorted(statements.items()) if sent] == ["inmast", "soitem"]
+    statements.clear()
+    report = history_report.HistoryReport(connected, str(tmp_path / "report"))
+    report.write(erp)
+    assert_matches_sql(report.summary(), reports_sql.REPORT_SUMMARY, odd_dir)
+    assert_matches_sql(report.read(history_report.SALES), history_sql.SALES_HISTORY, odd_dir)
+    for table in facts.HISTORY_TABLES:
+        (condition,) = statements[table]
+        assert f"'{odd_tables.HOT_PART}'" in condition and "'O''X/2'" in condition
+    assert "JDBC" not in first_plan(history.manufacturing_history(erp))
+
+
+def test_a_long_list_is_sent_whole_and_bare_to_a_database_that_ignores_case(spark, statements):
+    url = "jdbc:derby:memory:caseless"
+    items = Shop().item("p-7  ").item("P-20000").item("P-20001").item(" P-7").erp(spark)
+    writer = items.stored("inmast").write.option("createTableColumnTypes", "fpartno VARCHAR(30)")
+    writer.jdbc(f"{url};create=true;territory=en;collation=TERRITORY_BASED:SECONDARY", "inmast")
+    session = spark.newSession()
+    session.conf.set(f"{jdbc.SETTING_PREFIX}url", url)
+    session.conf.set(f"{jdbc.SETTING_PREFIX}ignoresCase", "true")
+    erp = Erp.from_database(session)
+    parts = session.range(20_001).selectExpr("concat('P-', id) AS part_number")
+    assert rows_of(erp.for_parts(parts).stored("inmast"), "fpartno") == [("P-20000",), ("p-7  ",)]
+    assert len(statements["inmast"]) == 41 and "UPPER" not in "".join(statements["inmast"])
+    assert erp.for_parts(parts.limit(0)).items.collect() == []
+
+
+def test_a_few_parts_leave_most_files_of_every_table_of_a_snapshot_unread(
+    spark, data_dir, tmp_path, monkeypatch
+):
+    session = spark.newSession()
+    session.conf.set(store.PARTITIONS_SETTING, "1")
+    session.conf.set(store.PARTITION_BYTES_SETTING, "8000")
+    source = Erp.from_folder(session, data_dir)
+    snapshot.load_snapshot(source, str(tmp_path))
+    copy = snapshot.open_snapshot(session, str(tmp_path))
+    built, sold = (of.groupBy("part_number").count() for of in (source.jobs, source.order_lines))
+    rare = scratch.materialize(built.intersect(sold).sort("count", "part_number").limit(2))
+
+    def histories(erp):
+        listings = (history.manufacturing_history, history.sales_history)
+        return [rows_of(listing(erp, rare, Lookback(years=20))) for listing in listings]
+
+    expected = histories(source)
+    for listed_keys in (merges.MAX_FILTER_KEYS, 0):
+        monkeypatch.setattr(merges, "MAX_FILTER_KEYS", listed_keys)
+        selected = copy.for_parts(rare).require(*facts.HISTORY_TABLES)
+        for table in facts.HISTORY_TABLES:
+            needed, stored = (len(erp.stored(table).inputFiles()) for erp in (selected, copy))
+            assert 0 < needed <= min(selected.stored(table).count(), stored / 2)
+            is_filtered = "PushedFilters: [In(" in first_plan(selected.stored(table))
+            assert is_filtered == bool(listed_keys)
+        assert histories(selected) == expected
+    assert all(expected)
+
+
 def test_a_database_must_be_configured(spark):
     with pytest.raises(ConfigurationError, match="jdbc.url"):
         Erp.from_database(spark).require("inmast")
