@@ -6,7 +6,7 @@ from quotewright.operators import merges
 from quotewright.operators.joins import restrict
 from quotewright.session import map_concurrently
 from quotewright.settings import DEFAULT_KEY_COLUMN
-from quotewright.sources import rfq_csv
+from quotewright.sources import csv_records, listing, rfq_csv
 from quotewright.sources.erp import Erp
 from quotewright.sources.scratch import materialize_counted, scratch_path, scratch_scope
 from quotewright.sources.store import Store, Table
@@ -51,6 +51,22 @@ def ingest_files(inbox: Store, files: DataFrame, key_column: str = DEFAULT_KEY_C
     return count
 
 
+def ingest_folder(inbox: Store, path: str, key_column: str = DEFAULT_KEY_COLUMN) -> int:
+    """``ingest_files`` for a folder or pattern that keeps growing: loaded files are not read again.
+
+    The listing is joined with the list of loaded files first. The new ones are then taken in
+    batches that each commit, so a failure in a long backlog costs only its last batch.
+    """
+    spark = inbox.spark
+    with scratch_scope(spark):
+        listed = rfq_csv.with_file_id(listing.list_files(spark, path))
+        new = listed.join(merges.near(inbox, "files", listed), "file_id", "left_anti")
+        return sum(
+            ingest_files(inbox, csv_records.read_listed(spark, uris), key_column)
+            for uris in listing.in_batches(new)
+        )
+
+
 def rfq_ingest_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the RFQ files that wait in a data folder, and return the stored lines."""
     inbox = open_inbox(spark, scratch_path(spark, "rfq-inbox"))

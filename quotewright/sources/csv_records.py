@@ -6,64 +6,36 @@ for both, one row per block settles which of them applies, and the lines of a re
 No file is ever held as one row or read by one task.
 """
 
-import re
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quotewright.errors import InputError
 from quotewright.functions import csv_text
 from quotewright.functions.columns import exprs
 from quotewright.operators.joins import lookup
-from quotewright.sources import files
-from quotewright.sources.literals import literal_rows
+from quotewright.sources import files, listing
 from quotewright.sources.scratch import materialize
 
-# What writers and file systems leave beside data files: job markers, checksums, unfinished copies.
-_MARKER = re.compile(r"_SUCCESS|_(started|committed)_\d+|_(common_)?metadata|\..*|.*\._COPYING_")
 _BLOCK = ["path", "block"]
 
 
-def read_lines(spark: SparkSession, path: str, only: Sequence[str] | None = None) -> DataFrame:
-    """The lines of a file, folder or pattern, and a null ``line`` for each file that has none.
-
-    With ``only``, lines are read from just those of its files.
-    """
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a file, folder or pattern, and a null ``line`` for each file that has none."""
     others = files_without_lines(spark, path)
-    patterns = [files.as_pattern(spark, path)] if only is None else list(map(files.escaped, only))
-    if not patterns:
-        return others
-    lines = spark.read.text(patterns, lineSep="\n").selectExpr(
-        "input_file_name() AS path",
-        "_metadata.file_size AS size",
-        "_metadata.file_block_start AS block",
-        "value AS line",
-    )
-    return lines.unionByName(others)
+    return _lines_in(spark, [files.as_pattern(spark, path)]).unionByName(others)
+
+
+def read_listed(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
+    """``read_lines`` for some files of a listing. Their folder is not listed again."""
+    patterns = [listing.pattern_of(uri) for uri in uris if not listing.is_hidden(uri)]
+    others = _without_lines(listing.as_listing(spark, list(uris)), patterns)
+    return _lines_in(spark, patterns).unionByName(others) if patterns else others
 
 
 def files_without_lines(spark: SparkSession, path: str) -> DataFrame:
     """The files that Spark passes over: empty ones (``size`` 0) and any named ``_...`` (null)."""
-    try:
-        filled = spark.read.load(files.as_pattern(spark, path), "binaryFile")
-    except AnalysisException as error:
-        raise InputError(f"Cannot find RFQ file {path}") from error
-    # Spark's listing, which stays in the JVM, has the empty files; a scan of names has not.
-    listing = Column(spark._jvm.functions.lit(filled._jdf.inputFiles()))
-    listed = spark.range(0, 1, numPartitions=1).select(F.explode(listing).alias("path"))
-    empty = listed.subtract(filled.select(F.input_file_name()))
-    hidden = [
-        (uri, None)
-        for uri in files.underscored_files(spark, path)
-        if not _MARKER.fullmatch(uri.rpartition("/")[2])
-    ]
-    return (
-        literal_rows(spark, hidden, "path string, size bigint")
-        .union(empty.selectExpr("path", "0"))
-        .selectExpr("*", "-1L AS block", "string(NULL) AS line")
-    )
+    return _without_lines(listing.list_files(spark, path), [files.as_pattern(spark, path)])
 
 
 def regroup(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -111,6 +83,24 @@ def regroup(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return found, records.select("path", "record_no", content.alias("text")).where("text <> ''")
 
 
+def _lines_in(spark: SparkSession, patterns: list[str]) -> DataFrame:
+    return spark.read.text(patterns, lineSep="\n").selectExpr(
+        "input_file_name() AS path",
+        "_metadata.file_size AS size",
+        "_metadata.file_block_start AS block",
+        "value AS line",
+    )
+
+
+def _without_lines(listed: DataFrame, patterns: list[str]) -> DataFrame:
+    """Those of the listed files that a scan of names, which opens no file, does not come across."""
+    if patterns:
+        filled = listed.sparkSession.read.load(patterns, "binaryFile")
+        listed = listed.subtract(filled.select(F.input_file_name()))
+    size = "if(startswith(substring_index(path, '/', -1), '_'), NULL, 0L) AS size"
+    return listed.selectExpr("path", size, "-1L AS block", "string(NULL) AS line")
+
+
 def _settled_blocks(marked: DataFrame) -> DataFrame:
     """Each block's true first ``state`` (1 inside a quote), and the lines and records before it."""
     in_file = Window.partitionBy("path").orderBy("block")

@@ -62,6 +62,11 @@ def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
     return csv_records.read_lines(spark, str(path))
 
 
+def with_file_id(rows: DataFrame) -> DataFrame:
+    """Add the ``file_id`` of the file on disk that ``path`` names."""
+    return rows.withColumn("file_id", F.xxhash64("path"))
+
+
 def parse_files(files: DataFrame, key_column: str = DEFAULT_KEY_COLUMN) -> ParsedFiles:
     """Split and check every file once, into working tables."""
     if "csv_text" not in files.columns:
@@ -145,9 +150,7 @@ def _split_texts(texts: DataFrame, key_column: str) -> DataFrame:
 
 
 def _parse_lines(lines: DataFrame, key_column: str) -> ParsedFiles:
-    found, records = (
-        rows.withColumn("file_id", F.xxhash64("path")) for rows in csv_records.regroup(lines)
-    )
+    found, records = map(with_file_id, csv_records.regroup(lines))
     records = records.withColumn("record", csv_text.fields("text")).drop("path")
     headers = materialize(
         records.where("record_no = 0").select(

@@ -1,5 +1,8 @@
 """A running list of requested parts, fed by RFQ files as they land."""
 
+import time
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,14 +13,14 @@ from quotewright.operators import merges
 from quotewright.operators.joins import restrict
 from quotewright.operators.ranking import first_per_group
 from quotewright.settings import DEFAULT_KEY_COLUMN
-from quotewright.sources import csv_records, rfq_csv
+from quotewright.sources import csv_records, listing, rfq_csv
 from quotewright.sources.files import as_pattern
 from quotewright.sources.scratch import scratch_path, scratch_scope
 from quotewright.sources.store import Store, Table
 from quotewright.streaming.runner import maintain, table_feed
 
-# A batch from a watched folder takes this many files; the others wait for the next.
-MAX_BATCH_FILES = 10_000
+# How often a watched folder is searched for the files that Spark does not deliver.
+SWEEP_EVERY = timedelta(hours=1)
 
 TABLES = {
     "parts": Table(
@@ -53,26 +56,33 @@ def watch_csv_folder(
     folder: str,
     key_column: str = DEFAULT_KEY_COLUMN,
     interval: str | None = None,
+    sweep_every: timedelta = SWEEP_EVERY,
 ) -> StreamingQuery:
     """``start_intake`` for the CSV files that land in ``inbox``.
 
-    Spark delivers no rows for files that are empty or named ``_...``, and for the latter no batch
-    either. So the inbox is searched for those at the start and with every batch.
+    A batch reads just the files that Spark reports as new. Spark reports none that is empty or
+    named ``_...``, so the inbox is searched for those at the start, and again with the first batch
+    after ``sweep_every`` has passed. They ask for no part, and only have to be quarantined.
     """
-    intake = open_intake(spark, folder)
+    intake, swept_at = open_intake(spark, folder), time.monotonic()
     if not (passed_over := csv_records.files_without_lines(spark, inbox)).isEmpty():
         with scratch_scope(spark), intake.commit():
             _take_in(intake, passed_over, key_column)
 
     def take_in(arrivals: DataFrame) -> None:
+        nonlocal swept_at
         # Spark delivers a batch's files twice if the name of any has brackets.
-        paths = [row.path for row in arrivals.distinct().collect()]
-        _take_in(intake, csv_records.read_lines(spark, inbox, only=paths), key_column)
+        lines = csv_records.read_listed(spark, [row.path for row in arrivals.distinct().collect()])
+        if time.monotonic() - swept_at >= sweep_every.total_seconds():
+            lines = lines.unionByName(csv_records.files_without_lines(spark, inbox))
+            swept_at = time.monotonic()
+        _take_in(intake, lines, key_column)
 
     pattern = as_pattern(spark, inbox)
     reader = spark.readStream.schema(spark.read.load(pattern, "binaryFile").schema)
-    arrivals = reader.load(pattern, "binaryFile", maxFilesPerTrigger=MAX_BATCH_FILES)
-    return maintain(arrivals.select("path"), intake, take_in, interval=interval)
+    arrivals = reader.load(pattern, "binaryFile", maxFilesPerTrigger=listing.MAX_BATCH_FILES)
+    uris = arrivals.select(F.input_file_name().alias("path"))
+    return maintain(uris, intake, take_in, interval=interval)
 
 
 def intake_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from quotewright.errors import InputError
 from quotewright.jobs import part_match, rfq_ingest
 from quotewright.plans import matching_sql
-from quotewright.sources import rfq_csv
+from quotewright.sources import csv_records, listing, rfq_csv
 from tests.brute_force import parts_in, read_rfq_file, read_table
 from tests.builders import Shop, make_erp, settings
 from tests.comparison import assert_same_rows, read_csv_folder, rows_of, sql_rows
@@ -160,6 +160,27 @@ def test_a_folder_is_loaded_once_and_bad_files_are_quarantined(spark, tmp_path):
     assert ("a+b (final) 100%.csv", "OK") in rows_of(inbox.read("files"), "file_name", "status")
 
 
+def test_a_growing_folder_is_taken_in_batches_and_no_file_read_twice(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(listing, "MAX_BATCH_FILES", 2)
+    monkeypatch.setattr(listing, "NAMES_PER_TASK", 1)
+    landing, inbox = tmp_path / "new [1]", rfq_ingest.open_inbox(spark, str(tmp_path / "inbox"))
+    landing.mkdir()
+    texts = {"a+b {é} 100%.csv": "part_number\nA", "empty.csv": "", "_urgent.csv": "x"}
+    for name, text in texts.items():
+        (landing / name).write_text(text)
+    tasks = listing.list_files(spark, str(landing)).selectExpr("spark_partition_id()")
+    assert len(set(rows_of(tasks))) == 3
+    assert (rfq_ingest.ingest_folder(inbox, str(landing)), inbox.version) == (3, 2)
+
+    asked, read = [], csv_records.read_listed
+    monkeypatch.setattr(csv_records, "read_listed", lambda *of: asked.extend(of[1]) or read(*of))
+    (landing / "later.csv").write_text("part_number\nB")
+    assert [rfq_ingest.ingest_folder(inbox, str(landing)) for _ in range(2)] == [1, 0]
+    assert [uri.rpartition("/")[2] for uri in asked] == ["later.csv"]
+    assert rows_of(inbox.read("lines"), "part_number") == [("A",), ("B",)]
+    assert rows_of(inbox.read("quarantine"), "status") == [("EMPTY",), ("HIDDEN",)]
+
+
 @pytest.mark.alone
 def test_an_rfq_csv_keeps_its_order_and_its_keys_as_text(spark, tmp_path):
     keys = ["0012", "NA", "O'X", '3/8"', None, *(f"P{n * 37 % 1000}" for n in range(1000))]

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from quotewright import Erp
 from quotewright.errors import InputError, OutputError
-from quotewright.sources import files
+from quotewright.sources import files, listing
 from quotewright.streaming import (
     cost_alerts,
     live_averages,
@@ -191,6 +192,21 @@ def test_files_that_land_count_once_per_content_and_bad_ones_are_quarantined(
     ]
 
 
+@pytest.mark.parametrize(("hours", "listings"), [(1, 1), (0, 2)])
+def test_a_batch_lists_the_inbox_only_when_a_sweep_is_due(
+    spark, landing, tmp_path, monkeypatch, hours, listings
+):
+    inbox, calls, list_files = tmp_path / "inbox", [], listing.list_files
+    monkeypatch.setattr(listing, "list_files", lambda *of: calls.append(of) or list_files(*of))
+    inbox.mkdir()
+    (inbox / "one.csv").write_text("part_number\nA")
+    every = timedelta(hours=hours)
+    stream = rfq_intake.watch_csv_folder(spark, str(inbox), landing.output, sweep_every=every)
+    stream.awaitTermination()
+    assert rows_of(rfq_intake.open_intake(spark, landing.output).read("parts")) == [("A", 1, 1)]
+    assert len(calls) == listings
+
+
 def test_a_feed_may_start_empty_but_not_with_a_column_missing(spark, tmp_path):
     assert read_feed(spark, str(tmp_path), "sorels").isStreaming
     pq.write_table(arrow_table("sorels", []).drop_columns("frelease"), tmp_path / "0.parquet")
