@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotewright.errors import InputError
 from quotewright.jobs.feeds import in_runs
+from quotewright.jobs.job_extracts import extract_jobs
 from quotewright.operators import merges
 from quotewright.plans import facts
 from quotewright.sources.erp import Erp
@@ -34,8 +35,7 @@ class JobLedger:
         """Fill a new ledger from the job tables. An existing ledger is left as it is."""
         if self.store.version:
             return
-        jobs, costs = (_verbatim(table, erp.stored(table)) for table in facts.JOB_TABLES)
-        rows = jobs.join(costs, "fjobno", "left")
+        rows = extract_jobs(erp)
         with self.store.commit():
             self.store.replace("jobs", rows.selectExpr("*", "NULL last_change_id", "false deleted"))
 
@@ -46,7 +46,7 @@ class JobLedger:
         """
         if not self.store.version:
             raise InputError("Initialize the ledger before merging changes into it")
-        rows = _verbatim("job_changes", changes).selectExpr(
+        rows = conform("job_changes", changes, normalize=False, rename=False).selectExpr(
             "*", "change_id AS last_change_id", "op = 'D' AS deleted"
         )
         with scratch_scope(self.store.spark), self.store.commit():
@@ -65,7 +65,3 @@ def job_ledger_query(spark: SparkSession, data_dir: str) -> DataFrame:
     for run in in_runs(erp.stored("job_changes"), "unix_date(date(sent_at))", runs=2):
         ledger.merge(run)
     return ledger.read()
-
-
-def _verbatim(table: str, rows: DataFrame) -> DataFrame:
-    return conform(table, rows, normalize=False, rename=False)

@@ -31,6 +31,8 @@ from quotewright.plans import (
     lead_time,
     matching,
     matching_sql,
+    prior_quotes,
+    prior_quotes_sql,
     profile,
     profile_sql,
     quoting,
@@ -69,6 +71,7 @@ FURTHER_RESULTS = [
     (quoting.quote_totals_query, quoting_sql.QUOTE_TOTALS),
     (quoting.risk_matrix_query, quoting_sql.RISK_MATRIX),
     (quoting.last_prices_query, quoting_sql.LAST_PRICES),
+    (prior_quotes.prior_quotes_query, prior_quotes_sql.PRIOR_QUOTES),
     (quoting.quote_conversion_query, quoting_sql.QUOTE_CONVERSION),
     (quoting.stock_coverage_query, quoting_sql.STOCK_COVERAGE),
     (quoting.quantity_price_breaks_query, quoting_sql.QUANTITY_PRICE_BREAKS),
