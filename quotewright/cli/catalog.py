@@ -9,7 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotewright.cli.context import Context
 from quotewright.functions.dates import years_before
-from quotewright.jobs import cost_periods, cost_refresh, job_ledger, risk_runs, sales_sketches
+from quotewright.jobs import (
+    cost_escalation,
+    cost_periods,
+    cost_refresh,
+    job_ledger,
+    risk_runs,
+    sales_sketches,
+)
 from quotewright.models import (
     cost_clusters,
     cost_forecast,
@@ -26,6 +33,7 @@ from quotewright.plans import (
     history,
     lead_time,
     matching,
+    prior_quotes,
     profile,
     quoting,
     rendering,
@@ -65,6 +73,7 @@ ANALYSES: dict[str, Callable[[Context], DataFrame]] = {
     "risk-matrix": lambda c: quoting.risk_matrix(profile.part_profiles(c.erp, c.lookback)),
     "risk-changes": lambda c: risk_runs.yearly_risk_changes(c.erp, c.output, c.lookback),
     "last-prices": lambda c: quoting.last_prices(c.erp),
+    "prior-quotes": lambda c: prior_quotes.prior_quotes(c.erp),
     "quote-conversion": lambda c: quoting.quote_conversion(c.erp),
     "stock-coverage": lambda c: quoting.stock_coverage(c.erp),
     "price-breaks": lambda c: quoting.quantity_price_breaks(c.erp, lookback=c.lookback),
@@ -78,6 +87,7 @@ ANALYSES: dict[str, Callable[[Context], DataFrame]] = {
     "cost-trail": lambda c: average_cost.average_cost_trail(c.erp, c.lookback),
     "rolling-cost": lambda c: average_cost.rolling_average_cost(c.erp),
     "cost-trend": lambda c: costs.cost_trend(c.erp),
+    "escalated-costs": lambda c: cost_escalation.write_escalation(c.erp, c.output, c.as_of),
     "cost-anomalies": lambda c: costs.cost_anomalies(c.erp, c.lookback),
     "cost-quantiles": lambda c: costs.unit_cost_quantiles(c.erp),
     "cost-variance": lambda c: costs.standard_cost_variance(c.erp),

@@ -13,6 +13,7 @@ from quotewright.jobs import (
     cost_export,
     growing_report,
     history_report,
+    job_extracts,
     part_extract,
     part_match,
     profile_export,
@@ -75,7 +76,7 @@ def lookup(context: Context) -> None:
     found = profile.look_up_profiles(context.erp, options.parts, rfq, context.lookback)
     if options.output:
         found = materialize(found)
-        profile_export.write_documents(found, options.output, shards=1)
+        profile_export.write_documents(found, options.output)
     if options.json:
         rendered = rendering.profile_documents(found)
     else:
@@ -110,8 +111,11 @@ def export_costs(context: Context) -> None:
 
 def ingest(context: Context) -> None:
     """Load new RFQ files into a table of lines, quarantining the unusable ones."""
-    inbox = rfq_ingest.open_inbox(context.spark, context.output)
-    count = rfq_ingest.ingest_files(inbox, context.rfq_files, context.options.column)
+    inbox, options = rfq_ingest.open_inbox(context.spark, context.output), context.options
+    if options.input:
+        count = rfq_ingest.ingest_folder(inbox, options.input, options.column)
+    else:
+        count = rfq_ingest.ingest_files(inbox, context.erp.rfq_files, options.column)
     logger.info("Took in %d new files", count)
 
 
@@ -128,6 +132,14 @@ def extract(context: Context) -> None:
     part_extract.write_extract(context.erp, parts, context.output).show(truncate=False)
 
 
+def job_changes(context: Context) -> None:
+    """Store an extract of all jobs and, with --since, list what changed since an earlier one."""
+    options, jobs = context.options, job_extracts.extract_jobs(context.erp)
+    job_extracts.store_extract(jobs, context.output, options.label)
+    if options.since:
+        job_extracts.write_changes(context.spark, context.output, options.since, options.label)
+
+
 def bucket(context: Context) -> None:
     """Copy the ERP tables into a new catalog database, bucketed so that joins need no shuffle."""
     snapshot.register_bucketed(context.erp, context.options.database, context.options.buckets)
@@ -169,6 +181,15 @@ def export_table(context: Context) -> None:
     _write(context, name, store.read(name), context.options.where)
 
 
+def list_unused(context: Context) -> None:
+    """Print the paths in a stored table's folder that its newest versions no longer need."""
+    store, kept = Store(context.spark, context.options.store), context.options.keep
+    if kept < 1:
+        raise InputError("--keep must be at least 1")
+    for path in store.old_versions(kept) + store.unused_folders(kept):
+        print(path)
+
+
 def train(context: Context) -> None:
     """Fit and save a model, and write the rows it scored."""
     _write(context, "scores", catalog.MODELS[context.options.name](context))

@@ -53,6 +53,7 @@ def build_parser() -> ArgumentParser:
         ("ingest", commands.ingest, *job),
         ("snapshot", commands.take_snapshot, *job),
         ("extract", commands.extract, *job, _optional_parts),
+        ("job-changes", commands.job_changes, *job, _extract_labels),
         ("bucket", commands.bucket, add_source_options, _bucket_options),
         ("audit", commands.run_audit, *job),
         ("analyze", commands.analyze, _name_from(catalog.ANALYSES), *job, *table),
@@ -60,6 +61,7 @@ def build_parser() -> ArgumentParser:
         ("update", commands.update, _name_from(catalog.STORED_TABLES), *job),
         ("stream", commands.stream, _name_from(catalog.STREAMS), *job, _interval),
         ("export-table", commands.export_table, _stored_table, add_output_option, *table),
+        ("list-unused", commands.list_unused, _retention),
         ("train", commands.train, _name_from(catalog.MODELS), *job, add_format_option),
     ):
         command = subcommands.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -149,3 +151,13 @@ def _interval(parser: ArgumentParser) -> None:
 def _stored_table(parser: ArgumentParser) -> None:
     parser.add_argument("store", help="output folder of the job or stream")
     parser.add_argument("table", help="name of one of its tables")
+
+
+def _extract_labels(parser: ArgumentParser) -> None:
+    parser.add_argument("label", help="name of this extract, such as its date")
+    parser.add_argument("--since", metavar="LABEL", help="an extract in the same output folder")
+
+
+def _retention(parser: ArgumentParser) -> None:
+    parser.add_argument("store", help="output folder of the job or stream")
+    parser.add_argument("--keep", type=int, default=10, help="how many versions stay readable")

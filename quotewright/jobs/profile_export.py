@@ -1,41 +1,47 @@
 """Publishing part profiles as JSON documents that can be found by part number."""
 
-import zlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotewright.errors import InputError
+from quotewright.functions.columns import exprs
 from quotewright.plans.profile import margin_profiles, part_profiles
 from quotewright.plans.rendering import profile_documents
 from quotewright.plans.requests import named_parts
 from quotewright.sources import files
 from quotewright.sources.erp import Erp
-from quotewright.sources.scratch import scratch_path
+from quotewright.sources.formats import write_dataset
+from quotewright.sources.scratch import materialize, scratch_path
+
+# About 10 MB of JSON, which is the most that looking up a part has to read.
+DOCUMENTS_PER_FILE = 10_000
 
 _DOCUMENTS = "profiles"
-_LAYOUT = "_layout.json"
+_INDEX = "profile_index"
+_FINISHED = "_FINISHED.json"
 
 
-def write_documents(profiles: DataFrame, folder: str, shards: int | None = None) -> None:
+def write_documents(
+    profiles: DataFrame, folder: str, documents_per_file: int = DOCUMENTS_PER_FILE
+) -> None:
     """Write one JSON document per line under ``<folder>/profiles``, replacing earlier ones.
 
-    A file per part would not scale, and part numbers make poor file names. Instead the CRC-32 of
-    the number picks one of ``shards`` subfolders, by default one per core of the cluster.
+    A file per part would not scale, and part numbers make poor file names. Instead the documents
+    are sorted by part and cut into files of a bounded size. The Parquet table ``profile_index``
+    beside them has the ``first_part`` and ``last_part`` of each ``file_name``.
     """
     spark = profiles.sparkSession
-    shards = shards or spark.sparkContext.defaultParallelism
     path = files.claim(spark, files.child(folder, _DOCUMENTS))
-    (
-        profile_documents(profiles)
-        .select("summary_json", (F.crc32("PartNumber") % shards).alias("shard"))
-        .hint("rebalance", "shard")
-        .write.partitionBy("shard")
-        .option("partitionOverwriteMode", "static")
-        .mode("overwrite")
-        .text(path)
+    # Sorting samples its input first, which would build the profiles twice.
+    in_order = materialize(profile_documents(profiles)).orderBy("PartNumber").select("summary_json")
+    in_order.write.option("maxRecordsPerFile", documents_per_file).mode("overwrite").text(path)
+    ranges = (
+        _documents_in(spark, path, "_metadata.file_name")
+        .groupBy("file_name")
+        .agg(*exprs("min(PartNumber) AS first_part", "max(PartNumber) AS last_part"))
     )
-    files.publish_json(spark, files.child(path, _LAYOUT), {"shards": shards})
+    write_dataset(materialize(ranges), files.child(folder, _INDEX), order=["first_part"])
+    files.publish_json(spark, files.child(path, _FINISHED), {"index": _INDEX})
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,16 +50,16 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def find_document(spark: SparkSession, folder: str, part_number: str) -> str | None:
-    """One part's document, or None. Only the shard that would hold it is read."""
-    layout = files.read_json(spark, files.child(folder, _DOCUMENTS, _LAYOUT))
-    if layout is None:
+    """One part's document, or None. Only the index and the one file that it names are read."""
+    if not files.exists(spark, files.child(folder, _DOCUMENTS, _FINISHED)):
         raise InputError(f"There is no finished profile export in {folder}")
-    part = named_parts(spark, [part_number]).first().part_number
-    shard = zlib.crc32(part.encode()) % layout["shards"]
-    path = files.child(folder, _DOCUMENTS, f"shard={shard}")
-    if not files.exists(spark, path):
+    part = F.lit(named_parts(spark, [part_number]).first().part_number)
+    index = spark.read.parquet(files.child(folder, _INDEX))
+    entry = index.where(part.between(F.col("first_part"), F.col("last_part"))).first()
+    if entry is None:
         return None
-    found = _documents_in(spark, path).where(F.col("PartNumber") == part).first()
+    documents = _documents_in(spark, files.child(folder, _DOCUMENTS, entry.file_name))
+    found = documents.where(F.col("PartNumber") == part).first()
     return found.summary_json if found else None
 
 
@@ -71,7 +77,7 @@ def margin_documents_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_documents(spark, folder).withColumnRenamed("summary_json", "margin_json")
 
 
-def _documents_in(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path, recursiveFileLookup=True).selectExpr(
-        "get_json_object(value, '$.PartNumber') AS PartNumber", "value AS summary_json"
+def _documents_in(spark: SparkSession, path: str, *more: str) -> DataFrame:
+    return spark.read.text(path).selectExpr(
+        "get_json_object(value, '$.PartNumber') AS PartNumber", "value AS summary_json", *more
     )

@@ -2,6 +2,7 @@
 
 import json
 import shlex
+from pathlib import Path
 
 import pytest
 
@@ -103,6 +104,20 @@ def test_stored_tables_and_streams_run_by_name(spark, run, tmp_path):
     assert run("update jobs -d {data} -o {out}/demand") == 1
 
 
+def test_unused_paths_are_listed_and_left_in_place(run, capsys):
+    assert run("update jobs -d {data} -o {out}") == run("list-unused {out} --keep 1") == 0
+    listed = capsys.readouterr().out.split()
+    assert listed[0].endswith("01.json") and all(Path(path).exists() for path in listed)
+
+
+def test_two_extracts_of_the_same_jobs_do_not_differ(spark, run, tmp_path, caplog):
+    assert run("job-changes monday -d {data} -o {out}") == 0
+    assert run("job-changes tuesday --since monday -d {data} -o {out}") == 0
+    assert spark.read.parquet(str(tmp_path / "out" / "changes" / "tuesday")).isEmpty()
+    assert run("job-changes friday --since never -d {data} -o {out}") == 1
+    assert "no extract never" in caplog.text
+
+
 @pytest.mark.parametrize(
     "command",
     [

@@ -141,11 +141,11 @@ def test_a_document_is_found_by_any_part_number_until_a_rerun_drops_it(spark, od
     with pytest.raises(InputError):
         profile_export.find_document(spark, folder, "NA")
     everything = materialize(profile.part_profiles(Erp.from_folder(spark, odd_dir)))
-    profile_export.write_documents(everything, folder, shards=5)
+    profile_export.write_documents(everything, folder, documents_per_file=5)
     for part in ("o'x/2", '3/8"-HEX,ZN ', "ø18-hülse"):
         document = json.loads(profile_export.find_document(spark, folder, part))
         assert document["PartNumber"] == part.upper().rstrip()
-    profile_export.write_documents(everything.where("PartNumber = 'NA'"), folder, shards=2)
+    profile_export.write_documents(everything.where("PartNumber = 'NA'"), folder)
     assert profile_export.find_document(spark, folder, "O'X/2") is None
     assert rows_of(profile_export.read_documents(spark, folder), "PartNumber") == [("NA",)]
 
@@ -153,11 +153,27 @@ def test_a_document_is_found_by_any_part_number_until_a_rerun_drops_it(spark, od
 @pytest.mark.parametrize(
     "build", [profile.part_profiles, profile.margin_metrics, profile.margin_profiles]
 )
-def test_order_lines_and_job_costs_are_scanned_once(at_scale, odd_dir, build):
+def test_each_table_is_scanned_once_and_shuffled_little(at_scale, odd_dir, build):
     plan = final_plan(build(Erp.from_folder(at_scale, odd_dir)))
     scans = [line for line in plan.splitlines() if "FileScan" in line]
     assert sum("fenumber" in scan and "fpartno" in scan for scan in scans) == 1
     assert sum("flabact" in scan for scan in scans) == 1
+    assert sum("fact_rel" in scan for scan in scans) == 1
+    assert len(scans) == 7 and plan.count("Exchange") <= 10
+
+
+def test_finding_a_document_reads_one_file_of_bounded_size(at_scale, tmp_path):
+    profiles = at_scale.range(300).selectExpr("concat('P', id) AS PartNumber", "id AS TotalBuilds")
+    profile_export.write_documents(profiles, str(tmp_path), documents_per_file=20)
+    exported = {path: path.read_text() for path in (tmp_path / "profiles").glob("*.txt")}
+    assert len(exported) >= 15 and max(text.count("\n") for text in exported.values()) == 20
+    # The damage is made up for the test: reading any other file would fail its checksum.
+    for path, text in exported.items():
+        if '"P123"' not in text:
+            path.write_text(text.swapcase())
+    found = profile_export.find_document(at_scale, str(tmp_path), "p123")
+    assert json.loads(found) == {"PartNumber": "P123", "TotalBuilds": 123}
+    assert profile_export.find_document(at_scale, str(tmp_path), "Q") is None
 
 
 def test_a_margin_document_holds_the_profile_and_the_margins_in_order(spark, tmp_path):
