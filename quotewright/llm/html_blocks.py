@@ -6,9 +6,11 @@ from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
+from quotewright.llm.html_names import Doubt, Hint, read_names
+
 # Classes of HTML elements, by what they mean for the text.
-_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
-PARAGRAPHS = _HEADINGS | set("p pre li dt dd caption figcaption address summary".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+PARAGRAPHS = HEADINGS | set("p pre li dt dd caption figcaption address summary".split())
 _CONTAINERS = set(
     """html body main article section div center blockquote figure details hgroup fieldset ul ol dl
     table thead tbody tfoot tr td th header footer nav aside menu form dialog""".split()
@@ -27,18 +29,7 @@ _ENDS = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-# Words in a class, id or role that mark page furniture, and words that mark the article.
-_FURNITURE = set(
-    """ad ads adsense adsbygoogle advert adverts advertisement advertising sponsor sponsored promo
-    banner nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar topbar
-    header masthead footer contentinfo sidebar aside complementary widget related recommended share
-    sharing social newsletter subscribe signup login search comment comments reply replies
-    discussion disqus cookie cookies consent gdpr notice alert alertdialog dialog popup modal
-    overlay""".split()
-)
-_ARTICLE = set("article body content entry main post story text".split())
-_STATE_CLASS = re.compile(r"(?<!\S)(?:has|with|without|no|is|tag|category)[-_]\S*")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_CONTROLS = set("button input select textarea".split())
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -50,13 +41,22 @@ class Element:
     parent: "Element | None"
     classes: str = ""
     silent: bool = False
-    furniture: bool = False
-    promising: bool = False
+    hint: Hint = Hint()
+    in_text: bool = False
+    """It is, or lies in, a section or an element that is named as the article."""
+    has_controls: bool = False
+    start: int = 0
+    stop: int = 0
+    """Its text is that of the page's ``blocks[start:stop]``."""
     chars: int = 0
     link_chars: int = 0
     points: float = 0.0
     own_points: float = 0.0
 
+    def doubt_as(self, doubt: Doubt) -> None:
+        """Overrule what the names say."""
+        self.hint = self.hint._replace(doubt=doubt)
+
 
 class Block(NamedTuple):
     """The text between two block boundaries, in the innermost block ``element`` around it."""
@@ -72,6 +72,8 @@ def read_page(html: str) -> tuple[list[Element], list[Block]]:
     reader.feed(html)
     reader.close()
     reader.end_block()
+    for element in reader.open_blocks:
+        element.stop = len(reader.blocks)
     return reader.elements, reader.blocks
 
 
@@ -87,12 +89,13 @@ class _Reader(HTMLParser):
         is_block = tag in PARAGRAPHS or tag in _CONTAINERS
         if is_block or tag in ("br", "hr"):
             self.end_block()
+        self.open_blocks[-1].has_controls |= tag in _CONTROLS
         if tag in _VOID:
             return
         while is_block and self.open_blocks[-1].tag in ("p", *_ENDS.get(tag, ())):
             self.handle_endtag(self.open_blocks[-1].tag)
         element = self._element(tag, {name: value or "" for name, value in attrs})
-        element.silent |= self.open[-1].silent or (element.furniture and not is_block)
+        element.silent |= self.open[-1].silent
         self.open.append(element)
         self.open_tags[tag] += 1
         if is_block:
@@ -106,7 +109,7 @@ class _Reader(HTMLParser):
             self.open_tags[element.tag] -= 1
             if element is self.open_blocks[-1]:
                 self.end_block()
-                self.open_blocks.pop()
+                self.open_blocks.pop().stop = len(self.blocks)
 
     def handle_data(self, data: str) -> None:
         if not self.open[-1].silent:
@@ -124,24 +127,23 @@ class _Reader(HTMLParser):
         self.pieces, self.link_chars = [], 0
 
     def _element(self, tag: str, attributes: dict[str, str]) -> Element:
-        element = Element(
-            tag, self.open_blocks[-1], attributes.get("class", ""), tag in _NEVER_TEXT
-        )
-        words = {tag}
+        parent = self.open_blocks[-1]
+        element = Element(tag, parent, attributes.get("class", ""), tag in _NEVER_TEXT)
+        names = [tag] if tag in ("article", "main", "header") else []
         if attributes and tag not in ("html", "body"):
             # The id of a heading is made from its text, and says nothing about its purpose.
-            telling = ("class", "role") if tag in _HEADINGS else ("class", "role", "id")
-            names = " ".join(attributes.get(name, "") for name in telling)
-            words.update(map(str.lower, _NAME_WORD.findall(_STATE_CLASS.sub("", names))))
+            telling = ("class", "role") if tag in HEADINGS else ("class", "role", "id")
+            names += " ".join(attributes.get(name, "") for name in telling).split()
             element.silent |= (
                 "hidden" in attributes
                 or attributes.get("aria-hidden") == "true"
                 or bool(_INVISIBLE.search(attributes.get("style", "")))
             )
-        if self.open_tags["article"] or not words.isdisjoint(("article", "entry", "post")):
-            # The header of an article holds its title, unlike that of the page.
-            words.discard("header")
-        in_code = self.open_tags["pre"] or self.open_tags["code"]
-        element.furniture = tag == "form" or not (in_code or words.isdisjoint(_FURNITURE))
-        element.promising = tag != "body" and not words.isdisjoint(_ARTICLE)
+        if names and not (self.open_tags["pre"] or self.open_tags["code"]):
+            element.hint = read_names(names, parent.in_text or tag in HEADINGS)
+        # HTML reserves an article inside an article for comments on it and the like.
+        if tag == "form" or (tag == "article" and self.open_tags["article"]):
+            element.hint = element.hint._replace(doubt=Doubt.STRONG, may_be_topic=False)
+        element.in_text = parent.in_text or element.hint.promising or tag == "section"
+        element.start = len(self.blocks)
         return element

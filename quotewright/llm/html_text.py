@@ -3,8 +3,13 @@
 Every paragraph earns points for its length and its commas, and passes them to its ancestors, less
 with every level. An element's score is its points, discounted by the share of its text that is
 links. The best container is kept, with those of its siblings that read like part of it.
+
+Names only adjust the scores: points lose weight on their way out of an element that is named like
+furniture. Inside the article, such an element goes only if what is left of its score, its links or
+its make-up agree. Text inside a line is never judged by its name.
 """
 
+import re
 from collections import Counter
 
 import pyarrow as pa
@@ -12,19 +17,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotewright.llm.corpus import read_table
-from quotewright.llm.html_blocks import PARAGRAPHS, Block, Element, read_page
+from quotewright.llm.html_blocks import HEADINGS, PARAGRAPHS, Block, Element, read_page
+from quotewright.llm.html_names import Doubt
 from quotewright.llm.words import map_texts
 
 _COMMAS = ",，、،"
 _LEVEL_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
-_ARTICLE_BONUS = 25
+# An element that is named as the article gets its points again so many times, up to a limit.
+_ARTICLE_FACTOR, _ARTICLE_BONUS = 3, 25
+# What points are worth beyond a doubtful element, and the score at which one may still be chosen.
+_TRUST = {Doubt.NONE: 1, Doubt.SLIGHT: 0.7, Doubt.STRONG: 0.02}
+_LEAST_DOUBTFUL_SCORE = 2
 # The paragraphs that stand beside the title count this many times more.
 _TITLE_BONUS = 2
 _SIBLING_SHARE = 0.2
 _LEAST_SIBLING_POINTS = 10
 _MOSTLY_LINKS = 0.5
-_CELLS = PARAGRAPHS | {"td", "th"}
-_PROSE = PARAGRAPHS | {"ul", "ol", "dl", "table", "blockquote", "figure"}
+_NEARLY_ALL_LINKS = 0.9
+# Up to this length a block is a label or an item, and from this length on some text is an article.
+_LABEL_CHARS, _ARTICLE_CHARS = 30, 150
+_CELLS = PARAGRAPHS | {"td", "th", "tr", "thead", "tbody"}
+_LISTS = {"ul", "ol", "dl", "table"}
+_PROSE = PARAGRAPHS | _LISTS | {"blockquote", "figure"}
+
+# How pages head their readers' comments, and how they label links that lead elsewhere.
+_COMMENTS = re.compile(r"(?i)(\d+ |readers?'? )?(comments?|replies)( \(\d+\))?:?|leave a \w+")
+_ELSEWHERE = re.compile(
+    r"(?i)\b(related|more|also|popular|latest|recommended|share|tweet|follow|tags|categories"
+    r"|next|previous|home|contents|menu)\b"
+)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -55,44 +76,120 @@ def main_text(html: str) -> str:
     """The article of one page."""
     elements, blocks = read_page(html)
     titled = _with_ancestors({element for element in elements if element.tag == "h1"}, elements)
-    furniture = _with_descendants(_furniture(elements, blocks, titled), elements)
-    blocks = [block for block in blocks if block.element not in furniture]
+    _read_headings(elements, blocks, titled)
     _tally(elements, blocks)
-    candidates = [element for element in elements if element.points]
-    if not candidates:
+    if frames := _frames(elements, titled):
+        for frame in frames:
+            frame.doubt_as(Doubt.NONE)
+        _tally(elements, blocks)
+    if not (best := _best_container(elements, blocks, titled)):
         return ""
+    best = _whole_article(best)
+    kept = _with_descendants({best, *(e for e in elements if _continues(best, e))}, elements)
+    kept -= _with_descendants(_intruders(best, kept, elements, blocks) - {best}, elements)
+
+    def stays(block: Block, following: Block) -> bool:
+        announces = _COMMENTS.fullmatch(block.text) or _leads_elsewhere(block)
+        return following.element in kept or not announces
+
+    pairs = zip(blocks, blocks[1:] + blocks[-1:], strict=True)
+    return "\n".join(own.text for own, after in pairs if own.element in kept and stays(own, after))
+
+
+def _read_headings(elements: list[Element], blocks: list[Block], titled: set[Element]) -> None:
+    """Let the heading with which a container opens tell a topic from a thread of comments."""
+    for element in elements[1:]:
+        if element.stop - element.start > 1 and blocks[element.start].element.tag in HEADINGS:
+            if _COMMENTS.fullmatch(blocks[element.start].text) and element not in titled:
+                element.hint = element.hint._replace(doubt=Doubt.STRONG, may_be_frame=False)
+            elif element.hint.doubt and element.hint.may_be_topic and element.in_text:
+                element.doubt_as(Doubt.SLIGHT)
+
+
+def _frames(elements: list[Element], titled: set[Element]) -> set[Element]:
+    """The forms and layouts around the page's main text, if no article stands outside them."""
+    doubtful = {element for element in elements if element.hint.doubt == Doubt.STRONG}
+    fitting = {e for e in doubtful if e.tag != "header" and (e.hint.may_be_frame or e in titled)}
+    if not fitting:
+        return set()
+    anchors = {e.parent for e in elements if e.tag in HEADINGS}
+    anchors |= {element for element in elements if element.hint.promising}
+    fitting &= _with_ancestors(anchors, elements) - _with_descendants(doubtful - fitting, elements)
+    frame = max(filter(fitting.__contains__, elements), key=_plain_chars, default=elements[0])
+    rivals = anchors - _with_descendants(doubtful, elements)
+    if _plain_chars(frame) <= _plain_chars(elements[0]) or any(
+        _plain_chars(e) >= (1 if e.tag in ("article", "main") else _ARTICLE_CHARS) for e in rivals
+    ):
+        return set()
+    return _with_ancestors({frame}, elements)
+
+
+def _best_container(
+    elements: list[Element], blocks: list[Block], titled: set[Element]
+) -> Element | None:
+    headed = {block.element.parent for block in blocks if block.element.tag == "h1"}
+    trust, scores = {None: 1.0}, {}
+    for element in elements:
+        trust[element] = trust[element.parent] * _TRUST[element.hint.doubt]
+        if element.points:
+            score = trust[element] * _score(element, headed=element in headed)
+            if trust[element] > _TRUST[Doubt.STRONG] or score >= _LEAST_DOUBTFUL_SCORE:
+                scores[element] = score
     # An article element with the title in it leaves no doubt about where to look.
-    declared = {element for element in candidates if element.tag == "article" and element in titled}
+    declared = {element for element in scores if element.tag == "article" and element in titled}
     inside = _with_descendants(declared or {elements[0]}, elements)
-    headed = {block.element.parent for block in blocks if block.element.tag == "h1"}
-    best = _whole_article(
-        max(filter(inside.__contains__, candidates), key=lambda e: _score(e, headed=e in headed))
+    return max(filter(inside.__contains__, scores), key=scores.get, default=None)
+
+
+def _intruders(
+    best: Element, kept: set[Element], elements: list[Element], blocks: list[Block]
+) -> set[Element]:
+    """What lies inside the article without being part of it."""
+    # A thread is boxes of one kind, which unlike the parts of a text open with no heading.
+    boxes = Counter(
+        (e.parent, e.tag, e.classes)
+        for e in kept
+        if e.tag in ("div", "li") and e.stop - e.start > 1
+        and blocks[e.start].element.tag not in HEADINGS
     )
-    chosen = {best, *(element for element in elements if _continues(best, element))}
-    kept = _with_descendants(chosen, elements)
-    kept -= _with_descendants(_menus(elements, blocks) & kept - chosen, elements)
-    return "\n".join(block.text for block in blocks if block.element in kept)
-
-
-def _furniture(elements: list[Element], blocks: list[Block], titled: set[Element]) -> set[Element]:
-    """What is marked as furniture, except a form or frame that wraps the title and most text."""
-    marked = {element for element in elements if element.furniture}
-    covered = _with_descendants(marked, elements)
-    if any(element.promising and element not in covered for element in elements):
-        return marked
-    _tally(elements, blocks)
-    return marked - {e for e in titled if e.tag != "header" and 2 * e.chars > elements[0].chars}
+    threads = {parent for (parent, _, _), count in boxes.items() if count > 1}
+
+    def is_furniture(element: Element) -> bool:
+        if _link_density(element) > _MOSTLY_LINKS or element.has_controls or element in threads:
+            return True
+        outscored = _TRUST[Doubt.STRONG] * element.points < max(best.points, _LEAST_DOUBTFUL_SCORE)
+        return element.hint.doubt == Doubt.STRONG and outscored
+
+    def is_content(links: Element) -> bool:
+        """Whether a list of links belongs to the text before it, as one of ingredients does."""
+        before = blocks[links.start - 1]
+        if links.tag not in _LISTS or not links.start or before.element not in kept:
+            return False
+        if _leads_elsewhere(before) or _leads_elsewhere(blocks[links.start]):
+            return False
+        introduced = before.element.tag in HEADINGS - {"h1"} or before.text.endswith(":")
+        teasers = links.chars > _LABEL_CHARS * (links.stop - links.start)
+        teasers &= _link_density(links) > _NEARLY_ALL_LINKS
+        return introduced or (not teasers and (best.hint.promising or links.stop < best.stop))
+
+    named = {element for element in kept if element.hint.doubt and is_furniture(element)}
+    return named | {links for links in _menus(elements, blocks) & kept if not is_content(links)}
+
+
+def _leads_elsewhere(block: Block) -> bool:
+    is_label = len(block.text) <= _LABEL_CHARS and block.text[-1] not in ".!?"
+    return is_label and bool(_ELSEWHERE.search(block.text))
 
 
 def _menus(elements: list[Element], blocks: list[Block]) -> set[Element]:
-    """The containers that are mostly links, not counting the menus inside them."""
+    """The containers that are mostly links, not counting the menus and furniture inside them."""
     excess, menus = Counter(), set()
     for block in blocks:
         excess[block.element] += block.link_chars - _MOSTLY_LINKS * len(block.text)
     for element in reversed(elements[1:]):
         if excess[element] > 0 and element.tag not in _CELLS:
             menus.add(element)
-        else:
+        elif element.hint.doubt != Doubt.STRONG:
             excess[element.parent] += excess[element]
     return menus
 
@@ -121,22 +218,31 @@ def _tally(elements: list[Element], blocks: list[Block]) -> None:
         element.link_chars += link_chars
         points = min(len(text) / 25, 1) + min(len(text) // 100, 3) + sum(map(text.count, _COMMAS))
         points *= 1 - link_chars / len(text)
-        ancestor = element.parent if element.tag in PARAGRAPHS else element
-        ancestor.own_points += points
+        if element.tag in PARAGRAPHS:
+            element, points = element.parent, points * _TRUST[element.hint.doubt]
+        element.own_points += points
         for share in _LEVEL_SHARES:
-            ancestor.points += points * share
-            if not (ancestor := ancestor.parent):
+            element.points += points * share
+            points *= _TRUST[element.hint.doubt]
+            if not (element := element.parent):
                 break
     for element in reversed(elements[1:]):
-        element.parent.chars += element.chars
-        element.parent.link_chars += element.link_chars
+        element.parent.has_controls |= element.tag == "form"
+        if element.hint.doubt != Doubt.STRONG:
+            element.parent.chars += element.chars
+            element.parent.link_chars += element.link_chars
 
 
 def _score(element: Element, headed: bool) -> float:
-    bonus = _ARTICLE_BONUS * element.promising + _TITLE_BONUS * headed * element.own_points
+    bonus = element.hint.promising * min(_ARTICLE_FACTOR * element.points, _ARTICLE_BONUS)
+    bonus += _TITLE_BONUS * headed * element.own_points
     return (element.points + bonus) * (1 - _link_density(element))
 
 
+def _plain_chars(element: Element) -> int:
+    return element.chars - element.link_chars
+
+
 def _link_density(element: Element) -> float:
     return element.link_chars / max(element.chars, 1)
 
@@ -146,9 +252,11 @@ def _whole_article(best: Element) -> Element:
     ancestor = best
     while ancestor and ancestor.tag != "article":
         ancestor = ancestor.parent
-    while not ancestor and not best.promising and best.parent and best.parent.chars == best.chars:
+    if ancestor:
+        return ancestor
+    while not best.hint.promising and best.parent and best.parent.chars == best.chars:
         best = best.parent
-    return ancestor or best
+    return best
 
 
 def _continues(best: Element, other: Element) -> bool:
@@ -160,9 +268,9 @@ def _continues(best: Element, other: Element) -> bool:
     alike = (other.tag, other.classes) == (best.tag, best.classes)
     if alike and (best.classes or best.tag == "section") and best.tag != "article":
         return True
-    if best.promising:
+    if best.hint.promising:
         # The page has named its article, so what lies beside it has to be named so as well.
-        return other.promising and other.points >= _SIBLING_SHARE * best.points
+        return other.hint.promising and other.points >= _SIBLING_SHARE * best.points
     # Only its own paragraphs count, as a thread of comments has each in a box of its own.
     enough = max(_LEAST_SIBLING_POINTS, _SIBLING_SHARE * best.points)
     return other.own_points >= enough or other.tag in _PROSE
