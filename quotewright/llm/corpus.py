@@ -25,10 +25,13 @@ def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return _by_id(docs, ids, "left_anti")
 
 
-def id_list(ids: DataFrame) -> DataFrame:
-    """The distinct ids as a working table, which joins broadcast if it was counted as short."""
+def id_list(ids: DataFrame, width: int = 1) -> DataFrame:
+    """The distinct ids as a working table, which joins broadcast if it was counted as short.
+
+    A row of ``width`` numbers counts as so many ids.
+    """
     listed, count = materialize_counted(ids.distinct())
-    return F.broadcast(listed) if count <= MAX_BROADCAST_IDS else listed
+    return F.broadcast(listed) if count * width <= MAX_BROADCAST_IDS else listed
 
 
 def _by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:

@@ -9,14 +9,20 @@ The sample is the pair (term, ``t``) with the least ``a``. Two texts draw the sa
 probability ``sum(min(S, S')) / sum(max(S, S'))``, their generalised Jaccard similarity.
 
 Terms are counted inside their row and sampled by a partial aggregate, so no term is shuffled.
+Nearly all draws are far too high to win, and a first pass skips those above a bar. That is exact
+wherever a lower draw turns up. The rare text with a sample that found none is sampled again in
+full.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotewright.functions.columns import Expression, as_column
+from quotewright.llm.corpus import id_list
+from quotewright.sources.scratch import materialize_measured
 
 SAMPLES = 64
 
@@ -24,10 +30,11 @@ _TERM = r"[\p{L}\p{M}\p{N}]+"
 # Each sample is written as four hex digits, so different samples agree once in 65,536 times.
 _DIGITS = 4
 _SAMPLE_MASK = 16**_DIGITS - 1
+# A draw holds ``ln a`` in units of this fraction, and below that the sample's own digits.
+_LOG_SCALE = 2**40
 # The least ``a`` of a text is exponential, at the rate of its total weight. So among n terms it is
-# under 12 / n in all but 6 of a million samples, and a draw above that need not be worked out. In
-# those rare cases the sample is arbitrary, which disturbs less than the shortening to four digits.
-_HOPELESS = 12
+# under a bar of 12 / n in all but 6 of a million samples. The number affects only the speed.
+_FIRST_BAR = 12
 
 
 def fingerprint_texts(
@@ -38,17 +45,23 @@ def fingerprint_texts(
     Texts with the same terms and counts have the same fingerprint. That includes all texts without
     letters or digits, and null. Null is a key like any other. Rows that share their keys give one
     fingerprint, in which each term has its highest weight, so repeating a row changes nothing.
-    Other columns are ignored, and an empty table gives an empty result.
+    Texts of any length count whole. Other columns are ignored, and an empty table gives an empty
+    result.
     """
     inner = [f"key_{number}" for number in range(len(keys))]
-    draws = _draws(_weighted_terms(rows.select(*keys, "text").toDF(*inner, "text"), inner), samples)
-    least = [F.expr(f"min(if(sample = {number}, draw, NULL))") for number in range(samples)]
-
-    def digits(draw: Column) -> Column:
-        return F.lpad(F.hex(F.coalesce(draw.bitwiseAND(_SAMPLE_MASK), F.lit(0))), _DIGITS, "0")
-
-    fingerprint = F.lower(F.array_join(F.transform(F.array(*least), digits), ""))
-    return draws.groupBy(*inner).agg(fingerprint).toDF(*keys, "fingerprint")
+    texts = rows.select(*keys, "text").toDF(*inner, "text")
+    sampled, found = materialize_measured(
+        _sampled(texts, inner, samples, _FIRST_BAR), unsettled=F.expr("count_if(NOT settled)")
+    )
+    if found["unsettled"]:
+        # Keys that merely share a hash with an unsettled one are sampled again too, to no harm.
+        unsettled = id_list(sampled.where("NOT settled").select(F.xxhash64(*inner).alias("hash")))
+        settled, again = (
+            table.join(unsettled, F.xxhash64(*inner) == F.col("hash"), how)
+            for table, how in ((sampled, "left_anti"), (texts, "left_semi"))
+        )
+        sampled = settled.union(_sampled(again, inner, samples, math.inf))
+    return sampled.select(*inner, F.lower(F.hex("samples"))).toDF(*keys, "fingerprint")
 
 
 def likeness(left: Expression, right: Expression) -> Column:
@@ -59,7 +72,27 @@ def likeness(left: Expression, right: Expression) -> Column:
     return F.array_size(agreed) * _DIGITS / F.length(as_column(left))
 
 
-def _weighted_terms(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _sampled(texts: DataFrame, keys: Sequence[str], samples: int, bar: float) -> DataFrame:
+    """The ``samples`` among the draws under the bar, which are ``settled`` if each found one."""
+
+    def digits(draw: Column) -> Column:
+        return F.lpad(F.hex(draw.bitwiseAND(_SAMPLE_MASK)), _DIGITS, "0")
+
+    least = [F.expr(f"min(if(sample = {number}, draw, NULL))") for number in range(samples)]
+    under_bar = f"shiftright(draw, {4 * _DIGITS}) + 1 <= log_bar * {_LOG_SCALE}"
+    return (
+        _draws(_weighted_terms(texts, keys, bar), samples)
+        .groupBy(*keys)
+        .agg(F.array(*least).alias("least"), F.min("log_bar").alias("log_bar"))
+        .select(
+            *keys,
+            F.unhex(F.array_join(F.transform("least", digits), "")).alias("samples"),
+            F.expr(f"forall(least, draw -> {under_bar}) IS TRUE AS settled"),
+        )
+    )
+
+
+def _weighted_terms(rows: DataFrame, keys: Sequence[str], bar: float) -> DataFrame:
     """One row per distinct ``term`` (a hash) of each text, numbered in ``run``, with its weight."""
     words = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(_TERM), 0)
     hashes = F.sort_array(F.transform(words, lambda word: F.xxhash64(word)))
@@ -73,7 +106,7 @@ def _weighted_terms(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         .selectExpr(*keys, "hashes", "starts", "explode(sequence(0, size(starts) - 2)) AS run")
         .withColumn("count", F.expr("starts[run + 1] - starts[run]"))
         .withColumn("weight", F.expr("if(count > 1, 1 + ln(count), 1)"))
-        .withColumn("bar", F.expr(f"{_HOPELESS} / (size(starts) - 1)"))
+        .withColumn("bar", bar / (F.size("starts") - 1))
         # Passing through a generator keeps these from being worked out again for every sample.
         .selectExpr(
             *keys,
@@ -96,7 +129,7 @@ def _draws(terms: DataFrame, samples: int) -> DataFrame:
     bits = "xxhash64(term, sample)"
     # A product of two uniform numbers is exp(-x) for an x from Gamma(2, 1).
     for_r, for_c = (f"({uniform(bits, part)} * {uniform(bits, part + 1)})" for part in (0, 2))
-    pair = f"xxhash64(term, sample, t) & {_SAMPLE_MASK}"
+    level, pair = f"floor(log_a * {_LOG_SCALE})", f"xxhash64(term, sample, t) & {_SAMPLE_MASK}"
     return (
         terms.withColumn("sample", F.explode(F.lit(list(range(samples)))))
         # Without any logarithm, a >= c * exp(-r) / S >= (1 - exp(-c)) * exp(-r) / S.
@@ -106,5 +139,5 @@ def _draws(terms: DataFrame, samples: int) -> DataFrame:
         .withColumn("t", F.expr("if(log_weight = 0, 0, floor(log_weight / r + b))"))
         .withColumn("log_a", F.expr(f"ln(-ln({for_c})) - r * (t - b + 1)"))
         .where("log_a <= log_bar OR run + sample = 0")
-        .withColumn("draw", F.expr(f"shiftleft(floor(log_a * {2**40}), {4 * _DIGITS}) | ({pair})"))
+        .withColumn("draw", F.expr(f"shiftleft({level}, {4 * _DIGITS}) | ({pair})"))
     )

@@ -6,10 +6,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 
+from quotewright.llm import fingerprints
 from quotewright.llm.fingerprints import SAMPLES, fingerprint_texts, likeness
 from quotewright.sources.scratch import materialize
-from tests.comparison import rows_of
+from tests.comparison import rows_of, working_tables
 from tests.llm.builders import Prose, assert_built_in_only, documents, with_clashes
 
 
@@ -19,6 +21,44 @@ def generalised_jaccard(*texts):
     return (left & right).total() / (left | right).total()
 
 
+def spark_hash(*values):
+    """``xxhash64`` of (number, width in bytes) pairs, without its sign."""
+    seed = 42
+    for number, width in values:
+        seed = xxhash.xxh64_intdigest(number.to_bytes(width, "little"), seed)
+    return seed
+
+
+def sampled_in_full(text):
+    """Consistent weighted sampling as published, with every draw of every term."""
+    counts = Counter(xxhash.xxh64_intdigest(word, 42) for word in re.findall(r"\w+", text.lower()))
+
+    def draw(term, count, sample):
+        bits = spark_hash((term, 8), (sample, 4))
+        u = [((bits >> 16 * part & 0xFFFF) + 0.5) / 2**16 for part in range(4)]
+        r, c = -math.log(u[0] * u[1]), -math.log(u[2] * u[3])
+        b = ((spark_hash((sample, 4), (term, 8)) & 0xFFFF) + 0.5) / 2**16
+        t = math.floor(math.log(1 + math.log(count)) / r + b)
+        return c / math.exp(r * (t - b + 1)), spark_hash((term, 8), (sample, 4), (t, 8)) & 0xFFFF
+
+    terms = (counts or {0: 1}).items()
+    winners = (min(draw(*term, sample) for term in terms) for sample in range(SAMPLES))
+    return "".join(f"{digits:04x}" for _, digits in winners)
+
+
+@pytest.mark.parametrize("bar", [fingerprints._FIRST_BAR, 4, 0.001])
+def test_every_sample_is_that_of_plain_sampling_wherever_the_bar_lies(spark, monkeypatch, bar):
+    monkeypatch.setattr(fingerprints, "_FIRST_BAR", bar)
+    prose = Prose(4)
+    texts = [" ".join(prose.choices(prose.words(size), k=2 * size)) for size in range(0, 120, 3)]
+    docs = documents(spark, enumerate(texts))
+    with working_tables() as written:
+        found = fingerprint_texts(docs)
+    assert rows_of(found) == list(enumerate(map(sampled_in_full, texts)))
+    for step in (*written, found):
+        assert_built_in_only(step)
+
+
 def test_likeness_is_an_unbiased_estimate_with_the_error_of_independent_samples(at_scale):
     prose, pairs = Prose(1), []
     for _ in range(150):
