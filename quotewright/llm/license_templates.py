@@ -1,5 +1,10 @@
-"""The wordings that identify common licences: one-line notices, file headers and short texts."""
+"""The wordings that identify common licences: one-line notices, file headers and full texts.
 
+The long texts lie in the folder ``license_texts``, as their stewards publish them.
+"""
+
+import re
+from importlib.resources import files
 from typing import NamedTuple
 
 
@@ -8,7 +13,14 @@ class Template(NamedTuple):
 
     license: str
     text: str
+    marker: str = ""
+    """The words of the text that name the licence and version. A match needs all their bigrams."""
+
+
+# A full text's title, up to the end of the line with its version and date.
+_TITLE = re.compile(r"(?s:.{0,200}?)\bVersion \d.*")
 
+_CC_VERSIONS = ["1.0", "2.0", "2.5", "3.0", "4.0"]
 
 # The names that follow "Licensed under" in notices.
 _NAMES = {
@@ -24,18 +36,19 @@ _NAMES = {
 # Families with several versions: the short name, the name in full, and the versions.
 _VERSIONED = [
     ("Apache", "Apache License", ["2.0"]),
-    ("GPL", "GNU General Public License", ["2.0", "3.0"]),
-    ("LGPL", "GNU Lesser General Public License", ["2.1", "3.0"]),
+    ("GPL", "GNU General Public License", ["1.0", "2.0", "3.0"]),
+    ("LGPL", "GNU Library General Public License", ["2.0"]),
+    ("LGPL", "GNU Lesser General Public License", ["2.0", "2.1", "3.0"]),
     ("AGPL", "GNU Affero General Public License", ["3.0"]),
     ("MPL", "Mozilla Public License", ["1.1", "2.0"]),
     ("EPL", "Eclipse Public License", ["1.0", "2.0"]),
     ("GFDL", "GNU Free Documentation License", ["1.2", "1.3"]),
-    ("CC-BY", "Creative Commons Attribution", ["3.0", "4.0"]),
-    ("CC-BY-SA", "Creative Commons Attribution-ShareAlike", ["3.0", "4.0"]),
-    ("CC-BY-ND", "Creative Commons Attribution-NoDerivatives", ["3.0", "4.0"]),
-    ("CC-BY-NC", "Creative Commons Attribution-NonCommercial", ["3.0", "4.0"]),
-    ("CC-BY-NC-SA", "Creative Commons Attribution-NonCommercial-ShareAlike", ["3.0", "4.0"]),
-    ("CC-BY-NC-ND", "Creative Commons Attribution-NonCommercial-NoDerivatives", ["3.0", "4.0"]),
+    ("CC-BY", "Creative Commons Attribution", _CC_VERSIONS),
+    ("CC-BY-SA", "Creative Commons Attribution-ShareAlike", _CC_VERSIONS),
+    ("CC-BY-ND", "Creative Commons Attribution-NoDerivatives", _CC_VERSIONS),
+    ("CC-BY-NC", "Creative Commons Attribution-NonCommercial", _CC_VERSIONS),
+    ("CC-BY-NC-SA", "Creative Commons Attribution-NonCommercial-ShareAlike", _CC_VERSIONS),
+    ("CC-BY-NC-ND", "Creative Commons Attribution-NonCommercial-NoDerivatives", _CC_VERSIONS),
 ]
 
 # Passages of the licences and of their standard headers, as published by their stewards.
@@ -81,9 +94,16 @@ specific language governing permissions and limitations under the License."""
 _MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v.
 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at
 https://mozilla.org/MPL/2.0/."""
-_GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the
-terms of the {name} as published by the Free Software Foundation, either version {version} of the
-License, or (at your option) any later version."""
+_GNU_GRANT = """This program is free software: you can redistribute it and/or modify it under the
+terms of the"""
+_GNU_PUBLISHER = "as published by the Free Software Foundation"
+_GNU_LATER = "of the License, or (at your option) any later version."
+
+
+def full_text(license: str, text: str) -> Template:
+    """The template for a whole licence, which matches only under its own title and version."""
+    title = _TITLE.match(text)
+    return Template(license, text, title[0] if title else "")
 
 
 def standard_templates() -> list[Template]:
@@ -95,23 +115,27 @@ def standard_templates() -> list[Template]:
         Template("ISC", _ISC_GRANT),
         Template("BSD-2-Clause", f"{_BSD_CLAUSES} {_BSD_DISCLAIMER}"),
         Template("BSD-3-Clause", f"{_BSD_CLAUSES} {_BSD_THIRD_CLAUSE} {_BSD_DISCLAIMER}"),
-        Template("Apache-2.0", _APACHE_OPENING),
-        Template("Apache-2.0", f"{_APACHE_OPENING} {_APACHE_CLOSING}"),
-        Template("MPL-2.0", _MPL_HEADER),
+        Template("Apache-2.0", _APACHE_OPENING, "Apache 2.0"),
+        Template("Apache-2.0", f"{_APACHE_OPENING} {_APACHE_CLOSING}", "Apache 2.0"),
+        Template("MPL-2.0", _MPL_HEADER, "Mozilla Public License 2.0"),
         Template(
             "Unlicense", "This is free and unencumbered software released into the public domain."
         ),
     ]
-    names = dict(_NAMES)
+    names = [(identifier, name) for identifier, spellings in _NAMES.items() for name in spellings]
     for short, full, versions in _VERSIONED:
         for version in versions:
             identifier = f"{short}-{version}"
-            names[identifier] = [identifier, f"{full} {version}"]
+            names += [(identifier, identifier), (identifier, f"{full} {version}")]
             if short.endswith("GPL"):
-                names[identifier].append(f"GNU {identifier}")
-                templates.append(
-                    Template(identifier, _GNU_HEADER.format(name=full, version=version))
-                )
-    for identifier, spellings in names.items():
-        templates += [Template(identifier, f"Licensed under {name}") for name in spellings]
-    return templates
+                names.append((identifier, f"GNU {identifier}"))
+                for named, ending in (
+                    (f"{full} {_GNU_PUBLISHER}, either version {version}", _GNU_LATER),
+                    (f"{full} version {version}", _GNU_PUBLISHER),
+                ):
+                    templates.append(Template(identifier, f"{_GNU_GRANT} {named} {ending}", named))
+    for identifier, name in dict.fromkeys(names):
+        templates.append(Template(identifier, f"Licensed under {name}", name))
+    texts = files(__package__).joinpath("license_texts").iterdir()
+    whole = (full_text(file.name.removesuffix(".txt"), file.read_text("utf-8")) for file in texts)
+    return templates + sorted(whole)

@@ -7,6 +7,9 @@ paragraph, comment block and section is compared, and so is the whole text.
 A coefficient of ``t`` needs the smaller set to have ``t / (2 - t)`` of the larger one's size. That
 bound drops passages that no template can match before their bigrams are looked up, and limits the
 others to templates of about their size. Only hashes of shared bigrams are shuffled, never text.
+
+Versions of a licence differ in a few words, which a coefficient hardly notices. So a passage must
+also have the words by which a template names itself, and must not open by denying them.
 """
 
 from collections.abc import Sequence
@@ -17,9 +20,10 @@ from pyspark.sql import functions as F
 
 from quotewright.functions.columns import exprs
 from quotewright.llm.corpus import read_table
-from quotewright.llm.license_templates import Template, standard_templates
+from quotewright.llm.license_templates import Template, full_text, standard_templates
 from quotewright.sources.files import as_pattern
 from quotewright.sources.literals import literal_rows
+from quotewright.sources.scratch import materialize
 
 THRESHOLD = 0.8
 # The templates' bigrams are broadcast, so their texts are limited to this many characters.
@@ -37,14 +41,20 @@ _PASSAGE_ENDS = {
 
 _SUBJECT = "(?:(?:[^ ]+ ){1,6}(?:is|are) )"
 _VERBS = "licen[sc]ed|released|distributed|published|provided|available"
+_DENIAL = "(?:not|never|longer|formerly|previously|cannot|t) (?:[^ ]+ ){0,2}"
+# Anything but letters and digits separates words, except for the point in a version number.
+_SEPARATOR = r"[^\p{L}\p{N}](?<!\d\.(?=\d))[^\p{L}\p{N}]*"
+_OPTIONAL = r"the|an?|licen[sc]e|version|v|either|international|unported|(?<=\d )(?:only|or later)"
 # Rewrites of lower-cased words, each of which stands between single spaces.
 _NORMAL_FORMS = [
     # Words that notices put in or leave out at will, and the ".0" of a version.
-    (r" (?:the|an?|licen[sc]e|version|v|international|unported|0)(?= )", ""),
+    (rf" (?:{_OPTIONAL})(?= )", ""),
+    (r"\.0 ", " "),
     (r"gplv", "gpl "),
     (r" v(?=\d)", " "),
-    # All ways to open a notice.
-    (rf"^ (?:{_SUBJECT}?(?:{_VERBS}) under (?:terms of )?|spdx identifier )", " licensed under "),
+    # A notice that is denied, and all ways to open one that is not.
+    (rf"^ (?:[^ ]+ ){{0,8}}{_DENIAL}(?:{_VERBS}) under (?:[^ ]+ ){{0,12}}", " "),
+    (rf"^ {_SUBJECT}?(?:{_VERBS}) under (?:terms of )?", " licensed under "),
 ]
 
 
@@ -54,39 +64,45 @@ def scan_licenses(
     """One row per ``doc_id``: its best ``license``, that match's ``dice``, and all ``licenses``.
 
     A passage counts for its most similar template only, and only from ``threshold`` on. Ties go to
-    the longer template, then to the first identifier. A document's best match is the one with the
-    most matching text, so a licence outweighs the "All rights reserved" above it. ``licenses``
-    lists the identifiers in order, joined by `` AND `` as in SPDX. All three are null without a
-    match, as for a null or empty text. Rows that share an id, or that have none, are scanned as one
-    document. Other columns are ignored, and an empty table gives an empty result.
+    the longer template, then to the first identifier. Notices that a matched licence quotes in its
+    own text do not count. A document's best match is the one with the most matching text, so a
+    licence outweighs the "All rights reserved" above it. ``licenses`` lists the identifiers in
+    order, joined by `` AND ``, or by `` OR `` if an SPDX tag offers the choice between just as
+    many.
+
+    All three are null without a match, as for a null or empty text. Texts of any length are scanned
+    whole. Rows that share an id, or that have none, are scanned as one document. Other columns are
+    ignored, and an empty table gives an empty result.
     """
-    templates = standard_templates() if templates is None else templates
-    index = _bigram_index(docs.sparkSession, templates, threshold)
-    least, most = index.agg(F.min("least"), F.max("most")).first()
-    lowered = docs.select("doc_id", F.lower("text").alias("text"))
-    passages = F.array_distinct(
-        F.concat(*(F.split("text", end) for end in _PASSAGE_ENDS.values()), F.array("text"))
+    if not 0 < threshold <= 1:
+        raise ValueError("The threshold must be above 0 and at most 1")
+    known = _template_table(docs.sparkSession, templates)
+    index = materialize(_bigram_index(known, threshold))
+    # A template matches itself in full, and whatever else it matches is quoted in it.
+    quotes = (
+        _matches(known.withColumnRenamed("template", "doc_id"), index, threshold)
+        .withColumn("own_size", F.expr("max(template_size) OVER (PARTITION BY doc_id)"))
+        .groupBy(F.col("doc_id").alias("template"))
+        .agg(F.expr("collect_list(template) FILTER (WHERE template_size < own_size) AS quoted"))
     )
-    in_reach = F.when(F.size("bigrams").between(F.lit(least), F.lit(most)), F.col("bigrams"))
-    best_of_passages = (
-        _with_bigrams(lowered.select("doc_id", F.explode(passages).alias("text")))
-        .select(
-            "doc_id",
-            *exprs("xxhash64(bigrams) AS passage", "coalesce(size(bigrams), 0) AS size"),
-            F.explode(in_reach).alias("key"),
+    match = "struct(-dice * template_size AS rank, -dice, -template_size, license, dice, template)"
+    found = (
+        _matches(docs, index, threshold)
+        .join(F.broadcast(materialize(quotes)), "template")
+        .groupBy(F.col("doc_id").alias("found_id"))
+        .agg(
+            *exprs(
+                f"collect_list({match}) AS matches",
+                "flatten(collect_list(quoted)) AS quoted",
+                "max(choices) AS choices",
+            )
         )
-        .join(F.broadcast(index), F.expr("key = bigram AND size BETWEEN least AND most"))
-        .groupBy("doc_id", "passage", "size", "template", "template_size", "license")
-        # A set, of no more than a template's bigrams, so that repeated rows do not add up.
-        .agg(F.expr("2 * size(collect_set(key)) / (size + template_size) AS dice"))
-        .where(F.col("dice") >= threshold)
-        .groupBy("doc_id", "passage")
-        .agg(F.expr("min(struct(-dice, -template_size AS rank, license, dice)) AS match"))
-    )
-    found = best_of_passages.groupBy(F.col("doc_id").alias("found_id")).agg(
-        *exprs(
-            "min_by(match, struct(match.dice * match.rank, match)) AS match",
-            "array_join(array_sort(collect_set(match.license)), ' AND ') AS licenses",
+        .withColumn("own", F.expr("filter(matches, m -> NOT array_contains(quoted, m.template))"))
+        .withColumn("names", F.expr("array_sort(array_distinct(own.license))"))
+        .selectExpr(
+            "found_id",
+            "array_min(own) AS match",
+            "array_join(names, if(size(names) = choices, ' OR ', ' AND ')) AS licenses",
         )
     )
     return (
@@ -100,13 +116,13 @@ def scan_licenses(
 def read_templates(spark: SparkSession, folder: str) -> list[Template]:
     """One template per UTF-8 file of a folder, identified by the file's name without ``.txt``.
 
-    That is how the SPDX list publishes the full texts, which are too long to be built in.
+    That is how the SPDX list publishes its full texts, of which only the commonest are built in.
     """
     files = spark.read.format("binaryFile").load(as_pattern(spark, folder))
     if (files.agg(F.sum("length")).first()[0] or 0) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"The templates in {folder} may have {MAX_TEMPLATE_CHARS} bytes in all")
     return sorted(
-        Template(unquote(name).removesuffix(".txt"), content.decode(errors="replace"))
+        full_text(unquote(name).removesuffix(".txt"), content.decode(errors="replace"))
         for name, content in files.select("_metadata.file_name", "content").collect()
     )
 
@@ -118,39 +134,102 @@ def license_scan_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normal_words(lowered: Column) -> Column:
     """The words of a lower-cased text, without punctuation and with notices worded alike."""
-    text = F.regexp_replace(F.concat(F.lit(" "), lowered, F.lit(" ")), r"[^\p{L}\p{N}]+", " ")
+    text = F.regexp_replace(F.concat(F.lit(" "), lowered, F.lit(" ")), _SEPARATOR, " ")
     for pattern, replacement in _NORMAL_FORMS:
         text = F.regexp_replace(text, pattern, replacement)
     return F.split(F.trim(text), " ")
 
 
-def _with_bigrams(rows: DataFrame) -> DataFrame:
-    """Replace the lower-cased ``text`` by the hashes of its distinct ``bigrams``."""
+def _matches(docs: DataFrame, index: DataFrame, threshold: float) -> DataFrame:
+    """Each ``template`` that is best for some passage of a ``doc_id``, with its top ``dice``."""
+    least, most = index.agg(F.min("least"), F.max("most")).first()
+    in_reach = F.when(F.size("bigrams").between(F.lit(least), F.lit(most)), F.col("bigrams"))
+    template = ["template", "template_size", "license"]
+    best = "min(struct(-dice, -template_size, license, template, template_size, dice)) AS match"
+    return (
+        _with_bigrams(_passages(docs), "text", "bigrams")
+        .select(
+            "doc_id",
+            "choices",
+            *exprs("xxhash64(bigrams) AS passage", "coalesce(size(bigrams), 0) AS size"),
+            F.explode(in_reach).alias("key"),
+        )
+        .join(F.broadcast(index), F.expr("key = bigram AND size BETWEEN least AND most"))
+        .groupBy("doc_id", "choices", "passage", "size", "all_marks", *template)
+        .agg(
+            # A set, of no more than a template's bigrams, so that repeated rows do not add up.
+            F.expr("2 * size(collect_set(key)) / (size + template_size) AS dice"),
+            F.expr("bit_or(mark) AS marks"),
+        )
+        .where((F.col("dice") >= threshold) & (F.col("marks") == F.col("all_marks")))
+        .groupBy("doc_id", "choices", "passage")
+        .agg(F.expr(best))
+        .groupBy("doc_id", *(f"match.{name}" for name in template))
+        .agg(*exprs("max(match.dice) AS dice", "max(choices) AS choices"))
+    )
+
+
+def _passages(docs: DataFrame) -> DataFrame:
+    """Each document's distinct lower-cased passages, with a notice per member of an SPDX tag.
+
+    ``choices`` counts those members if all that joins them is OR.
+    """
+    tags = F.regexp_extract_all("text", F.lit(r"spdx-license-identifier:([^\n]*)"), 1)
+    stated = F.regexp_replace(F.array_join(F.array_distinct(tags), " and "), r"\swith\s+\S+", "")
+    members = F.array_remove(F.split("stated", r"\s(?:or|and)\s"), "")
+    notices = F.transform(members, lambda member: F.concat(F.lit("licensed under "), member))
+    parts = (F.split("text", end) for end in _PASSAGE_ENDS.values())
+    return (
+        docs.select("doc_id", F.lower("text").alias("text"))
+        .withColumn("stated", stated)
+        .select(
+            "doc_id",
+            F.when(~F.col("stated").rlike(r"^$|\sand\s"), F.size(members)).alias("choices"),
+            F.explode(F.array_distinct(F.concat(*parts, F.array("text"), notices))).alias("text"),
+        )
+    )
+
+
+def _with_bigrams(rows: DataFrame, lowered: str, name: str) -> DataFrame:
+    """Replace a column of lower-cased text by one with the hashes of its distinct bigrams."""
     pairs = """zip_with(slice(words, 1, size(words) - 1), slice(words, 2, size(words)),
         (word, successor) -> xxhash64(word, successor))"""
     return (
-        rows.withColumn("words", normal_words(F.col("text")))
-        .withColumn("bigrams", F.expr(f"array_distinct({pairs})"))
-        .drop("text", "words")
+        rows.withColumn("words", normal_words(F.col(lowered)))
+        .withColumn(name, F.expr(f"array_distinct({pairs})"))
+        .drop(lowered, "words")
     )
 
 
-def _bigram_index(
-    spark: SparkSession, templates: Sequence[Template], threshold: float
-) -> DataFrame:
-    """Each template's bigrams, with the ``least`` and ``most`` bigrams that a match can have."""
-    if not 0 < threshold <= 1:
-        raise ValueError("The threshold must be above 0 and at most 1")
+def _template_table(spark: SparkSession, templates: Sequence[Template] | None) -> DataFrame:
+    templates = standard_templates() if templates is None else templates
     if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"The templates may have {MAX_TEMPLATE_CHARS} characters in all")
     numbered = [(number, *template) for number, template in enumerate(templates)]
-    rows = literal_rows(spark, numbered, "template int, license string, text string")
-    ratio = threshold / (2 - threshold)
-    return _with_bigrams(rows.withColumn("text", F.lower("text"))).selectExpr(
-        "template",
-        "license",
-        "size(bigrams) AS template_size",
-        f"floor(size(bigrams) * {ratio}D) AS least",
-        f"ceil(size(bigrams) / {ratio}D) AS most",
-        "explode(bigrams) AS bigram",
+    schema = "template int, license string, text string, marker string"
+    return materialize(literal_rows(spark, numbered, schema))
+
+
+def _bigram_index(templates: DataFrame, threshold: float) -> DataFrame:
+    """Each template's bigrams, with the ``least`` and ``most`` bigrams that a match can have.
+
+    A bigram of the marker has a bit of its own as its ``mark``, and together they are
+    ``all_marks``.
+    """
+    lowered = templates.withColumns({name: F.lower(name) for name in ("text", "marker")})
+    hashed = _with_bigrams(_with_bigrams(lowered, "text", "bigrams"), "marker", "marked")
+    ratio, place = threshold / (2 - threshold), "int(array_position(marked, bigram))"
+    return (
+        hashed.selectExpr(
+            "template",
+            "license",
+            "marked",
+            "size(bigrams) AS template_size",
+            f"floor(size(bigrams) * {ratio}D) AS least",
+            f"ceil(size(bigrams) / {ratio}D) AS most",
+            "explode(bigrams) AS bigram",
+        )
+        .withColumn("mark", F.expr(f"if({place} > 0, shiftleft(1L, {place}), 0)"))
+        .withColumn("all_marks", F.expr("bit_or(mark) OVER (PARTITION BY template)"))
+        .drop("marked")
     )

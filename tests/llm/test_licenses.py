@@ -22,12 +22,24 @@ NOTICES = {
     "(c) Example Ltd. All rights reserved. Licensed under MIT": "LicenseRef-Proprietary AND MIT",
     "Licensed under the Homemade Sharing License.": None,
     "This file is not licensed under the MIT License.": None,
+    "Not licensed under the MIT License": None,
+    "No longer distributed under the GNU Lesser General Public License, version 2.1.": None,
+    "Licensed under Creative Commons Attribution-ShareAlike 2.0": "CC-BY-SA-2.0",
+    "Licensed under Creative Commons Attribution-ShareAlike 7.0": None,
+    "Licensed under the GNU General Public License, version 2.1": None,
+    "Licensed under the GNU GPL v2 or later": "GPL-2.0",
+    "# SPDX-License-Identifier: GPL-3.0-or-later": "GPL-3.0",
+    "/* SPDX-License-Identifier: MIT OR Apache-2.0 */": "Apache-2.0 OR MIT",
+    "SPDX-License-Identifier: (LGPL-2.1+ WITH Own-exception) AND ISC": "ISC AND LGPL-2.1",
     "They studied at MIT under a professor who had a license to fish.": None,
 }
+FULL_TEXTS = {t.license: t.text for t in standard_templates() if len(t.text) > 5000}
 
 
 def longest_template(license):
-    return max((t.text for t in standard_templates() if t.license == license), key=len)
+    """The longest wording short of a full text of many pages."""
+    wordings = {t.text for t in standard_templates() if t.license == license}
+    return max(wordings - {FULL_TEXTS.get(license)}, key=len)
 
 
 def test_notices_are_recognized_inside_prose_and_look_alikes_are_not(spark):
@@ -81,6 +93,16 @@ def test_a_licence_of_several_paragraphs_is_found_in_a_source_file_or_a_manual(s
     assert rows_of(found, "license") == [("BSD-3-Clause",)] * 3
 
 
+def test_a_full_text_gets_its_own_identifier_and_none_of_those_that_it_quotes(spark):
+    texts = {f"Copyright A. Holder\n\n{text}": name for name, text in FULL_TEXTS.items()}
+    texts |= {textwrap.fill(text, 60): name for name, text in FULL_TEXTS.items()}
+    # This version is made up for the test.
+    texts[FULL_TEXTS["LGPL-3.0"].replace("Version 3, 29 June", "Version 4, 1 May")] = None
+    found = scan_licenses(documents(spark, enumerate(texts)))
+    assert len(FULL_TEXTS) == 13
+    assert rows_of(found, "doc_id", "licenses") == list(enumerate(texts.values()))
+
+
 def test_a_folder_of_full_texts_adds_to_the_templates(spark, tmp_path):
     prose = Prose(6)
     # Two long licences that are made up for the test, the second a revision of the first.
@@ -104,7 +126,7 @@ def test_the_size_bounds_lose_no_match(at_scale):
     prose = Prose(3)
     templates = [Template(f"L{size}", prose.text(size)) for size in (3, 7, 20, 60)]
     texts = []
-    for _, text in prose.choices(templates, k=300):
+    for _, text, _ in prose.choices(templates, k=300):
         words = text.split()
         kept = words[: prose.randint(len(words) // 2, len(words) * 2)] * prose.randint(1, 2)
         texts.append(" ".join(kept + prose.words(prose.randrange(len(words)))))
