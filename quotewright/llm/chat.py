@@ -114,3 +114,35 @@ def format_conversations(
         F.array_join(written, "").alias("formatted"),
         F.sort_array(F.collect_list(learned)).alias("loss_spans"),
     )
+
+
+def read_back(segments: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Tell from each formatted segment alone what is ``said`` and ``learned`` in it, for audits.
+
+    The first is every role and text, each followed by a line feed, and the second all text under
+    the loss mask. ``n_turns`` and ``formatted_chars`` count the segment's turns and code points.
+    """
+    formatted = F.col("formatted")
+    said = r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '')"
+    return segments.withColumn("turns", template.read_turns(formatted)).select(
+        "conv_id",
+        "segment",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.expr(said).alias("said"),
+        template.read_learned(formatted, F.col("loss_spans")).alias("learned"),
+        F.length(formatted).cast("long").alias("formatted_chars"),
+    )
+
+
+def join_segments(read: DataFrame) -> DataFrame:
+    """The rows of ``read_back`` as one per conversation, which then has to fit into one task."""
+    return (
+        read.groupBy("conv_id")
+        .agg(
+            F.sum("n_turns").alias("n_turns"),
+            F.expr("sort_array(collect_list(struct(segment, said, learned))) AS parts"),
+            F.sum("formatted_chars").alias("formatted_chars"),
+        )
+        .withColumns({name: F.array_join(f"parts.{name}", "") for name in ("said", "learned")})
+        .drop("parts")
+    )

@@ -1,18 +1,21 @@
 """Reading prompts, instructions and messages of mixed layouts as turns, in built-in functions only.
 
-A record's fingerprint is a hash of its nested field paths, such as ``messages[].role``. Paths that
-no layout mentions are left out, so ids and other metadata do not matter. The fingerprint selects a
-layout, and the layout declares where the roles and texts are. A new source needs only a new layout.
+A fingerprint is a hash of nested field paths, such as ``messages[].role``. It selects a layout, and
+the layout declares where the roles and texts are. A new source needs only a new layout.
+
+Records often have more fields than their layout, such as ids or a ready-made ``text``. So a record
+is fingerprinted on the paths that a layout requires, and the most specific layout that agrees wins.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import chain, combinations
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_OBJECT = "map<string, string>"
+_OBJECT = "map<string, variant>"
 
 
 @dataclass(frozen=True)
@@ -27,14 +30,13 @@ class Turn:
     fields: tuple[str, ...]
     optional: bool = False
 
-    def paths(self) -> tuple[list[str], list[str]]:
-        """The paths that a record must have, and those that it may have."""
-        required = 0 if self.optional else 1
-        return list(self.fields[:required]), list(self.fields[required:])
+    def paths(self) -> list[str]:
+        """The paths that a record must have."""
+        return [] if self.optional else [self.fields[0]]
 
     def turns(self, record: Column) -> Column:
         """This turn of a record, as an array."""
-        texts = (F.nullif(_value(record, name), F.lit("")) for name in self.fields)
+        texts = (F.nullif(_text(record, name), F.lit("")) for name in self.fields)
         turns = F.array(_turn(F.lit(self.role), F.concat_ws("\n\n", *texts)))
         return F.filter(turns, lambda turn: turn["text"] != "") if self.optional else turns
 
@@ -49,18 +51,18 @@ class Messages:
     aliases: Mapping[str, str] = field(default_factory=dict)
     """The canonical roles for those that the source spells differently."""
 
-    def paths(self) -> tuple[list[str], list[str]]:
-        """The paths that a record must have, and those that it may have."""
+    def paths(self) -> list[str]:
+        """The paths that a record must have."""
         prefix = f"{self.within}[]." if self.within else ""
-        return [prefix + self.role, prefix + self.text], []
+        return [prefix + self.role, prefix + self.text]
 
     def turns(self, record: Column) -> Column:
         """These turns of a record, as an array."""
 
         def canonical(message: Column) -> Column:
-            role = _value(message, self.role)
+            role = _value(message, self.role).try_cast("string")
             renamed = [F.when(role == given, name) for given, name in self.aliases.items()]
-            return _turn(F.coalesce(*renamed, role), _value(message, self.text))
+            return _turn(F.coalesce(*renamed, role), _text(message, self.text))
 
         messages = _objects(record, self.within) if self.within else F.array(record)
         return F.transform(messages, canonical)
@@ -69,6 +71,7 @@ class Messages:
 Layouts = Mapping[str, Sequence[Turn | Messages]]
 
 _SYSTEM = Turn("system", ("system",), optional=True)
+_INSTRUCTION = Turn("user", ("instruction", "input", "context"))
 _SPEAKERS = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 
 # The field names of widespread instruction and chat data sets.
@@ -79,10 +82,8 @@ LAYOUTS: Layouts = {
     "speakers": [_SYSTEM, Messages("from", "value", "conversations", _SPEAKERS)],
     "completion": [_SYSTEM, Turn("user", ("prompt",)), Turn("assistant", ("completion",))],
     "response": [_SYSTEM, Turn("user", ("prompt",)), Turn("assistant", ("response",))],
-    "instruction": [
-        _SYSTEM, Turn("user", ("instruction", "input")), Turn("assistant", ("output",))
-    ],
-    "context": [Turn("user", ("instruction", "context")), Turn("assistant", ("response",))],
+    "instruction": [_SYSTEM, _INSTRUCTION, Turn("assistant", ("output",))],
+    "context": [_SYSTEM, _INSTRUCTION, Turn("assistant", ("response",))],
     "question": [_SYSTEM, Turn("user", ("question", "context")), Turn("assistant", ("answer",))],
 }
 
@@ -99,51 +100,75 @@ def as_records(rows: DataFrame, position: Column | None = None) -> DataFrame:
 def recognize(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:
     """Each ``record`` (JSON text) with its ``fingerprint``, its ``layout`` and its ``turns``.
 
-    ``conv_id`` and ``position`` are passed on. A null role or text is empty. A record that is null,
-    malformed or of no known layout has a null layout and no turns, so it can be quarantined.
+    Of the layouts that a record fits, the one with the most and deepest paths wins, and then the
+    one declared first. Text that is given as a list of parts is joined by line feeds, without
+    images and the like. ``conv_id`` and ``position`` are passed on. A null role or text is empty. A
+    record that is null, malformed or of no known layout has a null layout and no turns, so it can
+    be quarantined; its fingerprint is that of all its top-level fields.
     """
-    variants = {name: _path_sets(parts) for name, parts in layouts.items()}
-    path_sets = list(chain(*variants.values()))
-    if len(set(path_sets)) < len(path_sets):
+    required = {
+        name: tuple(sorted({path for part in parts for path in part.paths()}))
+        for name, parts in layouts.items()
+    }
+    if len(set(required.values())) < len(required):
         raise ValueError("Two layouts have the same field paths")
     record = F.col("fields")
-    present = [F.when(_has(record, path), path) for path in sorted(set(chain(*path_sets)))]
     layout, turns = F.lit(None), F.array().cast("array<struct<role: string, text: string>>")
     for name, parts in layouts.items():
-        fingerprints = [_fingerprint(map(F.lit, paths)) for paths in variants[name]]
-        layout = F.when(F.col("fingerprint").isin(fingerprints), name).otherwise(layout)
+        selected = F.col("fingerprint") == F.xxhash64(F.lit(list(required[name])))
+        layout = F.when(selected, name).otherwise(layout)
         read = F.concat(*(part.turns(record) for part in parts))
         turns = F.when(F.col("layout") == name, read).otherwise(turns)
     return (
         records.select("conv_id", "position", "record")
         .withColumn("fields", F.from_json("record", _OBJECT))
-        .withColumn("fingerprint", _fingerprint(present))
+        .withColumn("fingerprint", F.xxhash64(_telling_paths(record, required.values())))
         .withColumn("layout", layout)
         .withColumn("turns", turns)
         .drop("fields")
     )
 
 
-def canonical_turns(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:
-    """One row per turn: ``conv_id``, ``position``, ``step``, ``role`` and ``text``."""
+def count_layouts(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:
+    """How many ``records`` have each ``fingerprint`` and ``layout``, with the id of an ``example``.
+
+    Those with a null layout give no turns. Each of their fingerprints is a layout to be declared.
+    """
     return (
         recognize(records, layouts)
-        .selectExpr("conv_id", "position", "posexplode_outer(turns) AS (step, turn)")
-        .where("step IS NOT NULL")
-        .select("conv_id", "position", "step", "turn.*")
+        .groupBy("layout", "fingerprint")
+        .agg(F.count("*").alias("records"), F.min("conv_id").alias("example"))
     )
 
 
-def _path_sets(parts: Sequence[Turn | Messages]) -> list[tuple[str, ...]]:
-    """The sorted paths of every record that fits a layout."""
-    required = {path for part in parts for path in part.paths()[0]}
-    optional = {path for part in parts for path in part.paths()[1]} - required
-    choices = (combinations(optional, size) for size in range(len(optional) + 1))
-    return [tuple(sorted([*required, *chosen])) for chosen in chain(*choices)]
+def canonical_turns(
+    records: DataFrame, layouts: Layouts = LAYOUTS, strict: bool = False
+) -> DataFrame:
+    """One row per turn: ``conv_id``, ``position``, ``step``, ``role`` and ``text``.
+
+    A record without a layout gives none, and ``count_layouts`` counts it. If ``strict``, it fails
+    the job instead.
+    """
+    turns = F.col("turns")
+    if strict:
+        complaint = F.format_string("A record of conversation %s has no known layout", "conv_id")
+        turns = F.when(F.isnull("layout"), F.raise_error(complaint)).otherwise(turns)
+    return (
+        recognize(records, layouts)
+        .select("conv_id", "position", F.posexplode_outer(turns).alias("step", "turn"))
+        .where("step IS NOT NULL")
+        .select("conv_id", "position", "step", "turn.*")
+    )
 
 
-def _fingerprint(paths: Iterable[Column]) -> Column:
-    return F.xxhash64(F.concat_ws(" ", *paths))
+def _telling_paths(record: Column, path_sets: Iterable[tuple[str, ...]]) -> Column:
+    """The most specific of the sets that a record has in full, or else its top-level fields."""
+    by_depth = sorted(path_sets, key=lambda paths: -sum(path.count(".") + 1 for path in paths))
+    complete = (
+        F.when(reduce(and_, (_has(record, path) for path in paths)), F.lit(list(paths)))
+        for paths in by_depth
+    )
+    return F.coalesce(*complete, F.sort_array(F.map_keys(record)))
 
 
 def _has(record: Column, path: str) -> Column:
@@ -158,16 +183,26 @@ def _value(record: Column, path: str) -> Column:
     return owner[name]
 
 
+def _text(record: Column, path: str) -> Column:
+    def part_text(part: Column) -> Column:
+        bare = F.when(F.schema_of_variant(part) == "STRING", part.try_cast("string"))
+        return F.coalesce(F.try_variant_get(part, "$.text", "string"), bare)
+
+    value = _value(record, path)
+    parts = F.transform(value.try_cast("array<variant>"), part_text)
+    return F.coalesce(F.array_join(parts, "\n"), value.try_cast("string"))
+
+
 def _owner(record: Column, path: str) -> tuple[Column, str]:
     """The object that holds the last field of a dotted path, and that field's name."""
     *outer, name = path.split(".")
     for step in outer:
-        record = F.from_json(record[step], _OBJECT)
+        record = record[step].try_cast(_OBJECT)
     return record, name
 
 
 def _objects(record: Column, path: str) -> Column:
-    return F.from_json(_value(record, path), f"array<{_OBJECT}>")
+    return _value(record, path).try_cast(f"array<{_OBJECT}>")
 
 
 def _turn(role: Column, text: Column) -> Column:

@@ -5,10 +5,18 @@ import random
 
 import pyarrow as pa
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from quotewright.llm.chat import ChatTemplate, format_conversations
-from quotewright.llm.chat_layouts import Messages, Turn, as_records, canonical_turns, recognize
+from quotewright.llm.chat import ChatTemplate, format_conversations, join_segments, read_back
+from quotewright.llm.chat_layouts import (
+    Messages,
+    Turn,
+    as_records,
+    canonical_turns,
+    count_layouts,
+    recognize,
+)
 from tests.comparison import rows_of
 from tests.llm.builders import assert_built_in_only, table, with_clashes
 
@@ -55,6 +63,42 @@ def test_the_fields_of_a_record_select_its_layout(spark):
     assert found[0].fingerprint == found[1].fingerprint != found[2].fingerprint
 
 
+def test_fields_of_other_layouts_and_texts_in_parts_lose_no_turn(spark):
+    parts = [{"type": "text", "text": "Q"}, {"type": "image", "url": "x"}, "more"]
+    messages = [{"role": "user", "content": parts}, {"role": "bot", "content": json.dumps(parts)}]
+    cases = [
+        ({"instruction": "Q", "input": "", "output": "A", "text": "Q A"}, EXCHANGE),
+        (
+            {"prompt": "Q", "response": "A", "messages": messages},
+            [("user", "Q\nmore"), ("assistant", json.dumps(parts))],
+        ),
+        (
+            {"system": "S", "instruction": "Q", "context": "C", "response": "A"},
+            [("system", "S"), ("user", "Q\n\nC"), ("assistant", "A")],
+        ),
+    ]
+    found = sorted(recognize(records(spark, [record for record, _ in cases])).collect())
+    assert [row.turns for row in found] == [turns for _, turns in cases]
+    extra = "context output instruction input content messages".split()
+    rows = table(spark, [(1, 0, "user", "Q")], ROWS).withColumns(dict.fromkeys(extra, F.lit("own")))
+    assert rows_of(canonical_turns(as_records(rows), strict=True), "role", "text") == EXCHANGE[:1]
+
+
+def test_records_of_no_layout_are_counted_or_refused(spark):
+    given = records(spark, [{"ask": "Q"}, {"ask": "R"}, None, {"question": "Q", "answer": "A"}])
+    counts = rows_of(count_layouts(given), "layout", "records", "example")
+    assert counts == [(None, 1, 2), (None, 2, 0), ("question", 1, 3)]
+    with pytest.raises(SparkRuntimeException, match="no known layout"):
+        canonical_turns(given, strict=True).collect()
+
+
+def test_segments_are_read_back_and_joined_to_their_conversation(spark):
+    rows = [(1, at, EXCHANGE[at % 2][0], f"</s>{at}") for at in range(5)]
+    (whole,) = join_segments(read_back(formatted(spark, rows, ChatTemplate(), 2))).collect()
+    assert (whole.n_turns, whole.learned) == (5, "</s>1</s>3")
+    assert whole.said == "".join(f"{role}\n{text}\n" for *_, role, text in rows)
+
+
 def test_a_new_nested_layout_is_only_a_declaration(spark):
     layout = [Turn("system", ("setup.rules",)), Messages("author.kind", "body", "thread.posts")]
     posts = [{"author": {"kind": role}, "body": text} for role, text in EXCHANGE]
