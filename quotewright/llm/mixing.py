@@ -5,8 +5,8 @@ released at slot ``floor(j / w)`` and due before slot ``ceil((j + 1) / w)``. Eac
 released block with the earliest deadline. That meets all deadlines, so after any ``t`` slots every
 source has had less than one block more or fewer than ``w * t`` (Baruah et al., 1996).
 
-Weights are whole numbers, so the order repeats after as many slots as they add up to. One such
-period is worked out, and every document finds its slot from its rank in its source.
+Only the blocks that exist are scheduled, so the size of the weights costs nothing. Every document
+finds its slot from its rank in its source, and no text has to be sorted for that.
 """
 
 from collections.abc import Mapping
@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotewright.llm.corpus import read_table
-from quotewright.llm.schedule import period_schedule, time_window
+from quotewright.llm.corpus import id_list, read_table
+from quotewright.llm.schedule import schedule_blocks, time_window
 from quotewright.operators.joins import lookup
 from quotewright.operators.sliced_window import over_large_groups, running_sum
 from quotewright.sources.scratch import materialize, materialize_measured
@@ -28,8 +28,7 @@ None stands for all sources that are not named, and for null.
 """
 
 BLOCK_DOCUMENTS = 4
-# What the weights of a mapping may add up to. Those of a table have no limit.
-MAX_PERIOD = 1_000_000
+POSITION = "mix_position"
 
 # A stream's key. Named sources sort by name and before the others, which decides ties.
 _NAMED, _OTHERS = "named ", "others"
@@ -64,40 +63,68 @@ def mixture_slots(
     source's last block may be short. The mixture ends at the first slot whose source has run out,
     as the weights cannot hold beyond it; ``in_mixture`` marks the rows before that slot.
 
-    A source without weight has no slots, and a weight without documents is ignored. Repeated rows
-    and rows without an id each get a place. Texts and other columns are not read, and an empty
-    table gives an empty result.
+    A source without weight has no slots, and a weight without documents is ignored. Blocks that tie
+    go by the name of their source. Repeated rows and rows without an id each get a place. Texts and
+    other columns are not read, and an empty table gives an empty result.
     """
+    return _with_slots(docs.select("doc_id", "source"), weights, block_size, seed)
+
+
+def place_in_mixture(
+    docs: DataFrame, weights: Weights, block_size: int = BLOCK_DOCUMENTS, seed: int = 0
+) -> DataFrame:
+    """The rows that ``mixture_slots`` has in the mixture, unsorted and with all their columns.
+
+    Their order is in ``mix_position``, which replaces any column of that name. Every row has its
+    own position, also where it shares its id with others or has none.
+    """
+    docs = docs.drop(POSITION)
+    rows = _told_apart(docs.select("doc_id", "source", F.struct("*").alias("row")))
+    slots = _with_slots(rows.drop("row"), weights, block_size, seed).where("in_mixture")
+    places = slots.selectExpr("key", f"slot * {block_size} + place AS {POSITION}")
+    return rows.join(id_list(places, width=4), "key").select("row.*", POSITION)
+
+
+def mix_sources(
+    docs: DataFrame, weights: Weights, block_size: int = BLOCK_DOCUMENTS, seed: int = 0
+) -> DataFrame:
+    """The rows of ``place_in_mixture`` sorted by their position, for readers that go by files."""
+    return place_in_mixture(docs, weights, block_size, seed).orderBy(POSITION).drop(POSITION)
+
+
+def source_mixing_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document of a data folder in a mixture with balanced weights."""
+    docs = read_table(spark, data_dir, "documents")
+    return mixture_slots(docs, balanced_weights(docs))
+
+
+def _with_slots(docs: DataFrame, weights: Weights, block_size: int, seed: int) -> DataFrame:
+    """Add the columns of ``mixture_slots``. All columns of ``docs`` take part in ordering them."""
     listed = _listed_streams(docs.sparkSession, weights)
-    rows = lookup(docs.select("doc_id", "source"), listed.drop("weight"), ["source"])
-    rows = rows.fillna({"stream": _OTHERS})
+    rows = lookup(docs, listed.drop("weight"), ["source"]).fillna({"stream": _OTHERS})
     streams, found = materialize_measured(
         rows.groupBy("stream")
         .agg(F.expr(f"(count(*) + {block_size - 1}) div {block_size} AS blocks"))
         .join(listed.drop("source"), "stream", "left")
         .fillna({"weight": 0}),
-        period=F.expr("coalesce(sum(weight), 0)"),
+        period=F.expr("coalesce(sum(CAST(weight AS decimal(20, 0))), 0)"),
+        blocks=F.expr("coalesce(sum(blocks + 1), 0)"),
+        periods=F.expr("coalesce(max(try_divide(blocks + 1, weight)), 0)"),
     )
-    period = found["period"]
-    schedule = period_schedule(streams, period)
-
-    def with_slots(blocks: DataFrame) -> DataFrame:
-        turns = blocks.withColumn("turn", F.expr("block % nullif(weight, 0)"))
-        slot = F.expr(f"block div nullif(weight, 0) * {period} + slot")
-        return lookup(turns, schedule, ["stream", "turn"]).withColumn("slot", slot)
-
-    first_missing = with_slots(streams.withColumnRenamed("blocks", "block"))
-    end = first_missing.agg(F.min("slot")).first()[0] or 0
-    order = [F.xxhash64("doc_id", F.lit(seed)), "doc_id", "source"]
+    period = int(found["period"])
+    if period * found["periods"] * block_size >= 2**62:
+        raise ValueError("A weight is so small that the slots of its source exceed 64 bits")
+    schedule = schedule_blocks(streams, period, found["blocks"])
+    end = schedule.where("is_missing").agg(F.min("slot")).first()[0] or 0
+    order = [F.xxhash64("doc_id", F.lit(seed)), *docs.columns]
     ranked = over_large_groups(rows, ["stream"], order, rank=running_sum(F.lit(1)))
     blocks = ranked.withColumn("block", F.expr(f"(rank - 1) div {block_size}"))
     return (
-        with_slots(lookup(blocks, streams, ["stream"]))
-        .withColumns(time_window("block", period))
+        lookup(lookup(blocks, streams, ["stream"]), schedule, ["stream", "block"])
+        .withColumns(time_window(period))
         .selectExpr(
-            "doc_id",
-            "source",
-            f"weight / {max(period, 1)} AS target_weight",
+            *docs.columns,
+            f"weight / {max(period, 1)}D AS target_weight",
             "block",
             "release",
             "deadline",
@@ -108,36 +135,24 @@ def mixture_slots(
     )
 
 
-def mix_sources(
-    docs: DataFrame, weights: Weights, block_size: int = BLOCK_DOCUMENTS, seed: int = 0
-) -> DataFrame:
-    """The documents of the mixture in its order, with all their columns.
-
-    Rows that share an id, or that have none, stand together at the first of their places.
-    """
-    places = (
-        mixture_slots(docs, weights, block_size, seed)
-        .where("in_mixture")
-        .groupBy(F.col("doc_id").alias("placed_id"))
-        .agg(F.expr(f"min(slot * {block_size} + place) AS position"))
+def _told_apart(rows: DataFrame) -> DataFrame:
+    """Add a ``key`` that no two rows share. Only rows that repeat an id are written down for it."""
+    counts = rows.groupBy(F.col("doc_id").alias("shared_id")).count()
+    shared = id_list(counts.where("count > 1").select("shared_id"))
+    alone = F.expr("struct(doc_id, 0L AS content, 0L AS number)")
+    if shared.isEmpty():
+        return rows.withColumn("key", alone)
+    single, repeated = (
+        rows.join(shared, F.expr("doc_id <=> shared_id"), how) for how in ("left_anti", "left_semi")
     )
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    placed = rows.join(places, F.expr("doc_id <=> placed_id"))
-    # The hash lets the rows of one position spread over several tasks.
-    return placed.orderBy("position", F.xxhash64("row.text")).select("row.*")
-
-
-def source_mixing_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The place of every document of a data folder in a mixture with balanced weights."""
-    docs = read_table(spark, data_dir, "documents")
-    return mixture_slots(docs, balanced_weights(docs))
+    numbered = "struct(doc_id, xxhash64(row.text) AS content, monotonically_increasing_id() number)"
+    repeated = materialize(repeated.withColumn("key", F.expr(numbered)))
+    return single.withColumn("key", alone).union(repeated)
 
 
 def _listed_streams(spark: SparkSession, weights: Weights) -> DataFrame:
     """The weights as a working table of ``source``, ``weight`` and the key of their ``stream``."""
     if isinstance(weights, Mapping):
-        if sum(weights.values()) > MAX_PERIOD:
-            raise ValueError(f"The weights of a mapping must not add up to more than {MAX_PERIOD}")
         columns = {
             "source": pa.array(list(weights), pa.string()),
             "weight": pa.array(list(weights.values()), pa.int64()),

@@ -6,9 +6,13 @@ Only the pieces' keys are sorted for that; their token ids are written once and
 
 A plan runs from the longest pieces to the shortest, which would put all books before all posts. So
 the sequences are numbered in strides across it: any stretch of ids is an even sample of the plan,
-and holds the sources in about the shares that they were mixed in.
+and holds the sources in about their shares of the corpus.
+
+Pieces that come in an order, such as that of a mixture, are planned in the same way but window by
+window, so that none moves further than a window from its place.
 """
 
+from collections import defaultdict, deque
 from itertools import count
 from math import gcd, sqrt
 
@@ -22,24 +26,41 @@ from quotewright.llm.tokens import SEQUENCE_TOKENS, token_pieces
 from quotewright.operators.sliced_window import over_large_groups, running_sum
 from quotewright.sources.scratch import materialize
 
+# A window loses about half a sequence to padding, out of some hundreds.
+WINDOW_PIECES = 2048
+
 _RUN_FIELDS = "first_rank", "uses", "first_sequence", "first_offset"
 _GOLDEN_SECTION = (sqrt(5) - 1) / 2
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame,
+    capacity: int = SEQUENCE_TOKENS,
+    order: str | None = None,
+    window: int = WINDOW_PIECES,
+) -> DataFrame:
     """Give every piece a ``sequence_id``, from 0, and its ``offset`` in that sequence.
 
     Pieces have a ``doc_id``, a ``piece`` number and a ``length``. Those of equal length are placed
     in the order of their ids, and repeated rows each get a place. A length that is null or not
     between 1 and ``capacity`` gets nulls. All other columns are kept, but for earlier ones of the
     two new names. No pieces give no rows.
+
+    With the name of a column as ``order``, only pieces within the same ``window`` of that order
+    share a sequence, whose id is the rank of its first piece. So the sequences up to any id hold
+    all the pieces up to that rank, and none from a later window.
     """
     fitting = F.when(F.col("length").between(1, capacity), F.col("length").cast("long"))
     pieces = pieces.drop("sequence_id", "offset")
     # The numbers are written down, since a repeated task might hand out different ones.
     number = F.monotonically_increasing_id().alias("number")
     rows = materialize(pieces.select(number, fitting.alias("size"), F.struct("*").alias("row")))
-    places = _places(rows.select("number", "size", "row.doc_id", "row.piece"), capacity)
+    keys = ["number", "size", "row.doc_id", "row.piece"]
+    if order is None:
+        places = _places(rows.select(*keys), capacity)
+    else:
+        positioned = rows.select(*keys, F.col("row")[order].alias("position"))
+        places = _places_in_order(positioned, capacity, window)
     return rows.join(places, "number").select("row.*", "sequence_id", "offset")
 
 
@@ -58,12 +79,13 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def pack_documents(docs: DataFrame) -> DataFrame:
+def pack_documents(docs: DataFrame, order: str | None = None) -> DataFrame:
     """Each piece of each document with its token ``ids``, their ``ids_crc32`` and where it goes.
 
-    See ``token_pieces`` and ``pack_pieces`` for the other columns and for odd rows.
+    The sequences keep to the column of whole numbers that ``order`` names, if any. See
+    ``token_pieces`` and ``pack_pieces`` for the other columns and for odd rows.
     """
-    return pack_pieces(_checksummed_pieces(docs))
+    return pack_pieces(_checksummed_pieces(docs, order), order=order)
 
 
 def packing_layout(docs: DataFrame) -> DataFrame:
@@ -76,8 +98,34 @@ def packing_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_layout(read_table(spark, data_dir, "documents"))
 
 
-def _checksummed_pieces(docs: DataFrame) -> DataFrame:
-    return token_pieces(docs).withColumn("ids_crc32", F.crc32("ids"))
+def _checksummed_pieces(docs: DataFrame, order: str | None = None) -> DataFrame:
+    keys = list(dict.fromkeys(["doc_id", order or "doc_id"]))
+    return token_pieces(docs, keys=keys).withColumn("ids_crc32", F.crc32("ids"))
+
+
+def _places_in_order(keys: DataFrame, capacity: int, window: int) -> DataFrame:
+    """``_places`` with a plan of its own for every ``window`` pieces by ``position``."""
+
+    def place(own: pa.Table) -> pa.Table:
+        own, waiting = own.sort_by("rank"), defaultdict(deque)
+        for row, size in enumerate(own["size"].to_pylist()):
+            waiting[size].append(row)
+        counts = {size: len(rows) for size, rows in waiting.items() if size}
+        first, ids, offsets = own["rank"][0].as_py() - 1, [None] * len(own), [None] * len(own)
+        for sizes, sequences in plan_sequences(counts, capacity):
+            for _ in range(sequences):
+                members = sorted((waiting[size].popleft(), size) for size in sizes.elements())
+                offset = 0
+                for row, size in members:
+                    ids[row], offsets[row], offset = first + members[0][0], offset, offset + size
+        columns = own["number"], pa.array(ids, pa.int64()), pa.array(offsets, pa.int64())
+        return pa.table(columns, ["number", "sequence_id", "offset"])
+
+    order, corpus = ["position", "doc_id", "piece", "number"], keys.withColumn("corpus", F.lit(0))
+    ranked = over_large_groups(corpus, ["corpus"], order, rank=running_sum(F.lit(1)))
+    windows = ranked.selectExpr("number", "size", "rank", f"(rank - 1) div {window} AS window")
+    placed = "number long, sequence_id long, offset long"
+    return windows.groupBy("window").applyInArrow(place, placed)
 
 
 def _places(keys: DataFrame, capacity: int) -> DataFrame:

@@ -1,34 +1,35 @@
-"""One period of the earliest-deadline-first order, worked out in stretches side by side.
-
-A stream of weight ``w`` has ``w`` turns in a period. Every deadline is met, so a turn that is
-released and due in the same stretch is served there. That leaves at most one open turn per stream
-and stretch, and three passes give exactly the order of scheduling one slot after the other:
-
-1. Each stretch schedules its own turns. One that does not fit even then waits for a later stretch.
-2. One task deals the room that the stretches have left to the open turns, by earliest deadline.
-   A turn from an earlier stretch fits any slot, so only the amount of room matters.
-3. Each stretch schedules the turns that it was dealt.
+"""The earliest-deadline-first order of the sources' blocks, worked out by many tasks at once.
+
+Time is cut into stretches in which a bounded number of blocks is released or served, and the blocks
+are cut into equal bands by urgency. Three passes then give exactly the order of filling one slot
+after the other, and no task grows with the blocks or with the sources:
+
+1. The blocks released inside a stretch are scheduled alone. One that does not fit even then is
+   ready only in the next stretch.
+2. Any choice of ready blocks fits a stretch that has as many slots, so now only numbers matter.
+   Each band learns how many more urgent blocks get ready in each stretch, works out the room that
+   those leave, and deals it to its own.
+3. Each stretch schedules the blocks that it was dealt.
 """
 
 import heapq
-from bisect import bisect_right
 from collections.abc import Sequence
-from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotewright.llm.words import Batches
 from quotewright.sources.scratch import materialize
 
-# A longer period is cut into more stretches.
-_STRETCH_SLOTS = 250_000
-_TURNS = "stream string, turn long, release long, deadline long, stretch long"
+# A task schedules about this many blocks at most.
+_TASK_BLOCKS = 250_000
 
 
-def time_window(number: str, period: int) -> dict[str, Column]:
-    """The ``release`` and ``deadline`` of a stream's numbered turn; null if its ``weight`` is 0."""
-    start = f"CAST({number} AS decimal(19, 0)) * {period}"
+def time_window(period: int) -> dict[str, Column]:
+    """The ``release`` and ``deadline`` of a numbered ``block``; null if its ``weight`` is 0."""
+    start = f"CAST(block AS decimal(15, 0)) * {period}"
     return {
         "release": F.expr(f"{start} div nullif(weight, 0)"),
         "deadline": F.expr(f"({start} + {period} + weight - 1) div nullif(weight, 0)"),
@@ -38,7 +39,7 @@ def time_window(number: str, period: int) -> dict[str, Column]:
 def earliest_deadline_slots(
     releases: Sequence[int], deadlines: Sequence[int], streams: Sequence
 ) -> list[int]:
-    """The slot of each turn. Ties go to the lower stream, and a slot with nothing ready is idle."""
+    """The slot of each block. Ties go to the lower stream; a slot with nothing ready is idle."""
     slots = [0] * len(releases)
     waiting = sorted(range(len(releases)), key=releases.__getitem__, reverse=True)
     ready: list[tuple] = []
@@ -47,58 +48,97 @@ def earliest_deadline_slots(
         if not ready:
             slot = max(slot, releases[waiting[-1]])
         while waiting and releases[waiting[-1]] <= slot:
-            turn = waiting.pop()
-            heapq.heappush(ready, (deadlines[turn], streams[turn], turn))
+            block = waiting.pop()
+            heapq.heappush(ready, (deadlines[block], streams[block], block))
         slots[heapq.heappop(ready)[-1]] = slot
         slot += 1
     return slots
 
 
-def period_schedule(streams: DataFrame, period: int) -> DataFrame:
-    """The ``slot`` of each ``turn`` of each ``stream``, whose ``weight``s add up to ``period``."""
-    tasks = int(streams.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    length = min(period // tasks + 1, _STRETCH_SLOTS)
-    turns = (
+def schedule_blocks(streams: DataFrame, period: int, total: int) -> DataFrame:
+    """The ``slot`` of each ``block`` of each ``stream``, and of the first that it ``is_missing``.
+
+    Streams have a number of ``blocks`` and a ``weight``. The weights add up to ``period``, and the
+    blocks with the missing ones to no more than ``total``.
+    """
+    partitions = int(streams.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(partitions, total // _TASK_BLOCKS + 1)
+    step = total // tasks + 1
+    blocks = materialize(
         streams.where("weight > 0")
-        .selectExpr("stream", "weight", f"explode(sequence(0L, weight - 1, {length}L)) AS start")
+        .selectExpr("*", f"explode(sequence(0L, blocks, {step}L)) AS start")
         .repartition("stream", "start")
-        .selectExpr("*", f"explode(sequence(start, least(start + {length}, weight) - 1)) AS turn")
-        .withColumns(time_window("turn", period))
-        .selectExpr("stream", "turn", "release", "deadline", f"release div {length} AS stretch")
+        .selectExpr("*", f"explode(sequence(start, least(start + {step - 1}, blocks))) AS block")
+        .withColumns(time_window(period))
+        .selectExpr("stream", "block", "block = blocks AS is_missing", "release", "deadline")
+        .repartitionByRange(tasks, "deadline", "stream")
+        .selectExpr("*", "spark_partition_id() AS band", "0L AS stretch")
     )
-    alone = materialize(_by_stretch(turns, length))
-    is_open = F.expr(f"deadline > (stretch + 1) * {length}")
-    taken = dict(alone.where(~is_open).groupBy("stretch").count().collect())
-    room = (length - taken.get(stretch, 0) for stretch in range(period // length + 1))
-    dealt = _deal_room(alone.where(is_open), length, list(accumulate(room, initial=0)))
-    settled = alone.where(~is_open).drop("slot").unionByName(dealt)
-    return materialize(_by_stretch(settled, length).select("stream", "turn", "slot"))
+    starts = _stretch_starts(blocks, tasks)
+    ends = np.append(starts[1:], np.iinfo(np.int64).max)
 
+    def locate(batches: Batches) -> Batches:
+        for own in batches:
+            yield _moved(own, starts.searchsorted(own["release"].to_numpy(), "right") - 1)
 
-def _by_stretch(turns: DataFrame, length: int) -> DataFrame:
-    """Add each turn's ``slot`` among those of its stretch, past the end if it does not fit."""
+    def slots_within(own: pa.Table) -> np.ndarray:
+        return _slots(own, np.maximum(own["release"].to_numpy(), starts[own["stretch"].to_numpy()]))
 
-    def serve(own: pa.Table) -> pa.Table:
-        start = own["stretch"][0].as_py() * length
-        slots = _slots(own, [max(start, release) for release in own["release"].to_pylist()])
-        return own.append_column("slot", pa.array(slots, pa.int64()))
+    def try_alone(own: pa.Table) -> pa.Table:
+        stretch = own["stretch"].to_numpy()
+        return _moved(own, stretch + (slots_within(own) >= ends[stretch]))
 
-    return turns.groupBy("stretch").applyInArrow(serve, f"{_TURNS}, slot long")
+    def deal_room(own: pa.Table, urgent: pa.Table) -> pa.Table:
+        spare = np.minimum(ends - starts, total)
+        spare[urgent["stretch"].to_numpy()] -= urgent["ahead"].to_numpy()
+        room_before = np.maximum.accumulate(np.append(0, spare.cumsum()))
+        places = _slots(own, room_before[own["stretch"].to_numpy()])
+        return _moved(own, room_before.searchsorted(places, "right") - 1)
 
+    def serve(own: pa.Table) -> pa.Table:
+        slots = pa.array(slots_within(own))
+        return own.select(["stream", "block", "is_missing"]).append_column("slot", slots)
+
+    # Blocks released just as a stretch begins, however many, fit any of its slots and can be apart.
+    apart = F.expr(f"if(release IN ({', '.join(map(str, starts))}), band, -1)")
+    located = blocks.mapInArrow(locate, blocks.schema)
+    ready = materialize(located.groupBy("stretch", apart).applyInArrow(try_alone, blocks.schema))
+    by_band = ready.groupBy("band").cogroup(_more_urgent(ready, tasks).groupBy("band"))
+    dealt = by_band.applyInArrow(deal_room, blocks.schema)
+    served = "stream string, block long, is_missing boolean, slot long"
+    return materialize(dealt.groupBy("stretch").applyInArrow(serve, served))
+
+
+def _stretch_starts(blocks: DataFrame, tasks: int) -> np.ndarray:
+    """For each equal share of the blocks by release, when it arrives and when it can be served."""
+    by_release = blocks.repartitionByRange(tasks, "release", "stream")
+    shares = by_release.groupBy(F.spark_partition_id()).agg(F.min("release"), F.count("*"))
+    starts, busy_until = {0}, 0
+    for _, release, count in sorted(shares.collect()):
+        busy_until = max(busy_until, release)
+        starts |= {release, busy_until}
+        busy_until += count
+    return np.array(sorted(starts))
+
+
+def _more_urgent(ready: DataFrame, bands: int) -> DataFrame:
+    """How many blocks of earlier bands get ready ``ahead`` of each ``band`` in each ``stretch``."""
+    by_urgency = Window.partitionBy("stretch").orderBy("band")
+    counts = ready.groupBy("stretch", "band").count()
+    steps = counts.withColumns(
+        {
+            "ahead": F.sum("count").over(by_urgency),
+            "until": F.lead("band", default=bands).over(by_urgency),
+        }
+    )
+    later_bands = "explode(sequence(band + 1, until)) AS band"
+    return materialize(steps.selectExpr("stretch", "ahead", later_bands))
 
-def _deal_room(turns: DataFrame, length: int, room_before: list[int]) -> DataFrame:
-    """Move open turns to the stretch that serves them, by scheduling them on the room alone."""
-
-    def deal(own: pa.Table) -> pa.Table:
-        tried = zip(own["stretch"].to_pylist(), own["slot"].to_pylist())
-        releases = [room_before[min(stretch + 1, slot // length)] for stretch, slot in tried]
-        stretches = [bisect_right(room_before, slot) - 1 for slot in _slots(own, releases)]
-        moved = own.drop_columns(["stretch", "slot"])
-        return moved.append_column("stretch", pa.array(stretches, pa.int64()))
 
-    return turns.groupBy().applyInArrow(deal, _TURNS)
+def _slots(blocks: pa.Table, releases: np.ndarray) -> np.ndarray:
+    deadlines, streams = (blocks[name].to_numpy().tolist() for name in ("deadline", "stream"))
+    return np.array(earliest_deadline_slots(releases.tolist(), deadlines, streams), np.int64)
 
 
-def _slots(turns: pa.Table, releases: list[int]) -> list[int]:
-    deadlines, streams = turns["deadline"].to_pylist(), turns["stream"].to_pylist()
-    return earliest_deadline_slots(releases, deadlines, streams)
+def _moved(blocks: pa.Table | pa.RecordBatch, stretches: np.ndarray) -> pa.Table | pa.RecordBatch:
+    return blocks.drop_columns("stretch").append_column("stretch", pa.array(stretches, pa.int64()))

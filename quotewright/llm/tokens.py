@@ -1,6 +1,7 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
 import os
+from collections.abc import Sequence
 from itertools import batched, pairwise
 from pathlib import Path
 from string import ascii_letters
@@ -35,13 +36,14 @@ def token_pieces(
     tokenizer_file: str | Path | None = None,
     capacity: int = SEQUENCE_TOKENS,
     end_id: int = END_OF_DOCUMENT,
+    keys: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
     """Each row's token ids and then ``end_id``, cut into pieces of ``capacity`` and a last one.
 
-    Returns ``doc_id``, ``piece`` from 0, the ``start`` of the piece in its document, its ``length``
-    and its ``ids`` as little-endian unsigned 32-bit numbers. A null or empty text is ``end_id``
-    alone. Every row is a document, whatever its id. The tokenizer file is read where the job is
-    submitted and travels with it.
+    Returns the ``keys``, which are whole numbers, ``piece`` from 0, the ``start`` of the piece in
+    its document, its ``length`` and its ``ids`` as little-endian unsigned 32-bit numbers. A null or
+    empty text is ``end_id`` alone. Every row is a document, whatever its id. The tokenizer file is
+    read where the job is submitted and travels with it.
     """
     definition = Path(tokenizer_file or default_tokenizer()).read_text(encoding="utf-8")
 
@@ -56,7 +58,7 @@ def token_pieces(
             pieces = [ids[at : at + step] for ids in encoded for at in range(0, len(ids), step)]
             yield pa.record_batch(
                 {
-                    "doc_id": portion["doc_id"].take(owners),
+                    **{key: portion[key].take(owners) for key in keys},
                     "piece": numbers.astype(np.int32),
                     "start": numbers * capacity,
                     "length": np.minimum(lengths[owners] - numbers * capacity, capacity),
@@ -64,8 +66,9 @@ def token_pieces(
                 }
             )
 
-    rows = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
-    return map_portions(rows, cut, "doc_id long, piece int, start long, length long, ids binary")
+    rows = docs.selectExpr(*(f"bigint({key}) AS {key}" for key in keys), "text")
+    columns = [*(f"{key} long" for key in keys), "piece int, start long, length long, ids binary"]
+    return map_portions(rows, cut, ", ".join(columns))
 
 
 class _Encoder:

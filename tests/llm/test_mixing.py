@@ -1,5 +1,6 @@
 """The mixture order, against scheduling one slot after the other."""
 
+import random
 from collections import Counter
 from fractions import Fraction
 from math import ceil, floor
@@ -8,7 +9,8 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from quotewright.llm.mixing import balanced_weights, mix_sources, mixture_slots
+from quotewright.llm import schedule
+from quotewright.llm.mixing import balanced_weights, mix_sources, mixture_slots, place_in_mixture
 from quotewright.llm.schedule import earliest_deadline_slots
 from tests.comparison import rows_of
 from tests.llm.builders import documents, with_clashes
@@ -25,6 +27,15 @@ def slot_by_slot(weights, slots):
         yield source
 
 
+def in_one_task(weights, blocks):
+    """The slot of each (source, block). A source's first missing block takes a slot too."""
+    period = sum(weights.values())
+    keys = [(source, block) for source in weights for block in range(blocks[source] + 1)]
+    releases = [block * period // weights[source] for source, block in keys]
+    deadlines = [-(-(block + 1) * period // weights[source]) for source, block in keys]
+    return dict(zip(keys, earliest_deadline_slots(releases, deadlines, keys), strict=True))
+
+
 def corpus(spark, sizes):
     sources = Counter(sizes).elements()
     return documents(spark, ((n, None, source) for n, source in enumerate(sources)))
@@ -51,9 +62,11 @@ def test_blocks_take_their_slots_in_time_until_a_source_runs_out(at_scale):
     order = [list(weights)[source] for source in slot_by_slot(list(weights.values()), 450)]
     assert len({(row.slot, row.place) for row in rows}) == len({row.doc_id for row in rows}) == 829
     end = [slot for slot, source in enumerate(order) if source == "code"][10]
+    slots = in_one_task(weights, {"books": 34, "code": 10, "web": 234})
+    assert [source for source, _ in sorted(slots, key=slots.get)[:end]] == order[:end]
     for row in rows:
         share = Fraction(weights[row.source], 11)
-        assert (order[row.slot], order[: row.slot].count(row.source)) == (row.source, row.block)
+        assert row.slot == slots[row.source, row.block]
         assert floor(row.block / share) == row.release <= row.slot
         assert row.slot < row.deadline == ceil((row.block + 1) / share)
         assert row.in_mixture == (row.slot < end)
@@ -71,6 +84,32 @@ def test_stretches_join_up_to_the_order_of_one_slot_after_the_other(spark, stret
     assert rows_of(slots, "slot", "source") == list(enumerate(order))
 
 
+@pytest.mark.parametrize(("tasks", "scale"), [(5, 10), (23, 10**3), (11, 10**18)])
+def test_weights_of_any_size_give_the_slots_of_a_single_task(spark, tasks, scale):
+    session, draw = spark.newSession(), random.Random(tasks)
+    session.conf.set("spark.sql.shuffle.partitions", tasks)
+    sizes = {f"s{n}": draw.choice([1, 2, 3, 9, 80]) for n in range(120)}
+    weights = {name: draw.choice([scale, scale // 10, draw.randint(1, scale)]) for name in sizes}
+    expected = in_one_task(weights, sizes)
+    found = rows_of(mixture_slots(corpus(session, sizes), weights, 1), "source", "block", "slot")
+    assert found == sorted((*key, slot) for key, slot in expected.items() if key[1] < sizes[key[0]])
+
+
+def test_with_a_hundred_thousand_sources_no_task_schedules_most_blocks(spark, monkeypatch):
+    slots_of = schedule._slots
+
+    def bounded(blocks, releases):
+        if len(blocks) > 50_000:
+            raise OverflowError(f"One task got {len(blocks)} blocks")
+        return slots_of(blocks, releases)
+
+    monkeypatch.setattr(schedule, "_slots", bounded)
+    docs = spark.range(150_000).selectExpr("id doc_id", "'' text", "string(id % 100000) source")
+    slots = mixture_slots(docs, balanced_weights(docs, block_size=1), block_size=1)
+    in_time = slots.where("release <= slot AND slot < deadline AND in_mixture")
+    assert in_time.select("slot").distinct().count() == 150_000
+
+
 def test_each_of_many_tiny_sources_has_its_own_weight_and_stays_in_full(at_scale):
     docs = corpus(at_scale, {"huge": 1600, None: 4} | {f"tiny {n}": 4 for n in range(1199)})
     rows = mixture_slots(docs, balanced_weights(docs)).collect()
@@ -114,7 +153,15 @@ def test_odd_rows_are_mixed_in_order_with_all_their_columns(spark):
     ]
     mixed = mix_sources(docs, weights, block_size=1)
     ids = [row.doc_id for row in mixed.collect()]
-    assert mixed.dtypes == docs.dtypes and ids[:2] == [1, 1] and set(ids[2:]) == {None, 3}
+    assert mixed.dtypes == docs.dtypes and ids[::2] == [1, 1] and set(ids[1::2]) == {None, 3}
+
+
+def test_rows_without_an_id_keep_to_the_weight_of_their_source(spark):
+    sources = ["a"] * 30 + ["b"] * 3 + ["muted"] * 5
+    docs = documents(spark, [(None, "same", source) for source in sources])
+    clashing = docs.selectExpr("*", "'own' AS mix_position")
+    placed = place_in_mixture(clashing, {"a": 2, "b": 1, "muted": 0}, block_size=1)
+    assert rows_of(placed, "mix_position", "source") == list(enumerate("aabaabaabaa"))
 
 
 def test_no_documents_give_no_rows_and_a_negative_weight_is_refused(spark):

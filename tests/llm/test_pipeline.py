@@ -10,8 +10,9 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from quotewright.llm import corpus
-from quotewright.llm.mixing import BLOCK_DOCUMENTS
-from quotewright.llm.tokens import END_OF_DOCUMENT, TOKEN, default_tokenizer
+from quotewright.llm.mixing import BLOCK_DOCUMENTS, POSITION
+from quotewright.llm.packing import WINDOW_PIECES
+from quotewright.llm.tokens import END_OF_DOCUMENT, SEQUENCE_TOKENS, TOKEN, default_tokenizer
 from quotewright.sources.scratch import materialize
 from tests.comparison import final_plan, rows_of
 from tests.llm.builders import DOCUMENTS, Prose, documents, with_clashes
@@ -37,7 +38,8 @@ def test_planted_faults_go_stage_by_stage_and_clean_documents_stay(spark, tmp_pa
     results = [with_clashes(documents(spark, [*rows, rows[3]]))]
     for _, stage in corpus_pipeline.STAGES:
         results.append(materialize(stage(spark, results[-1], str(tmp_path))))
-    assert all(result.dtypes == results[0].dtypes for result in results[:-1])
+    assert all(result.dtypes == results[0].dtypes for result in results[:-2])
+    assert results[-2].dtypes == [*results[0].dtypes, (POSITION, "bigint")]
     _, filtered, distinct, cut, mixed, packed = (result.collect() for result in results)
 
     assert sorted(row.doc_id for row in filtered) == sorted([*clean, 3, *copies, *quoting])
@@ -55,6 +57,38 @@ def test_planted_faults_go_stage_by_stage_and_clean_documents_stay(spark, tmp_pa
         assert np.frombuffer(ids, TOKEN).tolist() == [*expected, END_OF_DOCUMENT]
 
 
+def test_every_prefix_of_the_sequences_keeps_the_weights_of_the_mixture(spark, tmp_path):
+    prose, sizes = Prose(2), {"posts": 9600, "web": 3200, "books": 800}
+    lengths = {"posts": 40, "web": 120, "books": 480}
+    rows = [
+        (n, "word " * prose.randint(1, lengths[source]), source)
+        for n, source in enumerate(Counter(sizes).elements())
+    ]
+    mixed = corpus_pipeline.mix_to_weights(spark, documents(spark, rows), str(tmp_path))
+    assert "Sort" not in final_plan(mixed)
+    packed = corpus_pipeline.pack_sequences(spark, materialize(mixed), str(tmp_path))
+    pieces = rows_of(packed, "sequence_id", "offset", "length", "doc_id")
+    totals, seen, filled = Counter(rows[piece[3]][2] for piece in pieces), Counter(), Counter()
+    for count, (sequence_id, offset, length, doc_id) in enumerate(pieces, 1):
+        seen[rows[doc_id][2]] += 1
+        deviation = max(abs(seen[name] - count * totals[name] / len(pieces)) for name in sizes)
+        assert deviation < (WINDOW_PIECES / 4 if count % WINDOW_PIECES else 0) + 2 * BLOCK_DOCUMENTS
+        assert offset == filled[sequence_id] <= SEQUENCE_TOKENS - length
+        filled[sequence_id] += length
+    windows = len(pieces) // WINDOW_PIECES + 1
+    assert windows > 5 and len(filled) <= filled.total() / SEQUENCE_TOKENS + windows
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_takes_null_ids_and_texts_without_a_length_column(spark, tmp_path, name):
+    pq.write_table(LABELS.empty_table(), tmp_path / "labels.parquet")
+    rows = [(None, "no id"), (None, None), (1, None), (2, ""), (3, "tie"), (3, "tie")]
+    docs = documents(spark, rows).drop("n_chars")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path))
+    kept = {"quality_classifier": [3, 3], "minhash_near_dedup": [1, 3]}.get(name, [1, 2, 3, 3])
+    assert [doc_id for (doc_id,) in rows_of(result, "doc_id")] == [None, None, *kept]
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     for name, schema in (("documents", DOCUMENTS), ("labels", LABELS)):
         pq.write_table(schema.empty_table(), tmp_path / f"{name}.parquet")
