@@ -52,8 +52,9 @@ def link_embeddings(
     Returns one row per ``vec_id``: its ``n_links`` to other vectors, the lowest id that it reaches
     by links as ``component_id``, and whether it is ``kept`` as that lowest one. An ``embedding``
     that is null, empty or zero, or holds a null or non-finite value, links with nothing; nor do
-    vectors of different lengths. Rows that repeat an id are one vector, and rows without an id
-    give no row. Other columns are ignored, and an empty table gives an empty result.
+    vectors of different lengths. Rows that repeat an id are one vector: of their usable ones, that
+    whose components, written out, have the lowest SHA-256. Rows without an id give no row. Other
+    columns are ignored, and an empty table gives an empty result.
 
     Equal vectors are compared once. A task holds two blocks of up to ``block_values`` numbers each.
     """

@@ -45,7 +45,8 @@ _DIGEST = "unhex(sha2(coalesce(text, ''), 256))"
 class NearCopyRule:
     """When two texts are near copies, and how candidates are found.
 
-    The default bands miss a pair at the threshold three times in a million.
+    The default bands miss a pair at the threshold three times in a million. Five words at 0.8 allow
+    for about one changed word in fifty; see ``EDITED_COPIES`` for more.
     """
 
     shingle_words: int = 5
@@ -55,14 +56,19 @@ class NearCopyRule:
     band_width: int = 5
 
 
+# Also joins texts in which up to about a tenth of the words differ, here and there.
+EDITED_COPIES = NearCopyRule(shingle_words=3, threshold=0.5, bands=64, band_width=3)
+
+
 def near_duplicate_classes(docs: DataFrame, rule: NearCopyRule = NearCopyRule()) -> DataFrame:
     """One row per ``doc_id``: its ``class_id``, whether it is ``kept``, and its ``n_rows``.
 
     A class is all documents joined by a chain of near copies. Its id is its lowest ``doc_id``, and
     that document is kept. A null text counts as empty, and texts without words are copies of each
-    other. A text shorter than a shingle matches only the same words. Rows that repeat an id are one
-    document, judged by the text with the lowest SHA-256. Rows without an id give no row. Columns
-    other than ``doc_id`` and ``text`` are ignored, and an empty table gives an empty result.
+    other. A text shorter than a shingle matches only the same words, and a very long one is
+    compared whole. Rows that repeat an id are one document, judged by the text with the lowest
+    SHA-256. Rows without an id give no row. Columns other than ``doc_id`` and ``text`` are ignored,
+    and an empty table gives an empty result.
     """
     signed = materialize(_signed(docs, rule))
     nodes = materialize(

@@ -52,8 +52,9 @@ def remove_repeats(
     Every row is a document, whatever its ``doc_id``, so repeated rows are copies of each other.
 
     All rows and columns are returned, with ``n_words``, ``n_removed`` and ``removed_spans`` (word
-    positions from 0, ``stop`` excluded), which replace columns of those names. A task needs about
-    twenty times ``shard_bytes`` or the longest text, whichever is more.
+    positions from 0, ``stop`` excluded), which replace columns of those names. An empty table gives
+    an empty result. A task needs about twenty times ``shard_bytes`` or the longest text, whichever
+    is more.
     """
     findings = StructType.fromDDL(_FINDINGS)
     rows, shards = deal_shards(docs.drop(*findings.names), shard_bytes)

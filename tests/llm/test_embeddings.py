@@ -1,5 +1,7 @@
 """Links between vectors, against the full matrix of cosines."""
 
+from hashlib import sha256
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -65,6 +67,14 @@ def test_odd_vectors_link_with_nothing_and_the_threshold_itself_counts(spark):
     ]
 
 
+def test_of_several_vectors_under_one_id_the_usable_one_with_the_lowest_digest_counts(spark):
+    rivals = {2: [1.0, 0.0], 3: [0.0, 1.0]}
+    winner = min(rivals, key=lambda n: sha256(" ".join(map(str, rivals[n])).encode()).digest())
+    rows = [(1, None), (1, [0, 0]), *((1, vector) for vector in rivals.values()), *rivals.items()]
+    found = link_embeddings(table(spark, rows, VECTORS)).where("component_id = 1")
+    assert rows_of(found, "vec_id") == [(1,), (winner,)]
+
+
 def test_no_vectors_give_no_rows(spark):
     assert link_embeddings(table(spark, [], VECTORS)).collect() == []
 

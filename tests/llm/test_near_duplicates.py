@@ -105,5 +105,14 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     assert rows_of(kept, "doc_id", "row") == [(None, "own row"), (-2, "own row"), (5, "own row")]
 
 
+def test_the_rule_for_edited_copies_joins_texts_with_up_to_eight_words_in_a_hundred_changed(spark):
+    prose = Prose(5)
+    originals = [prose.text(200) for _ in range(60)]
+    edited = [prose.edited(text, 6 + n % 11) for n, text in enumerate(originals)]
+    docs = documents(spark, enumerate(originals + edited))
+    found = near_duplicate_classes(docs, near_duplicates.EDITED_COPIES)
+    assert rows_of(found, "doc_id", "class_id") == [(n, n % 60) for n in range(120)]
+
+
 def test_no_documents_give_no_classes(spark):
     assert near_duplicate_classes(documents(spark, [])).collect() == []

@@ -1,14 +1,18 @@
-"""Importance resampling: its accuracy on unlabelled documents, and the law of its sample."""
+"""Importance resampling: its weights, its accuracy on unlabelled documents and its sample."""
 
 import math
+import string
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from quotewright.llm import quality
 from quotewright.llm.corpus import read_table
+from quotewright.llm.words import GOLDEN, MIXERS
 from quotewright.sources.scratch import materialize
 from tests.comparison import rows_of
 from tests.llm.builders import Prose, documents, table, with_clashes
@@ -17,6 +21,48 @@ LABELS = pa.schema({"doc_id": pa.int64(), "quality": pa.int32()})
 KEYS = pa.schema({"doc_id": pa.int64(), "sample_key": pa.float64()})
 
 
+def shape_of(word):
+    def shape(byte):
+        char = chr(byte)
+        kinds = {string.ascii_uppercase: "A", string.digits: "0", string.punctuation: char}
+        return ord(next((mark for kind, mark in kinds.items() if char in kind), "a"))
+
+    value = int.from_bytes(map(shape, (word[0], word[:2][-1], word[-2:][0], word[-1])), "little")
+    for shift, factor in zip((30, 27, 31), (*map(int, MIXERS), 1), strict=True):
+        value = (value ^ value >> shift) * factor % 2**64
+    return value
+
+
+def features_of(text):
+    """The hashed words and shapes of a text, alone and in pairs, taken one word at a time."""
+    before = (1, 1)
+    for word in (text or "").encode().split():
+        spelling = xxhash.xxh3_64_intdigest(word)
+        own = (spelling, shape_of(word) + (spelling == before[0]))
+        for token, predecessor in zip(own, before, strict=True):
+            for gram in (token, token + predecessor * int(MIXERS[0])):
+                yield gram * int(GOLDEN) % 2**64 >> 64 - quality.FEATURE_BITS
+        before = own
+
+
+def test_counts_ratios_weights_and_ranks_equal_those_of_plain_python(at_scale):
+    prose = Prose(2)
+    odd_words = ["A", "a", "x1!", "LOUD!!", "é", "12", "the the", "\n", " \t"]
+    texts = [" ".join(prose.choices(odd_words + prose.words(9), k=n * 7)) for n in range(40)]
+    docs = documents(at_scale, [*enumerate(texts), (99, None)])
+    labels = table(at_scale, [(n, int(n % 3 == 0)) for n in range(30)], LABELS)
+    raw, target = (Counter(f for t in of for f in features_of(t)) for of in (texts, texts[:30:3]))
+    counts = quality._feature_counts(docs, quality.FEATURE_BITS)
+    assert {feature: counts[feature] for feature in np.flatnonzero(counts)} == raw
+    share, prior = target.total() / raw.total(), quality.PRIOR_COUNT
+    ratios = {f: math.log((target[f] + prior) / (raw[f] * share + prior)) for f in raw}
+    weights = [sum(map(ratios.get, features_of(text))) for text in texts[1:]]
+    wordless, *judged, null = sorted(quality.classify_quality(docs, labels, size=15).collect())
+    assert [row.log_weight for row in judged] == pytest.approx(weights, abs=1e-9)
+    by_key = sorted(judged, key=lambda row: -row.sample_key) + [wordless, null]
+    assert [(row.sample_rank, row.kept) for row in by_key] == [(n, n <= 15) for n in range(1, 42)]
+
+
 def test_documents_whose_labels_are_held_out_are_judged_rightly(spark, data_dir):
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     shown = F.xxhash64("doc_id") < 0
