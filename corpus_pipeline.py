@@ -1,14 +1,15 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but
-the last return the columns that they were given, extra ones included, and no rows give no rows.
+the last return the columns that they were given, extra ones included, and mixing adds the position
+by which packing keeps its order. Texts of any length are processed whole, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotewright.llm.corpus import read_table
-from quotewright.llm.mixing import balanced_weights, mix_sources
+from quotewright.llm.mixing import POSITION, balanced_weights, place_in_mixture
 from quotewright.llm.near_duplicates import drop_near_duplicates
 from quotewright.llm.packing import pack_documents
 from quotewright.llm.quality import drop_low_quality
@@ -19,7 +20,8 @@ from quotewright.sources.scratch import materialize
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what importance resampling towards the folder's well-labelled documents rejects.
 
-    Null and wordless texts go. Repeated rows stay or go together, and rows without an id stay.
+    Null and wordless texts go, and very long ones are weighed whole. Of documents that tie, the
+    lower id stays. Repeated rows stay or go together, and rows without an id stay.
     """
     return drop_low_quality(docs, read_table(spark, sf_dir, "labels"))
 
@@ -27,20 +29,23 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each class of exact and near copies, and one of its repeated rows.
 
-    Null and wordless texts are one class. Rows without an id stay.
+    Null and wordless texts are one class, and very long ones are compared whole. Rows without an id
+    stay.
     """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 35 words or more that occurs twice, and recount ``n_chars``.
+    """Cut out every passage of 35 words or more that occurs twice, and recount any ``n_chars``.
 
-    A document that loses all its words goes, as repeated rows do. Null and short texts stay.
+    All occurrences go, so there are no ties. A document that loses all its words goes, as repeated
+    rows do. Null and short texts stay, and very long ones are searched whole.
     """
     others = F.struct("*").withField("text", F.lit(""))
     cut = remove_repeats(docs.select("doc_id", "text", others.alias("row")))
-    row = F.col("row").withField("text", F.col("text"))
-    recounted = row.withField("n_chars", F.length("text").cast("long"))
+    recounted = row = F.col("row").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        recounted = row.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return (
         cut.where("n_removed = 0 OR n_removed < n_words")
         .select(F.when(F.col("n_removed") > 0, recounted).otherwise(row).alias("row"))
@@ -51,17 +56,21 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Interleave the sources with the large ones damped, and drop what exceeds their weight.
 
-    Every source has its own weight, null too. Repeated rows stay together; a null text is empty.
+    The order is added as ``mix_position``. Every source has its own weight, null too, and ties go
+    by its name. A null text is empty, a very long one counts in full, and each repeated row has a
+    place.
     """
-    return mix_sources(docs, balanced_weights(docs))
+    return place_in_mixture(docs, balanced_weights(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents into sequences of 4,096 tokens: one row per piece, with its token ids.
 
-    A null or empty text is the end marker alone, and repeated rows are each packed.
+    The sequences follow ``mix_position`` if the documents have such a number, and ties go by id. A
+    null or empty text is the end marker alone, a very long one is cut into pieces, and repeated
+    rows are each packed.
     """
-    return pack_documents(docs)
+    return pack_documents(docs, POSITION if (POSITION, "bigint") in docs.dtypes else None)
 
 
 STAGES = [

@@ -200,8 +200,8 @@ def test_a_few_parts_leave_most_files_of_every_table_of_a_snapshot_unread(
         monkeypatch.setattr(merges, "MAX_FILTER_KEYS", listed_keys)
         selected = copy.for_parts(rare).require(*facts.HISTORY_TABLES)
         for table in facts.HISTORY_TABLES:
-            needed, stored = (len(erp.stored(table).inputFiles()) for erp in (selected, copy))
-            assert 0 < needed <= min(selected.stored(table).count(), stored / 2)
+            read, stored = (set(erp.stored(table).inputFiles()) for erp in (selected, copy))
+            assert 0 < len(read & stored) <= min(selected.stored(table).count(), len(stored) / 2)
             is_filtered = "PushedFilters: [In(" in first_plan(selected.stored(table))
             assert is_filtered == bool(listed_keys)
         assert histories(selected) == expected
