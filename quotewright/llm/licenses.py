@@ -15,7 +15,7 @@ also have the words by which a template names itself, and must not open by denyi
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotewright.functions.columns import exprs
@@ -42,20 +42,17 @@ _PASSAGE_ENDS = {
 _SUBJECT = "(?:(?:[^ ]+ ){1,6}(?:is|are) )"
 _VERBS = "licen[sc]ed|released|distributed|published|provided|available"
 _DENIAL = "(?:not|never|longer|formerly|previously|cannot|t) (?:[^ ]+ ){0,2}"
-# Anything but letters and digits separates words, except for the point in a version number.
-_SEPARATOR = r"[^\p{L}\p{N}](?<!\d\.(?=\d))[^\p{L}\p{N}]*"
-_OPTIONAL = r"the|an?|licen[sc]e|version|v|either|international|unported|(?<=\d )(?:only|or later)"
-# Rewrites of lower-cased words, each of which stands between single spaces.
-_NORMAL_FORMS = [
-    # Words that notices put in or leave out at will, and the ".0" of a version.
-    (rf" (?:{_OPTIONAL})(?= )", ""),
-    (r"\.0 ", " "),
-    (r"gplv", "gpl "),
-    (r" v(?=\d)", " "),
-    # A notice that is denied, and all ways to open one that is not.
-    (rf"^ (?:[^ ]+ ){{0,8}}{_DENIAL}(?:{_VERBS}) under (?:[^ ]+ ){{0,12}}", " "),
-    (rf"^ {_SUBJECT}?(?:{_VERBS}) under (?:terms of )?", " licensed under "),
-]
+# Anything but letters and digits separates words, except for the point in a version number. A lone
+# space needs no replacing, and naming a to z first spares most letters the look-up of their class.
+_SEPARATOR = r"[^a-z\p{L}\p{N}](?:[^a-z\p{L}\p{N}]+|(?<! )(?<!\d\.(?=\d)))"
+# Words that notices put in or leave out at will, and the "v" of a version.
+_OPTIONAL = (
+    r" (?:(?:the|an?|licen[sc]e|version|v|either|international|unported) "
+    r"|only (?<=\d only )|or later (?<=\d or later )|v(?=\d))++"
+)
+# A notice that is denied, and all ways to open one that is not.
+_DENIED = rf"^ (?:[^ ]+ ){{0,8}}{_DENIAL}(?:{_VERBS}) under (?:[^ ]+ ){{0,12}}"
+_OPENING = rf"^ {_SUBJECT}?(?:{_VERBS}) under (?:terms of )?"
 
 
 def scan_licenses(
@@ -132,14 +129,6 @@ def license_scan_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licenses(read_table(spark, data_dir, "documents"))
 
 
-def normal_words(lowered: Column) -> Column:
-    """The words of a lower-cased text, without punctuation and with notices worded alike."""
-    text = F.regexp_replace(F.concat(F.lit(" "), lowered, F.lit(" ")), _SEPARATOR, " ")
-    for pattern, replacement in _NORMAL_FORMS:
-        text = F.regexp_replace(text, pattern, replacement)
-    return F.split(F.trim(text), " ")
-
-
 def _matches(docs: DataFrame, index: DataFrame, threshold: float) -> DataFrame:
     """Each ``template`` that is best for some passage of a ``doc_id``, with its top ``dice``."""
     least, most = index.agg(F.min("least"), F.max("most")).first()
@@ -191,11 +180,20 @@ def _passages(docs: DataFrame) -> DataFrame:
 
 
 def _with_bigrams(rows: DataFrame, lowered: str, name: str) -> DataFrame:
-    """Replace a column of lower-cased text by one with the hashes of its distinct bigrams."""
+    """Replace a column of lower-cased text by one with the hashes of its distinct bigrams.
+
+    They are those of its words without punctuation, and with notices worded alike.
+    """
+    spaced = F.regexp_replace(F.concat(F.lit(" "), lowered, F.lit(" ")), _SEPARATOR, " ")
+    for spelling, normal in ((".0 ", " "), ("gplv", "gpl ")):
+        spaced = F.replace(spaced, F.lit(spelling), F.lit(normal))
+    notice = F.regexp_replace(F.regexp_replace("words", _DENIED, " "), _OPENING, " licensed under ")
+    worded = F.when(F.col("words").contains(" under "), notice).otherwise(F.col("words"))
     pairs = """zip_with(slice(words, 1, size(words) - 1), slice(words, 2, size(words)),
         (word, successor) -> xxhash64(word, successor))"""
     return (
-        rows.withColumn("words", normal_words(F.col(lowered)))
+        rows.withColumn("words", F.regexp_replace(spaced, _OPTIONAL, " "))
+        .withColumn("words", F.split(F.trim(worded), " "))
         .withColumn(name, F.expr(f"array_distinct({pairs})"))
         .drop(lowered, "words")
     )
@@ -219,17 +217,20 @@ def _bigram_index(templates: DataFrame, threshold: float) -> DataFrame:
     lowered = templates.withColumns({name: F.lower(name) for name in ("text", "marker")})
     hashed = _with_bigrams(_with_bigrams(lowered, "text", "bigrams"), "marker", "marked")
     ratio, place = threshold / (2 - threshold), "int(array_position(marked, bigram))"
+    mark = f"if({place} > 0, shiftleft(1L, {place}), 0)"
+    all_marks = f"aggregate(array_intersect(marked, bigrams), 0L, (bits, bigram) -> bits | {mark})"
     return (
-        hashed.selectExpr(
+        hashed.withColumn("all_marks", F.expr(all_marks))
+        .selectExpr(
             "template",
             "license",
             "marked",
+            "all_marks",
             "size(bigrams) AS template_size",
             f"floor(size(bigrams) * {ratio}D) AS least",
             f"ceil(size(bigrams) / {ratio}D) AS most",
             "explode(bigrams) AS bigram",
         )
-        .withColumn("mark", F.expr(f"if({place} > 0, shiftleft(1L, {place}), 0)"))
-        .withColumn("all_marks", F.expr("bit_or(mark) OVER (PARTITION BY template)"))
+        .withColumn("mark", F.expr(mark))
         .drop("marked")
     )
