@@ -65,11 +65,13 @@ def read_names(names: Iterable[str], in_text: bool) -> Hint:
             hint = hint if words.isdisjoint(_ARTICLE) else hint._replace(promising=True)
             continue
         unknown, everyday = words - marks - _NEUTRAL - _ARTICLE, marks <= _EVERYDAY
-        heads_text = marks == {"header"} and (in_text or not words.isdisjoint(_ARTICLE - {"main"}))
+        of_text = (in_text or words & _ARTICLE) and words.isdisjoint(("site", "global", "main"))
+        heads_text = marks == {"header"} and of_text
+        topical = (words == marks or bool(unknown)) if everyday else len(unknown) > 1
         hint = Hint(
             max(hint.doubt, Doubt.SLIGHT if heads_text or (everyday and unknown) else Doubt.STRONG),
             hint.promising,
-            hint.may_be_topic and marks != {"header"} and (everyday or len(unknown) > 1),
+            hint.may_be_topic and marks != {"header"} and topical,
             hint.may_be_frame and marks <= _REGIONS and len(words) > 1,
         )
     return hint

@@ -85,12 +85,15 @@ def main_text(html: str) -> str:
     if not (best := _best_container(elements, blocks, titled)):
         return ""
     best = _whole_article(best)
-    kept = _with_descendants({best, *(e for e in elements if _continues(best, e))}, elements)
-    kept -= _with_descendants(_intruders(best, kept, elements, blocks) - {best}, elements)
+    chosen = {best, *_fellow_sections(best, elements, blocks)}
+    kept = _with_descendants(chosen | {e for e in elements if _continues(best, e)}, elements)
+    removed = _with_descendants(_intruders(best, kept, elements, blocks) - {best}, elements)
+    kept -= removed
 
     def stays(block: Block, following: Block) -> bool:
-        announces = _COMMENTS.fullmatch(block.text) or _leads_elsewhere(block)
-        return following.element in kept or not announces
+        if following.element not in removed or block.element.tag == "h1":
+            return True
+        return not (_COMMENTS.fullmatch(block.text) or _leads_elsewhere(block))
 
     pairs = zip(blocks, blocks[1:] + blocks[-1:], strict=True)
     return "\n".join(own.text for own, after in pairs if own.element in kept and stays(own, after))
@@ -103,7 +106,8 @@ def _read_headings(elements: list[Element], blocks: list[Block], titled: set[Ele
             if _COMMENTS.fullmatch(blocks[element.start].text) and element not in titled:
                 element.hint = element.hint._replace(doubt=Doubt.STRONG, may_be_frame=False)
             elif element.hint.doubt and element.hint.may_be_topic and element.in_text:
-                element.doubt_as(Doubt.SLIGHT)
+                if not _leads_elsewhere(blocks[element.start]):
+                    element.doubt_as(Doubt.SLIGHT)
 
 
 def _frames(elements: list[Element], titled: set[Element]) -> set[Element]:
@@ -141,6 +145,15 @@ def _best_container(
     return max(filter(inside.__contains__, scores), key=scores.get, default=None)
 
 
+def _fellow_sections(best: Element, elements: list[Element], blocks: list[Block]) -> list[Element]:
+    """If the best container is one section under the title, the others with a like heading."""
+    siblings = [e for e in elements if e.parent is best.parent and e.start < e.stop]
+    rank = blocks[best.start].element.tag
+    if rank not in HEADINGS or best.hint.promising or all(e.tag != "h1" for e in siblings):
+        return []
+    return [e for e in siblings if e.own_points and blocks[e.start].element.tag == rank]
+
+
 def _intruders(
     best: Element, kept: set[Element], elements: list[Element], blocks: list[Block]
 ) -> set[Element]:
@@ -154,17 +167,24 @@ def _intruders(
     )
     threads = {parent for (parent, _, _), count in boxes.items() if count > 1}
 
+    def ends_in_sentence(element: Element) -> bool:
+        _, text, link_chars = blocks[element.stop - 1]
+        return text[-1] in ".!?" and link_chars < _NEARLY_ALL_LINKS * len(text)
+
     def is_furniture(element: Element) -> bool:
-        if _link_density(element) > _MOSTLY_LINKS or element.has_controls or element in threads:
+        linked = _link_density(element) > _MOSTLY_LINKS and not ends_in_sentence(element)
+        if linked or element.has_controls or element in threads:
             return True
         outscored = _TRUST[Doubt.STRONG] * element.points < max(best.points, _LEAST_DOUBTFUL_SCORE)
         return element.hint.doubt == Doubt.STRONG and outscored
 
     def is_content(links: Element) -> bool:
-        """Whether a list of links belongs to the text before it, as one of ingredients does."""
+        """Whether links belong to the text before them, as citations and ingredients do."""
         before = blocks[links.start - 1]
-        if links.tag not in _LISTS or not links.start or before.element not in kept:
+        if not links.start or before.element not in kept:
             return False
+        if links.tag not in _LISTS:
+            return ends_in_sentence(links)
         if _leads_elsewhere(before) or _leads_elsewhere(blocks[links.start]):
             return False
         introduced = before.element.tag in HEADINGS - {"h1"} or before.text.endswith(":")
