@@ -15,7 +15,7 @@ full.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +38,10 @@ _FIRST_BAR = 12
 
 
 def fingerprint_texts(
-    rows: DataFrame, keys: Sequence[str] = ("doc_id",), samples: int = SAMPLES
+    rows: DataFrame,
+    keys: Sequence[str] = ("doc_id",),
+    samples: int = SAMPLES,
+    rows_of: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """The ``keys`` and the ``fingerprint`` of each whole ``text``.
 
@@ -47,20 +50,25 @@ def fingerprint_texts(
     fingerprint, in which each term has its highest weight, so repeating a row changes nothing.
     Texts of any length count whole. Other columns are ignored, and an empty table gives an empty
     result.
+
+    The few texts that are sampled again are found by reading ``rows`` once more. Where that is
+    costly, ``rows_of`` can make just those rows, or a few more, from a table of their keys.
     """
     inner = [f"key_{number}" for number in range(len(keys))]
-    texts = rows.select(*keys, "text").toDF(*inner, "text")
-    sampled, found = materialize_measured(
-        _sampled(texts, inner, samples, _FIRST_BAR), unsettled=F.expr("count_if(NOT settled)")
+
+    def sample(table: DataFrame, bar: float) -> DataFrame:
+        return _sampled(table.select(*keys, "text").toDF(*inner, "text"), inner, samples, bar)
+
+    first, found = materialize_measured(
+        sample(rows, _FIRST_BAR), unsettled=F.expr("count_if(NOT settled)")
     )
+    sampled = first.where("settled")
     if found["unsettled"]:
-        # Keys that merely share a hash with an unsettled one are sampled again too, to no harm.
-        unsettled = id_list(sampled.where("NOT settled").select(F.xxhash64(*inner).alias("hash")))
-        settled, again = (
-            table.join(unsettled, F.xxhash64(*inner) == F.col("hash"), how)
-            for table, how in ((sampled, "left_anti"), (texts, "left_semi"))
-        )
-        sampled = settled.union(_sampled(again, inner, samples, math.inf))
+        unsettled = first.where("NOT settled").select(*inner).toDF(*keys)
+        wanted = id_list(unsettled, width=len(keys))
+        source = (rows_of(unsettled) if rows_of else rows).select(*keys, "text")
+        same = [source[key].eqNullSafe(wanted[key]) for key in keys]
+        sampled = sampled.union(sample(source.join(wanted, same, "left_semi"), math.inf))
     return sampled.select(*inner, F.lower(F.hex("samples"))).toDF(*keys, "fingerprint")
 
 
