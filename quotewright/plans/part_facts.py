@@ -19,6 +19,7 @@ from quotewright.plans import facts
 from quotewright.plans.average_cost import is_eligible
 from quotewright.settings import Lookback, TrimRule
 from quotewright.sources.erp import Erp
+from quotewright.sources.scratch import materialize
 
 # A quoting price must come from one of a part's this many newest sales.
 RECENT_SALES = 5
@@ -35,6 +36,7 @@ def part_facts(
     requests: DataFrame | None,
     lookback: Lookback = Lookback(),
     rule: TrimRule = TrimRule(),
+    parts: DataFrame | None = None,
 ) -> DataFrame:
     """Add the facts of its ``part_number`` to each row of ``requests``, which has one per part.
 
@@ -47,8 +49,12 @@ def part_facts(
     - ``item_averages``, with the trimmed ``average_cost`` of each ``revision`` in the item master
       and the number of its ``items`` there, leaving out those without an average;
     - ``first_standard_cost``, and as ``last_cost`` the newest unit cost that is known.
+
+    Spark overrates the size of requests that come out of a join. Given their ``parts`` as a plain
+    list as well, it can tell that they are few, and does not shuffle the large tables for them.
     """
-    parts = None if requests is None else requests.select("part_number")
+    if parts is None and requests is not None:
+        parts = requests.select("part_number")
     source = (erp if parts is None else erp.for_parts(parts)).require(*facts.HISTORY_TABLES)
     items = source.items if parts is None else prefilter(source.items, parts)
     tagged = [
@@ -95,7 +101,10 @@ def _ranked_events(erp: Erp, parts: DataFrame | None, lookback: Lookback) -> Dat
     jobs = facts.builds(erp, lookback.start).where("part_number IS NOT NULL")
     jobs = narrow(jobs, parts) if are_few(jobs) else jobs
     costs = erp.job_costs.withColumns({"amount": money.total_cost(), "booked": F.lit(True)})
-    builds = jobs.join(prefilter(costs, jobs.select("job_no")), "job_no", "left").select(
+    if (own_costs := prefilter(costs, jobs.select("job_no"))) is not costs:
+        # A left join can broadcast only the costs, and only once Spark knows how few are left.
+        costs = materialize(own_costs.select("job_no", "amount", "booked"))
+    builds = jobs.join(costs, "job_no", "left").select(
         *exprs("part_number", "revision", "released_at AS at", "job_no AS number"),
         *exprs("quantity", "amount", "false AS is_sale"),
         (is_eligible(lookback.start) & F.col("booked")).alias("is_sampled"),

@@ -95,7 +95,7 @@ def part_profiles(
     map of revenue by year. The last column, ``SalesLines``, counts all sales in the look-back.
     """
     requests = first_requests(erp.require("rfq", *facts.HISTORY_TABLES).rfq)
-    return _profiles(erp, requests, lookback, rule)
+    return _profiles(part_facts(erp, requests, lookback, rule), lookback)
 
 
 def part_summary(profiles: DataFrame) -> DataFrame:
@@ -121,7 +121,7 @@ def look_up_profiles(
     if rfq is not None:
         quoted = first_requests(restrict(rfq, parts)).select(*requests.columns)
         requests = quoted.unionByName(requests.join(quoted, "part_number", "left_anti"))
-    return _profiles(erp, requests, lookback, rule)
+    return _profiles(part_facts(erp, requests, lookback, rule, parts), lookback)
 
 
 def margin_metrics(
@@ -170,10 +170,9 @@ def margin_metrics_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return margin_metrics(Erp.from_folder(spark, data_dir))
 
 
-def _profiles(erp: Erp, requests: DataFrame, lookback: Lookback, rule: TrimRule) -> DataFrame:
-    """``requests`` has one row for each part, with its revision and quantity."""
+def _profiles(gathered: DataFrame, lookback: Lookback) -> DataFrame:
     columns = (column.alias(name) for name, column in _profile_columns(lookback).items())
-    return part_facts(erp, requests, lookback, rule).select(*columns)
+    return gathered.select(*columns)
 
 
 def _quote_columns() -> dict[str, Column]:
