@@ -10,9 +10,10 @@ from quotewright.operators import merges
 from quotewright.plans.requests import lines_with_part
 from quotewright.sources.scratch import scratch_path
 from quotewright.sources.store import Store, Table
-from quotewright.streaming.runner import first_sightings, maintain, table_feed
+from quotewright.streaming.runner import maintain, table_feed
 
 WEEK = ("part_number", "week_start")
+_REQUEST = (*WEEK, "quote_no")
 
 TABLES = {
     "demand": Table(
@@ -27,23 +28,27 @@ TABLES = {
 def start_demand(lines: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep the lines, distinct requests and greatest quantity per part and week in a table.
 
-    A stream cannot count distinct values, so Spark's state remembers which requests have been seen.
-    A batch adds its lines and its new requests to the weeks that it touches, however old they are.
+    A stream cannot count distinct values, so Spark's state counts the lines of each request, and a
+    request is new in the batch that has all its lines so far. Unlike ``dropDuplicates``, that
+    merges the lines of a dominant request before the shuffle. A batch adds its lines and its new
+    requests to the weeks that it touches, however old they are.
     """
     store = Store(lines.sparkSession, folder, TABLES)
     dated = lines_with_part(lines).withColumn("week_start", week_start("received_at"))
-    requests = first_sightings(dated, [*WEEK, "quote_no"])
-    arrivals = dated.selectExpr(*WEEK, "true AS is_line", "quantity").union(
-        requests.selectExpr(*WEEK, "false", "NULL")
+    running = dated.groupBy(*_REQUEST).agg(F.expr("count(*) AS so_far"))
+    arrivals = dated.select(*_REQUEST, "quantity").unionByName(running, allowMissingColumns=True)
+    per_request = exprs(
+        "count_if(so_far IS NULL) AS arrived", "max(so_far) AS so_far", "max(quantity) AS quantity"
     )
-    totals = exprs(
-        "count_if(is_line) AS line_count",
-        "count_if(NOT is_line) AS quote_count",
+    per_week = exprs(
+        "sum(arrived) AS line_count",
+        "count_if(arrived = so_far) AS quote_count",
         "max(quantity) AS max_quantity",
     )
 
     def add_to_weeks(batch: DataFrame) -> None:
-        merges.accumulate(store, "demand", batch.groupBy(*WEEK).agg(*totals), max_quantity=F.max)
+        weeks = batch.groupBy(*_REQUEST).agg(*per_request).groupBy(*WEEK).agg(*per_week)
+        merges.accumulate(store, "demand", weeks, max_quantity=F.max)
 
     return maintain(arrivals, store, add_to_weeks, interval=interval, output_mode="update")
 

@@ -1,8 +1,10 @@
 """Each stream reaches the result of the whole input through jumbled batches and restarts."""
 
 import random
+import re
 from collections import Counter
 from datetime import timedelta
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from quotewright import Erp
 from quotewright.errors import InputError, OutputError
+from quotewright.operators import merges
 from quotewright.sources import files, listing
 from quotewright.streaming import (
     cost_alerts,
@@ -120,6 +123,30 @@ def test_jumbled_batches_and_a_replayed_one_give_the_whole_result(
     assert assert_matches_sql(read(spark, landing.output), sql, odd_dir) > 0
 
 
+def test_a_request_counts_once_even_if_two_batches_have_the_same_time(spark, landing):
+    def run(*quotes):
+        shop = Shop()
+        for quote_no in quotes:
+            shop.request("A", quote_no=quote_no)
+        landing.deliver("rfq", shop.tables["rfq"])
+        rfq_demand.start_demand(landing.feed("rfq"), landing.output).awaitTermination()
+
+    # Batch 1 is planned, dies before its output, and is then run with the time of batch 0.
+    run(1, 1)
+    with patch.object(merges, "accumulate", side_effect=ConnectionError):
+        with pytest.raises(StreamingQueryException):
+            run(1, 1, 2)
+    offsets = landing.folder / "output" / "_checkpoint" / "offsets"
+    time = re.compile(r'"batchTimestampMs":\d+')
+    first = time.search((offsets / "0").read_text())[0]
+    (offsets / "1").write_text(time.sub(first, (offsets / "1").read_text()))
+    for checksum in offsets.glob("*1.crc"):
+        checksum.unlink()
+    run(2)
+    demand = rfq_demand.read_demand(spark, landing.output)
+    assert rows_of(demand, "line_count", "quote_count") == [(6, 2)]
+
+
 def test_a_batch_that_dies_halfway_is_neither_visible_nor_lost(spark, landing, monkeypatch):
     shop = Shop().sale("A", 1, 100, 80, 30)
     first, second, third = shop.tables["sorels"]
