@@ -56,7 +56,7 @@ def append_batch(
     uncovered = asked.join(merges.near(report, "covered_parts", asked), "part_number", "left_anti")
     with report.commit(as_of=lookback.as_of.isoformat(), years=lookback.years, rule=asdict(rule)):
         parts = report.append("covered_parts", uncovered.withColumn("batch_no", batch))
-        source = erp.for_parts(parts)
+        source = erp.for_parts(parts, lookback.start)
 
         def add(section: Section) -> DataFrame:
             added = report.append(section.name, section.rows(source, parts, lookback, rule))

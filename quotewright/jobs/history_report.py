@@ -100,7 +100,7 @@ def record_counts(rows: DataFrame, category: str) -> DataFrame:
 def report_summary(erp: Erp, lookback: Lookback = Lookback()) -> DataFrame:
     """The summary that the report would have, without writing anything."""
     parts = part_keys(erp.require("rfq", *facts.HISTORY_TABLES).rfq)
-    erp = erp.for_parts(parts)
+    erp = erp.for_parts(parts, lookback.start)
     return union_all(
         record_counts(section.build(erp, parts, lookback), section.category) for section in SECTIONS
     )
@@ -141,7 +141,7 @@ class HistoryReport:
         if self.is_finished():
             logger.warning("The report as of %s is finished, so nothing was recomputed", as_of)
         # The datasets share what the source gives for these parts.
-        source = erp.for_parts(parts)
+        source = erp.for_parts(parts, lookback.start)
 
         def write_section(section: Section) -> None:
             self._write(section, section.rows(source, parts, lookback, rule), file_format)

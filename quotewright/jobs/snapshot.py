@@ -1,19 +1,23 @@
 """Copying the ERP tables into a cleaned snapshot, so that analyses leave the live system alone."""
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotewright.errors import InputError, OutputError
+from quotewright.functions.dates import local_time
 from quotewright.operators import merges
 from quotewright.session import map_concurrently
 from quotewright.sources import jdbc
 from quotewright.sources.erp import Erp
 from quotewright.sources.literals import literal_rows
 from quotewright.sources.schemas import (
+    DATE_COLUMNS,
     DEPENDENT_TABLES,
     ERP_TABLES,
-    PART_TABLES,
+    PART_COLUMNS,
     conform,
     stored_schema,
 )
@@ -42,7 +46,7 @@ JOIN_KEYS = {
 
 # The column by which the rows of some parts are found: the part, or its jobs' and orders' numbers.
 LOOKUP_KEYS = {
-    **dict.fromkeys(PART_TABLES, "fpartno"),
+    **PART_COLUMNS,
     **{table: link[0] for table, (_, link) in DEPENDENT_TABLES.items()},
 }
 
@@ -51,7 +55,6 @@ TABLES = {
         table: Table(stored_schema(table), together=key, order=(key,))
         for table, key in LOOKUP_KEYS.items()
     },
-    "inboms": Table(stored_schema("inboms")),
     "control_totals": Table(
         "table_name string, row_count bigint, distinct_keys bigint, control_total decimal(28,5)"
     ),
@@ -103,19 +106,24 @@ def load_snapshot(source: Erp, folder: str) -> DataFrame:
 def open_snapshot(spark: SparkSession, folder: str) -> Erp:
     """The newest published snapshot, as input for the analyses.
 
-    Asked for some parts, it reads only their partitions of the items, jobs and order lines. The job
-    and order numbers found there then pick the partitions of the costs, headers and releases.
+    Asked for some parts, it reads only their partitions of the items, BOM, jobs and order lines.
+    The numbers of the jobs and orders that are recent enough then pick those of the other tables.
     """
     snapshot = Store(spark, folder)
     whole = Erp.from_frames(spark).with_readers({t: partial(snapshot.read, t) for t in ERP_TABLES})
 
-    def select_parts(parts: DataFrame) -> Erp:
+    def select_parts(parts: DataFrame, since: datetime | None) -> Erp:
+        def keys_of(table: str) -> DataFrame:
+            if table in PART_COLUMNS:
+                return parts.toDF(LOOKUP_KEYS[table])
+            owner = "somast" if since and table == "sorels" else DEPENDENT_TABLES[table][0]
+            return selected.stored(owner).select(LOOKUP_KEYS[table])
+
         def fetch(table: str) -> DataFrame:
-            key = LOOKUP_KEYS[table]
-            if table in PART_TABLES:
-                return merges.fetch(snapshot, table, parts.toDF(key))
-            owner, _ = DEPENDENT_TABLES[table]
-            return merges.fetch(snapshot, table, selected.stored(owner).select(key))
+            rows = merges.fetch(snapshot, table, keys_of(table))
+            if since and table in DATE_COLUMNS:
+                return rows.where(F.col(DATE_COLUMNS[table]) >= local_time(since))
+            return rows
 
         selected = whole.with_readers({table: partial(fetch, table) for table in LOOKUP_KEYS})
         return selected

@@ -99,7 +99,8 @@ def average_cost(
     rule: TrimRule = TrimRule(),
 ) -> DataFrame:
     """Each item of the parts with its standard cost and its actual average, if it has one."""
-    return items_with_average(*scoped(erp, parts), lookback, rule).selectExpr(
+    erp, parts = scoped(erp, parts, lookback.start)
+    return items_with_average(erp, parts, lookback, rule).selectExpr(
         "part_number AS PartNumber",
         "revision AS Revision",
         "description AS Description",

@@ -62,6 +62,7 @@ def component_costs(
     erp: Erp, after: datetime, rule: TrimRule = TrimRule(), parts: DataFrame | None = None
 ) -> DataFrame:
     """The standard and recent average cost of each made ``component``, or only of some parts."""
+    erp = erp if parts is None else erp.for_parts(parts, after)
     items = made_items(erp.items if parts is None else restrict(erp.items, parts))
     return (
         items.select(*ITEM, "standard_cost")
@@ -168,8 +169,9 @@ def net_requirements(erp: Erp) -> Explosion:
         .where("RFQQty > 0 AND CurrentRevision IS NOT NULL")
         .selectExpr("part_number", "CurrentRevision AS revision", _quantity("RFQQty", "direct"))
     )
-    graph = BomGraph.of(reachable_rows(erp.bom, demands))
-    stock = erp.items.groupBy(*ITEM).agg(F.expr("sum(on_hand) AS on_hand"))
+    graph = BomGraph.of(reachable_rows(erp, demands))
+    items = erp.for_parts(graph.parts_with(demands)).items
+    stock = items.groupBy(*ITEM).agg(F.expr("sum(on_hand) AS on_hand"))
     measured = graph.nodes.join(heights(graph.edges, graph.nodes), "node")
     nodes = materialize(measured.join(stock, ITEM, "left"))
     sound, rejected = _screen(demands, nodes)
@@ -271,7 +273,7 @@ def _roots(erp: Erp, roots: DataFrame | None) -> DataFrame:
 
 def _bom_for(erp: Erp, roots: DataFrame) -> DataFrame:
     """BOM rows that include all below the roots. For a few roots the table is never shuffled."""
-    return rows_below(erp.bom, roots) if is_short_list(roots, erp.bom) else erp.bom
+    return rows_below(erp, roots) if is_short_list(roots, erp.bom) else erp.bom
 
 
 def _positions(bom: DataFrame, roots: DataFrame) -> DataFrame:

@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 
 from quotewright.functions.columns import exprs
 from quotewright.operators import paths
-from quotewright.operators.joins import lookup, restrict, union_all
+from quotewright.operators.joins import is_short_list, lookup, restrict, union_all
+from quotewright.sources.erp import Erp
 from quotewright.sources.scratch import materialize, materialize_counted
 
 ITEM = ["part_number", "revision"]
 
+_ASSEMBLY = ["parent", "parent_rev"]
+
 
 @dataclass(frozen=True)
 class BomGraph:
@@ -48,6 +51,10 @@ class BomGraph:
             bom = lookup(bom, numbers, [role, f"{role}_rev"], "inner")
         return cls(nodes, materialize(bom.select("source", "target", "quantity").distinct()))
 
+    def parts_with(self, roots: DataFrame) -> DataFrame:
+        """The ``part_number`` of every node and root, as a root need not be in any BOM."""
+        return self.nodes.select("part_number").union(roots.select("part_number"))
+
     def named(self, rows: DataFrame, node: str, part: str, revision: str) -> DataFrame:
         """Add the part and revision of the node in the column ``node``, under the given names."""
         names = self.nodes.selectExpr(f"node {node}", f"part_number {part}", f"revision {revision}")
@@ -68,23 +75,29 @@ def named_roots(items: DataFrame) -> DataFrame:
     return items.select(F.struct(*ITEM).alias("root"))
 
 
-def reachable_rows(bom: DataFrame, roots: DataFrame) -> DataFrame:
-    """The BOM rows that can be reached from any number of roots."""
-    reached = paths.reachable(named_edges(bom), named_roots(roots))
-    return materialize(restrict(bom, reached.select("node.*").toDF("parent", "parent_rev")))
+def reachable_rows(erp: Erp, roots: DataFrame) -> DataFrame:
+    """The BOM rows that can be reached from any number of distinct roots."""
+    if is_short_list(roots, erp.bom):
+        return rows_below(erp, roots)
+    reached = paths.reachable(named_edges(erp.bom), named_roots(roots))
+    return materialize(restrict(erp.bom, reached.select("node.*").toDF(*_ASSEMBLY)))
 
 
-def rows_below(bom: DataFrame, roots: DataFrame) -> DataFrame:
+def rows_below(erp: Erp, roots: DataFrame) -> DataFrame:
     """The BOM rows that can be reached from a few distinct roots.
 
-    Each level is one scan of the table against a short list, so the table is never shuffled.
+    A database or snapshot is asked for the positions of one level's assemblies at a time. Plain
+    files are scanned against that short list. Either way the table is never shuffled.
     """
-    assembly = ["parent", "parent_rev"]
-    level, count = materialize_counted(restrict(bom, roots.select(*ITEM).toDF(*assembly)))
+
+    def positions_of(assemblies: DataFrame) -> tuple[DataFrame, int]:
+        source = erp.for_parts(assemblies.toDF(*ITEM))
+        return materialize_counted(restrict(source.bom, assemblies))
+
+    level, count = positions_of(roots.select(*ITEM).toDF(*_ASSEMBLY))
     levels = [level]
     while count:
-        components = level.select("component", "component_rev").toDF(*assembly).distinct()
-        unvisited = components.join(union_all(levels), assembly, "left_anti")
-        level, count = materialize_counted(restrict(bom, unvisited))
+        components = level.select("component", "component_rev").toDF(*_ASSEMBLY).distinct()
+        level, count = positions_of(components.join(union_all(levels), _ASSEMBLY, "left_anti"))
         levels.append(level)
     return union_all(levels)

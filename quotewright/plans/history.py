@@ -48,7 +48,7 @@ def manufacturing_history(
     A job without booked costs is listed too. Its total is null, as is that of a job with a single
     unknown bucket: a partial sum would pass for a cheap job.
     """
-    erp, parts = scoped(erp, parts)
+    erp, parts = scoped(erp, parts, lookback.start)
     jobs = narrow(facts.builds(erp, lookback.start), parts)
     return facts.with_costs(erp, jobs).select(
         *exprs(*_JOB_COLUMNS, "released_at AS ReleaseDate"),
@@ -62,7 +62,7 @@ def sales_history(
     erp: Erp, parts: DataFrame | None = None, lookback: Lookback = Lookback()
 ) -> DataFrame:
     """The parts' order lines within the look-back, with customer, value and price per unit."""
-    erp, parts = scoped(erp, parts)
+    erp, parts = scoped(erp, parts, lookback.start)
     return facts.sales(erp, parts=parts, since=lookback.start).select(
         *exprs(*_ORDER_COLUMNS, "revision AS Revision", *_LINE_COLUMNS),
         unit_price("amount", "quantity").alias("UnitPrice"),
@@ -74,7 +74,7 @@ def builds_by_revision(
     erp: Erp, parts: DataFrame | None = None, lookback: Lookback = Lookback()
 ) -> DataFrame:
     """How many jobs made each revision of the parts. The total includes jobs of no revision."""
-    erp, parts = scoped(erp, parts)
+    erp, parts = scoped(erp, parts, lookback.start)
     return (
         prefilter(facts.builds(erp, lookback.start), parts)
         .groupBy("part_number", "revision")

@@ -31,8 +31,9 @@ def lead_times(erp: Erp, lookback: Lookback = Lookback()) -> DataFrame:
     A part that was never built takes none. One that contains a loop has no lead time.
     """
     quoted = erp.require("rfq", "inboms", "jomast").rfq.select(*ITEM).dropna().distinct()
-    durations = materialize(own_days(erp, lookback))
-    graph = BomGraph.of(reachable_rows(erp.bom, quoted))
+    graph = BomGraph.of(reachable_rows(erp, quoted))
+    source = erp.for_parts(graph.parts_with(quoted), lookback.start)
+    durations = materialize(own_days(source, lookback))
     own = lookup(graph.nodes, durations, ["part_number"]).selectExpr(
         "node", "coalesce(own_days, 0) AS days"
     )

@@ -58,6 +58,7 @@ def classify_rfq_lines(erp: Erp, lookback: Lookback = Lookback()) -> DataFrame:
     none of these, and NO_PART if the line names no part.
     """
     erp.require("rfq", "inmast", "jomast", "somast", "soitem")
+    erp, _ = scoped(erp, since=lookback.start)
     lines = erp.rfq.selectExpr("*", _STATED_REVISION)
     return lookup(lines, _track_records(erp, lookback), ["part_number", "stated"]).selectExpr(
         "line_no",

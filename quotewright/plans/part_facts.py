@@ -55,7 +55,8 @@ def part_facts(
     """
     if parts is None and requests is not None:
         parts = requests.select("part_number")
-    source = (erp if parts is None else erp.for_parts(parts)).require(*facts.HISTORY_TABLES)
+    source = erp if parts is None else erp.for_parts(parts, lookback.start)
+    source.require(*facts.HISTORY_TABLES)
     items = source.items if parts is None else prefilter(source.items, parts)
     tagged = [
         _ranked_events(source, parts, lookback),

@@ -48,7 +48,7 @@ def recent_sales(
     erp: Erp, parts: DataFrame | None = None, lookback: Lookback = Lookback()
 ) -> DataFrame:
     """The five newest sales of each part, marking the one that sets its quoting price."""
-    erp, parts = scoped(erp, parts)
+    erp, parts = scoped(erp, parts, lookback.start)
     sold = facts.sales(erp, parts=parts, since=lookback.start)
     return newest_sales(sold).withColumnRenamed("part_number", "PartNumber")
 
@@ -57,7 +57,7 @@ def annual_revenue(
     erp: Erp, parts: DataFrame | None = None, lookback: Lookback = Lookback()
 ) -> DataFrame:
     """Each part's revenue in every calendar year of the look-back; 0 for a year without sales."""
-    erp, parts = scoped(erp, parts)
+    erp, parts = scoped(erp, parts, lookback.start)
     yearly = (
         f"sum(amount) FILTER (WHERE year(ordered_at) = {year}) AS revenue_{year}"
         for year in lookback.calendar_years

@@ -96,14 +96,14 @@ def last_prices(erp: Erp) -> DataFrame:
 
     Only sales up to the arrival of the request count, at any revision and age.
     """
-    erp.require("rfq", *facts.SALES_TABLES)
+    erp, parts = scoped(erp.require("rfq", *facts.SALES_TABLES))
     # Both questions are one as-of join: each row takes part once with its customer, once without.
     scope = "explode(array(array(customer_no), CAST(array() AS array<string>))) AS scope"
     asked = lines_with_part(erp.rfq).selectExpr(
         "line_no", "part_number", "customer_no", "received_at", scope
     )
     sold = (
-        facts.priced(facts.sales(erp, parts=part_keys(erp.rfq)))
+        facts.priced(facts.sales(erp, parts=parts))
         .selectExpr("part_number", "price", "order_no", "order_line", "ordered_at", scope)
         .where("size(scope) = 0 OR get(scope, 0) IS NOT NULL")
     )
@@ -150,7 +150,8 @@ def quote_conversion(erp: Erp, days: int = CONVERSION_DAYS) -> DataFrame:
     lines = erp.require("rfq", "somast", "soitem").rfq.select(
         "line_no", "quote_no", "customer_no", "part_number", "received_at"
     )
-    return with_following_order(erp, lines, days).drop("received_at")
+    source, _ = scoped(erp)
+    return with_following_order(source, lines, days).drop("received_at")
 
 
 def stock_coverage(erp: Erp) -> DataFrame:
@@ -159,7 +160,7 @@ def stock_coverage(erp: Erp) -> DataFrame:
     Free stock is on hand plus on order less booked, over all revisions and facilities. A request
     draws on it once per part, with its first positive quantity.
     """
-    erp.require("rfq", "inmast")
+    erp, _ = scoped(erp.require("rfq", "inmast"))
     demands = (
         lines_with_part(erp.rfq)
         .where("quantity > 0")
@@ -188,7 +189,7 @@ def quantity_price_breaks(
     bands: Sequence[int] = QUANTITY_BANDS,
 ) -> DataFrame:
     """The lowest, median and highest price that each part fetched in each band of order sizes."""
-    erp, parts = scoped(erp, parts)
+    erp, parts = scoped(erp, parts, lookback.start)
     sold = facts.sales(erp, parts=parts, since=lookback.start)
     reached = (f"if(quantity >= {band:d}, {band:d}, NULL)" for band in sorted(bands, reverse=True))
     banded = facts.priced(sold).withColumn("band_from", F.coalesce(*exprs(*reached)))

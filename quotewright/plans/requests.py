@@ -1,6 +1,7 @@
 """From RFQ lines to the parts they ask for."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,10 +30,12 @@ def parts_or_requested(erp: Erp, parts: DataFrame | None) -> DataFrame:
     return part_keys(erp.rfq) if parts is None else parts.select("part_number")
 
 
-def scoped(erp: Erp, parts: DataFrame | None) -> tuple[Erp, DataFrame]:
-    """The source asked for just ``parts_or_requested``, and those parts."""
+def scoped(
+    erp: Erp, parts: DataFrame | None = None, since: datetime | None = None
+) -> tuple[Erp, DataFrame]:
+    """The source asked for just ``parts_or_requested`` from ``since`` on, and those parts."""
     parts = parts_or_requested(erp, parts)
-    return erp.for_parts(parts), parts
+    return erp.for_parts(parts, since), parts
 
 
 def named_parts(spark: SparkSession, part_numbers: Sequence[str]) -> DataFrame:

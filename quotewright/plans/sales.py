@@ -24,7 +24,7 @@ def customer_part_sales(
 
     A customer's name is spelled in several ways over time; the one on the newest order is shown.
     """
-    erp, parts = scoped(erp, parts)
+    erp, parts = scoped(erp, parts, lookback.start)
     sold = facts.sales(erp, parts=parts, since=lookback.start)
     per_order = (
         sold.where("customer_no IS NOT NULL")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from datetime import datetime
 from functools import cached_property, partial
 from threading import Lock
 
@@ -34,7 +35,7 @@ class Erp:
         self,
         spark: SparkSession,
         open_table: Callable[[str], DataFrame],
-        select_parts: Callable[[DataFrame], Erp] | None = None,
+        select_parts: Callable[[DataFrame, datetime | None], Erp] | None = None,
     ):
         self.spark = spark
         self._select_parts = select_parts
@@ -56,8 +57,8 @@ class Erp:
     def from_database(cls, spark: SparkSession) -> Erp:
         """Tables of the relational database that the session's settings name."""
 
-        def select_parts(parts: DataFrame) -> Erp:
-            return cls(spark, lambda table: jdbc.read_part_rows(spark, table, parts))
+        def select_parts(parts: DataFrame, since: datetime | None) -> Erp:
+            return cls(spark, lambda table: jdbc.read_part_rows(spark, table, parts, since))
 
         return cls(spark, partial(jdbc.read_table, spark), select_parts)
 
@@ -80,25 +81,29 @@ class Erp:
         def open_table(table: str) -> DataFrame:
             return readers[table]() if table in readers else self.stored(table)
 
-        def select_parts(parts: DataFrame) -> Erp:
+        def select_parts(parts: DataFrame, since: datetime | None) -> Erp:
             # A table that hangs on a replaced one may need rows that the source would leave out.
             hanging = (table for table, (owner, _) in DEPENDENT_TABLES.items() if owner in readers)
             whole = {table: partial(combined.stored, table) for table in (*readers, *hanging)}
-            return self._select_parts(parts).with_readers(whole)
+            # Likewise, the source cannot tell the age of lines whose headers were replaced.
+            selected = self._select_parts(parts, None if "somast" in readers else since)
+            return selected.with_readers(whole)
 
         combined = Erp(self.spark, open_table, self._select_parts and select_parts)
         return combined
 
-    def for_parts(self, parts: DataFrame) -> Erp:
+    def for_parts(self, parts: DataFrame, since: datetime | None = None) -> Erp:
         """The same source, asked only for what concerns any number of normalized ``part_number``s.
 
-        A database or a snapshot then gives just those parts' items, jobs and order lines, and the
-        costs, headers and releases that belong to them. Plain files cannot be asked and give all
-        rows, so callers join with ``parts`` in any case. Asking the result again changes nothing.
+        A database or a snapshot then gives just those parts' items, direct BOM positions, jobs and
+        order lines, and the costs, headers and releases that belong to them. With ``since`` it may
+        leave out the jobs and orders that are older or undated. Plain files cannot be asked and
+        give all rows, so callers filter in any case. Asking the result again changes nothing.
         """
         if self._select_parts is None:
             return self
-        return self._select_parts(materialize(parts.select("part_number").dropna().distinct()))
+        listed = materialize(parts.select("part_number").dropna().distinct())
+        return self._select_parts(listed, since)
 
     def require(self, *tables: str) -> Erp:
         """Open and check the tables now, so that a bad one stops a job before it does any work."""

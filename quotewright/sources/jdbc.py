@@ -10,19 +10,32 @@ or ``partitionExpression`` divides it otherwise.
 Set ``ignoresCase`` to ``true`` if the database compares part numbers without case and trailing
 spaces, as SQL Server does by default. Parts are then looked up on the bare column, which an index
 can serve. Otherwise the column is wrapped in ``UPPER(RTRIM())``, and every statement is a scan.
+
+One part may have a large share of all jobs or order lines. So the database first counts what each
+list of parts would return, and a list with over ``rowsPerStatement`` of them is fetched in ranges
+of job or order numbers, by as many tasks. Set that option to 0 to do without the count.
 """
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from datetime import datetime, timedelta
 from itertools import batched, pairwise
+from math import ceil
 from string import ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField
 
 from quotewright.errors import ConfigurationError, InputError
 from quotewright.sources.files import child
-from quotewright.sources.schemas import DEPENDENT_TABLES, ERP_TABLES, PART_TABLES, TABLES
+from quotewright.sources.schemas import (
+    DATE_COLUMNS,
+    DEPENDENT_TABLES,
+    ERP_TABLES,
+    PART_COLUMNS,
+    TABLES,
+)
 from quotewright.sources.scratch import iterate, materialize, scratch_path
 
 SETTING_PREFIX = "spark.quotewright.jdbc."
@@ -31,7 +44,15 @@ SETTING_PREFIX = "spark.quotewright.jdbc."
 PARTS_PER_STATEMENT = 500
 STATEMENTS_PER_JOB = 32
 
-_DEFAULT_OPTIONS = {"fetchsize": "10000", "preferTimestampNTZ": "true", "numPartitions": "8"}
+# A look-back is sent this much longer, as the database and Spark may assume different time zones.
+ZONE_MARGIN = timedelta(days=2)
+
+_DEFAULT_OPTIONS = {
+    "fetchsize": "10000",
+    "preferTimestampNTZ": "true",
+    "numPartitions": "8",
+    "rowsPerStatement": "1000000",
+}
 
 # Spark splits a read only on a number or a date, and most ERP tables have just text keys. This
 # option names an integer expression in the database's own SQL, with {n} for the number of
@@ -50,17 +71,20 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
     return source.read(source.ranges())
 
 
-def read_part_rows(spark: SparkSession, table: str, parts: DataFrame) -> DataFrame:
+def read_part_rows(
+    spark: SparkSession, table: str, parts: DataFrame, since: datetime | None = None
+) -> DataFrame:
     """The rows of a table that concern distinct normalized part numbers, selected by the database.
 
     The list may have any length: it is sent a few statements at a time, and what comes back goes to
-    a working table. So the database is asked once, however often a report uses the rows. A table
+    a working table. So the rows are fetched once, however often a report uses them. Jobs and orders
+    from well before ``since`` stay in the database, with their costs, lines and releases. A table
     that has nothing to do with single parts is read whole.
     """
-    if table not in PART_TABLES and table not in DEPENDENT_TABLES:
+    if table not in PART_COLUMNS and table not in DEPENDENT_TABLES:
         return read_table(spark, table)
     source, folder, fetched = _Table(spark, table), scratch_path(spark, table), None
-    jobs = batched(_part_predicates(source, iterate(parts)), STATEMENTS_PER_JOB)
+    jobs = batched(_Selection(source, since).predicates(iterate(parts)), STATEMENTS_PER_JOB)
     for job, predicates in enumerate(jobs):
         statement = F.spark_partition_id() + job * STATEMENTS_PER_JOB
         rows = source.read(list(predicates)).withColumn("_statement", statement)
@@ -75,15 +99,64 @@ def read_part_rows(spark: SparkSession, table: str, parts: DataFrame) -> DataFra
     return rows.drop("_statement")
 
 
-def _part_predicates(source: "_Table", parts: Iterable[str]) -> Iterator[str]:
-    """One condition for each batch of parts. A table without parts goes by the one it hangs on."""
-    owner_name, link = DEPENDENT_TABLES.get(source.table, (source.table, ()))
-    owner = _Table(source.spark, owner_name) if link else source
-    part = owner.text("fpartno") if owner.ignores_case else f"UPPER(RTRIM({owner.text('fpartno')}))"
-    linked = "".join(f"{owner.text(column)} = {source.text(column)} AND " for column in link)
-    for literals in batched(map(source.dialect.compileValue, parts), PARTS_PER_STATEMENT):
-        own = f"{part} IN ({', '.join(literals)})"
-        yield f"EXISTS (SELECT 1 FROM {owner.aliased} WHERE {linked}{own})" if link else own
+class _Selection:
+    """How a table is asked for parts. One that names none goes by the ``owner`` it hangs on."""
+
+    def __init__(self, source: "_Table", since: datetime | None):
+        owner, self.link = DEPENDENT_TABLES.get(source.table, (source.table, ()))
+        self.source = source
+        self.owner = _Table(source.spark, owner) if self.link else source
+        self.recent = self._recent(since) if since else []
+
+    def predicates(self, parts: Iterable[str]) -> Iterator[str]:
+        """One condition for each batch of parts, or several for a batch that has many rows."""
+        column = self.owner.text(PART_COLUMNS[self.owner.table])
+        part = column if self.owner.ignores_case else f"UPPER(RTRIM({column}))"
+        literals = batched(map(self.source.dialect.compileValue, parts), PARTS_PER_STATEMENT)
+        lists = (f"{part} IN ({', '.join(batch)})" for batch in literals)
+        for some in batched(lists, STATEMENTS_PER_JOB):
+            splits = self._splits(some)
+            for number, listed in enumerate(some):
+                conditions = [listed, *self.recent]
+                if self.link:
+                    conditions = [self.owner.has_row_for(self.source, self.link, conditions)]
+                whole = " AND ".join(conditions)
+                yield from [f"{whole} AND {keys}" for keys in splits.get(number, ())] or [whole]
+
+    def _recent(self, since: datetime) -> list[str]:
+        """What the owner's rows have to meet. An order line has the date of its header."""
+        if self.owner.table in DATE_COLUMNS:
+            return [self.owner.not_before(since)]
+        if self.owner.table != "soitem":
+            return []
+        headers = _Table(self.source.spark, "somast")
+        return [headers.has_row_for(self.owner, [headers.key], [headers.not_before(since)])]
+
+    def _splits(self, lists: Sequence[str]) -> dict[int, list[str]]:
+        """Ranges of job or order numbers for those of the lists that have too many rows."""
+        source, owner, limit = self.source, self.owner, self.source.rows_per_statement
+        part = PART_COLUMNS[owner.table]
+        if not limit or owner.key == part:
+            return {}
+        key, where = owner.text(owner.key), " AND ".join(self.recent) or "1 = 1"
+        per_part = f"""(
+            SELECT {owner.text(part)} AS {owner.quoted(part)},
+                COUNT(*) AS row_total, MIN({key}) AS low, MAX({key}) AS high
+            FROM {owner.aliased} WHERE {where} GROUP BY {owner.text(part)}
+        ) {owner.alias}"""
+        large = (
+            owner.spark.read.jdbc(
+                owner.url, per_part, predicates=list(lists), properties=owner.options
+            )
+            .toDF("part", "size", "low", "high")
+            .groupBy(F.spark_partition_id())
+            .agg(F.sum("size").alias("size"), F.min("low"), F.max("high"))
+            .where(F.col("size") > limit)
+        )
+        return {
+            number: source.key_ranges(low, high, ceil(size / limit))
+            for number, size, low, high in large.collect()
+        }
 
 
 class _Table:
@@ -95,8 +168,11 @@ class _Table:
         self.spark, self.table, self.options = spark, table, _options(spark, table)
         self.expression = self.options.pop(_PARTITION_EXPRESSION, None)
         self.ignores_case = self.options.pop("ignoresCase", "false").lower() == "true"
+        self.rows_per_statement = int(self.options.pop("rowsPerStatement"))
+        self.key = TABLES[table][0].stored
         self.url, name = self.options.pop("url"), self.options.pop("dbtable", table)
-        self.aliased = f"(SELECT * FROM {name}) {table}_rows"
+        self.alias = f"{table}_rows"
+        self.aliased = f"(SELECT * FROM {name}) {self.alias}"
         self.dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
         self.whole = spark.read.jdbc(self.url, name, properties=self.options)
 
@@ -108,41 +184,70 @@ class _Table:
             self.url, self.aliased, predicates=predicates, properties=self.options
         )
 
+    def quoted(self, column: str) -> str:
+        """A column's name as the database spells it."""
+        return self.dialect.quoteIdentifier(self._field(column).name)
+
     def text(self, column: str) -> str:
         """A text column as the database can compare it, which it cannot with large objects."""
-        found = [field for field in self.whole.schema if field.name.lower() == column]
-        if not found:
-            raise InputError(f"Table {self.table}: {column} is missing")
-        name = f"{self.table}_rows.{self.dialect.quoteIdentifier(found[0].name)}"
-        is_large = "LOB" in found[0].metadata.get("jdbcClientType", "").upper()
+        name = f"{self.alias}.{self.quoted(column)}"
+        is_large = "LOB" in self._field(column).metadata.get("jdbcClientType", "").upper()
         return f"CAST({name} AS VARCHAR(4000))" if is_large else name
 
+    def not_before(self, since: datetime) -> str:
+        """The condition on the table's date, in JDBC's escapes, which suit every database."""
+        column = DATE_COLUMNS[self.table]
+        is_day = isinstance(self._field(column).dataType, DateType)
+        day = (since - ZONE_MARGIN).date().isoformat()
+        literal = f"{{d '{day}'}}" if is_day else f"{{ts '{day} 00:00:00'}}"
+        return f"{self.alias}.{self.quoted(column)} >= {literal}"
+
+    def has_row_for(self, other: "_Table", link: Sequence[str], conditions: Sequence[str]) -> str:
+        """Whether a row that meets the conditions agrees with that of ``other`` in ``link``."""
+        linked = (f"{self.text(column)} = {other.text(column)}" for column in link)
+        return f"EXISTS (SELECT 1 FROM {self.aliased} WHERE {' AND '.join([*linked, *conditions])})"
+
     def ranges(self) -> list[str]:
-        """Predicates that each row meets exactly one of. The outer ones are open-ended."""
+        """The predicates that divide a read of the whole table, unless Spark does that itself."""
         count = int(self.options["numPartitions"])
         if count < 2 or "partitionColumn" in self.options or self.table not in ERP_TABLES:
             return []
         if self.expression:
-            value, bounds = f"({self.expression.format(n=count)})", list(range(1, count))
-        else:
-            value = self.text(TABLES[self.table][0].stored)
-            bounds = list(map(self.dialect.compileValue, self._key_bounds(value, count)))
-        return [
-            f"({value} < {bounds[0]} OR {value} IS NULL)",
-            *(f"({value} >= {low} AND {value} < {high})" for low, high in pairwise(bounds)),
-            f"{value} >= {bounds[-1]}",
-        ]
-
-    def _key_bounds(self, key: str, count: int) -> list[str]:
-        """Even steps between the least and greatest key if those are numbers, or else letters."""
+            return _cut_at(f"({self.expression.format(n=count)})", range(1, count))
+        key = self.text(self.key)
         extremes = f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {self.aliased}) extremes"
-        found = self.spark.read.jdbc(self.url, extremes, properties=self.options).first()
-        low, high = (re.match(r"(\D*)(\d+)", str(extreme)) for extreme in found)
-        if not (low and high and low[1] == high[1]):
-            return sorted({ascii_uppercase[26 * step // count] for step in range(1, count)})
-        first, last, width = int(low[2]), int(high[2]), len(high[2])
-        numbers = (first + (last - first) * step // count for step in range(1, count))
-        return sorted({f"{low[1]}{number:0{width}d}" for number in numbers})
+        low, high = self.spark.read.jdbc(self.url, extremes, properties=self.options).first()
+        return self.key_ranges(low, high, count)
+
+    def key_ranges(self, low: str | None, high: str | None, count: int) -> list[str]:
+        """Up to ``count`` ranges of the first key, which divide the span between two keys."""
+        bounds = map(self.dialect.compileValue, _steps_between(low, high, count))
+        return _cut_at(self.text(self.key), list(bounds))
+
+    def _field(self, column: str) -> StructField:
+        for field in self.whole.schema:
+            if field.name.lower() == column:
+                return field
+        raise InputError(f"Table {self.table}: {column} is missing")
+
+
+def _cut_at(value: str, bounds: Sequence[str | int]) -> list[str]:
+    """Predicates that each row meets exactly one of. The outer ones are open-ended."""
+    return [
+        f"({value} < {bounds[0]} OR {value} IS NULL)",
+        *(f"({value} >= {low} AND {value} < {high})" for low, high in pairwise(bounds)),
+        f"{value} >= {bounds[-1]}",
+    ]
+
+
+def _steps_between(least: str | None, greatest: str | None, count: int) -> list[str]:
+    """Even steps between two keys if those are numbers, or else letters."""
+    low, high = (re.match(r"(\D*)(\d+)", str(extreme)) for extreme in (least, greatest))
+    if not (low and high and low[1] == high[1]):
+        return sorted({ascii_uppercase[26 * step // count] for step in range(1, count)})
+    first, last, width = int(low[2]), int(high[2]), len(high[2])
+    numbers = (first + (last - first) * step // count for step in range(1, count))
+    return sorted({f"{low[1]}{number:0{width}d}" for number in numbers})
 
 
 def _options(spark: SparkSession, table: str) -> dict[str, str]:

@@ -148,6 +148,12 @@ DEPENDENT_TABLES = {
     "sorels": ("soitem", ("fsono", "fenumber")),
 }
 
+# The column by which a source looks up a part. A BOM position belongs to its assembly.
+PART_COLUMNS = {**dict.fromkeys(PART_TABLES, "fpartno"), "inboms": "fparent"}
+
+# The columns that place a job and an order within a look-back.
+DATE_COLUMNS = {"jomast": "fact_rel", "somast": "forderdate"}
+
 
 def stored_schema(table: str) -> str:
     """A table's declared columns as DDL, under their stored names."""

@@ -130,7 +130,7 @@ def test_a_few_roots_are_exploded_from_just_the_rows_below_them(spark, odd_dir,
     monkeypatch.setattr(bom_explosion, "is_short_list", lambda keys, rows: True)
     erp = Erp.from_folder(spark, odd_dir)
     roots = erp.rfq.where("part_number BETWEEN 'P-00' AND 'P-09'")
-    below = rows_below(erp.bom, roots.select("part_number", "revision").distinct())
+    below = rows_below(erp, roots.select("part_number", "revision").distinct())
     assert 0 < below.count() < erp.bom.count()
     expected = f"FROM ({bom_sql.BOM_COST}) WHERE root_part BETWEEN 'P-00' AND 'P-09'"
     explosion = bom_explosion.bom_cost(erp, roots)

@@ -1,7 +1,8 @@
 """Opening and checking tables, output formats, and working storage."""
 
+import re
 from collections import defaultdict
-from datetime import datetime
+from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quotewright import Erp, Lookback
 from quotewright.errors import ConfigurationError, InputError, OutputError
+from quotewright.functions.dates import day_of, local_time
 from quotewright.jobs import (
     history_report,
     part_extract,
@@ -22,12 +24,18 @@ from quotewright.jobs import (
 )
 from quotewright.operators import merges
 from quotewright.plans import (
+    bom_explosion,
+    bom_sql,
     facts,
     history,
     history_sql,
+    lead_time,
+    matching,
     matching_sql,
     profile,
     profile_sql,
+    quoting,
+    quoting_sql,
     requests,
 )
 from quotewright.sources import jdbc, scratch, store
@@ -179,6 +187,118 @@ def test_a_long_list_is_sent_whole_and_bare_to_a_database_that_ignores_case(spar
     assert erp.for_parts(parts.limit(0)).items.collect() == []
 
 
+def database_of(spark, shop, name, tables, **options):
+    """The shop's tables in a database inside this JVM, as a source with the given options."""
+    url, session = f"jdbc:derby:memory:{name}", spark.newSession()
+    for table in tables:
+        shop.stored(table).coalesce(1).write.jdbc(f"{url};create=true", table)
+    for option, value in {"url": url, **options}.items():
+        session.conf.set(jdbc.SETTING_PREFIX + option, value)
+    return Erp.from_database(session)
+
+
+def shop_around(start):
+    """One part with a job and a sale days before a moment, at it, after it and without a date."""
+    shop = Shop()
+    for moment in (start - timedelta(days=3), start, start + timedelta(days=9), None):
+        shop.job("A", 5, moment).sale("A", 1, 10, ordered_at=moment)
+    return shop.job("B", 5, start).sale("B", 1, 10, ordered_at=start)
+
+
+@pytest.mark.parametrize("kind", ["database", "snapshot"])
+def test_what_is_older_than_the_lookback_stays_in_the_source(spark, tmp_path, kind):
+    start, tables = datetime(2020, 7, 1, 8, 30), (*facts.JOB_TABLES, *facts.SALES_TABLES)
+    shop = shop_around(start).erp(spark)
+    if kind == "database":
+        erp = database_of(spark, shop, "dated", tables)
+    else:
+        snapshot.load_snapshot(shop, str(tmp_path))
+        erp = snapshot.open_snapshot(spark, str(tmp_path))
+    recent = erp.for_parts(requests.named_parts(erp.spark, ["A"]), start)
+    counts = {table: recent.stored(table).count() for table in tables}
+    assert counts == dict.fromkeys(tables, 2) | {"soitem": 2 if kind == "database" else 4}
+
+
+def test_a_lookback_suits_plain_dates_and_is_not_sent_for_replaced_headers(spark):
+    start = datetime(2020, 7, 1)
+    shop = shop_around(start).erp(spark)
+    jobs = shop.stored("jomast").withColumn("fact_rel", day_of("fact_rel"))
+    erp = database_of(spark, shop.with_tables(jomast=jobs), "days", ["jomast", *facts.SALES_TABLES])
+    parts = requests.named_parts(erp.spark, ["A"])
+    assert erp.for_parts(parts, start).jobs.count() == 2
+    redated = erp.stored("somast").withColumn("forderdate", local_time(start))
+    assert history.sales_history(erp.with_tables(somast=redated), parts).count() == 4
+
+
+def test_no_recent_job_is_lost_if_the_database_keeps_another_time_zone(spark):
+    shop = Shop()
+    for hours in range(-30, 30):
+        shop.job("A", 1, Lookback().start + timedelta(hours=hours))
+    erp = database_of(spark, shop.erp(spark), "zoned", facts.JOB_TABLES, preferTimestampNTZ="false")
+    erp.spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+    listed = history.manufacturing_history(erp, requests.named_parts(erp.spark, ["A"]))
+    expected = rows_of(facts.builds(erp, Lookback().start), "job_no")
+    assert rows_of(listed, "JobNumber") == expected and 30 < len(expected) < 60
+
+
+def test_a_dominant_part_is_fetched_whole_by_many_tasks(spark, monkeypatch):
+    shop, tables = Shop(), (*facts.JOB_TABLES, *facts.SALES_TABLES)
+    for number in range(60):
+        order_no = f"{number:06d}"
+        shop.job("HOT", number).sale("hot ", 1, 10, order_no=order_no)
+        if number % 20 == 0:
+            shop.job("RARE", 1).sale("RARE", 1, 10, order_no=order_no, order_line="002")
+    files = shop.erp(spark)
+    erp = database_of(spark, files, "skewed", tables, rowsPerStatement="10")
+    fetches, read = defaultdict(list), jdbc._Table.read
+
+    def record(source, predicates):
+        rows = read(source, predicates)
+        fetches[source.table] += rows_of(rows.groupBy(F.spark_partition_id()).count(), "count")
+        return rows
+
+    monkeypatch.setattr(jdbc._Table, "read", record)
+    monkeypatch.setattr(jdbc, "PARTS_PER_STATEMENT", 1)
+    monkeypatch.setattr(jdbc, "STATEMENTS_PER_JOB", 4)
+    selected = erp.for_parts(requests.named_parts(erp.spark, ["RARE", "HOT", "NEW"]))
+    for table in tables:
+        assert rows_of(selected.stored(table)) == rows_of(files.stored(table))
+        assert len(fetches[table]) == 7 and max(fetches[table]) <= (12,)
+
+
+QUOTING_JOBS = {
+    "classes": (matching.classify_rfq_lines, matching_sql.LINE_CLASSES),
+    "last prices": (quoting.last_prices, quoting_sql.LAST_PRICES),
+    "conversion": (quoting.quote_conversion, quoting_sql.QUOTE_CONVERSION),
+    "stock": (quoting.stock_coverage, quoting_sql.STOCK_COVERAGE),
+    "bom cost": (lambda erp: bom_explosion.bom_cost(erp).rows, bom_sql.BOM_COST),
+    "lead times": (lead_time.lead_times, bom_sql.LEAD_TIMES),
+}
+
+
+@pytest.mark.parametrize("name", QUOTING_JOBS)
+def test_a_job_about_the_rfq_fetches_no_whole_table(connected, odd_dir, monkeypatch, name):
+    # Whole tables come back empty here, so right rows can only have been asked for by part.
+    monkeypatch.setattr(jdbc._Table, "ranges", lambda source: ["1 = 0"])
+    rfq = Erp.from_folder(connected, odd_dir).stored("rfq")
+    job, sql = QUOTING_JOBS[name]
+    assert assert_matches_sql(job(Erp.from_database(connected).with_tables(rfq=rfq)), sql, odd_dir)
+
+
+def test_a_bom_is_asked_for_level_by_level_and_a_loop_only_once(spark, statements):
+    shop = Shop().uses("TOP", "SUB", 2).uses("sub ", "BOLT", 3).uses("OTHER", "BOLT")
+    shop.uses("LOOP", "LOOP").item("SUB", on_hand=4).item("LOOSE", on_hand=1)
+    erp = database_of(spark, shop.erp(spark), "assemblies", ["inboms", "inmast"])
+    lines = requests.named_parts(erp.spark, ["TOP", "LOOP", "LOOSE"])
+    rfq = lines.selectExpr("*", "xxhash64(part_number) line_no", "'01' revision", "5 quantity")
+    planned = bom_explosion.net_requirements(erp.with_tables(rfq=rfq))
+    net = rows_of(planned.rows, "part_number", "net_qty")
+    assert net == [("BOLT", 18), ("LOOSE", 4), ("SUB", 6), ("TOP", 5)]
+    assert rows_of(planned.rejected) == [("LOOP", "01", "CYCLE")]
+    asked = [sorted(re.findall(r"'(\w+)'", condition)) for condition in statements["inboms"]]
+    assert asked == [["LOOP", "LOOSE", "TOP"], ["SUB"], ["BOLT"]]
+
+
 def test_a_few_parts_leave_most_files_of_every_table_of_a_snapshot_unread(
     spark, data_dir, tmp_path, monkeypatch
 ):
