@@ -11,8 +11,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotewright.operators.sliced_window import over_groups, running_sum
+from quotewright.sources.scratch import materialize
+
 SEGMENT_POSITIONS = 256
 
+# Turns without a position fill the segments from this one on, behind all others.
+_FIRST_LOOSE_SEGMENT = 2**63 - 2**48
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -68,8 +74,8 @@ class ChatTemplate:
 
 
 def segment_of(position: str, segment_positions: int = SEGMENT_POSITIONS) -> Column:
-    """The segment that the turn at a position is written to. Null goes to the very last."""
-    return F.expr(f"coalesce({position} div {segment_positions}, {2**63 - 1})")
+    """The segment that the turn at a position is written to; for null, the first of its own."""
+    return F.expr(f"coalesce({position} div {segment_positions}, {_FIRST_LOOSE_SEGMENT})")
 
 
 def format_conversations(
@@ -84,9 +90,10 @@ def format_conversations(
     has the ``formatted`` text and its ``loss_spans`` (``start`` from 0 and ``length``, in code
     points), one for each turn of a learned role.
 
-    Null roles and texts are empty. Turns without a position come last, turns that tie are ordered
-    by role and text, and repeated turns are all written. Null is an id like any other. Other
-    columns are ignored, and an empty table gives an empty result.
+    Null roles and texts are empty, and long texts are written whole. Turns without a position come
+    last, ``segment_positions`` of them to a row. Turns that tie are ordered by role and text, and
+    repeated turns are all written. Null is an id like any other. Other columns are ignored, and an
+    empty table gives an empty result.
     """
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
     rows = turns.select(
@@ -101,7 +108,7 @@ def format_conversations(
     opening, separator, closing, *_ = map(F.lit, template.controls)
     body = template.escape(F.col("text"))
     turn = F.concat(opening, template.escape(F.col("role")), separator, body, closing)
-    placed = rows.withColumn(
+    placed = _spread_loose_turns(rows, segment_positions).withColumn(
         "end", F.sum(F.length(turn)).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     )
     span = F.struct(
@@ -146,3 +153,17 @@ def join_segments(read: DataFrame) -> DataFrame:
         .withColumns({name: F.array_join(f"parts.{name}", "") for name in ("said", "learned")})
         .drop("parts")
     )
+
+
+def _spread_loose_turns(rows: DataFrame, per_segment: int) -> DataFrame:
+    """Deal each conversation's turns without a position into segments, in their order."""
+    loose = rows.where("position IS NULL")
+    if loose.isEmpty():
+        return rows
+    # The numbers let an endlessly repeated turn spread over many tasks.
+    numbered = materialize(loose.withColumn("number", F.monotonically_increasing_id()))
+    ranked = over_groups(
+        numbered, ["conv_id"], ["step", "role", "text", "number"], rank=running_sum(F.lit(1))
+    )
+    spread = ranked.withColumn("segment", F.expr(f"segment + (rank - 1) div {per_segment}"))
+    return rows.where("position IS NOT NULL").union(spread.select(*rows.columns))

@@ -149,6 +149,15 @@ def test_odd_turns_have_one_order_and_a_long_conversation_several_rows(spark):
     ]
 
 
+def test_countless_turns_without_a_position_fill_bounded_rows_in_order(at_scale):
+    loose = [("user", f"{number:03d}") for number in range(300)] + [("assistant", "again")] * 305
+    rows = [(1, None, *turn) for turn in loose] + [(1, 7, "user", "first"), (2, None, "user", "Q")]
+    segments = read_back(formatted(at_scale, rows, ChatTemplate(), 10))
+    assert rows_of(segments, "conv_id", "n_turns") == [(1, 1), (1, 5), *[(1, 10)] * 60, (2, 1)]
+    said = "".join(f"{role}\n{text}\n" for role, text in [("user", "first"), *sorted(loose)])
+    assert rows_of(join_segments(segments), "conv_id", "said") == [(1, said), (2, "user\nQ\n")]
+
+
 def test_no_turns_give_no_rows_and_an_ambiguous_marker_is_refused(spark):
     assert formatted(spark, []).collect() == []
     with pytest.raises(ValueError, match="cannot be escaped"):
