@@ -1,6 +1,6 @@
 """Run one operator on a data folder: ``python -m quotewright.llm NAME -d DATA -o OUTPUT``."""
 
-from argparse import ArgumentParser
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -14,13 +14,15 @@ from quotewright.llm.corpus import read_table
 from quotewright.llm.embeddings import link_embeddings
 from quotewright.llm.fingerprints import fingerprint_texts
 from quotewright.llm.html_text import extract_main_text
-from quotewright.llm.lexical_search import rank_documents
+from quotewright.llm.lexical_index import LexicalIndex, build_index, with_pairs
+from quotewright.llm.lexical_search import HITS, rank_documents, search
 from quotewright.llm.licenses import scan_licenses
 from quotewright.llm.mixing import balanced_weights, mix_sources
 from quotewright.llm.near_duplicates import near_duplicate_classes
 from quotewright.llm.packing import assemble_sequences, pack_pieces
 from quotewright.llm.quality import classify_quality
 from quotewright.llm.quality_rules import apply_rules
+from quotewright.llm.rule_tables import read_rules, rule_report
 from quotewright.llm.substrings import remove_repeats
 from quotewright.llm.tokens import token_pieces
 from quotewright.session import build_session
@@ -31,6 +33,7 @@ OPERATORS: dict[str, tuple[Callable[..., DataFrame], *tuple[str, ...]]] = {
     "extract-html": (extract_main_text, "pages"),
     "scan-licenses": (scan_licenses, "documents"),
     "apply-rules": (apply_rules, "documents"),
+    "report-rules": (rule_report, "documents"),
     "classify-quality": (classify_quality, "documents", "labels"),
     "fingerprint": (fingerprint_texts, "documents"),
     "near-duplicates": (near_duplicate_classes, "documents"),
@@ -49,15 +52,49 @@ OPERATORS: dict[str, tuple[Callable[..., DataFrame], *tuple[str, ...]]] = {
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Write the named operator's result as Parquet."""
+    options = _parser().parse_args(arguments)
+    options.run(spark or build_session(f"quotewright {options.name}"), options)
+
+
+def _parser() -> ArgumentParser:
+    common = ArgumentParser(add_help=False)
+    common.add_argument("-d", "--data", required=True, help="folder with tables as NAME.parquet")
+    common.add_argument("-o", "--output", required=True, help="output folder; created if missing")
     parser = ArgumentParser(prog="quotewright.llm", description="Prepare text for training.")
-    parser.add_argument("name", choices=OPERATORS)
-    parser.add_argument("-d", "--data", required=True, help="folder with tables as NAME.parquet")
-    parser.add_argument("-o", "--output", required=True, help="output folder; created if missing")
-    options = parser.parse_args(arguments)
-    spark = spark or build_session(f"quotewright {options.name}")
+    names = parser.add_subparsers(dest="name", required=True)
+    runs = dict.fromkeys(OPERATORS, _apply) | {"index": _index, "search-index": _search_index}
+    commands = {name: names.add_parser(name, parents=[common]) for name in runs}
+    for name, command in commands.items():
+        command.set_defaults(run=runs[name], rules=None)
+    for name in ("apply-rules", "report-rules"):
+        commands[name].add_argument("--rules", help="CSV file that replaces the standard rules")
+    commands["index"].add_argument("--log", help="table of past queries, for lists of term pairs")
+    searching = commands["search-index"]
+    searching.add_argument("--index", required=True, help="folder that the index command wrote")
+    searching.add_argument("--queries", default="benchmark", help="table of item_id and text")
+    searching.add_argument("--hits", type=int, default=HITS, help="documents per query")
+    return parser
+
+
+def _apply(spark: SparkSession, options: Namespace) -> None:
     operator, *tables = OPERATORS[options.name]
+    if options.rules:
+        operator = partial(operator, rules=read_rules(spark, options.rules))
     write_dataset(operator(*map(partial(read_table, spark, options.data), tables)), options.output)
 
 
+def _index(spark: SparkSession, options: Namespace) -> None:
+    index = build_index(read_table(spark, options.data, "documents"))
+    if options.log:
+        index = with_pairs(index, read_table(spark, options.data, options.log))
+    index.write(options.output)
+
+
+def _search_index(spark: SparkSession, options: Namespace) -> None:
+    index = LexicalIndex.read(spark, options.index)
+    queries = read_table(spark, options.data, options.queries)
+    write_dataset(search(index, queries, options.hits), options.output)
+
+
 if __name__ == "__main__":
     main()

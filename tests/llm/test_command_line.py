@@ -1,12 +1,38 @@
 """Every operator can be run by name on a data folder."""
 
+from shutil import copy
+
 import pyarrow.parquet as pq
 import pytest
 
 from quotewright.llm.__main__ import OPERATORS, main
+from quotewright.llm.lexical_search_sql import BEST_DOCUMENTS
+from tests.comparison import assert_matches_sql
 
 
 @pytest.mark.parametrize("name", OPERATORS)
 def test_an_operator_writes_its_result(spark, small_dir, tmp_path, name):
     main([name, "--data", small_dir, "--output", str(tmp_path / "out")], spark)
     assert pq.read_table(tmp_path / "out").num_rows > 0
+
+
+@pytest.mark.parametrize("log", [[], ["--log", "past"]], ids=["no log", "partial log"])
+def test_a_stored_index_answers_unseen_queries_without_the_texts(spark, small_dir, tmp_path, log):
+    corpus, asked, index, hits = (tmp_path / name for name in ("corpus", "asked", "index", "hits"))
+    for folder, table in ((corpus, "documents"), (asked, "benchmark")):
+        folder.mkdir()
+        copy(f"{small_dir}/{table}.parquet", folder)
+    queries = pq.read_table(asked / "benchmark.parquet")
+    pq.write_table(queries[: len(queries) // 2], corpus / "past.parquet")
+    main(["index", "-d", str(corpus), "-o", str(index), *log], spark)
+    main(["search-index", "-d", str(asked), "-o", str(hits), "--index", str(index)], spark)
+    assert assert_matches_sql(spark.read.parquet(str(hits)), BEST_DOCUMENTS, small_dir) > 0
+
+
+def test_rules_can_come_from_a_file(spark, small_dir, tmp_path):
+    rules, output = tmp_path / "rules.csv", tmp_path / "out"
+    rules.write_text("name,count,most\nlong,n_words,100\n")
+    main(["apply-rules", "-d", small_dir, "-o", str(output), "--rules", str(rules)], spark)
+    verdicts = pq.read_table(output).to_pylist()
+    outcomes = {(row["n_words"] > 100, "long" in row["failed_rules"]) for row in verdicts}
+    assert outcomes == {(True, True), (False, False)}
