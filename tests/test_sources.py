@@ -25,6 +25,7 @@ from quotewright.jobs import (
 from quotewright.operators import merges
 from quotewright.plans import (
     bom_explosion,
+    bom_graph,
     bom_sql,
     facts,
     history,
@@ -299,6 +300,18 @@ def test_a_bom_is_asked_for_level_by_level_and_a_loop_only_once(spark, statement
     assert asked == [["LOOP", "LOOSE", "TOP"], ["SUB"], ["BOLT"]]
 
 
+def test_a_snapshot_gives_a_bom_from_the_files_of_its_assemblies(at_scale, data_dir, tmp_path):
+    positions = Erp.from_folder(at_scale, data_dir).stored("inboms")
+    files = make_erp(at_scale).with_tables(inboms=positions)
+    snapshot.load_snapshot(files, str(tmp_path))
+    copy = snapshot.open_snapshot(at_scale, str(tmp_path))
+    assemblies = files.bom.select("parent", "parent_rev").toDF(*bom_graph.ITEM).dropna()
+    root = scratch.materialize(assemblies.sort(*bom_graph.ITEM).limit(1))
+    assert len(copy.for_parts(root).bom.inputFiles()) < len(copy.bom.inputFiles())
+    found, expected = (rows_of(bom_graph.rows_below(erp, root)) for erp in (copy, files))
+    assert found == expected != []
+
+
 def test_a_few_parts_leave_most_files_of_every_table_of_a_snapshot_unread(
     spark, data_dir, tmp_path, monkeypatch
 ):
