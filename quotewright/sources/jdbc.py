@@ -4,8 +4,8 @@ The connection comes from the session's configuration and never from code. Every
 ``spark.quotewright.jdbc.<option>`` is passed to Spark's JDBC source as ``<option>``: ``url``,
 ``user``, ``password`` and so on. A setting ``spark.quotewright.jdbc.<table>.<option>`` applies to
 that table only. That is the place for ``dbtable`` if the table has another name, and for
-``numPartitions``. A table is read in that many ranges of its first key, unless ``partitionColumn``
-or ``partitionExpression`` divides it otherwise.
+``numPartitions``. A table is read in that many ranges of its first key, which the database's own
+counts make even, unless ``partitionColumn`` or ``partitionExpression`` divides it otherwise.
 
 Set ``ignoresCase`` to ``true`` if the database compares part numbers without case and trailing
 spaces, as SQL Server does by default. Parts are then looked up on the bare column, which an index
@@ -16,12 +16,10 @@ list of parts would return, and a list with over ``rowsPerStatement`` of them is
 of job or order numbers, by as many tasks. Set that option to 0 to do without the count.
 """
 
-import re
 from collections.abc import Iterable, Iterator, Sequence
 from datetime import datetime, timedelta
 from itertools import batched, pairwise
 from math import ceil
-from string import ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,6 +27,7 @@ from pyspark.sql.types import DateType, StructField
 
 from quotewright.errors import ConfigurationError, InputError
 from quotewright.sources.files import child
+from quotewright.sources.key_ranges import KeyCounter
 from quotewright.sources.schemas import (
     DATE_COLUMNS,
     DEPENDENT_TABLES,
@@ -58,6 +57,8 @@ _DEFAULT_OPTIONS = {
 # option names an integer expression in the database's own SQL, with {n} for the number of
 # partitions, that assigns each row to one of 0 .. n-1: for example ABS(CHECKSUM(fjobno) % {n}).
 _PARTITION_EXPRESSION = "partitionExpression"
+# Spark's own way to divide a read. It names a column that statements which count do not return.
+_RANGE_OPTIONS = {"partitionColumn", "lowerBound", "upperBound"}
 
 
 def is_configured(spark: SparkSession) -> bool:
@@ -138,24 +139,25 @@ class _Selection:
         part = PART_COLUMNS[owner.table]
         if not limit or owner.key == part:
             return {}
-        key, where = owner.text(owner.key), " AND ".join(self.recent) or "1 = 1"
+        recent = " AND ".join(self.recent) or "1 = 1"
         per_part = f"""(
-            SELECT {owner.text(part)} AS {owner.quoted(part)},
-                COUNT(*) AS row_total, MIN({key}) AS low, MAX({key}) AS high
-            FROM {owner.aliased} WHERE {where} GROUP BY {owner.text(part)}
+            SELECT {owner.text(part)} AS {owner.quoted(part)}, COUNT(*) AS row_total
+            FROM {owner.aliased} WHERE {recent} GROUP BY {owner.text(part)}
         ) {owner.alias}"""
         large = (
             owner.spark.read.jdbc(
-                owner.url, per_part, predicates=list(lists), properties=owner.options
+                owner.url, per_part, predicates=list(lists), properties=owner.undivided
             )
-            .toDF("part", "size", "low", "high")
+            .toDF("part", "size")
             .groupBy(F.spark_partition_id())
-            .agg(F.sum("size").alias("size"), F.min("low"), F.max("high"))
+            .agg(F.sum("size").alias("size"))
             .where(F.col("size") > limit)
         )
         return {
-            number: source.key_ranges(low, high, ceil(size / limit))
-            for number, size, low, high in large.collect()
+            number: source.key_ranges(
+                owner.key_bounds(ceil(size / limit), f"{lists[number]} AND {recent}")
+            )
+            for number, size in large.collect()
         }
 
 
@@ -175,6 +177,7 @@ class _Table:
         self.aliased = f"(SELECT * FROM {name}) {self.alias}"
         self.dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
         self.whole = spark.read.jdbc(self.url, name, properties=self.options)
+        self.undivided = {key: self.options[key] for key in self.options.keys() - _RANGE_OPTIONS}
 
     def read(self, predicates: list[str]) -> DataFrame:
         """The rows that meet a predicate, with one task for each; all rows without any."""
@@ -214,15 +217,21 @@ class _Table:
             return []
         if self.expression:
             return _cut_at(f"({self.expression.format(n=count)})", range(1, count))
-        key = self.text(self.key)
-        extremes = f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {self.aliased}) extremes"
-        low, high = self.spark.read.jdbc(self.url, extremes, properties=self.options).first()
-        return self.key_ranges(low, high, count)
+        return self.key_ranges(self.key_bounds(count))
+
+    def key_bounds(self, count: int, condition: str = "1 = 1") -> list[str]:
+        """Where to cut the first key so that the rows that meet a condition form even ranges."""
+
+        def read(statement: str) -> DataFrame:
+            return self.spark.read.jdbc(self.url, statement, properties=self.undivided)
 
-    def key_ranges(self, low: str | None, high: str | None, count: int) -> list[str]:
-        """Up to ``count`` ranges of the first key, which divide the span between two keys."""
-        bounds = map(self.dialect.compileValue, _steps_between(low, high, count))
-        return _cut_at(self.text(self.key), list(bounds))
+        literal, key = self.dialect.compileValue, self.text(self.key)
+        return KeyCounter(self.spark, read, literal, self.aliased, key, condition).bounds(count)
+
+    def key_ranges(self, bounds: Sequence[str]) -> list[str]:
+        """The ranges of the first key that the bounds divide; none if there are no bounds."""
+        literals = list(map(self.dialect.compileValue, bounds))
+        return _cut_at(self.text(self.key), literals) if literals else []
 
     def _field(self, column: str) -> StructField:
         for field in self.whole.schema:
@@ -240,16 +249,6 @@ def _cut_at(value: str, bounds: Sequence[str | int]) -> list[str]:
     ]
 
 
-def _steps_between(least: str | None, greatest: str | None, count: int) -> list[str]:
-    """Even steps between two keys if those are numbers, or else letters."""
-    low, high = (re.match(r"(\D*)(\d+)", str(extreme)) for extreme in (least, greatest))
-    if not (low and high and low[1] == high[1]):
-        return sorted({ascii_uppercase[26 * step // count] for step in range(1, count)})
-    first, last, width = int(low[2]), int(high[2]), len(high[2])
-    numbers = (first + (last - first) * step // count for step in range(1, count))
-    return sorted({f"{low[1]}{number:0{width}d}" for number in numbers})
-
-
 def _options(spark: SparkSession, table: str) -> dict[str, str]:
     shared, own = {}, {}
     for key, value in spark.conf.getAll.items():

@@ -1,7 +1,7 @@
 """Opening and checking tables, output formats, and working storage."""
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -267,6 +267,46 @@ def test_a_dominant_part_is_fetched_whole_by_many_tasks(spark, monkeypatch):
         assert len(fetches[table]) == 7 and max(fetches[table]) <= (12,)
 
 
+UNEVEN_KEYS = {
+    "strays": ["", "0", *(f"J{n:07d}" for n in range(5000, 5394)), "J9999999", "o'x", "é", None],
+    "series": [f"{year}-{n:05d}" for year, size in ((17, 20), (24, 380)) for n in range(size)],
+    "names": [f"{'kv' if n % 3 else 'KV'}-{n * n:x}/{'aB'[n % 2]}" for n in range(400)],
+}
+
+
+@pytest.mark.parametrize("strength", ["", ";territory=en;collation=TERRITORY_BASED:SECONDARY"])
+@pytest.mark.parametrize("name", UNEVEN_KEYS)
+def test_uneven_keys_are_read_once_each_in_even_ranges_under_any_collation(spark, name, strength):
+    keys = UNEVEN_KEYS[name]
+    costs = Shop().job("A", 1).erp(spark).stored("jopact")
+    shop = Erp.from_frames(spark, jopact=costs.withColumn("fjobno", F.explode(F.lit(keys))))
+    erp = database_of(spark, shop, f"{name}{len(strength)}{strength}", ["jopact"])
+    read = rows_of(erp.stored("jopact").select(F.spark_partition_id(), "fjobno"))
+    assert Counter(key for _, key in read) == Counter(keys)
+    sizes = Counter(task for task, _ in read).values()
+    assert len(sizes) == 8 and max(sizes) <= 1.25 * len(keys) / 8
+
+
+@pytest.mark.parametrize("revisions", [0, 3])
+def test_a_table_without_two_different_keys_is_read_by_one_task(spark, revisions):
+    items = Shop().item("ONLY").erp(spark).stored("inmast")
+    copies = items.withColumn("frev", F.explode(F.slice(F.lit(["A", "B", "C"]), 1, revisions)))
+    erp = database_of(spark, Erp.from_frames(spark, inmast=copies), f"few{revisions}", ["inmast"])
+    assert rows_of(erp.stored("inmast").select(F.spark_partition_id())) == [(0,)] * revisions
+
+
+def test_a_stray_job_number_does_not_crowd_a_dominant_part_into_one_range(spark, statements):
+    numbers = F.explode(F.lit([*(f"{n:08d}" for n in range(59)), "99999999"]))
+    jobs = Shop().job("HOT", 1).erp(spark).stored("jomast").withColumn("fjobno", numbers)
+    options = {"partitionColumn": "fquantity", "lowerBound": "0", "upperBound": "99"}
+    shop = Erp.from_frames(spark, jomast=jobs)
+    erp = database_of(spark, shop, "stray", ["jomast"], rowsPerStatement="20", **options)
+    selected = erp.for_parts(requests.named_parts(erp.spark, ["HOT"])).stored("jomast")
+    assert rows_of(selected) == rows_of(jobs)
+    fetched = jdbc._Table(erp.spark, "jomast").read(list(statements["jomast"]))
+    assert rows_of(fetched.groupBy(F.spark_partition_id()).count(), "count") == [(20,)] * 3
+
+
 QUOTING_JOBS = {
     "classes": (matching.classify_rfq_lines, matching_sql.LINE_CLASSES),
     "last prices": (quoting.last_prices, quoting_sql.LAST_PRICES),
