@@ -6,19 +6,22 @@ multiply the work, as they would in a recursive query that lists paths.
 """
 
 from collections.abc import Callable
+from math import inf
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotewright.functions.columns import exprs
-from quotewright.operators.joins import exclude, splittable_match, union_all
+from quotewright.operators.joins import exclude, lookup, restrict, splittable_match, union_all
 from quotewright.operators.longest_paths import USUAL_DEPTH, heights
 from quotewright.sources.files import child
 from quotewright.sources.scratch import materialize, materialize_measured, scratch_path
 
 # Levels taken between two writes. They share one shuffle or broadcast of the edges.
 LEVELS_PER_WRITE = 5
+# Values climb this many edges all at once, and from there on by turns. It affects only the speed.
+SHALLOW_LEVELS = 2 * LEVELS_PER_WRITE
 
 Merge = Callable[[Column], Column]
 GoOn = Callable[[DataFrame, DataFrame, int], DataFrame]
@@ -37,14 +40,16 @@ def unfold(
     step: Callable[[DataFrame], DataFrame],
     *,
     until_stable: bool = False,
+    up_to: float = inf,
     go_on: GoOn | None = None,
 ) -> tuple[DataFrame, int]:
     """Apply ``step`` to ``start``, then to its result, and so on until a level is empty.
 
     Returns the rows of all levels, numbered from 0 in ``level``, and the last number. Every few
     levels are written to a working table, and the walk goes on from there. With ``until_stable`` it
-    also ends once a level is as large as the one before. After a write, ``go_on`` gets the last
-    level, all levels and the last number, and returns the rows to go on from.
+    also ends once a level is as large as the one before, and in any case with the write of level
+    ``up_to``. After a write, ``go_on`` gets the last level, all levels and the last number, and
+    returns the rows to go on from.
     """
     spark = start.sparkSession
     folder = scratch_path(spark, "levels")
@@ -60,7 +65,8 @@ def unfold(
             before=F.expr(f"count_if(level = {last - 1})"),
         )
         levels = spark.read.schema(newest.schema).parquet(folder, recursiveFileLookup=True)
-        if sizes["last"] == 0 or (until_stable and sizes["last"] == sizes["before"]):
+        is_stable = until_stable and sizes["last"] == sizes["before"]
+        if sizes["last"] == 0 or is_stable or last >= up_to:
             return levels, last
         frontier, pending = newest.where(f"level = {last}").drop("level"), {}
         if go_on:
@@ -86,18 +92,28 @@ def fold_upwards(edges: DataFrame, nodes: DataFrame, **values: tuple[str, Merge]
     longest path. It is null, and the values mean nothing, if the node can reach a cycle.
 
     Level k holds the nodes that start a path of k edges. That set only shrinks, and once it stops
-    shrinking, those left start endless paths. So the length of a cycle does not matter.
+    shrinking, those left start endless paths. So the length of a cycle does not matter. Nodes that
+    are still undecided after ``SHALLOW_LEVELS`` are settled in the order of their height, once
+    each, so that thousands of assemblies above one deep chain are not written again for each link.
     """
     edges = _without_null_ends(edges)
-
-    def climb(below: DataFrame) -> DataFrame:
-        moved = edges.join(below, splittable_match(["target"], ["node"]))
-        return _merged(moved, ["source AS node"], values)
-
-    levels, last = unfold(nodes, climb, until_stable=True)
-    return levels.groupBy("node").agg(
-        F.expr(f"nullif(max(level), {last}) AS height"),
-        *(merge(F.col(name)).alias(name) for name, (_, merge) in values.items()),
+    levels, last = unfold(
+        nodes, lambda below: _step_up(below, edges, values), until_stable=True, up_to=SHALLOW_LEVELS
+    )
+    tall = levels.where(f"level = {last}").drop("level")
+    before, left = levels.selectExpr(*(f"count_if(level = {n})" for n in (last - 1, last))).first()
+    if 0 < left < before:
+        rest = _climb_by_height(restrict(edges, tall.selectExpr("node AS target")), tall, values)
+    else:
+        rest = tall.selectExpr("*", "int(NULL) AS height")
+    return (
+        levels.where(f"level < {last}")
+        .unionByName(rest.selectExpr("node", *values, f"height + {last} AS level"))
+        .groupBy("node")
+        .agg(
+            F.expr("if(any(level IS NULL), NULL, max(level)) AS height"),
+            *(merge(F.col(name)).alias(name) for name, (_, merge) in values.items()),
+        )
     )
 
 
@@ -166,6 +182,58 @@ def _without_null_ends(edges: DataFrame) -> DataFrame:
     return edges.where("source IS NOT NULL AND target IS NOT NULL")
 
 
+def _climb_by_height(
+    edges: DataFrame, nodes: DataFrame, values: dict[str, tuple[str, Merge]]
+) -> DataFrame:
+    """Each ``node``'s own values and all that arrive from below, unmerged, with its ``height``.
+
+    A node has heard from all its components once the lower heights have had their turn. Edges and
+    arrivals are filed by turn, so each is written once and no turn reads those of another.
+    """
+    edges = materialize(edges)
+    measured = heights(edges, nodes)
+    own = nodes.join(measured, "node")
+    finite = measured.where("height IS NOT NULL")
+    for end, name in (("source", "height"), ("target", "turn")):
+        edges = lookup(edges, finite.toDF(end, name), [end], "inner")
+    moves, arrivals = _Filed(edges, "turn"), _Filed(own.where("height IS NOT NULL"), "height")
+    in_place = {name: (name, merge) for name, (_, merge) in values.items()}
+    for turn in range(finite.selectExpr("coalesce(max(height), 0)").first()[0]):
+        settled = _merged(arrivals.under(turn), ["node"], in_place)
+        arrivals.add(_step_up(settled, moves.under(turn), values, "height"))
+    return arrivals.whole().unionByName(own.where("height IS NULL"))
+
+
+class _Filed:
+    """A working table with a folder for each value of one column, which can be read alone."""
+
+    def __init__(self, rows: DataFrame, column: str):
+        self.spark, self.schema, self.column = rows.sparkSession, rows.schema, column
+        self.folder = scratch_path(self.spark, column)
+        self.add(rows)
+
+    def add(self, rows: DataFrame) -> None:
+        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        balanced = typed.hint("rebalance", self.column)
+        balanced.write.parquet(self.folder, mode="append", partitionBy=self.column)
+
+    def under(self, value: int) -> DataFrame:
+        return self._read(child(self.folder, f"{self.column}={value}")).drop(self.column)
+
+    def whole(self) -> DataFrame:
+        return self._read(self.folder)
+
+    def _read(self, folder: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(folder)
+
+
+def _step_up(
+    below: DataFrame, edges: DataFrame, values: dict[str, tuple[str, Merge]], *carried: str
+) -> DataFrame:
+    moved = edges.join(below, splittable_match(["target"], ["node"]))
+    return _merged(moved, ["source AS node", *carried], values)
+
+
 def _step_down(
     above: DataFrame, edges: DataFrame, values: dict[str, tuple[str, Merge]]
 ) -> DataFrame:

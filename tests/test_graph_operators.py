@@ -5,12 +5,14 @@ from collections import defaultdict
 from functools import cache
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from quotewright.operators import paths
 from quotewright.operators.components import connected_components, cyclic_components
 from quotewright.operators.longest_paths import heights
+from quotewright.sources import scratch
 from quotewright.sources.scratch import materialize
 from tests.brute_force import reachable
 from tests.comparison import rows_of, working_tables
@@ -93,6 +95,49 @@ def test_a_hub_above_a_cycle_or_a_chain_makes_no_table_larger_than_the_graph(spa
     assert max(table.count() for table in written[:3]) <= edges.count() + nodes.count()
 
 
+def folded(spark, edges):
+    """For each node its height, the paths that it starts and the heaviest; None above a loop."""
+    table = graph(spark, edges)
+    nodes = paths.nodes_of(table).selectExpr("node", "1L AS routes", "node % 7 AS weight")
+    found = paths.fold_upwards(
+        table, nodes, routes=("routes", F.sum), weight=("weight + source % 7", F.max)
+    )
+    return {node: None if rest[0] is None else tuple(rest) for node, *rest in found.collect()}
+
+
+def test_values_climb_tall_tangles_as_in_a_recursion(at_scale):
+    draw = random.Random(6)
+    edges = {(n, n + 1) for n in range(16)} | {(30, 0), (30, 15), (31, 3), (31, 40), *ring(40, 3)}
+    edges |= {(start, start + draw.randint(2, 5)) for start in draw.choices(range(15), k=20)}
+    children, tallness = children_of(edges), heights_by_recursion(edges)
+
+    @cache
+    def expected(node):
+        if tallness[node] is None:
+            return None
+        _, routes, weights = zip((0, 1, 0), *map(expected, children[node]))
+        return tallness[node], sum(routes), node % 7 + max(weights)
+
+    assert folded(at_scale, edges) == {node: expected(node) for node in tallness}
+
+
+@pytest.mark.parametrize("length", [paths.SHALLOW_LEVELS + more for more in (-1, 0, 1)])
+def test_a_chain_beside_a_loop_is_folded_whole_at_the_border_of_the_shallow_levels(spark, length):
+    found = folded(spark, [*((n, n + 1) for n in range(length)), (50, 50)])
+    assert found[0] == (length, length + 1, sum(n % 7 for n in range(length + 1)))
+    assert found[50] is None and len(found) == length + 2
+
+
+def test_a_hub_is_not_written_again_for_each_link_of_a_chain_below(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "_application_folder", lambda _: str(tmp_path))
+    parents, length = range(1000, 6000), 30
+    found = folded(spark, [*((top, 0) for top in parents), *((n, n + 1) for n in range(length))])
+    assert {found[top][:2] for top in parents} == {(length + 1, length + 2)}
+    files = map(pq.read_metadata, tmp_path.rglob("*.parquet"))
+    written = sum(file.num_rows for file in files if "routes" in file.schema.names)
+    assert written <= (paths.SHALLOW_LEVELS + 3) * len(found)
+
+
 def test_shared_branches_are_counted_without_listing_their_paths(spark):
     width, depth = 10, 9
     layers = [[0], *(range(1 + level * width, 1 + (level + 1) * width) for level in range(depth))]
