@@ -27,6 +27,9 @@ from quotewright.sources.scratch import materialize, materialize_counted
 
 # A task takes about this many query terms, or pairs of them, against one shard.
 BLOCK_TERMS = 10_000
+# Up to this many distinct query terms are named in the scans of the index, which then skip the row
+# groups and pages of all others. A join picks the same lists for any number of terms.
+NAMED_TERMS = 256
 
 # A query's terms are ordered by weight, and each is paired with the next few. Terms in more than
 # about a seventh of the documents peak together anyway. Both numbers affect only the speed.
@@ -81,9 +84,10 @@ class LexicalIndex:
     """The ``postings`` that a ``term`` shares with a ``partner``, and their joint ``peak``."""
 
     def write(self, folder: str) -> None:
-        """Keep the index for later searches."""
+        """Keep the index for later searches, sorted so that the lists of a term lie together."""
         for name, table in vars(self).items():
-            write_dataset(table, child(folder, name))
+            order = ["term", "shard"] if "term" in table.columns else []
+            write_dataset(table, child(folder, name), order=order)
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "LexicalIndex":
@@ -129,7 +133,7 @@ def build_index(
 
 def with_pairs(index: LexicalIndex, query_log: DataFrame) -> LexicalIndex:
     """The index with lists for the pairs of terms that queries like those in the log look for."""
-    terms = weighted_terms(index, query_log)
+    needed, terms = narrowed_to(index, query_log)
     pairs, count = materialize_counted(term_pairs(terms).drop("item_id").distinct())
     wanted = (
         pairs.withColumn("block", F.pmod(F.xxhash64("term", "partner"), block_count(count)))
@@ -138,13 +142,16 @@ def with_pairs(index: LexicalIndex, query_log: DataFrame) -> LexicalIndex:
         .agg(F.collect_list("partner").alias("partners"))
         .join(terms.select("term", "weight").distinct(), "term")
     )
-    lists = lookup(index.lists, materialize(wanted), ["term"], "inner")
+    lists = lookup(needed.lists, materialize(wanted), ["term"], "inner")
     found = lists.groupBy("shard", "block").applyInArrow(_intersections, _PAIR_ROWS)
     return replace(index, pairs=materialize(found))
 
 
-def weighted_terms(index: LexicalIndex, queries: DataFrame) -> DataFrame:
-    """Each ``item_id``'s distinct ``term``s that can add to a score, with their ``weight``."""
+def narrowed_to(index: LexicalIndex, queries: DataFrame) -> tuple[LexicalIndex, DataFrame]:
+    """A part of the index that has all that the queries need, and their terms.
+
+    Those are each ``item_id``'s distinct ``term``s that can add to a score, with their ``weight``.
+    """
     documents = index.shards.agg(F.sum("size")).first()[0] or 0
     folded = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
     asked = materialize(
@@ -153,12 +160,16 @@ def weighted_terms(index: LexicalIndex, queries: DataFrame) -> DataFrame:
             F.explode(F.regexp_extract_all(folded, F.lit(_TERM), 0)).alias("term"),
         ).distinct()
     )
+    distinct, count = materialize_counted(asked.select("term").distinct())
+    if count <= NAMED_TERMS:
+        is_asked = F.col("term").isin([term for (term,) in distinct.collect()])
+        index = replace(index, lists=index.lists.where(is_asked), pairs=index.pairs.where(is_asked))
     weights = (
-        restrict(index.lists, materialize(asked.select("term").distinct()))
+        restrict(index.lists, distinct)
         .groupBy("term")
         .agg(F.expr(f"floor(1000 * ln({2 * documents + 2}D / (2 * sum(size) + 1))) AS weight"))
     )
-    return materialize(lookup(asked, weights.where("weight > 0"), ["term"], "inner"))
+    return index, materialize(lookup(asked, weights.where("weight > 0"), ["term"], "inner"))
 
 
 def term_pairs(terms: DataFrame) -> DataFrame:

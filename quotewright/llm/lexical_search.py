@@ -6,13 +6,15 @@ index knows the joint peak of two terms, that takes the place of their sum.
 
 Queries are dealt into blocks and joined with the lists that they need, so neither side passes
 through the driver. A task searches one shard for one block, and only its best hits are merged.
+A few shards are searched ahead of the others. Their k-th best score for a query is the bar at which
+all others start, so these skip more and return only what can still reach the top k.
 """
 
 from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotewright.llm.corpus import read_table
@@ -20,8 +22,8 @@ from quotewright.llm.lexical_index import (
     LexicalIndex,
     block_count,
     build_index,
+    narrowed_to,
     term_pairs,
-    weighted_terms,
     with_pairs,
 )
 from quotewright.llm.postings import POSTING, ShardLists, max_score, places_in, prefix_bounds
@@ -30,6 +32,9 @@ from quotewright.operators.ranking import top_per_group
 from quotewright.sources.scratch import materialize
 
 HITS = 10
+# One shard in this many is searched ahead. The others then return about that many times k hits for
+# a query, however large the index is. It affects only the speed.
+SHARDS_PER_SCOUT = 12
 
 # The best few documents of each pair are scored first, to set the bar early.
 _SEEDS_PER_PAIR = 2
@@ -47,11 +52,11 @@ def search(index: LexicalIndex, queries: DataFrame, hits: int = HITS) -> DataFra
     """
     if hits < 1:
         raise ValueError(f"hits must be at least 1, got {hits}")
-    terms = weighted_terms(index, queries)
+    index, terms = narrowed_to(index, queries)
     blocks = block_count(terms.count())
+    block = F.pmod(F.xxhash64("item_id"), blocks).alias("block")
 
     def askers(wishes: DataFrame, *wanted: str) -> DataFrame:
-        block = F.pmod(F.xxhash64("item_id"), blocks).alias("block")
         items = F.collect_list(F.struct("item_id"))["item_id"].alias("items")
         return materialize(wishes.groupBy(block, *wanted).agg(items))
 
@@ -62,17 +67,32 @@ def search(index: LexicalIndex, queries: DataFrame, hits: int = HITS) -> DataFra
     lists = singles.withColumn("peak", F.expr("peak * weight")).unionByName(
         pairs.withColumn("postings", seeds), allowMissingColumns=True
     )
-    shards = index.shards.withColumn("block", F.expr(f"explode(sequence(0L, {blocks - 1}L))"))
-    found = (
-        lists.groupBy("shard", "block")
-        .cogroup(materialize(shards).groupBy("shard", "block"))
-        .applyInArrow(
-            lambda rows, shard: _search_shard(rows, shard, hits),
-            "item_id long, doc_id long, score long",
+    each_block = F.expr(f"explode(sequence(0L, {blocks - 1}L))")
+    tasks = materialize(index.shards.withColumn("block", each_block))
+
+    def hits_in(chosen: Column, barred: DataFrame) -> DataFrame:
+        return (
+            lists.where(chosen)
+            .groupBy("shard", "block")
+            .cogroup(barred.where(chosen).groupBy("shard", "block"))
+            .applyInArrow(
+                lambda rows, shard: _search_shard(rows, shard, hits),
+                "item_id long, doc_id long, score long",
+            )
         )
+
+    def best(found: DataFrame) -> DataFrame:
+        return top_per_group(found, ["item_id"], [F.desc("score"), "doc_id"], hits, "rank")
+
+    is_scout = F.pmod(F.xxhash64("shard"), SHARDS_PER_SCOUT) == 0
+    scouted = materialize(best(hits_in(is_scout, tasks)))
+    bars = (
+        scouted.where(F.col("rank") == hits)
+        .groupBy(block)
+        .agg(F.collect_list(F.struct("item_id", "score")).alias("bars"))
     )
-    best = top_per_group(found, ["item_id"], [F.desc("score"), "doc_id"], hits, "rank")
-    return best.select("item_id", "rank", "doc_id", "score")
+    others = hits_in(~is_scout, lookup(tasks, bars, ["block"]))
+    return best(others.union(scouted.drop("rank"))).select("item_id", "rank", "doc_id", "score")
 
 
 def rank_documents(docs: DataFrame, queries: DataFrame, hits: int = HITS) -> DataFrame:
@@ -87,7 +107,7 @@ def lexical_search_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _search_shard(rows: pa.Table, shard: pa.Table, hits: int) -> pa.Table:
-    """The best hits in a shard for each of the ``items`` that ask for its lists."""
+    """The best hits in a shard for the ``items`` that ask for its lists, from any ``bars`` up."""
     if not len(rows):
         return _HIT.empty_table()
     singles, pairs = rows.filter(rows["partner"].is_null()), rows.filter(rows["partner"].is_valid())
@@ -96,12 +116,14 @@ def _search_shard(rows: pa.Table, shard: pa.Table, hits: int) -> pa.Table:
     ends = [[numbers[term] for term in pairs[end].to_numpy()] for end in ("term", "partner")]
     joint = list(zip(zip(*ends), pairs["peak"].to_numpy().tolist()))
     heads, pairs_of = pairs["postings"].to_numpy(), _rows_by_item(pairs)
+    known = shard["bars"][0].as_py() if "bars" in shard.column_names else None
+    bars = {bar["item_id"]: bar["score"] for bar in known or ()}
     items, results = [], []
     for item, terms in _rows_by_item(singles).items():
         terms.sort(key=peaks.__getitem__)
         bounds = prefix_bounds(terms, peaks, dict(joint[row] for row in pairs_of[item]))
         seeds = np.unique(places_in(b"".join(heads[row] for row in pairs_of[item])))
-        results.append(max_score(lists, terms, bounds, seeds, hits))
+        results.append(max_score(lists, terms, bounds, seeds, hits, bars.get(item, 1)))
         items += [item] * len(results[-1][0])
     places, scores = np.hstack(results)
     return pa.table([items, shard["doc_ids"][0].values.take(places), scores], schema=_HIT)

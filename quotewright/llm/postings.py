@@ -97,19 +97,27 @@ def prefix_bounds(terms: Sequence[int], peaks: Sequence[int], joint: JointPeaks)
 
 
 def max_score(
-    lists: ShardLists, terms: Sequence[int], bounds: Sequence[int], seeds: np.ndarray, count: int
+    lists: ShardLists,
+    terms: Sequence[int],
+    bounds: Sequence[int],
+    seeds: np.ndarray,
+    count: int,
+    bar: int = 1,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The places and scores of the ``count`` best documents, of equal ones the first in the shard.
 
     ``terms`` come weakest first, with their ``prefix_bounds``. The distinct ``seeds`` are documents
-    that are likely to do well, and set the first bar. Lists are read from the strongest down while
-    an unseen document could still reach the bar. The others are only probed, for those that can.
+    that are likely to do well, and may raise the ``bar``, below which no score counts. Lists are
+    read from the strongest down while an unseen document could still reach the bar. The others are
+    only probed, for those that can.
     """
+    if bounds[-1] < bar:
+        return np.arange(0), np.arange(0)
 
     def raised(bar: int, scores: np.ndarray) -> int:
         return max(bar, np.partition(scores, -count)[-count]) if len(scores) >= count else bar
 
-    bar = raised(1, lists.probe(np.array(terms)[:, None], seeds).sum(axis=0))
+    bar = raised(bar, lists.probe(np.array(terms)[:, None], seeds).sum(axis=0))
     scores, left = np.zeros(SHARD_DOCUMENTS, np.int64), len(terms)
     while bounds[left] >= bar:
         left -= 1
@@ -118,11 +126,11 @@ def max_score(
         bar = raised(bar, scores[places])
     places = np.flatnonzero(scores)
     scores = scores[places]
-    while left:
+    while left and len(places):
         in_reach = scores + bounds[left] >= bar
         left -= 1
         places = places[in_reach]
         scores = scores[in_reach] + lists.probe(terms[left], places)
         bar = raised(bar, scores)
-    best = np.lexsort((places, -scores))[:count]
+    best = np.lexsort((places, -scores))[: min(count, np.count_nonzero(scores >= bar))]
     return places[best], scores[best]

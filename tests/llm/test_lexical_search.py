@@ -7,9 +7,10 @@ from itertools import accumulate, combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from quotewright.llm import lexical_index
+from quotewright.llm import lexical_index, lexical_search
 from quotewright.llm.lexical_index import Bm25, LexicalIndex, build_index, with_pairs
 from quotewright.llm.lexical_search import lexical_search_query, rank_documents, search
 from quotewright.llm.lexical_search_sql import BEST_DOCUMENTS
@@ -21,7 +22,7 @@ from quotewright.llm.postings import (
     places_in,
     prefix_bounds,
 )
-from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows, first_plan
 from tests.llm.builders import Prose, documents, table, with_clashes
 
 QUERIES = pa.schema({"item_id": pa.int64(), "text": pa.string()})
@@ -93,7 +94,21 @@ def test_pair_bounds_hold_for_every_document_and_save_reading(seed, monkeypatch)
     assert lists_read[1] < lists_read[0] < len(terms)
 
 
-def test_many_shards_and_blocks_give_the_hits_of_scoring_all(at_scale, monkeypatch):
+@pytest.mark.parametrize("seed", range(4))
+def test_a_bar_keeps_what_ties_with_it_and_one_out_of_reach_reads_nothing(seed):
+    lists, impacts = random_shard(seed)
+    peaks, totals = impacts.max(axis=1).tolist(), sorted(impacts.sum(axis=0), reverse=True)
+    terms = sorted(range(len(impacts)), key=peaks.__getitem__)
+    bounds, seeds = prefix_bounds(terms, peaks, {}), np.arange(20)
+    for bar in (totals[40], totals[2], totals[2] + 1, totals[0] + 1, bounds[-1]):
+        _, scores = max_score(lists, terms, bounds, seeds, 5, bar)
+        assert scores.tolist() == [total for total in totals[:5] if total >= bar]
+    assert not len(max_score(None, terms, bounds, seeds, 5, bounds[-1] + 1)[0])
+
+
+@pytest.mark.parametrize("per_scout", [1, 3, 10**9])
+def test_many_shards_and_blocks_give_the_hits_of_scoring_all(at_scale, monkeypatch, per_scout):
+    monkeypatch.setattr(lexical_search, "SHARDS_PER_SCOUT", per_scout)
     monkeypatch.setattr(lexical_index, "BLOCK_TERMS", 200)
     prose = Prose(1)
     texts = skewed_texts(prose, 500, 80)
@@ -124,6 +139,18 @@ def test_a_written_index_answers_with_its_own_ranking(spark, tmp_path):
     assert_same_rows(found.collect(), by_scoring_all(docs, queries, k1=12, b=75))
 
 
+def test_a_few_terms_reach_the_scan_of_an_index_that_is_written_in_their_order(spark, tmp_path):
+    docs = list(enumerate([*skewed_texts(Prose(3), 90, 40), "flange gasket", "gasket"]))
+    queries = [(1, "Flange, gasket?")]
+    asked = table(spark, queries, QUERIES)
+    with_pairs(build_index(documents(spark, docs), shard_documents=20), asked).write(str(tmp_path))
+    stored = pq.read_table(sorted((tmp_path / "lists").glob("*.parquet")))["term"].to_pylist()
+    assert stored == sorted(stored)
+    found = search(LexicalIndex.read(spark, str(tmp_path)), asked)
+    assert "In(term, [" in first_plan(found)
+    assert_same_rows(found.collect(), by_scoring_all(docs, queries))
+
+
 @pytest.mark.parametrize(("docs", "queries"), [([], [(1, "a")]), ([(1, "a"), (2, None)], [])])
 def test_an_empty_table_gives_no_hits(spark, docs, queries):
     assert rank_documents(documents(spark, docs), table(spark, queries, QUERIES)).collect() == []
