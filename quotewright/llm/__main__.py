@@ -7,8 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotewright.llm.chat import format_conversations
-from quotewright.llm.chat_layouts import as_records, canonical_turns
+from quotewright.llm.chat import format_records
+from quotewright.llm.chat_layouts import as_records
 from quotewright.llm.conversation_repair import repair_conversations
 from quotewright.llm.corpus import read_table
 from quotewright.llm.embeddings import link_embeddings
@@ -41,10 +41,7 @@ OPERATORS: dict[str, tuple[Callable[..., DataFrame], *tuple[str, ...]]] = {
     "link-embeddings": (link_embeddings, "embeddings"),
     "search": (rank_documents, "documents", "benchmark"),
     "repair-chats": (repair_conversations, "conversations"),
-    "format-chats": (
-        lambda rows: format_conversations(canonical_turns(as_records(rows, F.col("turn")))),
-        "conversations",
-    ),
+    "format-chats": (lambda rows: format_records(as_records(rows, F.col("turn"))), "conversations"),
     "mix": (lambda docs: mix_sources(docs, balanced_weights(docs)), "documents"),
     "pack": (lambda docs: assemble_sequences(pack_pieces(token_pieces(docs))), "documents"),
 }

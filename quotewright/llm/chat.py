@@ -11,12 +11,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotewright.llm.chat_layouts import canonical_turns
+from quotewright.llm.corpus import id_list
 from quotewright.operators.sliced_window import over_groups, running_sum
 from quotewright.sources.scratch import materialize
 
 SEGMENT_POSITIONS = 256
+# A segment is crowded if its positions have more turns than this on average.
+TURNS_PER_POSITION = 4
 
-# Turns without a position fill the segments from this one on, behind all others.
+# Turns that no position places fill the segments from this one on, behind all others.
 _FIRST_LOOSE_SEGMENT = 2**63 - 2**48
 
 
@@ -82,13 +86,16 @@ def format_conversations(
     turns: DataFrame,
     template: ChatTemplate = ChatTemplate(),
     segment_positions: int = SEGMENT_POSITIONS,
+    records: DataFrame | None = None,
 ) -> DataFrame:
     """Write canonical turns out, by ``position`` and ``step``, with one row per ``conv_id``.
 
     A conversation continues in a further row for every ``segment_positions`` positions, so that an
     endless one fills no single task; its rows, joined by ``segment``, are its whole text. Each row
     has the ``formatted`` text and its ``loss_spans`` (``start`` from 0 and ``length``, in code
-    points), one for each turn of a learned role.
+    points), one for each turn of a learned role. If turns that share their positions would crowd a
+    row, their conversation takes a row for every ``segment_positions`` turns instead. Finding those
+    takes a pass over the turns, or over just the ids and positions of their ``records`` if given.
 
     Null roles and texts are empty, and long texts are written whole. Turns without a position come
     last, ``segment_positions`` of them to a row. Turns that tie are ordered by role and text, and
@@ -104,11 +111,12 @@ def format_conversations(
         role.alias("role"),
         text.alias("text"),
     )
-    in_order = Window.partitionBy("conv_id", "segment").orderBy("position", "step", "role", "text")
+    crowded = _crowded_ids(turns if records is None else records, segment_positions)
+    in_order = Window.partitionBy("conv_id", "segment").orderBy(*_turn_order())
     opening, separator, closing, *_ = map(F.lit, template.controls)
     body = template.escape(F.col("text"))
     turn = F.concat(opening, template.escape(F.col("role")), separator, body, closing)
-    placed = _spread_loose_turns(rows, segment_positions).withColumn(
+    placed = _spread_turns(rows, crowded, segment_positions).withColumn(
         "end", F.sum(F.length(turn)).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     )
     span = F.struct(
@@ -123,6 +131,15 @@ def format_conversations(
     )
 
 
+def format_records(
+    records: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    segment_positions: int = SEGMENT_POSITIONS,
+) -> DataFrame:
+    """``format_conversations`` for records of the standard layouts, which are parsed only once."""
+    return format_conversations(canonical_turns(records), template, segment_positions, records)
+
+
 def read_back(segments: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Tell from each formatted segment alone what is ``said`` and ``learned`` in it, for audits.
 
@@ -155,15 +172,31 @@ def join_segments(read: DataFrame) -> DataFrame:
     )
 
 
-def _spread_loose_turns(rows: DataFrame, per_segment: int) -> DataFrame:
-    """Deal each conversation's turns without a position into segments, in their order."""
-    loose = rows.where("position IS NULL")
+def _turn_order() -> list[Column | str]:
+    return [F.asc_nulls_last("position"), "step", "role", "text"]
+
+
+def _crowded_ids(rows: DataFrame, per_segment: int) -> DataFrame:
+    placed = rows.where("position IS NOT NULL")
+    segments = placed.groupBy(F.expr("conv_id AS crowded_id"), segment_of("position", per_segment))
+    too_full = segments.count().where(F.col("count") > per_segment * TURNS_PER_POSITION)
+    return id_list(too_full.select("crowded_id"))
+
+
+def _spread_turns(rows: DataFrame, crowded: DataFrame, per_segment: int) -> DataFrame:
+    """Deal turns without a position, and all of crowded conversations, into segments in order."""
+    columns, is_loose = rows.columns, F.isnull("position")
+    if not crowded.isEmpty():
+        marks = crowded.withColumn("mark", F.lit(True))
+        rows = rows.join(marks, F.expr("conv_id <=> crowded_id"), "left")
+        is_loose |= F.isnotnull("mark")
+    loose = rows.where(is_loose).select(*columns)
     if loose.isEmpty():
-        return rows
+        return rows.select(*columns)
     # The numbers let an endlessly repeated turn spread over many tasks.
     numbered = materialize(loose.withColumn("number", F.monotonically_increasing_id()))
-    ranked = over_groups(
-        numbered, ["conv_id"], ["step", "role", "text", "number"], rank=running_sum(F.lit(1))
-    )
-    spread = ranked.withColumn("segment", F.expr(f"segment + (rank - 1) div {per_segment}"))
-    return rows.where("position IS NOT NULL").union(spread.select(*rows.columns))
+    order = [*_turn_order(), "number"]
+    ranked = over_groups(numbered, ["conv_id"], order, rank=running_sum(F.lit(1)))
+    segment = F.expr(f"{_FIRST_LOOSE_SEGMENT} + (rank - 1) div {per_segment}")
+    spread = ranked.withColumn("segment", segment)
+    return rows.where(~is_loose).select(*columns).union(spread.select(*columns))

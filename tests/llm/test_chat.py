@@ -2,13 +2,20 @@
 
 import json
 import random
+from functools import partial
 
 import pyarrow as pa
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from quotewright.llm.chat import ChatTemplate, format_conversations, join_segments, read_back
+from quotewright.llm.chat import (
+    ChatTemplate,
+    format_conversations,
+    format_records,
+    join_segments,
+    read_back,
+)
 from quotewright.llm.chat_layouts import (
     Messages,
     Turn,
@@ -158,6 +165,21 @@ def test_countless_turns_without_a_position_fill_bounded_rows_in_order(at_scale)
     assert rows_of(join_segments(segments), "conv_id", "said") == [(1, said), (2, "user\nQ\n")]
 
 
+@pytest.mark.parametrize("by_records", [False, True])
+def test_countless_turns_at_one_position_fill_bounded_rows_in_order(at_scale, by_records):
+    tied = [("user", f"{number:03d}") for number in range(200)] + [("assistant", "again")] * 203
+    rows = [(None, 5, *turn) for turn in tied] + [(2, 5, "user", "Q")]
+    rows += [(None, -40, "user", "first"), (None, 900, "user", "late"), (None, None, "user", "end")]
+    given = as_records(table(at_scale, rows, ROWS), F.col("turn"))
+    write, source = (format_records, given) if by_records else (partial(formatted, at_scale), rows)
+    segments = read_back(write(source, ChatTemplate(), 10))
+    assert_built_in_only(segments)
+    assert rows_of(segments, "conv_id", "n_turns") == [(None, 6), *[(None, 10)] * 40, (2, 1)]
+    in_order = [("user", "first"), *sorted(tied), ("user", "late"), ("user", "end")]
+    said = "".join(f"{role}\n{text}\n" for role, text in in_order)
+    assert rows_of(join_segments(segments), "conv_id", "said") == [(None, said), (2, "user\nQ\n")]
+
+
 def test_no_turns_give_no_rows_and_an_ambiguous_marker_is_refused(spark):
     assert formatted(spark, []).collect() == []
     with pytest.raises(ValueError, match="cannot be escaped"):
