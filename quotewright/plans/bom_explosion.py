@@ -343,7 +343,9 @@ def _pass_demand_down(demands: DataFrame, nodes: DataFrame, edges: DataFrame) ->
 
     Each step holds the nodes that are still waiting. Those that are ``due`` move on to their
     components with what they need of them, and the others move on to themselves. That makes the
-    step an inner join, which can be split for a very wide kit too.
+    step an inner join, which can be split for a very wide kit too. Demand that is not due before
+    the next write is left where it was written and picked up later, so that the parts of such a kit
+    are not carried along a deep chain beside them.
     """
     per_parent = edges.groupBy("source", F.expr("target AS node")).agg(
         F.expr(f"sum({_PER_PARENT}) AS quantity")
@@ -369,11 +371,18 @@ def _pass_demand_down(demands: DataFrame, nodes: DataFrame, edges: DataFrame) ->
             .agg(*totals)
         )
 
+    def due_soon(waiting: DataFrame, turns: DataFrame, last: int) -> DataFrame:
+        turn, stride = tallest - last, paths.LEVELS_PER_WRITE
+        written = F.col("level").isin(list(range(stride, last, stride)))
+        left = turns.where(written & (F.col("height") < turn)).drop("level")
+        pending = waiting.unionByName(left.withColumn("turn", F.lit(turn)))
+        return pending.where(F.col("height") >= turn - stride)
+
     tallest = demands.selectExpr("coalesce(max(height), 0)").first()[0]
     start = demands.selectExpr(
         "node", "height", "on_hand", f"{tallest} AS turn", "direct", "direct AS gross"
     )
-    turns, _ = paths.unfold(start, take_turn)
+    turns, _ = paths.unfold(start, take_turn, go_on=due_soon)
     return turns.where("height = turn")
 
 

@@ -6,6 +6,7 @@ from quotewright import Erp
 from quotewright.jobs.bom_report import BOM_COST_ORDER, write_explosion
 from quotewright.plans import bom_explosion, bom_sql, bom_structure, lead_time
 from quotewright.plans.bom_graph import rows_below
+from quotewright.plans.requests import named_parts
 from tests import brute_force
 from tests.builders import Shop
 from tests.comparison import (
@@ -190,3 +191,25 @@ def test_net_requirements_equal_a_recursion_over_parents(spark, request, folder)
     expected = brute_force.net_requirements(folder)
     assert len(expected) > 20
     assert_same_rows(bom_explosion.net_requirements_query(spark, folder).collect(), expected)
+
+
+@pytest.mark.alone
+def test_demand_for_a_wide_kit_waits_beside_a_deep_chain_without_being_carried_along(spark):
+    stages, kit = [f"S{n:02d}" for n in range(23)], [f"K{n}" for n in range(400)]
+    shop = Shop().uses("TOP", "S00").uses("S00", "S15").item("S10", on_hand=2)
+    for stage, following in zip(stages, stages[1:]):
+        shop.uses(stage, following)
+    for stage in stages[::4]:
+        shop.uses(stage, "BOLT")
+    for part in kit:
+        shop.uses("TOP", part, 2)
+    lines = named_parts(spark, ["TOP", "BOLT"])
+    rfq = lines.selectExpr("*", "xxhash64(part_number) line_no", "'01' revision", "5 quantity")
+    with working_tables() as written:
+        planned = bom_explosion.net_requirements(shop.erp(spark).with_tables(rfq=rfq)).rows
+    expected = dict(zip(stages, [5] * 10 + [3] * 5 + [8] * 8, strict=True))
+    expected |= dict.fromkeys(kit, 10) | {"TOP": 5, "BOLT": 5 + 3 * 5 + 3 + 2 * 8}
+    assert rows_of(planned, "part_number", "net_qty") == sorted(expected.items())
+    assert rows_of(planned.where("direct_qty = 5"), "part_number") == [("BOLT",), ("TOP",)]
+    carried = sum(rows.count() for rows in written if "turn" in rows.columns)
+    assert len(kit) < carried < 12 * len(kit)
