@@ -3,10 +3,15 @@
 A ridge regression gives each word a factor on the cost: a gearbox is dearer than a washer, and
 titanium than steel. Numbers are grouped by magnitude, so that 82mm and 85mm teach the same. Terms
 are hashed to their features, so all of them count and none has to be listed.
+
+Most hashed features stay empty, and the solver keeps dozens of dense vectors as long as the model.
+So the model covers only the features in use; the others would have no effect on an estimate.
 """
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import HashingTF
+from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,18 +23,27 @@ from quotewright.operators.joins import union_all
 from quotewright.plans.requests import lines_with_part
 from quotewright.session import map_concurrently
 from quotewright.sources.erp import Erp
-from quotewright.sources.files import child
-from quotewright.sources.scratch import materialize_measured, scratch_path
+from quotewright.sources.files import child, exists
+from quotewright.sources.scratch import (
+    iterate,
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    scratch_path,
+)
 
 FOLDS = 3
 
 # Features per distinct term, so that few terms share one. Beyond the most, more of them do.
 _FEATURES_PER_TERM = 32
 _MOST_FEATURES = 2**22
+# Wider models are fitted one after another, so that only one solver's vectors are held at a time.
+_MOST_FEATURES_SIDE_BY_SIDE = 2**16
 # Every factor is pulled towards 1 as if by this many parts.
 _PRIOR_PARTS = 0.5
 
 _PIPELINE = "pipeline"
+_IN_USE = "features_in_use"
 _DESCRIBED = "trim(description) <> ''"
 
 
@@ -55,9 +69,13 @@ def new_parts(erp: Erp) -> DataFrame:
 
 def estimate(rows: DataFrame, folder: str) -> DataFrame:
     """Add ``estimated_cost`` to any rows with a ``description``, from the model in ``folder``."""
-    scored = PipelineModel.load(child(folder, _PIPELINE)).transform(
-        rows.withColumn("terms", _terms())
-    )
+    spark, in_use = rows.sparkSession, child(folder, _PIPELINE, _IN_USE)
+    vectorizer, ridge = PipelineModel.load(child(folder, _PIPELINE)).stages
+    hashed = vectorizer.transform(rows.withColumn("terms", _terms()))
+    # Earlier releases saved no such list, but a coefficient for every hashed feature.
+    if exists(spark, in_use):
+        hashed = _packed(hashed, spark.read.parquet(in_use))
+    scored = ridge.transform(hashed)
     return scored.select(*rows.columns, fitting.bounded_exp("prediction").alias("estimated_cost"))
 
 
@@ -83,7 +101,11 @@ def train(erp: Erp, folder: str) -> DataFrame:
     vectorizer = HashingTF(
         numFeatures=features, binary=True, inputCol="terms", outputCol="features"
     )
-    examples = vectorizer.transform(known)
+    hashed = vectorizer.transform(known).drop("terms")
+    in_use, width = materialize_counted(
+        hashed.select(F.explode(_hashed_features()).alias("feature")).distinct()
+    )
+    examples = materialize(_packed(hashed, in_use))
 
     def fit_without(fold: int | None) -> LinearRegressionModel:
         seen = examples.where(~F.col("fold").eqNullSafe(fold))
@@ -94,13 +116,18 @@ def train(erp: Erp, folder: str) -> DataFrame:
             weightCol="weight",
             tol=1e-4,
         )
-        return ridge.fit(fitting.with_prior(seen, features))
+        return ridge.fit(fitting.with_prior(seen, max(width, 1)))
 
-    *by_fold, complete = map_concurrently(spark, fit_without, [*range(FOLDS), None])
+    left_out = [*range(FOLDS), None]
+    if width <= _MOST_FEATURES_SIDE_BY_SIDE:
+        *by_fold, complete = map_concurrently(spark, fit_without, left_out)
+    else:
+        *by_fold, complete = map(fit_without, left_out)
     fitting.save_model(spark, PipelineModel([vectorizer, complete]), child(folder, _PIPELINE))
+    in_use.write.parquet(child(folder, _PIPELINE, _IN_USE))
     held_out, evaluation = materialize_measured(
         union_all(
-            model.transform(examples.where(F.col("fold") == fold)).drop("terms", "features")
+            model.transform(examples.where(F.col("fold") == fold)).drop("features")
             for fold, model in enumerate(by_fold)
         ),
         known_parts=F.expr("count(*)"),
@@ -121,6 +148,25 @@ def description_cost_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return train(Erp.from_folder(spark, data_dir), scratch_path(spark, "description-model"))
 
 
+def _hashed_features() -> Column:
+    return F.unwrap_udt("features")["indices"]
+
+
+def _packed(hashed: DataFrame, in_use: DataFrame) -> DataFrame:
+    """Renumber the ``features`` by their place among those ``in_use``, and drop any other."""
+    # Four bytes for each of at most _MOST_FEATURES numbers.
+    numbers = np.sort(np.fromiter(iterate(in_use), np.int32))
+    listed, width = hashed.sparkSession.sparkContext.broadcast(numbers), max(len(numbers), 1)
+
+    @F.udf(returnType=VectorUDT(), useArrow=False)
+    def pack(features):
+        starts, ends = (listed.value.searchsorted(np.int32(features), s) for s in ("left", "right"))
+        places = starts[starts < ends]
+        return SparseVector(width, places, np.ones(len(places)))
+
+    return hashed.withColumn("features", pack(_hashed_features()))
+
+
 def _terms() -> Column:
     """The description's words, with a leading number replaced by its half-octave: 82mm is 13~mm."""
 

@@ -6,6 +6,9 @@ from datetime import date, datetime
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from quotewright import Erp
@@ -123,6 +126,39 @@ def test_thousands_of_rare_terms_all_teach_their_cost(spark, tmp_path):
     assert figures["model_error"] < 0.5 * figures["baseline_error"]
 
 
+def test_a_description_model_is_no_wider_than_its_terms(spark, tmp_path, monkeypatch):
+    shop = Shop().request("PLAIN", description="steel noun3")
+    shop.request("WORDY", description="steel noun3 unheard").request("WORDLESS", description="?")
+    for noun in range(20):
+        for material, factor in (("steel", 1), ("titanium", 8)):
+            description = f"{material} noun{noun}"
+            shop.item(description, description=description, standard_cost=(noun + 1) * factor)
+
+    def estimates():
+        found = description_cost.train(shop.erp(spark), str(tmp_path))
+        return dict(rows_of(found, "part_number", "estimated_cost"))
+
+    found = estimates()
+    assert PipelineModel.load(str(tmp_path / "pipeline")).stages[-1].numFeatures <= 22
+    assert found["WORDY"] == found["PLAIN"] == pytest.approx(4, rel=0.3)
+    assert 1 < found["WORDLESS"] < 160
+
+    monkeypatch.setattr(description_cost, "_MOST_FEATURES_SIDE_BY_SIDE", 10)
+    monkeypatch.delattr(description_cost, "map_concurrently")
+    assert estimates() == pytest.approx(found)
+
+
+def test_a_description_model_of_all_hashed_features_stays_usable(spark, tmp_path):
+    parts = spark.sql("VALUES ('washer', 2), ('gearbox', 900) AS parts(description, cost)")
+    vectorizer = HashingTF(numFeatures=64, inputCol="terms", outputCol="features")
+    model = Pipeline(stages=[vectorizer, LinearRegression(solver="l-bfgs")]).fit(
+        parts.selectExpr("array(description) AS terms", "ln(cost) AS label")
+    )
+    model.save(str(tmp_path / "pipeline"))
+    found = rows_of(description_cost.estimate(parts, str(tmp_path)), "cost", "estimated_cost")
+    assert dict(found) == pytest.approx({2: 2, 900: 900}, rel=1e-3)
+
+
 def test_won_lines_rank_above_lost_ones_without_a_look_ahead(spark, data_dir, tmp_path):
     erp = Erp.from_folder(spark, data_dir)
     found = rows_of(quote_win.train(erp, str(tmp_path)))
