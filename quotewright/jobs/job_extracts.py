@@ -5,24 +5,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotewright.errors import InputError
 from quotewright.operators.differences import differences
+from quotewright.operators.joins import join_in_tasks
 from quotewright.plans import facts
 from quotewright.sources.erp import Erp
 from quotewright.sources.files import child
 from quotewright.sources.formats import read_dataset, write_and_reopen, write_dataset
 from quotewright.sources.schemas import TABLES, conform
+from quotewright.sources.store import Placement
 
 # The columns of a job and its six costs, under the ERP's own names.
 _FIELDS = list(dict.fromkeys(field for table in facts.JOB_TABLES for field in TABLES[table]))
 _SCHEMA = ", ".join(f"{field.stored} {field.kind.sql_type}" for field in _FIELDS)
 
 
-def extract_jobs(erp: Erp) -> DataFrame:
-    """Every job with its costs or nulls, in the ERP's own columns and spelling."""
+def extract_jobs(erp: Erp, placement: Placement | None = None) -> DataFrame:
+    """Every job with its costs or nulls, in the ERP's own columns and spelling.
+
+    With a store's ``placement`` by job number, the rows can be stored without another shuffle.
+    """
     jobs, costs = (
         conform(table, erp.stored(table), normalize=False, rename=False)
         for table in facts.JOB_TABLES
     )
-    return jobs.join(costs, "fjobno", "left")
+    if placement is None:
+        return jobs.join(costs, "fjobno", "left")
+    return join_in_tasks(jobs, costs, ["fjobno"], "left", *placement)
 
 
 def store_extract(jobs: DataFrame, folder: str, label: str) -> None:

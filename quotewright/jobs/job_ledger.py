@@ -24,6 +24,9 @@ TABLES = {
     )
 }
 
+# About what a stored job takes. The store corrects too low a guess, at the price of a second write.
+_BYTES_PER_JOB = 50
+
 
 class JobLedger:
     """The jobs in the ERP's own columns and spelling, each with the change that last set it."""
@@ -35,9 +38,11 @@ class JobLedger:
         """Fill a new ledger from the job tables. An existing ledger is left as it is."""
         if self.store.version:
             return
-        rows = extract_jobs(erp)
+        size = erp.stored("jomast").count() * _BYTES_PER_JOB
         with self.store.commit():
-            self.store.replace("jobs", rows.selectExpr("*", "NULL last_change_id", "false deleted"))
+            jobs = extract_jobs(erp, self.store.make_room("jobs", size))
+            rows = jobs.selectExpr("*", "NULL last_change_id", "false deleted")
+            self.store.replace("jobs", rows, placed=True)
 
     def merge(self, changes: DataFrame) -> None:
         """Apply rows of the feed as stored. Only the partitions of their jobs are read and written.

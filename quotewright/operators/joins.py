@@ -25,6 +25,19 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return routed.join(table.withColumn(_ROUTE, route), [*on, _ROUTE], how).drop(_ROUTE)
 
 
+def join_in_tasks(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, task: Column, tasks: int
+) -> DataFrame:
+    """Join in so many ``tasks``. ``task``, an expression of the keys, gives each row's number.
+
+    The join's shuffle then also serves a later step that needs the rows in those tasks.
+    """
+    left, right = (
+        side.withColumn(_ROUTE, task).repartitionById(tasks, _ROUTE) for side in (rows, table)
+    )
+    return left.join(right, [*on, _ROUTE], how).drop(_ROUTE)
+
+
 def splittable_match(left: Sequence[str], right: Sequence[str]) -> Column:
     """The condition of a join like ``lookup``, for keys that are named differently on each side."""
     left, right = ([*keys, f"hash({', '.join(keys)})"] for keys in (left, right))

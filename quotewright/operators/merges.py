@@ -1,5 +1,8 @@
 """Merging a batch into a stored table, reading and replacing only the partitions that it touches.
 
+Of large partitions, only the rows that the batch may concern are shuffled. The others are copied to
+the new files by the tasks that read them.
+
 Wherever a function takes ``keys``, they are distinct and hold the table's ``together`` columns.
 """
 
@@ -8,13 +11,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotewright.operators.joins import exclude, restrict
+from quotewright.operators.joins import exclude, fits_broadcast, restrict
+from quotewright.operators.key_filter import KeyFilter
 from quotewright.operators.ranking import first_per_group
 from quotewright.sources.scratch import materialize, materialize_counted
 from quotewright.sources.store import Store
 
 # Up to this many keys are also written into the scan as a filter. It affects only the speed.
 MAX_FILTER_KEYS = 1000
+# Each batch adds a file to its partitions. Beyond so many each, they are shuffled into fewer.
+MAX_PARTITION_FILES = 64
 
 
 def near(store: Store, name: str, rows: DataFrame) -> DataFrame:
@@ -43,10 +49,15 @@ def fetch(store: Store, name: str, keys: DataFrame) -> DataFrame:
 def rewrite(store: Store, name: str, keys: DataFrame, rows: DataFrame) -> None:
     """Put ``rows`` in place of the stored ones that agree with a row of ``keys``."""
     partitions = store.partitions_of(name, keys)
-    rows = store.tables[name].conformed(rows)
-    if partitions:
-        rows = rows.unionByName(exclude(store.read(name, partitions), keys))
-    store.replace(name, rows, partitions)
+    rows, stored = store.tables[name].conformed(rows), store.read(name, partitions)
+    if not partitions:
+        store.replace(name, rows, partitions)
+    elif fits_broadcast(stored) or len(stored.inputFiles()) > MAX_PARTITION_FILES * len(partitions):
+        store.replace(name, rows.unionByName(exclude(stored, keys)), partitions)
+    else:
+        listed = KeyFilter(keys)
+        moved = store.place(name, rows.unionByName(exclude(listed.candidates(stored), keys)))
+        store.replace(name, moved.unionByName(listed.others(stored)), partitions, placed=True)
 
 
 def upsert(store: Store, name: str, rows: DataFrame) -> DataFrame:
@@ -64,7 +75,12 @@ def keep_newest(store: Store, name: str, rows: DataFrame, version: Sequence[str]
     """
     key, rows = list(store.tables[name].key), store.tables[name].conformed(rows)
     newest = first_per_group(rows, key, [F.desc_nulls_last(column) for column in version])
-    held = near(store, name, rows).selectExpr(*key, "struct(*) AS replaced")
+    partitions = store.partitions_of(name, rows)
+    stored = store.read(name, partitions)
+    if partitions and not fits_broadcast(stored):
+        newest = materialize(newest)
+        stored = KeyFilter(newest.select(*key)).candidates(stored)
+    held = stored.selectExpr(*key, "struct(*) AS replaced")
     newer = F.struct(*version) > F.struct(*(f"replaced.{column}" for column in version))
     return upsert(store, name, newest.join(held, key, "left").where(F.isnull("replaced") | newer))
 

@@ -38,6 +38,9 @@ _DEFAULTS = {PARTITIONS_SETTING: 1, PARTITION_BYTES_SETTING: 2**27, KEPT_VERSION
 # Once appends have left a partition this many small folders, they are merged into one.
 MERGED_FOLDERS = 8
 
+# So many tasks share the load of one full partition, so that each can sort its rows in memory.
+_TASKS_PER_PARTITION = 16
+
 _VERSIONS = "_versions"
 _PARTITION = "partition"
 
@@ -64,6 +67,13 @@ class Table:
         )
 
 
+class Placement(NamedTuple):
+    """The number of each row's ``task`` among so many ``tasks``. No task has two partitions."""
+
+    task: Column
+    tasks: int
+
+
 class _Folder(NamedTuple):
     """Rows of one ``partition``, written when their table had so many ``partitions``."""
 
@@ -152,19 +162,42 @@ class Store:
             self._committing = False
         self._expire()
 
+    def make_room(self, name: str, size: int) -> Placement:
+        """Give a table the partitions for a load of about ``size`` bytes, so it is written once.
+
+        The table needs a ``together``. Rows that are computed as the result says are ``placed``.
+        """
+        self._require_commit()
+        self._grow(name, size)
+        limit, count = self._setting(PARTITION_BYTES_SETTING), self._count(name)
+        tasks = count * (size * _TASKS_PER_PARTITION // (limit * count) + 1)
+        return Placement(self._partition(name, tasks), tasks)
+
+    def place(self, name: str, rows: DataFrame) -> DataFrame:
+        """Bring the rows of each partition of a table together, in tasks of even size."""
+        if self._count(name) == 1:
+            return rows
+        numbered = rows.withColumn(_PARTITION, self._partition(name))
+        return numbered.hint("rebalance", _PARTITION).drop(_PARTITION)
+
     def replace(
-        self, name: str, rows: DataFrame, partitions: Collection[int] | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        partitions: Collection[int] | None = None,
+        placed: bool = False,
     ) -> DataFrame:
-        """Put ``rows`` in place of what ``read`` gives for the partitions. Returns their copy."""
-        if not self._committing:
-            raise RuntimeError("A store is written only inside `with store.commit():`")
+        """Put ``rows`` in place of what ``read`` gives for the partitions. Returns their copy.
+
+        If they are ``placed``, each task holds rows of few partitions, and they are not shuffled.
+        Where that is untrue they still reach the right partitions, but in many small files.
+        """
+        self._require_commit()
         replaced = set(self._holding(name, partitions))
         kept = [folder for folder in self._state["folders"][name] if folder not in replaced]
-        written = self._write(name, self.tables[name].conformed(rows))
+        written = self._write(name, self.tables[name].conformed(rows), placed)
         limit, count = self._setting(PARTITION_BYTES_SETTING), self._count(name)
-        total = sum(folder.size for folder in kept + written)
-        while self.tables[name].together and total > limit * self._count(name):
-            self._state["partitions"][name] *= 2
+        self._grow(name, sum(folder.size for folder in kept + written))
         if self._count(name) > count and any(folder.size > limit for folder in written):
             draft, written = written, self._write(name, self._scan(name, written))
             self._remove(self._paths(name, draft))
@@ -195,14 +228,23 @@ class Store:
         """The files that describe all but the newest versions."""
         return [self._version_file(number) for number in self._versions()[:-kept_versions]]
 
+    def _require_commit(self) -> None:
+        if not self._committing:
+            raise RuntimeError("A store is written only inside `with store.commit():`")
+
     def _setting(self, key: str) -> int:
         return int(self.spark.conf.get(key, str(_DEFAULTS[key])))
 
     def _count(self, name: str) -> int:
         return self._state["partitions"][name] if self.tables[name].together else 1
 
-    def _partition(self, name: str) -> Column:
-        return F.expr(f"pmod(hash({self.tables[name].together}), {self._count(name)})")
+    def _grow(self, name: str, size: int) -> None:
+        limit = self._setting(PARTITION_BYTES_SETTING)
+        while self.tables[name].together and size > limit * self._count(name):
+            self._state["partitions"][name] *= 2
+
+    def _partition(self, name: str, count: int | None = None) -> Column:
+        return F.expr(f"pmod(hash({self.tables[name].together}), {count or self._count(name)})")
 
     def _holding(self, name: str, partitions: Collection[int] | None) -> list[_Folder]:
         folders = self._state["folders"][name]
@@ -224,15 +266,16 @@ class Store:
         merged = self._write(name, self._scan(name, crowded).coalesce(tasks))
         return [folder for folder in folders if folder not in crowded] + merged
 
-    def _write(self, name: str, rows: DataFrame) -> list[_Folder]:
+    def _write(self, name: str, rows: DataFrame, placed: bool = False) -> list[_Folder]:
         write, count = f"{self.version + 1:010d}-{uuid.uuid4().hex[:12]}", self._count(name)
         path, order = files.child(self.path, name, write), self.tables[name].order
         if count == 1:
             rows = rows.sortWithinPartitions(*order) if order else rows
             rows.write.parquet(files.child(path, f"{_PARTITION}=0"))
         else:
-            placed = rows.withColumn(_PARTITION, self._partition(name))
-            in_order = placed.hint("rebalance", _PARTITION).sortWithinPartitions(_PARTITION, *order)
+            rows = rows if placed else self.place(name, rows)
+            numbered = rows.withColumn(_PARTITION, self._partition(name))
+            in_order = numbered.sortWithinPartitions(_PARTITION, *order)
             in_order.write.partitionBy(_PARTITION).parquet(path)
         folders = [
             _Folder(

@@ -3,13 +3,13 @@
 import csv
 import math
 from collections import Counter
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, suppress
 from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -53,6 +53,23 @@ def working_tables() -> Iterator[list[DataFrame]]:
         yield written
 
 
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The size of the shuffle files that an action leaves in an otherwise idle local session."""
+    folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def sizes() -> dict[Path, int]:
+        found = {}
+        for path in (path for top in folders for path in Path(top).glob("*/shuffle_*.data")):
+            # Spark may clear away the files of finished shuffles at any time.
+            with suppress(FileNotFoundError):
+                found[path] = path.stat().st_size
+        return found
+
+    before = sizes()
+    action()
+    return sum(size for path, size in sizes().items() if path not in before)
+
+
 def read_csv_folder(folder: Path) -> list[dict[str, str]]:
     """The records of a folder of CSV files as another program would read them, in file order."""
     records = []

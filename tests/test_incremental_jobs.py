@@ -1,13 +1,15 @@
 """Tables kept current from a feed end up right, however the feed is cut, ordered or repeated."""
 
+import pytest
+
 from quotewright import Erp
 from quotewright.jobs import cost_periods, tables_sql
 from quotewright.jobs.cost_refresh import AverageCostTable, compare_averages
 from quotewright.jobs.feeds import in_runs
 from quotewright.jobs.job_ledger import JobLedger
-from quotewright.sources.store import PARTITIONS_SETTING
+from quotewright.sources.store import PARTITION_BYTES_SETTING, PARTITIONS_SETTING
 from tests.builders import Shop, make_erp
-from tests.comparison import assert_matches_sql, rows_of
+from tests.comparison import assert_matches_sql, first_plan, rows_of, working_tables
 
 
 def jumbled(feed):
@@ -32,6 +34,25 @@ def test_the_job_ledger(spark, odd_dir, tmp_path):
     assert_matches_sql(ledger.read(), tables_sql.MERGED_JOBS, odd_dir)
 
 
+@pytest.mark.alone
+def test_a_large_ledger_is_loaded_by_one_join_and_one_write(spark, tmp_path):
+    spark, shop = spark.newSession(), Shop()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set(PARTITIONS_SETTING, "1")
+    spark.conf.set(PARTITION_BYTES_SETTING, "100000")
+    for number in range(12_000):
+        shop.job(f"P{number}", number, job_no=f"{number:06d}-0000", has_costs=number % 3 > 0)
+    ledger = JobLedger(spark, str(tmp_path))
+    with working_tables() as written:
+        ledger.initialize(shop.erp(spark))
+    assert [first_plan(rows).count("Exchange") for rows in written] == [2]
+    assert 8 <= len(ledger.read().inputFiles()) <= 8 * 16
+
+    deleted = shop.tables["jomast"][1] | {"change_id": 1, "op": "D"}
+    ledger.merge(make_erp(spark, job_changes=[deleted]).stored("job_changes"))
+    assert rows_of(ledger.read().selectExpr("count(*)", "count(flabact)")) == [(11_999, 7_999)]
+
+
 def test_the_standard_cost_periods(spark, odd_dir, tmp_path):
     for run in jumbled(Erp.from_folder(spark, odd_dir).item_changes):
         history = cost_periods.open_history(spark, str(tmp_path))

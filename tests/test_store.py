@@ -9,6 +9,7 @@ import pytest
 
 from quotewright.errors import OutputError
 from quotewright.operators import merges
+from quotewright.operators.key_filter import KeyFilter
 from quotewright.sources.literals import literal_rows
 from quotewright.sources.store import (
     KEPT_VERSIONS_SETTING,
@@ -18,7 +19,7 @@ from quotewright.sources.store import (
     Store,
     Table,
 )
-from tests.comparison import rows_of
+from tests.comparison import rows_of, shuffled_bytes
 
 SCHEMA = "name string, figure bigint"
 TABLES = {"keyed": Table(SCHEMA, key=("name",), together="name"), "log": Table(SCHEMA)}
@@ -174,6 +175,41 @@ def test_the_bytes_written_for_a_few_keys_do_not_grow_with_the_table(spark, tmp_
         assert rows_of(counts) == [(size, 5)]
 
 
+@pytest.mark.alone
+def test_a_batch_in_every_partition_does_not_shuffle_the_stored_rows(spark, tmp_path):
+    session = configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
+    store, size = Store(session, str(tmp_path), TABLES), 200_000
+    with store.commit():
+        stored = sum(sizes_of(store.replace("keyed", numbered(session, 0, size))).values())
+    batch = numbered(session, -100, 400, figure=str(2**63 - 1))
+    with store.commit():
+        moved = shuffled_bytes(spark, lambda: merges.keep_newest(store, "keyed", batch, ["figure"]))
+    assert moved < stored / 5
+    expected = batch.union(numbered(session, 400, size))
+    assert store.read("keyed").count() == size + 100
+    assert expected.exceptAll(store.read("keyed")).isEmpty()
+
+
+def test_many_batches_do_not_pile_up_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merges, "MAX_PARTITION_FILES", 2)
+    session = configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, PARTITIONS_SETTING: 2})
+    store = Store(session, str(tmp_path), TABLES)
+    for start in range(0, 100, 20):
+        with store.commit():
+            merges.upsert(store, "keyed", numbered(session, start, start + 20))
+        assert len(store.read("keyed").inputFiles()) <= 2 * 3
+    assert rows_of(store.read("keyed")) == rows_of(numbered(session, 0, 100))
+
+
+def test_a_key_filter_misses_no_key_and_loses_no_row(spark):
+    rows = spark.range(100_000).selectExpr("nullif(id, 0) AS number", "string(id % 7) AS kind")
+    is_listed = "coalesce(number, 0) % 10 = 0"
+    listed = KeyFilter(rows.where(is_listed).selectExpr("kind", "int(number) AS number"))
+    candidates, others = listed.candidates(rows), listed.others(rows)
+    assert candidates.where(is_listed).count() == 10_000 and others.where(is_listed).isEmpty()
+    assert 100_000 - others.count() == candidates.count() < 10_100
+
+
 def test_folders_from_before_a_doubling_are_found_and_divided(spark, tmp_path):
     session = configured(spark, {PARTITIONS_SETTING: 3})
     store = Store(session, str(tmp_path), TABLES)
