@@ -19,7 +19,7 @@ from quotewright.sources.scratch import materialize
 from tests import odd_tables
 from tests.brute_force import jaccard
 from tests.builders import Shop, write_folder
-from tests.comparison import assert_same_rows, rows_of, sql_rows
+from tests.comparison import assert_same_rows, rows_of, shuffled_bytes, sql_rows
 
 
 def members_of(spark, sets):
@@ -141,3 +141,43 @@ def test_applying_the_differences_leaves_none(at_scale, odd_dir, tmp_path):
     changes = materialize(differences(old, new, "fjobno"))
     assert rows_of(changes.select("op").distinct()) == [("D",), ("I",), ("U",)]
     assert rows_of(apply_differences(old, changes, "fjobno")) == rows_of(new)
+
+
+@pytest.mark.alone
+def test_rows_that_stayed_the_same_are_not_shuffled_whole(at_scale):
+    size, found = 20_000, []
+    texts = [f"sha2(string(id * 4 + {n}), 512) AS text{n}" for n in range(4)]
+    old, new = (
+        at_scale.range(size).selectExpr("id", f"{figure} AS figure", *texts)
+        for figure in ("0", "int(id = 7)")
+    )
+    moved = shuffled_bytes(at_scale, lambda: found.extend(differences(old, new, "id").collect()))
+    assert [row[:3] for row in found] == [(7, "U", "figure")]
+    assert moved < 2 * size * 50
+
+
+def test_values_that_hash_alike_still_differ(at_scale):
+    def table(*rows):
+        return at_scale.sql(f"VALUES {', '.join(rows)} AS rows(id, a, b, list, amount)")
+
+    old = table(
+        "(1, 5, NULL, array(1, NULL), 0.0)",
+        "(2, 5, NULL, array(1, NULL), 0.0)",
+        "(3, 5, NULL, array(1, NULL), 1.0)",
+        "(4, 5, NULL, array(1, NULL), 1.0)",
+        "(NULL, 5, 5, NULL, NULL)",
+    )
+    new = table(
+        "(1, NULL, 5, array(1, NULL), 0.00)",
+        "(2, 5, NULL, array(NULL, 1), 0.00)",
+        "(3, 5, NULL, array(1, NULL), 0.10)",
+        "(4, 5, NULL, array(1, NULL), 1.00)",
+        "(NULL, 5, 5, NULL, NULL)",
+    )
+    assert rows_of(differences(old, new, "id"), "id", "op", "changed_columns") == [
+        (None, "D", None),
+        (None, "I", None),
+        (1, "U", "a,b"),
+        (2, "U", "list"),
+        (3, "U", "amount"),
+    ]
